@@ -1,7 +1,8 @@
-"""Naming columns."""
+"""Naming and finding columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -14,3 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name taken from data, made safe to use whatever dots or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def columns_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
+    """The names of the columns that have one of these types."""
+    return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]

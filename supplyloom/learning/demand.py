@@ -67,7 +67,10 @@ def forecast(demand: DataFrame, first_week: date, weeks: int) -> DataFrame:
         _busy_weeks(first_week, BASELINE_WEEKS).alias("baseline_weeks"),
     )
     horizon = [
-        F.struct(date_literal(week).alias("forecast_week"), F.lit(factors[_month_of(week)]).alias("season"))
+        F.struct(
+            date_literal(week).alias("forecast_week"),
+            F.lit(factors[_month_of(week)]).alias("season"),
+        )
         for week in (first_week + timedelta(weeks=ahead) for ahead in range(weeks))
     ]
     season, week_count = F.col("season"), F.col("week_count")
@@ -102,7 +105,7 @@ def losses(predicted: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def as_issue(predicted: DataFrame, issued_on: date) -> DataFrame:
-    """A ``forecast`` in the layout of ``demand_forecast``, so that every planning job can use it."""
+    """A ``forecast`` in the layout of ``demand_forecast``, for the planning jobs to use."""
     schema = SCHEMAS["demand_forecast"]
     dates = {
         "forecast_start_dttm": F.col("forecast_week"),
@@ -121,7 +124,7 @@ def _within(first_week: date, weeks: int) -> Column:
 
 
 def _busy_weeks(first_week: date, weeks: int) -> Column:
-    """Aggregate: the positive demands of the last ``weeks`` weeks, so at most that many, falling."""
+    """Aggregate: the positive demands of the last ``weeks`` weeks, from the highest."""
     busy = F.when(_within(first_week, weeks) & (F.col("demand") > 0), F.col("demand"))
     return F.sort_array(F.collect_list(busy.cast("double")), asc=False)
 

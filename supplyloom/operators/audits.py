@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import ratio, total
+from supplyloom.operators.joins import labels, side_by_side
 from supplyloom.runtime import checkpoint
 
 
@@ -41,6 +42,15 @@ def with_pass_rate(summary: DataFrame, failed: str = "failed") -> DataFrame:
     return summary.withColumns({"pass_rate": ratio(sound, "checked"), "passed": F.col(failed) == 0})
 
 
+def checklist(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Sum ``checked`` and ``failed`` for each named ``check_name`` and for all as 'overall'."""
+    twice = counts.selectExpr(
+        "explode(array(check_name, 'overall')) AS check_name", "checked", "failed"
+    )
+    listed = labels(counts.sparkSession, "check_name", [*names, "overall"])
+    return with_pass_rate(side_by_side(["check_name"], twice, listed))
+
+
 def overall_verdict(summary: DataFrame) -> DataFrame:
     """One row that passes only if every check in ``summary`` does."""
     failed_checks = F.count_if(~F.col("passed"))

@@ -78,7 +78,8 @@ def shorten_names(bom: DataFrame, products: DataFrame, code_length: int = 3) ->
     lengths = vehicles.agg(F.collect_set(F.length("beginning"))).scalar()
     rows = bom.withColumn("text", F.replace("bom_name", F.lit(PROCESS_PHRASE)))
     names = rows.select("text").distinct().withColumn("length", F.explode(lengths))
-    shortened = F.concat(F.left("vehicle_id", F.lit(code_length)), F.expr("substr(text, length + 1)"))
+    code = F.left("vehicle_id", F.lit(code_length))
+    shortened = F.concat(code, F.expr("substr(text, length + 1)"))
     short_names = (
         names.withColumn("beginning", F.left("text", "length"))
         .join(vehicles, "beginning")

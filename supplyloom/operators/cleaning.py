@@ -1,13 +1,16 @@
 """The rules that turn a bronze table into a silver one. Applying them twice changes nothing."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from supplyloom.functions.amounts import total
+from supplyloom.functions.columns import columns_of_type
 from supplyloom.functions.dates import open_ended, year_month
 from supplyloom.functions.products import product_market
-from supplyloom.operators.profiling import columns_of_type
 
 # The date that puts a row of each fact table into a month.
 MONTH_SOURCES = {
@@ -45,12 +48,9 @@ def to_silver(rows: DataFrame, table: str) -> DataFrame:
 
 def count_changes(rows: DataFrame) -> DataFrame:
     """One row with ``rows_read`` and the number of them that cleaning alters."""
-    cleaned = cleaned_columns(rows)
-    after = F.struct(*(value.alias(name) for name, value in cleaned.items()))
-    return rows.agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(F.struct(*cleaned) != after).alias("rows_changed"),
-    )
+    same = [value.eqNullSafe(F.col(name)) for name, value in cleaned_columns(rows).items()]
+    changed = ~reduce(operator.and_, same)
+    return rows.agg(F.count("*").alias("rows_read"), F.count_if(changed).alias("rows_changed"))
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def pay(payroll: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def transport(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """All ``transport`` cost, the parts of it that are ``freight`` and ``expedite``, and its rows."""
+    """All ``transport`` cost, its ``freight`` and ``expedite`` parts, and its number of rows."""
     kind = F.col("cost_type")
     return (
         costs.withColumn("year_month", year_month("billing_date"))

@@ -4,6 +4,7 @@ Here factory pay and transport are cost of goods. The EBITDA tables in ``kpis``
 convention, in which only direct materials are.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -42,13 +43,14 @@ def with_profit(totals: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:
     )
 
 
-def report_lines(profit: DataFrame) -> DataFrame:
-    """A row of ``with_profit`` as one row per item, with its share of revenue and of all cost."""
+def report_lines(profit: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``with_profit`` as one row per item, with its share of revenue and of cost."""
     items = ("revenue", *COST_BLOCKS, *PROFIT_LINES)
     wholes = [F.col("revenue").alias("all_revenue"), F.expr("cogs + sga AS all_cost")]
-    wide = profit.select(*wholes, *(F.col(item).cast(EXACT) for item in items))
+    wide = profit.select(*keys, *wholes, *(F.col(item).cast(EXACT) for item in items))
     is_cost_block = F.col("item").isin(*COST_BLOCKS)
-    return wide.unpivot(["all_revenue", "all_cost"], list(items), "item", "amount").select(
+    return wide.unpivot([*keys, "all_revenue", "all_cost"], list(items), "item", "amount").select(
+        *keys,
         "item",
         money("amount").alias("amount"),
         ratio("amount", "all_revenue").alias("revenue_share"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import units
-from supplyloom.operators.audits import Audit, audit, with_pass_rate
-from supplyloom.operators.joins import labels, lookup, mark_present, side_by_side, stack
+from supplyloom.operators.audits import Audit, audit, checklist
+from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
 from supplyloom.operators.orders import distinct_headers, with_header
 from supplyloom.operators.shipping import delivery_status
 
@@ -59,11 +59,12 @@ def progress() -> Column:
 
 def coverage(headers: DataFrame, shipments: DataFrame, *columns: str) -> DataFrame:
     """Each order with the chosen header columns and the flag ``has_shipment``."""
-    return mark_present(distinct_headers(headers, *columns), shipments, ["order_id"], "has_shipment")
+    orders = distinct_headers(headers, *columns)
+    return mark_present(orders, shipments, ["order_id"], "has_shipment")
 
 
 def shipment_times(headers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each order with each of its shipments where both times are known, flagged if ``too_early``."""
+    """Each order and shipment of it where both times are known, flagged if ``too_early``."""
     pairs = shipments.groupBy("order_id", "shipment_id").agg(
         F.min("shipment_timestamp").alias("shipment_timestamp")
     )
@@ -86,12 +87,7 @@ def reconcile(items: DataFrame, headers: DataFrame, shipments: DataFrame) -> Aud
         for name, (rows, fails) in zip(CHECKS, judged)
     ).drop("has_shipment", "too_early")
     summary, violations = audit(all_units, F.col("fails"), by=["check_name"])
-    counts = summary.selectExpr(
-        "explode(array(check_name, 'overall')) AS check_name", "checked", "failed"
-    )
-    every_check = labels(items.sparkSession, "check_name", [*CHECKS, "overall"])
-    totals = side_by_side(["check_name"], counts, every_check)
-    return Audit(with_pass_rate(totals), violations.drop("fails"))
+    return Audit(checklist(summary, CHECKS), violations.drop("fails"))
 
 
 def record_counts(items: DataFrame, headers: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from supplyloom.functions.amounts import total
 from supplyloom.operators.audits import with_pass_rate
 from supplyloom.operators.joins import broadcast_if_small, labels, lookup, stack
-from supplyloom.runtime import checkpoint
 
 Tables = Callable[[str], DataFrame]
 
+_KEY = ["relation", "key"]
+
 
 class Parent(NamedTuple):
     """Where valid keys are listed: a column, optionally only in rows matching a SQL condition."""
@@ -21,6 +22,10 @@ class Parent(NamedTuple):
     column: str
     condition: str = "true"
 
+    def key(self) -> Column:
+        """The key that a row lists, if it lists one."""
+        return F.when(F.expr(self.condition), F.col(self.column))
+
 
 class Relation(NamedTuple):
     """A column whose values must be found in ``parent``, unless null or among ``blanks``."""
@@ -32,15 +37,13 @@ class Relation(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The relation's name in reports."""
         return f"{self.table}.{self.column}"
 
-
-class References(NamedTuple):
-    """Counts per relation, and the offending rows as JSON."""
-
-    summary: DataFrame
-    orphan_rows: DataFrame
-    empty_key_rows: DataFrame
+    def key(self) -> Column:
+        """The key that a row points to, null if it is blank."""
+        value = F.col(self.column)
+        return F.when(~value.isin(*self.blanks), value)
 
 
 _PARTNERS = Parent("partner_master", "partner_id")
@@ -77,60 +80,61 @@ PRIMARY_KEYS = {
 }
 
 
-def check_references(tables: Tables, relations: Sequence[Relation] = RELATIONS) -> References:
-    """Check all relations together.
+def tally_relations(tables: Tables, relations: Sequence[Relation] = RELATIONS) -> DataFrame:
+    """Per relation, the ``child_rows`` under each orphan ``key``, with ``empty`` keys, and sound.
 
-    Child and parent keys meet in one aggregation, which only sees the key columns and sends each
-    key once per input partition. Whole rows are fetched afterwards, for the offending keys only.
+    Child and parent keys of all relations meet in one aggregation, which reads only key columns
+    and sends each key once per input partition.
     """
-    keys = ["relation", "key"]
-    children = _keys_by_table(
-        tables,
-        [(r.table, r.name, F.when(~F.col(r.column).isin(*r.blanks), F.col(r.column))) for r in relations],
-    )
-    parents = _keys_by_table(
-        tables,
-        [(r.parent.table, r.name, F.when(F.expr(r.parent.condition), F.col(r.parent.column))) for r in relations],
-    )
+    listings = [(r.parent.table, r.name, r.parent.key()) for r in relations]
+    children = _child_keys(tables, relations)
     sides = [
-        *(rows.selectExpr(*keys, "1 AS child_rows") for rows in children),
-        *(rows.selectExpr(*keys, "true AS listed").dropna() for rows in parents),
+        *(rows.selectExpr(*_KEY, "1 AS child_rows") for rows in children),
+        *(rows.selectExpr(*_KEY, "true AS listed") for rows in _keys_by_table(tables, listings)),
         labels(children[0].sparkSession, "relation", [relation.name for relation in relations]),
     ]
-    by_key = stack(sides).groupBy(*keys)
+    by_key = stack(sides).groupBy(*_KEY)
     by_key = by_key.agg(total("child_rows").alias("child_rows"), F.max("listed").alias("listed"))
-    tally = checkpoint(
-        by_key.groupBy(
-            "relation",
-            F.col("key").isNull().alias("empty"),
-            F.when(F.col("listed").isNull(), F.col("key")).alias("key"),
-        ).agg(F.sum("child_rows").alias("child_rows"))
-    )
+    orphan_key = F.when(F.col("listed").isNull(), F.col("key")).alias("key")
+    by_finding = by_key.groupBy("relation", F.col("key").isNull().alias("empty"), orphan_key)
+    return by_finding.agg(F.sum("child_rows").alias("child_rows"))
+
+
+def relation_summary(tally: DataFrame) -> DataFrame:
+    """Counts and a pass rate per relation, from ``tally_relations``."""
     summary = tally.groupBy("relation").agg(
         total("child_rows", F.col("empty")).alias("empty_keys"),
         total("child_rows", ~F.col("empty")).alias("checked"),
         total("child_rows", F.col("key").isNotNull()).alias("orphans"),
         F.count("key").alias("orphan_keys"),
     )
-    orphan_keys = broadcast_if_small(tally.select(*keys).dropna())
-    as_json = F.to_json("record").alias("record")
-    return References(
-        with_pass_rate(summary, failed="orphans"),
-        stack(lookup(rows, orphan_keys, keys, "left_semi").select(*keys, as_json) for rows in children),
-        stack(rows.where(F.col("key").isNull()).select("relation", as_json) for rows in children),
+    return with_pass_rate(summary, failed="orphans")
+
+
+def offending_rows(
+    tables: Tables, tally: DataFrame, relations: Sequence[Relation] = RELATIONS
+) -> DataFrame:
+    """Each row with an orphan or empty key, as a JSON ``record``; an empty ``key`` is null."""
+    orphan_keys = broadcast_if_small(tally.selectExpr(*_KEY, "true AS orphan").dropna())
+    return stack(
+        lookup(rows, orphan_keys, _KEY)
+        .where("orphan OR key IS NULL")
+        .selectExpr(*_KEY, f"to_json(struct({', '.join(rows.columns[len(_KEY) :])})) AS record")
+        for rows in _child_keys(tables, relations)
     )
 
 
+def _child_keys(tables: Tables, relations: Sequence[Relation]) -> list[DataFrame]:
+    return _keys_by_table(tables, [(r.table, r.name, r.key()) for r in relations])
+
+
 def _keys_by_table(tables: Tables, wanted: Sequence[tuple[str, str, Column]]) -> list[DataFrame]:
-    """Per table one scan that gives each ``record`` once for every (table, relation, key) wanted."""
+    """Per table one scan that gives each row once for every (table, relation, key) wanted."""
     entries: dict[str, list[Column]] = {}
     for table, relation, key in wanted:
         entry = F.struct(F.lit(relation).alias("relation"), key.alias("key"))
         entries.setdefault(table, []).append(entry)
-    return [
-        tables(table).select(F.inline(F.array(*found)), F.struct("*").alias("record"))
-        for table, found in entries.items()
-    ]
+    return [tables(name).select(F.inline(F.array(*found)), "*") for name, found in entries.items()]
 
 
 def repeated_keys(

@@ -1,5 +1,6 @@
 """Vehicle stock: current and month-end quantities, their value, and how they cover demand."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -24,10 +25,11 @@ def month_end_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_type") == "month_end").select(*HISTORY_COLUMNS)
 
 
-def month_end_stock(records: DataFrame) -> DataFrame:
-    """Counted ``stock`` per product, location and month, over all statuses."""
+def month_end_stock(records: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
+    """Counted ``stock`` per product, location and month, of all statuses or just the given ones."""
+    usable = None if statuses is None else F.col("inventory_status").isin(*statuses)
     counts = month_end_rows(records).groupBy(*PAIR_MONTH)
-    return counts.agg(units(total("inventory_quantity")).alias("stock"))
+    return counts.agg(units(total("inventory_quantity", usable)).alias("stock"))
 
 
 def stock_updates(records: DataFrame) -> DataFrame:
@@ -74,8 +76,8 @@ def stock_value(records: DataFrame, prices: DataFrame) -> DataFrame:
     return valued.select("year_month", "product_id", value.alias("inventory_value"))
 
 
-def monthly_cover(demand: DataFrame, records: DataFrame) -> DataFrame:
-    """Monthly demand beside month-end stock, with a ``status`` and any ``shortage``."""
+def monthly_cover(demand: DataFrame, counted: DataFrame) -> DataFrame:
+    """Monthly demand beside ``month_end_stock``, with a ``status`` and any ``shortage``."""
     wanted, stock = F.col("demand"), F.col("stock")
     status = (
         F.when(wanted == 0, "zero_demand")
@@ -84,7 +86,7 @@ def monthly_cover(demand: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("sufficient")
     )
     shortage = units(F.when(status == "insufficient", wanted - stock))
-    beside = demand.join(month_end_stock(records), PAIR_MONTH, "left")
+    beside = demand.join(counted, PAIR_MONTH, "left")
     return beside.withColumns({"status": status, "shortage": shortage})
 
 
@@ -174,8 +176,8 @@ def fill_months(demand: DataFrame, first_month: str, last_month: str) -> DataFra
     )
     # The map holds one entry per month of the range at most.
     in_range = F.col("year_month").between(first_month, last_month)
-    by_month = F.map_from_entries(F.collect_list(F.when(in_range, F.struct("year_month", "demand"))))
-    months = demand.groupBy(*PAIR).agg(by_month.alias("by_month"))
+    entries = F.collect_list(F.when(in_range, F.struct("year_month", "demand")))
+    months = demand.groupBy(*PAIR).agg(F.map_from_entries(entries).alias("by_month"))
     return months.withColumn("month", F.explode(calendar)).select(
         *PAIR,
         year_month("month").alias("year_month"),

@@ -31,6 +31,7 @@ from supplyloom.operators.joins import lookup, side_by_side
 
 MONTH = ["year_month"]
 PRODUCT_MONTH = ["year_month", "product_id"]
+MARKET = ["region", "country"]
 
 
 def _monthly(keys: Sequence[str], *totals: DataFrame) -> DataFrame:
@@ -171,11 +172,10 @@ def unit_share_by_market(
             total("quantity", F.col("safe")).alias("safety_units"),
         )
     )
-    located = orders.with_customer(by_customer, partners, "region", "country").drop("customer_id")
-    return side_by_side([*MONTH, "region", "country"], located).select(
+    located = orders.with_customer(by_customer, partners, *MARKET).drop("customer_id")
+    return side_by_side([*MONTH, *MARKET], located).select(
         *MONTH,
-        "region",
-        "country",
+        *MARKET,
         *(units(name).alias(name) for name in ("total_units", "ev_units", "safety_units")),
         rounded_ratio("ev_units", "total_units").alias("ev_unit_share"),
         rounded_ratio("safety_units", "total_units").alias("safety_unit_share"),
@@ -238,7 +238,7 @@ def on_time_shipping(
 
 
 def on_time_receiving(po_items: DataFrame, partners: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order month, supplier, part and product, the share of orders received by the plan date."""
+    """Per order month, supplier, part and product, the share of orders received in time."""
     keys = ["year_month", "supplier_id", "part_id", "product_id"]
     in_time = F.expr("received_date <= expected_delivery_date").eqNullSafe(True)
     purchase_orders = (

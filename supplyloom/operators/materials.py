@@ -33,27 +33,34 @@ class PurchaseTerms:
     tax_rate: Decimal = TAX_RATE
 
 
-def assign_plant(rows: DataFrame, partners: DataFrame, main_plant: str = MAIN_PLANT) -> DataFrame:
-    """Add the building ``site_id``: ``location_id`` itself if it is a plant, else the main one."""
-    plants = partners.where(F.col("partner_category") == "manufacturing_plant")
-    plants = plants.selectExpr("partner_id AS location_id", "partner_id AS site_id")
-    sited = lookup(rows, plants, ["location_id"])
-    return sited.withColumn("site_id", F.coalesce("site_id", F.lit(main_plant)))
+@dataclass(frozen=True)
+class Plants:
+    """Which ``site_id`` builds for each ``location_id``; the main plant builds for all others."""
+
+    site_map: DataFrame
+    main_plant: str = MAIN_PLANT
+
+    @classmethod
+    def from_partners(cls, partners: DataFrame, main_plant: str = MAIN_PLANT) -> "Plants":
+        """Every manufacturing plant builds its own orders."""
+        plants = partners.where(F.col("partner_category") == "manufacturing_plant")
+        own = plants.selectExpr("partner_id AS location_id", "partner_id AS site_id")
+        return cls(own, main_plant)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the building ``site_id`` to rows with a ``location_id``."""
+        sited = lookup(rows, self.site_map, ["location_id"])
+        return sited.withColumn("site_id", F.coalesce("site_id", F.lit(self.main_plant)))
 
 
 def production_lines(
-    items: DataFrame,
-    headers: DataFrame,
-    partners: DataFrame,
-    bom: DataFrame,
-    main_plant: str = MAIN_PLANT,
+    items: DataFrame, headers: DataFrame, bom: DataFrame, plants: Plants
 ) -> DataFrame:
     """Every order line with its plant and order day, and its ``outcome``.
 
     That is 'processed', or why the line cannot be: 'no_header', 'no_date' or 'no_bill'.
     """
-    sited = assign_plant(headers, partners, main_plant)
-    sited = sited.withColumn("order_date", day_of("order_timestamp"))
+    sited = plants.assign(headers).withColumn("order_date", day_of("order_timestamp"))
     lines = with_optional_header(items, sited, "site_id", "order_date")
     outcome = (
         F.when(~F.col("has_header"), "no_header")
@@ -152,11 +159,7 @@ def draft_headers(lines: DataFrame, terms: PurchaseTerms = PurchaseTerms()) -> D
 
 
 def build_quantities(
-    forecasts: DataFrame,
-    stock: DataFrame,
-    partners: DataFrame,
-    weeks: int,
-    main_plant: str = MAIN_PLANT,
+    forecasts: DataFrame, stock: DataFrame, plants: Plants, weeks: int
 ) -> DataFrame:
     """Whole vehicles to build per product and plant, so that each site has ``weeks`` of supply.
 
@@ -168,7 +171,7 @@ def build_quantities(
         .withColumn("missing", F.ceil(F.col("p50") * weeks - or_zero("stock")).cast("bigint"))
         .where(F.col("missing") > 0)
     )
-    at_plants = assign_plant(shortfalls, partners, main_plant)
+    at_plants = plants.assign(shortfalls)
     return at_plants.groupBy(*BILL_KEY).agg(F.sum("missing").alias("build_quantity"))
 
 

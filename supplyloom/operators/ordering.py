@@ -67,7 +67,7 @@ def running_total(
     return sliced.withColumn(name, running).drop(*_WORKING_COLUMNS)
 
 
-def top(rows: DataFrame, count: int, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def top_rows(rows: DataFrame, count: int, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(count)
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -69,14 +69,28 @@ def demand_in_month(items: DataFrame, headers: DataFrame, month: str) -> DataFra
     return lines.groupBy(*PAIR).agg(units(total("quantity")).alias("demand"))
 
 
-def location_month_volume(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Orders, lines and units per location and month; orders without lines count too."""
+def order_sizes(items: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
+    """Each order with the chosen header columns, its ``line_count`` and its ``units``, or nulls."""
     sizes = items.groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("units")
     )
-    orders = distinct_headers(dated(headers), "location_id", "year_month")
+    return distinct_headers(headers, *columns).join(sizes, "order_id", "left")
+
+
+def size_distribution(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Orders and units for each number of lines that an order has."""
+    return (
+        order_sizes(items, headers)
+        .groupBy(or_zero("line_count").alias("lines_per_order"))
+        .agg(F.count("*").alias("order_count"), units(total("units")).alias("units"))
+        .withColumn("units_per_line", ratio("units", F.expr("order_count * lines_per_order")))
+    )
+
+
+def location_month_volume(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Orders, lines and units per location and month; orders without lines count too."""
     return (
-        orders.join(sizes, "order_id", "left")
+        order_sizes(items, dated(headers), "location_id", "year_month")
         .groupBy("location_id", "year_month")
         .agg(
             F.count("*").alias("order_count"),

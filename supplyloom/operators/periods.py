@@ -133,7 +133,7 @@ def _cover_changes(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _first_of_each_period(
     periods: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Per distinct period its ``first`` row, and the day that earlier periods have ``covered_to``."""
+    """Per distinct period its ``first`` row, and the day earlier periods have ``covered_to``."""
     firsts = periods.groupBy(*keys, *PERIOD).agg(F.min(F.struct(*order)).alias("first"))
     earlier = Window.partitionBy(*keys).orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
     return firsts.withColumn("covered_to", F.max("valid_to").over(earlier))

@@ -70,6 +70,13 @@ def effective_prices(prices: DataFrame, price: str = SELLING_PRICE) -> DataFrame
     return periods.trim_overlaps(priced, PRICE_KEY, ["price_condition_id", price])
 
 
+def inverted_conditions(prices: DataFrame) -> DataFrame:
+    """Conditions that end before they start, with how many days before."""
+    early = F.datediff("valid_from", "valid_to").alias("days_inverted")
+    shown = ["price_condition_id", *PRICE_KEY, "price_type", *PERIOD, early]
+    return prices.where(is_inverted()).select(*shown)
+
+
 def overlapping_conditions(prices: DataFrame) -> DataFrame:
     """Conditions that share days with an earlier one for the same product and customer."""
     conditions = usable_conditions(prices).select("price_condition_id", *PRICE_KEY, *PERIOD)

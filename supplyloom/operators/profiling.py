@@ -15,14 +15,15 @@ from pyspark.sql.types import (
 )
 
 from supplyloom.functions.amounts import money, ratio, total
-from supplyloom.functions.columns import quoted
+from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.functions.dates import parse_timestamp, year_month
 from supplyloom.functions.ids import empty_to_null
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import lookup
+from supplyloom.operators.joins import broadcast_if_small, labels, lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 AGGREGATES = ("count", "sum", "mean", "min", "max")
+TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 # A column holds dates if its name contains the Japanese for "date" or "date and time".
 DATE_WORDS = ("日付", "日時")
@@ -31,11 +32,6 @@ DATE_WORDS = ("日付", "日時")
 _QUANTILE_ACCURACY = 2000
 
 
-def columns_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
-    """The names of the columns that have one of these types."""
-    return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]
-
-
 def _require(rows: DataFrame, name: str, *kinds: type[DataType]) -> Column:
     fitting = columns_of_type(rows, *(kinds or [DataType]))
     if name not in fitting:
@@ -62,47 +58,77 @@ def summarise(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One row per named column with its SQL aggregates, in which ``{0}`` stands for the column."""
+    entries = [
+        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({sql.format(quoted(name))}) f"))
+        for name, sql in figures.items()
+    ]
+    wide = rows.agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
+    return wide.select(F.inline("entries"), "row_count").select("column_name", "row_count", "f.*")
+
+
+def empty_fields(rows: DataFrame) -> DataFrame:
+    """For each text column, how many rows leave it null or blank, and the share that fill it."""
+    figures = "count_if({0} IS NULL) AS null_rows, count_if(trim({0}) = '') AS blank_rows"
+    counts = _per_column(rows, dict.fromkeys(columns_of_type(rows, StringType), figures))
+    filled = F.expr("row_count - null_rows - blank_rows")
+    return counts.withColumn("filled_share", ratio(filled, "row_count"))
+
+
+def date_ranges(rows: DataFrame) -> DataFrame:
+    """For each date or timestamp column, how many rows have a value and the first and last day."""
+    figures = "count({0}) AS dated_rows, date(min({0})) AS first_day, date(max({0})) AS last_day"
+    return _per_column(rows, dict.fromkeys(columns_of_type(rows, *TIME_TYPES), figures))
+
+
 def control_totals(rows: DataFrame) -> DataFrame:
-    """Per column its nulls and, by type, total text length or sum: enough to notice a lossy load."""
-    texts, numbers = columns_of_type(rows, StringType), columns_of_type(rows, NumericType)
+    """Per column its nulls and its total text length or sum: enough to notice a lossy load."""
 
-    def totals(name: str) -> Column:
-        column = quoted(name)
-        length = f"coalesce(sum(length({column})), 0)" if name in texts else "NULL"
-        summed = f"coalesce(sum({column}), 0)" if name in numbers else "NULL"
-        figures = f"""struct(
-            count(*) AS row_count,
-            count(*) - count({column}) AS null_count,
-            bigint({length}) AS text_length,
-            CAST({summed} AS decimal(38,4)) AS number_sum)"""
-        return F.expr(f"{figures} AS {column}")
+    def figures(kind: DataType) -> str:
+        length = "coalesce(sum(length({0})), 0)" if isinstance(kind, StringType) else "NULL"
+        summed = "coalesce(sum({0}), 0)" if isinstance(kind, NumericType) else "NULL"
+        return f"""count_if({{0}} IS NULL) AS null_count, bigint({length}) AS text_length,
+            CAST({summed} AS decimal(38,4)) AS number_sum"""
 
-    wide = rows.agg(*map(totals, rows.columns))
-    return wide.unpivot([], None, "column_name", "totals").select("column_name", "totals.*")
+    return _per_column(rows, {column.name: figures(column.dataType) for column in rows.schema})
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
+def exact_statistics(
+    rows: DataFrame, by: str, value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Quantiles of non-null values, interpolated between neighbours.
+    """Count, mean, deviation, extremes and interpolated quantiles; neither column may be null.
 
     Spark's ``percentile`` gathers a group's values in one buffer. Here distinct values are counted
     and given their sorted positions by a distributed running total, so a group may be any size.
     """
-    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("copies"))
-    placed = ordering.running_total(histogram, "up_to", "copies", [value], within=by)
-    sizes = histogram.groupBy(F.struct(*by).alias("group")).agg(F.sum("copies").alias("size"))
-    placed = lookup(placed.withColumn("group", F.struct(*by)), sizes, ["group"], "inner")
+    histogram = rows.groupBy(by, value).agg(F.count("*").alias("copies"))
+    placed = ordering.running_total(histogram, "up_to", "copies", [value], within=[by])
+    copies, size = F.col("copies"), F.col("value_count")
+    groups = placed.groupBy(by).agg(
+        F.sum(copies).alias("value_count"),
+        (F.sum(copies * F.col(value)) / F.sum(copies)).alias("mean"),
+    )
+    squares = F.sum(copies * (F.col(value) - F.col("mean")) ** 2)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("up_to") > position, F.col(value)))
 
     def quantile(share: float) -> Column:
-        position = (F.col("size") - 1) * share
+        position = (size - 1) * share
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+        return lower + (upper - lower) * (position - F.floor(position))
 
-    return placed.groupBy(*by).agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    return (
+        placed.join(broadcast_if_small(groups), by)
+        .groupBy(by, "value_count", "mean")
+        .agg(
+            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+            F.min(value).alias("minimum"),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
+            F.max(value).alias("maximum"),
+        )
+    )
 
 
 def approximate_quantiles(
@@ -126,25 +152,9 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     names = columns_of_type(rows, NumericType)
     cells = _as_rows(rows, names, "double")
-    quartiles = exact_quantiles(cells, ["column_name"], "column_value", QUARTILES)
-    figures = {
-        "value_count": "count",
-        "mean": "avg",
-        "std": "stddev_samp",
-        "minimum": "min",
-        "maximum": "max",
-    }
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(F.expr(f"{how}(double({quoted(name)})) AS {alias}") for alias, how in figures.items()),
-        )
-        for name in names
-    ]
-    moments = rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum"
-    )
+    figures = exact_statistics(cells, "column_name", "column_value", QUARTILES)
+    every_column = labels(rows.sparkSession, "column_name", names)
+    return every_column.join(figures, "column_name", "left").fillna(0, "value_count")
 
 
 def frequencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -194,12 +204,14 @@ def aggregate_by_month(
     if not aggregates or set(aggregates) - set(AGGREGATES):
         raise ValueError(f"cannot compute {list(aggregates)}; choose from {', '.join(AGGREGATES)}")
     number = _require(rows, value, NumericType)
-    moment = _require(rows, time, DateType, TimestampType, TimestampNTZType)
+    moment = _require(rows, time, *TIME_TYPES)
     label = empty_to_null(_require(rows, category).cast("string"))
     kind, summed = rows.schema[value].dataType, F.sum(number)
+    if isinstance(kind, DecimalType):
+        summed = summed.cast(DecimalType(38, kind.scale))
     figures = {
         "count": F.count(number),
-        "sum": summed.cast(DecimalType(38, kind.scale)) if isinstance(kind, DecimalType) else summed,
+        "sum": summed,
         "mean": ratio(summed, F.count(number)),
         "min": F.min(number),
         "max": F.max(number),
@@ -209,6 +221,6 @@ def aggregate_by_month(
 
 
 def coerce_dates(rows: DataFrame, words: Sequence[str] = DATE_WORDS) -> DataFrame:
-    """Parse the text columns whose name contains one of ``words``; unreadable values become null."""
+    """Parse the text columns whose name has one of ``words``; unreadable values become null."""
     named = [name for name in columns_of_type(rows, StringType) if any(w in name for w in words)]
     return rows.withColumns({name: parse_timestamp(quoted(name)) for name in named})

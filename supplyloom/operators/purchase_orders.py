@@ -51,6 +51,9 @@ PRICE_BANDS = {
     "": (20_000, 50_000),
 }
 
+# The days from order to delivery agreed with each kind of supplier.
+LEAD_DAYS = {"tier1_supplier": 7, "tier2_supplier": 14}
+
 # How much dearer the parts of each vehicle class are than the average.
 CLASS_FACTORS = {"premium": Decimal("1.5"), "suv": Decimal("1.2"), "compact": Decimal("0.8")}
 
@@ -127,15 +130,42 @@ def prices_out_of_band(
 ) -> DataFrame:
     """Lines whose unit price lies outside the band for their kind of material."""
     longest_first = sorted(bands, key=len, reverse=True)
-    limits = {
-        name: by_prefix("material_id", [(p, bands[p][end]) for p in longest_first], None).cast(PRICE)
-        for end, name in enumerate(["band_min", "band_max"])
-    }
+
+    def limit(end: int) -> Column:
+        rules = [(prefix, bands[prefix][end]) for prefix in longest_first]
+        return by_prefix("material_id", rules, None).cast(PRICE)
+
+    limits = {"band_min": limit(0), "band_max": limit(1)}
     banded = po_items.where(is_filled("material_id")).withColumns(limits)
     outside = banded.where("unit_price_ex_tax NOT BETWEEN band_min AND band_max")
     return distinct_lines(outside, "material_id", "unit_price_ex_tax", *limits)
 
 
+def lead_time_compliance(
+    po_items: DataFrame, partners: DataFrame, lead_days: Mapping[str, int] = LEAD_DAYS
+) -> DataFrame:
+    """Dated orders per supplier category, by how their planned lead time compares with the agreed.
+
+    An order whose lines disagree is judged by its longest plan.
+    """
+    planned = F.max(F.datediff("expected_delivery_date", "order_date")).alias("planned_days")
+    plans = po_items.groupBy("purchase_order_id", "supplier_id").agg(planned)
+    categories = partners.selectExpr("partner_id AS supplier_id", "partner_category")
+    excess = F.col("planned_days") - F.col("agreed_days")
+    return (
+        lookup(plans.dropna(subset="planned_days"), categories, ["supplier_id"])
+        .withColumn("agreed_days", translate("partner_category", lead_days).cast("int"))
+        .groupBy("partner_category", "agreed_days")
+        .agg(
+            F.count("*").alias("purchase_orders"),
+            F.count_if(excess == 0).alias("as_agreed"),
+            F.count_if(excess < 0).alias("shorter"),
+            F.count_if(excess > 0).alias("longer"),
+            F.avg("planned_days").alias("mean_planned_days"),
+        )
+    )
+
+
 def rescale(po_items: DataFrame, factor: Column | Decimal) -> DataFrame:
     """Multiply every amount by ``factor`` and cut it to whole yen; totals are not added anew."""
     return po_items.withColumns(

@@ -171,7 +171,7 @@ def match_invoices(costs: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def lead_times(shipments: DataFrame, headers: DataFrame) -> DataFrame:
-    """Arrived shipment lines with their ``lead_hours`` since the order; negative ones are dropped."""
+    """The shipment lines that arrived after their order, with the ``lead_hours`` since."""
     arrived = shipments.where(F.col("actual_arrival_timestamp").isNotNull())
     return (
         with_header(arrived, headers, "order_timestamp")

@@ -113,7 +113,7 @@ def by_product(po_items: DataFrame) -> DataFrame:
 def most_purchased(po_items: DataFrame, count: int) -> DataFrame:
     """The products with the most purchase lines; ties go to the lower id."""
     order = [F.desc("line_count"), "product_id"]
-    best = ordering.top(by_product(po_items), count, order, "place")
+    best = ordering.top_rows(by_product(po_items), count, order, "place")
     return best.select("product_id", "place", "line_count", "amount")
 
 
@@ -132,7 +132,8 @@ def unit_costs(po_items: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_costs(items: DataFrame, costs: DataFrame) -> DataFrame:
     """The component cost of each order and product, estimated at the product's ``unit_costs``."""
-    ordered = items.groupBy("order_id", "product_id").agg(units(total("quantity")).alias("quantity"))
+    quantity = units(total("quantity")).alias("quantity")
+    ordered = items.groupBy("order_id", "product_id").agg(quantity)
     costed = lookup(ordered, costs.select("product_id", "cost_per_unit"), ["product_id"], "inner")
     return costed.withColumn("estimated_cost", F.col("quantity") * F.col("cost_per_unit"))
 

@@ -3,8 +3,8 @@
 import math
 from dataclasses import dataclass
 from decimal import Decimal
-from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from supplyloom.functions.amounts import RATE, or_zero, total
 from supplyloom.functions.statistics import normal_loss
 from supplyloom.operators import forecasts, inventory, ordering
 from supplyloom.operators.forecasts import PAIR
-from supplyloom.operators.joins import lookup
+from supplyloom.operators.joins import broadcast_if_small, lookup
 from supplyloom.runtime import checkpoint
 
 # The stock-out probabilities that planners may choose from.
@@ -67,7 +67,7 @@ def cost_options(
 
 
 def usual_capacity(records: DataFrame) -> DataFrame:
-    """A substitute for unknown yard sizes: the ``capacity`` that a site's mean month-end stock fills."""
+    """For want of yard sizes: the ``capacity`` that a site's mean month-end stock fills."""
     counted = inventory.month_end_rows(records).where(F.col("year_month").isNotNull())
     months = counted.groupBy(F.col("location_id").alias("site_id"), "year_month")
     months = months.agg(total("inventory_quantity").alias("stock"))
@@ -89,7 +89,7 @@ def choose_within_capacity(options: DataFrame, capacity: DataFrame) -> DataFrame
         total("spaces", F.col("saving").isNull()).alias("least_spaces"),
         F.max("span").alias("widest_span"),
     )
-    sites = sites.join(capacity, "site_id", "left")
+    sites = broadcast_if_small(sites.join(capacity, "site_id", "left"))
     greedy = checkpoint(_fill_by_saving(options, sites))
     exchanges = _best_exchanges(_candidate_exchanges(options, greedy, sites))
     picks = greedy.join(exchanges, PAIR, "left").select(
@@ -180,24 +180,28 @@ def _best_exchanges(candidates: DataFrame) -> DataFrame:
     """Per site the cheapest set of switches, one per product at most, that fits the spare room."""
 
     def search(site):
-        import numpy as np
-
+        products, more_spaces, more_cost, spare = (
+            site[name].to_numpy() for name in ("product_id", "more_spaces", "more_cost", "spare")
+        )
+        by_size = np.argsort(more_spaces)
         # Plans so far, by rising space and falling cost; a plan worse in both is dropped.
         spaces, costs, trail = np.zeros(1, "int64"), np.zeros(1), []
-        for _, switches in site.sort_values("more_spaces").groupby("product_id"):
-            all_spaces = np.add.outer(np.r_[0, switches.more_spaces], spaces).ravel()
-            all_costs = np.add.outer(np.r_[0.0, switches.more_cost], costs).ravel()
+        for product in np.unique(products):
+            switches = by_size[products[by_size] == product]
+            all_spaces = np.add.outer([0, *more_spaces[switches]], spaces).ravel()
+            all_costs = np.add.outer([0, *more_cost[switches]], costs).ravel()
             order = np.lexsort((all_costs, all_spaces))
-            cheapest_before = np.minimum.accumulate(np.r_[np.inf, all_costs[order]])[:-1]
-            kept = order[all_costs[order] < cheapest_before]
-            trail.append((switches.index, *np.divmod(kept, len(spaces))))
+            cheapest_so_far = np.minimum.accumulate(all_costs[order])
+            kept = order[np.diff(cheapest_so_far, prepend=np.inf) < 0]
+            trail.append((switches, *np.divmod(kept, len(spaces))))
             spaces, costs = all_spaces[kept], all_costs[kept]
-        plan, chosen = np.searchsorted(spaces, site.spare.iloc[0], side="right") - 1, []
-        for rows, switch, previous in reversed(trail):
+        chosen = np.zeros(len(products), bool)
+        plan = np.searchsorted(spaces, spare[0], side="right") - 1
+        for switches, switch, previous in reversed(trail):
             if switch[plan]:
-                chosen.append(rows[switch[plan] - 1])
+                chosen[switches[switch[plan] - 1]] = True
             plan = previous[plan]
-        return site.loc[chosen, ["product_id", "site_id", "more_spaces"]]
+        return site.filter(chosen).select(["product_id", "site_id", "more_spaces"])
 
     schema = "product_id string, site_id string, more_spaces bigint"
-    return candidates.groupBy("site_id").applyInPandas(search, schema)
+    return candidates.groupBy("site_id").applyInArrow(search, schema)

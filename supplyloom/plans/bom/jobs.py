@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from supplyloom.operators import bom, bom_graph, materials, orders
 from supplyloom.operators.bom import ClassComponents
 from supplyloom.sources.bronze import Bronze
-from supplyloom.sources.schemas import conform
 from supplyloom.sources.tables import Output
 
 
@@ -29,7 +28,7 @@ def fix_bom_ids(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def fix_bom_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Shorten bill names to a vehicle code and the component. Stores the corrected ``bom_master``."""
+    """Shorten bill names to vehicle code and component. Stores the corrected ``bom_master``."""
     bronze = Bronze(spark, input_dir)
     shortened = bom.shorten_names(bronze.bom_master, bronze.item_master)
     corrected = Output(spark, output_dir).table("bom_master").rewrite(shortened)
@@ -49,8 +48,7 @@ def extend_bom(
     second run adds nothing. Returns all rows, with the new ones marked as ``added``.
     """
     bronze, table = Bronze(spark, input_dir), Output(spark, output_dir).table("bom_master")
-    stored = table.read() if table.exists() else table.replace(bronze.bom_master)
-    bills = conform(stored, "bom_master")
+    bills = table.read() if table.exists() else table.replace(bronze.bom_master)
     new_rows = bom.missing_class_components(bills, bronze.item_master, components)
     table.append(new_rows)
     shown = ["bom_id", "product_id", "site_id", "component_product_id", "component_quantity_per"]

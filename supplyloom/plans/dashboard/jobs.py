@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from supplyloom.functions.columns import columns_of_type
 from supplyloom.operators import profiling
+from supplyloom.operators.joins import stack
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.schemas import SCHEMAS
 from supplyloom.sources.tables import Output
 
 
@@ -19,6 +23,18 @@ def value_counts(spark: SparkSession, input_dir: str, *, table: str = "shipment_
     return profiling.value_counts(Bronze(spark, input_dir).table(table))
 
 
+def date_coverage(
+    spark: SparkSession, input_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)
+) -> DataFrame:
+    """The period that every date column covers, to see at a glance which extract is stale."""
+    bronze = Bronze(spark, input_dir)
+    return stack(
+        profiling.date_ranges(bronze.table(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
+        if columns_of_type(bronze.table(name), *profiling.TIME_TYPES)
+    )
+
+
 def stacked_series(
     spark: SparkSession,
     input_dir: str,
@@ -42,7 +58,7 @@ def export_aggregate_csv(
     time: str = "order_date",
     aggregates: Sequence[str] = profiling.AGGREGATES,
 ) -> DataFrame:
-    """Aggregate a value by category and month into ``aggregate_export``, as CSV, and read it back."""
+    """Aggregate a value by category and month into the CSV table ``aggregate_export``."""
     rows = Bronze(spark, input_dir).table(table)
     summary = profiling.aggregate_by_month(rows, category, value, time, aggregates)
     return Output(spark, output_dir).table("aggregate_export", file_format="csv").replace(summary)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE
 from supplyloom.operators import facts, finance
@@ -34,12 +35,21 @@ def cost_profit_report(
     return stored["cost_profit_report"]
 
 
+def cost_profit_by_year(
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """The items of the main report for each year, to show how the cost structure moves."""
+    year = F.substring("year_month", 1, 4).try_cast("int")
+    months = _monthly_totals(Bronze(spark, input_dir)).withColumn("year", year)
+    years = side_by_side(["year"], months.dropna(subset="year").drop("year_month"))
+    return finance.report_lines(finance.with_profit(years, tax_rate), ["year"])
+
+
 def monthly_profit_and_loss(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
     """Profit and loss per month, with factory pay and transport counted as cost of goods."""
-    bronze, month = Bronze(spark, input_dir), ["year_month"]
-    totals = side_by_side(month, facts.priced(_sales(bronze, month)), *_costs(bronze, month))
+    totals = _monthly_totals(Bronze(spark, input_dir))
     return finance.monthly_statement(finance.with_profit(totals, tax_rate))
 
 
@@ -76,3 +86,8 @@ def _costs(bronze: Bronze, keys: Sequence[str] = ()) -> list[DataFrame]:
         facts.pay(bronze.payroll, keys),
         facts.transport(bronze.transport_cost, keys),
     ]
+
+
+def _monthly_totals(bronze: Bronze) -> DataFrame:
+    month = ["year_month"]
+    return side_by_side(month, facts.priced(_sales(bronze, month)), *_costs(bronze, month))

@@ -84,13 +84,29 @@ def emergency_transport_share(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unit_share_by_market(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Monthly unit shares of electric and safety-equipped vehicles, by dealer region and country."""
+    """Monthly unit shares of electric and safety-equipped vehicles, by region and country."""
     bronze = Bronze(spark, input_dir)
     return kpis.unit_share_by_market(
         bronze.order_item, bronze.order_header, bronze.item_master, bronze.partner_master
     )
 
 
+def ev_share_by_market(
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """The monthly revenue share of electric vehicles by the dealer's region and country."""
+    bronze = Bronze(spark, input_dir)
+    return kpis.ev_share(_market_sales(bronze), bronze.item_master, kpis.MARKET, tax_rate)
+
+
+def safety_share_by_market(
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """The monthly revenue share of safety-equipped vehicles by the dealer's region and country."""
+    bronze = Bronze(spark, input_dir)
+    return kpis.safety_share(_market_sales(bronze), bronze.item_master, kpis.MARKET, tax_rate)
+
+
 def build_gold_layer(
     spark: SparkSession,
     input_dir: str,
@@ -151,3 +167,9 @@ def refresh_gold_months(
     table = Output(spark, output_dir).table("monthly_product_revenue", partition_by="year_month")
     stored = table.merge(checkpoint(sales), as_stored, Delivery(delivery_id))
     return stored.select(*keys, "revenue", (F.col("written_by") == delivery_id).alias("refreshed"))
+
+
+def _market_sales(bronze: Bronze) -> DataFrame:
+    headers = orders.with_customer(bronze.order_header, bronze.partner_master, *kpis.MARKET)
+    keys = [*kpis.PRODUCT_MONTH, *kpis.MARKET]
+    return facts.sales(bronze.order_item, headers, bronze.price_condition, keys)

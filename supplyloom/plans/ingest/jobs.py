@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.dates import year_month
-from supplyloom.operators import cleaning, forecasts, profiling
+from supplyloom.operators import assembly, cleaning, forecasts, profiling
 from supplyloom.operators.joins import side_by_side, stack
-from supplyloom.runtime import in_parallel
+from supplyloom.runtime import checkpoint, in_parallel
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
-from supplyloom.sources.schemas import SCHEMAS
+from supplyloom.sources.schemas import SCHEMAS, conform, schema_of
 from supplyloom.sources.tables import Delivery, Output
 
 ALL_TABLES = tuple(SCHEMAS)
@@ -35,10 +35,10 @@ def ingest_bronze_csv(
 
     def load(name: str) -> DataFrame:
         table = output.table(name)
-        inbox = Inbox(f"{input_dir}/{name}", SCHEMAS[name], table)
+        inbox = Inbox(f"{input_dir}/{name}", schema_of(name), table)
         inbox.load(table.append)
         rejected = inbox.rejects.read().agg(F.count("*")).scalar()
-        totals = profiling.control_totals(table.read().selectExpr(*SCHEMAS[name].names))
+        totals = profiling.control_totals(conform(table.read(), name))
         return totals.withColumns({"table_name": F.lit(name), "rejected_rows": rejected})
 
     return stack(in_parallel(spark, load, tables)).select(
@@ -66,7 +66,8 @@ def ingest_forecast_csv(
         return forecasts.latest_issues(stored.unionByName(delivered))
 
     def upsert(rows: DataFrame, delivery: Delivery) -> None:
-        table.merge(rows.withColumn("year_month", year_month("forecast_week")), keep_latest, delivery)
+        dated = checkpoint(rows.withColumn("year_month", year_month("forecast_week")))
+        table.merge(dated, keep_latest, delivery)
 
     Inbox(input_dir, SCHEMAS["demand_forecast"], table, forecasts.quantile_problem()).load(upsert)
     return table.read().select(*forecasts.ISSUE, "mean", *forecasts.QUANTILES, "region_id")
@@ -90,6 +91,23 @@ def load_csv_folder(
     return stored["csv_rows"].drop("source_file", "malformed")
 
 
+def assemble_bronze(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Build the four bronze tables that some systems deliver in two parts, and count their rows.
+
+    The parts, listed in ``schemas.PART_SCHEMAS``, are loaded like any other table.
+    """
+    part = Bronze(spark, input_dir).table
+    stock = assembly.stock_records(part("monthly_inventory"), part("current_inventory"))
+    stored = Output(spark, output_dir).write_all(
+        shipment_item=assembly.flatten(part("shipment_line"), part("shipment_header")),
+        po_item=assembly.flatten(part("po_line"), part("po_header")),
+        inventory_record=stock,
+        partner_master=assembly.with_locations(part("trading_partner"), part("location_master")),
+    )
+    names = stack(rows.select(F.lit(name).alias("table_name")) for name, rows in stored.items())
+    return names.groupBy("table_name").agg(F.count("*").alias("row_count"))
+
+
 def build_silver_layer(
     spark: SparkSession,
     input_dir: str,

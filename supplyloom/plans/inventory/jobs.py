@@ -1,5 +1,6 @@
 """Whether stock covers demand, and deriving, estimating and closing stock figures."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,20 @@ RUNNING_MONTH = "2025-12"
 
 
 def inventory_sufficiency_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    statuses: Sequence[str] | None = None,
 ) -> DataFrame:
     """For every product, location and month, whether month-end stock covered the month's orders.
 
-    Also stores ``inventory_sufficiency_summary`` with a verdict, and the months that were short or
-    never counted in ``inventory_sufficiency_violations``.
+    Stock of every status counts unless ``statuses`` names some. Also stores a verdict in
+    ``inventory_sufficiency_summary``, and the months that were short or never counted in
+    ``inventory_sufficiency_violations``.
     """
-    output = Output(spark, output_dir)
-    cover = output.write("inventory_sufficiency", _monthly_cover(Bronze(spark, input_dir)))
+    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    cover = output.write("inventory_sufficiency", _monthly_cover(bronze, statuses))
     uncovered = F.col("status").isin(*inventory.UNCOVERED_STATUSES)
     output.write_all(
         inventory_sufficiency_summary=inventory.monthly_cover_summary(cover),
@@ -131,6 +137,7 @@ def close_inventory_month(
     return history.replace_partition(month, closing).drop("month")
 
 
-def _monthly_cover(bronze: Bronze) -> DataFrame:
+def _monthly_cover(bronze: Bronze, statuses: Sequence[str] | None = None) -> DataFrame:
     demand = orders.monthly_demand(bronze.order_item, bronze.order_header)
-    return inventory.monthly_cover(demand, bronze.inventory_record)
+    counted = inventory.month_end_stock(bronze.inventory_record, statuses)
+    return inventory.monthly_cover(demand, counted)

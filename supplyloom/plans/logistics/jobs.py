@@ -37,6 +37,27 @@ def line_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     return fulfilment.mismatches(quantities)
 
 
+def product_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Products that an order got too few or too many of, on whichever lines they were booked."""
+    bronze = Bronze(spark, input_dir)
+    documents = bronze.order_item, bronze.order_header, bronze.shipment_item
+    return fulfilment.mismatches(fulfilment.product_quantities(*documents))
+
+
+def orders_without_shipment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The backlog: orders of which nothing has been shipped."""
+    bronze, shown = Bronze(spark, input_dir), ["order_timestamp", "location_id", "customer_id"]
+    covered = fulfilment.coverage(bronze.order_header, bronze.shipment_item, *shown)
+    return covered.where(~F.col("has_shipment")).drop("has_shipment")
+
+
+def shipments_before_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Shipments dated before an order that they carry, with both times."""
+    bronze = Bronze(spark, input_dir)
+    timed = fulfilment.shipment_times(bronze.order_header, bronze.shipment_item)
+    return timed.where("too_early").drop("too_early")
+
+
 def split_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The orders that were delivered in more than one shipment."""
     bronze = Bronze(spark, input_dir)

@@ -1,0 +1 @@
+"""Looking after stored tables."""

@@ -1,0 +1,28 @@
+"""Viewing, exporting and compacting the tables that other jobs have stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from supplyloom.sources.tables import FORMAT_OPTIONS, Table
+
+
+def show_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
+    """A stored table as it is now."""
+    return Table(spark, table_dir).read()
+
+
+def export_table(
+    spark: SparkSession, *, table_dir: str, target_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Copy a stored table into a new folder as plain Parquet or header CSV, for other tools."""
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"cannot write {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
+    rows = Table(spark, table_dir).read()
+    rows.write.save(target_dir, file_format, **FORMAT_OPTIONS[file_format])
+    return rows
+
+
+def compact_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
+    """Rewrite a stored table into evenly sized files, and list the folders it no longer needs."""
+    table = Table(spark, table_dir)
+    table.compact()
+    return spark.createDataFrame([(path,) for path in table.unused_folders()], "unused string")

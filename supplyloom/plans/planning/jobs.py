@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supplyloom.learning import demand
 from supplyloom.operators import forecasts, inventory, materials, ordering, stock_policy
 from supplyloom.operators.joins import broadcast_if_small, stack
-from supplyloom.operators.materials import MAIN_PLANT, PurchaseTerms
+from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
@@ -78,8 +78,8 @@ def net_material_plan(
     bronze = Bronze(spark, input_dir)
     outlook = forecasts.newest(bronze.demand_forecast.where(F.col("p50").isNotNull()))
     stock = inventory.current_stock(bronze.inventory_record)
-    builds = materials.build_quantities(outlook, stock, bronze.partner_master, weeks, main_plant)
-    builds = checkpoint(builds)
+    plants = Plants.from_partners(bronze.partner_master, main_plant)
+    builds = checkpoint(materials.build_quantities(outlook, stock, plants, weeks))
     billed = materials.complete_bill_rows(bronze.bom_master).select(*materials.BILL_KEY).distinct()
     stored = Output(spark, output_dir).write_all(
         net_material_plan=materials.component_plan(builds, bronze.bom_master),
@@ -161,11 +161,12 @@ def stock_policy_under_capacity(
 
 
 def _production_lines(bronze: Bronze, main_plant: str) -> DataFrame:
+    plants = Plants.from_partners(bronze.partner_master, main_plant)
     return materials.production_lines(
-        bronze.order_item, bronze.order_header, bronze.partner_master, bronze.bom_master, main_plant
+        bronze.order_item, bronze.order_header, bronze.bom_master, plants
     )
 
 
 def _count_outcomes(**units: DataFrame) -> DataFrame:
-    outcomes = stack(rows.select(F.lit(unit).alias("unit"), "outcome") for unit, rows in units.items())
-    return outcomes.groupBy("unit", "outcome").count()
+    outcomes = [rows.select(F.lit(unit).alias("unit"), "outcome") for unit, rows in units.items()]
+    return stack(outcomes).groupBy("unit", "outcome").count()

@@ -39,6 +39,11 @@ def overlapping_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.overlapping_conditions(Bronze(spark, input_dir).price_condition)
 
 
+def inverted_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Conditions that end before they start, and so silently price nothing."""
+    return pricing.inverted_conditions(Bronze(spark, input_dir).price_condition)
+
+
 def price_match_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order lines that don't have exactly one valid price, with the reason."""
     bronze = Bronze(spark, input_dir)

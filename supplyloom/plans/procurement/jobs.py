@@ -14,7 +14,7 @@ from supplyloom.functions.ids import id_block
 from supplyloom.learning import late_receipts
 from supplyloom.learning.late_receipts import LatenessModel
 from supplyloom.operators import ordering, profiling, purchase_orders, spend
-from supplyloom.operators.joins import lookup, mark_present, side_by_side
+from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
 from supplyloom.operators.purchase_orders import LINE_KEY
 from supplyloom.runtime import checkpoint
 from supplyloom.sources import files
@@ -55,7 +55,8 @@ def indirect_po_summary(
     summary = spend.by_purchase_order(spend.of_type(lines, "indirect"))
     summary = output.write("indirect_po_summary", summary)
     indirect = summary.selectExpr("line_count AS indirect_rows", "1 AS indirect_orders")
-    output.write("indirect_po_counts", side_by_side([], lines.selectExpr("1 AS all_rows"), indirect))
+    counts = side_by_side([], lines.selectExpr("1 AS all_rows"), indirect)
+    output.write("indirect_po_counts", counts)
     return summary
 
 
@@ -103,7 +104,7 @@ def supplier_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_purchase_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate quartiles of line amounts per material category, in one pass and without a sort."""
+    """Approximate quartiles of line amounts per material category, without a sort."""
     lines, by = Bronze(spark, input_dir).po_item, ["material_category"]
     return profiling.approximate_quantiles(lines, by, "line_total_incl_tax", profiling.QUARTILES)
 
@@ -146,6 +147,20 @@ def price_out_of_band(
     return purchase_orders.prices_out_of_band(direct, bands)
 
 
+def purchase_lead_time_audit(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    lead_days: Mapping[str, int] = purchase_orders.LEAD_DAYS,
+) -> DataFrame:
+    """Per kind of supplier, how many orders were planned with the lead time agreed for that kind.
+
+    The on-time receiving rate is measured against these plan dates, so padded ones flatter it.
+    """
+    bronze = Bronze(spark, input_dir)
+    return purchase_orders.lead_time_compliance(bronze.po_item, bronze.partner_master, lead_days)
+
+
 def rescale_purchase_amounts(
     spark: SparkSession,
     input_dir: str,
@@ -188,7 +203,8 @@ def append_new_purchase_lines(
     table, batch = Output(spark, output_dir).table("po_item"), conform(batch, "po_item")
     before = table.read() if table.exists() else batch.limit(0)
     stored_orders = before.select("purchase_order_id").distinct()
-    after = table.append(lookup(batch, stored_orders, ["purchase_order_id"], "left_anti"))
+    new_lines = lookup(batch, stored_orders, ["purchase_order_id"], "left_anti")
+    after = table.append(_with_block(new_lines).to(before.schema))
     counts = side_by_side(
         ["material_type"],
         before.selectExpr("material_type", "1 AS rows_before"),
@@ -209,16 +225,23 @@ def append_new_purchase_lines(
 def merge_purchase_receipts(
     spark: SparkSession, output_dir: str, *, delivery: DataFrame
 ) -> DataFrame:
-    """Upsert new purchase lines and later goods receipts into the stored ``purchase_lines``.
+    """Upsert new purchase lines and later goods receipts into the stored ``po_item``.
 
     A delivered line replaces the stored one with its key. The table is partitioned by blocks of
     order numbers, and only delivered blocks are rewritten. Returns the table's state per month.
     """
-    table = Output(spark, output_dir).table("purchase_lines", partition_by="order_block")
-    lines = conform(delivery, "po_item").distinct()
-    lines = checkpoint(lines.withColumn("order_block", id_block("purchase_order_id")))
-    before = table.read() if table.exists() else lines.limit(0)
-    after = table.merge(lines, lambda old, new: old.join(new, LINE_KEY, "anti").unionByName(new))
+
+    def upsert(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        replaced = purchase_orders.distinct_lines(delivered)
+        return stack([lookup(stored, replaced, LINE_KEY, "left_anti"), delivered.distinct()])
+
+    table = Output(spark, output_dir).table("po_item", partition_by="order_block")
+    delivery = _with_block(conform(delivery, "po_item"))
+    before = table.read() if table.exists() else delivery.limit(0)
+    if "order_block" not in before.columns:
+        before = table.rewrite(_with_block(before))
+    after = table.merge(delivery, upsert)
+    lines = purchase_orders.distinct_lines(delivery, "order_date")
     month, known = year_month("order_date").alias("year_month"), F.col("known")
     held = after.groupBy(month).agg(
         F.count("*").alias("line_count"),
@@ -258,3 +281,16 @@ def learn_late_receipts(
     areas = late_receipts.areas_under_roc(scores, ["late_probability", "baseline"])
     output.write("late_receipt_evaluation", areas.withColumn("model_dir", F.lit(model_dir)))
     return scores.select(*LINE_KEY, "was_late", "late_probability")
+
+
+def score_open_purchases(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
+    """The chance of being late for every line not yet received, by a model saved earlier."""
+    bronze = Bronze(spark, input_dir)
+    awaited = bronze.po_item.where(F.col("received_date").isNull())
+    lines = late_receipts.ordered_lines(awaited, bronze.partner_master)
+    scores = LatenessModel.load(spark, model_dir).score(lines)
+    return scores.select(*LINE_KEY, "supplier_id", "late_probability")
+
+
+def _with_block(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_block", id_block("purchase_order_id"))

@@ -1,9 +1,15 @@
-"""Checks on the keys that tie the bronze tables together."""
+"""Checks on the keys and rules that tie the bronze tables together."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplyloom.operators import audits, integrity
+from supplyloom.operators import audits, integrity, orders, pricing, profiling
+from supplyloom.operators.joins import stack
+from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.schemas import SCHEMAS
 from supplyloom.sources.tables import Output
 
 
@@ -15,12 +21,15 @@ def referential_integrity(
     Also stores the ``orphan_rows`` and the ``empty_key_rows`` themselves, and an
     ``integrity_verdict`` that passes only if no relation has orphans.
     """
-    found = integrity.check_references(Bronze(spark, input_dir).table)
+    tables = Bronze(spark, input_dir).table
+    tally = checkpoint(integrity.tally_relations(tables))
+    offenders = checkpoint(integrity.offending_rows(tables, tally))
+    summary, is_empty = integrity.relation_summary(tally), F.col("key").isNull()
     stored = Output(spark, output_dir).write_all(
-        referential_integrity=found.summary,
-        integrity_verdict=audits.overall_verdict(found.summary),
-        orphan_rows=found.orphan_rows,
-        empty_key_rows=found.empty_key_rows,
+        referential_integrity=summary,
+        integrity_verdict=audits.overall_verdict(summary),
+        orphan_rows=offenders.where(~is_empty),
+        empty_key_rows=offenders.where(is_empty).drop("key"),
     )
     return stored["referential_integrity"]
 
@@ -28,3 +37,41 @@ def referential_integrity(
 def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Primary keys that occur more than once, telling plain resends from conflicting versions."""
     return integrity.repeated_keys(Bronze(spark, input_dir).table)
+
+
+def empty_fields(
+    spark: SparkSession, input_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)
+) -> DataFrame:
+    """How completely every text column is filled, telling nulls from blank values."""
+    bronze = Bronze(spark, input_dir)
+    return stack(
+        profiling.empty_fields(bronze.table(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
+    )
+
+
+def sales_data_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A gate to pass before revenue is published: one row per rule, and an 'overall' verdict.
+
+    Orders and prices must point to known partners and products; price periods must run forward
+    and not overlap; each line must have exactly one price and suit its dealer's market.
+    """
+    bronze = Bronze(spark, input_dir)
+    items, headers, prices = bronze.order_item, bronze.order_header, bronze.price_condition
+    off_market = orders.market_mismatches(items, headers, bronze.item_master, bronze.partner_master)
+    rules = {
+        "periods_run_forward": (prices, pricing.inverted_conditions(prices)),
+        "periods_do_not_overlap": (prices, pricing.overlapping_conditions(prices)),
+        "one_price_per_line": (items, pricing.ambiguous_lines(items, headers, prices)),
+        "product_suits_market": (items, off_market),
+    }
+    counts = [
+        rows.selectExpr(f"'{name}' AS check_name", f"count(*) AS {role}")
+        for name, sides in rules.items()
+        for role, rows in zip(("checked", "failed"), sides)
+    ]
+    sales_tables = ("order_header", "order_item", "price_condition")
+    relations = [relation for relation in integrity.RELATIONS if relation.table in sales_tables]
+    keys = integrity.relation_summary(integrity.tally_relations(bronze.table, relations))
+    counts.append(keys.selectExpr("relation AS check_name", "checked", "orphans AS failed"))
+    return audits.checklist(stack(counts), list(rules))

@@ -35,6 +35,12 @@ def location_month_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     return orders.location_month_volume(bronze.order_item, bronze.order_header)
 
 
+def order_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many orders have no, one, two or more lines, and how many units their lines hold."""
+    bronze = Bronze(spark, input_dir)
+    return orders.size_distribution(bronze.order_item, bronze.order_header)
+
+
 def sellable_products(spark: SparkSession, input_dir: str) -> DataFrame:
     """The products that each dealer may order: domestic models at home, export models overseas."""
     bronze = Bronze(spark, input_dir)

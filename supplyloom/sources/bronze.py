@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.sources import files
-from supplyloom.sources.schemas import SCHEMAS, conform
+from supplyloom.sources.schemas import conform, schema_of
 from supplyloom.sources.tables import Table
 
 
@@ -39,9 +39,8 @@ class Bronze:
 
     def table(self, name: str) -> DataFrame:
         """The table of that name, with its declared columns."""
-        if name not in SCHEMAS:
-            raise ValueError(f"unknown table {name!r}; choose from {', '.join(SCHEMAS)}")
         if name not in self._opened:
+            schema_of(name)
             stored = Table(self.spark, f"{self.folder}/{name}")
             plain = files.literal_path(f"{self.folder}/{name}.parquet")
             rows = stored.read() if stored.exists() else self.spark.read.parquet(plain)
@@ -49,8 +48,8 @@ class Bronze:
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files arriving in ``<name>.parquet``, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """The Parquet files arriving in ``<name>.parquet``, streamed with the declared schema."""
+        reader = self.spark.readStream.schema(schema_of(name))
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         pattern = f"{files.literal_path(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

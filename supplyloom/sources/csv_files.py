@@ -48,9 +48,14 @@ class Inspection(NamedTuple):
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def only(self, paths: Sequence[str]) -> "Inspection":
+        """The findings for some of the readable files."""
+        chosen = {layout: sorted(set(paths) & set(found)) for layout, found in self.layouts.items()}
+        return Inspection({layout: found for layout, found in chosen.items() if found}, {})
+
 
 def find(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` path of every non-empty CSV file in a folder or below it."""
+    """The ``source_file`` path of every non-empty CSV file now in a folder or below it."""
     reader = spark.read.format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
     return reader.load(files.literal_path(folder)).select(F.col("path").alias("source_file"))

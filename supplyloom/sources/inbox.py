@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyloom.runtime import checkpoint
 from supplyloom.sources import csv_files
 from supplyloom.sources.tables import Delivery, Table
 
@@ -39,17 +38,16 @@ class Inbox:
         return Table(self.target.spark, f"{self.target.path}_rejected")
 
     def load(self, store: Store) -> None:
-        """Pass the accepted rows of new files to ``store``, which puts them in ``target``."""
+        """Pass the accepted rows of new files to ``store``, to be read once into ``target``."""
         spark = self.target.spark
         arrived, last_load = csv_files.find(spark, self.folder), 0
         if self.ledger.exists():
             entered = self.ledger.read()
             last_load = entered.agg(F.max("load_number")).first()[0]
-            if not self.target.includes(_delivery(last_load)):
+            if not self.rejects.includes(_delivery(last_load)):
                 unfinished = _paths(entered.where(F.col("load_number") == last_load))
                 self._store(self._inspect(unfinished), last_load, store)
             arrived = arrived.join(entered, "source_file", "left_anti")
-        arrived = checkpoint(arrived)
         if paths := _paths(arrived):
             inspection = self._inspect(paths)
             self.ledger.append(arrived.withColumn("load_number", F.lit(last_load + 1)))
@@ -62,18 +60,27 @@ class Inbox:
         inspection.require(self.schema.names)
         return inspection
 
-    def _store(self, inspection: csv_files.Inspection, number: int, store: Store) -> None:
+    def _parse(self, inspection: csv_files.Inspection) -> DataFrame:
         text = csv_files.read_text(self.target.spark, inspection)
         if not inspection.layouts:
-            text = text.withColumns(dict.fromkeys(self.schema.names, F.lit("")))
+            text = text.selectExpr("*", *(f"'' AS {name}" for name in self.schema.names))
         rows = csv_files.parse(text, self.schema)
-        if self.problem is not None:
-            rows = rows.withColumn("reject_reason", F.coalesce("reject_reason", self.problem))
-        refused = F.col("reject_reason").isNotNull()
-        rows = checkpoint(rows.withColumn("record", F.when(refused, F.to_json("record"))))
-        rejected = rows.where(refused).select("source_file", "reject_reason", "record")
-        self.rejects.append(rejected, _delivery(number))
-        store(rows.where(~refused).selectExpr(*self.schema.names), _delivery(number))
+        if self.problem is None:
+            return rows
+        return rows.withColumn("reject_reason", F.coalesce("reject_reason", self.problem))
+
+    def _store(self, inspection: csv_files.Inspection, number: int, store: Store) -> None:
+        """Store the accepted rows, then go back for the rejects to just the files that had any."""
+        delivery, refused = _delivery(number), F.col("reject_reason").isNotNull()
+        if not self.target.includes(delivery):
+            seen = Observation()
+            faulty = F.collect_set(F.when(refused, F.col("source_file"))).alias("faulty_files")
+            rows = self._parse(inspection).observe(seen, faulty)
+            store(rows.where(~refused).selectExpr(*self.schema.names), delivery)
+            inspection = inspection.only(seen.get["faulty_files"])
+        rejected = self._parse(inspection).where(refused)
+        shown = ["source_file", "reject_reason", F.to_json("record").alias("record")]
+        self.rejects.append(rejected.select(*shown), delivery)
 
 
 def _delivery(load_number: int) -> Delivery:

@@ -14,8 +14,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from supplyloom.functions.columns import quoted
-
 TEXT = StringType()
 INTEGER = IntegerType()
 MONEY = DecimalType(18, 2)
@@ -216,9 +214,61 @@ SCHEMAS = {
     ),
 }
 
+SHIPMENT_HEADER_COLUMNS = ("shipment_timestamp", "location_id", "customer_id")
+PO_HEADER_COLUMNS = (
+    "order_date",
+    "expected_delivery_date",
+    "supplier_id",
+    "supplier_name",
+    "location_id",
+    "currency",
+    "order_status",
+    "order_total_incl_tax",
+    "payment_date",
+)
+
+
+def _only(table: str, *names: str) -> StructType:
+    return StructType([SCHEMAS[table][name] for name in names])
+
+
+def _without(table: str, *names: str) -> StructType:
+    return StructType([column for column in SCHEMAS[table] if column.name not in names])
+
+
+# Some systems deliver four of the bronze tables in two parts each.
+PART_SCHEMAS = {
+    "shipment_header": _only("shipment_item", "shipment_id", *SHIPMENT_HEADER_COLUMNS),
+    "shipment_line": _without("shipment_item", *SHIPMENT_HEADER_COLUMNS),
+    "po_header": _only("po_item", "purchase_order_id", *PO_HEADER_COLUMNS),
+    "po_line": _without("po_item", *PO_HEADER_COLUMNS),
+    "current_inventory": _without("inventory_record", "record_type", "year_month", "snapshot_date"),
+    "monthly_inventory": _without("inventory_record", "record_type", "last_updated_timestamp"),
+    "trading_partner": SCHEMAS["partner_master"],
+    "location_master": _table(
+        location_id=TEXT,
+        location_name=TEXT,
+        location_type=TEXT,
+        address=TEXT,
+        country=TEXT,
+        contact_email=TEXT,
+        is_active=TEXT,
+        valid_from=DATE,
+        valid_to=DATE,
+    ),
+}
+
 _CONVERTIBLE = ((IntegralType, DecimalType), (TimestampType, TimestampNTZType))
 
 
+def schema_of(table: str) -> StructType:
+    """The declared schema of a bronze table or of a separately delivered part of one."""
+    known = SCHEMAS | PART_SCHEMAS
+    if table not in known:
+        raise ValueError(f"unknown table {table!r}; choose from {', '.join(known)}")
+    return known[table]
+
+
 def _fits(found: DataType, declared: DataType) -> bool:
     return found == declared or any(
         isinstance(found, kinds) and isinstance(declared, kinds) for kinds in _CONVERTIBLE
@@ -231,22 +281,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     Columns are matched by name and further ones are ignored. Exact numbers of another width and
     timestamps with a zone are converted; any other difference raises ``SchemaError``.
     """
-    declared = SCHEMAS[table]
+    declared = schema_of(table)
     if rows.schema == declared:
         return rows
     found = {column.name: column.dataType for column in rows.schema}
-    problems = [
-        f"{column.name} is {found[column.name].simpleString()}, not {column.dataType.simpleString()}"
-        if column.name in found
-        else f"{column.name} is missing"
-        for column in declared
-        if column.name not in found or not _fits(found[column.name], column.dataType)
-    ]
+    problems, converted = [], []
+    for column in declared:
+        name, kind = column.name, column.dataType.simpleString()
+        if name not in found:
+            problems.append(f"{name} is missing")
+        elif not _fits(found[name], column.dataType):
+            problems.append(f"{name} is {found[name].simpleString()}, not {kind}")
+        converted.append(f"CAST({name} AS {kind}) AS {name}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(column.name)} AS {column.dataType.simpleString()}) {quoted(column.name)}"
-            for column in declared
-        )
-    )
+    return rows.selectExpr(*converted)

@@ -11,10 +11,12 @@ A stopped job therefore leaves the table as it was. Nothing is ever deleted;
 ``Table.unused_folders`` tells a retention job what may go. A table has one writer at a time.
 """
 
+import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
 class Delivery(NamedTuple):
@@ -50,11 +52,12 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    number: int = 0
-    schema: dict | None = None
-    file_format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
+    number: int
+    file_format: str
+    partition_by: str | None
     deliveries: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    schema: dict | None = None
 
     def includes(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.name, -1) >= delivery.sequence
@@ -62,7 +65,11 @@ class _Commit:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Readers need only ``spark`` and ``path``; the rest says how to write it."""
+    """A stored table. ``partition_by`` and ``file_format`` apply when it is written in full.
+
+    Every write returns the table as it then is. A write that names a ``delivery`` which the table
+    already includes does nothing.
+    """
 
     spark: SparkSession
     path: str
@@ -82,18 +89,20 @@ class Table:
         return self._scan(self._latest())
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
-        """Start the table afresh from ``rows``, forgetting earlier deliveries, and read it back."""
+        """Start the table afresh from ``rows``, forgetting earlier deliveries."""
         base = self._latest()
         if base.includes(delivery):
             return self._scan(base)
-        return self._commit(_Commit(base.number), rows, self._write(base, rows), delivery)
+        empty = _Commit(base.number, self.file_format, self.partition_by)
+        return self._commit(empty, rows, self._write(empty, rows), delivery)
 
     def rewrite(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
-        """Swap in a corrected or compacted copy of the table; earlier deliveries stay applied."""
+        """Swap in a corrected copy of the table; earlier deliveries stay applied."""
         base = self._latest()
         if base.includes(delivery):
             return self._scan(base)
-        return self._commit(base, rows, self._write(base, rows), delivery)
+        empty = _Commit(base.number, self.file_format, self.partition_by, base.deliveries)
+        return self._commit(empty, rows, self._write(empty, rows), delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Add ``rows``, matched by column name, without touching the stored files."""
@@ -104,10 +113,12 @@ class Table:
         return self._commit(base, rows, base.folders + self._write(base, rows), delivery)
 
     def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, even none, the content of one partition named by a plain value."""
+        """Make ``rows``, even none, the content of one partition, such as a month."""
+        if not re.fullmatch(r"[\w-]+", value):
+            raise ValueError(f"{value!r} cannot name a partition folder")
         base = self._latest()
-        rows = self._conform(base, rows.withColumn(self.partition_by, F.lit(value)))
-        kept = _outside(base.folders, {f"{self.partition_by}={value}"})
+        rows = self._conform(base, rows.withColumn(base.partition_by, F.lit(value)))
+        kept = _outside(base.folders, {f"{base.partition_by}={value}"})
         return self._commit(base, rows, kept + self._write(base, rows), None)
 
     def merge(
@@ -130,6 +141,12 @@ class Table:
         kept = _outside(base.folders, {_partition(folder) for folder in written})
         return self._commit(base, rows, kept + written, delivery)
 
+    def compact(self) -> DataFrame:
+        """Gather the files of many small appends into evenly sized ones; the rows stay the same."""
+        base = self._latest()
+        rows = self._scan(base).hint("rebalance")
+        return self._commit(base, rows, self._write(base, rows), None)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, removable once their last reader is done."""
         latest = self._latest()
@@ -149,7 +166,7 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if not numbers:
-            return _Commit()
+            return _Commit(0, self.file_format, self.partition_by)
         return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(max(numbers)))))
 
     def _scan(self, commit: _Commit) -> DataFrame:
@@ -157,19 +174,19 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.format(commit.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **_OPTIONS[commit.file_format])
+        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[commit.file_format])
         paths = [files.literal_path(f"{self.path}/{folder}") for folder in commit.folders]
         return reader.load(paths).selectExpr(*map(quoted, schema.names))
 
     def _partitions_of(self, base: _Commit, changes: DataFrame) -> DataFrame:
         """The stored rows in the partitions of ``changes``; one value per folder is collected."""
-        column = F.col(self.partition_by)
+        column = F.col(base.partition_by)
         touched = [row[0] for row in changes.select(column).distinct().collect()]
         wanted = column.isin([value for value in touched if value is not None])
         return self._scan(base).where(wanted | column.isNull() if None in touched else wanted)
 
     def _conform(self, base: _Commit, rows: DataFrame) -> DataFrame:
-        """``rows`` in the stored column order and types, since old and new files are read as one."""
+        """``rows`` in the stored column order and types, as old and new files are read as one."""
         if not base.number:
             return rows
         schema = StructType.fromJson(base.schema)
@@ -180,22 +197,26 @@ class Table:
     def _write(self, base: _Commit, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return it, or its partition folders."""
         folder = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        target, options = f"{self.path}/{folder}", _OPTIONS[self.file_format]
-        if not self.partition_by:
-            rows.write.save(target, self.file_format, **options)
+        target, options = f"{self.path}/{folder}", FORMAT_OPTIONS[base.file_format]
+        if not base.partition_by:
+            rows.write.save(target, base.file_format, **options)
             return [folder]
         # Rebalancing splits a large partition over many tasks and packs small ones into few files.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(target, self.file_format, partitionBy=self.partition_by, **options)
+        balanced = rows.hint("rebalance", base.partition_by)
+        balanced.write.save(target, base.file_format, partitionBy=base.partition_by, **options)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
 
     def _commit(
         self, base: _Commit, rows: DataFrame, folders: list[str], delivery: Delivery | None
     ) -> DataFrame:
-        deliveries = base.deliveries | ({delivery.name: delivery.sequence} if delivery else {})
-        schema = rows.schema.jsonValue()
-        commit = _Commit(base.number + 1, schema, self.file_format, folders, deliveries)
-        content = json.dumps(asdict(commit)).encode()
+        commit = dataclasses.replace(
+            base,
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=folders,
+            deliveries=base.deliveries | ({delivery.name: delivery.sequence} if delivery else {}),
+        )
+        content = json.dumps(dataclasses.asdict(commit)).encode()
         files.create(self.spark, self._commit_path(commit.number), content)
         return self._scan(commit)
 

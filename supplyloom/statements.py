@@ -27,4 +27,5 @@ def statement(name: str) -> str:
 def expand(text: str) -> str:
     """Replace each ``$name`` by that statement as a subquery."""
     template = Template(text)
-    return template.substitute({name: f"(\n{statement(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"(\n{statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)

@@ -43,8 +43,8 @@ def keep_up_to_date(
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         # A replayed batch is computed too, because that is what saves any state upstream.
-        changes = checkpoint(summarise(batch))
-        table.merge(changes, lambda old, new: fold(old.unionByName(new)), Delivery("stream", number))
+        changes, delivery = checkpoint(summarise(batch)), Delivery("stream", number)
+        table.merge(changes, lambda old, new: fold(old.unionByName(new)), delivery)
 
     writer = stream.writeStream.foreachBatch(merge_batch)
     writer = writer.option("checkpointLocation", f"{table.path}/_stream")
