@@ -5,6 +5,7 @@ import dataclasses
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import types
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -95,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     options = build_parser(jobs).parse_args(arguments)
     job = jobs[options.job]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("supplyloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(options.job).getOrCreate()
     kinds = get_type_hints(job)
     given = {

@@ -45,7 +45,7 @@ def drop_id_piece(value: ColumnOrName, position: int, of: int) -> Column:
 def surrogate_key(prefix: str, *parts: ColumnOrName) -> Column:
     """A short, repeatable id: the prefix and eight hex digits of the MD5 of the joined parts."""
     digest = F.md5(F.concat_ws("-", *(as_column(part).cast("string") for part in parts)))
-    return F.concat(F.lit(prefix), F.upper(F.substring(digest, 1, 8)))
+    return F.concat(F.lit(prefix), F.hex(F.substring(F.unhex(digest), 1, 4)))
 
 
 def by_prefix(value: ColumnOrName, rules: Iterable[tuple[str, object]], default: object) -> Column:

@@ -1,17 +1,17 @@
 """The chance that a purchase line arrives late, from what is known when it is ordered.
 
-A logistic regression weighs the supplier's track record, the kind of material, the season and the
-agreed lead time. Suppliers are too many to become coefficients; their records stay a table that is
-joined to the lines, so the fitted model has a fixed size however large the network grows.
+A logistic regression starts from the supplier's track record and corrects it for the kind of
+material, the season and the agreed lead time, as far as the history supports that. Suppliers are
+too many to become coefficients; their records stay a table that is joined to the lines, so the
+fitted model has a fixed size however large the network grows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ CATEGORIES = ["material_category", "calendar_month", "lead_weeks", "partner_cate
 
 # A supplier's record starts out as this many lines of average punctuality.
 _PRIOR_LINES = 12
-# The strength of the pull of all coefficients toward 0, in lines.
-_RIDGE_LINES = 5
-_HASHED_FEATURES = 1024
+# How firmly coefficients are held at 0, as the inverse of their variance before any data is seen.
+_RIDGE = 20
+_HASHED_FEATURES = 512
 
 
 def ordered_lines(po_items: DataFrame, partners: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def settled_before(lines: DataFrame, day: date) -> DataFrame:
 class LatenessModel:
     """The fitted regression and the suppliers' track records that feed it."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
     records: DataFrame
 
     @classmethod
@@ -69,37 +69,37 @@ class LatenessModel:
         outcome in the record, the regression would trust records too much. Lines that look alike
         are merged into weighted examples first, so the solver iterates over a small table.
         """
-        month = F.trunc("order_date", "month").alias("month")
-        alike = checkpoint(settled.groupBy("supplier_id", month, *CATEGORIES, "was_late").count())
-        outcomes = [total("count", F.col("was_late")).alias("late"), total("count").alias("lines")]
-        overall = alike.agg(*outcomes).first()
-        usual = (overall.late + 1) / (overall.lines + 2)
+        month = F.trunc("order_date", "month")
+        outcomes = F.count_if("was_late").alias("late"), F.count("*").alias("lines")
+        months = checkpoint(settled.groupBy("supplier_id", month.alias("month")).agg(*outcomes))
+        late_lines, all_lines = months.agg(total("late"), total("lines")).first()
+        usual = (late_lines + 1) / (all_lines + 2)
 
         def record(late: Column, lines: Column) -> Column:
             share = (late + usual * _PRIOR_LINES) / (lines + _PRIOR_LINES)
             return (log_odds(share) - log_odds(F.lit(usual))).alias("record")
 
-        months = alike.groupBy("supplier_id", "month").agg(*outcomes)
         before = Window.partitionBy("supplier_id").orderBy("month")
         before = before.rowsBetween(Window.unboundedPreceding, -1)
         so_far = record(F.sum("late").over(before), F.sum("lines").over(before))
+        keys = ["supplier_id", "month"]
         examples = (
-            lookup(alike, months.select("supplier_id", "month", so_far), ["supplier_id", "month"])
+            lookup(settled.withColumn("month", month), months.select(*keys, so_far), keys)
             .groupBy(*CATEGORIES, F.round(or_zero("record"), 1).alias("record"), "was_late")
-            .agg(F.sum("count").alias("weight"))
+            .agg(F.count("*").alias("weight"))
         )
         # One blank example of each outcome keeps the fit defined for empty or one-sided history.
         blanks = settled.sparkSession.range(2, numPartitions=1)
-        blanks = blanks.selectExpr("id = 1 AS was_late", "1L AS weight")
+        blanks = blanks.selectExpr("id = 1 AS was_late", "0D AS record", "1L AS weight")
         labelled = stack([examples, blanks]).withColumn("label", F.col("was_late").cast("double"))
-        solver = LogisticRegression(
+        solver = GeneralizedLinearRegression(
+            family="binomial",
+            offsetCol="record",
             weightCol="weight",
-            regParam=_RIDGE_LINES / (overall.lines + 2),
-            standardization=False,
-            tol=1e-5,
+            regParam=_RIDGE / ((all_lines + 2) * usual * (1 - usual)),
         )
         records = months.groupBy("supplier_id").agg(record(F.sum("late"), F.sum("lines")))
-        return cls(solver.fit(_with_features(labelled)), records)
+        return cls(solver.fit(_with_features(checkpoint(labelled))), records)
 
     def save(self, folder: str) -> None:
         """Store the model in a folder that must not exist yet."""
@@ -109,13 +109,13 @@ class LatenessModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LatenessModel":
         """Read a saved model."""
-        regression = LogisticRegressionModel.load(f"{folder}/regression")
+        regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
         return cls(regression, spark.read.parquet(f"{folder}/supplier_records"))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``late_probability``; a supplier without a record counts as an average one."""
         known = lookup(lines, self.records, ["supplier_id"]).withColumn("record", or_zero("record"))
-        probability = F.round(vector_to_array("probability")[1], 6).alias("late_probability")
+        probability = F.round("prediction", 6).alias("late_probability")
         return self.regression.transform(_with_features(known)).select(*lines.columns, probability)
 
 

@@ -137,4 +137,4 @@ def missing_class_components(
 def _highest_number(bom: DataFrame) -> DataFrame:
     last_piece = F.substring_index("bom_id", "-", -1)
     numbered = bom.where((F.size(id_pieces("bom_id")) >= 4) & last_piece.rlike(r"\A[0-9]+\z"))
-    return numbered.agg(or_zero(F.max(last_piece.cast("decimal(38,0)"))))
+    return numbered.agg(or_zero(F.max(last_piece.try_cast("decimal(38,0)"))))

@@ -222,7 +222,7 @@ def _roll_up(
     ``own`` is what parents get from their bought components. ``passed_up`` says for each measure
     what an assembly's total contributes along a link, and which aggregate merges contributions.
     """
-    heights = graph.heights.where(F.col("height").isNotNull())
+    heights = checkpoint(graph.heights.where(F.col("height").isNotNull()))
     routes = checkpoint(lookup(_to_assemblies(edges), heights, PARENT, "inner"))
     merges = [merge(name).alias(name) for name, (_, merge) in passed_up.items()]
     contributions = [value.alias(name) for name, (value, _) in passed_up.items()]

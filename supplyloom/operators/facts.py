@@ -23,12 +23,12 @@ def gross_pay() -> Column:
 
 
 def sales(
-    items: DataFrame, headers: DataFrame, prices: DataFrame, keys: Sequence[str] = ()
+    items: DataFrame, headers: DataFrame, effective_prices: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Untaxed ``net_sales`` and counts of priced and skipped lines, by line or header columns."""
     headers = headers.withColumn("year_month", year_month("order_timestamp"))
     from_header = [key for key in keys if key not in (*items.columns, "customer_id")]
-    lines = pricing.price_lines(items, headers, pricing.effective_prices(prices), *from_header)
+    lines = pricing.price_lines(items, headers, effective_prices, *from_header)
     return lines.groupBy(*keys).agg(
         total("net_sales").alias("net_sales"),
         F.count(pricing.SELLING_PRICE).alias("priced_lines"),

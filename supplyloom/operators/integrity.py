@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total
 from supplyloom.operators.audits import with_pass_rate
-from supplyloom.operators.joins import broadcast_if_small, labels, lookup, stack
+from supplyloom.operators.joins import labels, lookup, stack
+from supplyloom.runtime import measured
 
 Tables = Callable[[str], DataFrame]
 
@@ -115,7 +116,7 @@ def offending_rows(
     tables: Tables, tally: DataFrame, relations: Sequence[Relation] = RELATIONS
 ) -> DataFrame:
     """Each row with an orphan or empty key, as a JSON ``record``; an empty ``key`` is null."""
-    orphan_keys = broadcast_if_small(tally.selectExpr(*_KEY, "true AS orphan").dropna())
+    orphan_keys = measured(tally.selectExpr(*_KEY, "true AS orphan").dropna())
     return stack(
         lookup(rows, orphan_keys, _KEY)
         .where("orphan OR key IS NULL")
@@ -154,7 +155,7 @@ def repeated_keys(
         for name, key in primary_keys.items()
     ]
     counts = stack(rows.select(*keys) for rows in keyed).groupBy(*keys).count()
-    repeated = broadcast_if_small(counts.where(F.col("count") > 1))
+    repeated = measured(counts.where(F.col("count") > 1))
     versions = stack(rows.join(repeated, keys).distinct().select(*keys, "count") for rows in keyed)
     return (
         versions.groupBy(*keys)

@@ -7,9 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total
-from supplyloom.runtime import checkpoint_and_count
-
-BROADCAST_ROW_LIMIT = 500_000
 
 
 def lookup(
@@ -44,12 +41,6 @@ def salted_join(
     return spread.join(copies, [key, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table, and mark it for broadcast only if its counted size allows."""
-    stored, row_count = checkpoint_and_count(table)
-    return F.broadcast(stored) if row_count <= BROADCAST_ROW_LIMIT else stored
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

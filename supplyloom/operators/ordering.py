@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.columns import ColumnOrName
-from supplyloom.operators.joins import broadcast_if_small
-from supplyloom.runtime import checkpoint
+from supplyloom.runtime import checkpoint, measured
 
 _SLICE = ["_group", "_slice"]
 _WORKING_COLUMNS = [*_SLICE, "_position", "_first_position", "_before"]
@@ -95,4 +94,4 @@ def _sliced(
     )
     up_to_here = F.sum("_size").over(Window.partitionBy("_group").orderBy("_slice"))
     offsets = sizes.withColumn("_before", up_to_here - F.col("_size")).drop("_size")
-    return sliced.join(broadcast_if_small(offsets), _SLICE)
+    return sliced.join(measured(offsets), _SLICE)

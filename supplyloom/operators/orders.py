@@ -21,6 +21,11 @@ def distinct_headers(headers: DataFrame, *columns: str) -> DataFrame:
     return headers.select("order_id", *columns).distinct()
 
 
+def headers_of(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """The headers that a delivery of lines needs; for a small one the others are never shuffled."""
+    return lookup(headers, items.select("order_id").distinct(), ["order_id"], "left_semi")
+
+
 def with_header(items: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
     """The lines that have a header, with the chosen header columns."""
     return lookup(items, distinct_headers(headers, *columns), ["order_id"], "inner")

@@ -19,7 +19,8 @@ from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.functions.dates import parse_timestamp, year_month
 from supplyloom.functions.ids import empty_to_null
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import broadcast_if_small, labels, lookup
+from supplyloom.operators.joins import labels, lookup
+from supplyloom.runtime import measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 AGGREGATES = ("count", "sum", "mean", "min", "max")
@@ -105,10 +106,9 @@ def exact_statistics(
     histogram = rows.groupBy(by, value).agg(F.count("*").alias("copies"))
     placed = ordering.running_total(histogram, "up_to", "copies", [value], within=[by])
     copies, size = F.col("copies"), F.col("value_count")
-    groups = placed.groupBy(by).agg(
-        F.sum(copies).alias("value_count"),
-        (F.sum(copies * F.col(value)) / F.sum(copies)).alias("mean"),
-    )
+    mean = F.when(F.count("*") == 1, F.min(value))
+    mean = mean.otherwise(F.sum(copies * F.col(value)) / F.sum(copies))
+    groups = placed.groupBy(by).agg(F.sum(copies).alias("value_count"), mean.alias("mean"))
     squares = F.sum(copies * (F.col(value) - F.col("mean")) ** 2)
 
     def value_at(position: Column) -> Column:
@@ -120,7 +120,7 @@ def exact_statistics(
         return lower + (upper - lower) * (position - F.floor(position))
 
     return (
-        placed.join(broadcast_if_small(groups), by)
+        placed.join(measured(groups), by)
         .groupBy(by, "value_count", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, size - 1)).alias("std"),

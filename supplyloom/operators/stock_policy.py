@@ -12,8 +12,8 @@ from supplyloom.functions.amounts import RATE, or_zero, total
 from supplyloom.functions.statistics import normal_loss
 from supplyloom.operators import forecasts, inventory, ordering
 from supplyloom.operators.forecasts import PAIR
-from supplyloom.operators.joins import broadcast_if_small, lookup
-from supplyloom.runtime import checkpoint
+from supplyloom.operators.joins import lookup
+from supplyloom.runtime import checkpoint, measured
 
 # The stock-out probabilities that planners may choose from.
 TOLERANCES = (Decimal("0.001"), Decimal("0.05"), Decimal("0.1"), Decimal("0.3"))
@@ -89,7 +89,7 @@ def choose_within_capacity(options: DataFrame, capacity: DataFrame) -> DataFrame
         total("spaces", F.col("saving").isNull()).alias("least_spaces"),
         F.max("span").alias("widest_span"),
     )
-    sites = broadcast_if_small(sites.join(capacity, "site_id", "left"))
+    sites = measured(sites.join(capacity, "site_id", "left"))
     greedy = checkpoint(_fill_by_saving(options, sites))
     exchanges = _best_exchanges(_candidate_exchanges(options, greedy, sites))
     picks = greedy.join(exchanges, PAIR, "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE
-from supplyloom.operators import facts, finance
+from supplyloom.operators import facts, finance, pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
@@ -77,7 +77,8 @@ def dealer_cost_to_serve(
 
 
 def _sales(bronze: Bronze, keys: Sequence[str] = ()) -> DataFrame:
-    return facts.sales(bronze.order_item, bronze.order_header, bronze.price_condition, keys)
+    prices = pricing.effective_prices(bronze.price_condition)
+    return facts.sales(bronze.order_item, bronze.order_header, prices, keys)
 
 
 def _costs(bronze: Bronze, keys: Sequence[str] = ()) -> list[DataFrame]:

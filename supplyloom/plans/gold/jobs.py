@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, total, with_tax
-from supplyloom.operators import facts, kpis, orders
+from supplyloom.operators import facts, kpis, orders, pricing
 from supplyloom.operators.joins import side_by_side, stack
 from supplyloom.plans.gold.tables import CONTROL_COLUMNS, INPUTS, GoldTables, SharedGoldTables
 from supplyloom.runtime import checkpoint, in_parallel
@@ -95,16 +95,14 @@ def ev_share_by_market(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
     """The monthly revenue share of electric vehicles by the dealer's region and country."""
-    bronze = Bronze(spark, input_dir)
-    return kpis.ev_share(_market_sales(bronze), bronze.item_master, kpis.MARKET, tax_rate)
+    return GoldTables(Bronze(spark, input_dir), tax_rate).ev_share(kpis.MARKET)
 
 
 def safety_share_by_market(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
     """The monthly revenue share of safety-equipped vehicles by the dealer's region and country."""
-    bronze = Bronze(spark, input_dir)
-    return kpis.safety_share(_market_sales(bronze), bronze.item_master, kpis.MARKET, tax_rate)
+    return GoldTables(Bronze(spark, input_dir), tax_rate).safety_share(kpis.MARKET)
 
 
 def build_gold_layer(
@@ -162,14 +160,10 @@ def refresh_gold_months(
         revenue = money(with_tax("net_sales", tax_rate))
         return totals.withColumns({"revenue": revenue, "written_by": F.lit(delivery_id)})
 
-    lines, headers = conform(new_lines, "order_item"), orders.dated(bronze.order_header)
-    sales = facts.priced(facts.sales(lines, headers, bronze.price_condition, keys))
+    lines = conform(new_lines, "order_item")
+    headers = orders.headers_of(lines, orders.dated(bronze.order_header))
+    prices = pricing.effective_prices(bronze.price_condition)
+    sales = facts.priced(facts.sales(lines, headers, prices, keys))
     table = Output(spark, output_dir).table("monthly_product_revenue", partition_by="year_month")
     stored = table.merge(checkpoint(sales), as_stored, Delivery(delivery_id))
     return stored.select(*keys, "revenue", (F.col("written_by") == delivery_id).alias("refreshed"))
-
-
-def _market_sales(bronze: Bronze) -> DataFrame:
-    headers = orders.with_customer(bronze.order_header, bronze.partner_master, *kpis.MARKET)
-    keys = [*kpis.PRODUCT_MONTH, *kpis.MARKET]
-    return facts.sales(bronze.order_item, headers, bronze.price_condition, keys)

@@ -7,8 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from supplyloom.functions.amounts import TAX_RATE
-from supplyloom.operators import facts, inventory, kpis
-from supplyloom.operators.kpis import MONTH, PRODUCT_MONTH
+from supplyloom.operators import facts, inventory, kpis, orders, pricing
+from supplyloom.operators.kpis import MARKET, MONTH, PRODUCT_MONTH
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
 
@@ -52,8 +52,11 @@ class GoldTables:
         self.tax_rate = tax_rate
 
     def sales(self, keys: Sequence[str]) -> DataFrame:
-        bronze = self.bronze
-        return facts.sales(bronze.order_item, bronze.order_header, bronze.price_condition, keys)
+        headers = self.bronze.order_header
+        if set(keys) & set(MARKET):
+            headers = orders.with_customer(headers, self.bronze.partner_master, *MARKET)
+        prices = pricing.effective_prices(self.bronze.price_condition)
+        return facts.sales(self.bronze.order_item, headers, prices, keys)
 
     def purchases(self, keys: Sequence[str]) -> DataFrame:
         return facts.purchases(self.bronze.po_item, keys)

@@ -83,10 +83,8 @@ def load_csv_folder(
     """
     paths = [row.source_file for row in csv_files.find(spark, input_dir).collect()]
     inspection = csv_files.inspect(spark, paths)
-    unreadable = list(inspection.unreadable.items())
     stored = Output(spark, output_dir).write_all(
-        csv_rows=csv_files.read_text(spark, inspection),
-        unreadable_files=spark.createDataFrame(unreadable, "source_file string, reason string"),
+        csv_rows=csv_files.read_text(spark, inspection), unreadable_files=inspection.report(spark)
     )
     return stored["csv_rows"].drop("source_file", "malformed")
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from supplyloom.learning import demand
 from supplyloom.operators import forecasts, inventory, materials, ordering, stock_policy
-from supplyloom.operators.joins import broadcast_if_small, stack
+from supplyloom.operators.joins import stack
 from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
-from supplyloom.runtime import checkpoint
+from supplyloom.runtime import checkpoint, measured
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.tables import Output
 
@@ -53,7 +53,7 @@ def draft_purchase_orders(
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
     lines = checkpoint(_production_lines(bronze, main_plant))
-    prices = broadcast_if_small(materials.latest_prices(bronze.po_item))
+    prices = measured(materials.latest_prices(bronze.po_item))
     needs = materials.price_needs(materials.component_needs(lines, bronze.bom_master), prices)
     stored = output.write_all(
         draft_purchase_line=materials.draft_lines(needs, terms),

@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_ACTIONS = 6
+CONCURRENT_ACTIONS = 12
 
 
 def session_builder(app_name: str = "supplyloom") -> SparkSession.Builder:
@@ -64,6 +64,17 @@ def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[
     return stored, observation.get["matching"]
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint's, its size is known when later joins are planned. Spark then broadcasts it
+    if it is under the session's threshold, without first shuffling the other side.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

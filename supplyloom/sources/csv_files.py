@@ -6,6 +6,7 @@ header and encoding; files that agree are then parsed together. Only file names
 """
 
 import csv
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -26,10 +27,14 @@ LEGACY_ENCODINGS = ("cp932", "shift_jis")
 
 
 class Layout(NamedTuple):
-    """What files must share to be parsed together."""
+    """What files must share to be parsed together.
+
+    A file is split over many tasks unless some quoted field in it ``spans_lines``.
+    """
 
     encoding: str
     line_end: str
+    spans_lines: bool
     columns: tuple[str, ...]
 
 
@@ -48,6 +53,11 @@ class Inspection(NamedTuple):
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def report(self, spark: SparkSession) -> DataFrame:
+        """The unreadable files as rows of ``source_file`` and ``reason``."""
+        reasons = F.from_json(F.lit(json.dumps(self.unreadable)), "map<string,string>")
+        return spark.sql("SELECT 1").select(F.explode(reasons).alias("source_file", "reason"))
+
     def only(self, paths: Sequence[str]) -> "Inspection":
         """The findings for some of the readable files."""
         chosen = {layout: sorted(set(paths) & set(found)) for layout, found in self.layouts.items()}
@@ -67,6 +77,7 @@ def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
     if not paths:
         return found
     at_start = F.when(F.col("block_start") == 0, F.col("line_id"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     summaries = (
         _byte_lines(spark, paths)
         .withColumn("line_id", F.monotonically_increasing_id())
@@ -74,6 +85,7 @@ def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
         .agg(
             F.min_by("value", at_start).cast("binary").alias("header"),
             F.collect_set(F.is_valid_utf8("value")).alias("valid"),
+            F.bool_or(quotes % 2 == 1).alias("spans_lines"),
         )
         .collect()
     )
@@ -84,7 +96,7 @@ def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
         if encoding is None:
             found.unreadable[path] = f"not valid as utf-8, {', '.join(LEGACY_ENCODINGS)}"
             continue
-        layout = _layout(summary.header.decode(encoding), encoding)
+        layout = _layout(summary.header.decode(encoding), encoding, summary.spans_lines)
         if len({name.lower() for name in layout.columns}) < len(layout.columns):
             found.unreadable[path] = "the header names a column twice"
         else:
@@ -109,16 +121,19 @@ def parse(text: DataFrame, schema: StructType) -> DataFrame:
     A row with a value that would be lost or rounded gets a ``reject_reason``. ``record`` holds
     every row's fields as they were read.
     """
-    typed = [column for column in schema if not isinstance(column.dataType, StringType)]
-    record = f"struct({', '.join(map(quoted, schema.names))}, malformed) AS record"
-    parsed = text.selectExpr(*map(_strict_cast, schema), "source_file", record)
-    problems = [
-        f"if(record.{name} IS NOT NULL AND {name} IS NULL, 'unparsable {name}', NULL)"
-        for name in (column.name for column in typed)
-    ]
-    problems.insert(0, "if(record.malformed IS NOT NULL, 'wrong number of fields', NULL)")
-    reason = f"nullif(concat_ws('; ', {', '.join(problems)}), '') AS reject_reason"
-    return parsed.selectExpr("*", reason)
+    typed = [column.name for column in schema if not isinstance(column.dataType, StringType)]
+    raw = {name: f"raw_{name}" if name in typed else name for name in schema.names}
+    kept = [f"{name} AS {raw[name]}" for name in typed]
+    problems = ["if(malformed IS NOT NULL, 'wrong number of fields', NULL)"]
+    problems += [f"if({raw[n]} IS NOT NULL AND {n} IS NULL, 'unparsable {n}', NULL)" for n in typed]
+    fields = [f"{source} AS {name}" for name, source in raw.items()]
+    parsed = text.selectExpr(*map(_strict_cast, schema), *kept, "source_file", "malformed")
+    return parsed.selectExpr(
+        *schema.names,
+        "source_file",
+        f"nullif(concat_ws('; ', {', '.join(problems)}), '') AS reject_reason",
+        f"struct({', '.join(fields)}, malformed) AS record",
+    )
 
 
 def _strict_cast(column: StructField) -> str:
@@ -169,11 +184,11 @@ def _legacy_encodings(spark: SparkSession, paths: Sequence[str]) -> dict[str, st
     }
 
 
-def _layout(header: str, encoding: str) -> Layout:
+def _layout(header: str, encoding: str, spans_lines: bool) -> Layout:
     names, carriage_return, rest = header.removeprefix("\ufeff").partition("\r")
     line_end = "\r" if rest else carriage_return + "\n"
     columns = (name or f"_c{index}" for index, name in enumerate(next(csv.reader([names]))))
-    return Layout(encoding, line_end, tuple(columns))
+    return Layout(encoding, line_end, spans_lines or bool(rest), tuple(columns))
 
 
 def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
@@ -183,6 +198,7 @@ def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
     # of them. Such files are split into fields byte for byte and each field is decoded afterwards.
     options = CSV_OPTIONS | {
         "lineSep": layout.line_end,
+        "multiLine": layout.spans_lines,
         "encoding": "UTF-8" if encoding == "utf-8" else "ISO-8859-1",
         "columnNameOfCorruptRecord": "malformed",
     }

@@ -1,5 +1,6 @@
 """A folder in which CSV files keep arriving, each of which must be loaded exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from supplyloom.sources import csv_files
 from supplyloom.sources.tables import Delivery, Table
 
+logger = logging.getLogger(__name__)
+
 Store = Callable[[DataFrame, Delivery], object]
 
 
@@ -49,6 +52,7 @@ class Inbox:
                 self._store(self._inspect(unfinished), last_load, store)
             arrived = arrived.join(entered, "source_file", "left_anti")
         if paths := _paths(arrived):
+            logger.info("loading %d new files from %s", len(paths), self.folder)
             inspection = self._inspect(paths)
             self.ledger.append(arrived.withColumn("load_number", F.lit(last_load + 1)))
             self._store(inspection, last_load + 1, store)
@@ -75,7 +79,7 @@ class Inbox:
         if not self.target.includes(delivery):
             seen = Observation()
             faulty = F.collect_set(F.when(refused, F.col("source_file"))).alias("faulty_files")
-            rows = self._parse(inspection).observe(seen, faulty)
+            rows = self._parse(inspection).drop("record").observe(seen, faulty)
             store(rows.where(~refused).selectExpr(*self.schema.names), delivery)
             inspection = inspection.only(seen.get["faulty_files"])
         rejected = self._parse(inspection).where(refused)

@@ -8,13 +8,16 @@ ordinary Spark write into a new subfolder, and takes effect when a small commit
     ebitda/_commits/000002.json     the folders that now make up the table
 
 A stopped job therefore leaves the table as it was. Nothing is ever deleted;
-``Table.unused_folders`` tells a retention job what may go. A table has one writer at a time.
+``Table.unused_folders`` tells a retention job which data may go, while the commit files must stay.
+A table has one writer at a time.
 """
 
 import dataclasses
 import json
+import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -27,6 +30,8 @@ from supplyloom import runtime
 from supplyloom.functions.columns import quoted
 from supplyloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 with a header line; spaces, quotes, backslashes and line breaks survive a round trip.
 CSV_OPTIONS = {
     "header": "true",
@@ -163,11 +168,18 @@ class Table:
         return f"{self.path}/_commits/{number:06d}.json"
 
     def _latest(self) -> _Commit:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        if not last:
             return _Commit(0, self.file_format, self.partition_by)
-        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(max(numbers)))))
+        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(last))))
 
     def _scan(self, commit: _Commit) -> DataFrame:
         if not commit.number:
@@ -218,6 +230,7 @@ class Table:
         )
         content = json.dumps(dataclasses.asdict(commit)).encode()
         files.create(self.spark, self._commit_path(commit.number), content)
+        logger.info("stored %s, commit %d", self.path, commit.number)
         return self._scan(commit)
 
 

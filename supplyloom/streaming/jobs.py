@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, rounded_ratio, units, with_tax
 from supplyloom.functions.ids import id_block
-from supplyloom.operators import facts, fulfilment, inventory
-from supplyloom.operators.joins import lookup, side_by_side
+from supplyloom.operators import facts, fulfilment, inventory, orders, pricing
+from supplyloom.operators.joins import side_by_side
+from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.tables import Output
 from supplyloom.streaming.upserts import Pace, keep_up_to_date
@@ -52,14 +53,14 @@ def stream_revenue_by_area(
     table also holds unrounded net sales, so rounding errors don't build up from batch to batch.
     """
     bronze = Bronze(spark, input_dir)
-    headers, prices = bronze.order_header, bronze.price_condition
+    prices = checkpoint(pricing.effective_prices(bronze.price_condition))
 
     def with_revenue(totals: DataFrame) -> DataFrame:
         return totals.withColumn("revenue", money(with_tax("net_sales", tax_rate)))
 
     def summarise(lines: DataFrame) -> DataFrame:
-        their_headers = lookup(headers, lines.select("order_id").distinct(), ["order_id"], "semi")
-        sales = facts.sales(lines, their_headers, prices, AREA_MONTH)
+        headers = orders.headers_of(lines, bronze.order_header)
+        sales = facts.sales(lines, headers, prices, AREA_MONTH)
         dated = sales.where(F.col("year_month").isNotNull()).drop("lines_without_header")
         return with_revenue(dated.withColumnRenamed("lines_without_price", "unpriced_lines"))
 

@@ -27,6 +27,7 @@ NAMES = ["Alvo", "Alvo (+)", "Alvo 標準", "alvo", "Bren.*", ""]
 FREE_TEXT = [
     *("plain", "", "  ", " padded ", "NA", "null", "#first", "a,b", 'say "hi"', '"', "end\\"),
     *("two\nlines", "two\r\nlines", "tab\t", "価格表ソ", "😀 é"),
+    *("return\r", "\ufeffmarked", "nul\0", '""', '\\"', "\n"),
 ]
 DAYS = [
     date.fromisoformat(day)

@@ -2,7 +2,8 @@
 
 
 def header(order_id, day="2025-01-15", location_id="L", customer_id="A"):
-    return dict(order_id=order_id, order_timestamp=day, location_id=location_id, customer_id=customer_id)
+    parties = dict(location_id=location_id, customer_id=customer_id)
+    return dict(parties, order_id=order_id, order_timestamp=day)
 
 
 def line(order_id, quantity=1, pricing_date="2025-01-15", product_id="P", line_number="1", **more):

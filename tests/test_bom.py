@@ -28,7 +28,8 @@ def awkward_bills():
         graphs[f"random {number}"] = links if number % 2 else list(map(sorted, links))
     return [
         bill(f"{site} {index}", *link, chance.choice(["0.5", 2, 0, -1]), site)
-        | dict(supplier_id=chance.choice(["X", "Y", None]), is_critical=chance.choice(["yes", "no"]))
+        | dict(supplier_id=chance.choice(["X", "Y", None]))
+        | dict(is_critical=chance.choice(["yes", "no"]))
         for site, links in graphs.items()
         for index, link in enumerate(links)
     ]
@@ -36,7 +37,12 @@ def awkward_bills():
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.multi_level_bom, jobs.bom_levels_and_loops, jobs.bom_cost_rollup, jobs.critical_supplier_exposure],
+    [
+        jobs.multi_level_bom,
+        jobs.bom_levels_and_loops,
+        jobs.bom_cost_rollup,
+        jobs.critical_supplier_exposure,
+    ],
 )
 def test_graph_jobs_equal_enumerating_every_chain(spark, given, job):
     prices = [purchase(item, material_id=item, quantity=2, unit_price_ex_tax=7) for item in "dfg"]
@@ -55,8 +61,9 @@ def test_paths_are_counted_without_being_listed(spark, given, output):
 
 
 def test_corrections_build_on_one_another_in_place(spark, given):
+    name = "Alvo (+) 組立工程 - seat"
     folder = given(
-        bom_master=[bill("BOM-ALV-B1-S1-999", "ALV-B1", "seat", 1, "S1", bom_name="Alvo (+) 組立工程 - seat")],
+        bom_master=[bill("BOM-ALV-B1-S1-999", "ALV-B1", "seat", 1, "S1", bom_name=name)],
         item_master=[dict(product_id="ALV-B1", product_name="Alvo (+)", item_group="suv")],
     )
     kit = {"suv": [("seat", 5), ("winch", 1)]}

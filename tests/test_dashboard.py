@@ -40,6 +40,7 @@ def test_dates_are_chosen_by_column_name_alone(spark):
 
 def test_any_column_names_can_be_profiled(spark):
     rows = spark.sql("SELECT 1.5 AS `a.b`, int(NULL) AS `it's`, 'x' AS `c``d`")
-    described = picked(profiling.describe_numeric(rows), "value_count", "column_name", "median", "std")
-    assert described == [(0, "it's", None, None), (1, "a.b", 1.5, None)]
+    described = profiling.describe_numeric(rows)
+    figures = picked(described, "value_count", "column_name", "median", "std")
+    assert figures == [(0, "it's", None, None), (1, "a.b", 1.5, None)]
     assert picked(profiling.value_counts(rows)) == [("c`d", "x", 1, 1)]

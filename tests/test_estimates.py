@@ -78,8 +78,10 @@ def test_distinct_counts(spark, folder):
     sql = """
         SELECT label, count(*), count(DISTINCT nullif(purchase_order_id, '')),
             count(DISTINCT nullif(supplier_id, '')),
-            count(DISTINCT [supplier_id, material_id]) FILTER (supplier_id <> '' AND material_id <> '')
-        FROM po_item, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) t (label)
+            count(DISTINCT [supplier_id, material_id])
+                FILTER (supplier_id <> '' AND material_id <> '')
+        FROM po_item,
+            unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) t (label)
         WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
     estimated = sorted(procurement.approx_purchase_distincts(spark, folder).collect())
     for found, exact in zip(estimated, connect(folder).execute(sql).fetchall(), strict=True):

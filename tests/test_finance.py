@@ -19,6 +19,7 @@ from tests.stopping import commit_count, stopped_at
 
 @pytest.fixture
 def small_company(given):
+    january = dict(payment_period="2025-01")
     return given(
         order_header=[header("1"), header("1")],
         order_item=[
@@ -30,14 +31,17 @@ def small_company(given):
         price_condition=[price(250, list_price_ex_tax=50), price(250, product_id="Q")],
         po_item=[purchase("a", 300, product_id="P"), purchase("b", 80, "indirect")],
         payroll=[
-            dict(department="manufacturing", base_salary=90, allowances=10, payment_period="2025-01"),
-            dict(base_salary=70, payment_period="2025-01"),
+            dict(department="manufacturing", base_salary=90, allowances=10, **january),
+            dict(base_salary=70, **january),
         ],
         transport_cost=[
             dict(cost_type="freight", cost_amount=35, billing_date="2025-02-28"),
             dict(cost_type="expedite", cost_amount=15, billing_date="2025-02-28"),
         ],
-        inventory_record=[counted(month, 3, snapshot_date="2025-01-31") for month in ("2025-01", "2025-02")],
+        inventory_record=[
+            counted("2025-01", 3, snapshot_date="2025-01-31"),
+            counted("2025-02", 3, snapshot_date="2025-02-28"),
+        ],
     )
 
 
@@ -47,7 +51,9 @@ def test_the_main_report(spark, small_company, output):
     assert items["revenue"] == (1000, 1.0, None)
     assert items["direct_materials"] == (300, 0.3, 0.5)
     assert items["cogs"] == (450, 0.45, None)
-    assert [items[name][0] for name in ("sga", "gross_profit", "operating_profit")] == [150, 550, 400]
+    assert items["sga"] == (150, 0.15, None)
+    assert items["gross_profit"] == (550, 0.55, None)
+    assert items["operating_profit"] == (400, 0.4, None)
     assert picked(output.read("skipped_order_lines")) == [(2, 1, 1)]
 
 
@@ -63,7 +69,8 @@ def test_rotation_is_unknown_in_a_month_without_purchases(spark, small_company):
 
 
 def test_emergency_share_belongs_to_the_billing_month(spark, small_company):
-    assert picked(gold.emergency_transport_share(spark, small_company)) == [("2025-02", 50, 15, 0.3)]
+    shares = gold.emergency_transport_share(spark, small_company)
+    assert picked(shares) == [("2025-02", 50, 15, 0.3)]
 
 
 def test_the_gold_build_resumes_and_notices_new_input(spark, rough_dir, tmp_path, output):
@@ -92,7 +99,9 @@ def test_a_refresh_rewrites_its_own_months_once(spark, given, output):
 
     def deliver(name, *order_ids):
         lines = Bronze(spark, given(order_item=list(map(line, order_ids)))).order_item
-        return gold.refresh_gold_months(spark, standing, output.folder, new_lines=lines, delivery_id=name)
+        return gold.refresh_gold_months(
+            spark, standing, output.folder, new_lines=lines, delivery_id=name
+        )
 
     first = deliver("first", "jan", "feb", "undated")
     deliver("second", "feb")

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from supplyloom.plans.ingest import jobs
+from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import SCHEMAS, SchemaError
 from tests.comparing import assert_same_rows
@@ -42,13 +43,14 @@ def load_items(spark, inbox, output):
 
 
 def test_every_value_survives_whatever_the_file_layout(spark, inbox, output):
-    tables = {name: rough_rows(name, seed=7) for name in ("order_item", "po_item", "partner_master")}
+    names = ["order_item", "po_item", "partner_master"]
+    tables = {name: rough_rows(name, seed=7) for name in names}
     for name, rows in tables.items():
         columns, folder = SCHEMAS[name].names, inbox / name
         write_csv(folder / "a.csv", columns, rows[0::3], "utf-8-sig", quoting=csv.QUOTE_ALL)
         write_csv(folder / "b [1].csv", columns[::-1], rows[1::3], lineterminator="\n")
         write_csv(folder / "月次" / "c.CSV", ["undeclared", *columns], rows[2::3])
-    totals = jobs.ingest_bronze_csv(spark, str(inbox), output.folder, tables=list(tables))
+    totals = jobs.ingest_bronze_csv(spark, str(inbox), output.folder, tables=names)
     by_column = {row[:2]: row[2:] for row in totals.collect()}
     numbers = [row["line_number"] for row in tables["po_item"]]
     assert by_column["po_item", "line_number"] == (len(numbers), 0, 0, None, sum(numbers))
@@ -59,6 +61,18 @@ def test_every_value_survives_whatever_the_file_layout(spark, inbox, output):
         assert_same_rows(Bronze(spark, output.folder).table(name).collect(), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_unless_its_fields_span_lines(spark, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "1kb"})
+    for name, text, splits in [("flat.csv", 'a,"b"', True), ("tall.csv", 'a\n"b"', False)]:
+        rows = [dict(id=str(number), text=text) for number in range(500)]
+        write_csv(tmp_path / name, ["id", "text"], rows, "utf-8-sig", lineterminator=line_end)
+        loaded = csv_files.read_text(spark, csv_files.inspect(spark, [str(tmp_path / name)]))
+        found = loaded.selectExpr("id", "text", "spark_partition_id() AS task").collect()
+        assert_same_rows([row[:2] for row in found], [row.values() for row in rows])
+        assert (len({row.task for row in found}) > 1) == splits
+
+
 def test_unparsable_rows_are_kept_apart(inbox, output, load_items):
     lines = ["ok,1,P,1.50000,,", "a,1,P,n/a,,", "b,1,P,1.00005,,", "c,1,P,1,2025,2025-02-30", "d,1"]
     (inbox / "order_item" / "day 1+2.csv").write_text(ITEM_HEADER + "\n".join(lines))
@@ -112,7 +126,8 @@ def test_an_older_forecast_never_replaces_a_newer_one(spark, tmp_path, output):
     assert deliver("2025-06-03", ("2025-06-08", 5), ("2025-07-06", 10)) == {"2025-06-08": 5}
     older = deliver("2025-05-03", ("2025-06-08", 2), ("2025-07-06", 3), ("2025-05-04", None))
     assert older == {"2025-06-08": 5, "2025-07-06": 3}
-    reasons = sorted(row.reject_reason for row in output.read("current_forecast_rejected").collect())
+    rejected = output.read("current_forecast_rejected").collect()
+    reasons = sorted(row.reject_reason for row in rejected)
     assert reasons == ["crossed quantiles", "missing quantile"]
 
 
@@ -122,7 +137,8 @@ def test_encodings_are_told_from_the_whole_content(spark, tmp_path, output, sett
     legacy = ["filler"] * 1000 + ['ソ"表,\n能', " ①髙 "]
     folder = tmp_path / "in"
     write_csv(folder / "1.csv", ["id", "text"], [dict(id=1, text=t) for t in legacy], "cp932")
-    write_csv(folder / "2.csv", ["text", "id"], [dict(id=2, text=t) for t in FREE_TEXT], "utf-8-sig")
+    modern = [dict(id=2, text=text) for text in FREE_TEXT]
+    write_csv(folder / "2.csv", ["text", "id"], modern, "utf-8-sig")
     write_csv(folder / "3.csv", ["id", "備考.1"], [{"id": 3, "備考.1": "表"}], "cp932")
     (folder / "4.csv").write_bytes(b"id,text\n4,fine\n4,\x81\x20\n")
     loaded = jobs.load_csv_folder(spark, str(folder), output.folder)

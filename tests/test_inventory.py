@@ -32,7 +32,9 @@ def test_each_month_gets_a_status_and_the_run_a_verdict(spark, given, output):
             counted("2025-01", 9, "b", inventory_status="damaged"),
         ],
     )
-    cover = jobs.inventory_sufficiency_validation(spark, folder, output.folder, statuses=["available"])
+    cover = jobs.inventory_sufficiency_validation(
+        spark, folder, output.folder, statuses=["available"]
+    )
     assert picked(cover, "product_id", "status", "shortage") == [
         ("a", "sufficient", None),
         ("b", "insufficient", 1),
@@ -47,7 +49,11 @@ def test_current_stock_is_the_newest_update(spark, given, output):
     folder = given(
         order_header=[header("1")],
         order_item=[line("1", 5, product_id=product) for product in "abc"],
-        inventory_record=[update("2025-01-02", 3, "a"), update("2025-01-01", 9, "a"), update("2025-01-01", 5, "c")],
+        inventory_record=[
+            update("2025-01-02", 3, "a"),
+            update("2025-01-01", 9, "a"),
+            update("2025-01-01", 5, "c"),
+        ],
     )
     cover = jobs.current_inventory_validation(spark, folder, output.folder, month="2025-01")
     found = picked(cover, "product_id", "sufficient", "shortage")

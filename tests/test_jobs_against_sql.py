@@ -22,7 +22,8 @@ def compare(spark, name, folder):
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, started a few at a time because each leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.parent is request.node]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

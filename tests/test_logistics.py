@@ -50,7 +50,8 @@ def test_the_last_delivery_takes_the_remainder(spark, given, output):
             for number, arrival in enumerate([datetime(2025, 2, 5), datetime(2025, 2, 9), None], 1)
         ],
         """order_id string, delivery_no int, delivery_count int, carrier_code string,
-        transportation_mode string, ship_timestamp timestamp_ntz, arrival_timestamp timestamp_ntz""",
+        transportation_mode string, ship_timestamp timestamp_ntz,
+        arrival_timestamp timestamp_ntz""",
     )
     folder = given(order_item=[line("A", 2), line("B", 7, promised_delivery_date="2025-02-05")])
     parts = jobs.shipments_from_orders(spark, folder, output.folder, plan=plan)
@@ -60,7 +61,8 @@ def test_the_last_delivery_takes_the_remainder(spark, given, output):
         ("OWN-road-20250203-001", "A", 2, "in_transit"),
         ("OWN-road-20250203-002", "B", 3, "in_transit"),
     ]
-    assert picked(output.read("planned_shipment_header"), "shipment_id") == picked(parts, "shipment_id")
+    headers = output.read("planned_shipment_header")
+    assert picked(headers, "shipment_id") == picked(parts, "shipment_id")
 
 
 def test_charges_follow_the_tariff_and_are_numbered_past_999(spark, given, output, many_partitions):
@@ -69,7 +71,8 @@ def test_charges_follow_the_tariff_and_are_numbered_past_999(spark, given, outpu
     lines[-1]["delivery_status"] = "delayed"
     lines += [shipped("undated", "1"), shipped("by road", "1", shipment_timestamp="2025-12-10")]
     tariff = Tariff({"rail": 101}, per_unit=10, expedite_rate=Decimal("0.5"))
-    charges = jobs.transport_charges(spark, given(shipment_item=lines), output.folder, tariff=tariff)
+    folder = given(shipment_item=lines)
+    charges = jobs.transport_charges(spark, folder, output.folder, tariff=tariff)
     assert picked(charges, "shipment_id", "cost_id", "cost_amount")[-3:] == [
         ("S0998", "COST-2026-999", 121),
         ("S0999", "COST-2026-1000", 121),

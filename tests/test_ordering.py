@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supplyloom.operators import joins, ordering, profiling
+from supplyloom.operators import ordering, profiling
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -32,9 +32,9 @@ def test_numbers_run_over_the_whole_table(rows):
     assert [row.number for row in in_order] == list(range(1, 601))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_ROW_LIMIT])
-def test_numbers_restart_in_each_group(rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10mb"])
+def test_numbers_restart_in_each_group(rows, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     for team in by_team(ordering.number_rows(rows, "number", ["score"], within=["team"])):
         team.sort(key=lambda row: row.number)
         assert [row.number for row in team] == list(range(1, len(team) + 1))
@@ -58,5 +58,6 @@ def test_exact_statistics_equal_numpy(rows):
     collected = known.collect()
     for found in profiling.exact_statistics(known, "team", "score", levels).collect():
         scores = [row.score for row in collected if row.team == found.team]
-        assert [found[name] for name in levels] == pytest.approx(np.quantile(scores, [*levels.values()]))
+        for name, level in levels.items():
+            assert found[name] == pytest.approx(np.quantile(scores, level))
         assert (found.mean, found.std) == pytest.approx((np.mean(scores), np.std(scores, ddof=1)))

@@ -13,7 +13,7 @@ def test_only_factory_overtime_follows_the_orders(spark, given):
     folder = given(
         order_header=[header("1"), header("without lines")],
         order_item=[line("1", 52)],
-        payroll=[dict(slip, payroll_id=name, department=name) for name in ("manufacturing", "sales")],
+        payroll=[dict(slip, payroll_id=d, department=d) for d in ("manufacturing", "sales")],
     )
     rates = PayRates(least_overtime=0, deduction_rates=(Decimal("0.1"), Decimal("0.1")))
     slips = jobs.payroll_run(spark, folder, rates=rates)

@@ -34,8 +34,17 @@ def covering(rows, key, day):
     return [row for row in rows if row[0] == key and row[1] <= day <= row[2]]
 
 
+def for_covered_days(rows, summarise):
+    return [
+        (key, day, summarise(valid))
+        for key in KEYS
+        for day in DAYS
+        if (valid := covering(rows, key, day))
+    ]
+
+
 def daily(timeline):
-    return sorted((key, day, value) for key, start, end, value in timeline for day in days_of(start, end))
+    return sorted((key, day, value) for key, *period, value in timeline for day in days_of(*period))
 
 
 @pytest.fixture
@@ -45,14 +54,12 @@ def rows():
 
 def test_each_day_goes_to_its_first_period(spark, rows):
     trimmed = periods.trim_overlaps(spark.createDataFrame(rows, LAYOUT), ["key"], ["value"])
-    expected = [(k, d, min(found)[3]) for k in KEYS for d in DAYS if (found := covering(rows, k, d))]
-    assert daily(trimmed.collect()) == expected
+    assert daily(trimmed.collect()) == for_covered_days(rows, lambda valid: min(valid)[3])
 
 
 def test_cover_counts(spark, rows):
     counts = periods.cover_counts(spark.createDataFrame(rows, LAYOUT), ["key"], "cover")
-    expected = [(k, d, len(found)) for k in KEYS for d in DAYS if (found := covering(rows, k, d))]
-    assert daily(counts.collect()) == expected
+    assert daily(counts.collect()) == for_covered_days(rows, len)
 
 
 def test_overlaps_count_days_covered_by_any_earlier_row(spark, rows):
@@ -69,12 +76,7 @@ def test_highest_valid_on(spark, rows):
     days = spark.createDataFrame([(k, d) for k in KEYS for d in DAYS], "key string, day date")
     table = spark.createDataFrame(rows, LAYOUT)
     found = periods.highest_valid_on(days, table, ["key"], "day", "value")
-    expected = [
-        (key, day, max(row[3] for row in valid))
-        for key in KEYS
-        for day in DAYS
-        if (valid := covering(rows, key, day))
-    ]
+    expected = for_covered_days(rows, lambda valid: max(row[3] for row in valid))
     assert sorted(map(tuple, found.collect())) == expected
 
 

@@ -52,7 +52,8 @@ def test_draft_headers_agree_with_their_lines(spark, small_plant, output):
     assert picked(drafts, "line_count", "tax_amount", "total_incl_tax") == [(1, 41, 459)]
     assert picked(output.read("draft_purchase_line"), "line_total_incl_tax") == [(459,)]
     counts = output.read("draft_purchase_counts").where("unit = 'component_need' AND count = 1")
-    assert picked(counts, "outcome") == [("drafted",), ("no_price",), ("no_quantity",), ("no_supplier",)]
+    outcomes = {row.outcome for row in counts.collect()}
+    assert outcomes == {"drafted", "no_price", "no_quantity", "no_supplier"}
 
 
 def test_the_plan_is_net_of_stock_and_lists_builds_without_a_bill(spark, given, output):
@@ -61,7 +62,8 @@ def test_the_plan_is_net_of_stock_and_lists_builds_without_a_bill(spark, given,
         inventory_record=[update("2025-12-01", 3)],
         bom_master=[bill("1", "P", "wheel", 4)],
     )
-    assert picked(jobs.net_material_plan(spark, folder, output.folder)) == [("S000000", "wheel", 24, 1)]
+    plan = jobs.net_material_plan(spark, folder, output.folder)
+    assert picked(plan) == [("S000000", "wheel", 24, 1)]
     assert picked(output.read("builds_without_bill")) == [("Q", "S000000", 4)]
 
 
@@ -79,8 +81,9 @@ def test_policy_costs_follow_the_normal_distribution(spark, given):
     sound.sort(key=lambda r: (r["forecast_week"], r["snapshot_date"]))
     newest = {(r["product_id"], r["site_id"]): r for r in sound}
     costs = stock_policy.UnitCosts(holding=7, shortage=90)
+    grid = jobs.stock_policy_grid(spark, given(demand_forecast=rows), costs=costs)
     found = defaultdict(list)
-    for row in sorted(jobs.stock_policy_grid(spark, given(demand_forecast=rows), costs=costs).collect()):
+    for row in sorted(grid.collect()):
         found[row.product_id, row.site_id].append(row)
     assert found.keys() == newest.keys()
     for pair, options in found.items():
@@ -89,10 +92,11 @@ def test_policy_costs_follow_the_normal_distribution(spark, given):
         for tolerance in (0.001, 0.05, 0.1, 0.3):
             target, short = p50 + (0.5 - tolerance) / 0.4 * (p90 - p50), 0
             if demand.stdev:
-                short = demand.variance * demand.pdf(target) - (target - p50) * (1 - demand.cdf(target))
+                risk = 1 - demand.cdf(target)
+                short = demand.variance * demand.pdf(target) - (target - p50) * risk
             totals.append(7 * target + 90 * short)
         assert [row.total_cost for row in options] == pytest.approx(totals, rel=1e-11)
-        assert [row.cheapest for row in options] == [n == totals.index(min(totals)) for n in range(4)]
+        assert [n for n, row in enumerate(options) if row.cheapest] == [totals.index(min(totals))]
 
 
 def lowest_cost(menus, capacity):

@@ -37,7 +37,8 @@ def test_the_default_price_applies_when_the_dealer_has_none(spark, given):
 
 def test_a_discount_gap_of_exactly_the_tolerance_passes(spark, given):
     rates = ["0.1001", "0.1002", None]
-    folder = given(price_condition=[price(900, list_price_ex_tax=1000, discount_rate=r) for r in rates])
+    conditions = [price(900, list_price_ex_tax=1000, discount_rate=rate) for rate in rates]
+    folder = given(price_condition=conditions)
     findings = picked(jobs.discount_rate_audit(spark, folder), "stated_rate", "reason")
     assert findings == [(Decimal("0.1002"), "mismatch"), (None, "not_checkable")]
 
@@ -46,7 +47,8 @@ def test_price_lists_follow_the_schedule_and_report_shared_ids(spark, given, out
     # Both pairs spell 'P-A-B' when joined, so they hash to the same id.
     pairs = [("P", "A-B"), ("P-A", "B"), ("P", "C")]
     terms = dict(list_price_ex_tax=4400, discount_rate="0.25")
-    folder = given(price_condition=[price(1, product_id=p, customer_id=c, **terms) for p, c in pairs])
+    conditions = [price(1, product_id=p, customer_id=c, **terms) for p, c in pairs]
+    folder = given(price_condition=conditions)
     schedule = PriceSchedule(((date(2030, 1, 1), date.max),), Decimal("1.1"), years_back=1)
     listed = jobs.price_versions(spark, folder, output.folder, schedule=schedule)
     assert picked(listed, "list_price_ex_tax", "selling_price_ex_tax") == [(4000, 3000)] * 3

@@ -27,7 +27,8 @@ def test_header_totals_come_from_the_lines(spark, given):
 def test_amount_audit_counts_lines_not_findings(spark, given, output):
     inputs = dict(quantity=3, unit_price_ex_tax=1235, line_tax_rate="0.1")
     right = dict(line_subtotal_ex_tax=3705, line_tax_amount=370, line_subtotal_incl_tax=4075)
-    rows = [purchase("right", 4075, **inputs, **right), purchase("wrong", **inputs), purchase("blank")]
+    rows = [purchase("right", 4075, **inputs, **right), purchase("wrong", **inputs)]
+    rows.append(purchase("blank"))
     assert jobs.purchase_amount_audit(spark, given(po_item=rows * 2), output.folder).count() == 4
     assert picked(output.read("purchase_amount_summary")) == [(2, 1, 1, 0.5, False)]
 
@@ -89,8 +90,9 @@ def test_appending_skips_known_orders_and_keeps_stored_files(spark, lines, outpu
 
 def test_a_merge_survives_a_stop_and_a_replay(spark, lines, output):
     old, recent = "PO-2022-000000001", "PO-2025-000000001"
-    jobs.append_new_purchase_lines(spark, output.folder, batch=lines(purchase(old), purchase(recent)))
-    receipt = purchase(recent, order_date="2025-02-01", received_date="2025-02-08", received_quantity=4)
+    output.write("po_item", lines(purchase(old), purchase(recent)))
+    received = dict(received_date="2025-02-08", received_quantity=4)
+    receipt = purchase(recent, order_date="2025-02-01", **received)
     delivery = lines(receipt, receipt, purchase(recent, line_number=2, order_date=None))
     with stopped_at("_commits/000003"):
         jobs.merge_purchase_receipts(spark, output.folder, delivery=delivery)

@@ -15,9 +15,11 @@ def test_orphans_and_empty_keys_are_listed_apart(spark, given, output):
     )
     summary = quality.referential_integrity(spark, folder, output.folder)
     assert ("order_item.order_id", 0, 3, 3, 1, 0.0, False) in picked(summary)
-    assert picked(output.read("orphan_rows"), "relation", "key") == [("order_item.order_id", "lost")] * 3
+    orphans = output.read("orphan_rows")
+    assert picked(orphans, "relation", "key") == [("order_item.order_id", "lost")] * 3
     [empty] = output.read("empty_key_rows").collect()
-    assert (empty.relation, json.loads(empty.record)["order_id"]) == ("order_item.product_id", "lost")
+    assert empty.relation == "order_item.product_id"
+    assert json.loads(empty.record)["order_id"] == "lost"
     assert picked(output.read("integrity_verdict")) == [(13, 1, False)]
 
 
