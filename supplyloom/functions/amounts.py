@@ -25,9 +25,17 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(value: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the sum over the rows matching ``where``, 0 if there are none."""
-    return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
+def total(value: ColumnOrName) -> Column:
+    """Aggregate: the sum, 0 if there is nothing to add."""
+    return or_zero(F.sum(value))
+
+
+def total_where(value: str, condition: str) -> Column:
+    """Aggregate: ``total`` over the rows that meet a condition; both are given as SQL.
+
+    A filter clause skips the other rows, whereas ``sum(when(...))`` does decimal work for each.
+    """
+    return F.expr(f"coalesce(sum({value}) FILTER (WHERE {condition}), 0)")
 
 
 def money(value: ColumnOrName) -> Column:

@@ -9,6 +9,8 @@ from supplyloom.functions.columns import ColumnOrName, as_column
 
 SUNDAY = 1
 
+ISO_DAY = r"\d{4}-\d\d-\d\d"
+ISO_MOMENT = ISO_DAY + r"([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?"
 _WRITTEN_DATE = r"^\s*(\d{4})[-/.年](\d{1,2})[-/.月](\d{1,2})日?([ T]\d{1,2}:[\d:.]+)?\s*\z"
 
 
@@ -29,7 +31,7 @@ def day_of(moment: ColumnOrName) -> Column:
 
 def year_month(moment: ColumnOrName) -> Column:
     """The month of a date or timestamp, as YYYY-MM."""
-    return F.date_format(day_of(moment), "yyyy-MM")
+    return F.substring(day_of(moment).cast("string"), 1, 7)
 
 
 def first_day(month: str) -> date:

@@ -1,5 +1,7 @@
 """How rows of the item master are classified."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from supplyloom.functions.columns import ColumnOrName, as_column
 
 VEHICLE_CLASSES = ("compact", "minivan", "suv", "premium")
 
+# SQL conditions on the item master: battery electric (hybrids are not), and having advanced safety
+# equipment.
+ELECTRIC = "startswith(item_hierarchy, 'EV/')"
+SAFETY_EQUIPPED = "detail_category = 'ADAS'"
+
 # The Japanese labels that source systems use for the two markets.
 MARKET_LABELS = {"国内市場向け": "domestic", "海外市場向け": "export"}
 
@@ -19,17 +26,7 @@ def is_vehicle() -> Column:
     return F.col("item_group").isin(*VEHICLE_CLASSES)
 
 
-def is_electric() -> Column:
-    """Whether the vehicle is battery electric; hybrids are not."""
-    return F.col("item_hierarchy").startswith("EV/")
-
-
-def is_safety_equipped() -> Column:
-    """Whether the vehicle has advanced safety equipment."""
-    return F.col("detail_category") == "ADAS"
-
-
-def translate(code: ColumnOrName, meanings: dict) -> Column:
+def translate(code: ColumnOrName, meanings: Mapping) -> Column:
     """Look a code up in a short constant table; unlisted codes give null."""
     code = as_column(code)
     return F.coalesce(*(F.when(code == key, value) for key, value in meanings.items()), F.lit(None))

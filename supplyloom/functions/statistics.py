@@ -1,6 +1,7 @@
 """Statistical expressions that Spark lacks."""
 
-import math
+import operator
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,16 +10,14 @@ from pyspark.sql import functions as F
 _SERIES_TERMS = 48
 
 
-def normal_loss(z: Column) -> Column:
-    """The mean of ``max(X - z, 0)`` for a standard normal X, for z between -4 and 4.
+def normal_loss(z: str) -> Column:
+    """The mean of ``max(X - z, 0)`` for a standard normal X and a column ``z`` from -4 to 4.
 
     It uses the series P(X <= z) = 1/2 + density(z) * (z + z³/3 + z⁵/(3·5) + ...).
     """
-    square = z * z
-    odd_numbers = F.sequence(F.lit(2 * _SERIES_TERMS + 1), F.lit(3), F.lit(-2))
-    series = F.aggregate(odd_numbers, F.lit(1.0), lambda rest, odd: 1 + rest * square / odd)
-    density = F.exp(-square / 2) / math.sqrt(2 * math.pi)
-    return density * (1 + square * series) - z / 2
+    divisors = accumulate(range(1, 2 * _SERIES_TERMS, 2), operator.mul)
+    series = " + ".join(f"pow({z}, {2 * n}) / {d:.17e}" for n, d in enumerate(divisors, start=1))
+    return F.expr(f"exp(-{z} * {z} / 2) / sqrt(2 * pi()) * (1 + {series}) - {z} / 2")
 
 
 def log_odds(probability: Column) -> Column:

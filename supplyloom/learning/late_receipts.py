@@ -19,7 +19,7 @@ from supplyloom.functions.amounts import or_zero, ratio, total
 from supplyloom.functions.dates import date_literal
 from supplyloom.functions.statistics import log_odds
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import lookup, stack
+from supplyloom.operators.joins import lookup, side_by_side, stack
 from supplyloom.runtime import checkpoint
 
 CATEGORIES = ["material_category", "calendar_month", "lead_weeks", "partner_category"]
@@ -98,8 +98,9 @@ class LatenessModel:
             weightCol="weight",
             regParam=_RIDGE / ((all_lines + 2) * usual * (1 - usual)),
         )
-        records = months.groupBy("supplier_id").agg(record(F.sum("late"), F.sum("lines")))
-        return cls(solver.fit(_with_features(checkpoint(labelled))), records)
+        suppliers = side_by_side(["supplier_id"], months)
+        records = suppliers.select("*", record(F.col("late"), F.col("lines")))
+        return cls(solver.fit(_with_features(checkpoint(labelled.hint("rebalance")))), records)
 
     def save(self, folder: str) -> None:
         """Store the model in a folder that must not exist yet."""
@@ -113,18 +114,17 @@ class LatenessModel:
         return cls(regression, spark.read.parquet(f"{folder}/supplier_records"))
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """Add ``late_probability``; a supplier without a record counts as an average one."""
-        known = lookup(lines, self.records, ["supplier_id"]).withColumn("record", or_zero("record"))
-        probability = F.round("prediction", 6).alias("late_probability")
-        return self.regression.transform(_with_features(known)).select(*lines.columns, probability)
-
+        """Add ``late_probability`` and, to compare it with, the supplier's plain late share.
 
-def with_baseline(lines: DataFrame, settled: DataFrame) -> DataFrame:
-    """Add the ``baseline`` score: the supplier's late share so far, or everyone's if it is new."""
-    late_share = F.avg(F.col("was_late").cast("int")).alias("baseline")
-    scored = lookup(lines, settled.groupBy("supplier_id").agg(late_share), ["supplier_id"])
-    everyone = settled.agg(late_share).scalar()
-    return scored.withColumn("baseline", F.coalesce("baseline", everyone, F.lit(0.0)))
+        In both that ``baseline`` and the model, a supplier without a record is an average one.
+        """
+        known = lookup(lines, self.records, ["supplier_id"]).withColumn("record", or_zero("record"))
+        everyone = self.records.agg(ratio(F.sum("late"), F.sum("lines"))).scalar()
+        return self.regression.transform(_with_features(known)).select(
+            *lines.columns,
+            F.round("prediction", 6).alias("late_probability"),
+            F.coalesce(ratio("late", "lines"), everyone, F.lit(0.0)).alias("baseline"),
+        )
 
 
 def areas_under_roc(scored: DataFrame, scores: Sequence[str]) -> DataFrame:

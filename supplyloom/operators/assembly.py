@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.operators.joins import lookup, stack
+from supplyloom.operators.ordering import first_per_group
 from supplyloom.sources.schemas import conform
 
 
 def flatten(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each line its document's header, whose first column is the id; lost ones stay null."""
-    return lookup(lines, headers.distinct(), headers.columns[:1])
+    """Give each line its document's header, whose first column is the id; lost ones stay null.
+
+    Of conflicting versions of a header the lowest counts, so that no line is ever multiplied.
+    """
+    document, *fields = headers.columns
+    chosen = first_per_group(headers, [document], [F.asc_nulls_last(name) for name in fields])
+    return lookup(lines, chosen, [document])
 
 
 def stock_records(monthly: DataFrame, current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import ratio, total
+from supplyloom.functions.amounts import ratio, total_where
 from supplyloom.operators.joins import labels, side_by_side
 from supplyloom.runtime import checkpoint
 
@@ -27,13 +27,12 @@ def audit(units: DataFrame, failed: Column, by: Sequence[str] = ()) -> Audit:
     tally = checkpoint(
         units.groupBy(*by, failed.alias("verdict"), F.when(failed, details).alias("unit")).count()
     )
-    verdict = F.col("verdict")
     summary = tally.groupBy(*by).agg(
-        total("count", verdict.isNotNull()).alias("checked"),
-        total("count", verdict).alias("failed"),
-        total("count", verdict.isNull()).alias("uncheckable"),
+        total_where("count", "verdict IS NOT NULL").alias("checked"),
+        total_where("count", "verdict").alias("failed"),
+        total_where("count", "verdict IS NULL").alias("uncheckable"),
     )
-    return Audit(with_pass_rate(summary), tally.where(verdict).select(*by, "unit.*"))
+    return Audit(with_pass_rate(summary), tally.where("verdict").select(*by, "unit.*"))
 
 
 def with_pass_rate(summary: DataFrame, failed: str = "failed") -> DataFrame:

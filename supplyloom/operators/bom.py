@@ -49,6 +49,21 @@ def overall_size(bom: DataFrame) -> DataFrame:
     )
 
 
+def usage(bom: DataFrame) -> DataFrame:
+    """Rows, distinct parents, sites and suppliers per component, and whether it is critical."""
+    return (
+        bom.where(F.col("component_product_id").isNotNull())
+        .groupBy("component_product_id")
+        .agg(
+            F.count("*").alias("bom_rows"),
+            F.count_distinct("product_id").alias("parents"),
+            F.count_distinct("site_id").alias("sites"),
+            F.count_distinct("supplier_id").alias("suppliers"),
+            F.expr("bool_or(is_critical <=> 'yes') AS critical"),
+        )
+    )
+
+
 def drop_site_from_ids(bom: DataFrame) -> DataFrame:
     """Turn 'BOM-AAA-B11-S1-001' into 'BOM-AAA-B11-001', recording ``old_bom_id``."""
     return bom.withColumns(
@@ -76,21 +91,21 @@ def shorten_names(bom: DataFrame, products: DataFrame, code_length: int = 3) ->
     vehicles = products.where(is_vehicle() & is_filled("product_name"))
     vehicles = vehicles.selectExpr("product_name AS beginning", "product_id AS vehicle_id")
     lengths = vehicles.agg(F.collect_set(F.length("beginning"))).scalar()
-    rows = bom.withColumn("text", F.replace("bom_name", F.lit(PROCESS_PHRASE)))
-    names = rows.select("text").distinct().withColumn("length", F.explode(lengths))
+    rows = bom.withColumn("_text", F.replace("bom_name", F.lit(PROCESS_PHRASE)))
+    names = rows.select("_text").distinct().withColumn("length", F.explode(lengths))
     code = F.left("vehicle_id", F.lit(code_length))
-    shortened = F.concat(code, F.expr("substr(text, length + 1)"))
+    shortened = F.concat(code, F.expr("substr(_text, length + 1)"))
     short_names = (
-        names.withColumn("beginning", F.left("text", "length"))
+        names.withColumn("beginning", F.left("_text", "length"))
         .join(vehicles, "beginning")
-        .groupBy("text")
-        .agg(F.min_by(shortened, "vehicle_id").alias("short_name"))
+        .groupBy("_text")
+        .agg(F.min_by(shortened, "vehicle_id").alias("_short"))
     )
-    name = F.coalesce("short_name", "text")
+    name = F.coalesce("_short", "_text")
     return (
-        lookup(rows, short_names, ["text"])
+        lookup(rows, short_names, ["_text"])
         .withColumns({"bom_name": name, "changed": ~name.eqNullSafe(F.col("bom_name"))})
-        .drop("text", "short_name")
+        .drop("_text", "_short")
     )
 
 

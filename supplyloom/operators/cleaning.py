@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from supplyloom.functions.amounts import total
-from supplyloom.functions.columns import columns_of_type
+from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.functions.dates import open_ended, year_month
 from supplyloom.functions.products import product_market
+from supplyloom.sources.schemas import SCHEMAS
 
 # The date that puts a row of each fact table into a month.
 MONTH_SOURCES = {
@@ -26,7 +27,7 @@ MONTH_SOURCES = {
 def cleaned_columns(rows: DataFrame) -> dict[str, Column]:
     """Text loses outer spaces and is null if empty; open ends and market labels are spelt out."""
     texts = columns_of_type(rows, StringType)
-    cleaned = {name: F.expr(f"nullif(trim({name}), '')") for name in texts}
+    cleaned = {name: F.expr(f"nullif(trim({quoted(name)}), '')") for name in texts}
     if "valid_to" in rows.columns:
         cleaned["valid_to"] = open_ended("valid_to")
     if "import_export_group" in cleaned:
@@ -37,7 +38,7 @@ def cleaned_columns(rows: DataFrame) -> dict[str, Column]:
 def to_silver(rows: DataFrame, table: str) -> DataFrame:
     """Clean a bronze table, keep one header per order, and give dated facts a ``year_month``."""
     if table == "order_header":
-        rows = rows.distinct()
+        rows = rows.dropDuplicates(SCHEMAS[table].names)
     silver = rows.withColumns(cleaned_columns(rows))
     if table == "payroll":
         return silver.withColumn("year_month", F.col("payment_period"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import or_zero, total
+from supplyloom.functions.amounts import total, total_where
 from supplyloom.functions.dates import year_month
 from supplyloom.operators import pricing
 
@@ -19,7 +19,7 @@ SKIPPED_LINES = ["lines_without_header", "lines_without_price"]
 
 def gross_pay() -> Column:
     """A pay slip's cost to the company, before deductions."""
-    return or_zero("base_salary") + or_zero("overtime_pay") + or_zero("allowances")
+    return F.expr("zeroifnull(base_salary) + zeroifnull(overtime_pay) + zeroifnull(allowances)")
 
 
 def sales(
@@ -32,14 +32,14 @@ def sales(
     return lines.groupBy(*keys).agg(
         total("net_sales").alias("net_sales"),
         F.count(pricing.SELLING_PRICE).alias("priced_lines"),
-        F.count_if(F.col("price_source") == "no_header").alias("lines_without_header"),
-        F.count_if(F.col("price_source") == "unpriced").alias("lines_without_price"),
+        F.expr("count_if(price_source = 'no_header') AS lines_without_header"),
+        F.expr("count_if(price_source = 'unpriced') AS lines_without_price"),
     )
 
 
 def priced(sales_totals: DataFrame) -> DataFrame:
     """The rows of ``sales`` that hold any priced line, without the counts."""
-    return sales_totals.where(F.col("priced_lines") > 0).drop("priced_lines", *SKIPPED_LINES)
+    return sales_totals.where("priced_lines > 0").drop("priced_lines", *SKIPPED_LINES)
 
 
 def skipped_lines(sales_totals: DataFrame) -> DataFrame:
@@ -49,42 +49,41 @@ def skipped_lines(sales_totals: DataFrame) -> DataFrame:
 
 def purchases(po_items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Amounts charged for ``direct_materials`` and ``indirect_materials``, whatever the status."""
-    kind = F.col("material_type")
+    charged = "line_total_incl_tax"
     return (
-        po_items.where(kind.isin("direct", "indirect"))
+        po_items.where("material_type IN ('direct', 'indirect')")
         .withColumn("year_month", year_month("order_date"))
         .groupBy(*keys)
         .agg(
-            total("line_total_incl_tax", kind == "direct").alias("direct_materials"),
-            total("line_total_incl_tax", kind == "indirect").alias("indirect_materials"),
-            F.count_if(kind == "direct").alias("direct_lines"),
+            total_where(charged, "material_type = 'direct'").alias("direct_materials"),
+            total_where(charged, "material_type = 'indirect'").alias("indirect_materials"),
+            F.expr("count_if(material_type = 'direct') AS direct_lines"),
         )
     )
 
 
 def pay(payroll: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Gross ``manufacturing_pay`` and ``other_pay``."""
-    in_factory = F.col("department").eqNullSafe("manufacturing")
+    in_factory = "department <=> 'manufacturing'"
     return (
         payroll.withColumns({"year_month": F.col("payment_period"), "gross_pay": gross_pay()})
         .groupBy(*keys)
         .agg(
-            total("gross_pay", in_factory).alias("manufacturing_pay"),
-            total("gross_pay", ~in_factory).alias("other_pay"),
+            total_where("gross_pay", in_factory).alias("manufacturing_pay"),
+            total_where("gross_pay", f"NOT {in_factory}").alias("other_pay"),
         )
     )
 
 
 def transport(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """All ``transport`` cost, its ``freight`` and ``expedite`` parts, and its number of rows."""
-    kind = F.col("cost_type")
     return (
         costs.withColumn("year_month", year_month("billing_date"))
         .groupBy(*keys)
         .agg(
             total("cost_amount").alias("transport"),
-            total("cost_amount", kind == "freight").alias("freight"),
-            total("cost_amount", kind == "expedite").alias("expedite"),
+            total_where("cost_amount", "cost_type = 'freight'").alias("freight"),
+            total_where("cost_amount", "cost_type = 'expedite'").alias("expedite"),
             F.count("*").alias("cost_rows"),
         )
     )

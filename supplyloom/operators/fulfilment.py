@@ -13,6 +13,7 @@ from supplyloom.operators.shipping import delivery_status
 
 ORDER_LINE = ["order_id", "line_number"]
 PRODUCT_LINE = [*ORDER_LINE, "product_id"]
+SHIPMENT_LINE = ["shipment_id", *ORDER_LINE]
 CHECKS = ("coverage", "line_quantity", "product_quantity", "ship_after_order")
 
 
@@ -113,14 +114,17 @@ def split_orders(items: DataFrame, shipments: DataFrame) -> DataFrame:
     return sizes.join(shipped.where(F.col("shipments") > 1), "order_id")
 
 
+def with_promise(shipments: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Each shipment line once, with the chosen columns and the earliest ``promise``."""
+    promises = items.groupBy(*ORDER_LINE).agg(F.min("promised_delivery_date").alias("promise"))
+    return lookup(shipments.select(*SHIPMENT_LINE, *columns).distinct(), promises, ORDER_LINE)
+
+
 def audit_statuses(items: DataFrame, shipments: DataFrame) -> Audit:
     """Check each shipment line's keyed-in status against its arrival and the earliest promise."""
-    key = ["shipment_id", *ORDER_LINE]
-    promises = items.groupBy(*ORDER_LINE).agg(F.min("promised_delivery_date").alias("promise"))
-    lines = shipments.select(*key, "actual_arrival_timestamp", "delivery_status").distinct()
+    lines = with_promise(shipments, items, "actual_arrival_timestamp", "delivery_status")
     arrival, promise = F.col("actual_arrival_timestamp"), F.col("promise")
     expected = F.when(arrival.isNull() | promise.isNotNull(), delivery_status(arrival, promise))
-    statuses = lookup(lines, promises, ORDER_LINE).select(
-        *key, F.col("delivery_status").alias("stored_status"), expected.alias("expected_status")
-    )
+    stored = F.col("delivery_status").alias("stored_status")
+    statuses = lines.select(*SHIPMENT_LINE, stored, expected.alias("expected_status"))
     return audit(statuses, F.expr("coalesce(stored_status, '') != expected_status"))

@@ -1,4 +1,4 @@
-"""Keys of the bronze tables: those that point nowhere, and those that occur twice."""
+"""Keys of the bronze tables: those that point nowhere, occur twice or have lost their header."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import total
+from supplyloom.functions.amounts import total, total_where
 from supplyloom.operators.audits import with_pass_rate
 from supplyloom.operators.joins import labels, lookup, stack
 from supplyloom.runtime import measured
@@ -69,6 +69,7 @@ RELATIONS = (
     Relation("transport_cost", "shipment_id", _SHIPMENTS),
     Relation("po_item", "supplier_id", _PARTNERS),
 )
+MASTER_RELATIONS = tuple(r for r in RELATIONS if r.parent not in (_ORDERS, _SHIPMENTS))
 
 PRIMARY_KEYS = {
     "order_header": ("order_id",),
@@ -87,11 +88,10 @@ def tally_relations(tables: Tables, relations: Sequence[Relation] = RELATIONS) -
     Child and parent keys of all relations meet in one aggregation, which reads only key columns
     and sends each key once per input partition.
     """
-    listings = [(r.parent.table, r.name, r.parent.key()) for r in relations]
     children = _child_keys(tables, relations)
     sides = [
         *(rows.selectExpr(*_KEY, "1 AS child_rows") for rows in children),
-        *(rows.selectExpr(*_KEY, "true AS listed") for rows in _keys_by_table(tables, listings)),
+        *(rows.selectExpr(*_KEY, "true AS listed") for rows in _parent_keys(tables, relations)),
         labels(children[0].sparkSession, "relation", [relation.name for relation in relations]),
     ]
     by_key = stack(sides).groupBy(*_KEY)
@@ -104,9 +104,9 @@ def tally_relations(tables: Tables, relations: Sequence[Relation] = RELATIONS) -
 def relation_summary(tally: DataFrame) -> DataFrame:
     """Counts and a pass rate per relation, from ``tally_relations``."""
     summary = tally.groupBy("relation").agg(
-        total("child_rows", F.col("empty")).alias("empty_keys"),
-        total("child_rows", ~F.col("empty")).alias("checked"),
-        total("child_rows", F.col("key").isNotNull()).alias("orphans"),
+        total_where("child_rows", "empty").alias("empty_keys"),
+        total_where("child_rows", "NOT empty").alias("checked"),
+        total_where("child_rows", "key IS NOT NULL").alias("orphans"),
         F.count("key").alias("orphan_keys"),
     )
     return with_pass_rate(summary, failed="orphans")
@@ -125,6 +125,32 @@ def offending_rows(
     )
 
 
+def likely_keys(tables: Tables, relations: Sequence[Relation] = MASTER_RELATIONS) -> DataFrame:
+    """Each orphan ``key`` with its ``child_rows`` and the ``likely_key`` that it was meant to be.
+
+    That is the one listed key which is spelt the same but for case and outer spaces or, failing
+    that, but for a stray last character too. Where none or several are, it is null. Spellings are
+    joined by equality, so orphans are never compared with every listed key.
+    """
+    spelling = "lower(trim(key))"
+    listed = stack(rows.select(*_KEY) for rows in _parent_keys(tables, relations))
+    known = listed.groupBy("relation", F.expr(f"{spelling} AS spelling")).agg(
+        F.count("*").alias("namesakes"), F.min("key").alias("listed_key")
+    )
+    readings = f"array({spelling}, left({spelling}, length({spelling}) - 1))"
+    orphans = tally_relations(tables, relations).where("key IS NOT NULL")
+    orphans = orphans.selectExpr("*", f"posexplode({readings}) AS (distance, spelling)")
+    closest = F.min_by(
+        F.expr("if(namesakes = 1, listed_key, NULL)"), F.expr("if(namesakes > 0, distance, NULL)")
+    )
+    matched = lookup(orphans, known, ["spelling", "relation"])
+    return matched.groupBy(*_KEY, "child_rows").agg(closest.alias("likely_key"))
+
+
+def _parent_keys(tables: Tables, relations: Sequence[Relation]) -> list[DataFrame]:
+    return _keys_by_table(tables, [(r.parent.table, r.name, r.parent.key()) for r in relations])
+
+
 def _child_keys(tables: Tables, relations: Sequence[Relation]) -> list[DataFrame]:
     return _keys_by_table(tables, [(r.table, r.name, r.key()) for r in relations])
 
@@ -168,3 +194,24 @@ def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` some other row has too."""
     shared = rows.groupBy(key).count().where(F.col("count") > 1)
     return lookup(rows, shared, [key], "left_semi")
+
+
+def header_findings(lines: DataFrame, document: str, header_columns: Sequence[str]) -> DataFrame:
+    """The documents whose lines don't all carry one and the same header.
+
+    The ``finding`` is 'conflicting' if they carry several, else 'lost' or 'partly_lost' if all or
+    some of them carry none.
+    """
+    blank = " AND ".join(f"{name} IS NULL" for name in header_columns)
+    versions = lines.groupBy(F.col(document).alias("document_id"), *header_columns).count()
+    documents = versions.groupBy("document_id").agg(
+        F.sum("count").alias("line_rows"),
+        total_where("count", blank).alias("rows_without_header"),
+        F.count_if(~F.expr(blank)).alias("header_versions"),
+    )
+    finding = (
+        F.when(F.col("header_versions") > 1, "conflicting")
+        .when(F.col("header_versions") == 0, "lost")
+        .when(F.col("rows_without_header") > 0, "partly_lost")
+    )
+    return documents.withColumn("finding", finding).where("finding IS NOT NULL")

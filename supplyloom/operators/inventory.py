@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import or_zero, ratio, total, units
+from supplyloom.functions.amounts import or_zero, ratio, total, total_where, units
 from supplyloom.functions.dates import date_literal, first_day, last_day, year_month
 from supplyloom.operators import pricing
 from supplyloom.operators.joins import side_by_side
@@ -27,9 +27,9 @@ def month_end_rows(records: DataFrame) -> DataFrame:
 
 def month_end_stock(records: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
     """Counted ``stock`` per product, location and month, of all statuses or just the given ones."""
-    usable = None if statuses is None else F.col("inventory_status").isin(*statuses)
-    counts = month_end_rows(records).groupBy(*PAIR_MONTH)
-    return counts.agg(units(total("inventory_quantity", usable)).alias("stock"))
+    usable = F.lit(True) if statuses is None else F.col("inventory_status").isin(*statuses)
+    counts = month_end_rows(records).withColumn("usable", usable).groupBy(*PAIR_MONTH)
+    return counts.agg(units(total_where("inventory_quantity", "usable")).alias("stock"))
 
 
 def stock_updates(records: DataFrame) -> DataFrame:
@@ -63,11 +63,10 @@ def closing_rows(records: DataFrame, month: str) -> DataFrame:
     return latest_updates(in_time).withColumns(closed).select(*HISTORY_COLUMNS)
 
 
-def stock_value(records: DataFrame, prices: DataFrame) -> DataFrame:
+def stock_value(history: DataFrame, prices: DataFrame) -> DataFrame:
     """``inventory_value`` per month, product and counting day, at that day's list price or 0."""
     counted = (
-        month_end_rows(records)
-        .where(F.col("year_month").isNotNull())
+        history.where(F.col("year_month").isNotNull())
         .groupBy("year_month", "product_id", "snapshot_date")
         .agg(total("inventory_quantity").alias("stock"))
     )

@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from supplyloom.functions.amounts import total
+from supplyloom.functions.columns import columns_of_type
 
 
 def lookup(
@@ -46,14 +47,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_named(frames: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """``stack`` the findings of several tables, each under its ``table_name``."""
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in frames)
+
+
 def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """Sum every non-key column of several frames per key; what a key lacks is 0.
+    """Sum every numeric column of several frames per key; what a key lacks is 0.
 
     This is a full outer join of totals in one pre-aggregated shuffle, and null keys match.
     """
     stacked = stack(frames)
-    measures = [total(name).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*measures)
+    measures = [name for name in columns_of_type(stacked, NumericType) if name not in keys]
+    return stacked.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in measures))
 
 
 def mark_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -62,6 +68,13 @@ def mark_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def one_per_key(table: DataFrame, key: str, value: str) -> DataFrame:
+    """A table of settings as one ``value`` per ``key``; the job fails if a key has several."""
+    conflict = F.raise_error(F.concat(F.lit(f"more than one {value} is given for "), key))
+    agreed = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(conflict)
+    return table.dropna(subset=[key, value]).groupBy(key).agg(agreed.alias(value))
+
+
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per constant label, so that a report lists it even if no data falls under it."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -19,13 +19,14 @@ from supplyloom.functions.amounts import (
     prorate,
     rounded_ratio,
     total,
+    total_where,
     units,
     with_tax,
 )
 from supplyloom.functions.dates import year_month
-from supplyloom.functions.ids import empty_to_null, is_filled
-from supplyloom.functions.products import is_electric, is_safety_equipped
-from supplyloom.operators import facts, orders
+from supplyloom.functions.ids import empty_to_null
+from supplyloom.functions.products import ELECTRIC, SAFETY_EQUIPPED
+from supplyloom.operators import facts, fulfilment, orders
 from supplyloom.operators.inventory import DAYS_PER_MONTH
 from supplyloom.operators.joins import lookup, side_by_side
 
@@ -33,32 +34,31 @@ MONTH = ["year_month"]
 PRODUCT_MONTH = ["year_month", "product_id"]
 MARKET = ["region", "country"]
 
+# The names of the revenue and the share column in each kind of ``revenue_share`` table.
+EV_COLUMNS = ("ev_revenue", "ev_sales_share")
+SAFETY_COLUMNS = ("safety_equipped_revenue", "safety_equipment_adoption_rate")
 
-def _monthly(keys: Sequence[str], *totals: DataFrame) -> DataFrame:
-    return side_by_side(keys, *totals).where(F.col("year_month").isNotNull())
+_SOLD_OR_BOUGHT = "product_id != '' AND priced_lines + direct_lines > 0"
 
 
-def _margins(
-    sales: DataFrame, purchases: DataFrame, keys: Sequence[str], tax_rate: Decimal
-) -> DataFrame:
-    """Unrounded revenue and margin over direct materials, wherever there is either."""
-    sold = facts.priced(sales).select(*keys, "net_sales")
-    bought = purchases.where(F.col("direct_lines") > 0).select(*keys, "direct_materials")
+def _margins(keys: Sequence[str], tax_rate: Decimal, *totals: DataFrame) -> DataFrame:
+    """The dated ``totals`` per key, with unrounded revenue and margin over direct materials."""
     revenue = with_tax("net_sales", tax_rate)
     margin = revenue - F.col("direct_materials").cast(EXACT)
-    return _monthly(keys, sold, bought).withColumns({"revenue": revenue, "margin": margin})
+    dated = side_by_side(keys, *totals).where("year_month IS NOT NULL")
+    return dated.withColumns({"revenue": revenue, "margin": margin})
 
 
 def _expenses() -> Column:
     return F.expr("indirect_materials + manufacturing_pay + other_pay").cast(EXACT)
 
 
-def _ebitda_columns(revenue: Column, margin: Column, expenses: Column) -> list[Column]:
+def _ebitda_columns(expenses: Column) -> list[Column]:
     return [
-        money(revenue).alias("revenue"),
-        money(margin).alias("gross_margin_amount"),
+        money("revenue").alias("revenue"),
+        money("margin").alias("gross_margin_amount"),
         money(expenses).alias("operating_expenses"),
-        money(margin - expenses).alias("ebitda"),
+        money(F.col("margin") - expenses).alias("ebitda"),
     ]
 
 
@@ -66,7 +66,7 @@ def gross_margin_by_product(
     sales: DataFrame, purchases: DataFrame, products: DataFrame, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
     """Revenue per month and product, and the share of it left after direct materials."""
-    margins = _margins(sales, purchases, PRODUCT_MONTH, tax_rate).where(is_filled("product_id"))
+    margins = _margins(PRODUCT_MONTH, tax_rate, sales, purchases).where(_SOLD_OR_BOUGHT)
     return orders.with_product(margins, products, "product_name").select(
         *PRODUCT_MONTH,
         "product_name",
@@ -79,15 +79,8 @@ def ebitda(
     sales: DataFrame, purchases: DataFrame, pay: DataFrame, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
     """Monthly revenue less direct materials, less indirect materials and all pay."""
-    months = _monthly(
-        MONTH,
-        facts.priced(sales).select(*MONTH, "net_sales"),
-        purchases.select(*MONTH, "direct_materials", "indirect_materials"),
-        pay,
-    )
-    revenue = with_tax("net_sales", tax_rate)
-    margin = revenue - F.col("direct_materials").cast(EXACT)
-    return months.select(*MONTH, *_ebitda_columns(revenue, margin, _expenses()))
+    months = _margins(MONTH, tax_rate, facts.priced(sales), purchases, pay)
+    return months.select(*MONTH, *_ebitda_columns(_expenses()))
 
 
 def ebitda_by_product(
@@ -98,20 +91,20 @@ def ebitda_by_product(
     tax_rate: Decimal = TAX_RATE,
 ) -> DataFrame:
     """EBITDA per month and product; each product bears expenses in proportion to its revenue."""
-    overheads = _monthly(MONTH, purchases.select(*MONTH, "indirect_materials"), pay)
-    overheads = overheads.select(*MONTH, _expenses().alias("month_expenses"))
-    # The window holds one row per product of the month.
-    month_sales = F.sum("net_sales").over(Window.partitionBy(*MONTH))
+    # The window holds one row per product of the month, and one for what belongs to no product.
+    month = Window.partitionBy(*MONTH)
+    monthly = {
+        "month_sales": F.sum("net_sales").over(month),
+        "month_expenses": F.sum(_expenses()).over(month),
+    }
     allocated = (
-        _margins(sales, purchases, PRODUCT_MONTH, tax_rate)
-        .withColumn("month_sales", month_sales)
-        .join(overheads, MONTH, "left")
-        .withColumn("expenses", prorate(or_zero("month_expenses"), "net_sales", "month_sales"))
-        .where(is_filled("product_id"))
+        _margins(PRODUCT_MONTH, tax_rate, sales, purchases, pay)
+        .withColumns(monthly)
+        .where(_SOLD_OR_BOUGHT)
+        .withColumn("expenses", prorate("month_expenses", "net_sales", "month_sales"))
     )
-    amounts = _ebitda_columns(F.col("revenue"), F.col("margin"), F.col("expenses"))
     named = orders.with_product(allocated, products, "product_name")
-    return named.select(*PRODUCT_MONTH, "product_name", *amounts)
+    return named.select(*PRODUCT_MONTH, "product_name", *_ebitda_columns(F.col("expenses")))
 
 
 def revenue_share(
@@ -129,7 +122,7 @@ def revenue_share(
         .groupBy(*MONTH, *area)
         .agg(
             with_tax(total("net_sales"), tax_rate).alias("whole"),
-            with_tax(total("net_sales", F.col("chosen")), tax_rate).alias("part"),
+            with_tax(total_where("net_sales", "chosen"), tax_rate).alias("part"),
         )
     )
     return revenues.select(
@@ -141,35 +134,24 @@ def revenue_share(
     )
 
 
-def ev_share(
-    sales: DataFrame, products: DataFrame, area: Sequence[str] = (), tax_rate: Decimal = TAX_RATE
-) -> DataFrame:
-    """The revenue share of electric vehicles."""
-    names = ("ev_revenue", "ev_sales_share")
-    return revenue_share(sales, products.where(is_electric()), names, area, tax_rate)
-
-
-def safety_share(
-    sales: DataFrame, products: DataFrame, area: Sequence[str] = (), tax_rate: Decimal = TAX_RATE
-) -> DataFrame:
-    """The revenue share of vehicles with advanced safety equipment."""
-    names = ("safety_equipped_revenue", "safety_equipment_adoption_rate")
-    return revenue_share(sales, products.where(is_safety_equipped()), names, area, tax_rate)
-
-
 def unit_share_by_market(
-    items: DataFrame, headers: DataFrame, products: DataFrame, partners: DataFrame
+    items: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    partners: DataFrame,
+    electric: str = ELECTRIC,
+    safety_equipped: str = SAFETY_EQUIPPED,
 ) -> DataFrame:
     """Electric and safety-equipped shares of ordered units, per month and customer's country."""
-    kinds = products.withColumns({"electric": is_electric(), "safe": is_safety_equipped()})
+    kinds = products.withColumns({"electric": F.expr(electric), "safe": F.expr(safety_equipped)})
     lines = orders.with_product(items, kinds, "electric", "safe")
     by_customer = (
         orders.with_header(lines, orders.dated(headers), "year_month", "customer_id")
         .groupBy("year_month", "customer_id")
         .agg(
             total("quantity").alias("total_units"),
-            total("quantity", F.col("electric")).alias("ev_units"),
-            total("quantity", F.col("safe")).alias("safety_units"),
+            total_where("quantity", "electric").alias("ev_units"),
+            total_where("quantity", "safe").alias("safety_units"),
         )
     )
     located = orders.with_customer(by_customer, partners, *MARKET).drop("customer_id")
@@ -237,6 +219,29 @@ def on_time_shipping(
     )
 
 
+def on_time_by_carrier(items: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per month of departure, carrier and mode, the lines that left and arrived as promised."""
+    route = ["carrier_name", "transportation_mode"]
+    left, arrived = "actual_ship_timestamp", "actual_arrival_timestamp"
+    counts = (
+        fulfilment.with_promise(shipments, items, *route, left, arrived)
+        .where(f"{left} IS NOT NULL AND promise IS NOT NULL")
+        .groupBy(year_month(left).alias("year_month"), *route)
+        .agg(
+            F.count("*").alias("shipped_lines"),
+            F.expr(f"count_if({left} <= promise) AS shipped_in_time"),
+            F.count(arrived).alias("arrived_lines"),
+            F.expr(f"count_if({arrived} <= promise) AS arrived_in_time"),
+        )
+    )
+    return counts.withColumns(
+        {
+            "on_time_shipping_rate": rounded_ratio("shipped_in_time", "shipped_lines"),
+            "on_time_arrival_rate": rounded_ratio("arrived_in_time", "arrived_lines"),
+        }
+    )
+
+
 def on_time_receiving(po_items: DataFrame, partners: DataFrame, products: DataFrame) -> DataFrame:
     """Per order month, supplier, part and product, the share of orders received in time."""
     keys = ["year_month", "supplier_id", "part_id", "product_id"]

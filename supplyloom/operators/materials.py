@@ -3,7 +3,8 @@
 These operators use one level of the bill of materials; ``bom_graph`` goes through all levels.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.amounts import TAX_RATE, money, or_zero, ratio, total, truncate, units
 from supplyloom.functions.dates import day_of
 from supplyloom.functions.ids import zero_pad
+from supplyloom.functions.products import translate
 from supplyloom.operators import ordering
 from supplyloom.operators.joins import lookup, mark_present
 from supplyloom.operators.orders import with_optional_header
@@ -25,13 +27,25 @@ DRAFT_KEY = ["supplier_id", "site_id", "order_date"]
 
 @dataclass(frozen=True)
 class PurchaseTerms:
-    """Days from order to delivery, of them in transit, and from delivery to payment; and tax."""
+    """Days from order to delivery, of them in transit, and from delivery to payment; and tax.
+
+    ``lead_days_by_category`` overrides ``lead_days`` for suppliers of the listed categories.
+    """
 
     lead_days: int = 7
+    lead_days_by_category: Mapping[str, int] = field(default_factory=dict)
     transit_days: int = 2
     payment_days: int = 30
     tax_rate: Decimal = TAX_RATE
 
+    def with_delivery_date(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """Add the ``expected_delivery_date`` to rows with a supplier and an order date."""
+        agreed = translate("partner_category", self.lead_days_by_category).cast("int")
+        exceptions = partners.select(F.col("partner_id").alias("supplier_id"), agreed.alias("days"))
+        due = F.date_add("order_date", F.coalesce("days", F.lit(self.lead_days)))
+        timed = lookup(rows, exceptions.where("days IS NOT NULL"), ["supplier_id"])
+        return timed.withColumn("expected_delivery_date", due).drop("days")
+
 
 @dataclass(frozen=True)
 class Plants:
@@ -88,10 +102,13 @@ def component_needs(lines: DataFrame, bom: DataFrame) -> DataFrame:
     return exploded.withColumn("quantity", needed).drop("component_quantity_per")
 
 
-def scheduled_purchases(needs: DataFrame, terms: PurchaseTerms = PurchaseTerms()) -> DataFrame:
+def scheduled_purchases(
+    needs: DataFrame, partners: DataFrame, terms: PurchaseTerms = PurchaseTerms()
+) -> DataFrame:
     """Number each need as a purchase order and date it. Needs carry their line's ``row_id``."""
     order = ["order_id", "line_number", "bom_id", "quantity", "row_id"]
-    numbered = ordering.number_rows(needs.drop("supplier_id"), "number", order)
+    due = terms.with_delivery_date(needs, partners).drop("supplier_id")
+    numbered = ordering.number_rows(due, "number", order)
     order_id = F.concat_ws("-", F.lit("PO"), F.year("order_date"), zero_pad("number", 6))
     return numbered.select(
         order_id.alias("purchase_order_id"),
@@ -102,8 +119,8 @@ def scheduled_purchases(needs: DataFrame, terms: PurchaseTerms = PurchaseTerms()
         "material_id",
         "quantity",
         "order_date",
-        F.date_add("order_date", terms.lead_days).alias("expected_delivery_date"),
-        F.date_add("order_date", terms.lead_days - terms.transit_days).alias("ship_date"),
+        "expected_delivery_date",
+        F.date_sub("expected_delivery_date", terms.transit_days).alias("ship_date"),
     )
 
 
@@ -139,23 +156,19 @@ def draft_lines(priced_needs: DataFrame, terms: PurchaseTerms = PurchaseTerms())
     return orderable.withColumns(amounts).drop("outcome", "line_subtotal_incl_tax")
 
 
-def draft_headers(lines: DataFrame, terms: PurchaseTerms = PurchaseTerms()) -> DataFrame:
+def draft_headers(
+    lines: DataFrame, partners: DataFrame, terms: PurchaseTerms = PurchaseTerms()
+) -> DataFrame:
     """One purchase order per supplier, site and day, with totals and due dates."""
-    return (
-        lines.groupBy(*DRAFT_KEY)
-        .agg(
-            F.count("*").alias("line_count"),
-            money(total("line_subtotal_ex_tax")).alias("subtotal_ex_tax"),
-            money(total("line_tax_amount")).alias("tax_amount"),
-        )
-        .withColumns(
-            {
-                "total_incl_tax": money(F.col("subtotal_ex_tax") + F.col("tax_amount")),
-                "expected_delivery_date": F.date_add("order_date", terms.lead_days),
-                "payment_date": F.date_add("order_date", terms.lead_days + terms.payment_days),
-            }
-        )
+    subtotal, tax = total("line_subtotal_ex_tax"), total("line_tax_amount")
+    totals = lines.groupBy(*DRAFT_KEY).agg(
+        F.count("*").alias("line_count"),
+        money(subtotal).alias("subtotal_ex_tax"),
+        money(tax).alias("tax_amount"),
+        money(subtotal + tax).alias("total_incl_tax"),
     )
+    payment_date = F.date_add("expected_delivery_date", terms.payment_days)
+    return terms.with_delivery_date(totals, partners).withColumn("payment_date", payment_date)
 
 
 def build_quantities(

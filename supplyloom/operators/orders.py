@@ -154,23 +154,40 @@ def market_mismatches(
     )
 
 
-def raise_to_minimum(
-    items: DataFrame,
-    headers: DataFrame,
-    partners: DataFrame,
-    minimums: Mapping[str, int] = MINIMUM_ORDER_QUANTITIES,
-) -> DataFrame:
-    """Raise quantities to the dealer's minimum, recording ``old_quantity`` and ``changed``."""
-    dealers = partners.where(F.col("partner_type") == "dealer").select(
-        F.col("partner_id").alias("customer_id"), translate("region", minimums).alias("minimum")
+def with_inactive_partner(headers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each order and ``role`` whose partner was not valid on the order day or is now inactive."""
+    parties = distinct_headers(headers, "order_timestamp", "customer_id", "location_id").selectExpr(
+        "order_id",
+        "date(order_timestamp) AS order_date",
+        "stack(2, 'customer', customer_id, 'location', location_id) AS (role, partner_id)",
     )
-    orders = distinct_headers(headers, "customer_id")
-    bound = lookup(orders, dealers.dropna(), ["customer_id"], "inner").drop("customer_id")
-    quantity, minimum = F.col("quantity"), F.greatest(or_zero("minimum"), F.lit(1))
+    reason = (
+        F.when(F.expr("order_date < valid_from"), "not_yet_valid")
+        .when(F.expr("order_date > valid_to"), "no_longer_valid")
+        .when(F.col("is_active") == "inactive", "inactive")
+    )
+    known = lookup(parties, partners, ["partner_id"], "inner")
+    return known.select(*parties.columns, reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def minimums_by_region(
+    partners: DataFrame, minimums: Mapping[str, int] = MINIMUM_ORDER_QUANTITIES
+) -> DataFrame:
+    """A table for ``raise_to_minimum`` that treats all dealers of a region alike."""
+    dealers = partners.where(F.col("partner_type") == "dealer")
+    minimum = translate("region", minimums).cast(QUANTITY).alias("minimum")
+    return dealers.select(F.col("partner_id").alias("customer_id"), minimum).dropna()
+
+
+def raise_to_minimum(items: DataFrame, headers: DataFrame, minimums: DataFrame) -> DataFrame:
+    """Raise quantities to the customer's ``minimum`` or 1; record ``old_quantity``, ``changed``."""
+    orders = lookup(distinct_headers(headers, "customer_id"), minimums, ["customer_id"], "inner")
+    bounds = orders.selectExpr("order_id", "minimum AS _minimum")
+    quantity, minimum = F.col("quantity"), F.greatest("_minimum", F.lit(1))
     too_small = (quantity < minimum).eqNullSafe(True)
     corrected = {
         "old_quantity": quantity,
         "quantity": F.when(too_small, minimum).otherwise(quantity).cast(QUANTITY),
         "changed": too_small,
     }
-    return lookup(items, bound, ["order_id"]).withColumns(corrected).drop("minimum")
+    return lookup(items, bounds, ["order_id"]).withColumns(corrected).drop("_minimum")

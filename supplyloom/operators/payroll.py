@@ -6,12 +6,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import PRICE, money, or_zero, ratio, total, truncate
+from supplyloom.functions.amounts import PRICE, money, or_zero, ratio, total, total_where, truncate
 from supplyloom.functions.dates import year_month
 from supplyloom.functions.ids import id_pieces
+from supplyloom.operators.audits import Audit, audit
 from supplyloom.operators.facts import gross_pay
 from supplyloom.operators.joins import lookup
 
+# Insurance and taxes together usually take this share of base and overtime pay, lowest and highest.
+USUAL_DEDUCTIONS = (Decimal("0.22"), Decimal("0.27"))
+
 
 @dataclass(frozen=True)
 class PayRates:
@@ -68,6 +72,22 @@ def recompute_slips(
     )
 
 
+def audit_slips(payroll: DataFrame, usual: tuple[Decimal, Decimal] = USUAL_DEDUCTIONS) -> Audit:
+    """Check that each slip is complete, adds up, and withholds a ``usual`` share of its pay."""
+    amounts = ["base_salary", "overtime_pay", "allowances", "deductions", "net_salary"]
+    difference = F.expr("net_salary - (base_salary + overtime_pay + allowances - deductions)")
+    lowest, highest = (F.expr("base_salary + overtime_pay") * share for share in usual)
+    # A correction slip may take pay back, which turns the two limits around.
+    is_usual = F.col("deductions").between(F.least(lowest, highest), F.greatest(lowest, highest))
+    finding = (
+        F.when(difference.isNull(), "incomplete")
+        .when(difference != 0, "does_not_add_up")
+        .when(~is_usual, "unusual_deductions")
+    )
+    slips = payroll.select("payroll_id", "payment_period", *amounts).distinct()
+    return audit(slips.withColumn("finding", finding), F.col("finding").isNotNull())
+
+
 def by_department(payroll: DataFrame) -> DataFrame:
     """Slips, head count, gross pay and stored net pay per department."""
     totals = payroll.groupBy("department").agg(
@@ -81,14 +101,13 @@ def by_department(payroll: DataFrame) -> DataFrame:
 
 def labour_cost(pay_items: DataFrame) -> DataFrame:
     """Monthly pay per ``cost_center`` from rows of ``posting_date`` and signed ``amount``."""
-    amount = F.col("amount")
     return (
         pay_items.where(F.col("posting_date").isNotNull())
         .groupBy(year_month("posting_date").alias("year_month"), "cost_center")
         .agg(
             F.count("*").alias("item_count"),
-            money(total(amount, amount > 0)).alias("gross_pay"),
-            money(total(-amount, amount < 0)).alias("withheld"),
+            money(total_where("amount", "amount > 0")).alias("gross_pay"),
+            money(total_where("-amount", "amount < 0")).alias("withheld"),
         )
         .withColumn("net_pay", money(F.col("gross_pay") - F.col("withheld")))
     )

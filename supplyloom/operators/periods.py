@@ -31,23 +31,24 @@ def trim_overlaps(periods: DataFrame, keys: Sequence[str], values: Sequence[str]
 
     The result covers the same days without overlap, so joining facts to it never adds rows.
     """
-    firsts = _first_of_each_period(periods, keys, values)
-    start = F.greatest("valid_from", F.date_add("covered_to", 1)).alias("valid_from")
-    return firsts.select(*keys, start, "valid_to", "first.*").where("valid_from <= valid_to")
+    trimmed = _first_to_each_end(periods, keys, values).selectExpr(
+        *keys,
+        "greatest(first.valid_from, covered_to + 1) AS valid_from",
+        "valid_to",
+        *(f"first.{name}" for name in values),
+    )
+    return trimmed.where("valid_from <= valid_to")
 
 
 def find_overlaps(periods: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    """The rows that share days with an earlier one, with the number of such ``overlap_days``.
-
-    Among rows with the very same period only the first can have days of its own.
-    """
+    """The rows that share days with an earlier one, with the number of such ``overlap_days``."""
     numbered = with_row_id(periods)
-    firsts = _first_of_each_period(numbered, keys, [tie_break, "row_id"])
+    firsts = _first_to_each_end(numbered, keys, [tie_break, "row_id"])
     is_first = F.col("row_id") == F.col("first.row_id")
     covered_to = F.when(is_first, F.col("covered_to")).otherwise(F.col("valid_to"))
     overlap_days = F.datediff(F.least(covered_to, "valid_to"), "valid_from") + 1
     return (
-        lookup(numbered, firsts, [*keys, *PERIOD], "inner")
+        lookup(numbered, firsts, [*keys, "valid_to"], "inner")
         .where(covered_to >= F.col("valid_from"))
         .select(*periods.columns, overlap_days.alias("overlap_days"))
     )
@@ -90,9 +91,9 @@ def cut_around(periods: DataFrame, overlay: DataFrame, keys: Sequence[str], flag
 
 
 def highest_valid_on(
-    days: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, value: str
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, value: str
 ) -> DataFrame:
-    """For each key and ``day`` that some period covers, the greatest ``value`` valid on it.
+    """Give distinct ``rows`` the greatest ``value`` valid on their ``day``, null if none is.
 
     Joining days to overlapping periods would pair each with each. Instead the calendar is tiled
     with aligned blocks of 1, 2, 4, ... days. A period is covered by its first and last whole block
@@ -113,10 +114,10 @@ def highest_valid_on(
         .groupBy(*keys, "level", "block")
         .agg(F.max(value).alias(value))
     )
-    probes = days.select(*keys, day).distinct().selectExpr("*", level)
+    probes = rows.selectExpr("*", level)
     probes = probes.selectExpr("*", f"shiftright(unix_date({day}), level) AS block")
-    found = probes.join(blocks, [*keys, "level", "block"])
-    return found.groupBy(*keys, day).agg(F.max(value).alias(value))
+    found = lookup(probes, blocks, [*keys, "level", "block"])
+    return found.groupBy(*rows.columns).agg(F.max(value).alias(value))
 
 
 def _by_day(keys: Sequence[str]):
@@ -130,10 +131,12 @@ def _cover_changes(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return daily.withColumn("cover", F.sum("step").over(_by_day(keys)))
 
 
-def _first_of_each_period(
-    periods: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Per distinct period its ``first`` row, and the day earlier periods have ``covered_to``."""
-    firsts = periods.groupBy(*keys, *PERIOD).agg(F.min(F.struct(*order)).alias("first"))
-    earlier = Window.partitionBy(*keys).orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-    return firsts.withColumn("covered_to", F.max("valid_to").over(earlier))
+def _first_to_each_end(periods: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key and end date the ``first`` row, and the day that earlier rows have ``covered_to``.
+
+    Later rows with the same end lie wholly inside the first, so only it can have days of its own.
+    """
+    first = F.min(F.struct("valid_from", *order)).alias("first")
+    in_order = Window.partitionBy(*keys).orderBy("first.valid_from", "valid_to")
+    covered_to = F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return periods.groupBy(*keys, "valid_to").agg(first).withColumn("covered_to", covered_to)

@@ -18,7 +18,6 @@ from supplyloom.functions.amounts import PRICE, RATE, or_zero, ratio, truncate,
 from supplyloom.functions.dates import date_literal, open_ended
 from supplyloom.functions.ids import surrogate_key
 from supplyloom.operators import periods
-from supplyloom.operators.joins import lookup
 from supplyloom.operators.orders import with_optional_header
 from supplyloom.operators.periods import PERIOD
 
@@ -142,14 +141,13 @@ def ambiguous_lines(items: DataFrame, headers: DataFrame, prices: DataFrame) ->
 def with_list_price(rows: DataFrame, prices: DataFrame, day: str) -> DataFrame:
     """Value goods that have no customer: the default list price on ``day``, else the highest one.
 
-    The added column ``list_price`` is null if no condition is valid.
+    ``rows`` must be distinct. The added column ``list_price`` is null if no condition is valid.
     """
     default = effective_prices(prices, LIST_PRICE).where(_is_default())
     default = default.select("product_id", *PERIOD, F.col(LIST_PRICE).alias("list_price"))
     dealers = usable_conditions(prices).where(~_is_default() & F.col(LIST_PRICE).isNotNull())
-    highest = periods.highest_valid_on(rows, dealers, ["product_id"], day, LIST_PRICE)
+    rows = periods.highest_valid_on(rows, dealers, ["product_id"], day, LIST_PRICE)
     rows = periods.lookup_valid_on(rows, default, ["product_id"], F.col(day))
-    rows = lookup(rows, highest, ["product_id", day])
     return rows.withColumn("list_price", F.coalesce("list_price", LIST_PRICE)).drop(LIST_PRICE)
 
 

@@ -1,6 +1,6 @@
 """Generic summaries of any table: the data behind a dashboard's statistics and charts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 
 from supplyloom.functions.amounts import money, ratio, total
 from supplyloom.functions.columns import columns_of_type, quoted
-from supplyloom.functions.dates import parse_timestamp, year_month
+from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT, parse_timestamp, year_month
 from supplyloom.functions.ids import empty_to_null
 from supplyloom.operators import ordering
 from supplyloom.operators.joins import labels, lookup
@@ -29,6 +29,10 @@ TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 # A column holds dates if its name contains the Japanese for "date" or "date and time".
 DATE_WORDS = ("日付", "日時")
 
+# What text must look like to be read as another type. A leading zero marks a code, not a number.
+_WHOLE_NUMBER = r"-?(0|[1-9]\d{0,17})"
+_NUMBER = _WHOLE_NUMBER + r"(\.\d{1,18})?"
+
 # Approximate quantiles are off by about one part in this many rows.
 _QUANTILE_ACCURACY = 2000
 
@@ -59,11 +63,11 @@ def summarise(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
-    """One row per named column with its SQL aggregates, in which ``{0}`` stands for the column."""
+def _per_column(rows: DataFrame, names: Sequence[str], figures: Callable[[str], str]) -> DataFrame:
+    """One row per named column, with the SQL aggregates that ``figures`` gives for it."""
     entries = [
-        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({sql.format(quoted(name))}) f"))
-        for name, sql in figures.items()
+        F.struct(F.lit(name).alias("column_name"), F.expr(f"struct({figures(quoted(name))}) f"))
+        for name in names
     ]
     wide = rows.agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
     return wide.select(F.inline("entries"), "row_count").select("column_name", "row_count", "f.*")
@@ -71,28 +75,56 @@ def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
 
 def empty_fields(rows: DataFrame) -> DataFrame:
     """For each text column, how many rows leave it null or blank, and the share that fill it."""
-    figures = "count_if({0} IS NULL) AS null_rows, count_if(trim({0}) = '') AS blank_rows"
-    counts = _per_column(rows, dict.fromkeys(columns_of_type(rows, StringType), figures))
+
+    def figures(text: str) -> str:
+        return f"count_if({text} IS NULL) AS null_rows, count_if(trim({text}) = '') AS blank_rows"
+
+    counts = _per_column(rows, columns_of_type(rows, StringType), figures)
     filled = F.expr("row_count - null_rows - blank_rows")
     return counts.withColumn("filled_share", ratio(filled, "row_count"))
 
 
 def date_ranges(rows: DataFrame) -> DataFrame:
     """For each date or timestamp column, how many rows have a value and the first and last day."""
-    figures = "count({0}) AS dated_rows, date(min({0})) AS first_day, date(max({0})) AS last_day"
-    return _per_column(rows, dict.fromkeys(columns_of_type(rows, *TIME_TYPES), figures))
+
+    def figures(day: str) -> str:
+        return f"count({day}) dated_rows, date(min({day})) first_day, date(max({day})) last_day"
+
+    return _per_column(rows, columns_of_type(rows, *TIME_TYPES), figures)
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """Per column its nulls and its total text length or sum: enough to notice a lossy load."""
+    kinds = {quoted(column.name): column.dataType for column in rows.schema}
 
-    def figures(kind: DataType) -> str:
-        length = "coalesce(sum(length({0})), 0)" if isinstance(kind, StringType) else "NULL"
-        summed = "coalesce(sum({0}), 0)" if isinstance(kind, NumericType) else "NULL"
-        return f"""count_if({{0}} IS NULL) AS null_count, bigint({length}) AS text_length,
+    def figures(name: str) -> str:
+        is_text, is_number = (isinstance(kinds[name], kind) for kind in (StringType, NumericType))
+        length = f"coalesce(sum(length({name})), 0)" if is_text else "NULL"
+        summed = f"coalesce(sum({name}), 0)" if is_number else "NULL"
+        return f"""count_if({name} IS NULL) AS null_count, bigint({length}) AS text_length,
             CAST({summed} AS decimal(38,4)) AS number_sum"""
 
-    return _per_column(rows, {column.name: figures(column.dataType) for column in rows.schema})
+    return _per_column(rows, rows.columns, figures)
+
+
+def narrowest_types(rows: DataFrame) -> DataFrame:
+    """For each text column, the ``inferred_type`` that holds every one of its values exactly."""
+
+    def figures(text: str) -> str:
+        def all_read_as(kind: str, shape: str) -> str:
+            read = rf"if({text} RLIKE r'\A{shape}\z', try_cast({text} AS {kind}), NULL)"
+            return f"count({read}) = count({text})"
+
+        places = f"max(length(split_part({text}, '.', 2)))"
+        return f"""count({text}) AS filled_rows, CASE
+            WHEN count({text}) = 0 THEN 'string'
+            WHEN {all_read_as("bigint", _WHOLE_NUMBER)} THEN 'bigint'
+            WHEN {all_read_as("decimal(38,18)", _NUMBER)} THEN concat('decimal(38,', {places}, ')')
+            WHEN {all_read_as("date", ISO_DAY)} THEN 'date'
+            WHEN {all_read_as("timestamp_ntz", ISO_MOMENT)} THEN 'timestamp_ntz'
+            ELSE 'string' END AS inferred_type"""
+
+    return _per_column(rows, columns_of_type(rows, StringType), figures)
 
 
 def exact_statistics(

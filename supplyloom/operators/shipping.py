@@ -52,7 +52,7 @@ def split_into_deliveries(items: DataFrame, plan: DataFrame) -> DataFrame:
         .where(F.col("ordered") > 0)
     )
     ordered, count = F.col("ordered"), F.col("delivery_count")
-    share = whole_quotient(ordered, count)
+    share = whole_quotient(truncate(ordered), count)
     part = F.when(F.col("delivery_no") < count, share).otherwise(ordered - share * (count - 1))
     status = delivery_status(F.col("arrival_timestamp"), F.col("promise"))
     return (
@@ -67,8 +67,11 @@ def number_shipments(parts: DataFrame) -> DataFrame:
     """A shipment header per delivery that carries goods, numbered per carrier, mode and day."""
     times = ["ship_timestamp", "arrival_timestamp"]
     series = ["carrier_code", "transportation_mode", "ship_day"]
-    deliveries = parts.withColumn("ship_day", F.date_format(day_of("ship_timestamp"), "yyyyMMdd"))
-    deliveries = deliveries.select(*DELIVERY, *series, *times).distinct()
+    deliveries = (
+        parts.select(*DELIVERY, "carrier_code", "transportation_mode", *times)
+        .distinct()
+        .withColumn("ship_day", F.date_format(day_of("ship_timestamp"), "yyyyMMdd"))
+    )
     return ordering.number_rows(deliveries, "number", DELIVERY, within=series).select(
         F.concat_ws("-", *series, zero_pad("number", 3)).alias("shipment_id"),
         *DELIVERY,

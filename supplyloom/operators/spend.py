@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import money, ratio, total, units
+from supplyloom.functions.amounts import money, ratio, total, total_where, units
 from supplyloom.functions.dates import year_month
 from supplyloom.functions.ids import by_prefix, empty_to_null, is_filled
 from supplyloom.operators import ordering
@@ -156,16 +156,16 @@ def supplier_scorecard(po_items: DataFrame, partners: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    days_late = F.col("days_late")
-    received, received_lines = days_late.isNotNull(), F.count("days_late")
-    filled = ratio(total("received_quantity", received), total("quantity", received))
+    received, received_lines = "days_late IS NOT NULL", F.count("days_late")
+    filled = ratio(total_where("received_quantity", received), total_where("quantity", received))
+    days_lost = total_where("days_late", "days_late > 0")
     scores = checkpoint(
         lines.groupBy(*keys).agg(
             F.count_distinct("purchase_order_id").alias("purchase_orders"),
             _amount().alias("spend"),
             received_lines.alias("received_lines"),
-            ratio(F.count_if(days_late <= 0), received_lines).alias("on_time_rate"),
-            ratio(total(days_late, days_late > 0), received_lines).alias("mean_days_late"),
+            ratio(F.expr("count_if(days_late <= 0)"), received_lines).alias("on_time_rate"),
+            ratio(days_lost, received_lines).alias("mean_days_late"),
             filled.alias("fill_rate"),
         )
     )
@@ -189,6 +189,13 @@ def approximate_distincts(po_items: DataFrame) -> DataFrame:
 
     Lines are sketched once, per month; the years and the total are unions of those sketches.
     """
+
+    def estimate(name: str) -> Column:
+        # A sketch that was never merged also estimates from the order in which values came.
+        # Merging it with itself makes the result depend on the set of values alone.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     is_relation = is_filled("supplier_id") & is_filled("material_id")
     counted = {
         "purchase_orders": empty_to_null("purchase_order_id"),
@@ -205,6 +212,5 @@ def approximate_distincts(po_items: DataFrame) -> DataFrame:
     )
     periods = months.selectExpr("*", "explode(array(month, left(month, 4), 'all')) AS period_label")
     return periods.groupBy("period_label").agg(
-        F.sum("line_count").alias("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        F.sum("line_count").alias("line_count"), *map(estimate, counted)
     )

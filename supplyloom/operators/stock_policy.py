@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import RATE, or_zero, total
+from supplyloom.functions.amounts import RATE, or_zero, total, total_where
 from supplyloom.functions.statistics import normal_loss
 from supplyloom.operators import forecasts, inventory, ordering
 from supplyloom.operators.forecasts import PAIR
@@ -48,7 +48,7 @@ def cost_options(
         F.explode(F.lit(list(TOLERANCES)).cast(f"array<{RATE}>")).alias("stockout_tolerance"),
     )
     reserve = (0.5 - F.col("stockout_tolerance")) / 0.4 * F.col("upside")
-    shortfall = or_zero(F.col("deviation") * normal_loss(F.col("z")))
+    shortfall = or_zero(F.col("deviation") * normal_loss("z"))
     holding = F.col("target_stock") * costs.holding
     by_cost = Window.partitionBy(*PAIR).orderBy("total_cost", "stockout_tolerance")
     return (
@@ -86,7 +86,7 @@ def choose_within_capacity(options: DataFrame, capacity: DataFrame) -> DataFrame
     """
     options = checkpoint(_distinct_sizes(options))
     sites = options.groupBy("site_id").agg(
-        total("spaces", F.col("saving").isNull()).alias("least_spaces"),
+        total_where("spaces", "saving IS NULL").alias("least_spaces"),
         F.max("span").alias("widest_span"),
     )
     sites = measured(sites.join(capacity, "site_id", "left"))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from supplyloom.operators import bom, bom_graph, materials, orders
 from supplyloom.operators.bom import ClassComponents
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
 def bom_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The size of each product's bill of materials. Also stores the overall ``bom_totals``."""
+    """The size of each product's bill of materials.
+
+    One row per parent, over all sites and one level deep. More component rows than components means
+    that some are listed at several sites or twice. Also stores the overall ``bom_totals``.
+    """
     bills = Bronze(spark, input_dir).bom_master
     stored = Output(spark, output_dir).write_all(
         bom_profile=bom.sizes(bills), bom_totals=bom.overall_size(bills)
@@ -18,19 +22,33 @@ def bom_profile(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return stored["bom_profile"]
 
 
+def component_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How widely each component is used, and from how many suppliers it comes.
+
+    One row per component, over the bills that list it directly. A critical part with many parents
+    and one supplier is where a missed delivery stops the most lines.
+    """
+    return bom.usage(Bronze(spark, input_dir).bom_master)
+
+
 def fix_bom_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the site from bill ids, and show which ids then collide.
 
-    Stores the corrected ``bom_master``, which also keeps each row's old id.
+    Only ids of five dash-separated pieces change: they lose the fourth. Stores the corrected
+    ``bom_master``, which also keeps each row's old id.
     """
-    renamed = bom.drop_site_from_ids(Bronze(spark, input_dir).bom_master)
+    renamed = bom.drop_site_from_ids(Bronze(spark, input_dir).whole("bom_master"))
     return bom.id_collisions(Output(spark, output_dir).table("bom_master").rewrite(renamed))
 
 
 def fix_bom_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Shorten bill names to vehicle code and component. Stores the corrected ``bom_master``."""
+    """Shorten bill names to vehicle code and component.
+
+    The phrase for the assembly process goes, and a leading vehicle name becomes the first three
+    characters of its product id. Names match literally. Stores the corrected ``bom_master``.
+    """
     bronze = Bronze(spark, input_dir)
-    shortened = bom.shorten_names(bronze.bom_master, bronze.item_master)
+    shortened = bom.shorten_names(bronze.whole("bom_master"), bronze.item_master)
     corrected = Output(spark, output_dir).table("bom_master").rewrite(shortened)
     return corrected.select("bom_id", "bom_name", "changed")
 
@@ -44,11 +62,12 @@ def extend_bom(
 ) -> DataFrame:
     """Append each vehicle class's standard components to the stored ``bom_master``.
 
+    They go to the site of the product's lowest bill id, numbered on from the highest id there is.
     The first run takes over the bills of the input. Components already listed are not added, so a
     second run adds nothing. Returns all rows, with the new ones marked as ``added``.
     """
     bronze, table = Bronze(spark, input_dir), Output(spark, output_dir).table("bom_master")
-    bills = table.read() if table.exists() else table.replace(bronze.bom_master)
+    bills = table.read() if table.exists() else table.replace(bronze.whole("bom_master"))
     new_rows = bom.missing_class_components(bills, bronze.item_master, components)
     table.append(new_rows)
     shown = ["bom_id", "product_id", "site_id", "component_product_id", "component_quantity_per"]
@@ -61,7 +80,9 @@ def multi_level_bom(
 ) -> DataFrame:
     """The bought components in each finished product, through all levels of assemblies.
 
-    Products that contain a loop have no finite bill; they are stored in ``bom_roots_with_loops``.
+    One row per site, top-level product and bought component, with the quantity in one unit, the
+    number of routes to it and the length of the longest. Products that contain a loop have no
+    finite bill; they are stored in ``bom_roots_with_loops``.
     """
     flat = bom_graph.flatten(Bronze(spark, input_dir).bom_master)
     stored = Output(spark, output_dir).write_all(
@@ -71,18 +92,32 @@ def multi_level_bom(
 
 
 def bom_levels_and_loops(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every item's planning level in each site's bills, and the items that contain themselves."""
+    """Every item's planning level in each site's bills, and the items that contain themselves.
+
+    One row per site and item. ``low_level_code`` is its greatest depth below any product, so
+    planning level by level meets all demand for an item before the item itself. On a loop and below
+    one it is null.
+    """
     return bom_graph.levels_and_loops(Bronze(spark, input_dir).bom_master)
 
 
 def bom_cost_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The material cost of every product and assembly per site, from mean purchase prices."""
-    bronze = Bronze(spark, input_dir)
-    return bom_graph.roll_up_costs(bronze.bom_master, materials.average_prices(bronze.po_item))
+    """The material cost of every product and assembly per site, from mean purchase prices.
+
+    A bought component costs its quantity-weighted mean price over all direct purchases. One never
+    bought costs 0 and clears ``fully_priced`` on everything above it. Above a loop there is no
+    cost.
+    """
+    bills, po_items = Bronze(spark, input_dir).tables("bom_master", "po_item")
+    return bom_graph.roll_up_costs(bills, materials.average_prices(po_items))
 
 
 def critical_supplier_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many products, sites and ordered vehicles depend on each supplier's critical parts."""
-    bronze = Bronze(spark, input_dir)
-    lines = orders.with_header(bronze.order_item, bronze.order_header, "location_id")
-    return bom_graph.supplier_exposure(bom_graph.supplier_dependencies(bronze.bom_master), lines)
+    """How many products, sites and ordered vehicles depend on each supplier's critical parts.
+
+    One row per supplier. A product or assembly at a site depends on it if a critical part of theirs
+    is anywhere below, and counts once however many routes lead there.
+    """
+    items, headers, bills = Bronze(spark, input_dir).tables(*ORDERS, "bom_master")
+    lines = orders.with_header(items, headers, "location_id")
+    return bom_graph.supplier_exposure(bom_graph.supplier_dependencies(bills), lines)

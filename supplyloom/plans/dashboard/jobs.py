@@ -1,37 +1,47 @@
-"""Statistics, frequency tables, chart series and exports of a chosen table."""
+"""Statistics, frequency tables, chart series and exports of a chosen table.
+
+``table`` may be any table in the input folder: a bronze one, a job's result or an imported file.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyloom.functions.columns import columns_of_type
+from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.operators import profiling
-from supplyloom.operators.joins import stack
+from supplyloom.operators.joins import stack_named
+from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import SCHEMAS
 from supplyloom.sources.tables import Output
 
 
 def describe_numeric(spark: SparkSession, input_dir: str, *, table: str = "po_item") -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric column of a table."""
-    return profiling.describe_numeric(Bronze(spark, input_dir).table(table))
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column of a table.
+
+    Nulls are left out. The deviation is that of a sample, and quartiles are interpolated between
+    neighbouring values.
+    """
+    return profiling.describe_numeric(Bronze(spark, input_dir).unchecked(table))
 
 
 def value_counts(spark: SparkSession, input_dir: str, *, table: str = "shipment_item") -> DataFrame:
-    """A ranked frequency table for every text column of a table."""
-    return profiling.value_counts(Bronze(spark, input_dir).table(table))
+    """A ranked frequency table for every text column of a table.
+
+    One row per column and non-null value, ids included. Equally frequent values share a rank.
+    """
+    return profiling.value_counts(Bronze(spark, input_dir).unchecked(table))
 
 
 def date_coverage(
     spark: SparkSession, input_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)
 ) -> DataFrame:
     """The period that every date column covers, to see at a glance which extract is stale."""
-    bronze = Bronze(spark, input_dir)
-    return stack(
-        profiling.date_ranges(bronze.table(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in tables
-        if columns_of_type(bronze.table(name), *profiling.TIME_TYPES)
+    return stack_named(
+        (name, profiling.date_ranges(rows))
+        for name, rows in zip(tables, Bronze(spark, input_dir).tables(*tables))
+        if columns_of_type(rows, *profiling.TIME_TYPES)
     )
 
 
@@ -43,8 +53,12 @@ def stacked_series(
     x: str = "payment_period",
     series: Sequence[str] = ("base_salary", "overtime_pay", "allowances"),
 ) -> DataFrame:
-    """Numeric columns summed per ``x`` and shaped into segments of grouped or stacked bars."""
-    return profiling.stacked_series(Bronze(spark, input_dir).table(table), x, series)
+    """Numeric columns summed per ``x`` and shaped into segments of grouped or stacked bars.
+
+    One row per ``x`` value and series. Series are stacked in the order given, each from where the
+    one before it ends.
+    """
+    return profiling.stacked_series(Bronze(spark, input_dir).unchecked(table), x, series)
 
 
 def export_aggregate_csv(
@@ -58,8 +72,12 @@ def export_aggregate_csv(
     time: str = "order_date",
     aggregates: Sequence[str] = profiling.AGGREGATES,
 ) -> DataFrame:
-    """Aggregate a value by category and month into the CSV table ``aggregate_export``."""
-    rows = Bronze(spark, input_dir).table(table)
+    """Aggregate a value by category and month into the CSV table ``aggregate_export``.
+
+    Rows without category or date form groups of their own. Unknown or unsuitable columns and
+    aggregates are refused before anything is written. Returns the export as read back.
+    """
+    rows = Bronze(spark, input_dir).unchecked(table)
     summary = profiling.aggregate_by_month(rows, category, value, time, aggregates)
     return Output(spark, output_dir).table("aggregate_export", file_format="csv").replace(summary)
 
@@ -67,5 +85,31 @@ def export_aggregate_csv(
 def coerce_date_columns(
     *, rows: DataFrame, words: Sequence[str] = profiling.DATE_WORDS
 ) -> DataFrame:
-    """Turn text columns into timestamps where their name says date; other text becomes null."""
+    """Turn text columns into timestamps where their name says date; other text becomes null.
+
+    Columns are chosen by name alone. Dates are written year first, with dashes, slashes, dots or in
+    Japanese.
+    """
     return profiling.coerce_dates(rows, words)
+
+
+def infer_column_types(
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    rows: DataFrame,
+    table: str = "typed_rows",
+) -> DataFrame:
+    """Give the text columns of an imported table the types that their values have.
+
+    A column becomes a number, date or timestamp only if every value in it is one, so nothing is
+    lost. Stores the typed rows as ``table``, ready for the other jobs here, and returns one row
+    per text column with the type it got.
+    """
+    types = checkpoint(profiling.narrowest_types(rows))
+    typed = {
+        name: F.col(quoted(name)).cast(kind)
+        for name, kind in types.select("column_name", "inferred_type").collect()
+    }
+    Output(spark, output_dir).write(table, rows.withColumns(typed))
+    return types

@@ -1,4 +1,9 @@
-"""Profit reports and transport cost analyses."""
+"""Profit reports and transport cost analyses.
+
+Revenue is quantity × the price valid on the line's pricing date, plus tax, because costs are
+recorded with tax. Cost of goods is direct materials, factory pay and transport; selling and
+administrative cost (``sga``) is indirect materials and all other pay.
+"""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -10,7 +15,7 @@ from supplyloom.functions.amounts import TAX_RATE
 from supplyloom.operators import facts, finance, pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import SALES, Bronze
 from supplyloom.sources.tables import Output
 
 
@@ -23,11 +28,11 @@ def cost_profit_report(
 ) -> DataFrame:
     """The main report: revenue, five cost blocks and profit over all dates, with their shares.
 
+    Ten rows. Every item is set against revenue, and each cost block also against total cost.
     Stores ``cost_profit_report``, and in ``skipped_order_lines`` how many lines are missing from
     revenue for want of a header or a price.
     """
-    bronze = Bronze(spark, input_dir)
-    totals = checkpoint(side_by_side([], _sales(bronze), *_costs(bronze)))
+    totals = checkpoint(side_by_side([], *_totals(Bronze(spark, input_dir))))
     stored = Output(spark, output_dir).write_all(
         cost_profit_report=finance.report_lines(finance.with_profit(totals, tax_rate)),
         skipped_order_lines=facts.skipped_lines(totals),
@@ -38,17 +43,24 @@ def cost_profit_report(
 def cost_profit_by_year(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """The items of the main report for each year, to show how the cost structure moves."""
+    """The items of the main report for each year, to show how the cost structure moves.
+
+    Undated sales and costs belong to no year, so the years may add up to less than the main report.
+    """
     year = F.substring("year_month", 1, 4).try_cast("int")
     months = _monthly_totals(Bronze(spark, input_dir)).withColumn("year", year)
-    years = side_by_side(["year"], months.dropna(subset="year").drop("year_month"))
+    years = side_by_side(["year"], months.dropna(subset="year"))
     return finance.report_lines(finance.with_profit(years, tax_rate), ["year"])
 
 
 def monthly_profit_and_loss(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """Profit and loss per month, with factory pay and transport counted as cost of goods."""
+    """Profit and loss per month, with factory pay and transport counted as cost of goods.
+
+    Sales and purchases count in the month of their order, pay in its period and transport when it
+    is billed, usually a month after shipping. Undated rows are left out.
+    """
     totals = _monthly_totals(Bronze(spark, input_dir))
     return finance.monthly_statement(finance.with_profit(totals, tax_rate))
 
@@ -56,39 +68,50 @@ def monthly_profit_and_loss(
 def transport_cost_ratios(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """One row that weighs transport and emergency transport against revenue and other costs."""
-    bronze = Bronze(spark, input_dir)
-    totals = side_by_side([], _sales(bronze), *_costs(bronze))
+    """One row that weighs transport and emergency transport against revenue and other costs.
+
+    It covers all dates and tells whether logistics cost is in proportion to the business.
+    """
+    totals = side_by_side([], *_totals(Bronze(spark, input_dir)))
     return finance.transport_ratios(finance.with_profit(totals, tax_rate))
 
 
 def transport_cost_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Transport cost per billing year, with the shares of freight and of emergency transport."""
+    """Transport cost per billing year, with the shares of freight and of emergency transport.
+
+    Insurance, customs and unknown cost types are in the total only, so the shares may stay below 1.
+    """
     return finance.transport_by_year(Bronze(spark, input_dir).transport_cost)
 
 
 def dealer_cost_to_serve(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """Each dealer's revenue against the transport and emergency cost of serving it."""
-    bronze = Bronze(spark, input_dir)
-    sales = _sales(bronze, ["customer_id"])
-    return finance.cost_to_serve(sales, bronze.shipment_item, bronze.transport_cost, tax_rate)
-
+    """Each dealer's revenue against the transport and emergency cost of serving it.
 
-def _sales(bronze: Bronze, keys: Sequence[str] = ()) -> DataFrame:
-    prices = pricing.effective_prices(bronze.price_condition)
-    return facts.sales(bronze.order_item, bronze.order_header, prices, keys)
+    One row per customer with revenue or cost, over all dates. An invoice line belongs to the
+    customer on its shipment; those on unknown shipments belong to nobody.
+    """
+    items, headers, prices, shipments, costs = Bronze(spark, input_dir).tables(
+        *SALES, "shipment_item", "transport_cost"
+    )
+    sales = facts.sales(items, headers, pricing.effective_prices(prices), ["customer_id"])
+    return finance.cost_to_serve(sales, shipments, costs, tax_rate)
 
 
-def _costs(bronze: Bronze, keys: Sequence[str] = ()) -> list[DataFrame]:
+def _totals(bronze: Bronze, keys: Sequence[str] = ()) -> list[DataFrame]:
+    """Sales, purchases, pay and transport per key."""
+    items, headers, prices, po_items, payroll, costs = bronze.tables(
+        *SALES, "po_item", "payroll", "transport_cost"
+    )
     return [
-        facts.purchases(bronze.po_item, keys),
-        facts.pay(bronze.payroll, keys),
-        facts.transport(bronze.transport_cost, keys),
+        facts.sales(items, headers, pricing.effective_prices(prices), keys),
+        facts.purchases(po_items, keys),
+        facts.pay(payroll, keys),
+        facts.transport(costs, keys),
     ]
 
 
 def _monthly_totals(bronze: Bronze) -> DataFrame:
-    month = ["year_month"]
-    return side_by_side(month, facts.priced(_sales(bronze, month)), *_costs(bronze, month))
+    sales, *costs = _totals(bronze, ["year_month"])
+    return side_by_side(["year_month"], facts.priced(sales), *costs)

@@ -1,108 +1,220 @@
-"""The gold tables: one at a time, all in one restartable run, or refreshed month by month."""
+"""The gold tables: one at a time, all in one restartable run, or refreshed month by month.
 
+Revenue is quantity × the price valid on the line's pricing date, plus tax, in the month of the
+order. Lines without header, price or order time bring none. Cost of goods is what was charged for
+direct materials, in the month of the purchase order.
+"""
+
+from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, total, with_tax
-from supplyloom.operators import facts, kpis, orders, pricing
+from supplyloom.functions.dates import in_month
+from supplyloom.functions.products import ELECTRIC, SAFETY_EQUIPPED
+from supplyloom.operators import facts, inventory, kpis, orders, pricing
 from supplyloom.operators.joins import side_by_side, stack
-from supplyloom.plans.gold.tables import CONTROL_COLUMNS, INPUTS, GoldTables, SharedGoldTables
+from supplyloom.plans.gold.tables import GOLD_TABLES, GoldTables, KpiRules, SharedGoldTables
+from supplyloom.plans.inventory.jobs import RUNNING_MONTH
 from supplyloom.runtime import checkpoint, in_parallel
-from supplyloom.sources.bronze import Bronze
-from supplyloom.sources.schemas import conform
-from supplyloom.sources.tables import Delivery, Output
+from supplyloom.sources.bronze import ORDERS, SALES, Bronze
+from supplyloom.sources.schemas import declared_columns
+from supplyloom.sources.tables import Delivery, Output, Table
 
 
 def gross_margin_by_product(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """Monthly revenue per product and the share of it left after direct materials."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).gross_margin_by_product()
+    """Monthly revenue per product and the share of it left after direct materials.
+
+    One row per month and product that was sold or had parts bought for it. The rate is null in a
+    month with purchases but no revenue.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate).build("gross_margin_by_product")
 
 
 def ebitda(spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE) -> DataFrame:
-    """Monthly revenue, gross margin, operating expenses (indirect materials and pay) and EBITDA."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).ebitda()
+    """Monthly revenue, gross margin, operating expenses (indirect materials and pay) and EBITDA.
+
+    One row per month with any sales, purchases or pay. Unlike in ``monthly_profit_and_loss``,
+    factory pay is an operating expense here and transport is left out.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate).build("ebitda")
 
 
 def ebitda_by_product(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """Monthly EBITDA per product, with operating expenses shared out by revenue."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).ebitda_by_product()
+    """Monthly EBITDA per product, with operating expenses shared out by revenue.
+
+    One row per month and product that was sold or had parts bought for it. In a month without
+    revenue nothing can be shared out, so expenses and EBITDA are null.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate).build("ebitda_by_product")
 
 
-def ev_share(spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE) -> DataFrame:
-    """The monthly revenue share of electric vehicles."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).ev_share()
+def ev_share(
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE, electric: str = ELECTRIC
+) -> DataFrame:
+    """The monthly revenue share of electric vehicles.
+
+    ``electric`` is a SQL condition on the item master. Unknown and unclassified products count
+    toward total revenue only.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate, electric=electric).build("ev_share")
 
 
 def ev_share_by_area(
-    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE, electric: str = ELECTRIC
 ) -> DataFrame:
-    """The monthly revenue share of electric vehicles at each location."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).ev_share_by_area()
+    """The monthly revenue share of electric vehicles at each location.
+
+    ``ev_share`` per location that took the order; orders without one form a group of their own.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate, electric=electric).build("ev_share_by_area")
 
 
-def safety_share(spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE) -> DataFrame:
-    """The monthly revenue share of vehicles with advanced safety equipment."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).safety_share()
+def ev_share_by_market(
+    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE, electric: str = ELECTRIC
+) -> DataFrame:
+    """The monthly revenue share of electric vehicles by the dealer's region and country.
+
+    This shows where electric vehicles go, whichever location took the order.
+    """
+    return _gold(spark, input_dir, tax_rate=tax_rate, electric=electric).ev_share(kpis.MARKET)
+
+
+def safety_share(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tax_rate: Decimal = TAX_RATE,
+    safety_equipped: str = SAFETY_EQUIPPED,
+) -> DataFrame:
+    """The monthly revenue share of vehicles with advanced safety equipment.
+
+    ``safety_equipped`` is a SQL condition on the item master. Unknown and unclassified products
+    count toward total revenue only.
+    """
+    gold = _gold(spark, input_dir, tax_rate=tax_rate, safety_equipped=safety_equipped)
+    return gold.build("safety_share")
 
 
 def safety_share_by_area(
-    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tax_rate: Decimal = TAX_RATE,
+    safety_equipped: str = SAFETY_EQUIPPED,
+) -> DataFrame:
+    """The monthly revenue share of vehicles with advanced safety equipment at each location.
+
+    ``safety_share`` per location that took the order; orders without one form a group of their own.
+    """
+    gold = _gold(spark, input_dir, tax_rate=tax_rate, safety_equipped=safety_equipped)
+    return gold.build("safety_share_by_area")
+
+
+def safety_share_by_market(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tax_rate: Decimal = TAX_RATE,
+    safety_equipped: str = SAFETY_EQUIPPED,
+) -> DataFrame:
+    """The monthly revenue share of safety-equipped vehicles by the dealer's region and country.
+
+    This shows where such vehicles go, whichever location took the order.
+    """
+    gold = _gold(spark, input_dir, tax_rate=tax_rate, safety_equipped=safety_equipped)
+    return gold.safety_share(kpis.MARKET)
+
+
+def unit_share_by_market(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    electric: str = ELECTRIC,
+    safety_equipped: str = SAFETY_EQUIPPED,
 ) -> DataFrame:
-    """The monthly revenue share of vehicles with advanced safety equipment at each location."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).safety_share_by_area()
+    """Monthly unit shares of electric and safety-equipped vehicles, by region and country.
+
+    Counting vehicles keeps dear models from dominating, and includes the lines without a price.
+    Unknown customers form a group with null region and country.
+    """
+    tables = Bronze(spark, input_dir).tables(*ORDERS, "item_master", "partner_master")
+    return kpis.unit_share_by_market(*tables, electric, safety_equipped)
 
 
 def inventory_rotation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The days that month-end stock, at list prices, would last at the month's cost of goods."""
-    return GoldTables(Bronze(spark, input_dir)).inventory_rotation()
+    """The days that month-end stock, at list prices, would last at the month's cost of goods.
+
+    One row per counted month. Stock of every status is valued at the default list price of its
+    counting day, else at the highest of any dealer, else at 0. A month is 30 days.
+    """
+    return _gold(spark, input_dir).build("inventory_rotation")
 
 
 def inventory_rotation_by_product(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The monthly stock rotation period of each product."""
-    return GoldTables(Bronze(spark, input_dir)).inventory_rotation_by_product()
+    """The monthly stock rotation period of each product.
+
+    ``inventory_rotation`` per counted product, null where no parts were bought for it that month.
+    """
+    return _gold(spark, input_dir).build("inventory_rotation_by_product")
+
+
+def current_inventory_rotation(
+    spark: SparkSession, input_dir: str, *, month: str = RUNNING_MONTH
+) -> DataFrame:
+    """Each product's stock rotation period in a month that has not been counted yet.
+
+    It takes the newest updates of the stock feed in place of the month-end count, and so previews
+    the rows that ``inventory_rotation_by_product`` will have for that month.
+    """
+    records, prices, po_items, products = Bronze(spark, input_dir).tables(
+        "inventory_record", "price_condition", "po_item", "item_master"
+    )
+    stock = inventory.stock_value(inventory.closing_rows(records, month), prices)
+    bought = facts.purchases(po_items.where(in_month("order_date", month)), kpis.PRODUCT_MONTH)
+    return kpis.inventory_rotation_by_product(stock, bought, products)
 
 
 def on_time_shipping(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The monthly share of each product's order lines shipped in full by the promised time."""
-    return GoldTables(Bronze(spark, input_dir)).on_time_shipping()
+    """The monthly share of each product's order lines shipped in full by the promised time.
 
+    Lines count in the month of their order, so the rate never exceeds 1. Partial shipments add up.
+    A line without a promise, or not shipped yet, is not on time.
+    """
+    return _gold(spark, input_dir).build("on_time_shipping")
 
-def on_time_receiving(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The monthly share of purchase orders received as planned, by supplier, part and product."""
-    return GoldTables(Bronze(spark, input_dir)).on_time_receiving()
 
+def on_time_by_carrier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The monthly shares of shipment lines that left and arrived in time, by carrier and mode.
 
-def emergency_transport_share(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The monthly share of emergency transport in all transport cost."""
-    return GoldTables(Bronze(spark, input_dir)).emergency_transport_share()
+    Unlike ``on_time_shipping`` this counts what was shipped, in the month it left. A gap between
+    the two rates is time lost under way. Lines without departure or promise are left out.
+    """
+    return kpis.on_time_by_carrier(*Bronze(spark, input_dir).tables("order_item", "shipment_item"))
 
 
-def unit_share_by_market(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Monthly unit shares of electric and safety-equipped vehicles, by region and country."""
-    bronze = Bronze(spark, input_dir)
-    return kpis.unit_share_by_market(
-        bronze.order_item, bronze.order_header, bronze.item_master, bronze.partner_master
-    )
+def on_time_receiving(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The monthly share of purchase orders received as planned, by supplier, part and product.
 
+    An order is in time if all its lines for that part and product were received by the expected
+    day; a missing date is not in time. Missing ids form groups of their own.
+    """
+    return _gold(spark, input_dir).build("on_time_receiving")
 
-def ev_share_by_market(
-    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
-) -> DataFrame:
-    """The monthly revenue share of electric vehicles by the dealer's region and country."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).ev_share(kpis.MARKET)
 
+def emergency_transport_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The monthly share of emergency transport in all transport cost.
 
-def safety_share_by_market(
-    spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
-) -> DataFrame:
-    """The monthly revenue share of safety-equipped vehicles by the dealer's region and country."""
-    return GoldTables(Bronze(spark, input_dir), tax_rate).safety_share(kpis.MARKET)
+    One row per billing month. Emergency transport is the cost type 'expedite'; credit notes count.
+    """
+    return _gold(spark, input_dir).build("emergency_transport_share")
 
 
 def build_gold_layer(
@@ -110,30 +222,34 @@ def build_gold_layer(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    tax_rate: Decimal = TAX_RATE,
+    rules: KpiRules = KpiRules(),
 ) -> DataFrame:
     """Store all twelve gold tables and return their monthly row counts and control totals.
 
-    Each table remembers the input files and tax rate it was built from. A run that was stopped
-    therefore resumes with the unfinished tables, and a run on changed input rebuilds them all.
-    ``skipped_order_lines`` counts the lines that are missing from revenue.
+    Each table remembers the input files and rules it was built from, and is skipped while they
+    stay the same. So a stopped run resumes with the unfinished tables, and new payroll rebuilds
+    only the two that use it. ``skipped_order_lines`` counts the lines missing from revenue.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    run = Delivery(f"input {bronze.fingerprint(*INPUTS)}, tax {tax_rate}")
-    in_parallel(spark, bronze.table, INPUTS)
-    gold = SharedGoldTables(bronze, tax_rate)
-    builders = {name: getattr(gold, name) for name in CONTROL_COLUMNS}
-    builders["skipped_order_lines"] = lambda: facts.skipped_lines(gold.sales([]))
-
-    def build(name: str) -> DataFrame:
-        table = output.table(name)
-        return table.read() if table.includes(run) else table.replace(builders[name](), run)
-
-    stored = dict(zip(builders, in_parallel(spark, build, builders)))
-    figures = stack(
-        stored[name].selectExpr(f"'{name}' AS table_name", "year_month", f"{control} AS control")
-        for name, control in CONTROL_COLUMNS.items()
-    )
+    sources = {name for spec in GOLD_TABLES.values() for name in spec.inputs}
+    # Taken before the files are listed, so that a file arriving in between causes a rebuild.
+    fingerprints = bronze.fingerprints(*sources)
+    bronze.tables(*sources)
+    gold = SharedGoldTables(bronze, rules)
+
+    def current(table: Table, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        made_from = Delivery(f"{rules} on {[fingerprints[name] for name in inputs]}")
+        return table.read() if table.includes(made_from) else table.replace(build(), made_from)
+
+    def control_values(name: str) -> DataFrame:
+        spec = GOLD_TABLES[name]
+        table = output.table(name, "year_month" if spec.by_month else None)
+        stored = current(table, spec.inputs, partial(gold.build, name))
+        return stored.selectExpr(f"'{name}' table_name", "year_month", f"{spec.control} control")
+
+    figures = stack(in_parallel(spark, control_values, GOLD_TABLES))
+    skipped = output.table("skipped_order_lines")
+    current(skipped, SALES, lambda: facts.skipped_lines(gold.sales([])))
     return figures.groupBy("table_name", "year_month").agg(
         F.count("*").alias("row_count"), money(total("control")).alias("control_total")
     )
@@ -153,17 +269,23 @@ def refresh_gold_months(
     Earlier lines are not read again: the table keeps unrounded net sales, so adding to it equals a
     full run. A ``delivery_id`` counts once. ``refreshed`` marks the months this delivery rewrote.
     """
-    bronze, keys = Bronze(spark, input_dir), kpis.PRODUCT_MONTH
+    keys, delivery = kpis.PRODUCT_MONTH, Delivery(delivery_id)
 
     def as_stored(*parts: DataFrame) -> DataFrame:
         totals = side_by_side(keys, *(part.select(*keys, "net_sales") for part in parts))
         revenue = money(with_tax("net_sales", tax_rate))
         return totals.withColumns({"revenue": revenue, "written_by": F.lit(delivery_id)})
 
-    lines = conform(new_lines, "order_item")
-    headers = orders.headers_of(lines, orders.dated(bronze.order_header))
-    prices = pricing.effective_prices(bronze.price_condition)
-    sales = facts.priced(facts.sales(lines, headers, prices, keys))
     table = Output(spark, output_dir).table("monthly_product_revenue", partition_by="year_month")
-    stored = table.merge(checkpoint(sales), as_stored, Delivery(delivery_id))
-    return stored.select(*keys, "revenue", (F.col("written_by") == delivery_id).alias("refreshed"))
+    if not table.includes(delivery):
+        headers, prices = Bronze(spark, input_dir).tables("order_header", "price_condition")
+        lines = declared_columns(new_lines, "order_item")
+        headers = orders.headers_of(lines, orders.dated(headers))
+        sales = facts.sales(lines, headers, pricing.effective_prices(prices), keys)
+        table.merge(checkpoint(facts.priced(sales)), as_stored, delivery)
+    refreshed = (F.col("written_by") == delivery_id).alias("refreshed")
+    return table.read().select(*keys, "revenue", refreshed)
+
+
+def _gold(spark: SparkSession, input_dir: str, **rules: object) -> GoldTables:
+    return GoldTables(Bronze(spark, input_dir), KpiRules(**rules))

@@ -1,62 +1,81 @@
 """Which bronze tables and operators make up each of the twelve gold tables."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from decimal import Decimal
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from supplyloom.functions.amounts import TAX_RATE
+from supplyloom.functions.products import ELECTRIC, SAFETY_EQUIPPED
 from supplyloom.operators import facts, inventory, kpis, orders, pricing
 from supplyloom.operators.kpis import MARKET, MONTH, PRODUCT_MONTH
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, SALES, Bronze
 
 AREA = ["location_id"]
 
-# Every gold table, with the column whose monthly sum serves as its control total.
-CONTROL_COLUMNS = {
-    "gross_margin_by_product": "revenue",
-    "inventory_rotation": "inventory_value",
-    "on_time_shipping": "orders_shipped",
-    "on_time_receiving": "receipts_count",
-    "emergency_transport_share": "emergency_transportation_cost_total",
-    "inventory_rotation_by_product": "inventory_value",
-    "ebitda": "ebitda",
-    "ebitda_by_product": "ebitda",
-    "ev_share": "ev_revenue",
-    "ev_share_by_area": "ev_revenue",
-    "safety_share": "safety_equipped_revenue",
-    "safety_share_by_area": "safety_equipped_revenue",
+
+class Spec(NamedTuple):
+    """A gold table's bronze inputs, and the column whose monthly sum is its control total.
+
+    A table that grows with the network, rather than with the product range, is stored ``by_month``.
+    """
+
+    inputs: tuple[str, ...]
+    control: str
+    by_month: bool = False
+
+
+_CLASSIFIED = (*SALES, "item_master")
+_PROFIT = (*SALES, "po_item", "payroll")
+_STOCK = ("inventory_record", "price_condition", "po_item")
+_RECEIPTS = ("po_item", "partner_master", "item_master")
+
+GOLD_TABLES = {
+    "gross_margin_by_product": Spec((*_CLASSIFIED, "po_item"), "revenue"),
+    "ebitda": Spec(_PROFIT, "ebitda"),
+    "ebitda_by_product": Spec((*_PROFIT, "item_master"), "ebitda"),
+    "ev_share": Spec(_CLASSIFIED, "ev_revenue"),
+    "ev_share_by_area": Spec(_CLASSIFIED, "ev_revenue", by_month=True),
+    "safety_share": Spec(_CLASSIFIED, "safety_equipped_revenue"),
+    "safety_share_by_area": Spec(_CLASSIFIED, "safety_equipped_revenue", by_month=True),
+    "inventory_rotation": Spec(_STOCK, "inventory_value"),
+    "inventory_rotation_by_product": Spec((*_STOCK, "item_master"), "inventory_value"),
+    "on_time_shipping": Spec((*ORDERS, "shipment_item", "item_master"), "orders_shipped"),
+    "on_time_receiving": Spec(_RECEIPTS, "receipts_count", by_month=True),
+    "emergency_transport_share": Spec(("transport_cost",), "emergency_transportation_cost_total"),
 }
 
-INPUTS = (
-    "order_header",
-    "order_item",
-    "item_master",
-    "partner_master",
-    "price_condition",
-    "shipment_item",
-    "transport_cost",
-    "inventory_record",
-    "po_item",
-    "payroll",
-)
+
+@dataclass(frozen=True)
+class KpiRules:
+    """The tax added to revenue, and the two product classes as SQL on the item master."""
+
+    tax_rate: Decimal = TAX_RATE
+    electric: str = ELECTRIC
+    safety_equipped: str = SAFETY_EQUIPPED
 
 
+@dataclass
 class GoldTables:
     """One method per gold table, each a lazy plan straight from bronze."""
 
-    def __init__(self, bronze: Bronze, tax_rate: Decimal = TAX_RATE):
-        self.bronze = bronze
-        self.tax_rate = tax_rate
+    bronze: Bronze
+    rules: KpiRules = KpiRules()
+
+    def build(self, name: str) -> DataFrame:
+        """The gold table of that name, once its inputs have passed their schema checks."""
+        self.bronze.tables(*GOLD_TABLES[name].inputs)
+        return getattr(self, name)()
 
     def sales(self, keys: Sequence[str]) -> DataFrame:
-        headers = self.bronze.order_header
+        items, headers, prices = self.bronze.tables(*SALES)
         if set(keys) & set(MARKET):
             headers = orders.with_customer(headers, self.bronze.partner_master, *MARKET)
-        prices = pricing.effective_prices(self.bronze.price_condition)
-        return facts.sales(self.bronze.order_item, headers, prices, keys)
+        return facts.sales(items, headers, pricing.effective_prices(prices), keys)
 
     def purchases(self, keys: Sequence[str]) -> DataFrame:
         return facts.purchases(self.bronze.po_item, keys)
@@ -65,29 +84,29 @@ class GoldTables:
         return facts.pay(self.bronze.payroll, MONTH)
 
     def stock_value(self) -> DataFrame:
-        return inventory.stock_value(self.bronze.inventory_record, self.bronze.price_condition)
+        history = inventory.month_end_rows(self.bronze.inventory_record)
+        return inventory.stock_value(history, self.bronze.price_condition)
 
     def gross_margin_by_product(self) -> DataFrame:
         totals = self.sales(PRODUCT_MONTH), self.purchases(PRODUCT_MONTH)
-        return kpis.gross_margin_by_product(*totals, self.bronze.item_master, self.tax_rate)
+        return kpis.gross_margin_by_product(*totals, self.bronze.item_master, self.rules.tax_rate)
 
     def ebitda(self) -> DataFrame:
-        return kpis.ebitda(self.sales(MONTH), self.purchases(MONTH), self.pay(), self.tax_rate)
+        totals = self.sales(MONTH), self.purchases(MONTH), self.pay()
+        return kpis.ebitda(*totals, self.rules.tax_rate)
 
     def ebitda_by_product(self) -> DataFrame:
         totals = self.sales(PRODUCT_MONTH), self.purchases(PRODUCT_MONTH), self.pay()
-        return kpis.ebitda_by_product(*totals, self.bronze.item_master, self.tax_rate)
+        return kpis.ebitda_by_product(*totals, self.bronze.item_master, self.rules.tax_rate)
 
     def ev_share(self, area: Sequence[str] = ()) -> DataFrame:
-        sales = self.sales([*PRODUCT_MONTH, *area])
-        return kpis.ev_share(sales, self.bronze.item_master, area, self.tax_rate)
+        return self._share(self.rules.electric, kpis.EV_COLUMNS, area)
 
     def ev_share_by_area(self) -> DataFrame:
         return self.ev_share(AREA)
 
     def safety_share(self, area: Sequence[str] = ()) -> DataFrame:
-        sales = self.sales([*PRODUCT_MONTH, *area])
-        return kpis.safety_share(sales, self.bronze.item_master, area, self.tax_rate)
+        return self._share(self.rules.safety_equipped, kpis.SAFETY_COLUMNS, area)
 
     def safety_share_by_area(self) -> DataFrame:
         return self.safety_share(AREA)
@@ -100,29 +119,29 @@ class GoldTables:
         return kpis.inventory_rotation_by_product(*totals, self.bronze.item_master)
 
     def on_time_shipping(self) -> DataFrame:
-        bronze = self.bronze
-        return kpis.on_time_shipping(
-            bronze.order_item, bronze.order_header, bronze.shipment_item, bronze.item_master
-        )
+        return kpis.on_time_shipping(*self.bronze.tables(*ORDERS, "shipment_item", "item_master"))
 
     def on_time_receiving(self) -> DataFrame:
-        bronze = self.bronze
-        return kpis.on_time_receiving(bronze.po_item, bronze.partner_master, bronze.item_master)
+        return kpis.on_time_receiving(*self.bronze.tables(*_RECEIPTS))
 
     def emergency_transport_share(self) -> DataFrame:
         return kpis.emergency_transport_share(self.bronze.transport_cost)
 
+    def _share(self, condition: str, columns: tuple[str, str], area: Sequence[str]) -> DataFrame:
+        sales = self.sales([*PRODUCT_MONTH, *area])
+        chosen = self.bronze.item_master.where(condition)
+        return kpis.revenue_share(sales, chosen, columns, area, self.rules.tax_rate)
+
 
+@dataclass
 class SharedGoldTables(GoldTables):
     """For building many tables at once: each source is totalled once, at the finest grain needed.
 
     A total is computed when the first table asks for it, so a resumed run skips unneeded ones.
     """
 
-    def __init__(self, bronze: Bronze, tax_rate: Decimal = TAX_RATE):
-        super().__init__(bronze, tax_rate)
-        self._locks: dict[str, Lock] = {}
-        self._totals: dict[str, DataFrame] = {}
+    _locks: dict = field(default_factory=dict, init=False)
+    _totals: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     def sales(self, keys: Sequence[str]) -> DataFrame:
         return self._once(super().sales, [*PRODUCT_MONTH, *AREA])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.dates import year_month
 from supplyloom.operators import assembly, cleaning, forecasts, profiling
-from supplyloom.operators.joins import side_by_side, stack
+from supplyloom.operators.joins import side_by_side, stack, stack_named
 from supplyloom.runtime import checkpoint, in_parallel
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
-from supplyloom.sources.schemas import SCHEMAS, conform, schema_of
+from supplyloom.sources.schemas import SCHEMAS, declared_columns, schema_of
 from supplyloom.sources.tables import Delivery, Output
 
 ALL_TABLES = tuple(SCHEMAS)
@@ -27,9 +27,10 @@ def ingest_bronze_csv(
 ) -> DataFrame:
     """Load the new CSV files under ``<input_dir>/<table>/`` into typed bronze tables, unaltered.
 
-    No file is loaded twice. Rows with an unparsable value go to ``<table>_rejected``; a file that
-    lacks a declared column stops the load of its table. Returns control totals for every column,
-    to reconcile with the sender's.
+    Columns are matched by name, empty fields are null and undeclared ones are kept as JSON in
+    ``other_fields``. No file is loaded twice. Rows with an unparsable value go to
+    ``<table>_rejected``; a file that lacks a declared column stops the load of its table. Returns
+    control totals for every declared column, to reconcile with the sender's.
     """
     output = Output(spark, output_dir)
 
@@ -38,7 +39,7 @@ def ingest_bronze_csv(
         inbox = Inbox(f"{input_dir}/{name}", schema_of(name), table)
         inbox.load(table.append)
         rejected = inbox.rejects.read().agg(F.count("*")).scalar()
-        totals = profiling.control_totals(conform(table.read(), name))
+        totals = profiling.control_totals(declared_columns(table.read(), name))
         return totals.withColumns({"table_name": F.lit(name), "rejected_rows": rejected})
 
     return stack(in_parallel(spark, load, tables)).select(
@@ -86,7 +87,7 @@ def load_csv_folder(
     stored = Output(spark, output_dir).write_all(
         csv_rows=csv_files.read_text(spark, inspection), unreadable_files=inspection.report(spark)
     )
-    return stored["csv_rows"].drop("source_file", "malformed")
+    return stored["csv_rows"].drop(*csv_files.ADDED_COLUMNS)
 
 
 def assemble_bronze(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def assemble_bronze(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         inventory_record=stock,
         partner_master=assembly.with_locations(part("trading_partner"), part("location_master")),
     )
-    names = stack(rows.select(F.lit(name).alias("table_name")) for name, rows in stored.items())
+    names = stack_named((name, rows.select()) for name, rows in stored.items())
     return names.groupBy("table_name").agg(F.count("*").alias("row_count"))
 
 
@@ -115,15 +116,17 @@ def build_silver_layer(
 ) -> DataFrame:
     """Store a cleaned copy of each bronze table, facts partitioned by month; a rerun replaces it.
 
-    All inputs are checked against their schemas before anything is written. Returns for each
-    table the rows read, altered and written, and the null cells stored.
+    Text loses its outer spaces and is null if empty, open validity ends on 9999-12-31, Japanese
+    market labels are translated and resent order headers go. All inputs are checked against their
+    schemas before anything is written. Returns for each table the rows read, altered and written,
+    and the null cells stored.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    in_parallel(spark, bronze.table, tables)
+    bronze.tables(*tables)
 
     def build(name: str) -> DataFrame:
         raw = bronze.table(name)
-        silver = cleaning.to_silver(raw, name)
+        silver = cleaning.to_silver(bronze.whole(name), name)
         partition_by = "year_month" if "year_month" in silver.columns else None
         stored = output.table(name, partition_by).replace(silver).selectExpr(*raw.columns)
         counts = stack([cleaning.count_changes(raw), cleaning.count_nulls(stored)])

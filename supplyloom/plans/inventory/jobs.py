@@ -1,4 +1,8 @@
-"""Whether stock covers demand, and deriving, estimating and closing stock figures."""
+"""Whether stock covers demand, and deriving, estimating and closing stock figures.
+
+Demand is the ordered quantity per product, the location that took the order and the order's month.
+Month-end stock is counted; current stock is each pair's newest update in the feed.
+"""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.dates import previous_month
 from supplyloom.operators import inventory, orders, profiling
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 RUNNING_MONTH = "2025-12"
@@ -24,9 +28,10 @@ def inventory_sufficiency_validation(
 ) -> DataFrame:
     """For every product, location and month, whether month-end stock covered the month's orders.
 
-    Stock of every status counts unless ``statuses`` names some. Also stores a verdict in
-    ``inventory_sufficiency_summary``, and the months that were short or never counted in
-    ``inventory_sufficiency_violations``.
+    Each is 'sufficient', 'insufficient' by its ``shortage``, 'no_inventory_data' if it was never
+    counted, or 'zero_demand' if its lines cancel out. Stock of every status counts unless
+    ``statuses`` names some. Also stores a verdict in ``inventory_sufficiency_summary``, and the
+    months that were short or never counted in ``inventory_sufficiency_violations``.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
     cover = output.write("inventory_sufficiency", _monthly_cover(bronze, statuses))
@@ -39,7 +44,11 @@ def inventory_sufficiency_validation(
 
 
 def sufficiency_by_pair(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How often stock covered demand, for each product and location."""
+    """How often stock covered demand, for each product and location.
+
+    Only months with demand count, and one without a stock count is not covered. Pairs with a low
+    rate are short as a rule rather than by accident.
+    """
     return inventory.cover_by_pair(_monthly_cover(Bronze(spark, input_dir)))
 
 
@@ -52,7 +61,9 @@ def stock_turnover_days(
 ) -> DataFrame:
     """The days of demand that month-end stock covers, against a target range.
 
-    Also stores their mean and extremes in ``stock_turnover_summary``.
+    One row per product, location and month with positive demand and a count: 30 × stock / demand,
+    'below', 'within' or 'above' the ``target``, whose ends are within. Also stores their mean and
+    extremes in ``stock_turnover_summary``.
     """
     output, cover = Output(spark, output_dir), _monthly_cover(Bronze(spark, input_dir))
     turnover = output.write("stock_turnover_days", inventory.turnover_days(cover, target))
@@ -69,11 +80,13 @@ def current_inventory_validation(
 ) -> DataFrame:
     """Whether current stock covers the orders of the running month, per product and location.
 
-    Also stores ``current_cover_totals`` and statistics of all stock in ``current_stock_summary``.
+    One row per pair ordered that month. A pair that the feed doesn't know is short of its whole
+    demand. Also stores ``current_cover_totals`` and statistics of all stock in
+    ``current_stock_summary``.
     """
-    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    stock = checkpoint(inventory.current_stock(bronze.inventory_record))
-    demand = orders.demand_in_month(bronze.order_item, bronze.order_header, month)
+    items, headers, records = Bronze(spark, input_dir).tables(*ORDERS, "inventory_record")
+    output, stock = Output(spark, output_dir), checkpoint(inventory.current_stock(records))
+    demand = orders.demand_in_month(items, headers, month)
     cover = output.write("current_cover", inventory.current_cover(demand, stock))
     output.write_all(
         current_cover_totals=inventory.current_cover_totals(cover),
@@ -89,12 +102,18 @@ def current_stock_estimate(
     *,
     month: str = RUNNING_MONTH,
 ) -> DataFrame:
-    """Replace ``current_stock_estimate``, from this month's orders and last month's count."""
-    bronze = Bronze(spark, input_dir)
-    demand = orders.demand_in_month(bronze.order_item, bronze.order_header, month)
-    counted = inventory.month_end_stock(bronze.inventory_record)
+    """Replace ``current_stock_estimate``, from this month's orders and last month's count.
+
+    For sites without a live feed: a pair with demand is taken to hold one month's supply, any other
+    what it held at the last count. ``basis`` tells which. Pairs with neither get no row.
+    """
+    items, headers, records, products = Bronze(spark, input_dir).tables(
+        *ORDERS, "inventory_record", "item_master"
+    )
+    demand = orders.demand_in_month(items, headers, month)
+    counted = inventory.month_end_stock(records)
     previous = counted.where(F.col("year_month") == previous_month(month))
-    estimate = inventory.estimate_current(demand, previous, bronze.item_master)
+    estimate = inventory.estimate_current(demand, previous, products)
     return Output(spark, output_dir).write("current_stock_estimate", estimate)
 
 
@@ -108,9 +127,14 @@ def stock_roll_forward(
     idle_opening: Decimal = Decimal(15),
     idle_decay: Decimal = Decimal(2),
 ) -> DataFrame:
-    """Store a ``derived_stock_history``: month-end stock if every site kept one month's supply."""
-    bronze = Bronze(spark, input_dir)
-    demand = orders.monthly_demand(bronze.order_item, bronze.order_header)
+    """Store a ``derived_stock_history``: month-end stock if every site kept one month's supply.
+
+    Every pair that was ever ordered gets every month of the range. Stock falls by the month's
+    demand but is refilled to at least that demand. In a month without demand it falls by
+    ``idle_decay``, not below 0. A pair without demand in the first month starts at
+    ``idle_opening``.
+    """
+    demand = orders.monthly_demand(*Bronze(spark, input_dir).tables(*ORDERS))
     months = inventory.fill_months(demand, first_month, last_month)
     history = inventory.roll_forward(months, idle_opening, idle_decay)
     return Output(spark, output_dir).write("derived_stock_history", history)
@@ -125,8 +149,9 @@ def close_inventory_month(
 ) -> DataFrame:
     """Month-end close: freeze current stock into the ``stock_history`` and return all of it.
 
-    The first run takes over the month-end rows of the input. After that only the closed month's
-    partition is rewritten, so closing a month again changes nothing.
+    Each pair's last update up to the month's end becomes its count for that month. The first run
+    takes over the month-end rows of the input. After that only the closed month's partition is
+    rewritten, so closing a month again changes nothing.
     """
     records = Bronze(spark, input_dir).inventory_record
     closing = inventory.closing_rows(records, month)
@@ -134,10 +159,11 @@ def close_inventory_month(
     if not history.exists():
         # Folder names cannot tell an empty month from a null one, so year_month stays in the rows.
         history.replace(inventory.month_end_rows(records).withColumn("month", F.col("year_month")))
-    return history.replace_partition(month, closing).drop("month")
+    history.replace_partition(month, closing)
+    return history.read().drop("month")
 
 
 def _monthly_cover(bronze: Bronze, statuses: Sequence[str] | None = None) -> DataFrame:
-    demand = orders.monthly_demand(bronze.order_item, bronze.order_header)
-    counted = inventory.month_end_stock(bronze.inventory_record, statuses)
-    return inventory.monthly_cover(demand, counted)
+    items, headers, records = bronze.tables(*ORDERS, "inventory_record")
+    counted = inventory.month_end_stock(records, statuses)
+    return inventory.monthly_cover(orders.monthly_demand(items, headers), counted)

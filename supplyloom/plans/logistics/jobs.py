@@ -7,7 +7,7 @@ from supplyloom.functions.amounts import total
 from supplyloom.operators import fulfilment, profiling, shipping
 from supplyloom.operators.shipping import Tariff
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
@@ -16,11 +16,11 @@ def order_shipment_validation(
 ) -> DataFrame:
     """Check that shipments agree with orders in coverage, quantities and dates, with a verdict.
 
-    Also stores every failed unit in ``order_shipment_violations`` and the sizes of the inputs in
-    ``order_shipment_record_counts``.
+    One row per check and one 'overall': every order has a shipment, quantities agree per line and
+    per product, and no shipment is dated before its order. Also stores every failed unit in
+    ``order_shipment_violations`` and the sizes of the inputs in ``order_shipment_record_counts``.
     """
-    bronze = Bronze(spark, input_dir)
-    documents = bronze.order_item, bronze.order_header, bronze.shipment_item
+    documents = Bronze(spark, input_dir).tables(*ORDERS, "shipment_item")
     audit = fulfilment.reconcile(*documents)
     stored = Output(spark, output_dir).write_all(
         order_shipment_validation=audit.summary,
@@ -31,37 +31,51 @@ def order_shipment_validation(
 
 
 def line_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Order lines that were shipped short, in excess or not at all."""
-    bronze, keys = Bronze(spark, input_dir), fulfilment.PRODUCT_LINE
-    quantities = fulfilment.compare_quantities(bronze.order_item, bronze.shipment_item, keys)
+    """Order lines that were shipped short, in excess or not at all.
+
+    One row per order, line and product, with ``difference`` as shipped less ordered. Repeated rows
+    add up on both sides; shipments of lines never ordered are not listed.
+    """
+    items, shipments = Bronze(spark, input_dir).tables("order_item", "shipment_item")
+    quantities = fulfilment.compare_quantities(items, shipments, fulfilment.PRODUCT_LINE)
     return fulfilment.mismatches(quantities)
 
 
 def product_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Products that an order got too few or too many of, on whichever lines they were booked."""
-    bronze = Bronze(spark, input_dir)
-    documents = bronze.order_item, bronze.order_header, bronze.shipment_item
+    """Products that an order got too few or too many of, on whichever lines they were booked.
+
+    A line mismatch that is missing here is a booking error only: the customer got what it ordered.
+    Orders without a header are left out.
+    """
+    documents = Bronze(spark, input_dir).tables(*ORDERS, "shipment_item")
     return fulfilment.mismatches(fulfilment.product_quantities(*documents))
 
 
 def orders_without_shipment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The backlog: orders of which nothing has been shipped."""
-    bronze, shown = Bronze(spark, input_dir), ["order_timestamp", "location_id", "customer_id"]
-    covered = fulfilment.coverage(bronze.order_header, bronze.shipment_item, *shown)
+    """The backlog: orders of which nothing has been shipped.
+
+    Each order is listed once, with its time, location and customer.
+    """
+    documents = Bronze(spark, input_dir).tables("order_header", "shipment_item")
+    covered = fulfilment.coverage(*documents, "order_timestamp", "location_id", "customer_id")
     return covered.where(~F.col("has_shipment")).drop("has_shipment")
 
 
 def shipments_before_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Shipments dated before an order that they carry, with both times."""
-    bronze = Bronze(spark, input_dir)
-    timed = fulfilment.shipment_times(bronze.order_header, bronze.shipment_item)
-    return timed.where("too_early").drop("too_early")
+    """Shipments dated before an order that they carry, with both times.
+
+    One of the two dates must be wrong. A shipment is judged by the earliest time on its lines.
+    """
+    headers, shipments = Bronze(spark, input_dir).tables("order_header", "shipment_item")
+    return fulfilment.shipment_times(headers, shipments).where("too_early").drop("too_early")
 
 
 def split_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The orders that were delivered in more than one shipment."""
-    bronze = Bronze(spark, input_dir)
-    return fulfilment.split_orders(bronze.order_item, bronze.shipment_item)
+    """The orders that were delivered in more than one shipment.
+
+    Each comes with its numbers of lines and shipments and its first and last departure.
+    """
+    return fulfilment.split_orders(*Bronze(spark, input_dir).tables("order_item", "shipment_item"))
 
 
 def delivery_status_audit(
@@ -69,10 +83,12 @@ def delivery_status_audit(
 ) -> DataFrame:
     """Shipment lines whose keyed-in status contradicts their arrival and promised times.
 
-    Also stores the counts of checked, failed and uncheckable lines in ``delivery_status_summary``.
+    A line is 'in_transit' until it arrives, and then 'delayed' or 'delivered' by the earliest
+    promise on its order line. Arrived lines without a promise cannot be checked. Also stores the
+    counts of checked, failed and uncheckable lines in ``delivery_status_summary``.
     """
-    bronze = Bronze(spark, input_dir)
-    audit = fulfilment.audit_statuses(bronze.order_item, bronze.shipment_item)
+    items, shipments = Bronze(spark, input_dir).tables("order_item", "shipment_item")
+    audit = fulfilment.audit_statuses(items, shipments)
     stored = Output(spark, output_dir).write_all(
         delivery_status_audit=audit.violations, delivery_status_summary=audit.summary
     )
@@ -80,16 +96,24 @@ def delivery_status_audit(
 
 
 def freight_invoice_match(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Carriers' invoices against shipments: unknown, unbilled, billed twice or expedited idly."""
-    bronze = Bronze(spark, input_dir)
-    return shipping.match_invoices(bronze.transport_cost, bronze.shipment_item)
+    """Carriers' invoices against shipments: unknown, unbilled, billed twice or expedited idly.
+
+    One row per shipment known to either side, with the first ``finding`` that applies or 'ok'. A
+    resent invoice line counts once; freight billed again under a new id is 'billed_twice'.
+    """
+    costs, shipments = Bronze(spark, input_dir).tables("transport_cost", "shipment_item")
+    return shipping.match_invoices(costs, shipments)
 
 
 def approx_delivery_lead_times(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typical and worst hours from order to arrival per carrier and mode, from sketches."""
-    bronze, by = Bronze(spark, input_dir), ["carrier_name", "transportation_mode"]
+    """Typical and worst hours from order to arrival per carrier and mode, from sketches.
+
+    The median and the 90th and 99th percentile are each one of the observed values, at most half a
+    percent of the lines away from the exact rank. Lines arriving before their order are left out.
+    """
+    by = ["carrier_name", "transportation_mode"]
     quantiles = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-    lines = shipping.lead_times(bronze.shipment_item, bronze.order_header)
+    lines = shipping.lead_times(*Bronze(spark, input_dir).tables("shipment_item", "order_header"))
     spread = profiling.approximate_quantiles(lines, by, "lead_hours", quantiles)
     return spread.select(*by, F.col("value_count").alias("line_count"), *quantiles)
 
@@ -99,8 +123,10 @@ def transport_charges(
 ) -> DataFrame:
     """Price every shipment by the tariff into numbered freight and emergency cost lines.
 
-    Stores them as CSV in ``transport_charges``, their counts and sums per cost type and per year
-    in ``transport_charge_totals``, and the shipments it cannot price in ``skipped_shipments``.
+    Freight is the mode's base fare plus a rate per vehicle, and a delayed shipment pays a surcharge
+    on it. Lines are billed at the end of the next month and numbered without gaps in each year.
+    Stores them as CSV in ``transport_charges``, their counts and sums per cost type and per year in
+    ``transport_charge_totals``, and the shipments it cannot price in ``skipped_shipments``.
     """
     output = Output(spark, output_dir)
     quotes = checkpoint(shipping.quote_freight(Bronze(spark, input_dir).shipment_item, tariff))
@@ -125,8 +151,9 @@ def shipments_from_orders(
 ) -> DataFrame:
     """Split order lines over the deliveries of a ``plan`` into numbered partial shipments.
 
-    Stores ``planned_shipment_header`` and ``planned_shipment_line``. The plan's columns are
-    described at ``shipping.split_into_deliveries``.
+    Each delivery takes an equal whole number of a line and the last takes the rest. Stores
+    ``planned_shipment_header`` and ``planned_shipment_line``. The plan's columns are described at
+    ``shipping.split_into_deliveries``.
     """
     output = Output(spark, output_dir)
     parts = checkpoint(shipping.split_into_deliveries(Bronze(spark, input_dir).order_item, plan))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyloom.sources.csv_files import with_byte_order_mark
 from supplyloom.sources.tables import FORMAT_OPTIONS, Table
 
 
@@ -13,11 +14,17 @@ def show_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
 def export_table(
     spark: SparkSession, *, table_dir: str, target_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Copy a stored table into a new folder as plain Parquet or header CSV, for other tools."""
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"cannot write {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
-    rows = Table(spark, table_dir).read()
-    rows.write.save(target_dir, file_format, **FORMAT_OPTIONS[file_format])
+    """Copy a stored table into a new folder as plain Parquet or header CSV, for other tools.
+
+    The format 'csv-bom' starts each file with a byte-order mark, without which spreadsheet
+    programs garble Japanese text.
+    """
+    if file_format not in (*FORMAT_OPTIONS, "csv-bom"):
+        raise ValueError(f"cannot write {file_format!r}; choose from parquet, csv, csv-bom")
+    rows = written = Table(spark, table_dir).read()
+    if file_format == "csv-bom":
+        written, file_format = with_byte_order_mark(rows), "csv"
+    written.write.save(target_dir, file_format, **FORMAT_OPTIONS[file_format])
     return rows
 
 

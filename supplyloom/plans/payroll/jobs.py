@@ -1,10 +1,12 @@
-"""Recomputing pay slips and totalling labour cost."""
+"""Recomputing and checking pay slips and totalling labour cost."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyloom.operators import orders, payroll
 from supplyloom.operators.payroll import PayRates
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
@@ -15,18 +17,48 @@ def payroll_run(
     *,
     rates: PayRates = PayRates(),
 ) -> DataFrame:
-    """Store ``pay_slips`` with factory overtime from the site's orders, deductions and net pay."""
-    bronze = Bronze(spark, input_dir)
-    volume = orders.location_month_volume(bronze.order_item, bronze.order_header)
-    slips = payroll.recompute_slips(bronze.payroll, volume, rates)
+    """Store ``pay_slips`` with factory overtime from the site's orders, deductions and net pay.
+
+    One row per slip. A factory worker's overtime follows the orders and units that their site, the
+    second piece of the employee id, took that month; others keep theirs. Each deduction is cut to
+    whole yen by itself.
+    """
+    items, headers, stated = Bronze(spark, input_dir).tables(*ORDERS, "payroll")
+    slips = payroll.recompute_slips(stated, orders.location_month_volume(items, headers), rates)
     return Output(spark, output_dir).write("pay_slips", slips)
 
 
+def pay_slip_audit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    usual_deductions: tuple[Decimal, Decimal] = payroll.USUAL_DEDUCTIONS,
+) -> DataFrame:
+    """Pay slips that lack an amount, don't add up, or withhold an unusual share of pay.
+
+    The reports count a missing amount as 0, so an incomplete slip understates labour cost. Each
+    slip is listed once, with its first ``finding``. Also stores the counts in ``pay_slip_summary``.
+    """
+    audit = payroll.audit_slips(Bronze(spark, input_dir).payroll, usual_deductions)
+    stored = Output(spark, output_dir).write_all(
+        pay_slip_audit=audit.violations, pay_slip_summary=audit.summary
+    )
+    return stored["pay_slip_audit"]
+
+
 def payroll_by_department(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Head count, gross pay and net pay per department."""
+    """Head count, gross pay and net pay per department.
+
+    It covers all periods and takes net pay as stated on the slips.
+    """
     return payroll.by_department(Bronze(spark, input_dir).payroll)
 
 
 def payroll_long_layout(*, pay_items: DataFrame) -> DataFrame:
-    """Monthly labour cost per cost centre, from payroll delivered as one row per pay item."""
+    """Monthly labour cost per cost centre, from payroll delivered as one row per pay item.
+
+    ``pay_items`` needs ``posting_date``, ``cost_center`` and a signed ``amount``: positive items
+    are gross pay and negative ones are withheld. Undated items are left out.
+    """
     return payroll.labour_cost(pay_items)

@@ -1,4 +1,8 @@
-"""From orders and forecasts to purchases, build quantities and stock targets."""
+"""From orders and forecasts to purchases, build quantities and stock targets.
+
+Every manufacturing plant builds its own orders, unless a ``site_map`` says which ``site_id`` builds
+for each ``location_id``. The ``main_plant`` builds for all other locations.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -8,11 +12,11 @@ from pyspark.sql import functions as F
 
 from supplyloom.learning import demand
 from supplyloom.operators import forecasts, inventory, materials, ordering, stock_policy
-from supplyloom.operators.joins import stack
+from supplyloom.operators.joins import one_per_key, stack
 from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
 from supplyloom.runtime import checkpoint, measured
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
@@ -23,16 +27,23 @@ def material_requirements(
     *,
     terms: PurchaseTerms = PurchaseTerms(),
     main_plant: str = MAIN_PLANT,
+    site_map: DataFrame | None = None,
 ) -> DataFrame:
     """Explode order lines through their plant's bill into numbered, scheduled purchase lines.
 
-    Also stores in ``material_requirement_counts`` how many lines were processed or skipped.
+    One row per dated order line and row of its bill, one level deep, with the quantity cut to a
+    whole number. Purchase orders are numbered without gaps in the order of sales order, line and
+    bill row. Also stores in ``material_requirement_counts`` how many lines were processed or
+    skipped.
     """
-    bronze = Bronze(spark, input_dir)
-    lines = ordering.with_row_id(_production_lines(bronze, main_plant))
-    needs = materials.component_needs(lines, bronze.bom_master)
+    items, headers, bills, partners = Bronze(spark, input_dir).tables(
+        *ORDERS, "bom_master", "partner_master"
+    )
+    plants = _plants(partners, site_map, main_plant)
+    lines = ordering.with_row_id(materials.production_lines(items, headers, bills, plants))
+    needs = materials.component_needs(lines, bills)
     stored = Output(spark, output_dir).write_all(
-        material_requirements=materials.scheduled_purchases(needs, terms),
+        material_requirements=materials.scheduled_purchases(needs, partners, terms),
         material_requirement_counts=_count_outcomes(order_line=lines),
     )
     return stored["material_requirements"]
@@ -45,21 +56,27 @@ def draft_purchase_orders(
     *,
     terms: PurchaseTerms = PurchaseTerms(),
     main_plant: str = MAIN_PLANT,
+    site_map: DataFrame | None = None,
 ) -> DataFrame:
     """Turn the component needs of orders into one priced purchase order per supplier, site and day.
 
-    Stores ``draft_purchase_header`` and ``draft_purchase_line``. ``draft_purchase_counts`` tells
-    how many order lines and component needs were dropped, and why.
+    Each component is priced as when it was last bought. Needs without a supplier, a price or a
+    positive quantity cannot be ordered. Stores ``draft_purchase_header`` and
+    ``draft_purchase_line``. ``draft_purchase_counts`` tells how many order lines and component
+    needs were dropped, and why.
     """
-    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    lines = checkpoint(_production_lines(bronze, main_plant))
-    prices = measured(materials.latest_prices(bronze.po_item))
-    needs = materials.price_needs(materials.component_needs(lines, bronze.bom_master), prices)
+    items, headers, bills, partners, po_items = Bronze(spark, input_dir).tables(
+        *ORDERS, "bom_master", "partner_master", "po_item"
+    )
+    output, plants = Output(spark, output_dir), _plants(partners, site_map, main_plant)
+    lines = checkpoint(materials.production_lines(items, headers, bills, plants))
+    prices = measured(materials.latest_prices(po_items))
+    needs = materials.price_needs(materials.component_needs(lines, bills), prices)
     stored = output.write_all(
         draft_purchase_line=materials.draft_lines(needs, terms),
         draft_purchase_counts=_count_outcomes(order_line=lines, component_need=needs),
     )
-    headers = materials.draft_headers(stored["draft_purchase_line"], terms)
+    headers = materials.draft_headers(stored["draft_purchase_line"], partners, terms)
     return output.write("draft_purchase_header", headers)
 
 
@@ -70,19 +87,23 @@ def net_material_plan(
     *,
     weeks: int = 4,
     main_plant: str = MAIN_PLANT,
+    site_map: DataFrame | None = None,
 ) -> DataFrame:
     """Each plant's component needs for the coming weeks' forecast, net of current vehicle stock.
 
-    Vehicles that should be built but have no usable bill are stored in ``builds_without_bill``.
+    A site should hold ``weeks`` times its newest median forecast; what it lacks is built, rounded
+    up to whole vehicles. One row per plant and component, one level deep. Vehicles that should be
+    built but have no usable bill are stored in ``builds_without_bill``.
     """
-    bronze = Bronze(spark, input_dir)
-    outlook = forecasts.newest(bronze.demand_forecast.where(F.col("p50").isNotNull()))
-    stock = inventory.current_stock(bronze.inventory_record)
-    plants = Plants.from_partners(bronze.partner_master, main_plant)
+    issued, records, bills, partners = Bronze(spark, input_dir).tables(
+        "demand_forecast", "inventory_record", "bom_master", "partner_master"
+    )
+    outlook = forecasts.newest(issued.where(F.col("p50").isNotNull()))
+    stock, plants = inventory.current_stock(records), _plants(partners, site_map, main_plant)
     builds = checkpoint(materials.build_quantities(outlook, stock, plants, weeks))
-    billed = materials.complete_bill_rows(bronze.bom_master).select(*materials.BILL_KEY).distinct()
+    billed = materials.complete_bill_rows(bills).select(*materials.BILL_KEY).distinct()
     stored = Output(spark, output_dir).write_all(
-        net_material_plan=materials.component_plan(builds, bronze.bom_master),
+        net_material_plan=materials.component_plan(builds, bills),
         builds_without_bill=builds.join(billed, materials.BILL_KEY, "left_anti"),
     )
     return stored["net_material_plan"]
@@ -91,23 +112,33 @@ def net_material_plan(
 def forecast_percentiles(
     spark: SparkSession, input_dir: str, *, percentiles: Sequence[int] = (40, 75, 95)
 ) -> DataFrame:
-    """Further demand percentiles, derived linearly from each forecast's p10, p50 and p90."""
+    """Further demand percentiles, derived linearly from each forecast's p10, p50 and p90.
+
+    One row per forecast and percentile. Below 10 and above 90 there is only an ``extrapolated``
+    value. Crossed quantiles are used as they are.
+    """
     return forecasts.percentiles(Bronze(spark, input_dir).demand_forecast, percentiles)
 
 
 def repeat_latest_forecast(spark: SparkSession, input_dir: str, *, weeks: int = 12) -> DataFrame:
-    """A longer planning horizon, made by repeating each product's and site's newest forecast."""
+    """A longer planning horizon, made by repeating each product's and site's newest forecast.
+
+    The latest issue of the furthest week is copied, as it is, to each of the following ``weeks``.
+    """
     return forecasts.repeat_newest(Bronze(spark, input_dir).demand_forecast, weeks)
 
 
 def forecast_accuracy(
     spark: SparkSession, input_dir: str, *, last_finished_week: date = date(2025, 12, 21)
 ) -> DataFrame:
-    """How far the issued forecasts were from the orders that came in, per product and site."""
-    bronze = Bronze(spark, input_dir)
-    return forecasts.accuracy(
-        bronze.demand_forecast, bronze.order_item, bronze.order_header, last_finished_week
-    )
+    """How far the issued forecasts were from the orders that came in, per product and site.
+
+    Each finished week is judged by the last complete forecast issued before it. ``error_share`` is
+    the median's absolute error over actual units; ``coverage`` is the share of weeks between p10
+    and p90, which should be about 0.8.
+    """
+    tables = Bronze(spark, input_dir).tables("demand_forecast", *ORDERS)
+    return forecasts.accuracy(*tables, last_finished_week)
 
 
 def learn_demand_quantiles(
@@ -120,11 +151,12 @@ def learn_demand_quantiles(
 ) -> DataFrame:
     """Forecast weekly p10, p50 and p90 per product and site from the orders before ``first_week``.
 
-    Stores ``learnt_demand_forecast`` in the planners' layout. ``demand_forecast_losses`` compares
-    it and a plain baseline with the orders of those weeks, which tells once they have passed.
+    Each pair keeps the distribution of its own recent weeks, shifted by the season of the whole
+    network. Stores ``learnt_demand_forecast`` in the planners' layout. ``demand_forecast_losses``
+    compares it and a plain baseline with the orders of those weeks, which tells once they have
+    passed.
     """
-    bronze = Bronze(spark, input_dir)
-    history = checkpoint(demand.weekly_demand(bronze.order_item, bronze.order_header))
+    history = checkpoint(demand.weekly_demand(*Bronze(spark, input_dir).tables(*ORDERS)))
     predicted = checkpoint(demand.forecast(history, first_week, weeks))
     Output(spark, output_dir).write_all(
         learnt_demand_forecast=demand.as_issue(predicted, first_week - timedelta(days=1)),
@@ -136,7 +168,11 @@ def learn_demand_quantiles(
 def stock_policy_grid(
     spark: SparkSession, input_dir: str, *, costs: UnitCosts = UnitCosts()
 ) -> DataFrame:
-    """The cost of each allowed stock-out tolerance per product and site, the cheapest marked."""
+    """The cost of each allowed stock-out tolerance per product and site, the cheapest marked.
+
+    Target stock is the demand percentile that is exceeded with that probability. Total cost is
+    holding it plus the expected shortfall, with demand normal around the newest sound forecast.
+    """
     return stock_policy.cost_options(Bronze(spark, input_dir).demand_forecast, costs)
 
 
@@ -156,15 +192,16 @@ def stock_policy_under_capacity(
     bronze = Bronze(spark, input_dir)
     if capacity is None:
         capacity = stock_policy.usual_capacity(bronze.inventory_record)
+    else:
+        capacity = one_per_key(capacity, "site_id", "capacity")
     options = stock_policy.cost_options(bronze.demand_forecast, costs, cover_weeks)
     return stock_policy.choose_within_capacity(options, capacity)
 
 
-def _production_lines(bronze: Bronze, main_plant: str) -> DataFrame:
-    plants = Plants.from_partners(bronze.partner_master, main_plant)
-    return materials.production_lines(
-        bronze.order_item, bronze.order_header, bronze.bom_master, plants
-    )
+def _plants(partners: DataFrame, site_map: DataFrame | None, main_plant: str) -> Plants:
+    if site_map is None:
+        return Plants.from_partners(partners, main_plant)
+    return Plants(one_per_key(site_map, "location_id", "site_id"), main_plant)
 
 
 def _count_outcomes(**units: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Pricing order lines, checking the price master and deriving price lists from it."""
+"""Pricing order lines, checking the price master and deriving price lists from it.
+
+Both ends of a period count and a null end is open. A condition with a null or 'DEFAULT' customer
+holds for everyone without a price of their own.
+"""
 
 from decimal import Decimal
 
@@ -7,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyloom.functions.amounts import TAX_RATE, money, with_tax
 from supplyloom.operators import integrity, pricing
 from supplyloom.operators.pricing import PriceSchedule
-from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.bronze import SALES, Bronze
 from supplyloom.sources.tables import Output
 
 
 def priced_order_lines(
     spark: SparkSession, input_dir: str, *, tax_rate: Decimal = TAX_RATE
 ) -> DataFrame:
-    """Every order line with the price of its pricing date: the dealer's own, else the default."""
-    bronze = Bronze(spark, input_dir)
-    effective = pricing.effective_prices(bronze.price_condition)
-    return pricing.price_lines(bronze.order_item, bronze.order_header, effective).select(
+    """Every order line with the price of its pricing date: the dealer's own, else the default.
+
+    This is the detail behind every revenue figure. No line is dropped or doubled: ``price_source``
+    is 'dealer', 'default', 'unpriced' or 'no_header', and the last two have no revenue.
+    """
+    items, headers, prices = Bronze(spark, input_dir).tables(*SALES)
+    return pricing.price_lines(items, headers, pricing.effective_prices(prices)).select(
         "order_id",
         "line_number",
         "product_id",
@@ -30,28 +37,47 @@ def priced_order_lines(
 
 
 def disjoint_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The price master without overlaps: one price at most per product, customer and day."""
+    """The price master without overlaps: one price at most per product, customer and day.
+
+    The period that starts first keeps its days; ties go to the earlier end, the lower id and the
+    lower price. Later ones keep what is left, if anything. This is the table that lines are priced
+    by.
+    """
     return pricing.effective_prices(Bronze(spark, input_dir).price_condition)
 
 
 def overlapping_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Conditions that overlap an earlier one of the same product and customer, and by how much."""
+    """Conditions that overlap an earlier one of the same product and customer, and by how much.
+
+    ``overlap_days`` counts the days that any earlier condition covers, so a resent row overlaps in
+    full. Periods that merely touch don't overlap.
+    """
     return pricing.overlapping_conditions(Bronze(spark, input_dir).price_condition)
 
 
 def inverted_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Conditions that end before they start, and so silently price nothing."""
+    """Conditions that end before they start, and so silently price nothing.
+
+    ``days_inverted`` helps to tell swapped dates from a mistyped year.
+    """
     return pricing.inverted_conditions(Bronze(spark, input_dir).price_condition)
 
 
 def price_match_violations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Order lines that don't have exactly one valid price, with the reason."""
-    bronze = Bronze(spark, input_dir)
-    return pricing.ambiguous_lines(bronze.order_item, bronze.order_header, bronze.price_condition)
+    """Order lines that don't have exactly one valid price, with the reason.
+
+    That is 'no_header', 'no_price' or 'several_prices'. Default conditions are ``candidates`` only
+    if the dealer has none of its own on that day.
+    """
+    return pricing.ambiguous_lines(*Bronze(spark, input_dir).tables(*SALES))
 
 
 def discount_rate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Conditions whose stated discount rate doesn't follow from their list and selling prices."""
+    """Conditions whose stated discount rate doesn't follow from their list and selling prices.
+
+    A gap of more than 0.0001 is a 'mismatch'. Where a price or the rate is missing, or the list
+    price is 0, the condition is 'not_checkable'.
+    """
     return pricing.discount_findings(Bronze(spark, input_dir).price_condition)
 
 
@@ -80,7 +106,9 @@ def price_versions(
 ) -> DataFrame:
     """Each dealer's dated ``price_list``, worked back from today's price.
 
-    Ids are short hashes and can collide; the rows concerned go to ``price_id_collisions``.
+    Today's price is the pair's highest list price. It is deflated to the first period of the
+    ``schedule``, raised for each later one, and only then cut to whole yen. Ids are short hashes
+    and can collide; the rows concerned go to ``price_id_collisions``.
     """
     output, prices = Output(spark, output_dir), Bronze(spark, input_dir).price_condition
     price_list = output.write("price_list", pricing.dated_price_list(prices, schedule))
@@ -91,5 +119,9 @@ def price_versions(
 def promotion_overlay(
     spark: SparkSession, input_dir: str, *, discount_factor: Decimal = Decimal(2)
 ) -> DataFrame:
-    """Standard price periods cut into before, during and after campaigns, with deeper discounts."""
+    """Standard price periods cut into before, during and after campaigns, with deeper discounts.
+
+    One row per standard period and unbroken run of days inside or outside the same dealer's
+    campaigns for that product. Inside, the discount is multiplied by ``discount_factor``.
+    """
     return pricing.overlay_campaigns(Bronze(spark, input_dir).price_condition, discount_factor)

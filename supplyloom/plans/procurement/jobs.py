@@ -1,22 +1,25 @@
-"""Spend analysis, checks on purchase lines, and keeping the purchase table up to date."""
+"""Spend analysis, checks on purchase lines, and keeping the purchase table up to date.
+
+Spend is the amount charged, with tax. Unless a job says otherwise, orders of any status count.
+"""
 
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import money, total, units
-from supplyloom.functions.dates import date_literal, year_month
-from supplyloom.functions.ids import id_block
+from supplyloom.functions.dates import date_literal
 from supplyloom.learning import late_receipts
 from supplyloom.learning.late_receipts import LatenessModel
-from supplyloom.operators import ordering, profiling, purchase_orders, spend
-from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
+from supplyloom.operators import ordering, profiling, purchase_orders, purchase_updates, spend
+from supplyloom.operators.joins import one_per_key, side_by_side
 from supplyloom.operators.purchase_orders import LINE_KEY
-from supplyloom.runtime import checkpoint
+from supplyloom.operators.purchase_updates import BLOCK
+from supplyloom.runtime import checkpoint, measured
 from supplyloom.sources import files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import conform
@@ -28,7 +31,8 @@ def procurement_verification(
 ) -> DataFrame:
     """A one-row health check of a purchase extract: size, amounts, dates and empty key fields.
 
-    Also stores ``purchase_row_counts`` per material type and per material category.
+    Run it on a new extract before anything is built on it; repeated rows count. Also stores
+    ``purchase_row_counts`` per material type and per material category.
     """
     lines = Bronze(spark, input_dir).po_item
     kinds = lines.unpivot([], ["material_type", "material_category"], "column_name", "column_value")
@@ -40,7 +44,11 @@ def procurement_verification(
 
 
 def material_cost_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Purchase spend split into direct and indirect, and the indirect spend by category."""
+    """Purchase spend split into direct and indirect, and the indirect spend by category.
+
+    ``share`` is a row's part of its own ``breakdown``, 'type' or 'category'. ``ratio_to_direct``
+    shows whether overhead is in proportion to production. Lines of any other type are left out.
+    """
     return spend.direct_and_indirect(Bronze(spark, input_dir).po_item)
 
 
@@ -66,12 +74,19 @@ def spend_by_part_category(
     *,
     rules: Sequence[tuple[str, str]] = spend.PART_CATEGORIES,
 ) -> DataFrame:
-    """Direct spend per part category, by ordered rules of (id prefix, category)."""
+    """Direct spend per part category, by ordered rules of (id prefix, category).
+
+    The id is more reliable than the category that buyers key in. Ids that no rule matches are
+    'Other Parts'.
+    """
     return spend.by_part_category(spend.of_type(Bronze(spark, input_dir).po_item, "direct"), rules)
 
 
 def top_purchased_products(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """The products with the most purchase lines."""
+    """The products with the most purchase lines.
+
+    They are placed from 1, ties going to the lower id, and come with their spend.
+    """
     return spend.most_purchased(Bronze(spark, input_dir).po_item, count)
 
 
@@ -80,10 +95,10 @@ def unit_cost_by_product(
 ) -> DataFrame:
     """Purchase cost per ordered vehicle for each product, ranked from the dearest.
 
-    Also stores the mean and extremes over products in ``unit_cost_summary``.
+    It is all spend for the product over all units ordered of it, for products that have both. Also
+    stores the mean and extremes over products in ``unit_cost_summary``.
     """
-    bronze = Bronze(spark, input_dir)
-    costs = spend.unit_costs(bronze.po_item, bronze.order_item)
+    costs = spend.unit_costs(*Bronze(spark, input_dir).tables("po_item", "order_item"))
     ranked = ordering.rank_rows(costs, "cost_rank", [F.desc("cost_per_unit")])
     stored = Output(spark, output_dir).write_all(
         unit_cost_by_product=ranked, unit_cost_summary=profiling.summarise(ranked, "cost_per_unit")
@@ -92,32 +107,51 @@ def unit_cost_by_product(
 
 
 def order_cost_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The component cost of each order and product, at the product's purchase cost per unit."""
-    bronze = Bronze(spark, input_dir)
-    return spend.order_costs(bronze.order_item, spend.unit_costs(bronze.po_item, bronze.order_item))
+    """The component cost of each order and product, at the product's purchase cost per unit.
+
+    One row per order and product. The cost per unit is that of ``unit_cost_by_product``; products
+    without one are left out.
+    """
+    po_items, items = Bronze(spark, input_dir).tables("po_item", "order_item")
+    return spend.order_costs(items, spend.unit_costs(po_items, items))
 
 
 def supplier_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each supplier's spend, punctuality and fill rate per year."""
-    bronze = Bronze(spark, input_dir)
-    return spend.supplier_scorecard(bronze.po_item, bronze.partner_master)
+    """Each supplier's spend, punctuality and fill rate per year.
+
+    Resent lines count once and cancelled orders not at all. Rates cover the lines received so far,
+    and early lines are 0 days late.
+    """
+    return spend.supplier_scorecard(*Bronze(spark, input_dir).tables("po_item", "partner_master"))
 
 
 def approx_purchase_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate quartiles of line amounts per material category, without a sort."""
+    """Approximate quartiles of line amounts per material category, without a sort.
+
+    Count and extremes are exact. Each quartile is one of the amounts, at most half a percent of the
+    lines away from the exact rank.
+    """
     lines, by = Bronze(spark, input_dir).po_item, ["material_category"]
     return profiling.approximate_quantiles(lines, by, "line_total_incl_tax", profiling.QUARTILES)
 
 
 def approx_purchase_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate numbers of orders, suppliers and supply relations per month, year and overall."""
+    """Approximate numbers of orders, suppliers and supply relations per month, year and overall.
+
+    A supply relation is a supplier and a material. Estimates are usually within 2%, and depend
+    neither on repeats nor on the order of rows.
+    """
     return spend.approximate_distincts(Bronze(spark, input_dir).po_item)
 
 
 def purchase_order_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``purchase_order_header`` totals from the lines, flagging stated totals that differ."""
+    """Store ``purchase_order_header`` totals from the lines, flagging stated totals that differ.
+
+    One row per order; resent lines count once. The shipping fee is given without tax, cut to whole
+    yen. An order without a stated total is not ``consistent``.
+    """
     headers = purchase_orders.order_totals(Bronze(spark, input_dir).po_item)
     return Output(spark, output_dir).write("purchase_order_header", headers)
 
@@ -127,7 +161,9 @@ def purchase_amount_audit(
 ) -> DataFrame:
     """The stored subtotals, taxes and totals that don't follow from quantity, price and rate.
 
-    Also stores the counts of checked, failed and uncheckable lines in ``purchase_amount_summary``.
+    One row per line and differing or missing amount. Each step is computed from the computed ones
+    before it, so one wrong figure is reported once. Also stores the counts of checked, failed and
+    uncheckable lines in ``purchase_amount_summary``.
     """
     audit = purchase_orders.audit_amounts(Bronze(spark, input_dir).po_item)
     stored = Output(spark, output_dir).write_all(
@@ -142,7 +178,11 @@ def price_out_of_band(
     *,
     bands: Mapping[str, tuple[int, int]] = purchase_orders.PRICE_BANDS,
 ) -> DataFrame:
-    """Direct purchases priced outside the usual band for their kind of component."""
+    """Direct purchases priced outside the usual band for their kind of component.
+
+    ``bands`` gives the lowest and highest price per prefix of the material id, and the longest
+    matching prefix counts. It catches slips such as a tenfold price. Each line is listed once.
+    """
     direct = spend.of_type(Bronze(spark, input_dir).po_item, "direct")
     return purchase_orders.prices_out_of_band(direct, bands)
 
@@ -157,8 +197,8 @@ def purchase_lead_time_audit(
 
     The on-time receiving rate is measured against these plan dates, so padded ones flatter it.
     """
-    bronze = Bronze(spark, input_dir)
-    return purchase_orders.lead_time_compliance(bronze.po_item, bronze.partner_master, lead_days)
+    po_items, partners = Bronze(spark, input_dir).tables("po_item", "partner_master")
+    return purchase_orders.lead_time_compliance(po_items, partners, lead_days)
 
 
 def rescale_purchase_amounts(
@@ -168,25 +208,34 @@ def rescale_purchase_amounts(
     *,
     general_factor: Decimal | None = Decimal(3),
     class_factors: Mapping[str, Decimal] | None = purchase_orders.CLASS_FACTORS,
+    product_factors: DataFrame | None = None,
     restatement_id: str | None = None,
 ) -> DataFrame:
-    """Restate all purchase amounts by a general factor and then by one per vehicle class.
+    """Restate all purchase amounts by a general factor and then by one per product.
 
-    Either step is left out if its factor is None. Stores the corrected ``po_item`` and its
-    ``rescaled_amount_summary``. When correcting in place, the table remembers ``restatement_id``
-    (by default the factors), so that a restarted job never scales a row twice.
+    A product's ``factor`` comes from the table ``product_factors`` if that is given, else from its
+    vehicle class. A step whose factors are None is left out. Each step cuts every amount to whole
+    yen by itself. Stores the corrected ``po_item`` and its ``rescaled_amount_summary``. When
+    correcting in place, the table remembers ``restatement_id`` (by default the factors), so that a
+    restarted job never scales a row twice.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    lines = bronze.po_item
+    in_place = files.absolute(spark, bronze.folder) == files.absolute(spark, output.folder)
+    if in_place and product_factors is not None and not restatement_id:
+        raise ValueError("rescaling in place by a table of factors needs a restatement_id")
+    lines = bronze.whole("po_item").drop("factor")
     if general_factor is not None:
         lines = purchase_orders.rescale(lines, general_factor)
-    if class_factors is not None:
+    if product_factors is not None:
+        factors = one_per_key(product_factors, "product_id", "factor")
+        lines = purchase_orders.rescale_by_product(lines, factors)
+    elif class_factors is not None:
         factors = purchase_orders.factors_by_class(bronze.item_master, class_factors)
         lines = purchase_orders.rescale_by_product(lines, factors)
-    in_place = files.absolute(spark, bronze.folder) == files.absolute(spark, output.folder)
     by_factors = f"rescale {general_factor} {sorted((class_factors or {}).items())}"
     restatement = Delivery(restatement_id or by_factors) if in_place else None
-    corrected = output.table("po_item").rewrite(lines, restatement)
+    table = output.table("po_item", BLOCK if BLOCK in lines.columns else None)
+    corrected = table.rewrite(lines, restatement)
     output.write("rescaled_amount_summary", profiling.summarise(corrected, "line_total_incl_tax"))
     shown = [*LINE_KEY, "factor", *purchase_orders.AMOUNT_COLUMNS]
     return corrected.select(*(name for name in shown if name in corrected.columns))
@@ -197,29 +246,14 @@ def append_new_purchase_lines(
 ) -> DataFrame:
     """Append a batch to the stored ``po_item``, skipping purchase orders that are already there.
 
-    Stored files are not rewritten, and sending a batch again adds nothing. Returns what happened
-    per material type.
+    Columns are matched by name. Stored files are not rewritten, and sending a batch again adds
+    nothing. Returns what happened per material type.
     """
-    table, batch = Output(spark, output_dir).table("po_item"), conform(batch, "po_item")
+    table, batch = Output(spark, output_dir).table("po_item"), conform(batch, "po_item").drop(BLOCK)
     before = table.read() if table.exists() else batch.limit(0)
-    stored_orders = before.select("purchase_order_id").distinct()
-    new_lines = lookup(batch, stored_orders, ["purchase_order_id"], "left_anti")
-    after = table.append(_with_block(new_lines).to(before.schema))
-    counts = side_by_side(
-        ["material_type"],
-        before.selectExpr("material_type", "1 AS rows_before"),
-        batch.selectExpr("material_type", "1 AS rows_sent"),
-        after.selectExpr("material_type", "1 AS rows_after", "line_total_incl_tax"),
-    )
-    added = F.col("rows_after") - F.col("rows_before")
-    return counts.select(
-        "material_type",
-        "rows_before",
-        added.alias("rows_added"),
-        (F.col("rows_sent") - added).alias("rows_skipped"),
-        "rows_after",
-        money("line_total_incl_tax").alias("amount_after"),
-    )
+    new_lines = purchase_updates.of_new_orders(batch, before)
+    table.append(purchase_updates.in_layout_of(before, new_lines))
+    return purchase_updates.append_report(before, batch, table.read())
 
 
 def merge_purchase_receipts(
@@ -227,32 +261,18 @@ def merge_purchase_receipts(
 ) -> DataFrame:
     """Upsert new purchase lines and later goods receipts into the stored ``po_item``.
 
-    A delivered line replaces the stored one with its key. The table is partitioned by blocks of
-    order numbers, and only delivered blocks are rewritten. Returns the table's state per month.
+    A delivered line replaces the stored one with its key, so a replay changes nothing. The table
+    is partitioned by blocks of order numbers, and only delivered blocks are rewritten. Returns the
+    table's state per order month.
     """
-
-    def upsert(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        replaced = purchase_orders.distinct_lines(delivered)
-        return stack([lookup(stored, replaced, LINE_KEY, "left_anti"), delivered.distinct()])
-
-    table = Output(spark, output_dir).table("po_item", partition_by="order_block")
-    delivery = _with_block(conform(delivery, "po_item"))
-    before = table.read() if table.exists() else delivery.limit(0)
-    if "order_block" not in before.columns:
-        before = table.rewrite(_with_block(before))
-    after = table.merge(delivery, upsert)
-    lines = purchase_orders.distinct_lines(delivery, "order_date")
-    month, known = year_month("order_date").alias("year_month"), F.col("known")
-    held = after.groupBy(month).agg(
-        F.count("*").alias("line_count"),
-        F.count("received_date").alias("received_lines"),
-        units(total("received_quantity")).alias("received_quantity"),
-    )
-    merged = mark_present(lines, before, LINE_KEY, "known").groupBy(month)
-    merged = merged.agg(F.count_if(~known).alias("inserted"), F.count_if(known).alias("updated"))
-    return side_by_side(["year_month"], held, merged).select(
-        "year_month", "line_count", "inserted", "updated", "received_lines", "received_quantity"
-    )
+    table = Output(spark, output_dir).table("po_item", partition_by=BLOCK)
+    delivery = purchase_updates.with_block(conform(delivery, "po_item"))
+    if table.exists() and BLOCK not in (stored := table.read()).columns:
+        table.rewrite(purchase_updates.with_block(stored))
+    keys = measured(purchase_orders.distinct_lines(delivery, "order_date", BLOCK))
+    before = table.partitions_of(keys)
+    table.merge(delivery, partial(purchase_updates.upsert, delivered_keys=keys))
+    return purchase_updates.merge_report(before, keys, table.read())
 
 
 def learn_late_receipts(
@@ -270,27 +290,31 @@ def learn_late_receipts(
     compares its area under the ROC curve with that of the suppliers' plain late shares.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    lines = checkpoint(late_receipts.ordered_lines(bronze.po_item, bronze.partner_master))
-    settled = late_receipts.settled_before(lines, cutoff)
+    lines = checkpoint(late_receipts.ordered_lines(*bronze.tables("po_item", "partner_master")))
     model_dir = f"{output.folder}/late_receipt_models/{cutoff}-{uuid.uuid4().hex[:8]}"
-    LatenessModel.fit(settled).save(model_dir)
+    LatenessModel.fit(late_receipts.settled_before(lines, cutoff)).save(model_dir)
     recent = lines.where(F.col("order_date") >= date_literal(cutoff))
     scores = LatenessModel.load(spark, model_dir).score(recent)
-    scores = scores.select(*LINE_KEY, "supplier_id", "was_late", "late_probability")
-    scores = output.write("late_receipt_scores", late_receipts.with_baseline(scores, settled))
+    scores = scores.select(*LINE_KEY, "supplier_id", "was_late", "late_probability", "baseline")
+    scores = output.write("late_receipt_scores", scores)
     areas = late_receipts.areas_under_roc(scores, ["late_probability", "baseline"])
     output.write("late_receipt_evaluation", areas.withColumn("model_dir", F.lit(model_dir)))
     return scores.select(*LINE_KEY, "was_late", "late_probability")
 
 
-def score_open_purchases(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
-    """The chance of being late for every line not yet received, by a model saved earlier."""
-    bronze = Bronze(spark, input_dir)
-    awaited = bronze.po_item.where(F.col("received_date").isNull())
-    lines = late_receipts.ordered_lines(awaited, bronze.partner_master)
-    scores = LatenessModel.load(spark, model_dir).score(lines)
-    return scores.select(*LINE_KEY, "supplier_id", "late_probability")
-
+def score_open_purchases(
+    spark: SparkSession, input_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """The chance of being late for every line not yet received: the buyers' list of what to chase.
 
-def _with_block(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("order_block", id_block("purchase_order_id"))
+    It takes the model that ``learn_late_receipts`` saved in ``model_dir``, or else learns one from
+    all lines received so far.
+    """
+    po_items, partners = Bronze(spark, input_dir).tables("po_item", "partner_master")
+    lines = late_receipts.ordered_lines(po_items, partners)
+    if model_dir:
+        model = LatenessModel.load(spark, model_dir)
+    else:
+        model = LatenessModel.fit(checkpoint(lines.where("received_date IS NOT NULL")))
+    scores = model.score(lines.where("received_date IS NULL"))
+    return scores.select(*LINE_KEY, "supplier_id", "late_probability")

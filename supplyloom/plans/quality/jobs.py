@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyloom.operators import audits, integrity, orders, pricing, profiling
-from supplyloom.operators.joins import stack
+from supplyloom.operators import audits, codes, integrity, orders, pricing, profiling
+from supplyloom.operators.codes import CodeLists
+from supplyloom.operators.integrity import Relation, Tables
+from supplyloom.operators.joins import stack, stack_named
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
-from supplyloom.sources.schemas import SCHEMAS
+from supplyloom.sources.bronze import SALES, Bronze
+from supplyloom.sources.schemas import PO_HEADER_COLUMNS, SCHEMAS, SHIPMENT_HEADER_COLUMNS
 from supplyloom.sources.tables import Output
 
 
@@ -18,10 +20,11 @@ def referential_integrity(
 ) -> DataFrame:
     """Check every declared relation between the tables for orphans and empty keys.
 
-    Also stores the ``orphan_rows`` and the ``empty_key_rows`` themselves, and an
-    ``integrity_verdict`` that passes only if no relation has orphans.
+    One row per relation. An order's customer must be a dealer and its location an own site; a price
+    may have no customer. Also stores the ``orphan_rows`` and the ``empty_key_rows`` themselves, and
+    an ``integrity_verdict`` that passes only if no relation has orphans.
     """
-    tables = Bronze(spark, input_dir).table
+    tables = _related_tables(Bronze(spark, input_dir), integrity.RELATIONS)
     tally = checkpoint(integrity.tally_relations(tables))
     offenders = checkpoint(integrity.offending_rows(tables, tally))
     summary, is_empty = integrity.relation_summary(tally), F.col("key").isNull()
@@ -34,20 +37,63 @@ def referential_integrity(
     return stored["referential_integrity"]
 
 
+def mistyped_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product and partner ids that no master knows, each with the id it was probably meant to be.
+
+    One row per relation and orphan id, with the number of rows that mending it would bring back.
+    An id is suggested only if it is the only one that fits; nothing is changed.
+    """
+    relations = integrity.MASTER_RELATIONS
+    return integrity.likely_keys(_related_tables(Bronze(spark, input_dir), relations), relations)
+
+
 def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Primary keys that occur more than once, telling plain resends from conflicting versions."""
-    return integrity.repeated_keys(Bronze(spark, input_dir).table)
+    """Primary keys that occur more than once, telling plain resends from conflicting versions.
+
+    One row per table and key, with its number of rows (``copies``) and of different rows
+    (``versions``). Resends inflate sums; conflicts need the source system's decision.
+    """
+    bronze = Bronze(spark, input_dir)
+    bronze.tables(*integrity.PRIMARY_KEYS)
+    return integrity.repeated_keys(bronze.table)
+
+
+def document_header_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Shipments and purchase orders whose header is lost or differs from line to line.
+
+    Lines without a header have no date and no partner, so they are missing from every monthly
+    figure. One row per such document, with the number of rows concerned.
+    """
+    shipments, po_items = Bronze(spark, input_dir).tables("shipment_item", "po_item")
+    shipped = integrity.header_findings(shipments, "shipment_id", SHIPMENT_HEADER_COLUMNS)
+    bought = integrity.header_findings(po_items, "purchase_order_id", PO_HEADER_COLUMNS)
+    return stack_named([("shipment_item", shipped), ("po_item", bought)])
+
+
+def unknown_codes(
+    spark: SparkSession, input_dir: str, *, code_lists: CodeLists = codes.CODE_LISTS
+) -> DataFrame:
+    """Types, statuses and currencies that are on no code list, with the code probably meant.
+
+    The reports match codes exactly, so such rows are left out or counted as 'other' without an
+    error. One row per table, column and value.
+    """
+    coded = [name for name, schema in SCHEMAS.items() if set(schema.names) & set(code_lists)]
+    return stack_named(
+        (name, codes.unknown_codes(rows, code_lists))
+        for name, rows in zip(coded, Bronze(spark, input_dir).tables(*coded))
+    )
 
 
 def empty_fields(
     spark: SparkSession, input_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)
 ) -> DataFrame:
-    """How completely every text column is filled, telling nulls from blank values."""
-    bronze = Bronze(spark, input_dir)
-    return stack(
-        profiling.empty_fields(bronze.table(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in tables
-    )
+    """How completely every text column is filled, telling nulls from blank values.
+
+    One row per table and column. A sudden fall in ``filled_share`` points to a broken extract.
+    """
+    opened = Bronze(spark, input_dir).tables(*tables)
+    return stack_named(zip(tables, map(profiling.empty_fields, opened)))
 
 
 def sales_data_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,8 +103,8 @@ def sales_data_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
     and not overlap; each line must have exactly one price and suit its dealer's market.
     """
     bronze = Bronze(spark, input_dir)
-    items, headers, prices = bronze.order_item, bronze.order_header, bronze.price_condition
-    off_market = orders.market_mismatches(items, headers, bronze.item_master, bronze.partner_master)
+    items, headers, prices, *masters = bronze.tables(*SALES, "item_master", "partner_master")
+    off_market = orders.market_mismatches(items, headers, *masters)
     rules = {
         "periods_run_forward": (prices, pricing.inverted_conditions(prices)),
         "periods_do_not_overlap": (prices, pricing.overlapping_conditions(prices)),
@@ -75,3 +121,8 @@ def sales_data_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
     keys = integrity.relation_summary(integrity.tally_relations(bronze.table, relations))
     counts.append(keys.selectExpr("relation AS check_name", "checked", "orphans AS failed"))
     return audits.checklist(stack(counts), list(rules))
+
+
+def _related_tables(bronze: Bronze, relations: Sequence[Relation]) -> Tables:
+    bronze.tables(*{name for r in relations for name in (r.table, r.parent.table)})
+    return bronze.table

@@ -1,35 +1,6 @@
-WITH relations (relation, parent) AS (
-    VALUES ('order_header.location_id', 'location'), ('bom_master.site_id', 'location'),
-        ('order_header.customer_id', 'dealer'), ('price_condition.customer_id', 'partner'),
-        ('po_item.supplier_id', 'partner'), ('bom_master.supplier_id', 'partner'),
-        ('order_item.product_id', 'product'), ('price_condition.product_id', 'product'),
-        ('bom_master.product_id', 'product'), ('bom_master.component_product_id', 'product'),
-        ('order_item.order_id', 'order'), ('shipment_item.order_id', 'order'),
-        ('transport_cost.shipment_id', 'shipment')
-), children (relation, id) AS (
-    SELECT 'order_header.location_id', location_id FROM order_header
-    UNION ALL SELECT 'bom_master.site_id', site_id FROM bom_master
-    UNION ALL SELECT 'order_header.customer_id', customer_id FROM order_header
-    UNION ALL SELECT 'price_condition.customer_id', nullif(customer_id, 'DEFAULT') FROM price_condition
-    UNION ALL SELECT 'po_item.supplier_id', supplier_id FROM po_item
-    UNION ALL SELECT 'bom_master.supplier_id', supplier_id FROM bom_master
-    UNION ALL SELECT 'order_item.product_id', product_id FROM order_item
-    UNION ALL SELECT 'price_condition.product_id', product_id FROM price_condition
-    UNION ALL SELECT 'bom_master.product_id', product_id FROM bom_master
-    UNION ALL SELECT 'bom_master.component_product_id', component_product_id FROM bom_master
-    UNION ALL SELECT 'order_item.order_id', order_id FROM order_item
-    UNION ALL SELECT 'shipment_item.order_id', order_id FROM shipment_item
-    UNION ALL SELECT 'transport_cost.shipment_id', shipment_id FROM transport_cost
-), parents (parent, id) AS (
-    SELECT 'partner', partner_id FROM partner_master
-    UNION SELECT partner_type, partner_id FROM partner_master WHERE partner_type IN ('location', 'dealer')
-    UNION SELECT 'product', product_id FROM item_master
-    UNION SELECT 'order', order_id FROM order_header
-    UNION SELECT 'shipment', shipment_id FROM shipment_item
-)
 SELECT r.relation, count(c.relation) - count(nullif(c.id, '')) AS empty_keys,
     count(nullif(c.id, '')) AS checked, count(nullif(c.id, '')) FILTER (p.id IS NULL) AS orphans,
     count(DISTINCT nullif(c.id, '')) FILTER (p.id IS NULL) AS orphan_keys,
     (checked - orphans) / nullif(checked, 0) AS pass_rate, orphans = 0 AS passed
-FROM relations r LEFT JOIN children c ON c.relation = r.relation
-LEFT JOIN parents p ON p.parent = r.parent AND p.id = c.id GROUP BY 1
+FROM $declared_relations r LEFT JOIN $child_keys c ON c.relation = r.relation
+LEFT JOIN $parent_keys p ON p.parent = r.parent AND p.id = c.id GROUP BY 1

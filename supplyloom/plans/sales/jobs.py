@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total
 from supplyloom.operators import orders
-from supplyloom.sources.bronze import Bronze
+from supplyloom.operators.joins import one_per_key
+from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
@@ -16,6 +17,7 @@ def dealer_order_frequency(
 ) -> DataFrame:
     """How often each dealer orders, with its region, to compare domestic and overseas rhythm.
 
+    One row per customer with dated orders. The mean is taken over the months in which it ordered.
     Also stores the underlying ``dealer_monthly_orders`` and the overall ``order_totals``.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
@@ -30,29 +32,49 @@ def dealer_order_frequency(
 
 
 def location_month_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Orders, lines and units per location and month, and the average size of orders and lines."""
-    bronze = Bronze(spark, input_dir)
-    return orders.location_month_volume(bronze.order_item, bronze.order_header)
+    """Orders, lines and units per location and month, and the average size of orders and lines.
+
+    Orders without lines count; undated ones don't. This is the volume that factory overtime
+    follows.
+    """
+    return orders.location_month_volume(*Bronze(spark, input_dir).tables(*ORDERS))
 
 
 def order_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many orders have no, one, two or more lines, and how many units their lines hold."""
-    bronze = Bronze(spark, input_dir)
-    return orders.size_distribution(bronze.order_item, bronze.order_header)
+    """How many orders have no, one, two or more lines, and how many units their lines hold.
+
+    One row per number of lines. Orders with none are usually a sign of a broken extract.
+    """
+    return orders.size_distribution(*Bronze(spark, input_dir).tables(*ORDERS))
 
 
 def sellable_products(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The products that each dealer may order: domestic models at home, export models overseas."""
-    bronze = Bronze(spark, input_dir)
-    return orders.sellable_products(bronze.partner_master, bronze.item_master)
+    """The products that each dealer may order: domestic models at home, export models overseas.
+
+    One row per dealer and product. Dealers without a known region and products without a known
+    market get none.
+    """
+    partners, products = Bronze(spark, input_dir).tables("partner_master", "item_master")
+    return orders.sellable_products(partners, products)
 
 
 def region_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Order lines on which a customer ordered a product meant for the other market."""
-    bronze = Bronze(spark, input_dir)
-    return orders.market_mismatches(
-        bronze.order_item, bronze.order_header, bronze.item_master, bronze.partner_master
-    )
+    """Order lines on which a customer ordered a product meant for the other market.
+
+    Lines whose customer's region or product's market is unknown are not reported.
+    """
+    tables = Bronze(spark, input_dir).tables(*ORDERS, "item_master", "partner_master")
+    return orders.market_mismatches(*tables)
+
+
+def inactive_partner_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders whose customer or location was not valid on the order day, or is inactive now.
+
+    One row per order and ``role``, with the ``reason``. Unknown partners are not listed here but
+    by ``referential_integrity``.
+    """
+    headers, partners = Bronze(spark, input_dir).tables("order_header", "partner_master")
+    return orders.with_inactive_partner(headers, partners)
 
 
 def fix_minimum_order_quantity(
@@ -61,16 +83,21 @@ def fix_minimum_order_quantity(
     output_dir: str | None = None,
     *,
     minimums: Mapping[str, int] = orders.MINIMUM_ORDER_QUANTITIES,
+    dealer_minimums: DataFrame | None = None,
 ) -> DataFrame:
     """Raise order quantities to the minimum of the dealer's region, or to 1.
 
-    Stores the corrected ``order_item``, which also keeps each line's old quantity, and counts in
+    Zero and negative quantities rise too; missing ones stay. A table ``dealer_minimums`` of
+    ``customer_id`` and ``minimum`` takes the place of the regions'. Stores the corrected
+    ``order_item``, which also keeps each line's old quantity, and counts in
     ``minimum_quantity_changes``. The output folder may be the input folder.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    raised = orders.raise_to_minimum(
-        bronze.order_item, bronze.order_header, bronze.partner_master, minimums
-    )
+    if dealer_minimums is None:
+        per_dealer = orders.minimums_by_region(bronze.partner_master, minimums)
+    else:
+        per_dealer = one_per_key(dealer_minimums, "customer_id", "minimum")
+    raised = orders.raise_to_minimum(bronze.whole("order_item"), bronze.order_header, per_dealer)
     corrected = output.table("order_item").rewrite(raised)
     counts = [F.count_if("changed").alias("changed_lines"), F.count("*").alias("all_lines")]
     output.write("minimum_quantity_changes", corrected.agg(*counts))

@@ -79,6 +79,9 @@ def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
+    items = list(items)
+    if len(items) < 2:
+        return [action(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

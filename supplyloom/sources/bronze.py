@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.operators.joins import stack
+from supplyloom.runtime import in_parallel
 from supplyloom.sources import files
-from supplyloom.sources.schemas import conform, schema_of
+from supplyloom.sources.schemas import conform, declared_columns, schema_of
 from supplyloom.sources.tables import Table
 
+# Tables that are usually read together, in the order in which operators take them.
+ORDERS = ("order_item", "order_header")
+SALES = (*ORDERS, "price_condition")
+
 
 def _declared(name: str) -> property:
     return property(lambda bronze: bronze.table(name), doc=f"The {name} table.")
@@ -38,15 +44,31 @@ class Bronze:
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """The table of that name, with its declared columns."""
+        """The table of that name, with just its declared columns."""
+        return declared_columns(self.whole(name), name)
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables. Their files are listed and their schemas checked side by side."""
+        in_parallel(self.spark, self.whole, set(names) - set(self._opened))
+        return [self.table(name) for name in names]
+
+    def whole(self, name: str) -> DataFrame:
+        """The table with its undeclared columns too, for jobs that write it anew."""
         if name not in self._opened:
             schema_of(name)
-            stored = Table(self.spark, f"{self.folder}/{name}")
-            plain = files.literal_path(f"{self.folder}/{name}.parquet")
-            rows = stored.read() if stored.exists() else self.spark.read.parquet(plain)
-            self._opened[name] = conform(rows, name)
+            self._opened[name] = conform(self.unchecked(name), name)
         return self._opened[name]
 
+    def unchecked(self, name: str) -> DataFrame:
+        """Any table in the folder as it is, such as the result of another job."""
+        stored, plain = Table(self.spark, f"{self.folder}/{name}"), f"{self.folder}/{name}.parquet"
+        if stored.exists():
+            return stored.read()
+        if files.exists(self.spark, plain):
+            return self.spark.read.parquet(files.literal_path(plain))
+        there = ", ".join(files.list_names(self.spark, self.folder)).replace(".parquet", "")
+        raise ValueError(f"no table {name!r} in {self.folder}; choose from {there}")
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet files arriving in ``<name>.parquet``, streamed with the declared schema."""
         reader = self.spark.readStream.schema(schema_of(name))
@@ -54,10 +76,14 @@ class Bronze:
         pattern = f"{files.literal_path(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def fingerprint(self, *names: str) -> str:
-        """A value that changes whenever a file of the named tables does. No content is read."""
-        entries = ",".join(f"{name},{name}.parquet" for name in names)
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = listing.load(f"{files.literal_path(self.folder)}/{{{entries}}}")
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return listing.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+    def fingerprints(self, *names: str) -> dict[str, int]:
+        """Per table, a number that changes whenever one of its files does. No content is read."""
+
+        def listing(name: str) -> DataFrame:
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            found = reader.load(f"{files.literal_path(self.folder)}/{{{name},{name}.parquet}}")
+            digest = F.xxhash64("path", "length", "modificationTime")
+            return found.select(F.lit(name).alias("name"), digest.alias("digest"))
+
+        digests = stack(map(listing, names)).groupBy("name").agg(F.bit_xor("digest"))
+        return dict.fromkeys(names, 0) | dict(digests.collect())

@@ -8,7 +8,7 @@ header and encoding; files that agree are then parsed together. Only file names
 import csv
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from supplyloom.functions.columns import quoted
+from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT
 from supplyloom.operators.joins import stack
 from supplyloom.sources import files
 from supplyloom.sources.schemas import TIMESTAMP, SchemaError
@@ -25,6 +26,9 @@ from supplyloom.sources.tables import CSV_OPTIONS
 # Tried in this order on files that are not UTF-8.
 LEGACY_ENCODINGS = ("cp932", "shift_jis")
 
+# The columns that reading adds to those of a file.
+ADDED_COLUMNS = ("source_file", "malformed")
+
 
 class Layout(NamedTuple):
     """What files must share to be parsed together.
@@ -71,8 +75,10 @@ def find(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(files.literal_path(folder)).select(F.col("path").alias("source_file"))
 
 
-def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
-    """Find each file's header and the first encoding that decodes all of it."""
+def inspect(
+    spark: SparkSession, paths: Sequence[str], renames: Mapping[str, str] | None = None
+) -> Inspection:
+    """Find each file's header, with ``renames`` applied, and the first encoding that fits it."""
     found = Inspection(defaultdict(list), {})
     if not paths:
         return found
@@ -97,10 +103,14 @@ def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
             found.unreadable[path] = f"not valid as utf-8, {', '.join(LEGACY_ENCODINGS)}"
             continue
         layout = _layout(summary.header.decode(encoding), encoding, summary.spans_lines)
-        if len({name.lower() for name in layout.columns}) < len(layout.columns):
+        columns = tuple((renames or {}).get(name, name) for name in layout.columns)
+        names = {name.lower() for name in columns}
+        if len(names) < len(columns):
             found.unreadable[path] = "the header names a column twice"
+        elif reserved := names & set(ADDED_COLUMNS):
+            found.unreadable[path] = f"the column name {min(reserved)} is reserved"
         else:
-            found.layouts[layout].append(path)
+            found.layouts[layout._replace(columns=columns)].append(path)
     return found
 
 
@@ -118,34 +128,47 @@ def read_text(spark: SparkSession, inspection: Inspection) -> DataFrame:
 def parse(text: DataFrame, schema: StructType) -> DataFrame:
     """Give ``read_text`` rows their declared types, keeping ``source_file``.
 
-    A row with a value that would be lost or rounded gets a ``reject_reason``. ``record`` holds
-    every row's fields as they were read.
+    Undeclared columns are kept as JSON in ``other_fields``. A row with a value that would be lost
+    or rounded gets a ``reject_reason``. ``record`` holds every row's fields as they were read.
     """
     typed = [column.name for column in schema if not isinstance(column.dataType, StringType)]
     raw = {name: f"raw_{name}" if name in typed else name for name in schema.names}
-    kept = [f"{name} AS {raw[name]}" for name in typed]
+    undeclared = [quoted(name) for name in text.columns if name not in (*raw, *ADDED_COLUMNS)]
+    others = f"nullif(to_json(struct({', '.join(undeclared)})), '{{}}')" if undeclared else "NULL"
+    parsed = text.selectExpr(
+        *map(_strict_cast, schema),
+        *(f"{name} AS {raw[name]}" for name in typed),
+        f"string({others}) AS other_fields",
+        *ADDED_COLUMNS,
+    )
     problems = ["if(malformed IS NOT NULL, 'wrong number of fields', NULL)"]
     problems += [f"if({raw[n]} IS NOT NULL AND {n} IS NULL, 'unparsable {n}', NULL)" for n in typed]
     fields = [f"{source} AS {name}" for name, source in raw.items()]
-    parsed = text.selectExpr(*map(_strict_cast, schema), *kept, "source_file", "malformed")
     return parsed.selectExpr(
         *schema.names,
+        "other_fields",
         "source_file",
         f"nullif(concat_ws('; ', {', '.join(problems)}), '') AS reject_reason",
-        f"struct({', '.join(fields)}, malformed) AS record",
+        f"struct({', '.join(fields)}, other_fields, malformed) AS record",
     )
 
 
+def with_byte_order_mark(rows: DataFrame) -> DataFrame:
+    """``rows`` renamed so that every header CSV file written from them starts with the mark."""
+    first, *others = rows.columns
+    return rows.toDF("\ufeff" + first, *others)
+
+
 def _strict_cast(column: StructField) -> str:
     """SQL that converts a text column, giving null where a plain cast would guess or round."""
-    name, kind, day = quoted(column.name), column.dataType, r"\d{4}-\d\d-\d\d"
+    name, kind = quoted(column.name), column.dataType
     cast = f"try_cast({name} AS {kind.simpleString()})"
     if isinstance(kind, DecimalType):
         shape = rf"[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?"
     elif isinstance(kind, DateType):
-        shape = day
+        shape = ISO_DAY
     elif kind == TIMESTAMP:
-        shape = day + r"([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?"
+        shape = ISO_MOMENT
     else:
         return f"{cast} AS {name}"
     return f"if({name} RLIKE r'^ *{shape} *$', {cast}, NULL) AS {name}"

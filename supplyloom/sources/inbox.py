@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyloom.sources import csv_files
+from supplyloom.sources.schemas import SOURCE_COLUMN_NAMES
 from supplyloom.sources.tables import Delivery, Table
 
 logger = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ class Inbox:
             self._store(self._inspect([]), 0, store)
 
     def _inspect(self, paths: Sequence[str]) -> csv_files.Inspection:
-        inspection = csv_files.inspect(self.target.spark, paths)
+        inspection = csv_files.inspect(self.target.spark, paths, SOURCE_COLUMN_NAMES)
         inspection.require(self.schema.names)
         return inspection
 
@@ -80,7 +81,7 @@ class Inbox:
             seen = Observation()
             faulty = F.collect_set(F.when(refused, F.col("source_file"))).alias("faulty_files")
             rows = self._parse(inspection).drop("record").observe(seen, faulty)
-            store(rows.where(~refused).selectExpr(*self.schema.names), delivery)
+            store(rows.where(~refused).drop("source_file", "reject_reason"), delivery)
             inspection = inspection.only(seen.get["faulty_files"])
         rejected = self._parse(inspection).where(refused)
         shown = ["source_file", "reject_reason", F.to_json("record").alias("record")]

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from supplyloom.functions.columns import quoted
+
 TEXT = StringType()
 INTEGER = IntegerType()
 MONEY = DecimalType(18, 2)
@@ -214,6 +216,9 @@ SCHEMAS = {
     ),
 }
 
+# Columns that a source system calls by another name than the declared one.
+SOURCE_COLUMN_NAMES = {"position": "job_position"}
+
 SHIPMENT_HEADER_COLUMNS = ("shipment_timestamp", "location_id", "customer_id")
 PO_HEADER_COLUMNS = (
     "order_date",
@@ -276,10 +281,10 @@ def _fits(found: DataType, declared: DataType) -> bool:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Check ``rows`` against a table's declared schema and return exactly its columns.
+    """Check ``rows`` against a table's declared schema; return its columns, then any others.
 
-    Columns are matched by name and further ones are ignored. Exact numbers of another width and
-    timestamps with a zone are converted; any other difference raises ``SchemaError``.
+    Columns are matched by name. Exact numbers of another width and timestamps with a zone are
+    converted; any other difference raises ``SchemaError``.
     """
     declared = schema_of(table)
     if rows.schema == declared:
@@ -295,4 +300,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         converted.append(f"CAST({name} AS {kind}) AS {name}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*converted)
+    others = [quoted(name) for name in rows.columns if name not in declared.names]
+    return rows.selectExpr(*converted, *others)
+
+
+def declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """``conform`` without the undeclared columns."""
+    names, checked = schema_of(table).names, conform(rows, table)
+    return checked if checked.columns == names else checked.selectExpr(*names)

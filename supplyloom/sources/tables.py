@@ -15,12 +15,12 @@ A table has one writer at a time.
 import dataclasses
 import json
 import logging
-import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# The name that Spark gives to the partition of null and empty values.
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Delivery(NamedTuple):
     """Names a change, so that it is applied once however often it is sent.
@@ -72,8 +75,8 @@ class _Commit:
 class Table:
     """A stored table. ``partition_by`` and ``file_format`` apply when it is written in full.
 
-    Every write returns the table as it then is. A write that names a ``delivery`` which the table
-    already includes does nothing.
+    A write that names a ``delivery`` which the table already includes does nothing. Writes of the
+    whole table return it; partial ones don't, as that would list all its files every time.
     """
 
     spark: SparkSession
@@ -93,13 +96,23 @@ class Table:
         """The table as it is now; later writes don't change what the DataFrame returns."""
         return self._scan(self._latest())
 
+    def partitions_of(self, changes: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that ``changes`` fall in; the others stay unlisted."""
+        base = self._latest()
+        if not base.number:
+            return changes.limit(0)
+        values = changes.select(F.col(base.partition_by).cast("string")).distinct().collect()
+        touched = {row[0] or _UNNAMED_PARTITION for row in values}
+        folders = [folder for folder in base.folders if _partition(folder) in touched]
+        return self._scan(dataclasses.replace(base, folders=folders))
+
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Start the table afresh from ``rows``, forgetting earlier deliveries."""
         base = self._latest()
         if base.includes(delivery):
             return self._scan(base)
         empty = _Commit(base.number, self.file_format, self.partition_by)
-        return self._commit(empty, rows, self._write(empty, rows), delivery)
+        return self._scan(self._commit(empty, rows, self._write(empty, rows), delivery))
 
     def rewrite(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Swap in a corrected copy of the table; earlier deliveries stay applied."""
@@ -107,50 +120,44 @@ class Table:
         if base.includes(delivery):
             return self._scan(base)
         empty = _Commit(base.number, self.file_format, self.partition_by, base.deliveries)
-        return self._commit(empty, rows, self._write(empty, rows), delivery)
+        return self._scan(self._commit(empty, rows, self._write(empty, rows), delivery))
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows``, matched by column name, without touching the stored files."""
         base = self._latest()
-        if base.includes(delivery):
-            return self._scan(base)
-        rows = self._conform(base, rows)
-        return self._commit(base, rows, base.folders + self._write(base, rows), delivery)
+        if not base.includes(delivery):
+            rows = self._conform(base, rows)
+            self._commit(base, rows, base.folders + self._write(base, rows), delivery)
 
-    def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of one partition, such as a month."""
-        if not re.fullmatch(r"[\w-]+", value):
-            raise ValueError(f"{value!r} cannot name a partition folder")
         base = self._latest()
         rows = self._conform(base, rows.withColumn(base.partition_by, F.lit(value)))
-        kept = _outside(base.folders, {f"{base.partition_by}={value}"})
-        return self._commit(base, rows, kept + self._write(base, rows), None)
+        self._commit(base, rows, _outside(base.folders, {value}) + self._write(base, rows), None)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: Delivery | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Upsert: rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``.
 
         Other partitions are neither read nor written. A row must stay in its partition, so
         partition by a part of the key. ``changes`` is read twice; checkpoint it if it is costly.
         """
         base = self._latest()
-        if base.includes(delivery):
-            return self._scan(base)
-        stored = self._partitions_of(base, changes) if base.number else changes.limit(0)
-        rows = self._conform(base, combine(stored, changes))
-        written = self._write(base, rows)
-        kept = _outside(base.folders, {_partition(folder) for folder in written})
-        return self._commit(base, rows, kept + written, delivery)
+        if not base.includes(delivery):
+            rows = self._conform(base, combine(self.partitions_of(changes), changes))
+            written = self._write(base, rows)
+            kept = _outside(base.folders, {_partition(folder) for folder in written})
+            self._commit(base, rows, kept + written, delivery)
 
-    def compact(self) -> DataFrame:
+    def compact(self) -> None:
         """Gather the files of many small appends into evenly sized ones; the rows stay the same."""
         base = self._latest()
         rows = self._scan(base).hint("rebalance")
-        return self._commit(base, rows, self._write(base, rows), None)
+        self._commit(base, rows, self._write(base, rows), None)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, removable once their last reader is done."""
@@ -190,21 +197,15 @@ class Table:
         paths = [files.literal_path(f"{self.path}/{folder}") for folder in commit.folders]
         return reader.load(paths).selectExpr(*map(quoted, schema.names))
 
-    def _partitions_of(self, base: _Commit, changes: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of ``changes``; one value per folder is collected."""
-        column = F.col(base.partition_by)
-        touched = [row[0] for row in changes.select(column).distinct().collect()]
-        wanted = column.isin([value for value in touched if value is not None])
-        return self._scan(base).where(wanted | column.isNull() if None in touched else wanted)
-
     def _conform(self, base: _Commit, rows: DataFrame) -> DataFrame:
-        """``rows`` in the stored column order and types, as old and new files are read as one."""
+        """``rows`` in the stored order and types; a new column is null in the older files."""
         if not base.number:
             return rows
         schema = StructType.fromJson(base.schema)
-        if differing := set(schema.names) ^ set(rows.columns):
-            raise ValueError(f"columns differ from those of {self.path}: {sorted(differing)}")
-        return rows.to(schema.toNullable())
+        if missing := set(schema.names) - set(rows.columns):
+            raise ValueError(f"columns of {self.path} are missing: {sorted(missing)}")
+        added = [column for column in rows.schema if column.name not in schema.names]
+        return rows.to(StructType([*schema, *added]).toNullable())
 
     def _write(self, base: _Commit, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return it, or its partition folders."""
@@ -220,7 +221,7 @@ class Table:
 
     def _commit(
         self, base: _Commit, rows: DataFrame, folders: list[str], delivery: Delivery | None
-    ) -> DataFrame:
+    ) -> _Commit:
         commit = dataclasses.replace(
             base,
             number=base.number + 1,
@@ -231,11 +232,12 @@ class Table:
         content = json.dumps(dataclasses.asdict(commit)).encode()
         files.create(self.spark, self._commit_path(commit.number), content)
         logger.info("stored %s, commit %d", self.path, commit.number)
-        return self._scan(commit)
+        return commit
 
 
 def _partition(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    """The value that a partition folder holds."""
+    return unquote(folder.rpartition("=")[2])
 
 
 def _outside(folders: list[str], partitions: set[str]) -> list[str]:

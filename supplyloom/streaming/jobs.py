@@ -26,6 +26,8 @@ def stream_current_inventory(
     """Keep ``current_stock`` at each product's and location's newest stock update.
 
     Updates are compared by their own timestamps, so an old one that arrives late changes nothing.
+    Ties go to the greatest quantity, then the lowest status. Those without time or quantity are
+    ignored.
     """
 
     def summarise(updates: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def stream_emergency_transport(
 ) -> DataFrame:
     """Keep each location's monthly ``emergency_transport`` share up to date as invoices arrive.
 
-    An invoice line counts once however much later it is sent again. For that the stream remembers
-    every cost id, and nothing else, in Spark's disk-backed state store.
+    One row per billing month and location, so that a site that leans on emergency transport shows
+    up before the month is closed. An invoice line counts once however much later it is sent again;
+    undated ones are left out.
     """
 
     def with_share(totals: DataFrame) -> DataFrame:
@@ -97,9 +100,9 @@ def stream_emergency_transport(
         return with_share(side_by_side(AREA_MONTH, rows.drop("expedite_share")))
 
     costs = Bronze(spark, input_dir).stream("transport_cost", pace.files_per_batch)
-    first_sent = costs.where(F.col("billing_date").isNotNull()).dropDuplicates(["cost_id"])
+    dated = costs.where(F.col("billing_date").isNotNull()).drop("shipment_id", "currency")
     table = Output(spark, output_dir).table("emergency_transport", partition_by="year_month")
-    return keep_up_to_date(table, first_sent, summarise, fold, pace)
+    return keep_up_to_date(table, dated, summarise, fold, pace, once_per="cost_id")
 
 
 def stream_order_fulfilment(
@@ -107,8 +110,9 @@ def stream_order_fulfilment(
 ) -> DataFrame:
     """Keep ``order_fulfilment`` per order line up to date from the order and shipment feeds.
 
-    The feeds are added up rather than joined, so a shipment may come before its order or years
-    after it.
+    A line is 'open', 'partial', 'complete' or 'over', or 'not_ordered' while only shipments are
+    known. The feeds are added up rather than joined, so a shipment may come before its order or
+    years after it.
     """
     line = fulfilment.ORDER_LINE
 

@@ -6,18 +6,16 @@ aggregated and merged into just the partitions it touches. The table records the
 the same commit, so a batch that is replayed after a failure is recognised and not counted again.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from supplyloom.functions.ids import id_block
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.tables import Delivery, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,17 +31,23 @@ def keep_up_to_date(
     summarise: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
     pace: Pace = Pace(),
+    once_per: str | None = None,
 ) -> DataFrame:
     """Run the stream into ``table`` and return the table when the stream stops.
 
     ``summarise`` turns a micro-batch into rows of the table. ``fold`` reduces stored and new rows
-    together to one per key. The stream's progress is kept inside the table's folder, so the two
-    are always moved or dropped together.
+    together to one per key. Copies of a row, told by the id column ``once_per``, count once. The
+    stream's progress is kept inside the table's folder, so the two always move together.
     """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        # A replayed batch is computed too, because that is what saves any state upstream.
-        changes, delivery = checkpoint(summarise(batch)), Delivery("stream", number)
+        delivery = Delivery("stream", number)
+        if table.includes(delivery):
+            return
+        if once_per:
+            seen = Table(table.spark, f"{table.path}/_seen", partition_by="block")
+            batch = _first_arrivals(batch, once_per, seen, delivery)
+        changes = checkpoint(summarise(batch))
         table.merge(changes, lambda old, new: fold(old.unionByName(new)), delivery)
 
     writer = stream.writeStream.foreachBatch(merge_batch)
@@ -52,8 +56,7 @@ def keep_up_to_date(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _state_on_disk(table.spark):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -63,14 +66,14 @@ def keep_up_to_date(
     return table.read()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep state off the heap, unless the session chose its own store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _first_arrivals(batch: DataFrame, key: str, seen: Table, delivery: Delivery) -> DataFrame:
+    """The batch's rows whose ``key`` no earlier batch had, once each; their keys enter ``seen``.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. Here they are merged
+    before the shuffle. Keys carry their batch number, so a replay finds the same rows new.
+    """
+    placed = batch.withColumns({"block": id_block(key), "batch": F.lit(delivery.sequence)})
+    earlier = seen.partitions_of(placed).where(F.col("batch") < delivery.sequence)
+    new_rows = checkpoint(placed.distinct().join(earlier.select(key), key, "left_anti"))
+    seen.merge(new_rows.select(key, "batch", "block"), lambda old, new: old.union(new), delivery)
+    return new_rows.drop("batch", "block")

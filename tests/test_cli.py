@@ -1,5 +1,6 @@
 """Running jobs from the command line."""
 
+import codecs
 import inspect
 from datetime import date
 from decimal import Decimal
@@ -41,6 +42,9 @@ def test_a_result_is_stored_under_the_job_name_and_can_be_exported(spark, given,
     cli.main(["compact_table", *table])
     cli.main(["export_table", *table, "--target-dir", str(target), "--file-format", "csv"])
     assert "2025-01,108.00" in next(target.glob("*.csv")).read_text()
+    marked = tmp_path / "marked"
+    cli.main(["export_table", *table, "--target-dir", str(marked), "--file-format", "csv-bom"])
+    assert next(marked.glob("*.csv")).read_bytes().startswith(codecs.BOM_UTF8 + b"year_month,")
 
 
 def test_tables_are_passed_as_paths(spark, given, output):

@@ -44,3 +44,24 @@ def test_any_column_names_can_be_profiled(spark):
     figures = picked(described, "value_count", "column_name", "median", "std")
     assert figures == [(0, "it's", None, None), (1, "a.b", 1.5, None)]
     assert picked(profiling.value_counts(rows)) == [("c`d", "x", 1, 1)]
+
+
+def test_a_column_gets_a_type_only_if_every_value_fits(spark, output):
+    columns = {
+        "count": (["7", "-12", None], "bigint"),
+        "単価.円": (["1", "0.125", "-3.5"], "decimal(38,3)"),
+        "day": (["2024-02-29", None, "2025-01-01"], "date"),
+        "moment": (["2025-03-09 02:30:00", "2025-01-01", None], "timestamp_ntz"),
+        "postcode": (["1000001", "0600001", None], "string"),
+        "no such day": (["2025-01-01", "2025-02-30", None], "string"),
+        "too long": (["1", "9" * 19, None], "string"),
+        "unfilled": ([None] * 3, "string"),
+    }
+    values = list(zip(*(texts for texts, _ in columns.values())))
+    rows = spark.createDataFrame(values, ", ".join(f"`{name}` string" for name in columns))
+    report = jobs.infer_column_types(spark, output.folder, rows=rows, table="imported")
+    expected = {name: kind for name, (_, kind) in columns.items()}
+    assert dict(picked(report, "column_name", "inferred_type")) == expected
+    assert dict(output.read("imported").dtypes) == expected
+    described = jobs.describe_numeric(spark, output.folder, table="imported")
+    assert picked(described, "column_name", "median") == [("count", -2.5), ("単価.円", 0.125)]

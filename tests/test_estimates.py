@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from supplyloom.operators import spend
 from supplyloom.plans.logistics import jobs as logistics
 from supplyloom.plans.planning import jobs as planning
 from supplyloom.plans.procurement import jobs as procurement
@@ -89,6 +90,18 @@ def test_distinct_counts(spark, folder):
         assert found[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
+def test_repeats_and_row_order_change_no_distinct_count(spark):
+    lines = spark.range(40_000, numPartitions=1).selectExpr(
+        "DATE '2025-01-01' + int(id div 30000 * 365) AS order_date",
+        "string(id) AS purchase_order_id",
+        "string(id % 7001) AS supplier_id",
+        "string(id % 3) AS material_id",
+    )
+    resent = lines.union(lines).repartition(5).sortWithinPartitions("supplier_id")
+    once, twice = (picked(spend.approximate_distincts(rows)) for rows in (lines, resent))
+    assert twice == [(label, 2 * line_count, *estimates) for label, line_count, *estimates in once]
+
+
 def test_demand_forecasts_match_a_plain_baseline_on_unseen_weeks(spark, folder, output):
     sql = """SELECT product_id, location_id, order_timestamp::DATE, coalesce(quantity, 0)::DOUBLE
         FROM order_item JOIN (SELECT DISTINCT * FROM order_header) USING (order_id)
@@ -176,6 +189,24 @@ def test_outcomes_of_scored_lines_change_no_probability(spark, given):
     assert probabilities(date(2020, 1, 1)) == probabilities(date(2030, 1, 1))
 
 
+def test_open_lines_of_an_unpunctual_supplier_come_first(spark, given):
+    def bought(order_id, supplier_id, month, received_day=None):
+        dates = dict(order_date=date(2025, month, 1), expected_delivery_date=date(2025, month, 8))
+        received = received_day and date(2025, month, received_day)
+        return purchase(order_id, supplier_id=supplier_id, received_date=received, **dates)
+
+    history = [
+        bought(f"{supplier} {n}", supplier, n % 6 + 1, day)
+        for supplier, day in [("slow", 20), ("quick", 8)]
+        for n in range(60)
+    ]
+    awaited = [bought(name, name, 7) for name in ("quick", "new", "slow", "slow")]
+    scores = procurement.score_open_purchases(spark, given(po_item=history + awaited))
+    by_risk = scores.orderBy("late_probability").collect()
+    assert [row.supplier_id for row in by_risk] == ["quick", "new", "slow"]
+    assert by_risk[0].late_probability < 0.2 and by_risk[-1].late_probability > 0.8
+
+
 def test_without_history_every_line_is_a_toss_up(spark, given):
     first_ever = purchase("A", order_date="2025-08-01", expected_delivery_date="2025-08-08")
     scores = procurement.learn_late_receipts(spark, given(po_item=[first_ever]))

@@ -8,7 +8,7 @@ import pytest
 
 from supplyloom.plans.finance import jobs as finance
 from supplyloom.plans.gold import jobs as gold
-from supplyloom.plans.gold.tables import CONTROL_COLUMNS
+from supplyloom.plans.gold.tables import GOLD_TABLES
 from supplyloom.sources.bronze import Bronze
 from supplyloom.statements import statement
 from tests.comparing import assert_matches_sql
@@ -63,6 +63,18 @@ def test_expenses_are_allocated_by_revenue(spark, small_company):
     assert figures == [("P", 825, 187.5, 337.5), ("Q", 275, 62.5, 212.5)]
 
 
+def test_product_classes_are_conditions_on_the_item_master(spark, given):
+    folder = given(
+        order_header=[header("1")],
+        order_item=[line("1", 3), line("1", 1, product_id="unknown")],
+        price_condition=[price(100), price(100, product_id="unknown")],
+        item_master=[dict(product_id="P", item_hierarchy="PHEV/suv")],
+    )
+    assert picked(gold.ev_share(spark, folder), "ev_sales_share") == [(0,)]
+    with_plug_ins = gold.ev_share(spark, folder, electric="item_hierarchy RLIKE '^(PH)?EV/'")
+    assert picked(with_plug_ins, "ev_sales_share") == [(0.75,)]
+
+
 def test_rotation_is_unknown_in_a_month_without_purchases(spark, small_company):
     rotation = picked(gold.inventory_rotation(spark, small_company))
     assert rotation == [("2025-01", 300, 150, 15.0), ("2025-02", 0, 150, None)]
@@ -77,20 +89,27 @@ def test_the_gold_build_resumes_and_notices_new_input(spark, rough_dir, tmp_path
     folder = str(shutil.copytree(rough_dir, tmp_path / "bronze"))
 
     def builds():
-        return {commit_count(output.folder, name) for name in CONTROL_COLUMNS}
+        return {name: commit_count(output.folder, name) for name in GOLD_TABLES}
 
     with stopped_at("/ebitda/_commits"):
         gold.build_gold_layer(spark, folder, output.folder)
     assert not output.table("ebitda").exists()
     gold.build_gold_layer(spark, folder, output.folder)
-    assert builds() == {1}
+    once = dict.fromkeys(GOLD_TABLES, 1)
+    assert builds() == once
     write_table(Path(folder), "payroll", [])
     gold.build_gold_layer(spark, folder, output.folder)
-    assert builds() == {2}
-    for name in CONTROL_COLUMNS:
+    assert builds() == once | {"ebitda": 2, "ebitda_by_product": 2}
+    for name in GOLD_TABLES:
         assert_matches_sql(output.read(name), statement(name), folder)
 
 
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_a_gold_table_declares_exactly_the_inputs_it_reads(spark, rough_dir, name):
+    files = getattr(gold, name)(spark, rough_dir).inputFiles()
+    assert {Path(path).stem for path in files} == set(GOLD_TABLES[name].inputs)
+
+
 def test_a_refresh_rewrites_its_own_months_once(spark, given, output):
     standing = given(
         order_header=[header("jan"), header("feb", "2025-02-01"), header("undated", None)],

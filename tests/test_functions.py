@@ -116,7 +116,7 @@ def test_the_first_matching_prefix_rule_wins(values):
 def test_normal_loss(values):
     normal, points = NormalDist(), [-3.0, 0.0, 0.5, 1.28, 3.2, 4.0]
     expected = [normal.pdf(z) - z * (1 - normal.cdf(z)) for z in points]
-    found = values(*(statistics.normal_loss(F.lit(z)) for z in points))
+    found = values(*(statistics.normal_loss(f"double({z})") for z in points))
     assert found == pytest.approx(expected, abs=1e-13)
 
 

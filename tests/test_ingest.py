@@ -11,8 +11,10 @@ from supplyloom.plans.ingest import jobs
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import SCHEMAS, SchemaError
+from supplyloom.sources.tables import Output
 from tests.comparing import assert_same_rows
 from tests.rough_tables import FREE_TEXT, rough_rows
+from tests.sample_rows import picked
 from tests.stopping import stopped_at
 
 ITEM_HEADER = "order_id,line_number,product_id,quantity,promised_delivery_date,pricing_date\n"
@@ -61,6 +63,18 @@ def test_every_value_survives_whatever_the_file_layout(spark, inbox, output):
         assert_same_rows(Bronze(spark, output.folder).table(name).collect(), expected)
 
 
+def test_undeclared_and_differently_named_columns_are_kept(spark, inbox, output, tmp_path):
+    columns = [name.removeprefix("job_") for name in SCHEMAS["payroll"].names]
+    rows = [{"payroll_id": "A", "position": "manager", "備考.1": "a,b"}, {"payroll_id": "B"}]
+    write_csv(inbox / "payroll" / "1.csv", [*columns, "備考.1"], rows)
+    jobs.ingest_bronze_csv(spark, str(inbox), output.folder, tables=["payroll"])
+    silver = Output(spark, str(tmp_path / "silver"))
+    jobs.build_silver_layer(spark, output.folder, silver.folder, tables=["payroll"])
+    for layer in (output, silver):
+        kept = picked(layer.read("payroll"), "payroll_id", "job_position", "other_fields")
+        assert kept == [("A", "manager", '{"備考.1":"a,b"}'), ("B", None, None)]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_is_split_unless_its_fields_span_lines(spark, tmp_path, settings, line_end):
     settings({"spark.sql.files.maxPartitionBytes": "1kb"})
@@ -163,7 +177,7 @@ def test_cleaning_silver_again_alters_nothing(spark, rough_dir, output, tmp_path
 
 def test_tables_delivered_in_parts_are_assembled(spark, given, output):
     parts = given(
-        shipment_header=[dict(shipment_id="S1", customer_id="D1")] * 2,
+        shipment_header=[dict(shipment_id="S1", customer_id=c) for c in ("D1", "D1", "D2", None)],
         shipment_line=[dict(shipment_id="S1", order_id="A"), dict(shipment_id="S2", order_id="B")],
         po_header=[dict(purchase_order_id="P1", order_date=date(2025, 1, 2))],
         po_line=[dict(purchase_order_id="P1", line_number=n) for n in (1, 2, 3)],

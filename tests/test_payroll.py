@@ -29,3 +29,19 @@ def test_negative_pay_items_are_withheld(spark):
     rows = spark.createDataFrame(items, "posting_date date, cost_center string, amount int")
     costs = picked(jobs.payroll_long_layout(pay_items=rows))
     assert costs == [("2025-01", "K1", 2, 100, 30, 70), ("2025-01", None, 1, 0, 0, 0)]
+
+
+def test_slips_are_checked_for_gaps_sums_and_deductions(spark, given, output):
+    amounts = {
+        "sound": (1000, 0, 50, 220, 830),
+        "sound correction": (0, -100, 0, -25, -75),
+        "incomplete": (1000, None, 50, 220, 830),
+        "does_not_add_up": (1000, 0, 50, 220, 831),
+        "unusual_deductions": (1000, 0, 50, 271, 779),
+    }
+    columns = ["base_salary", "overtime_pay", "allowances", "deductions", "net_salary"]
+    slips = [dict(zip(columns, values), payroll_id=name) for name, values in amounts.items()]
+    findings = jobs.pay_slip_audit(spark, given(payroll=slips * 2), output.folder)
+    wrong = sorted(name for name in amounts if not name.startswith("sound"))
+    assert picked(findings, "payroll_id", "finding") == list(zip(wrong, wrong))
+    assert picked(output.read("pay_slip_summary"), "checked", "failed") == [(5, 3)]

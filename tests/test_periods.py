@@ -76,7 +76,11 @@ def test_highest_valid_on(spark, rows):
     days = spark.createDataFrame([(k, d) for k in KEYS for d in DAYS], "key string, day date")
     table = spark.createDataFrame(rows, LAYOUT)
     found = periods.highest_valid_on(days, table, ["key"], "day", "value")
-    expected = for_covered_days(rows, lambda valid: max(row[3] for row in valid))
+    expected = [
+        (key, day, max((row[3] for row in covering(rows, key, day)), default=None))
+        for key in KEYS
+        for day in DAYS
+    ]
     assert sorted(map(tuple, found.collect())) == expected
 
 

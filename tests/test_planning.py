@@ -56,6 +56,25 @@ def test_draft_headers_agree_with_their_lines(spark, small_plant, output):
     assert outcomes == {"drafted", "no_price", "no_quantity", "no_supplier"}
 
 
+def test_sites_and_lead_days_can_be_mapped(spark, given):
+    folder = given(
+        order_header=[header("1")],
+        order_item=[line("1")],
+        partner_master=[dict(partner_id="far", partner_category="tier2_supplier")],
+        bom_master=[bill(name, "P", "steel", 1, "B", supplier_id=name) for name in ("far", "near")],
+        po_item=[purchase("A", material_id="steel", unit_price_ex_tax=100)],
+    )
+    choices = dict(
+        site_map=spark.sql("SELECT 'L' AS location_id, 'B' AS site_id"),
+        terms=PurchaseTerms(lead_days_by_category={"tier2_supplier": 14}),
+    )
+    due = [("far", "B", date(2025, 1, 29)), ("near", "B", date(2025, 1, 22))]
+    needs = jobs.material_requirements(spark, folder, **choices)
+    assert picked(needs, "bom_id", "site_id", "expected_delivery_date") == due
+    drafts = jobs.draft_purchase_orders(spark, folder, **choices)
+    assert picked(drafts, "supplier_id", "site_id", "expected_delivery_date") == due
+
+
 def test_the_plan_is_net_of_stock_and_lists_builds_without_a_bill(spark, given, output):
     folder = given(
         demand_forecast=[forecast(0, "2.1", 9), forecast(0, 1, 9, "Q")],

@@ -78,6 +78,33 @@ def test_a_restarted_rescale_never_scales_twice(spark, given):
     assert rescaled(class_factors=None, general_factor=Decimal(3), restatement_id="again") == -114
 
 
+def test_factors_may_be_given_per_product(spark, given):
+    folder = given(po_item=[purchase("A", 101, product_id="P"), purchase("B", 101, product_id="Q")])
+    table = spark.sql("SELECT 'P' AS product_id, 0.5 AS factor")
+    factors = dict(general_factor=None, product_factors=table)
+    rescaled = jobs.rescale_purchase_amounts(spark, folder, **factors)
+    assert picked(rescaled, "purchase_order_id", "line_total_incl_tax") == [("A", 50), ("B", 101)]
+    with pytest.raises(ValueError, match="restatement_id"):
+        jobs.rescale_purchase_amounts(spark, folder, folder, **factors)
+
+
+def test_undeclared_columns_survive_every_change(spark, lines, output):
+    def with_note(order_id, column):
+        return lines(purchase(order_id, 10)).selectExpr("*", f"'{order_id}' AS {column}")
+
+    output.write("po_item", with_note("A", "approver"))
+    jobs.append_new_purchase_lines(spark, output.folder, batch=with_note("B", "project"))
+    jobs.merge_purchase_receipts(spark, output.folder, delivery=with_note("C", "approver"))
+    jobs.rescale_purchase_amounts(spark, output.folder, output.folder, class_factors=None)
+    jobs.merge_purchase_receipts(spark, output.folder, delivery=lines(purchase("D", 1)))
+    assert picked(output.read("po_item"), "approver", "project", "line_total_incl_tax") == [
+        ("A", None, 30),
+        ("C", None, 30),
+        (None, "B", 30),
+        (None, None, 1),
+    ]
+
+
 def test_appending_skips_known_orders_and_keeps_stored_files(spark, lines, output):
     stored = output.write("po_item", lines(purchase("A", 1)))
     batch = lines(purchase("A", 10, line_number=2), purchase("B", 100), purchase("B", 100))

@@ -2,10 +2,12 @@
 
 import json
 
+import pytest
+
 from supplyloom.plans.quality import jobs as quality
 from supplyloom.plans.sales import jobs as sales
 from supplyloom.sources.tables import Output
-from tests.sample_rows import header, line, picked
+from tests.sample_rows import header, line, picked, purchase
 
 
 def test_orphans_and_empty_keys_are_listed_apart(spark, given, output):
@@ -29,6 +31,57 @@ def test_resends_are_told_from_conflicts(spark, given):
     assert found == [("order_item", "changed|1", 3, 2), ("order_item", "resent|1", 2, 1)]
 
 
+def test_an_id_is_suggested_only_if_no_other_fits(spark, given):
+    typed = ["ALV-1", "alv-1", " ALV-1 ", "ALV-1X", "ALV-1X", "alv-12", "Twin", "ALV"]
+    folder = given(
+        item_master=[dict(product_id=name) for name in ("ALV-1", "ALV-12", "TWIN", "twin")],
+        order_item=[line("1", product_id=name) for name in typed],
+    )
+    assert picked(quality.mistyped_keys(spark, folder), "key", "child_rows", "likely_key") == [
+        (" ALV-1 ", 1, "ALV-1"),
+        ("ALV", 1, None),
+        ("ALV-1X", 2, "ALV-1"),
+        ("Twin", 1, None),
+        ("alv-1", 1, "ALV-1"),
+        ("alv-12", 1, "ALV-12"),
+    ]
+
+
+def test_code_lists_are_a_parameter(spark, given):
+    folder = given(po_item=[purchase("A", kind=kind) for kind in ("own", "Own ", "direct", None)])
+    assert picked(quality.unknown_codes(spark, folder, code_lists={"material_type": ["own"]})) == [
+        ("po_item", "material_type", "Own ", 1, "own"),
+        ("po_item", "material_type", "direct", 1, None),
+    ]
+
+
+def test_lost_headers_are_told_from_conflicting_ones(spark, given):
+    january, february = "2025-01-01", "2025-02-01"
+    order_dates = {
+        "sound": [january, january],
+        "lost": [None],
+        "partly_lost": [january, None],
+        "conflicting": [january, february, None],
+    }
+    rows = [purchase(name, order_date=day) for name, days in order_dates.items() for day in days]
+    findings = quality.document_header_audit(spark, given(po_item=rows))
+    expected = [(name, name) for name in ("conflicting", "lost", "partly_lost")]
+    assert picked(findings, "document_id", "finding") == expected
+
+
+def test_minimum_quantities_may_be_given_per_dealer(spark, given):
+    folder = given(order_header=[header("1")], order_item=[line("1", 3), line("no header", 0)])
+
+    def raised(*minimums):
+        table = spark.createDataFrame(minimums, "customer_id string, minimum int")
+        fixed = sales.fix_minimum_order_quantity(spark, folder, dealer_minimums=table)
+        return picked(fixed, "quantity")
+
+    assert raised(("A", 8), ("A", 8), ("B", None)) == [(1,), (8,)]
+    with pytest.raises(Exception, match="more than one minimum is given for A"):
+        raised(("A", 8), ("A", 9))
+
+
 def test_raising_quantities_again_changes_nothing(spark, given):
     folder = given(
         order_header=[header("far"), header("near", customer_id="unknown")],

@@ -65,7 +65,8 @@ def test_scans_read_only_what_a_kpi_needs(spark, sample_dir, settings):
 
 def test_checkpoints_go_to_the_shared_folder(spark):
     runtime.checkpoint(spark.range(3))
-    assert runtime.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+    folder = runtime.shared_folder(spark).removeprefix("file:")
+    assert folder in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_cluster_must_name_its_shared_folder():

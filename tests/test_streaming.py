@@ -39,6 +39,8 @@ def test_stops_and_replays_lose_and_double_nothing(spark, tmp_path, output, job,
         run()
     with stopped_at("_commits/000002"):
         run()
+    with stopped_at(f"{table}/_commits/000002", once_committed=True):
+        run()
     arrive(2)
     assert_matches_sql(run(), statement(job.__name__), str(folder))
     assert commit_count(output.folder, table) == 3

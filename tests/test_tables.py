@@ -39,7 +39,8 @@ def test_a_stopped_write_is_never_seen(output, frame):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
-    assert numbers(table.append(frame(("a", 2)))) == [2]
+    table.append(frame(("a", 2)))
+    assert numbers(table.read()) == [2]
 
 
 def test_a_delivery_counts_once_even_after_compaction(output, frame):
@@ -47,7 +48,8 @@ def test_a_delivery_counts_once_even_after_compaction(output, frame):
     table.append(frame(("a", 1)), Delivery("feed", 0))
     table.append(frame(("a", 2)).select("n", "part"), Delivery("feed", 1))
     table.compact()
-    assert numbers(table.append(frame(("a", 1)), Delivery("feed", 0))) == [1, 2]
+    table.append(frame(("a", 1)), Delivery("feed", 0))
+    assert numbers(table.read()) == [1, 2]
     assert len(table.unused_folders()) == 2
 
 
@@ -61,7 +63,10 @@ def test_appending_other_columns_is_refused(output, frame):
 def test_merging_rewrites_only_touched_partitions(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path / "odd [name] 100%"), partition_by="part")
     before = table.replace(frame(("kept", 1), ("a/b {c}", 2), (None, 3)))
-    after = table.merge(frame(("a/b {c}", 20), (None, 30), ("new", 40)), lambda a, b: a.union(b))
+    changes = frame(("a/b {c}", 20), (None, 30), ("new", 40))
+    assert len(table.partitions_of(changes).inputFiles()) == 2
+    table.merge(changes, lambda stored, changed: stored.union(changed))
+    after = table.read()
     assert numbers(after) == [1, 2, 3, 20, 30, 40]
     [untouched] = set(before.inputFiles()) & set(after.inputFiles())
     assert "part=kept" in untouched
@@ -70,7 +75,8 @@ def test_merging_rewrites_only_touched_partitions(spark, tmp_path, frame):
 def test_a_partition_can_be_replaced_by_nothing(output, frame):
     table = output.table("t", partition_by="part")
     table.replace(frame(("2025-11", 1), ("2025-12", 2)))
-    assert numbers(table.replace_partition("2025-12", frame(("x", 0)).limit(0))) == [1]
+    table.replace_partition("2025-12", frame(("x", 0)).limit(0))
+    assert numbers(table.read()) == [1]
 
 
 def test_csv_tables_keep_any_text(spark, output):
@@ -86,6 +92,7 @@ def test_inputs_are_checked_against_their_schema(spark, rough_dir):
     with pytest.raises(SchemaError, match="order_id is timestamp_ntz.*customer_id is missing"):
         conform(broken, "order_header")
     shuffled = headers.selectExpr("1 AS extra", *reversed(headers.columns))
-    assert conform(shuffled, "order_header").schema == SCHEMAS["order_header"]
+    conformed = conform(shuffled, "order_header")
+    assert (conformed.schema[:-1], conformed.columns[-1]) == (SCHEMAS["order_header"], "extra")
     with pytest.raises(ValueError, match="unknown table"):
         Bronze(spark, rough_dir).table("orders")
