@@ -34,6 +34,12 @@ def year_month(moment: ColumnOrName) -> Column:
     return F.substring(day_of(moment).cast("string"), 1, 7)
 
 
+def well_formed_month(text: ColumnOrName) -> Column:
+    """Text that is a month written YYYY-MM, else null; unlike free text it can name a folder."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z"), text)
+
+
 def first_day(month: str) -> date:
     """The first day of a month given as YYYY-MM."""
     day = datetime.strptime(month, "%Y-%m").date()

@@ -1,4 +1,4 @@
-"""The rules that turn a bronze table into a silver one. Applying them twice changes nothing."""
+"""The rules that turn a bronze table into a silver one. Applying them twice changes no value."""
 
 import operator
 from functools import reduce
@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from supplyloom.functions.amounts import total
+from supplyloom.functions.amounts import total, total_where
 from supplyloom.functions.columns import columns_of_type, quoted
-from supplyloom.functions.dates import open_ended, year_month
+from supplyloom.functions.dates import open_ended, well_formed_month, year_month
 from supplyloom.functions.products import product_market
-from supplyloom.sources.schemas import SCHEMAS
+from supplyloom.sources.schemas import schema_of
 
 # The date that puts a row of each fact table into a month.
-MONTH_SOURCES = {
+MONTH_OF_DATE = {
     "order_header": "order_timestamp",
     "order_item": "pricing_date",
     "shipment_item": "shipment_timestamp",
@@ -22,6 +22,10 @@ MONTH_SOURCES = {
     "po_item": "order_date",
     "demand_forecast": "forecast_week",
 }
+# The tables that state their month as text.
+MONTH_AS_TEXT = {"payroll": "payment_period", "inventory_record": "year_month"}
+
+_ADDED = ("bronze_rows", "was_cleaned")
 
 
 def cleaned_columns(rows: DataFrame) -> dict[str, Column]:
@@ -36,25 +40,39 @@ def cleaned_columns(rows: DataFrame) -> dict[str, Column]:
 
 
 def to_silver(rows: DataFrame, table: str) -> DataFrame:
-    """Clean a bronze table, keep one header per order, and give dated facts a ``year_month``."""
-    if table == "order_header":
-        rows = rows.dropDuplicates(SCHEMAS[table].names)
-    silver = rows.withColumns(cleaned_columns(rows))
-    if table == "payroll":
-        return silver.withColumn("year_month", F.col("payment_period"))
-    if table in MONTH_SOURCES:
-        return silver.withColumn("year_month", year_month(MONTH_SOURCES[table]))
+    """Clean a bronze table, keep one header per order, and give dated facts a ``year_month``.
+
+    Each row tells how many ``bronze_rows`` it stands for and whether it ``was_cleaned``. Facts
+    also get the ``month`` to partition by, which is null where ``year_month`` is malformed.
+    """
+    rows = _one_per_order(rows) if table == "order_header" else _each_once(rows)
+    cleaned = cleaned_columns(rows)
+    same = [value.eqNullSafe(F.col(quoted(name))) for name, value in cleaned.items()]
+    silver = rows.withColumns({**cleaned, "was_cleaned": ~reduce(operator.and_, same)})
+    if table in MONTH_OF_DATE:
+        month = year_month(MONTH_OF_DATE[table])
+        return silver.withColumns({"year_month": month, "month": month})
+    if table in MONTH_AS_TEXT:
+        text = F.col(MONTH_AS_TEXT[table])
+        return silver.withColumns({"year_month": text, "month": well_formed_month(text)})
     return silver
 
 
-def count_changes(rows: DataFrame) -> DataFrame:
-    """One row with ``rows_read`` and the number of them that cleaning alters."""
-    same = [value.eqNullSafe(F.col(name)) for name, value in cleaned_columns(rows).items()]
-    changed = ~reduce(operator.and_, same)
-    return rows.agg(F.count("*").alias("rows_read"), F.count_if(changed).alias("rows_changed"))
+def silver_counts(silver: DataFrame, table: str) -> DataFrame:
+    """One row with the rows read, altered and written, and the nulls in the declared columns."""
+    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in schema_of(table).names))
+    return silver.agg(
+        total("bronze_rows").alias("rows_read"),
+        total_where("bronze_rows", "was_cleaned").alias("rows_changed"),
+        F.count("*").alias("rows_written"),
+        total(nulls).alias("null_values"),
+    )
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bronze_rows", F.lit(1).cast("bigint"))
 
 
-def count_nulls(rows: DataFrame) -> DataFrame:
-    """One row with ``rows_written`` and the number of null cells in them."""
-    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in rows.columns))
-    return rows.agg(F.count("*").alias("rows_written"), total(nulls).alias("null_values"))
+def _one_per_order(headers: DataFrame) -> DataFrame:
+    copies = headers.groupBy(*(quoted(name) for name in headers.columns if name not in _ADDED))
+    return copies.agg(F.count("*").alias("bronze_rows"))

@@ -18,7 +18,7 @@ from supplyloom.operators import ordering
 from supplyloom.operators.joins import lookup, mark_present
 from supplyloom.operators.orders import with_optional_header
 from supplyloom.operators.purchase_orders import line_amounts
-from supplyloom.operators.spend import of_type
+from supplyloom.operators.spend import of_type, part_category
 
 MAIN_PLANT = "S000000"
 BILL_KEY = ["product_id", "site_id"]
@@ -150,10 +150,11 @@ def price_needs(needs: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def draft_lines(priced_needs: DataFrame, terms: PurchaseTerms = PurchaseTerms()) -> DataFrame:
-    """The needs that can be ordered, as purchase lines with their amounts."""
+    """The needs that can be ordered, as purchase lines with their category and amounts."""
     amounts = line_amounts(F.col("quantity"), F.col("unit_price_ex_tax"), terms.tax_rate)
     orderable = priced_needs.where(F.col("outcome") == "drafted")
-    return orderable.withColumns(amounts).drop("outcome", "line_subtotal_incl_tax")
+    described = orderable.withColumns({"material_category": part_category(), **amounts})
+    return described.drop("outcome", "line_subtotal_incl_tax")
 
 
 def draft_headers(

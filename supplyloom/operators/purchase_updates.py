@@ -18,9 +18,9 @@ def with_block(lines: DataFrame) -> DataFrame:
 
 
 def in_layout_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` with every column of the stored table, matched by name."""
+    """``lines`` with every column of the stored table, and their block only if it has blocks."""
     widened = stack([stored.limit(0), lines])
-    return with_block(widened) if BLOCK in stored.columns else widened.drop(BLOCK)
+    return widened if BLOCK in stored.columns else widened.drop(BLOCK)
 
 
 def of_new_orders(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def _lines_and_amount() -> list[Column]:
     return [F.count("*").alias("line_count"), _amount().alias("amount")]
 
 
+def part_category(rules: Sequence[tuple[str, str]] = PART_CATEGORIES) -> Column:
+    """The category that the prefix of a line's material id stands for."""
+    return by_prefix("material_id", rules, OTHER_PARTS)
+
+
 def of_type(po_items: DataFrame, material_type: str) -> DataFrame:
     """The lines for 'direct' materials, which go into vehicles, or for 'indirect' supplies."""
     return po_items.where(F.col("material_type") == material_type)
@@ -95,10 +100,9 @@ def by_purchase_order(po_items: DataFrame) -> DataFrame:
 def by_part_category(
     po_items: DataFrame, rules: Sequence[tuple[str, str]] = PART_CATEGORIES
 ) -> DataFrame:
-    """Lines, distinct materials and amount per category, as told by the material id's prefix."""
-    category = by_prefix("material_id", rules, OTHER_PARTS)
+    """Lines, distinct materials and amount per ``part_category``."""
     materials = po_items.groupBy("material_id").agg(*_lines_and_amount())
-    return materials.groupBy(category.alias("category")).agg(
+    return materials.groupBy(part_category(rules).alias("category")).agg(
         F.sum("line_count").alias("line_count"),
         F.count_if(is_filled("material_id")).alias("materials"),
         F.sum("amount").alias("amount"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.dates import year_month
 from supplyloom.operators import assembly, cleaning, forecasts, profiling
-from supplyloom.operators.joins import side_by_side, stack, stack_named
+from supplyloom.operators.joins import stack, stack_named
 from supplyloom.runtime import checkpoint, in_parallel
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
@@ -125,11 +125,8 @@ def build_silver_layer(
     bronze.tables(*tables)
 
     def build(name: str) -> DataFrame:
-        raw = bronze.table(name)
         silver = cleaning.to_silver(bronze.whole(name), name)
-        partition_by = "year_month" if "year_month" in silver.columns else None
-        stored = output.table(name, partition_by).replace(silver).selectExpr(*raw.columns)
-        counts = stack([cleaning.count_changes(raw), cleaning.count_nulls(stored)])
-        return counts.withColumn("table_name", F.lit(name))
+        table = output.table(name, "month" if "month" in silver.columns else None)
+        return cleaning.silver_counts(table.replace(silver), name)
 
-    return side_by_side(["table_name"], *in_parallel(spark, build, tables))
+    return stack_named(zip(tables, in_parallel(spark, build, tables)))

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyloom.functions.dates import previous_month
+from supplyloom.functions.dates import previous_month, well_formed_month
 from supplyloom.operators import inventory, orders, profiling
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
@@ -157,8 +157,8 @@ def close_inventory_month(
     closing = inventory.closing_rows(records, month)
     history = Output(spark, output_dir).table("stock_history", partition_by="month")
     if not history.exists():
-        # Folder names cannot tell an empty month from a null one, so year_month stays in the rows.
-        history.replace(inventory.month_end_rows(records).withColumn("month", F.col("year_month")))
+        counts = inventory.month_end_rows(records)
+        history.replace(counts.withColumn("month", well_formed_month("year_month")))
     history.replace_partition(month, closing)
     return history.read().drop("month")
 

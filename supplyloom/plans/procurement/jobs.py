@@ -249,9 +249,10 @@ def append_new_purchase_lines(
     Columns are matched by name. Stored files are not rewritten, and sending a batch again adds
     nothing. Returns what happened per material type.
     """
-    table, batch = Output(spark, output_dir).table("po_item"), conform(batch, "po_item").drop(BLOCK)
+    table = Output(spark, output_dir).table("po_item", partition_by=BLOCK)
+    batch = purchase_updates.with_block(conform(batch, "po_item"))
     before = table.read() if table.exists() else batch.limit(0)
-    new_lines = purchase_updates.of_new_orders(batch, before)
+    new_lines = purchase_updates.of_new_orders(batch, table.partitions_of(batch))
     table.append(purchase_updates.in_layout_of(before, new_lines))
     return purchase_updates.append_report(before, batch, table.read())
 

@@ -101,6 +101,8 @@ class Table:
         base = self._latest()
         if not base.number:
             return changes.limit(0)
+        if not base.partition_by:
+            return self._scan(base)
         values = changes.select(F.col(base.partition_by).cast("string")).distinct().collect()
         touched = {row[0] or _UNNAMED_PARTITION for row in values}
         folders = [folder for folder in base.folders if _partition(folder) in touched]
@@ -150,7 +152,8 @@ class Table:
         if not base.includes(delivery):
             rows = self._conform(base, combine(self.partitions_of(changes), changes))
             written = self._write(base, rows)
-            kept = _outside(base.folders, {_partition(folder) for folder in written})
+            rewritten = written if base.partition_by else base.folders
+            kept = _outside(base.folders, {_partition(folder) for folder in rewritten})
             self._commit(base, rows, kept + written, delivery)
 
     def compact(self) -> None:

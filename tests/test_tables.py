@@ -72,6 +72,14 @@ def test_merging_rewrites_only_touched_partitions(spark, tmp_path, frame):
     assert "part=kept" in untouched
 
 
+def test_an_unpartitioned_table_is_merged_as_a_whole(output, frame):
+    table = output.table("t")
+    table.append(frame(("a", 1)))
+    table.append(frame(("b", 2)))
+    table.merge(frame(("a", 3)), lambda stored, changed: stored.union(changed))
+    assert numbers(table.read()) == [1, 2, 3]
+
+
 def test_a_partition_can_be_replaced_by_nothing(output, frame):
     table = output.table("t", partition_by="part")
     table.replace(frame(("2025-11", 1), ("2025-12", 2)))
