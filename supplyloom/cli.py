@@ -7,8 +7,9 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 import types
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from typing import get_args, get_origin, get_type_hints
@@ -16,11 +17,13 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyloom import plans
+from supplyloom.plans import Job
 from supplyloom.runtime import session_builder
+from supplyloom.sources.schemas import SchemaError
 from supplyloom.sources.tables import Output, Table
 
-Job = Callable[..., DataFrame]
-
+# Exit statuses; a crash gives 1.
+BAD_INPUT = 2
 CHECK_FAILED = 3
 
 
@@ -43,26 +46,43 @@ def all_jobs() -> dict[str, Job]:
 
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser whose subcommands and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="supplyloom", description="Run one supply-chain job.")
+    parser = argparse.ArgumentParser(
+        prog="supplyloom", description="Run one supply-chain job.", fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
-        described = inspect.getdoc(job).replace("``", "").replace("%", "%%")
-        command = commands.add_parser(name, help=described.splitlines()[0], description=described)
+        described = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name,
+            help=described.splitlines()[0].replace("%", "%%"),
+            description=described,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         parameters = dict(inspect.signature(job).parameters)
         parameters.pop("spark", None)
         for key, parameter in parameters.items():
             required = parameter.default is parameter.empty or key == "output_dir"
-            usual = None if required else f"default: {parameter.default}"
+            usual = None if required else f"default: {to_text(parameter.default)}"
             command.add_argument(f"--{key.replace('_', '-')}", required=required, help=usual)
         if "output_dir" not in parameters:
             command.add_argument("--output-dir", help="store the result here, under the job's name")
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
-        command.add_argument(
-            "--strict", action="store_true", help=f"exit with {CHECK_FAILED} if a check has failed"
-        )
+        command.set_defaults(strict=False)
+        if hasattr(job, "fails_where"):
+            consequence = f"exit with {CHECK_FAILED} if the check fails"
+            command.add_argument("--strict", action="store_true", help=consequence)
     return parser
 
 
+def to_text(value: object) -> str:
+    """A parameter's value as it is written on the command line."""
+    if dataclasses.is_dataclass(value):
+        value = dataclasses.asdict(value)
+    if isinstance(value, Mapping | tuple | list):
+        return json.dumps(value, default=str, ensure_ascii=False)
+    return "none" if value is None else str(value)
+
+
 def from_text(text: str, kind: object, spark: SparkSession) -> object:
     """An option's value. Tables are paths; lists, mappings and groups of settings are JSON."""
     if isinstance(kind, types.UnionType):
@@ -94,21 +114,29 @@ def _typed(value: object, kind: object) -> object:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named on the command line and return the exit status."""
     jobs = all_jobs()
-    options = build_parser(jobs).parse_args(arguments)
+    parser = build_parser(jobs)
+    options = parser.parse_args(arguments)
     job = jobs[options.job]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("supplyloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(options.job).getOrCreate()
-    kinds = get_type_hints(job)
-    given = {
-        name: spark if kind is SparkSession else from_text(getattr(options, name), kind, spark)
-        for name, kind in kinds.items()
-        if kind is SparkSession or getattr(options, name, None) is not None
-    }
-    result = job(**given)
-    if options.output_dir and "output_dir" not in kinds:
+    given = {}
+    for name, kind in get_type_hints(job).items():
+        if kind is SparkSession:
+            given[name] = spark
+        elif (text := getattr(options, name, None)) is not None:
+            try:
+                given[name] = from_text(text, kind, spark)
+            except (ValueError, ArithmeticError) as problem:
+                parser.error(f"cannot read {name} from {text!r}: {problem}")
+    try:
+        result = job(**given)
+    except SchemaError as problem:
+        print(f"{options.job}: {problem}", file=sys.stderr)
+        return BAD_INPUT
+    if options.output_dir and "output_dir" not in given:
         result = Output(spark, options.output_dir).write(options.job, result)
     if options.show:
         result.show(options.show, truncate=False)
-    failed = options.strict and "passed" in result.columns and result.where("NOT passed").head()
+    failed = options.strict and not result.where(job.fails_where).isEmpty()
     return CHECK_FAILED if failed else 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total, units
 from supplyloom.operators.joins import lookup, stack
-from supplyloom.runtime import checkpoint, checkpoint_and_count
+from supplyloom.runtime import checkpoint, checkpoint_and_count, measured
 
 ITEM = ["site_id", "item_id"]
 PARENT = ["site_id", "parent"]
@@ -125,12 +125,14 @@ def roll_up_costs(bom: DataFrame, prices: DataFrame) -> DataFrame:
 def levels_and_loops(bom: DataFrame) -> DataFrame:
     """Each item's planning level (its greatest depth below a root) and whether it is on a loop."""
     edges = checkpoint(links(bom).select(*PARENT, "component").distinct())
-    upward = layers(edges.selectExpr("site_id", "component AS parent", "parent AS component"))
+    upward = layers(_reversed(edges))
+    # Peeling from the other end too leaves only the links on loops and between them.
+    suspects = layers(_reversed(upward.looping_links)).looping_links
     known = stack(
         [
             edges.selectExpr("site_id", "parent AS item_id", "0 AS level"),
             upward.heights.selectExpr("site_id", "parent AS item_id", "height AS level"),
-            items_on_loops(upward.looping_links).withColumn("on_loop", F.lit(True)),
+            items_on_loops(suspects).withColumn("on_loop", F.lit(True)),
         ]
     )
     return known.groupBy(*ITEM).agg(
@@ -147,7 +149,7 @@ def items_on_loops(edges: DataFrame) -> DataFrame:
     item, the link lies on a loop through that item. What is still undecided is labelled afresh.
     """
     found = [edges.limit(0).select(*PARENT)]
-    undecided, size = checkpoint_and_count(_to_assemblies(edges))
+    undecided, size = checkpoint_and_count(edges)
     while size:
         labels = _lowest_above_and_below(undecided)
         of_parent = labels.withColumnRenamed("item_id", "parent")
@@ -159,7 +161,9 @@ def items_on_loops(edges: DataFrame) -> DataFrame:
             "left_semi",
         )
         closes_loop = F.col("above") == F.col("below")
-        agreeing, size = checkpoint_and_count(agreeing, ~closes_loop)
+        # A plain checkpoint would hand on Spark's size estimate, which these self-joins raise to a
+        # higher power each time, until computing the estimate takes longer than the job.
+        agreeing, size = checkpoint_and_count(agreeing, ~closes_loop, store=measured)
         found.append(agreeing.where(closes_loop).select(*PARENT))
         undecided = agreeing.where(~closes_loop).drop("above", "below")
     return stack(found).distinct().withColumnRenamed("parent", "item_id")
@@ -198,6 +202,10 @@ def supplier_exposure(dependencies: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("site_id", "component AS parent", "parent AS component")
+
+
 def _assemblies(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("site_id", "parent AS component").distinct()
 
@@ -241,12 +249,17 @@ def _roll_up(
 
 
 def _lowest_above_and_below(edges: DataFrame) -> DataFrame:
-    """For each item, the lowest id among it and its ancestors, and among it and its descendants."""
+    """For each item, the lowest among it and its ancestors, and among it and its descendants.
+
+    Items are ranked by a hash of their id. By id, a chain of loops that is numbered from its ends
+    would lose only two loops each time instead of falling into short pieces.
+    """
     neighbours = edges.selectExpr(
         "site_id",
         "stack(2, parent, component, true, component, parent, false) AS (item_id, next, downward)",
     )
-    labels = neighbours.selectExpr(*ITEM, "item_id AS above", "item_id AS below").distinct()
+    rank = "concat(xxhash64(item_id), ' ', item_id)"
+    labels = neighbours.selectExpr(*ITEM, f"{rank} AS above", f"{rank} AS below").distinct()
     while True:
         offers = lookup(neighbours, labels, ITEM, "inner").selectExpr(
             "site_id",

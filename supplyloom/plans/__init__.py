@@ -4,3 +4,22 @@ A job is a function ``(spark, input_dir)`` that returns its main result. Jobs th
 take ``output_dir``. The SQL file of the same name beside a job states the same result
 independently; the tests run it in DuckDB and compare.
 """
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+
+def check(fails_where: str = "true") -> Callable[[Job], Job]:
+    """Mark a job as a check that has failed if any row of its result meets the SQL condition.
+
+    By default the result is a list of violations, so any row at all is a failure.
+    """
+
+    def mark(job: Job) -> Job:
+        job.fails_where = fails_where
+        return job
+
+    return mark

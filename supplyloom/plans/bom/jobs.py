@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from supplyloom.operators import bom, bom_graph, materials, orders
 from supplyloom.operators.bom import ClassComponents
+from supplyloom.plans import check
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -91,6 +92,7 @@ def multi_level_bom(
     return stored["multi_level_bom"]
 
 
+@check("on_loop")
 def bom_levels_and_loops(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every item's planning level in each site's bills, and the items that contain themselves.
 

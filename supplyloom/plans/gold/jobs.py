@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.as_of import RUNNING_MONTH
 from supplyloom.functions.amounts import TAX_RATE, money, total, with_tax
 from supplyloom.functions.dates import in_month
 from supplyloom.functions.products import ELECTRIC, SAFETY_EQUIPPED
 from supplyloom.operators import facts, inventory, kpis, orders, pricing
 from supplyloom.operators.joins import side_by_side, stack
 from supplyloom.plans.gold.tables import GOLD_TABLES, GoldTables, KpiRules, SharedGoldTables
-from supplyloom.plans.inventory.jobs import RUNNING_MONTH
 from supplyloom.runtime import checkpoint, in_parallel
 from supplyloom.sources.bronze import ORDERS, SALES, Bronze
 from supplyloom.sources.schemas import declared_columns

@@ -10,15 +10,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.as_of import FIRST_MONTH, RUNNING_MONTH
 from supplyloom.functions.dates import previous_month, well_formed_month
 from supplyloom.operators import inventory, orders, profiling
+from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
-RUNNING_MONTH = "2025-12"
-
 
+@check("status IN ('insufficient', 'no_inventory_data')")
 def inventory_sufficiency_validation(
     spark: SparkSession,
     input_dir: str,
@@ -71,6 +72,7 @@ def stock_turnover_days(
     return turnover
 
 
+@check("NOT sufficient")
 def current_inventory_validation(
     spark: SparkSession,
     input_dir: str,
@@ -122,7 +124,7 @@ def stock_roll_forward(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    first_month: str = "2022-01",
+    first_month: str = FIRST_MONTH,
     last_month: str = previous_month(RUNNING_MONTH),
     idle_opening: Decimal = Decimal(15),
     idle_decay: Decimal = Decimal(2),

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from supplyloom.functions.amounts import total
 from supplyloom.operators import fulfilment, profiling, shipping
 from supplyloom.operators.shipping import Tariff
+from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
 
+@check("NOT passed")
 def order_shipment_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def order_shipment_validation(
     return stored["order_shipment_validation"]
 
 
+@check()
 def line_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order lines that were shipped short, in excess or not at all.
 
@@ -41,6 +44,7 @@ def line_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     return fulfilment.mismatches(quantities)
 
 
+@check()
 def product_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Products that an order got too few or too many of, on whichever lines they were booked.
 
@@ -51,6 +55,7 @@ def product_quantity_mismatches(spark: SparkSession, input_dir: str) -> DataFram
     return fulfilment.mismatches(fulfilment.product_quantities(*documents))
 
 
+@check()
 def orders_without_shipment(spark: SparkSession, input_dir: str) -> DataFrame:
     """The backlog: orders of which nothing has been shipped.
 
@@ -61,6 +66,7 @@ def orders_without_shipment(spark: SparkSession, input_dir: str) -> DataFrame:
     return covered.where(~F.col("has_shipment")).drop("has_shipment")
 
 
+@check()
 def shipments_before_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shipments dated before an order that they carry, with both times.
 
@@ -78,6 +84,7 @@ def split_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
     return fulfilment.split_orders(*Bronze(spark, input_dir).tables("order_item", "shipment_item"))
 
 
+@check()
 def delivery_status_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +102,7 @@ def delivery_status_audit(
     return stored["delivery_status_audit"]
 
 
+@check("finding != 'ok'")
 def freight_invoice_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Carriers' invoices against shipments: unknown, unbilled, billed twice or expedited idly.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyloom.operators import orders, payroll
 from supplyloom.operators.payroll import PayRates
+from supplyloom.plans import check
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -28,6 +29,7 @@ def payroll_run(
     return Output(spark, output_dir).write("pay_slips", slips)
 
 
+@check()
 def pay_slip_audit(
     spark: SparkSession,
     input_dir: str,

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.as_of import FIRST_FORECAST_WEEK, LAST_FINISHED_WEEK
 from supplyloom.learning import demand
 from supplyloom.operators import forecasts, inventory, materials, ordering, stock_policy
 from supplyloom.operators.joins import one_per_key, stack
@@ -129,7 +130,7 @@ def repeat_latest_forecast(spark: SparkSession, input_dir: str, *, weeks: int =
 
 
 def forecast_accuracy(
-    spark: SparkSession, input_dir: str, *, last_finished_week: date = date(2025, 12, 21)
+    spark: SparkSession, input_dir: str, *, last_finished_week: date = LAST_FINISHED_WEEK
 ) -> DataFrame:
     """How far the issued forecasts were from the orders that came in, per product and site.
 
@@ -146,7 +147,7 @@ def learn_demand_quantiles(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    first_week: date = date(2025, 11, 30),
+    first_week: date = FIRST_FORECAST_WEEK,
     weeks: int = 4,
 ) -> DataFrame:
     """Forecast weekly p10, p50 and p90 per product and site from the orders before ``first_week``.

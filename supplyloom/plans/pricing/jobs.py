@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyloom.functions.amounts import TAX_RATE, money, with_tax
 from supplyloom.operators import integrity, pricing
 from supplyloom.operators.pricing import PriceSchedule
+from supplyloom.plans import check
 from supplyloom.sources.bronze import SALES, Bronze
 from supplyloom.sources.tables import Output
 
@@ -46,6 +47,7 @@ def disjoint_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.effective_prices(Bronze(spark, input_dir).price_condition)
 
 
+@check()
 def overlapping_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Conditions that overlap an earlier one of the same product and customer, and by how much.
 
@@ -55,6 +57,7 @@ def overlapping_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.overlapping_conditions(Bronze(spark, input_dir).price_condition)
 
 
+@check()
 def inverted_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Conditions that end before they start, and so silently price nothing.
 
@@ -63,6 +66,7 @@ def inverted_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.inverted_conditions(Bronze(spark, input_dir).price_condition)
 
 
+@check()
 def price_match_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order lines that don't have exactly one valid price, with the reason.
 
@@ -72,6 +76,7 @@ def price_match_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.ambiguous_lines(*Bronze(spark, input_dir).tables(*SALES))
 
 
+@check()
 def discount_rate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Conditions whose stated discount rate doesn't follow from their list and selling prices.
 
@@ -81,6 +86,7 @@ def discount_rate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.discount_findings(Bronze(spark, input_dir).price_condition)
 
 
+@check("inverted > 0")
 def price_condition_check(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.as_of import LATENESS_CUTOFF
 from supplyloom.functions.dates import date_literal
 from supplyloom.learning import late_receipts
 from supplyloom.learning.late_receipts import LatenessModel
@@ -19,6 +20,7 @@ from supplyloom.operators import ordering, profiling, purchase_orders, purchase_
 from supplyloom.operators.joins import one_per_key, side_by_side
 from supplyloom.operators.purchase_orders import LINE_KEY
 from supplyloom.operators.purchase_updates import BLOCK
+from supplyloom.plans import check
 from supplyloom.runtime import checkpoint, measured
 from supplyloom.sources import files
 from supplyloom.sources.bronze import Bronze
@@ -144,6 +146,7 @@ def approx_purchase_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
     return spend.approximate_distincts(Bronze(spark, input_dir).po_item)
 
 
+@check("NOT consistent")
 def purchase_order_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -156,6 +159,7 @@ def purchase_order_totals(
     return Output(spark, output_dir).write("purchase_order_header", headers)
 
 
+@check()
 def purchase_amount_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -172,6 +176,7 @@ def purchase_amount_audit(
     return stored["purchase_amount_audit"]
 
 
+@check()
 def price_out_of_band(
     spark: SparkSession,
     input_dir: str,
@@ -281,7 +286,7 @@ def learn_late_receipts(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    cutoff: date = date(2025, 7, 1),
+    cutoff: date = LATENESS_CUTOFF,
 ) -> DataFrame:
     """Score the lines ordered from ``cutoff`` on by their chance of arriving late.
 

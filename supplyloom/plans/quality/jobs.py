@@ -9,12 +9,14 @@ from supplyloom.operators import audits, codes, integrity, orders, pricing, prof
 from supplyloom.operators.codes import CodeLists
 from supplyloom.operators.integrity import Relation, Tables
 from supplyloom.operators.joins import stack, stack_named
+from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import SALES, Bronze
 from supplyloom.sources.schemas import PO_HEADER_COLUMNS, SCHEMAS, SHIPMENT_HEADER_COLUMNS
 from supplyloom.sources.tables import Output
 
 
+@check("NOT passed")
 def referential_integrity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def referential_integrity(
     return stored["referential_integrity"]
 
 
+@check()
 def mistyped_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Product and partner ids that no master knows, each with the id it was probably meant to be.
 
@@ -47,6 +50,7 @@ def mistyped_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return integrity.likely_keys(_related_tables(Bronze(spark, input_dir), relations), relations)
 
 
+@check()
 def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Primary keys that occur more than once, telling plain resends from conflicting versions.
 
@@ -58,6 +62,7 @@ def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return integrity.repeated_keys(bronze.table)
 
 
+@check()
 def document_header_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shipments and purchase orders whose header is lost or differs from line to line.
 
@@ -70,6 +75,7 @@ def document_header_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack_named([("shipment_item", shipped), ("po_item", bought)])
 
 
+@check()
 def unknown_codes(
     spark: SparkSession, input_dir: str, *, code_lists: CodeLists = codes.CODE_LISTS
 ) -> DataFrame:
@@ -96,6 +102,7 @@ def empty_fields(
     return stack_named(zip(tables, map(profiling.empty_fields, opened)))
 
 
+@check("NOT passed")
 def sales_data_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
     """A gate to pass before revenue is published: one row per rule, and an 'overall' verdict.
 

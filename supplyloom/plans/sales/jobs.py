@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.amounts import total
 from supplyloom.operators import orders
 from supplyloom.operators.joins import one_per_key
+from supplyloom.plans import check
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -58,6 +59,7 @@ def sellable_products(spark: SparkSession, input_dir: str) -> DataFrame:
     return orders.sellable_products(partners, products)
 
 
+@check()
 def region_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order lines on which a customer ordered a product meant for the other market.
 
@@ -67,6 +69,7 @@ def region_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     return orders.market_mismatches(*tables)
 
 
+@check()
 def inactive_partner_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders whose customer or location was not valid on the order day, or is inactive now.
 

@@ -62,11 +62,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def checkpoint_and_count(
+    rows: DataFrame,
+    where: Column | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them, or those matching ``where``, in the same pass."""
     observation = Observation()
     matching = F.count_if(F.lit(True) if where is None else where).alias("matching")
-    stored = checkpoint(rows.observe(observation, matching))
+    stored = store(rows.observe(observation, matching))
     return stored, observation.get["matching"]
 
 

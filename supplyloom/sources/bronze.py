@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplyloom.operators.joins import stack
 from supplyloom.runtime import in_parallel
 from supplyloom.sources import files
-from supplyloom.sources.schemas import conform, declared_columns, schema_of
+from supplyloom.sources.schemas import SchemaError, conform, declared_columns, schema_of
 from supplyloom.sources.tables import Table
 
 # Tables that are usually read together, in the order in which operators take them.
@@ -49,7 +49,7 @@ class Bronze:
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables. Their files are listed and their schemas checked side by side."""
-        in_parallel(self.spark, self.whole, set(names) - set(self._opened))
+        in_parallel(self.spark, self.whole, sorted(set(names) - set(self._opened)))
         return [self.table(name) for name in names]
 
     def whole(self, name: str) -> DataFrame:
@@ -67,7 +67,8 @@ class Bronze:
         if files.exists(self.spark, plain):
             return self.spark.read.parquet(files.literal_path(plain))
         there = ", ".join(files.list_names(self.spark, self.folder)).replace(".parquet", "")
-        raise ValueError(f"no table {name!r} in {self.folder}; choose from {there}")
+        advice = f"choose from {there}" if there else "the folder is empty or missing"
+        raise SchemaError(f"no table {name!r} in {self.folder}; {advice}")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet files arriving in ``<name>.parquet``, streamed with the declared schema."""

@@ -27,7 +27,7 @@ TIMESTAMP = TimestampNTZType()
 
 
 class SchemaError(ValueError):
-    """An input does not have the declared columns."""
+    """An input is missing or does not have the declared columns."""
 
 
 def _table(**columns: DataType) -> StructType:

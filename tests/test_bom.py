@@ -60,6 +60,15 @@ def test_paths_are_counted_without_being_listed(spark, given, output):
     assert picked(output.read("bom_roots_with_loops")) == [("S000000", "van")]
 
 
+def test_a_long_chain_of_loops_is_taken_apart(spark, given):
+    chain = [f"{number:02d}" for number in (*range(0, 14, 2), *range(13, 0, -2))]
+    looping = [item for item in chain if item != "06"]
+    links = [*zip(chain, chain[1:]), *zip(looping, looping)]
+    folder = given(bom_master=[bill(number, *link) for number, link in enumerate(links)])
+    items = picked(jobs.bom_levels_and_loops(spark, folder), "item_id", "on_loop")
+    assert items == [(item, item in looping) for item in sorted(chain)]
+
+
 def test_corrections_build_on_one_another_in_place(spark, given):
     name = "Alvo (+) 組立工程 - seat"
     folder = given(

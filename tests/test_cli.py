@@ -5,6 +5,7 @@ import inspect
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from typing import get_type_hints
 
 import pytest
 
@@ -56,3 +57,28 @@ def test_tables_are_passed_as_paths(spark, given, output):
 def test_a_failed_check_can_fail_the_run(spark, given, output):
     places = ["--input-dir", given(order_header=[header("1")]), "--output-dir", output.folder]
     assert cli.main(["order_shipment_validation", *places, "--strict"]) == cli.CHECK_FAILED
+
+
+def test_a_shortage_or_a_listed_violation_fails_the_run(spark, given, output):
+    folder = given(order_header=[header("1")], order_item=[line("1")])
+    places = ["--input-dir", folder, "--output-dir", output.folder]
+    for job in ("inventory_sufficiency_validation", "price_match_violations"):
+        assert cli.main([job, *places, "--strict"]) == cli.CHECK_FAILED
+    assert cli.main(["price_match_violations", *places]) == 0
+    assert cli.main(["inverted_price_periods", *places, "--strict"]) == 0
+
+
+def test_mistakes_are_explained_without_a_traceback(spark, tmp_path, capsys):
+    assert cli.main(["ebitda", "--input-dir", str(tmp_path)]) == cli.BAD_INPUT
+    assert "no table 'order_header'" in capsys.readouterr().err
+    for mistake in (["--tax-rate", "ten"], ["--strict"]):
+        with pytest.raises(SystemExit, match=str(cli.BAD_INPUT)):
+            cli.main(["ebitda", "--input-dir", str(tmp_path), *mistake])
+
+
+def test_every_default_can_be_typed_as_the_help_shows_it():
+    for job in cli.all_jobs().values():
+        kinds = get_type_hints(job)
+        for name, parameter in inspect.signature(job).parameters.items():
+            if (usual := parameter.default) is not parameter.empty:
+                assert cli.from_text(cli.to_text(usual), kinds[name], None) == usual

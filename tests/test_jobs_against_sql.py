@@ -17,6 +17,8 @@ def compare(spark, name, folder):
     assert_matches_sql(result, statements.statement(name), folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE if step in plan]
+    if hasattr(JOBS[name], "fails_where"):
+        assert result.selectExpr(JOBS[name].fails_where).dtypes[0][1] == "boolean"
 
 
 @pytest.fixture(scope="module")
