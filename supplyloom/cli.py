@@ -97,6 +97,10 @@ def from_text(text: str, kind: object, spark: SparkSession) -> object:
 
 def _typed(value: object, kind: object) -> object:
     origin, parts = get_origin(kind), get_args(kind)
+    if isinstance(kind, types.UnionType):
+        return None if value is None else _typed(value, parts[0])
+    if (dataclasses.is_dataclass(kind) or origin is Mapping) and not isinstance(value, dict):
+        raise ValueError(f"{value!r} is not a JSON object")
     if dataclasses.is_dataclass(kind):
         fields = get_type_hints(kind)
         if unknown := set(value) - set(fields):
@@ -104,6 +108,8 @@ def _typed(value: object, kind: object) -> object:
         return kind(**{name: _typed(item, fields[name]) for name, item in value.items()})
     if origin is Mapping:
         return {key: _typed(item, parts[1]) for key, item in value.items()}
+    if origin and not isinstance(value, list):
+        raise ValueError(f"{value!r} is not a list")
     if origin is tuple and Ellipsis not in parts:
         return tuple(_typed(item, part) for item, part in zip(value, parts, strict=True))
     if origin:

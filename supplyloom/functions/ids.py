@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.columns import ColumnOrName, as_column
 
 # Stored tables are laid out by these two numbers; changing them means rewriting those tables.
-BLOCK_DIGITS = 6
+LEADING_DIGITS = 2
 BLOCK_COUNT = 1024
 
 
@@ -55,11 +55,11 @@ def by_prefix(value: ColumnOrName, rules: Iterable[tuple[str, object]], default:
     return F.coalesce(*matches, F.lit(default))
 
 
-def id_block(value: ColumnOrName, digits: int = BLOCK_DIGITS) -> Column:
-    """A storage partition for a serial id; ids differing only in the last ``digits`` share one.
+def id_block(value: ColumnOrName) -> Column:
+    """A storage partition for an id: those of one series whose serial numbers begin alike share it.
 
-    Recent documents thus sit together and an upsert rewrites few partitions, while the number of
-    partitions stays bounded whatever the ids look like.
+    A block is thus about a hundredth of a series, however long its numbers are. Recent documents
+    sit together and an upsert rewrites few partitions, whose number is bounded for any ids.
     """
-    stem = F.left(value, F.length(value) - digits)
-    return F.pmod(F.xxhash64(stem), F.lit(BLOCK_COUNT)).cast("int")
+    stem = F.regexp_replace(value, rf"(\d{{1,{LEADING_DIGITS}}}+)\d*+\D*+\z", "$1")
+    return F.pmod(F.xxhash64(stem, F.length(value)), F.lit(BLOCK_COUNT)).cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total, units
-from supplyloom.operators.joins import lookup, stack
+from supplyloom.operators.joins import lookup, mark_present, stack
 from supplyloom.runtime import checkpoint, checkpoint_and_count, measured
 
 ITEM = ["site_id", "item_id"]
@@ -29,6 +29,18 @@ class Layers(NamedTuple):
     looping_links: DataFrame
 
 
+class Hierarchy(NamedTuple):
+    """The links that lead into no loop, and the parents from which one can be reached.
+
+    Both tell whether the parent ``is_assembly``, that is, a component itself. Links also tell the
+    parent's ``height`` and whether they lead ``to_assembly`` or to a bought component.
+    """
+
+    links: DataFrame
+    tallest: int
+    looping_parents: DataFrame
+
+
 class Flattened(NamedTuple):
     """Bought components per finished product, and the finished products that contain a loop."""
 
@@ -60,11 +72,10 @@ def layers(edges: DataFrame) -> Layers:
     """Peel the graph from below: each pass drops the links whose component has none of its own.
 
     A parent's ``height`` is the number of passes until its last link goes. Links that never go
-    lead into a loop, and their parents have a null height.
+    lead into a loop, and their parents have a null height. ``edges`` is read several times.
     """
-    remaining, size = checkpoint_and_count(edges.select(*PARENT, "component"))
-    stages = []
-    while size:
+    remaining, size, stages = edges.select(*PARENT, "component"), None, []
+    while size != 0:
         kept, kept_size = checkpoint_and_count(_to_assemblies(remaining))
         if kept_size == size:
             break
@@ -75,12 +86,22 @@ def layers(edges: DataFrame) -> Layers:
     return Layers(seen.groupBy(*PARENT).agg(height.alias("height")), len(stages), remaining)
 
 
-def flatten(bom: DataFrame) -> Flattened:
-    """Total quantity, number of routes and greatest depth of each bought component per root."""
+def hierarchy(bom: DataFrame) -> Hierarchy:
+    """Prepare the bills for working upward from the bought components."""
     edges = merged_links(bom)
     graph = layers(edges)
-    own = _to_bought(edges).selectExpr(
-        *PARENT,
+    parents = checkpoint(mark_present(graph.heights, _reversed(edges), PARENT, "is_assembly"))
+    placed = lookup(edges, parents.where("height IS NOT NULL"), PARENT, "inner")
+    assemblies = parents.selectExpr("site_id", "parent AS component", "true AS to_assembly")
+    flagged = lookup(placed, assemblies, COMPONENT).fillna(False, "to_assembly")
+    return Hierarchy(checkpoint(flagged), graph.tallest, parents.where("height IS NULL"))
+
+
+def flatten(bom: DataFrame) -> Flattened:
+    """Total quantity, number of routes and greatest depth of each bought component per root."""
+    graph = hierarchy(bom)
+    own = graph.links.where("NOT to_assembly").selectExpr(
+        "*",
         "component AS component_product_id",
         "per_parent AS quantity_per_unit",
         "link_rows AS path_count",
@@ -91,13 +112,13 @@ def flatten(bom: DataFrame) -> Flattened:
         "path_count": (F.col("path_count") * F.col("link_rows"), F.sum),
         "max_depth": (F.col("max_depth") + 1, F.max),
     }
-    totals = _roll_up(edges, graph, own, passed_up, ["component_product_id"])
-    used = edges.selectExpr("site_id", "component AS parent").distinct()
+    totals = _roll_up(graph, own, passed_up, ["component_product_id"])
 
     def roots(rows: DataFrame) -> DataFrame:
-        return lookup(rows, used, PARENT, "left_anti").withColumnRenamed("parent", "product_id")
+        finished = rows.where("NOT is_assembly").drop("is_assembly", "height")
+        return finished.withColumnRenamed("parent", "product_id")
 
-    return Flattened(roots(totals), roots(graph.looping_links.select(*PARENT).distinct()))
+    return Flattened(roots(totals), roots(graph.looping_parents))
 
 
 def roll_up_costs(bom: DataFrame, prices: DataFrame) -> DataFrame:
@@ -105,11 +126,9 @@ def roll_up_costs(bom: DataFrame, prices: DataFrame) -> DataFrame:
 
     Unpriced components cost 0 and clear ``fully_priced``. Above a loop both figures are null.
     """
-    edges = merged_links(bom)
-    graph = layers(edges)
-    prices = prices.withColumnRenamed("material_id", "component")
-    own = lookup(_to_bought(edges), prices, ["component"]).selectExpr(
-        *PARENT,
+    graph, prices = hierarchy(bom), prices.withColumnRenamed("material_id", "component")
+    own = lookup(graph.links.where("NOT to_assembly"), prices, ["component"]).selectExpr(
+        "*",
         "per_parent * coalesce(unit_cost, 0) AS material_cost",
         "unit_cost IS NOT NULL AS fully_priced",
     )
@@ -117,9 +136,8 @@ def roll_up_costs(bom: DataFrame, prices: DataFrame) -> DataFrame:
         "material_cost": (F.col("material_cost") * F.col("per_parent"), F.sum),
         "fully_priced": (F.col("fully_priced"), F.bool_and),
     }
-    looping = graph.looping_links.select(*PARENT).distinct()
-    costs = stack([_roll_up(edges, graph, own, passed_up), looping])
-    return costs.withColumnRenamed("parent", "product_id")
+    costs = stack([_roll_up(graph, checkpoint(own), passed_up), graph.looping_parents])
+    return costs.selectExpr("site_id", "parent AS product_id", *passed_up)
 
 
 def levels_and_loops(bom: DataFrame) -> DataFrame:
@@ -206,46 +224,38 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("site_id", "component AS parent", "parent AS component")
 
 
-def _assemblies(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("site_id", "parent AS component").distinct()
-
-
 def _to_assemblies(edges: DataFrame) -> DataFrame:
-    return lookup(edges, _assemblies(edges), COMPONENT, "left_semi")
-
-
-def _to_bought(edges: DataFrame) -> DataFrame:
-    return lookup(edges, _assemblies(edges), COMPONENT, "left_anti")
+    parents = edges.selectExpr("site_id", "parent AS component").distinct()
+    return lookup(edges, parents, COMPONENT, "left_semi")
 
 
 def _roll_up(
-    edges: DataFrame,
-    graph: Layers,
+    graph: Hierarchy,
     own: DataFrame,
     passed_up: Mapping[str, tuple[Column, Callable[[str], Column]]],
     detail: Sequence[str] = (),
 ) -> DataFrame:
-    """Total measures per parent and ``detail``, from the lowest assemblies upward.
+    """Total measures per parent and ``detail``: assemblies from the lowest up, then all the rest.
 
-    ``own`` is what parents get from their bought components. ``passed_up`` says for each measure
-    what an assembly's total contributes along a link, and which aggregate merges contributions.
+    ``own`` is what parents get along their links to bought components. ``passed_up`` says for each
+    measure what an assembly's total contributes along a link, and which aggregate merges them.
     """
-    heights = checkpoint(graph.heights.where(F.col("height").isNotNull()))
-    routes = checkpoint(lookup(_to_assemblies(edges), heights, PARENT, "inner"))
+    keys = [*PARENT, "is_assembly", *detail]
     merges = [merge(name).alias(name) for name, (_, merge) in passed_up.items()]
     contributions = [value.alias(name) for name, (value, _) in passed_up.items()]
-    keys = [*PARENT, "height", *detail]
-    pending = lookup(own, heights, PARENT, "inner")
-    finished = [pending.limit(0)]
-    for height in range(1, graph.tallest + 1):
-        pending = checkpoint(pending.groupBy(*keys).agg(*merges))
-        finished.append(pending.where(F.col("height") == height))
-        passed = routes.join(
-            finished[-1].drop("height").withColumnRenamed("parent", "component"), COMPONENT
-        )
-        waiting = pending.where(F.col("height") > height)
-        pending = waiting.unionByName(passed.select(*keys, *contributions))
-    return stack(finished).drop("height")
+    finished: list[DataFrame] = []
+
+    def totals(chosen: str) -> DataFrame:
+        parts = [own.where(chosen).select(*keys, *passed_up)]
+        if finished:
+            below = stack(finished).drop("is_assembly").withColumnRenamed("parent", "component")
+            routes = graph.links.where(chosen).where("to_assembly")
+            parts.append(routes.join(below, COMPONENT).select(*keys, *contributions))
+        return stack(parts).groupBy(*keys).agg(*merges)
+
+    for height in range(1, graph.tallest):
+        finished.append(checkpoint(totals(f"is_assembly AND height = {height}")))
+    return stack([*finished, totals(f"NOT is_assembly OR height = {graph.tallest}")])
 
 
 def _lowest_above_and_below(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT
 from supplyloom.operators.joins import stack
 from supplyloom.sources import files
 from supplyloom.sources.schemas import TIMESTAMP, SchemaError
-from supplyloom.sources.tables import CSV_OPTIONS
+from supplyloom.sources.tables import CSV_OPTIONS, WRITE_COLUMN
 
 # Tried in this order on files that are not UTF-8.
 LEGACY_ENCODINGS = ("cp932", "shift_jis")
@@ -70,8 +70,10 @@ class Inspection(NamedTuple):
 
 def find(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file`` path of every non-empty CSV file now in a folder or below it."""
+    if not files.exists(spark, folder):
+        raise SchemaError(f"there is no folder {folder}")
     reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}")
     return reader.load(files.literal_path(folder)).select(F.col("path").alias("source_file"))
 
 
@@ -104,11 +106,8 @@ def inspect(
             continue
         layout = _layout(summary.header.decode(encoding), encoding, summary.spans_lines)
         columns = tuple((renames or {}).get(name, name) for name in layout.columns)
-        names = {name.lower() for name in columns}
-        if len(names) < len(columns):
-            found.unreadable[path] = "the header names a column twice"
-        elif reserved := names & set(ADDED_COLUMNS):
-            found.unreadable[path] = f"the column name {min(reserved)} is reserved"
+        if problem := _header_problem(summary.header, columns):
+            found.unreadable[path] = problem
         else:
             found.layouts[layout._replace(columns=columns)].append(path)
     return found
@@ -214,6 +213,19 @@ def _layout(header: str, encoding: str, spans_lines: bool) -> Layout:
     return Layout(encoding, line_end, spans_lines or bool(rest), tuple(columns))
 
 
+def _header_problem(line: bytes, columns: Sequence[str]) -> str | None:
+    names = {name.lower() for name in columns}
+    if not names:
+        return "there is no header"
+    if line.count(b'"') % 2:
+        return "the header has an unclosed quote"
+    if len(names) < len(columns):
+        return "the header names a column twice"
+    if reserved := names & {*ADDED_COLUMNS, WRITE_COLUMN}:
+        return f"the column name {min(reserved)} is reserved"
+    return None
+
+
 def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
     fields = [f"field_{index}" for index in range(len(layout.columns))]
     encoding = layout.encoding

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,13 +24,15 @@ class Inbox:
 
     Files are entered in a ledger under a load number before any of their rows are stored, and the
     tables remember the numbers they hold. After a stop, the unfinished load is repeated with the
-    very same files. ``problem`` may reject further rows: it is their reason, or null.
+    very same files. A backlog is worked off in several loads, so a stop costs one of them at most.
+    ``problem`` may reject further rows: it is their reason, or null.
     """
 
     folder: str
     schema: StructType
     target: Table
     problem: Column | None = None
+    files_per_load: int = 10_000
 
     @property
     def ledger(self) -> Table:
@@ -43,23 +46,34 @@ class Inbox:
 
     def load(self, store: Store) -> None:
         """Pass the accepted rows of new files to ``store``, to be read once into ``target``."""
-        spark = self.target.spark
-        arrived, last_load = csv_files.find(spark, self.folder), 0
-        if self.ledger.exists():
-            entered = self.ledger.read()
-            last_load = entered.agg(F.max("load_number")).first()[0]
-            if not self.rejects.includes(_delivery(last_load)):
-                unfinished = _paths(entered.where(F.col("load_number") == last_load))
-                self._store(self._inspect(unfinished), last_load, store)
-            arrived = arrived.join(entered, "source_file", "left_anti")
-        if paths := _paths(arrived):
-            logger.info("loading %d new files from %s", len(paths), self.folder)
-            inspection = self._inspect(paths)
-            self.ledger.append(arrived.withColumn("load_number", F.lit(last_load + 1)))
-            self._store(inspection, last_load + 1, store)
-        elif not self.target.exists():
+        arrived = csv_files.find(self.target.spark, self.folder)
+        for number in count(self._finish_last_load(store) + 1):
+            if number > 1:
+                waiting = arrived.join(self.ledger.read(), "source_file", "left_anti")
+            else:
+                waiting = arrived
+            portion = waiting.orderBy("source_file").limit(self.files_per_load)
+            if paths := _paths(portion):
+                logger.info("loading %d new files from %s", len(paths), self.folder)
+                inspection = self._inspect(paths)
+                self.ledger.append(portion.withColumn("load_number", F.lit(number)))
+                self._store(inspection, number, store)
+            if len(paths) < self.files_per_load:
+                break
+        if not self.rejects.exists():
             self._store(self._inspect([]), 0, store)
 
+    def _finish_last_load(self, store: Store) -> int:
+        """Repeat the last load if it was stopped, and return its number; 0 if there was none."""
+        if not self.ledger.exists():
+            return 0
+        entered = self.ledger.read()
+        number = entered.agg(F.max("load_number")).first()[0]
+        if not self.rejects.includes(_delivery(number)):
+            unfinished = _paths(entered.where(F.col("load_number") == number))
+            self._store(self._inspect(unfinished), number, store)
+        return number
+
     def _inspect(self, paths: Sequence[str]) -> csv_files.Inspection:
         inspection = csv_files.inspect(self.target.spark, paths, SOURCE_COLUMN_NAMES)
         inspection.require(self.schema.names)

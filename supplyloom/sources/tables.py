@@ -44,6 +44,8 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# Spark reads the name of each write's subfolder as this column, so no table may have one too.
+WRITE_COLUMN = "write"
 # The name that Spark gives to the partition of null and empty values.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -169,9 +171,9 @@ class Table:
         return [
             f"{self.path}/{name}"
             for name in files.list_names(self.spark, self.path)
-            if name.startswith("write=")
+            if name.startswith(f"{WRITE_COLUMN}=")
             and name not in used
-            and int(name.removeprefix("write=").partition("-")[0]) <= latest.number
+            and int(name.partition("=")[2].partition("-")[0]) <= latest.number
         ]
 
     def _commit_path(self, number: int) -> str:
@@ -212,7 +214,9 @@ class Table:
 
     def _write(self, base: _Commit, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return it, or its partition folders."""
-        folder = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        if WRITE_COLUMN in map(str.lower, rows.columns):
+            raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
+        folder = f"{WRITE_COLUMN}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         target, options = f"{self.path}/{folder}", FORMAT_OPTIONS[base.file_format]
         if not base.partition_by:
             rows.write.save(target, base.file_format, **options)
@@ -252,7 +256,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else runtime.new_folder(spark, "output")
+        self.folder = str(folder).rstrip("/") if folder else runtime.new_folder(spark, "output")
 
     def table(
         self, name: str, partition_by: str | None = None, file_format: str = "parquet"

@@ -32,7 +32,7 @@ def stream_current_inventory(
 
     def summarise(updates: DataFrame) -> DataFrame:
         latest = inventory.latest_updates(updates)
-        return latest.withColumn("location_block", id_block("location_id", digits=3))
+        return latest.withColumn("location_block", id_block("location_id"))
 
     records = Bronze(spark, input_dir).stream("inventory_record", pace.files_per_batch)
     table = Output(spark, output_dir).table("current_stock", partition_by="location_block")

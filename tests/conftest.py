@@ -10,6 +10,9 @@ from supplyloom.sources.schemas import SCHEMAS
 from supplyloom.sources.tables import Output
 from tests.rough_tables import write_rough_tables, write_table
 
+# Many short queries finish sooner without the optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

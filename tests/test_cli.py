@@ -12,6 +12,7 @@ import pytest
 from supplyloom import cli
 from supplyloom.operators.pricing import PriceSchedule
 from supplyloom.operators.shipping import Tariff
+from supplyloom.streaming.upserts import Pace
 from tests.sample_rows import header, line, picked, price, purchase
 
 
@@ -29,6 +30,7 @@ def test_settings_are_read_from_json():
     assert tariff == Tariff({"rail": 9}, expedite_rate=Decimal("0.1"))
     schedule = cli.from_text('{"periods": [["2030-01-01", "9999-12-31"]]}', PriceSchedule, None)
     assert schedule.periods == ((date(2030, 1, 1), date.max),)
+    assert cli.from_text('{"every_seconds": 60}', Pace, None) == Pace(every_seconds=60)
     assert cli.from_text("none", Decimal | None, None) is None
     with pytest.raises(ValueError, match="unknown settings"):
         cli.from_text('{"fares": {}}', Tariff, None)

@@ -113,6 +113,15 @@ def test_the_first_matching_prefix_rule_wins(values):
     assert found == ["interior", "other", "other"]
 
 
+@pytest.mark.parametrize("width", [6, 12])
+def test_a_block_is_a_hundredth_of_a_series_of_any_width(values, width):
+    first, last, next_one = "41".ljust(width, "0"), "41".ljust(width, "9"), "42".ljust(width, "0")
+    together = [f"PO-2025-{first}", f"PO-2025-{last}"]
+    apart = [f"PO-2025-{next_one}", f"PO-2024-{first}", "no digits", ""]
+    blocks = values(*(ids.id_block(F.lit(name)) for name in together + apart))
+    assert blocks[0] == blocks[1] and len(set(blocks)) == 1 + len(apart)
+
+
 def test_normal_loss(values):
     normal, points = NormalDist(), [-3.0, 0.0, 0.5, 1.28, 3.2, 4.0]
     expected = [normal.pdf(z) - z * (1 - normal.cdf(z)) for z in points]

@@ -1,15 +1,19 @@
 """Loading CSV extracts and cleaning them. All file contents are made up for the tests."""
 
+import codecs
 import csv
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from supplyloom.plans.ingest import jobs
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.inbox import Inbox
 from supplyloom.sources.schemas import SCHEMAS, SchemaError
 from supplyloom.sources.tables import Output
 from tests.comparing import assert_same_rows
@@ -120,6 +124,18 @@ def test_no_file_is_loaded_twice_wherever_the_job_stops(inbox, output, load_item
     assert output.read("order_item_rejected").count() == 1
 
 
+def test_a_backlog_is_loaded_in_portions(inbox, output):
+    for name in "ABC":
+        (inbox / "order_item" / f"{name}.csv").write_text(f"{ITEM_HEADER}{name},1,P,1,,\n")
+    table = output.table("order_item")
+    backlog = Inbox(str(inbox / "order_item"), SCHEMAS["order_item"], table, files_per_load=2)
+    with stopped_at("order_item/_commits/000002"):
+        backlog.load(table.append)
+    assert picked(table.read(), "order_id") == [("A",), ("B",)]
+    backlog.load(table.append)
+    assert picked(table.read(), "order_id") == [("A",), ("B",), ("C",)]
+
+
 def test_an_empty_inbox_gives_an_empty_table(inbox, load_items):
     assert load_items() == []
     (inbox / "order_item" / "1.csv").write_text(ITEM_HEADER + "A,1,P,1,,\n")
@@ -164,6 +180,34 @@ def test_encodings_are_told_from_the_whole_content(spark, tmp_path, output, sett
     assert unreadable.source_file.endswith("4.csv") and "cp932" in unreadable.reason
 
 
+def test_no_damaged_file_stops_the_others(spark, tmp_path, output):
+    contents = {
+        "packed.csv.gz": gzip.compress('id,text\n1,"表\n"\n'.encode("cp932")),
+        "old line ends.csv": b"id,text\r2,b\r",
+        "header only.csv": b"id,text",
+        "empty.csv": b"",
+        "empty but for the mark.csv": codecs.BOM_UTF8,
+        "blank header.csv": b"\r6,f\r",
+        "open quote.csv": b'id,"te\nxt"\n3,c\n',
+        "twice.csv": b"id,ID\n4,d\n",
+        "reserved.csv": b"id,Write\n5,e\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    loaded = jobs.load_csv_folder(spark, str(tmp_path / "in"), output.folder)
+    assert picked(loaded) == [("1", "表\n"), ("2", "b")]
+    reasons = {Path(path).stem: reason for path, reason in picked(output.read("unreadable_files"))}
+    assert reasons == {
+        "blank header": "there is no header",
+        "open quote": "the header has an unclosed quote",
+        "twice": "the header names a column twice",
+        "reserved": "the column name write is reserved",
+    }
+    with pytest.raises(SchemaError, match="no folder"):
+        jobs.load_csv_folder(spark, str(tmp_path / "elsewhere"), output.folder)
+
+
 def test_cleaning_silver_again_alters_nothing(spark, rough_dir, output, tmp_path):
     tables = ["order_item", "item_master", "price_condition", "inventory_record"]
     for _ in range(2):

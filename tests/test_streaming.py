@@ -1,5 +1,7 @@
 """The live jobs end up with the batch answer, whatever the batches and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from supplyloom.streaming import jobs
 from supplyloom.streaming.upserts import Pace
 from tests.comparing import assert_matches_sql
 from tests.rough_tables import rough_rows, write_table
+from tests.sample_rows import picked, update
 from tests.stopping import commit_count, stopped_at
 
 STREAMS = [
@@ -44,3 +47,30 @@ def test_stops_and_replays_lose_and_double_nothing(spark, tmp_path, output, job,
     arrive(2)
     assert_matches_sql(run(), statement(job.__name__), str(folder))
     assert commit_count(output.folder, table) == 3
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, output):
+    feed = tmp_path / "feeds" / "inventory_record.parquet"
+    feed.mkdir(parents=True)
+
+    def stock_after(number, moment, quantity):
+        write_table(tmp_path, "inventory_record", [update(moment, quantity)], "draft")
+        (tmp_path / "draft.parquet").rename(feed / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while commit_count(output.folder, "current_stock") < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return output.read("current_stock").first().inventory_quantity
+
+    with ThreadPoolExecutor() as pool:
+        places, pace = (str(feed.parent), output.folder), Pace(every_seconds=1)
+        running = pool.submit(jobs.stream_current_inventory, spark, *places, pace=pace)
+        try:
+            assert stock_after(1, "2025-12-02", 5) == 5
+            assert stock_after(2, "2025-12-01", 9) == 5
+            assert stock_after(3, "2025-12-03", 2) == 2
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert picked(running.result(), "inventory_quantity") == [(2,)]
