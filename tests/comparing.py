@@ -1,6 +1,7 @@
-"""Comparing a job's result with DuckDB's."""
+"""Comparing a job's result with DuckDB's, and its columns with the documented ones."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -45,3 +46,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     cursor = connect(folder).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(result.collect(), cursor.fetchall())
+
+
+def documented_columns(job: str) -> list[tuple[str, str]]:
+    """The names and types that ``docs/results.md`` lists for a job."""
+    text = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    listed = re.search(rf"^- `{job}`: (.*(\n  .*)*)", text, re.MULTILINE)[1]
+    spelt_out = {"": "string", "money": "decimal(38,2)", "units": "decimal(38,4)"}
+    columns = re.findall(r"(\w+)(?: \*(.+?)\*)?", listed)
+    return [(name, spelt_out.get(kind, kind)) for name, kind in columns]

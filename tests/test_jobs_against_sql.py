@@ -6,14 +6,26 @@ import pytest
 
 from supplyloom import statements
 from supplyloom.cli import all_jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, documented_columns
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statements.names()}
+# Their rows are checked against brute force and on unseen data in other tests.
+WITHOUT_STATEMENT = [
+    "approx_delivery_lead_times",
+    "approx_purchase_distincts",
+    "approx_purchase_quartiles",
+    "learn_demand_quantiles",
+    "learn_late_receipts",
+    "score_open_purchases",
+    "stock_policy_grid",
+    "stock_policy_under_capacity",
+]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def compare(spark, name, folder):
     result = JOBS[name](spark, folder)
+    assert result.dtypes == documented_columns(name)
     assert_matches_sql(result, statements.statement(name), folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE if step in plan]
@@ -40,3 +52,9 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("tables", ["sample_dir", "rough_dir", "empty_dir"])
 def test_job_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_other_jobs_have_their_documented_columns(spark, empty_dir, name):
+    result = all_jobs()[name](spark, empty_dir)
+    assert result.dtypes == documented_columns(name) and result.isEmpty()
