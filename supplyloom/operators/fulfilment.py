@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import units
 from supplyloom.operators.audits import Audit, audit, checklist
-from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
+from supplyloom.operators.joins import lookup, side_by_side, stack
 from supplyloom.operators.orders import distinct_headers, with_header
 from supplyloom.operators.shipping import delivery_status
 
@@ -60,8 +60,9 @@ def progress() -> Column:
 
 def coverage(headers: DataFrame, shipments: DataFrame, *columns: str) -> DataFrame:
     """Each order with the chosen header columns and the flag ``has_shipment``."""
-    orders = distinct_headers(headers, *columns)
-    return mark_present(orders, shipments, ["order_id"], "has_shipment")
+    shipped = shipments.select("order_id").distinct().withColumn("has_shipment", F.lit(True))
+    orders = distinct_headers(headers, *columns).join(shipped, "order_id", "left")
+    return orders.fillna(False, "has_shipment")
 
 
 def shipment_times(headers: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -45,11 +45,23 @@ def _require(rows: DataFrame, name: str, *kinds: type[DataType]) -> Column:
 
 
 def _as_rows(rows: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
-    """One row per non-null cell of the named columns."""
+    """One row per non-null cell of the named columns; a ``column_no`` groups faster than a name."""
     if not names:
         raise ValueError("the table has no column of the wanted type")
-    cells = rows.selectExpr(*(f"{kind}({quoted(name)}) AS {quoted(name)}" for name in names))
-    return cells.unpivot([], None, "column_name", "column_value").where("column_value IS NOT NULL")
+    values = ", ".join(f"{kind}({quoted(name)})" for name in names)
+    cells = rows.selectExpr(f"posexplode(array({values})) AS (column_no, column_value)")
+    return cells.where("column_value IS NOT NULL")
+
+
+def _count_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = _as_rows(rows, names, "string").groupBy("column_no", "column_value")
+    return values.agg(F.count("*").alias("frequency"))
+
+
+def _named(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put the ``column_name`` in place of the number from ``_as_rows``."""
+    name = F.get(F.lit(list(names)), "column_no")
+    return rows.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
 
 
 def summarise(rows: DataFrame, column: str) -> DataFrame:
@@ -184,15 +196,14 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     names = columns_of_type(rows, NumericType)
     cells = _as_rows(rows, names, "double")
-    figures = exact_statistics(cells, "column_name", "column_value", QUARTILES)
+    figures = _named(exact_statistics(cells, "column_no", "column_value", QUARTILES), names)
     every_column = labels(rows.sparkSession, "column_name", names)
     return every_column.join(figures, "column_name", "left").fillna(0, "value_count")
 
 
 def frequencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """How often each non-null value occurs in each of the named columns."""
-    cells = _as_rows(rows, names, "string")
-    return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("frequency"))
+    return _named(_count_values(rows, names), names)
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
@@ -201,13 +212,12 @@ def value_counts(rows: DataFrame) -> DataFrame:
     Ranks are worked out on a column's distinct frequencies, of which n rows can have no more than
     the square root of 2n, rather than by sorting its values.
     """
-    counts = frequencies(rows, columns_of_type(rows, StringType))
-    keys = ["column_name", "frequency"]
-    tied = F.col("count")
-    from_most_common = Window.partitionBy("column_name").orderBy(F.desc("frequency"))
+    names = columns_of_type(rows, StringType)
+    counts, keys, tied = _count_values(rows, names), ["column_no", "frequency"], F.col("count")
+    from_most_common = Window.partitionBy("column_no").orderBy(F.desc("frequency"))
     rank = F.sum(tied).over(from_most_common) - tied + 1
     ranks = counts.groupBy(*keys).count().select(*keys, rank.alias("frequency_rank"))
-    return lookup(counts, ranks, keys)
+    return _named(lookup(counts, ranks, keys), names)
 
 
 def stacked_series(rows: DataFrame, x: str, series: Sequence[str]) -> DataFrame:

@@ -30,14 +30,13 @@ def stream_current_inventory(
     ignored.
     """
 
-    def summarise(updates: DataFrame) -> DataFrame:
-        latest = inventory.latest_updates(updates)
-        return latest.withColumn("location_block", id_block("location_id"))
+    def place(updates: DataFrame) -> DataFrame:
+        return updates.withColumn("location_block", id_block("location_id"))
 
     records = Bronze(spark, input_dir).stream("inventory_record", pace.files_per_batch)
     table = Output(spark, output_dir).table("current_stock", partition_by="location_block")
     updates = inventory.stock_updates(records)
-    stored = keep_up_to_date(table, updates, summarise, inventory.latest_updates, pace)
+    stored = keep_up_to_date(table, updates, place, inventory.latest_updates, pace)
     return stored.drop("location_block")
 
 
@@ -57,21 +56,19 @@ def stream_revenue_by_area(
     bronze = Bronze(spark, input_dir)
     prices = checkpoint(pricing.effective_prices(bronze.price_condition))
 
-    def with_revenue(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("revenue", money(with_tax("net_sales", tax_rate)))
-
-    def summarise(lines: DataFrame) -> DataFrame:
+    def price(lines: DataFrame) -> DataFrame:
         headers = orders.headers_of(lines, bronze.order_header)
         sales = facts.sales(lines, headers, prices, AREA_MONTH)
         dated = sales.where(F.col("year_month").isNotNull()).drop("lines_without_header")
-        return with_revenue(dated.withColumnRenamed("lines_without_price", "unpriced_lines"))
+        return checkpoint(dated.withColumnRenamed("lines_without_price", "unpriced_lines"))
 
     def fold(rows: DataFrame) -> DataFrame:
-        return with_revenue(side_by_side(AREA_MONTH, rows.drop("revenue")))
+        totals = side_by_side(AREA_MONTH, rows.drop("revenue"))
+        return totals.withColumn("revenue", money(with_tax("net_sales", tax_rate)))
 
     table = Output(spark, output_dir).table("revenue_by_area", partition_by="year_month")
     lines = bronze.stream("order_item", pace.files_per_batch)
-    return keep_up_to_date(table, lines, summarise, fold, pace).drop("net_sales")
+    return keep_up_to_date(table, lines, price, fold, pace).drop("net_sales")
 
 
 def stream_emergency_transport(
@@ -84,25 +81,22 @@ def stream_emergency_transport(
     undated ones are left out.
     """
 
-    def with_share(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("expedite_share", rounded_ratio("expedite_cost", "total_cost"))
-
-    def summarise(costs: DataFrame) -> DataFrame:
-        totals = facts.transport(costs, AREA_MONTH).select(
+    def add_up(costs: DataFrame) -> DataFrame:
+        return facts.transport(costs, AREA_MONTH).select(
             *AREA_MONTH,
             F.col("cost_rows").alias("cost_lines"),
             money("transport").alias("total_cost"),
             money("expedite").alias("expedite_cost"),
         )
-        return with_share(totals)
 
     def fold(rows: DataFrame) -> DataFrame:
-        return with_share(side_by_side(AREA_MONTH, rows.drop("expedite_share")))
+        totals = side_by_side(AREA_MONTH, rows.drop("expedite_share"))
+        return totals.withColumn("expedite_share", rounded_ratio("expedite_cost", "total_cost"))
 
     costs = Bronze(spark, input_dir).stream("transport_cost", pace.files_per_batch)
     dated = costs.where(F.col("billing_date").isNotNull()).drop("shipment_id", "currency")
     table = Output(spark, output_dir).table("emergency_transport", partition_by="year_month")
-    return keep_up_to_date(table, dated, summarise, fold, pace, once_per="cost_id")
+    return keep_up_to_date(table, dated, add_up, fold, pace, once_per="cost_id")
 
 
 def stream_order_fulfilment(
@@ -116,19 +110,22 @@ def stream_order_fulfilment(
     """
     line = fulfilment.ORDER_LINE
 
+    def place(movements: DataFrame) -> DataFrame:
+        return movements.withColumn("order_block", id_block("order_id"))
+
     def fold(rows: DataFrame) -> DataFrame:
-        return side_by_side(line, rows.drop("fulfilment", "order_block")).select(
+        lines = side_by_side(line, rows).select(
             *line,
             units("ordered").alias("ordered"),
             units("shipped").alias("shipped"),
             fulfilment.progress().alias("fulfilment"),
             "order_rows",
             "shipment_rows",
-            id_block("order_id").alias("order_block"),
         )
+        return place(lines)
 
     bronze = Bronze(spark, input_dir)
     feeds = (bronze.stream(name, pace.files_per_batch) for name in ("order_item", "shipment_item"))
     table = Output(spark, output_dir).table("order_fulfilment", partition_by="order_block")
-    stored = keep_up_to_date(table, fulfilment.movements(*feeds, line), fold, fold, pace)
+    stored = keep_up_to_date(table, fulfilment.movements(*feeds, line), place, fold, pace)
     return stored.drop("order_rows", "shipment_rows", "order_block")

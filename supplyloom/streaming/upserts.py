@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.ids import id_block
+from supplyloom.operators.joins import stack
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.tables import Delivery, Table
 
@@ -28,16 +29,17 @@ class Pace:
 def keep_up_to_date(
     table: Table,
     stream: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
     pace: Pace = Pace(),
     once_per: str | None = None,
 ) -> DataFrame:
     """Run the stream into ``table`` and return the table when the stream stops.
 
-    ``summarise`` turns a micro-batch into rows of the table. ``fold`` reduces stored and new rows
-    together to one per key. Copies of a row, told by the id column ``once_per``, count once. The
-    stream's progress is kept inside the table's folder, so the two always move together.
+    ``prepare`` turns a micro-batch into changes that have the table's partition column. ``fold``
+    reduces stored rows and changes together to one row of the table per key. Copies of a row, told
+    by the id column ``once_per``, count once. The stream's progress is kept inside the table's
+    folder, so the two always move together.
     """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
@@ -47,8 +49,7 @@ def keep_up_to_date(
         if once_per:
             seen = Table(table.spark, f"{table.path}/_seen", partition_by="block")
             batch = _first_arrivals(batch, once_per, seen, delivery)
-        changes = checkpoint(summarise(batch))
-        table.merge(changes, lambda old, new: fold(old.unionByName(new)), delivery)
+        table.merge(prepare(batch), lambda old, new: fold(stack([old, new])), delivery)
 
     writer = stream.writeStream.foreachBatch(merge_batch)
     writer = writer.option("checkpointLocation", f"{table.path}/_stream")
@@ -62,7 +63,7 @@ def keep_up_to_date(
     finally:
         query.stop()
     if not table.exists():
-        return table.replace(summarise(table.spark.read.schema(stream.schema).parquet()))
+        return table.replace(fold(prepare(table.spark.read.schema(stream.schema).parquet())))
     return table.read()
 
 

@@ -37,7 +37,7 @@ def compare(spark, name, folder):
 def comparisons(spark, request):
     """The selected comparisons, started a few at a time because each leaves most cores idle."""
     tests = request.session.items
-    selected = [test.callspec.params for test in tests if test.parent is request.node]
+    selected = [test.callspec.params for test in tests if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

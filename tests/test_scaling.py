@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyloom import runtime
+from supplyloom.cli import all_jobs
 from supplyloom.operators import joins, ordering
 from supplyloom.plans.gold import jobs as gold
 from supplyloom.plans.pricing import jobs as pricing
@@ -63,6 +64,21 @@ def test_scans_read_only_what_a_kpi_needs(spark, sample_dir, settings):
     assert read == {"material_type", "product_id", "line_total_incl_tax", "order_date"}
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("ebitda_by_product", "po_item"),
+        ("inventory_rotation", "inventory_record"),
+        ("monthly_profit_and_loss", "order_item"),
+        ("on_time_shipping", "shipment_item"),
+        ("value_counts", "shipment_item"),
+    ],
+)
+def test_a_large_table_is_scanned_once(spark, sample_dir, settings, name, table):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    assert executed_plan(all_jobs()[name](spark, sample_dir)).count(f"{table}.parquet") == 1
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     runtime.checkpoint(spark.range(3))
     folder = runtime.shared_folder(spark).removeprefix("file:")
