@@ -1,21 +1,32 @@
-"""Putting together the bronze tables that a source system delivers in two parts."""
+"""Putting bronze tables together from the parts and deliveries that source systems send."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyloom.functions.columns import quoted
 from supplyloom.operators.joins import lookup, stack
 from supplyloom.operators.ordering import first_per_group
-from supplyloom.sources.schemas import conform
+from supplyloom.operators.purchase_updates import BLOCK, with_block
+from supplyloom.sources.schemas import conform, schema_of
 
 
-def flatten(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def in_layout_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """New ``rows`` with the columns that merges and corrections have given the stored table."""
+    widened = stack([stored.limit(0), rows])
+    return with_block(widened) if BLOCK in stored.columns else widened.drop(BLOCK)
+
+
+def flatten(lines: DataFrame, headers: DataFrame, table: str) -> DataFrame:
     """Give each line its document's header, whose first column is the id; lost ones stay null.
 
     Of conflicting versions of a header the lowest counts, so that no line is ever multiplied.
+    Header columns that ``table`` doesn't declare get the prefix ``header_``.
     """
+    undeclared = set(headers.columns) - set(schema_of(table).names)
+    headers = headers.withColumnsRenamed({name: f"header_{name}" for name in undeclared})
     document, *fields = headers.columns
-    chosen = first_per_group(headers, [document], [F.asc_nulls_last(name) for name in fields])
-    return lookup(lines, chosen, [document])
+    lowest = [F.asc_nulls_last(quoted(name)) for name in fields]
+    return lookup(lines, first_per_group(headers, [document], lowest), [document])
 
 
 def stock_records(monthly: DataFrame, current: DataFrame) -> DataFrame:

@@ -17,12 +17,6 @@ def with_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn(BLOCK, id_block("purchase_order_id"))
 
 
-def in_layout_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` with every column of the stored table, and their block only if it has blocks."""
-    widened = stack([stored.limit(0), lines])
-    return widened if BLOCK in stored.columns else widened.drop(BLOCK)
-
-
 def of_new_orders(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's lines, repeats too, whose purchase order is not stored yet."""
     known = stored.select("purchase_order_id").distinct()

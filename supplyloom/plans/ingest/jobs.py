@@ -1,6 +1,7 @@
 """From the source systems' CSV extracts to typed bronze tables, and from bronze to silver."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
 from supplyloom.sources.schemas import SCHEMAS, declared_columns, schema_of
-from supplyloom.sources.tables import Delivery, Output
+from supplyloom.sources.tables import Delivery, Output, Table
 
 ALL_TABLES = tuple(SCHEMAS)
 
@@ -37,7 +38,7 @@ def ingest_bronze_csv(
     def load(name: str) -> DataFrame:
         table = output.table(name)
         inbox = Inbox(f"{input_dir}/{name}", schema_of(name), table)
-        inbox.load(table.append)
+        inbox.load(partial(_append, table))
         rejected = inbox.rejects.read().agg(F.count("*")).scalar()
         totals = profiling.control_totals(declared_columns(table.read(), name))
         return totals.withColumns({"table_name": F.lit(name), "rejected_rows": rejected})
@@ -95,11 +96,12 @@ def assemble_bronze(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
     The parts, listed in ``schemas.PART_SCHEMAS``, are loaded like any other table.
     """
-    part = Bronze(spark, input_dir).table
+    part = Bronze(spark, input_dir).whole
     stock = assembly.stock_records(part("monthly_inventory"), part("current_inventory"))
+    shipments = assembly.flatten(part("shipment_line"), part("shipment_header"), "shipment_item")
     stored = Output(spark, output_dir).write_all(
-        shipment_item=assembly.flatten(part("shipment_line"), part("shipment_header")),
-        po_item=assembly.flatten(part("po_line"), part("po_header")),
+        shipment_item=shipments,
+        po_item=assembly.flatten(part("po_line"), part("po_header"), "po_item"),
         inventory_record=stock,
         partner_master=assembly.with_locations(part("trading_partner"), part("location_master")),
     )
@@ -130,3 +132,7 @@ def build_silver_layer(
         return cleaning.silver_counts(table.replace(silver), name)
 
     return stack_named(zip(tables, in_parallel(spark, build, tables)))
+
+
+def _append(table: Table, rows: DataFrame, delivery: Delivery) -> None:
+    table.append(assembly.in_layout_of(table.read(), rows) if table.exists() else rows, delivery)

@@ -2,6 +2,9 @@
 
 Every manufacturing plant builds its own orders, unless a ``site_map`` says which ``site_id`` builds
 for each ``location_id``. The ``main_plant`` builds for all other locations.
+
+The jobs on forecasts read the planners' ``demand_forecast``, or any ``forecast`` in its layout:
+the ``current_forecast`` loaded from their files, or the ``learnt_demand_forecast``.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,7 @@ from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
 from supplyloom.runtime import checkpoint, measured
 from supplyloom.sources.bronze import ORDERS, Bronze
+from supplyloom.sources.schemas import declared_columns
 from supplyloom.sources.tables import Output
 
 
@@ -86,6 +90,7 @@ def net_material_plan(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    forecast: DataFrame | None = None,
     weeks: int = 4,
     main_plant: str = MAIN_PLANT,
     site_map: DataFrame | None = None,
@@ -96,10 +101,9 @@ def net_material_plan(
     up to whole vehicles. One row per plant and component, one level deep. Vehicles that should be
     built but have no usable bill are stored in ``builds_without_bill``.
     """
-    issued, records, bills, partners = Bronze(spark, input_dir).tables(
-        "demand_forecast", "inventory_record", "bom_master", "partner_master"
-    )
-    outlook = forecasts.newest(issued.where(F.col("p50").isNotNull()))
+    bronze = Bronze(spark, input_dir)
+    records, bills, partners = bronze.tables("inventory_record", "bom_master", "partner_master")
+    outlook = forecasts.newest(_issued(bronze, forecast).where(F.col("p50").isNotNull()))
     stock, plants = inventory.current_stock(records), _plants(partners, site_map, main_plant)
     builds = checkpoint(materials.build_quantities(outlook, stock, plants, weeks))
     billed = materials.complete_bill_rows(bills).select(*materials.BILL_KEY).distinct()
@@ -111,26 +115,36 @@ def net_material_plan(
 
 
 def forecast_percentiles(
-    spark: SparkSession, input_dir: str, *, percentiles: Sequence[int] = (40, 75, 95)
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    forecast: DataFrame | None = None,
+    percentiles: Sequence[int] = (40, 75, 95),
 ) -> DataFrame:
     """Further demand percentiles, derived linearly from each forecast's p10, p50 and p90.
 
     One row per forecast and percentile. Below 10 and above 90 there is only an ``extrapolated``
     value. Crossed quantiles are used as they are.
     """
-    return forecasts.percentiles(Bronze(spark, input_dir).demand_forecast, percentiles)
+    return forecasts.percentiles(_issued(Bronze(spark, input_dir), forecast), percentiles)
 
 
-def repeat_latest_forecast(spark: SparkSession, input_dir: str, *, weeks: int = 12) -> DataFrame:
+def repeat_latest_forecast(
+    spark: SparkSession, input_dir: str, *, forecast: DataFrame | None = None, weeks: int = 12
+) -> DataFrame:
     """A longer planning horizon, made by repeating each product's and site's newest forecast.
 
     The latest issue of the furthest week is copied, as it is, to each of the following ``weeks``.
     """
-    return forecasts.repeat_newest(Bronze(spark, input_dir).demand_forecast, weeks)
+    return forecasts.repeat_newest(_issued(Bronze(spark, input_dir), forecast), weeks)
 
 
 def forecast_accuracy(
-    spark: SparkSession, input_dir: str, *, last_finished_week: date = LAST_FINISHED_WEEK
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    forecast: DataFrame | None = None,
+    last_finished_week: date = LAST_FINISHED_WEEK,
 ) -> DataFrame:
     """How far the issued forecasts were from the orders that came in, per product and site.
 
@@ -138,8 +152,9 @@ def forecast_accuracy(
     the median's absolute error over actual units; ``coverage`` is the share of weeks between p10
     and p90, which should be about 0.8.
     """
-    tables = Bronze(spark, input_dir).tables("demand_forecast", *ORDERS)
-    return forecasts.accuracy(*tables, last_finished_week)
+    bronze = Bronze(spark, input_dir)
+    items, headers = bronze.tables(*ORDERS)
+    return forecasts.accuracy(_issued(bronze, forecast), items, headers, last_finished_week)
 
 
 def learn_demand_quantiles(
@@ -167,20 +182,25 @@ def learn_demand_quantiles(
 
 
 def stock_policy_grid(
-    spark: SparkSession, input_dir: str, *, costs: UnitCosts = UnitCosts()
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    forecast: DataFrame | None = None,
+    costs: UnitCosts = UnitCosts(),
 ) -> DataFrame:
     """The cost of each allowed stock-out tolerance per product and site, the cheapest marked.
 
     Target stock is the demand percentile that is exceeded with that probability. Total cost is
     holding it plus the expected shortfall, with demand normal around the newest sound forecast.
     """
-    return stock_policy.cost_options(Bronze(spark, input_dir).demand_forecast, costs)
+    return stock_policy.cost_options(_issued(Bronze(spark, input_dir), forecast), costs)
 
 
 def stock_policy_under_capacity(
     spark: SparkSession,
     input_dir: str,
     *,
+    forecast: DataFrame | None = None,
     costs: UnitCosts = UnitCosts(),
     cover_weeks: int = 4,
     capacity: DataFrame | None = None,
@@ -195,10 +215,16 @@ def stock_policy_under_capacity(
         capacity = stock_policy.usual_capacity(bronze.inventory_record)
     else:
         capacity = one_per_key(capacity, "site_id", "capacity")
-    options = stock_policy.cost_options(bronze.demand_forecast, costs, cover_weeks)
+    options = stock_policy.cost_options(_issued(bronze, forecast), costs, cover_weeks)
     return stock_policy.choose_within_capacity(options, capacity)
 
 
+def _issued(bronze: Bronze, forecast: DataFrame | None) -> DataFrame:
+    if forecast is None:
+        return bronze.demand_forecast
+    return declared_columns(forecast, "demand_forecast")
+
+
 def _plants(partners: DataFrame, site_map: DataFrame | None, main_plant: str) -> Plants:
     if site_map is None:
         return Plants.from_partners(partners, main_plant)

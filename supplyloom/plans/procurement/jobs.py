@@ -17,6 +17,7 @@ from supplyloom.functions.dates import date_literal
 from supplyloom.learning import late_receipts
 from supplyloom.learning.late_receipts import LatenessModel
 from supplyloom.operators import ordering, profiling, purchase_orders, purchase_updates, spend
+from supplyloom.operators.assembly import in_layout_of
 from supplyloom.operators.joins import one_per_key, side_by_side
 from supplyloom.operators.purchase_orders import LINE_KEY
 from supplyloom.operators.purchase_updates import BLOCK
@@ -258,7 +259,7 @@ def append_new_purchase_lines(
     batch = purchase_updates.with_block(conform(batch, "po_item"))
     before = table.read() if table.exists() else batch.limit(0)
     new_lines = purchase_updates.of_new_orders(batch, table.partitions_of(batch))
-    table.append(purchase_updates.in_layout_of(before, new_lines))
+    table.append(in_layout_of(before, new_lines))
     return purchase_updates.append_report(before, batch, table.read())
 
 

@@ -1,5 +1,6 @@
 """The input folder of a job."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from supplyloom.sources.tables import Table
 ORDERS = ("order_item", "order_header")
 SALES = (*ORDERS, "price_condition")
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def _declared(name: str) -> property:
     return property(lambda bronze: bronze.table(name), doc=f"The {name} table.")
@@ -71,7 +74,19 @@ class Bronze:
         raise SchemaError(f"no table {name!r} in {self.folder}; {advice}")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files arriving in ``<name>.parquet``, streamed with the declared schema."""
+        """The Parquet files arriving in ``<name>.parquet``, streamed with the declared schema.
+
+        A stream would wait for ever on a wrong path and read missing columns as null, so the feed
+        must exist, and what it holds already is checked like a table.
+        """
+        feed = f"{self.folder}/{name}.parquet"
+        if not files.exists(self.spark, feed):
+            raise SchemaError(f"there is no feed {feed}")
+        try:
+            conform(self.spark.read.parquet(files.literal_path(feed)), name)
+        except AnalysisException as problem:
+            if problem.getCondition() != _NO_FILES_YET:
+                raise
         reader = self.spark.readStream.schema(schema_of(name))
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         pattern = f"{files.literal_path(self.folder)}/{{{name}.parquet}}"

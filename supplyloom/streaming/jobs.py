@@ -50,14 +50,15 @@ def stream_revenue_by_area(
 ) -> DataFrame:
     """Keep ``revenue_by_area`` per month and location up to date as order lines arrive.
 
-    Lines are priced against the standing headers and prices exactly as in the batch reports. The
-    table also holds unrounded net sales, so rounding errors don't build up from batch to batch.
+    Lines are priced as in the batch reports, by the prices that stood when the job started. A line
+    whose header is not there when it arrives is left out, so deliver headers first. The table also
+    holds unrounded net sales, so rounding errors don't build up from batch to batch.
     """
     bronze = Bronze(spark, input_dir)
     prices = checkpoint(pricing.effective_prices(bronze.price_condition))
 
     def price(lines: DataFrame) -> DataFrame:
-        headers = orders.headers_of(lines, bronze.order_header)
+        headers = orders.headers_of(lines, Bronze(spark, input_dir).order_header)
         sales = facts.sales(lines, headers, prices, AREA_MONTH)
         dated = sales.where(F.col("year_month").isNotNull()).drop("lines_without_header")
         return checkpoint(dated.withColumnRenamed("lines_without_price", "unpriced_lines"))

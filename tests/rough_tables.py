@@ -4,6 +4,7 @@ Ids, days and amounts come from short lists, so keys collide, periods overlap, s
 boundaries are hit all the time. Only what the source systems guarantee is kept intact.
 """
 
+import csv
 import random
 from datetime import date, datetime, time
 from decimal import Decimal
@@ -135,6 +136,15 @@ def write_table(folder: Path, table: str, rows: list[dict], name: str | None = N
     pyarrow.parquet.write_table(content, folder / f"{name or table}.parquet")
 
 
+def write_csv(path, columns, rows, encoding="utf-8", **dialect):
+    """Write rows as a CSV file with a header line."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding=encoding, newline="") as stream:
+        writer = csv.DictWriter(stream, columns, **dialect)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
 def rough_rows(table: str, seed: int) -> list[dict]:
     """The rows of one table; the same seed gives the same rows."""
     chance = random.Random(f"{table} {seed}")

@@ -17,21 +17,13 @@ from supplyloom.sources.inbox import Inbox
 from supplyloom.sources.schemas import SCHEMAS, SchemaError
 from supplyloom.sources.tables import Output
 from tests.comparing import assert_same_rows
-from tests.rough_tables import FREE_TEXT, rough_rows
+from tests.rough_tables import FREE_TEXT, rough_rows, write_csv
 from tests.sample_rows import picked
 from tests.stopping import stopped_at
 
 ITEM_HEADER = "order_id,line_number,product_id,quantity,promised_delivery_date,pricing_date\n"
 
 
-def write_csv(path, columns, rows, encoding="utf-8", **dialect):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", encoding=encoding, newline="") as stream:
-        writer = csv.DictWriter(stream, columns, **dialect)
-        writer.writeheader()
-        writer.writerows(rows)
-
-
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "in box+1"
