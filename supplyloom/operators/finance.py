@@ -24,6 +24,12 @@ COST_BLOCKS = (
 PROFIT_LINES = ("cogs", "sga", "gross_profit", "operating_profit")
 
 
+def by_year(months: DataFrame) -> DataFrame:
+    """Monthly totals added up per ``year``; undated ones are left out."""
+    dated = months.withColumn("year", F.substring("year_month", 1, 4).try_cast("int"))
+    return side_by_side(["year"], dated.where("year IS NOT NULL"))
+
+
 def with_profit(totals: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:
     """Add revenue and the profit lines to rows that hold net sales and the five cost blocks.
 
@@ -67,6 +73,12 @@ def monthly_statement(profit: DataFrame) -> DataFrame:
     )
 
 
+def monthly_cost_blocks(profit: DataFrame) -> DataFrame:
+    """Revenue and the five cost blocks of the dated rows of ``with_profit``, rounded."""
+    amounts = (money(item).alias(item) for item in ("revenue", *COST_BLOCKS))
+    return profit.where(F.col("year_month").isNotNull()).select("year_month", *amounts)
+
+
 def transport_ratios(profit: DataFrame) -> DataFrame:
     """Transport and emergency transport set against the other figures of ``with_profit``."""
     procurement = F.col("direct_materials") + F.col("indirect_materials")
@@ -79,11 +91,10 @@ def transport_ratios(profit: DataFrame) -> DataFrame:
     )
 
 
-def transport_by_year(costs: DataFrame) -> DataFrame:
-    """Transport cost per billing year, with its freight and emergency shares."""
-    dated = costs.withColumn("billing_year", F.year("billing_date")).dropna(subset="billing_year")
-    return facts.transport(dated, ["billing_year"]).select(
-        "billing_year",
+def transport_by_year(years: DataFrame) -> DataFrame:
+    """The transport of each ``year`` that has invoices, with its freight and emergency shares."""
+    return years.where("cost_rows > 0").select(
+        F.col("year").alias("billing_year"),
         "cost_rows",
         money("transport").alias("total"),
         money("freight").alias("freight"),

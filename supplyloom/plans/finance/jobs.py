@@ -47,9 +47,7 @@ def cost_profit_by_year(
 
     Undated sales and costs belong to no year, so the years may add up to less than the main report.
     """
-    year = F.substring("year_month", 1, 4).try_cast("int")
-    months = _monthly_totals(Bronze(spark, input_dir)).withColumn("year", year)
-    years = side_by_side(["year"], months.dropna(subset="year"))
+    years = finance.by_year(_monthly_totals(Bronze(spark, input_dir)))
     return finance.report_lines(finance.with_profit(years, tax_rate), ["year"])
 
 
@@ -81,7 +79,38 @@ def transport_cost_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Insurance, customs and unknown cost types are in the total only, so the shares may stay below 1.
     """
-    return finance.transport_by_year(Bronze(spark, input_dir).transport_cost)
+    costs = Bronze(spark, input_dir).transport_cost.where("billing_date IS NOT NULL")
+    years = facts.transport(costs.withColumn("year", F.year("billing_date")), ["year"])
+    return finance.transport_by_year(years)
+
+
+def build_finance_reports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    tax_rate: Decimal = TAX_RATE,
+) -> DataFrame:
+    """Store the five profit and transport reports from a single pass over the six tables.
+
+    Pricing the order lines is most of each report's work; here it is done once, and the reports
+    are sure to agree. Each is stored under its job's name. Returns ``monthly_cost_blocks``: the
+    revenue and the five cost blocks of each month.
+    """
+    totals = checkpoint(_monthly_totals(Bronze(spark, input_dir)))
+    months, years, overall = (
+        finance.with_profit(rows, tax_rate)
+        for rows in (totals, finance.by_year(totals), side_by_side([], totals))
+    )
+    stored = Output(spark, output_dir).write_all(
+        cost_profit_report=finance.report_lines(overall),
+        cost_profit_by_year=finance.report_lines(years, ["year"]),
+        monthly_profit_and_loss=finance.monthly_statement(months),
+        transport_cost_ratios=finance.transport_ratios(overall),
+        transport_cost_by_year=finance.transport_by_year(years),
+        monthly_cost_blocks=finance.monthly_cost_blocks(months),
+    )
+    return stored["monthly_cost_blocks"]
 
 
 def dealer_cost_to_serve(

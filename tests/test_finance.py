@@ -57,6 +57,16 @@ def test_the_main_report(spark, small_company, output):
     assert picked(output.read("skipped_order_lines")) == [(2, 1, 1)]
 
 
+@pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])
+def test_reports_built_together_equal_the_single_ones(spark, request, output, tables):
+    folder = request.getfixturevalue(tables)
+    finance.build_finance_reports(spark, folder, output.folder)
+    reports = {path.name for path in Path(output.folder).iterdir()} - {"monthly_cost_blocks"}
+    assert len(reports) == 5
+    for name in reports:
+        assert_matches_sql(output.read(name), statement(name), folder)
+
+
 def test_expenses_are_allocated_by_revenue(spark, small_company):
     result = gold.ebitda_by_product(spark, small_company)
     figures = picked(result, "product_id", "revenue", "operating_expenses", "ebitda")
