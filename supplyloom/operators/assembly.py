@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.columns import quoted
+from supplyloom.operators.inventory import COUNTED_MONTH, with_counted_month
 from supplyloom.operators.joins import lookup, stack
 from supplyloom.operators.ordering import first_per_group
 from supplyloom.operators.purchase_updates import BLOCK, with_block
 from supplyloom.sources.schemas import conform, schema_of
 
+# The columns by which jobs partition a bronze table, and how each is derived.
+_PARTITIONS = {BLOCK: with_block, COUNTED_MONTH: with_counted_month}
+
 
 def in_layout_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """New ``rows`` with the columns that merges and corrections have given the stored table."""
     widened = stack([stored.limit(0), rows])
-    return with_block(widened) if BLOCK in stored.columns else widened.drop(BLOCK)
+    for column, derive in _PARTITIONS.items():
+        widened = derive(widened) if column in stored.columns else widened.drop(column)
+    return widened
 
 
 def flatten(lines: DataFrame, headers: DataFrame, table: str) -> DataFrame:

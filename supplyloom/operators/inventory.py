@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import or_zero, ratio, total, total_where, units
-from supplyloom.functions.dates import date_literal, first_day, last_day, year_month
+from supplyloom.functions.dates import (
+    date_literal,
+    first_day,
+    last_day,
+    well_formed_month,
+    year_month,
+)
 from supplyloom.operators import pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.operators.ordering import first_per_group
@@ -18,6 +24,13 @@ PAIR_MONTH = [*PAIR, "year_month"]
 HISTORY_COLUMNS = [*PAIR_MONTH, "inventory_status", "inventory_quantity", "snapshot_date"]
 SUFFICIENCY_STATUSES = ("sufficient", "insufficient", "no_inventory_data", "zero_demand")
 UNCOVERED_STATUSES = ("insufficient", "no_inventory_data")
+COUNTED_MONTH = "counted_month"
+
+
+def with_counted_month(records: DataFrame) -> DataFrame:
+    """Add the storage partition: the month of a month-end count, and null for all other rows."""
+    is_count = F.col("record_type") == "month_end"
+    return records.withColumn(COUNTED_MONTH, F.when(is_count, well_formed_month("year_month")))
 
 
 def month_end_rows(records: DataFrame) -> DataFrame:

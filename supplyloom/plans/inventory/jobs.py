@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.as_of import FIRST_MONTH, RUNNING_MONTH
-from supplyloom.functions.dates import previous_month, well_formed_month
+from supplyloom.functions.dates import previous_month
 from supplyloom.operators import inventory, orders, profiling
+from supplyloom.operators.assembly import in_layout_of
+from supplyloom.operators.inventory import COUNTED_MONTH
 from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
@@ -149,20 +151,21 @@ def close_inventory_month(
     *,
     month: str = RUNNING_MONTH,
 ) -> DataFrame:
-    """Month-end close: freeze current stock into the ``stock_history`` and return all of it.
+    """Month-end close: freeze current stock into the monthly stock history and return all of it.
 
-    Each pair's last update up to the month's end becomes its count for that month. The first run
-    takes over the month-end rows of the input. After that only the closed month's partition is
-    rewritten, so closing a month again changes nothing.
+    Each pair's last update up to the month's end becomes its count for that month, in the stored
+    ``inventory_record``. The first run takes that table over from the input; if the output folder
+    is the input folder, the stock reports see the new counts. After that only the closed month's
+    partition is rewritten, so closing a month again changes nothing.
     """
-    records = Bronze(spark, input_dir).inventory_record
-    closing = inventory.closing_rows(records, month)
-    history = Output(spark, output_dir).table("stock_history", partition_by="month")
-    if not history.exists():
-        counts = inventory.month_end_rows(records)
-        history.replace(counts.withColumn("month", well_formed_month("year_month")))
-    history.replace_partition(month, closing)
-    return history.read().drop("month")
+    records = Bronze(spark, input_dir).whole("inventory_record")
+    table = Output(spark, output_dir).table("inventory_record", partition_by=COUNTED_MONTH)
+    stored = table.read() if table.exists() else records.drop(COUNTED_MONTH)
+    if COUNTED_MONTH not in stored.columns:
+        stored = table.rewrite(inventory.with_counted_month(stored))
+    closing = inventory.closing_rows(records, month).withColumn("record_type", F.lit("month_end"))
+    table.replace_partition(month, in_layout_of(stored, closing))
+    return inventory.month_end_rows(table.read())
 
 
 def _monthly_cover(bronze: Bronze, statuses: Sequence[str] | None = None) -> DataFrame:

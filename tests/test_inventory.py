@@ -69,5 +69,6 @@ def test_closing_a_month_again_rewrites_only_that_month(spark, given, output):
     history = picked(again, "year_month", "inventory_quantity", "snapshot_date")
     assert history == [("2025-11", 1, None), ("2025-12", 3, date(2025, 12, 31))]
     assert picked(first) == picked(again)
-    [untouched] = set(first.inputFiles()) & set(again.inputFiles())
-    assert "month=2025-11" in untouched
+    november, feed = sorted(set(first.inputFiles()) & set(again.inputFiles()))
+    [rewritten] = set(again.inputFiles()) - {november, feed}
+    assert "month=2025-11" in november and "month=2025-12" in rewritten

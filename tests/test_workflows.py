@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from supplyloom.plans.ingest import jobs as ingest
+from supplyloom.plans.inventory import jobs as inventory
 from supplyloom.plans.planning import jobs as planning
 from supplyloom.plans.procurement import jobs as procurement
 from supplyloom.plans.sales import jobs as sales
@@ -16,7 +17,7 @@ from supplyloom.sources.tables import Output
 from supplyloom.streaming import jobs as streaming
 from supplyloom.streaming.upserts import Pace
 from tests.rough_tables import write_csv, write_table
-from tests.sample_rows import bill, header, line, picked, price, purchase
+from tests.sample_rows import bill, counted, header, line, picked, price, purchase, update
 
 
 @pytest.fixture
@@ -57,6 +58,22 @@ def test_loaded_lines_are_found_by_later_merges(spark, given, lake, load):
     assert picked(Bronze(spark, lake).po_item, "line_total_incl_tax") == [(10,), (20,)]
 
 
+def test_a_closed_month_reaches_the_stock_reports(spark, lake, load):
+    def stock_of_december():
+        return picked(inventory.inventory_sufficiency_validation(spark, lake), "stock")
+
+    write_table(Path(lake), "order_header", [header("1", "2025-12-05")])
+    write_table(Path(lake), "order_item", [line("1", 3)])
+    load("inventory_record", update("2025-12-20", 4))
+    assert stock_of_december() == [(None,)]
+    inventory.close_inventory_month(spark, lake, lake)
+    assert stock_of_december() == [(4,)]
+    load("inventory_record", counted("2025-12", 100))
+    load("inventory_record", update("2025-12-31", 2))
+    inventory.close_inventory_month(spark, lake, lake)
+    assert stock_of_december() == [(2,)]
+
+
 def test_assembling_keeps_the_undeclared_fields_of_both_parts(spark, lake, load):
     for part in PART_SCHEMAS:
         write_table(Path(lake), part, [])
