@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting when every partition of one side measures small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Don't fuse a stage, such as parsing a wide CSV table, into a method too long to be compiled.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark remove its checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plan faster in jobs that run many similar queries.
