@@ -6,7 +6,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in that system's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -18,19 +19,19 @@ def literal_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The full form of a path, for telling whether two paths are the same."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -38,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -48,8 +49,8 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; fail if it is already there."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(content)
@@ -57,3 +58,11 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder to write into; fail if there is one with anything in it."""
+    if list_names(spark, path):
+        raise FileExistsError(path)
+    system, location = locate(spark, path)
+    system.mkdirs(location)
