@@ -56,6 +56,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs(values: np.ndarray) -> list[tuple[int, slice]]:
+    """Each distinct value of a sorted array with the slice that it fills."""
+    bounds = [*np.flatnonzero(run_starts(values)).tolist(), len(values)]
+    return [(int(values[start]), slice(start, end)) for start, end in zip(bounds, bounds[1:])]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes add up to ``limit`` at most, or that hold one item."""
     offsets, first = offsets_of(sizes), 0
@@ -85,10 +91,10 @@ class Ragged(NamedTuple):
         return cls(values, offsets - offsets[0])
 
     @classmethod
-    def of_lists(cls, lists: pa.Array) -> "Ragged":
-        """The elements of Arrow lists; a null has none."""
+    def of_lists(cls, lists: pa.Array, missing: int = 0) -> "Ragged":
+        """The numbers in Arrow lists. A null list has none, and a null number is ``missing``."""
         lengths = lists.value_lengths().fill_null(0).to_numpy()
-        return cls(lists.flatten().to_numpy(), offsets_of(lengths))
+        return cls(lists.flatten().fill_null(missing).to_numpy(), offsets_of(lengths))
 
     @property
     def lengths(self) -> np.ndarray:
