@@ -145,6 +145,10 @@ class _TreeBuilder(HTMLParser):
         if tag in _TAG_MARK or self.stack[place].unrendered or place > self.stack[-1].last_block:
             self._close_from(place)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class may give up."""
+        return self.parse_bogus_comment(start, report)
+
     def end_run(self, gap: str) -> None:
         """Make a node of the text so far. ``gap`` will stand before the text that follows."""
         text = "".join(self.run)
