@@ -1,7 +1,8 @@
-"""A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
+"""A toxicity classifier with a counterfactual penalty (after Garg et al., 2019).
 
-The model is a logistic regression on which words, word beginnings and word endings a text has.
-Weights are never negative, so neither length nor harmless padding can hide an insult.
+The model is a noisy-or: each word, word beginning and word ending has its own chance of making a
+text toxic, so the score is 1 - exp(-summed weights). Weights are never negative, and neither length
+nor harmless padding can hide an insult.
 
 Groups that are often attacked are often named in toxic texts, and a plain classifier learns to
 flag their names. Here, every labelled sentence that names a group is paired with copies that name
@@ -50,6 +51,7 @@ _SEPARATORS = np.array([byte < 128 and not bytes([byte]).isalnum() for byte in r
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 _FILTER_BITS = 20
+_NEGLIGIBLE = 1e-3
 _COUNTED_BYTES = 4 << 20
 
 
@@ -58,27 +60,27 @@ class Training:
     """Bounds and penalties of the fit.
 
     At most ``most_rows`` labelled documents are used, chosen by a hash of their ids, and only the
-    ``most_features`` features that go most clearly with toxicity. ``fairness`` weighs the
-    counterfactual penalty; 0 turns it off.
+    ``most_features`` features that go most clearly with toxicity; ``least_evidence`` is the bar for
+    their test statistic. ``fairness`` weighs the counterfactual penalty, and 0 turns it off. By
+    default a group's name scores about 0.13 at most, even if it is all that marks toxic texts.
     """
 
     most_rows: int = 20_000
-    most_features: int = 2048
-    least_evidence: float = 8.0
+    most_features: int = 4096
+    least_evidence: float = 15.0
     sparsity: float = 0.1
-    shrinkage: float = 0.02
-    fairness: float = 1.0
+    fairness: float = 25.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    steps: int = 600
+    steps: int = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature codes, their weights, and the log odds of a text with none of them."""
+    """Sorted feature codes, their weights, and the weight that every text starts with."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    base: float
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null or empty one gets the lowest there is."""
@@ -86,7 +88,7 @@ class ToxicityModel:
         def score_batch(texts: pa.Array) -> pa.Array:
             found = _present(texts, self.features)
             sums = np.bincount(owners(found.offsets), self.weights[found.values], len(texts))
-            return pa.array(_sigmoid(self.bias + sums))
+            return pa.array(_chance(self.base + sums))
 
         return cluster.batch_udf(score_batch, "double")(F.make_valid_utf8(text))
 
@@ -140,14 +142,14 @@ def train_toxicity(
 
         schema = "id long, toxic boolean, found array<int>, swaps array<array<int>>"
         described = cluster.map_batches(examples, describe, schema).toArrow().sort_by("id")
-    weights, bias = _fit(
+    weights, base = _fit(
         Ragged.of_lists(described["found"].combine_chunks()),
         described["toxic"].to_numpy(),
         Counter(tuple(change) for swaps in described["swaps"].to_pylist() for change in swaps),
         len(features),
         training,
     )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(features[weights > _NEGLIGIBLE], weights[weights > _NEGLIGIBLE], base)
 
 
 def swap_identities(sentence: str, identity_terms: Sequence[Sequence[str]]) -> list[str]:
@@ -162,8 +164,8 @@ def swap_identities(sentence: str, identity_terms: Sequence[Sequence[str]]) -> l
     return [shifted(step) for step in range(1, max(map(len, named), default=0))]
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+def _chance(summed_weights: np.ndarray) -> np.ndarray:
+    return -np.expm1(-summed_weights)
 
 
 def _normalised(texts: pa.Array) -> Iterator[Ragged]:
@@ -262,32 +264,28 @@ def _counterfactual_changes(
 def _fit(
     found: Ragged, toxic: np.ndarray, swaps: Counter, width: int, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, an elastic net and the squared logit changes of the swaps.
+    """Minimise log loss, the sum of the weights and the squared score changes of the swaps.
 
-    The method is accelerated projected gradient descent. Each weight has its own step, from a bound
-    on the curvature. The bias is the last weight; one imagined clean text keeps it low without data.
+    The problem is convex. Each step scales a weight by the ratio of the forces that raise and lower
+    it, which keeps it positive. The base rate is the last weight.
     """
-    rows = len(toxic) + 1
-    row = np.concatenate([owners(found.offsets), np.arange(rows)])
-    column = np.concatenate([found.values, np.full(rows, width)])
-    target = np.append(toxic, False)
+    row = np.concatenate([owners(found.offsets), np.arange(len(toxic))])
+    column = np.concatenate([found.values, np.full(len(toxic), width)])
     swap = owners(offsets_of([len(change) for change in swaps]))
     signed = np.array([position for change in swaps for position in change], np.int64)
-    changed, sign = np.maximum(signed, ~signed), np.where(signed < 0, -1.0, 1.0)
+    changed, side = np.maximum(signed, ~signed), 2 * swap + (signed < 0)
     pull = 2 * training.fairness * np.array(list(swaps.values()), float)[swap]
-    penalised = np.arange(width + 1) < width
 
-    def per_weight(columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def per_weight(columns: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(columns, values, width + 1)
 
-    curvature = per_weight(column, np.bincount(row)[row] / 4) + training.shrinkage
-    curvature += per_weight(changed, pull * np.bincount(swap)[swap])
-    weights = ahead = np.zeros(width + 1)
-    for step in range(training.steps):
-        errors = _sigmoid(np.bincount(row, ahead[column])) - target
-        gaps = np.bincount(swap, sign * ahead[changed])
-        slope = per_weight(column, errors[row]) + per_weight(changed, pull * sign * gaps[swap])
-        slope += penalised * (training.sparsity + training.shrinkage * ahead)
-        moved = np.maximum(ahead - slope / curvature, np.where(penalised, 0, -np.inf))
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    clean_texts = per_weight(column[~toxic[row]]) + training.sparsity
+    row, column = row[toxic[row]], column[toxic[row]]
+    weights = np.full(width + 1, _NEGLIGIBLE)
+    for _ in range(training.steps):
+        surprise = 1 / _chance(np.bincount(row, weights[column])[row]) - 1
+        sides = np.bincount(side, weights[changed], 2 * len(swaps))
+        up = per_weight(column, surprise) + per_weight(changed, pull * sides[side ^ 1])
+        down = clean_texts + per_weight(changed, pull * sides[side])
+        weights = np.maximum(weights * np.clip(up / down, 0.1, 10) ** 0.2, _NEGLIGIBLE**3)
     return weights[:-1], float(weights[-1])
