@@ -119,6 +119,8 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     data = texts.values
     cut = np.zeros(len(data) + 1, bool)
     cut[: max(len(data) - 1, 0)] = WHITE_SPACE[data[:-1]] & _NEVER_SPACE[data[1:]]
+    # White space that ends a text stands before no word, whatever the next text starts with.
+    cut[texts.offsets[1:] - 1] = False
     cut[1:-1] |= _LETTERS[data[:-1]] & _PUNCTUATION[data[1:]]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
