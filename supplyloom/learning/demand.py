@@ -1,7 +1,7 @@
 """Weekly demand quantiles per product and site.
 
 Most pairs sell nothing in most weeks, so no smooth curve fits them. Each pair keeps the empirical
-distribution F of its own recent weeks. The season, which one pair is too sparse to show, is learnt
+distribution F of all its own weeks. The season, which one pair is too sparse to show, is learnt
 from the whole network as a factor s per calendar month. A week that is s times as busy behaves like
 the best of s ordinary weeks, F(x)**s, so its quantile q is the pair's ordinary quantile q**(1/s).
 """
@@ -20,8 +20,8 @@ from supplyloom.sources.schemas import SCHEMAS
 
 LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# A pair is judged by the weeks since its first order, within these limits.
-FEWEST_WEEKS, MOST_WEEKS = 26, 156
+# A pair is judged by all weeks since its first order, and by this many at least.
+FEWEST_WEEKS = 26
 # The baseline takes plain quantiles of this many weeks.
 BASELINE_WEEKS = 104
 # Each month's factor starts out as if this many average weeks had been seen in it.
@@ -37,8 +37,8 @@ def weekly_demand(items: DataFrame, headers: DataFrame) -> DataFrame:
 
 def season_factors(history: DataFrame, first_week: date) -> dict[int, float]:
     """How busy a week of each calendar month is against the average week, over the network."""
-    recent = history.where(_within(first_week, MOST_WEEKS) & (F.col("demand") > 0))
-    volumes = dict(recent.groupBy("week").agg(F.sum("demand").cast("double")).collect())
+    busy = history.where(F.col("demand") > 0)
+    volumes = dict(busy.groupBy("week").agg(F.sum("demand").cast("double")).collect())
     if not volumes:
         return dict.fromkeys(range(1, 13), 1.0)
     span = (first_week - min(volumes)).days // 7
@@ -61,10 +61,11 @@ def forecast(demand: DataFrame, first_week: date, weeks: int) -> DataFrame:
     history = demand.where(F.col("week") < date_literal(first_week))
     factors = season_factors(history, first_week)
     age = (F.datediff(date_literal(first_week), F.min("week")) / 7).cast("int")
+    baseline_start = date_literal(first_week - timedelta(weeks=BASELINE_WEEKS))
     pairs = history.groupBy(*PAIR).agg(
-        F.least(F.greatest(age, F.lit(FEWEST_WEEKS)), F.lit(MOST_WEEKS)).alias("week_count"),
-        _busy_weeks(first_week, MOST_WEEKS).alias("busy_weeks"),
-        _busy_weeks(first_week, BASELINE_WEEKS).alias("baseline_weeks"),
+        F.greatest(age, F.lit(FEWEST_WEEKS)).alias("week_count"),
+        _busy_weeks(F.lit(True)).alias("busy_weeks"),
+        _busy_weeks(F.col("week") >= baseline_start).alias("baseline_weeks"),
     )
     horizon = [
         F.struct(
@@ -119,13 +120,9 @@ def _month_of(week: date) -> int:
     return (week + timedelta(days=3)).month
 
 
-def _within(first_week: date, weeks: int) -> Column:
-    return F.col("week") >= date_literal(first_week - timedelta(weeks=weeks))
-
-
-def _busy_weeks(first_week: date, weeks: int) -> Column:
-    """Aggregate: the positive demands of the last ``weeks`` weeks, from the highest."""
-    busy = F.when(_within(first_week, weeks) & (F.col("demand") > 0), F.col("demand"))
+def _busy_weeks(chosen: Column) -> Column:
+    """Aggregate: the positive demands of the chosen weeks, from the highest."""
+    busy = F.when(chosen & (F.col("demand") > 0), F.col("demand"))
     return F.sort_array(F.collect_list(busy.cast("double")), asc=False)
 
 

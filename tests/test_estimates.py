@@ -146,6 +146,13 @@ def test_the_season_is_learnt_from_earlier_orders_only(spark, given):
     assert {row[-1] for row in without_later_orders} == {30}
 
 
+def test_the_oldest_orders_count_too(spark, given):
+    days = [date(2022, 1, 5) + timedelta(weeks=week) for week in range(30)]
+    folder = given(order_header=[header(d, d) for d in days], order_item=[line(d, 5) for d in days])
+    june = planning.learn_demand_quantiles(spark, folder, first_week=date(2026, 6, 7), weeks=1)
+    assert picked(june, "p10", "p50", "p90") == [(0, 0, 5)]
+
+
 def area_under_roc(scored):
     punctual = sorted(score for score, late in scored if late is False)
     wins = [bisect_left(punctual, s) + bisect_right(punctual, s) for s, late in scored if late]
