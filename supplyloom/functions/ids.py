@@ -5,11 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from supplyloom.functions.amounts import whole_quotient
 from supplyloom.functions.columns import ColumnOrName, as_column
 
-# Stored tables are laid out by these two numbers; changing them means rewriting those tables.
-LEADING_DIGITS = 2
-BLOCK_COUNT = 1024
+# Stored tables are laid out by these numbers; changing them means rewriting those tables.
+DOCUMENTS_PER_BLOCK = 512
+LOCATIONS_PER_BLOCK = 16
+BLOCKS_PER_DOUBLING = 1024
+BLOCKS_WITHOUT_SERIAL = 256
+
+# A series, which may name a year or a day, and then a serial number.
+_SERIAL_ID = r"\A(\D*+(?:\d{1,8}+\D++)?)(\d{1,18})\z"
 
 
 def empty_to_null(value: ColumnOrName) -> Column:
@@ -55,11 +61,17 @@ def by_prefix(value: ColumnOrName, rules: Iterable[tuple[str, object]], default:
     return F.coalesce(*matches, F.lit(default))
 
 
-def id_block(value: ColumnOrName) -> Column:
-    """A storage partition for an id: those of one series whose serial numbers begin alike share it.
+def id_block(value: ColumnOrName, per_block: int = DOCUMENTS_PER_BLOCK) -> Column:
+    """A storage partition for an id, shared by ``per_block`` consecutive numbers of its series.
 
-    A block is thus about a hundredth of a series, however long its numbers are. Recent documents
-    sit together and an upsert rewrites few partitions, whose number is bounded for any ids.
+    An upsert thus rewrites a fixed number of documents per change, and recent ones sit together.
+    Once a series passes 2,048 blocks, new blocks double in length whenever the numbers do, which
+    keeps a table of billions within some tens of thousands of partitions. Ids that don't end in a
+    serial number are spread over a fixed number of blocks by their hash.
     """
-    stem = F.regexp_replace(value, rf"(\d{{1,{LEADING_DIGITS}}}+)\d*+\D*+\z", "$1")
-    return F.pmod(F.xxhash64(stem, F.length(value)), F.lit(BLOCK_COUNT)).cast("int")
+    series, digits = (F.regexp_extract(value, _SERIAL_ID, group) for group in (1, 2))
+    block = whole_quotient(digits.try_cast("bigint"), F.lit(per_block))
+    doublings = F.greatest(F.length(F.bin(block)) - BLOCKS_PER_DOUBLING.bit_length(), F.lit(0))
+    by_serial = F.xxhash64(series, doublings, F.call_function("shiftright", block, doublings))
+    by_hash = F.pmod(F.xxhash64(value), F.lit(BLOCKS_WITHOUT_SERIAL))
+    return F.when(block.isNotNull(), by_serial).otherwise(by_hash)

@@ -1,6 +1,7 @@
 """The live jobs. Each one resumes where it stopped if given the same output folder again.
 
-Results never depend on the order of arrival or on batch boundaries, and no row is too late.
+Results depend neither on the order within the feeds nor on batch boundaries, and no row of a feed
+is too late. Order headers and prices are no feeds: they must be there before the lines they serve.
 """
 
 from decimal import Decimal
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, rounded_ratio, units, with_tax
-from supplyloom.functions.ids import id_block
+from supplyloom.functions.ids import LOCATIONS_PER_BLOCK, id_block
 from supplyloom.operators import facts, fulfilment, inventory, orders, pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.runtime import checkpoint
@@ -31,7 +32,7 @@ def stream_current_inventory(
     """
 
     def place(updates: DataFrame) -> DataFrame:
-        return updates.withColumn("location_block", id_block("location_id"))
+        return updates.withColumn("location_block", id_block("location_id", LOCATIONS_PER_BLOCK))
 
     records = Bronze(spark, input_dir).stream("inventory_record", pace.files_per_batch)
     table = Output(spark, output_dir).table("current_stock", partition_by="location_block")

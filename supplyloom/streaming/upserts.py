@@ -76,5 +76,5 @@ def _first_arrivals(batch: DataFrame, key: str, seen: Table, delivery: Delivery)
     placed = batch.withColumns({"block": id_block(key), "batch": F.lit(delivery.sequence)})
     earlier = seen.partitions_of(placed).where(F.col("batch") < delivery.sequence)
     new_rows = checkpoint(placed.distinct().join(earlier.select(key), key, "left_anti"))
-    seen.merge(new_rows.select(key, "batch", "block"), lambda old, new: old.union(new), delivery)
+    seen.append(new_rows.select(key, "batch", "block"), delivery)
     return new_rows.drop("batch", "block")

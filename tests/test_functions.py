@@ -113,11 +113,11 @@ def test_the_first_matching_prefix_rule_wins(values):
     assert found == ["interior", "other", "other"]
 
 
-@pytest.mark.parametrize("width", [6, 12])
-def test_a_block_is_a_hundredth_of_a_series_of_any_width(values, width):
-    first, last, next_one = "41".ljust(width, "0"), "41".ljust(width, "9"), "42".ljust(width, "0")
-    together = [f"PO-2025-{first}", f"PO-2025-{last}"]
-    apart = [f"PO-2025-{next_one}", f"PO-2024-{first}", "no digits", ""]
+@pytest.mark.parametrize(("first", "length"), [(512, 512), (1 << 20, 1024), (1 << 34, 1 << 24)])
+def test_a_block_is_a_stretch_of_one_series(values, first, length):
+    together = [f"PO-2025-{first:09d}", f"PO-2025-{first + length - 1}"]
+    apart = [f"PO-2025-{first + length:09d}", f"PO-2025-{first - 1:09d}", f"PO-2024-{first:09d}"]
+    apart += ["no digits", "", "9" * 30]
     blocks = values(*(ids.id_block(F.lit(name)) for name in together + apart))
     assert blocks[0] == blocks[1] and len(set(blocks)) == 1 + len(apart)
 
