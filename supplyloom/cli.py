@@ -117,9 +117,9 @@ def _typed(value: object, kind: object) -> object:
     return date.fromisoformat(value) if kind is date else kind(str(value))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the job named on the command line and return the exit status."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]

@@ -1,14 +1,15 @@
-"""Viewing, exporting and compacting the tables that other jobs have stored."""
+"""Handing stored tables to other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyloom.operators.joins import labels
 from supplyloom.sources.csv_files import with_byte_order_mark
 from supplyloom.sources.tables import FORMAT_OPTIONS, Table
 
 
-def show_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
-    """A stored table as it is now."""
-    return Table(spark, table_dir).read()
+def locate_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
+    """The plain folder in which other tools find the newest version of a report or layer table."""
+    return labels(spark, "location", [Table(spark, table_dir).location()])
 
 
 def export_table(
@@ -26,10 +27,3 @@ def export_table(
         written, file_format = with_byte_order_mark(rows), "csv"
     written.write.save(target_dir, file_format, **FORMAT_OPTIONS[file_format])
     return rows
-
-
-def compact_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
-    """Rewrite a stored table into evenly sized files, and list the folders it no longer needs."""
-    table = Table(spark, table_dir)
-    table.compact()
-    return spark.createDataFrame([(path,) for path in table.unused_folders()], "unused string")

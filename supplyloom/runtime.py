@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -80,10 +82,13 @@ def measured(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint's, its size is known when later joins are planned. Spark then broadcasts it
-    if it is under the session's threshold, without first shuffling the other side.
+    if it is under the session's threshold, without first shuffling the other side. The table is
+    removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    system, location = files.locate(rows.sparkSession, folder)
+    system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

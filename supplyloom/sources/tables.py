@@ -1,15 +1,15 @@
 """Stored tables that are safe to rerun, to replay into and to read while they are written.
 
 Spark's overwrite mode removes the old data before the new is complete. Here every write is an
-ordinary Spark write into a new subfolder, and takes effect when a small commit file lists it::
+ordinary Spark write into a new folder, and takes effect when a small commit file lists it::
 
-    ebitda/write=000001-5f2c81d0/part-....parquet
-    ebitda/write=000002-0b7e44a9/part-....parquet
+    ebitda/_data/write=000001-5f2c81d0/part-....parquet
+    ebitda/_data/write=000002-0b7e44a9/part-....parquet
     ebitda/_commits/000002.json     the folders that now make up the table
 
-A stopped job therefore leaves the table as it was. Nothing is ever deleted;
-``Table.unused_folders`` tells a retention job which data may go, while the commit files must stay.
-A table has one writer at a time.
+A table that was written whole is one plain folder, which ``Table.location`` names for any other
+tool to read. A stopped job leaves the table as it was. Nothing is ever deleted, and a table has one
+writer at a time.
 """
 
 import dataclasses
@@ -68,6 +68,7 @@ class _Commit:
     deliveries: dict[str, int] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
+    whole: str | None = None
 
     def includes(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.name, -1) >= delivery.sequence
@@ -98,6 +99,13 @@ class Table:
         """The table as it is now; later writes don't change what the DataFrame returns."""
         return self._scan(self._latest())
 
+    def location(self) -> str:
+        """The plain folder that holds each row of a table once, if it was last written whole."""
+        latest = self._latest()
+        if not latest.whole:
+            raise ValueError(f"{self.path} was not last written whole; export it instead")
+        return f"{self._data}/{latest.whole}"
+
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``changes`` fall in; the others stay unlisted."""
         base = self._latest()
@@ -108,23 +116,15 @@ class Table:
         values = changes.select(F.col(base.partition_by).cast("string")).distinct().collect()
         touched = {row[0] or _UNNAMED_PARTITION for row in values}
         folders = [folder for folder in base.folders if _partition(folder) in touched]
-        return self._scan(dataclasses.replace(base, folders=folders))
+        return self._scan(dataclasses.replace(base, folders=folders, whole=None))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Start the table afresh from ``rows``, forgetting earlier deliveries."""
-        base = self._latest()
-        if base.includes(delivery):
-            return self._scan(base)
-        empty = _Commit(base.number, self.file_format, self.partition_by)
-        return self._scan(self._commit(empty, rows, self._write(empty, rows), delivery))
+        return self._write_whole(rows, delivery, remember=False)
 
     def rewrite(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Swap in a corrected copy of the table; earlier deliveries stay applied."""
-        base = self._latest()
-        if base.includes(delivery):
-            return self._scan(base)
-        empty = _Commit(base.number, self.file_format, self.partition_by, base.deliveries)
-        return self._scan(self._commit(empty, rows, self._write(empty, rows), delivery))
+        return self._write_whole(rows, delivery, remember=True)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows``, matched by column name, without touching the stored files."""
@@ -158,23 +158,10 @@ class Table:
             kept = _outside(base.folders, {_partition(folder) for folder in rewritten})
             self._commit(base, rows, kept + written, delivery)
 
-    def compact(self) -> None:
-        """Gather the files of many small appends into evenly sized ones; the rows stay the same."""
-        base = self._latest()
-        rows = self._scan(base).hint("rebalance")
-        self._commit(base, rows, self._write(base, rows), None)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, removable once their last reader is done."""
-        latest = self._latest()
-        used = {folder.partition("/")[0] for folder in latest.folders}
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name.startswith(f"{WRITE_COLUMN}=")
-            and name not in used
-            and int(name.partition("=")[2].partition("-")[0]) <= latest.number
-        ]
+    @property
+    def _data(self) -> str:
+        """Readers pass over names with an underscore, so none sees two versions by mistake."""
+        return f"{self.path}/_data"
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"
@@ -198,8 +185,9 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.format(commit.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[commit.file_format])
-        paths = [files.literal_path(f"{self.path}/{folder}") for folder in commit.folders]
+        reader = reader.options(basePath=self._data, **FORMAT_OPTIONS[commit.file_format])
+        folders = [commit.whole] if commit.whole else commit.folders
+        paths = [files.literal_path(f"{self._data}/{folder}") for folder in folders]
         return reader.load(paths).selectExpr(*map(quoted, schema.names))
 
     def _conform(self, base: _Commit, rows: DataFrame) -> DataFrame:
@@ -212,12 +200,22 @@ class Table:
         added = [column for column in rows.schema if column.name not in schema.names]
         return rows.to(StructType([*schema, *added]).toNullable())
 
-    def _write(self, base: _Commit, rows: DataFrame) -> list[str]:
+    def _write_whole(self, rows: DataFrame, delivery: Delivery | None, remember: bool) -> DataFrame:
+        base = self._latest()
+        if base.includes(delivery):
+            return self._scan(base)
+        earlier = base.deliveries if remember else {}
+        empty = _Commit(base.number, self.file_format, self.partition_by, earlier)
+        folder = _new_folder(base)
+        written = self._write(empty, rows, folder)
+        return self._scan(self._commit(empty, rows, written, delivery, whole=folder))
+
+    def _write(self, base: _Commit, rows: DataFrame, folder: str | None = None) -> list[str]:
         """Write ``rows`` to a new folder and return it, or its partition folders."""
         if WRITE_COLUMN in map(str.lower, rows.columns):
             raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
-        folder = f"{WRITE_COLUMN}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        target, options = f"{self.path}/{folder}", FORMAT_OPTIONS[base.file_format]
+        folder = folder or _new_folder(base)
+        target, options = f"{self._data}/{folder}", FORMAT_OPTIONS[base.file_format]
         if not base.partition_by:
             rows.write.save(target, base.file_format, **options)
             return [folder]
@@ -227,21 +225,31 @@ class Table:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
 
     def _commit(
-        self, base: _Commit, rows: DataFrame, folders: list[str], delivery: Delivery | None
+        self,
+        base: _Commit,
+        rows: DataFrame,
+        folders: list[str],
+        delivery: Delivery | None,
+        whole: str | None = None,
     ) -> _Commit:
         commit = dataclasses.replace(
             base,
             number=base.number + 1,
             schema=rows.schema.jsonValue(),
             folders=folders,
+            whole=whole,
             deliveries=base.deliveries | ({delivery.name: delivery.sequence} if delivery else {}),
         )
         content = json.dumps(dataclasses.asdict(commit)).encode()
         files.create(self.spark, self._commit_path(commit.number), content)
-        logger.info("stored %s, commit %d", self.path, commit.number)
+        logger.info("stored %s", f"{self._data}/{whole}" if whole else self.path)
         return commit
 
 
+def _new_folder(base: _Commit) -> str:
+    return f"{WRITE_COLUMN}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
 def _partition(folder: str) -> str:
     """The value that a partition folder holds."""
     return unquote(folder.rpartition("=")[2])
@@ -272,6 +280,11 @@ class Output:
         """Replace one table and read it back."""
         return self.table(name).replace(rows)
 
+    def log_changes(self, name: str, changes: DataFrame) -> None:
+        """Add to a table the ``changes`` it lacks. Call it before a correction takes effect."""
+        table = self.table(name)
+        table.append(changes.exceptAll(table.read()) if table.exists() else changes)
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables at once and read them back."""
         stored = runtime.in_parallel(self.spark, lambda item: self.write(*item), tables.items())

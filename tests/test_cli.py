@@ -42,7 +42,8 @@ def test_a_result_is_stored_under_the_job_name_and_can_be_exported(spark, given,
     assert cli.main(["ebitda", *places, "--tax-rate", "0.08"]) == 0
     assert picked(output.read("ebitda"), "revenue") == [(108,)]
     table, target = ["--table-dir", f"{output.folder}/ebitda"], tmp_path / "plain"
-    cli.main(["compact_table", *table])
+    [[location]] = cli.all_jobs()["locate_table"](spark, table_dir=table[1]).collect()
+    assert picked(spark.read.parquet(location), "revenue") == [(108,)]
     cli.main(["export_table", *table, "--target-dir", str(target), "--file-format", "csv"])
     assert "2025-01,108.00" in next(target.glob("*.csv")).read_text()
     marked = tmp_path / "marked"

@@ -1,13 +1,13 @@
 """Stored tables: whole or nothing, once per delivery, and nothing is ever removed."""
 
-from pathlib import Path
-
 import pytest
+from pyspark.errors import AnalysisException
 
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import SCHEMAS, SchemaError, conform
 from supplyloom.sources.tables import Delivery, Table
 from tests.rough_tables import FREE_TEXT
+from tests.sample_rows import picked
 from tests.stopping import stopped_at
 
 
@@ -29,7 +29,18 @@ def test_replacing_keeps_what_readers_already_have(output, frame):
     before = table.replace(frame(("a", 1)))
     table.replace(frame(("a", 2)))
     assert (numbers(before), numbers(table.read())) == ([1], [2])
-    assert [Path(path).name[:12] for path in table.unused_folders()] == ["write=000001"]
+
+
+def test_other_readers_find_each_row_once_at_the_reported_location(spark, output, frame):
+    table = output.table("t", partition_by="part")
+    for number in (1, 2):
+        table.replace(frame(("a", number), ("b", 10 * number)))
+    assert picked(spark.read.parquet(table.location()), "part", "n") == [("a", 2), ("b", 20)]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+    table.append(frame(("c", 3)))
+    with pytest.raises(ValueError, match="export"):
+        table.location()
 
 
 def test_a_stopped_write_is_never_seen(output, frame):
@@ -43,14 +54,14 @@ def test_a_stopped_write_is_never_seen(output, frame):
     assert numbers(table.read()) == [2]
 
 
-def test_a_delivery_counts_once_even_after_compaction(output, frame):
+def test_a_delivery_counts_once_even_after_a_rewrite(output, frame):
     table = output.table("t")
     table.append(frame(("a", 1)), Delivery("feed", 0))
     table.append(frame(("a", 2)).select("n", "part"), Delivery("feed", 1))
-    table.compact()
+    table.rewrite(table.read())
     table.append(frame(("a", 1)), Delivery("feed", 0))
     assert numbers(table.read()) == [1, 2]
-    assert len(table.unused_folders()) == 2
+    assert numbers(table.spark.read.parquet(table.location())) == [1, 2]
 
 
 def test_appending_other_columns_is_refused(output, frame):
