@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total, total_where
 from supplyloom.operators.audits import with_pass_rate
-from supplyloom.operators.joins import labels, lookup, stack
+from supplyloom.operators.joins import labels, lookup, mark_maybe_present, stack
 from supplyloom.runtime import measured
 
 Tables = Callable[[str], DataFrame]
@@ -114,15 +114,23 @@ def relation_summary(tally: DataFrame) -> DataFrame:
 
 def offending_rows(
     tables: Tables, tally: DataFrame, relations: Sequence[Relation] = RELATIONS
-) -> DataFrame:
-    """Each row with an orphan or empty key, as a JSON ``record``; an empty ``key`` is null."""
-    orphan_keys = measured(tally.selectExpr(*_KEY, "true AS orphan").dropna())
-    return stack(
-        lookup(rows, orphan_keys, _KEY)
-        .where("orphan OR key IS NULL")
-        .selectExpr(*_KEY, f"to_json(struct({', '.join(rows.columns[len(_KEY) :])})) AS record")
-        for rows in _child_keys(tables, relations)
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with an orphan key and those with an empty key, each as a JSON ``record``.
+
+    Sound rows are dropped where they are read, by a Bloom filter of the orphan keys. Only the rows
+    that pass it are joined to the keys themselves, and those with empty keys are never shuffled.
+    """
+    orphan_keys = measured(tally.select(*_KEY).dropna())
+    suspects = measured(
+        stack(
+            mark_maybe_present(rows, orphan_keys, _KEY, "suspect")
+            .where("suspect OR key IS NULL")
+            .select(*_KEY, F.to_json(F.struct(*rows.columns[len(_KEY) :])).alias("record"))
+            for rows in _child_keys(tables, relations)
+        )
     )
+    orphans = suspects.where("key IS NOT NULL").join(orphan_keys, _KEY, "left_semi")
+    return orphans, suspects.where("key IS NULL").drop("key")
 
 
 def likely_keys(tables: Tables, relations: Sequence[Relation] = MASTER_RELATIONS) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql.types import NumericType
 
 from supplyloom.functions.columns import columns_of_type
 
+# A Bloom filter has this many 64-bit words at most, so it can always be broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -68,6 +71,27 @@ def mark_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def mark_maybe_present(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """Like ``mark_present`` without shuffling ``rows``, but also true for a few absent keys.
+
+    The table's keys are broadcast as a Bloom filter, three bits each. It lets through under 1% of
+    other keys for a table of five million, and about a fifth for one of twenty million.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places)
+    )
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    found = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(flag, found).drop("_word", "_bits")
+
+
 def one_per_key(table: DataFrame, key: str, value: str) -> DataFrame:
     """A table of settings as one ``value`` per ``key``; the job fails if a key has several."""
     conflict = F.raise_error(F.concat(F.lit(f"more than one {value} is given for "), key))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplyloom.operators import audits, codes, integrity, orders, pricing, profiling
 from supplyloom.operators.codes import CodeLists
@@ -28,13 +27,13 @@ def referential_integrity(
     """
     tables = _related_tables(Bronze(spark, input_dir), integrity.RELATIONS)
     tally = checkpoint(integrity.tally_relations(tables))
-    offenders = checkpoint(integrity.offending_rows(tables, tally))
-    summary, is_empty = integrity.relation_summary(tally), F.col("key").isNull()
+    orphan_rows, empty_key_rows = integrity.offending_rows(tables, tally)
+    summary = integrity.relation_summary(tally)
     stored = Output(spark, output_dir).write_all(
         referential_integrity=summary,
         integrity_verdict=audits.overall_verdict(summary),
-        orphan_rows=offenders.where(~is_empty),
-        empty_key_rows=offenders.where(is_empty).drop("key"),
+        orphan_rows=orphan_rows,
+        empty_key_rows=empty_key_rows,
     )
     return stored["referential_integrity"]
 
