@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.columns import quoted
+from supplyloom.operators.integrity import rows_sharing
 from supplyloom.operators.inventory import COUNTED_MONTH, with_counted_month
 from supplyloom.operators.joins import lookup, stack
 from supplyloom.operators.ordering import first_per_group
@@ -13,6 +14,16 @@ from supplyloom.sources.schemas import conform, schema_of
 # The columns by which jobs partition a bronze table, and how each is derived.
 _PARTITIONS = {BLOCK: with_block, COUNTED_MONTH: with_counted_month}
 
+# The parts that a combined table holds in full, and the rows of it that each makes up.
+PARTS_WITHIN = {
+    "shipment_line": ("shipment_item", "true"),
+    "po_line": ("po_item", "true"),
+    "trading_partner": ("partner_master", "NOT partner_type <=> 'location'"),
+    "monthly_inventory": ("inventory_record", "record_type = 'month_end'"),
+    "current_inventory": ("inventory_record", "record_type = 'current'"),
+}
+_HEADER_PREFIX = "header_"
+
 
 def in_layout_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """New ``rows`` with the columns that merges and corrections have given the stored table."""
@@ -22,17 +33,40 @@ def in_layout_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return widened
 
 
-def flatten(lines: DataFrame, headers: DataFrame, table: str) -> DataFrame:
+def part_of(combined: DataFrame, part: str) -> DataFrame:
+    """One of ``PARTS_WITHIN``, taken back out of the table that it went into."""
+    table, condition = PARTS_WITHIN[part]
+    others = set(schema_of(table).names) - set(schema_of(part).names)
+    from_header = [name for name in combined.columns if name.startswith(_HEADER_PREFIX)]
+    return combined.where(condition).drop(*others, *from_header)
+
+
+def flatten(lines: DataFrame, headers: DataFrame, table: str, header_table: str) -> DataFrame:
     """Give each line its document's header, whose first column is the id; lost ones stay null.
 
     Of conflicting versions of a header the lowest counts, so that no line is ever multiplied.
-    Header columns that ``table`` doesn't declare get the prefix ``header_``.
+    Undeclared columns of the headers get the prefix ``header_``.
     """
-    undeclared = set(headers.columns) - set(schema_of(table).names)
-    headers = headers.withColumnsRenamed({name: f"header_{name}" for name in undeclared})
+    declared, carried = (set(schema_of(name).names) for name in (header_table, table))
+    prefixed = {name: _HEADER_PREFIX + name for name in headers.columns if name not in declared}
+    headers = headers.drop(*(declared - carried)).withColumnsRenamed(prefixed)
     document, *fields = headers.columns
     lowest = [F.asc_nulls_last(quoted(name)) for name in fields]
-    return lookup(lines, first_per_group(headers, [document], lowest), [document])
+    return conform(lookup(lines, first_per_group(headers, [document], lowest), [document]), table)
+
+
+def unmatched(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines without a header, and the distinct headers without lines."""
+    document = headers.columns[:1]
+    with_header, with_lines = (rows.select(*document).distinct() for rows in (headers, lines))
+    idle_headers = lookup(headers, with_lines, document, "left_anti").distinct()
+    return lookup(lines, with_header, document, "left_anti"), idle_headers
+
+
+def shared_order_numbers(po_headers: DataFrame) -> DataFrame:
+    """The purchase orders whose business number another order has too."""
+    numbers = po_headers.select("purchase_order_number", "purchase_order_id").dropna().distinct()
+    return rows_sharing(numbers, "purchase_order_number")
 
 
 def stock_records(monthly: DataFrame, current: DataFrame) -> DataFrame:
@@ -42,12 +76,14 @@ def stock_records(monthly: DataFrame, current: DataFrame) -> DataFrame:
     return conform(typed, "inventory_record")
 
 
-def with_locations(partners: DataFrame, locations: DataFrame) -> DataFrame:
-    """The ``partner_master``: trading partners, and own locations with the type 'location'."""
+def with_locations(partners: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``partner_master`` with own locations, and those left out as a partner has their id."""
+    taken = partners.select(F.col("partner_id").alias("location_id"))
     names = {
         "location_id": "partner_id",
         "location_name": "partner_name",
         "location_type": "partner_category",
     }
-    own = locations.withColumnsRenamed(names).withColumn("partner_type", F.lit("location"))
-    return stack([partners, own])
+    own = locations.join(taken, "location_id", "left_anti").drop("city").withColumnsRenamed(names)
+    master = stack([partners, own.withColumn("partner_type", F.lit("location"))])
+    return master, locations.join(taken, "location_id", "left_semi")

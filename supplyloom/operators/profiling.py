@@ -1,6 +1,7 @@
 """Generic summaries of any table: the data behind a dashboard's statistics and charts."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import (
     DecimalType,
     NumericType,
     StringType,
+    StructField,
     TimestampNTZType,
     TimestampType,
 )
@@ -19,7 +21,7 @@ from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT, parse_timestamp, year_month
 from supplyloom.functions.ids import empty_to_null
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import labels, lookup
+from supplyloom.operators.joins import labels, lookup, side_by_side
 from supplyloom.runtime import measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -119,6 +121,28 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return _per_column(rows, rows.columns, figures)
 
 
+def column_checksums(rows: DataFrame) -> DataFrame:
+    """Per column its nulls, its distinct values, and the sum of its lengths, numbers or days."""
+
+    def cell(number: int, column: StructField) -> str:
+        name, kind = quoted(column.name), column.dataType
+        as_number = f"unix_date(date({name}))" if isinstance(kind, TIME_TYPES) else name
+        size = f"length({name})" if isinstance(kind, StringType) else as_number
+        return f"{number}, string({name}), CAST({size} AS decimal(28,4))"
+
+    count, cells = len(rows.columns), ", ".join(starmap(cell, enumerate(rows.schema)))
+    cells = rows.selectExpr(f"stack({count}, {cells}) AS (column_no, column_value, size)")
+    values = _named(cells.groupBy(*cells.columns).count(), rows.columns).selectExpr(
+        "column_name",
+        "count AS row_count",
+        "if(column_value IS NULL, count, 0) AS null_count",
+        "bigint(column_value IS NOT NULL) AS distinct_count",
+        "size * count AS control_total",
+    )
+    listed = labels(rows.sparkSession, "column_name", rows.columns)
+    return side_by_side(["column_name"], values, listed)
+
+
 def narrowest_types(rows: DataFrame) -> DataFrame:
     """For each text column, the ``inferred_type`` that holds every one of its values exactly."""
 

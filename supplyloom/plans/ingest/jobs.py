@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.dates import year_month
 from supplyloom.operators import assembly, cleaning, forecasts, profiling
 from supplyloom.operators.joins import stack, stack_named
-from supplyloom.runtime import checkpoint, in_parallel
+from supplyloom.runtime import checkpoint, in_parallel, measured
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
@@ -30,8 +30,9 @@ def ingest_bronze_csv(
 
     Columns are matched by name, empty fields are null and undeclared ones are kept as JSON in
     ``other_fields``. No file is loaded twice. Rows with an unparsable value go to
-    ``<table>_rejected``; a file that lacks a declared column stops the load of its table. Returns
-    control totals for every declared column, to reconcile with the sender's.
+    ``<table>_rejected``, and files that are empty, hidden or no CSV to ``<table>_passed_over``. A
+    file that lacks a declared column stops the load of its table. Returns control totals for every
+    declared column, to reconcile with the sender's.
     """
     output = Output(spark, output_dir)
 
@@ -60,7 +61,8 @@ def ingest_forecast_csv(
     """Merge the new forecast files in ``input_dir`` into ``current_forecast``.
 
     For each product, site and week the latest issue wins, whatever order the files come in. Rows
-    with missing or crossed quantiles go to ``current_forecast_rejected``.
+    with missing or crossed quantiles go to ``current_forecast_rejected``, and files that are empty,
+    hidden or no CSV to ``current_forecast_passed_over``.
     """
     table = Output(spark, output_dir).table("current_forecast", partition_by="year_month")
 
@@ -76,37 +78,69 @@ def ingest_forecast_csv(
 
 
 def load_csv_folder(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_load: int = csv_files.FILES_PER_LOAD,
 ) -> DataFrame:
     """Load all CSV files of a folder as text into ``csv_rows``, whatever their encodings.
 
-    Each file is read as UTF-8, CP932 or Shift-JIS, whichever first decodes all of it. Files that
-    cannot be read are listed in ``unreadable_files`` and don't stop the others.
+    Each file is read as UTF-8, CP932 or Shift-JIS, whichever first decodes all of it. Every file
+    that cannot be loaded is listed in ``unreadable_files`` and doesn't stop the others. Rows with
+    more or fewer fields than their header go to ``malformed_rows``, as they stand in the file.
     """
-    paths = [row.source_file for row in csv_files.find(spark, input_dir).collect()]
-    inspection = csv_files.inspect(spark, paths)
+    found = (path for [path] in csv_files.find(spark, input_dir).toLocalIterator())
+    loaded, unreadable = [], [csv_files.passed_over(spark, input_dir)]
+    for paths in csv_files.portions(found, files_per_load):
+        inspection = csv_files.inspect(spark, paths)
+        unread = set(paths).difference(*inspection.layouts.values())
+        reasons = dict.fromkeys(unread, csv_files.EMPTY_FILE) | inspection.unreadable
+        loaded.append(measured(csv_files.read_text(spark, inspection)))
+        unreadable.append(csv_files.report(spark, reasons))
+    rows = stack(loaded)
     stored = Output(spark, output_dir).write_all(
-        csv_rows=csv_files.read_text(spark, inspection), unreadable_files=inspection.report(spark)
+        csv_rows=rows.where("malformed IS NULL").drop("malformed"),
+        malformed_rows=rows.selectExpr("source_file", "malformed AS record").dropna(),
+        unreadable_files=stack(unreadable),
     )
-    return stored["csv_rows"].drop(*csv_files.ADDED_COLUMNS)
+    return stored["csv_rows"].drop("source_file")
 
 
-def assemble_bronze(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Build the four bronze tables that some systems deliver in two parts, and count their rows.
+def assemble_bronze(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join separately delivered headers, locations and stock feeds into four combined tables.
 
-    The parts, listed in ``schemas.PART_SCHEMAS``, are loaded like any other table.
+    The inputs are the eight parts in ``schemas.PART_SCHEMAS``. Lines, trading partners or a stock
+    feed that the folder has no table for are taken out of its combined table, which so gets the
+    newer headers and locations. Also stores what doesn't fit together: lines without header,
+    headers without lines, ``shared_order_numbers`` and ``locations_left_out``. A rerun replaces all
+    tables. Returns counts and a control total for every declared column of the four.
     """
-    part = Bronze(spark, input_dir).whole
+    bronze = Bronze(spark, input_dir)
+
+    def part(name: str) -> DataFrame:
+        if name in assembly.PARTS_WITHIN and not bronze.has(name):
+            return assembly.part_of(bronze.whole(assembly.PARTS_WITHIN[name][0]), name)
+        return bronze.whole(name)
+
+    partners, left_out = assembly.with_locations(part("trading_partner"), part("location_master"))
     stock = assembly.stock_records(part("monthly_inventory"), part("current_inventory"))
-    shipments = assembly.flatten(part("shipment_line"), part("shipment_header"), "shipment_item")
-    stored = Output(spark, output_dir).write_all(
-        shipment_item=shipments,
-        po_item=assembly.flatten(part("po_line"), part("po_header"), "po_item"),
-        inventory_record=stock,
-        partner_master=assembly.with_locations(part("trading_partner"), part("location_master")),
+    tables = {"partner_master": partners, "inventory_record": stock}
+    findings = {
+        "locations_left_out": left_out,
+        "shared_order_numbers": assembly.shared_order_numbers(part("po_header")),
+    }
+    for kind in ("shipment", "po"):
+        lines, headers = part(f"{kind}_line"), part(f"{kind}_header")
+        tables[f"{kind}_item"] = assembly.flatten(lines, headers, f"{kind}_item", f"{kind}_header")
+        names = f"{kind}_lines_without_header", f"{kind}_headers_without_lines"
+        findings.update(zip(names, assembly.unmatched(lines, headers)))
+    stored = Output(spark, output_dir).write_all(**tables, **findings)
+    return stack_named(
+        (name, profiling.column_checksums(declared_columns(stored[name], name))) for name in tables
     )
-    names = stack_named((name, rows.select()) for name, rows in stored.items())
-    return names.groupBy("table_name").agg(F.count("*").alias("row_count"))
 
 
 def build_silver_layer(

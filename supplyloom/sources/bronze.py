@@ -62,6 +62,11 @@ class Bronze:
             self._opened[name] = conform(self.unchecked(name), name)
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of that name."""
+        stored = Table(self.spark, f"{self.folder}/{name}")
+        return stored.exists() or files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def unchecked(self, name: str) -> DataFrame:
         """Any table in the folder as it is, such as the result of another job."""
         stored, plain = Table(self.spark, f"{self.folder}/{name}"), f"{self.folder}/{name}.parquet"

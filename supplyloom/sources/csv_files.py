@@ -2,16 +2,21 @@
 
 Spark maps CSV columns by position and turns undecodable bytes into replacement characters without
 complaint. So files first get one cheap, splittable pass as lines of bytes, which finds each one's
-header and encoding; files that agree are then parsed together. Only file names are ever collected.
+header and encoding; files that agree are then parsed together. Only file names and headers are
+collected, a portion of the files at a time.
 """
 
 import csv
 import json
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
@@ -19,6 +24,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, St
 from supplyloom.functions.columns import quoted
 from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT
 from supplyloom.operators.joins import stack
+from supplyloom.runtime import measured
 from supplyloom.sources import files
 from supplyloom.sources.schemas import TIMESTAMP, SchemaError
 from supplyloom.sources.tables import CSV_OPTIONS, WRITE_COLUMN
@@ -29,6 +35,13 @@ LEGACY_ENCODINGS = ("cp932", "shift_jis")
 # The columns that reading adds to those of a file.
 ADDED_COLUMNS = ("source_file", "malformed")
 
+FILES_PER_LOAD = 10_000
+EMPTY_FILE = "the file is empty"
+
+_CSV_NAME = r"(?i)\.csv(\.gz)?$"
+# Spark's readers skip names that start with a dot, or with an underscore unless they hold a '='.
+_HIDDEN_NAME = re.compile(r"/(\.|_[^/=]*(/|$))")
+
 
 class Layout(NamedTuple):
     """What files must share to be parsed together.
@@ -57,11 +70,6 @@ class Inspection(NamedTuple):
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def report(self, spark: SparkSession) -> DataFrame:
-        """The unreadable files as rows of ``source_file`` and ``reason``."""
-        reasons = F.from_json(F.lit(json.dumps(self.unreadable)), "map<string,string>")
-        return spark.sql("SELECT 1").select(F.explode(reasons).alias("source_file", "reason"))
-
     def only(self, paths: Sequence[str]) -> "Inspection":
         """The findings for some of the readable files."""
         chosen = {layout: sorted(set(paths) & set(found)) for layout, found in self.layouts.items()}
@@ -69,12 +77,46 @@ class Inspection(NamedTuple):
 
 
 def find(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` path of every non-empty CSV file now in a folder or below it."""
+    """The ``source_file`` path of each file in or below a folder that is not ``passed_over``."""
     if not files.exists(spark, folder):
         raise SchemaError(f"there is no folder {folder}")
-    reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}")
-    return reader.load(files.literal_path(folder)).select(F.col("path").alias("source_file"))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load(files.literal_path(folder)).where(F.col("path").rlike(_CSV_NAME))
+    return found.select(F.col("path").alias("source_file"))
+
+
+def passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``reason`` for each ``source_file`` that ``find`` leaves out, but for hidden markers."""
+    top = files.absolute(spark, folder)
+
+    def problems() -> Iterator[tuple[str, str]]:
+        for path, size in files.walk(spark, folder):
+            hidden = _HIDDEN_NAME.search(path, len(top) if path != top else path.rindex("/"))
+            if not re.search(_CSV_NAME, path):
+                if not hidden:
+                    yield path, "the name ends in neither .csv nor .csv.gz"
+            elif hidden:
+                yield path, "Spark cannot open names that start with '_' or '.'"
+            elif not size:
+                yield path, EMPTY_FILE
+
+    return stack(report(spark, dict(portion)) for portion in portions(problems()))
+
+
+def portions(entries: Iterable, size: int = FILES_PER_LOAD) -> Iterator[list]:
+    """Lists of ``size`` entries; the last is shorter, if need be empty."""
+    entries = iter(entries)
+    while True:
+        yield (portion := list(islice(entries, size)))
+        if len(portion) < size:
+            return
+
+
+def report(spark: SparkSession, reasons: Mapping[str, str]) -> DataFrame:
+    """Rows of ``source_file`` and ``reason``. Many are stored, to keep them out of later plans."""
+    pairs = F.from_json(F.lit(json.dumps(reasons)), "map<string,string>")
+    rows = spark.sql("SELECT 1").select(F.explode(pairs).alias("source_file", "reason"))
+    return measured(rows) if len(reasons) > 100 else rows
 
 
 def inspect(
@@ -183,26 +225,32 @@ def _byte_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _legacy_encodings(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
     """The first legacy encoding that decodes every line of each file, None if there is none."""
-    if not paths:
-        return {}
-    candidates = LEGACY_ENCODINGS
-
-    @F.udf("array<string>", useArrow=True)
-    def failing(line):
-        failed = []
-        for encoding in candidates:
-            try:
-                line.decode(encoding)
-            except UnicodeDecodeError:
-                failed.append(encoding)
-        return failed
+    found, undecided = dict.fromkeys(paths), set(paths)
+    for encoding in LEGACY_ENCODINGS:
+        if undecided:
+            failing = _undecodable(spark, sorted(undecided), encoding)
+            found.update(dict.fromkeys(undecided - failing, encoding))
+            undecided = failing
+    return found
+
+
+def _undecodable(spark: SparkSession, paths: Sequence[str], encoding: str) -> set[str]:
+    """The files with a line that is not valid; each file's lines in a batch are decoded at once."""
+
+    def failing(batches):
+        for batch in batches:
+            by_file = pa.table(batch).group_by("path").aggregate([("line", "list")])
+            contents = pc.binary_join(by_file["line_list"], b"\n").to_pylist()
+            for path, content in zip(by_file["path"].to_pylist(), contents):
+                try:
+                    content.decode(encoding)
+                except UnicodeDecodeError:
+                    yield pa.record_batch({"path": [path]})
 
     beyond_ascii = _byte_lines(spark, paths).where(F.col("value").rlike(r"\P{ASCII}"))
-    failures = beyond_ascii.select("path", failing(F.col("value").cast("binary")).alias("failed"))
-    per_file = failures.groupBy("path").agg(F.flatten(F.collect_set("failed")))
+    lines = beyond_ascii.selectExpr("path", "binary(value) AS line")
     return {
-        unquote(path): next((encoding for encoding in candidates if encoding not in failed), None)
-        for path, failed in per_file.collect()
+        unquote(path) for [path] in lines.mapInArrow(failing, "path string").distinct().collect()
     }
 
 
@@ -243,9 +291,17 @@ def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
     rows = rows.selectExpr("*", source_file)
     if encoding != "utf-8":
 
-        @F.pandas_udf("string")
+        @F.arrow_udf("string")
         def decode(raw):
-            return raw.map(lambda text: text.encode("latin-1").decode(encoding), "ignore")
+            def recoded(text):
+                return text.encode("latin-1").decode(encoding)
+
+            beyond_ascii = pc.invert(pc.string_is_ascii(raw)).fill_null(False)
+            cells = raw.filter(beyond_ascii).to_pylist()
+            texts = recoded("\0".join(cells)).split("\0")
+            if len(texts) != len(cells):
+                texts = list(map(recoded, cells))
+            return pc.replace_with_mask(raw, beyond_ascii, pa.array(texts, raw.type))
 
         rows = rows.withColumns({name: decode(name) for name in schema.names})
     named = [f"nullif({f}, '') AS {quoted(name)}" for f, name in zip(fields, layout.columns)]

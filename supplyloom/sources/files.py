@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The full path and size of every file at or below a path, also those that readers hide."""
+    system, location = locate(spark, path)
+    for entry in system.listStatus(location):
+        if entry.isDirectory():
+            yield from walk(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = locate(spark, path)

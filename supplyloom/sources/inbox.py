@@ -32,7 +32,7 @@ class Inbox:
     schema: StructType
     target: Table
     problem: Column | None = None
-    files_per_load: int = 10_000
+    files_per_load: int = csv_files.FILES_PER_LOAD
 
     @property
     def ledger(self) -> Table:
@@ -44,6 +44,11 @@ class Inbox:
         """The refused rows, with file, reason and the fields as they were read."""
         return Table(self.target.spark, f"{self.target.path}_rejected")
 
+    @property
+    def passed_over(self) -> Table:
+        """The files that lay in the folder at the last load but could not be taken, and why."""
+        return Table(self.target.spark, f"{self.target.path}_passed_over")
+
     def load(self, store: Store) -> None:
         """Pass the accepted rows of new files to ``store``, to be read once into ``target``."""
         arrived = csv_files.find(self.target.spark, self.folder)
@@ -62,6 +67,7 @@ class Inbox:
                 break
         if not self.rejects.exists():
             self._store(self._inspect([]), 0, store)
+        self.passed_over.replace(csv_files.passed_over(self.target.spark, self.folder))
 
     def _finish_last_load(self, store: Store) -> int:
         """Repeat the last load if it was stopped, and return its number; 0 if there was none."""

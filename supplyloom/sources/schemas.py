@@ -245,7 +245,20 @@ def _without(table: str, *names: str) -> StructType:
 PART_SCHEMAS = {
     "shipment_header": _only("shipment_item", "shipment_id", *SHIPMENT_HEADER_COLUMNS),
     "shipment_line": _without("shipment_item", *SHIPMENT_HEADER_COLUMNS),
-    "po_header": _only("po_item", "purchase_order_id", *PO_HEADER_COLUMNS),
+    "po_header": _table(
+        purchase_order_id=TEXT,
+        purchase_order_number=TEXT,
+        order_date=DATE,
+        expected_delivery_date=DATE,
+        supplier_id=TEXT,
+        supplier_name=TEXT,
+        account_group=TEXT,
+        location_id=TEXT,
+        currency=TEXT,
+        order_status=TEXT,
+        order_total_incl_tax=MONEY,
+        payment_date=DATE,
+    ),
     "po_line": _without("po_item", *PO_HEADER_COLUMNS),
     "current_inventory": _without("inventory_record", "record_type", "year_month", "snapshot_date"),
     "monthly_inventory": _without("inventory_record", "record_type", "last_updated_timestamp"),
@@ -255,6 +268,7 @@ PART_SCHEMAS = {
         location_name=TEXT,
         location_type=TEXT,
         address=TEXT,
+        city=TEXT,
         country=TEXT,
         contact_email=TEXT,
         is_active=TEXT,
@@ -263,12 +277,25 @@ PART_SCHEMAS = {
     ),
 }
 
+# What planners maintain for themselves.
+SETTING_SCHEMAS = {
+    "stock_terms": _table(
+        subject_id=TEXT,
+        subject_type=TEXT,
+        lead_weeks=INTEGER,
+        cycle_weeks=INTEGER,
+        unit_holding_cost=MONEY,
+        unit_shortage_cost=MONEY,
+        capacity_units=QUANTITY,
+    ),
+}
+
 _CONVERTIBLE = ((IntegralType, DecimalType), (TimestampType, TimestampNTZType))
 
 
 def schema_of(table: str) -> StructType:
-    """The declared schema of a bronze table or of a separately delivered part of one."""
-    known = SCHEMAS | PART_SCHEMAS
+    """The declared schema of a bronze table, a separately delivered part, or settings."""
+    known = SCHEMAS | PART_SCHEMAS | SETTING_SCHEMAS
     if table not in known:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(known)}")
     return known[table]

@@ -8,13 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from supplyloom.sources.schemas import SCHEMAS
+from tests.rough_tables import SHAPES
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each bronze table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in SHAPES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             source = path / "*.parquet" if path.is_dir() else path

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from supplyloom.runtime import session_builder
-from supplyloom.sources.schemas import SCHEMAS
 from supplyloom.sources.tables import Output
-from tests.rough_tables import write_rough_tables, write_table
+from tests.rough_tables import SHAPES, write_rough_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "1000000")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .getOrCreate()
@@ -30,9 +30,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_dir():
+    """The folder that holds the realistic tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
     """Realistic tables of a few thousand rows each."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +53,7 @@ def rough_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without a single row."""
     folder = tmp_path_factory.mktemp("empty")
-    for table in SCHEMAS:
+    for table in SHAPES:
         write_table(folder, table, [])
     return str(folder)
 
@@ -56,7 +64,7 @@ def given(tmp_path_factory):
 
     def write(**tables):
         folder = tmp_path_factory.mktemp("given")
-        for table in {*SCHEMAS, *tables}:
+        for table in {*SHAPES, *tables}:
             write_table(folder, table, tables.get(table, []))
         return str(folder)
 

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField
 
 from supplyloom.sources import schemas
-from supplyloom.sources.schemas import SCHEMAS
 
 VEHICLES = ["ALV-B11", "ALV-D11", "BRQ-K12", "brq-k12", "CDV-N13", "", " ALV-B11"]
 PARTS = ["ENG-1", "INT-SEAT-SUV", "INT-2", "MAT-3", "eng-1", "MRO-4", "SUS-STRUT-COMPACT"]
@@ -90,6 +89,12 @@ CHOICES = {
     "bom_master.product_id": [*VEHICLES, *VEHICLES[:3], *ASSEMBLIES, *ASSEMBLIES],
     "bom_master.component_product_id": [*PARTS, *ASSEMBLIES],
     "order_header.order_id": [f"SO-{number}" for number in range(80)] + [" SO-1", ""],
+    "shipment_header.shipment_id": [f"SH-{number}" for number in range(70)] + [""],
+    "po_header.purchase_order_id": [
+        f"PO-2025-{n:09d}" for n in range(60)
+    ] + ["PO-99x", "77", "PO-"],
+    "subject_id": [*VEHICLES[:5], *SITES],
+    "subject_type": ["product", "site"],
     "order_item.line_number": ["1", "2", "10"],
     "shipment_item.line_number": ["1", "2", "10", "01"],
 }
@@ -120,8 +125,12 @@ SHAPES = {
     "po_item": (350, ["purchase_order_id", "line_number"], []),
     "payroll": (150, ["payroll_id"], []),
     "demand_forecast": (700, ["product_id", "site_id", "forecast_week", "snapshot_date"], []),
+    "shipment_header": (70, ["shipment_id"], []),
+    "po_header": (100, ["purchase_order_id"], []),
+    "location_master": (12, ["location_id"], []),
+    "stock_terms": (30, ["subject_id"], ["subject_type"]),
 }
-WITHOUT_REPEATS = ("item_master", "partner_master", "bom_master")
+WITHOUT_REPEATS = ("item_master", "partner_master", "bom_master", "location_master", "stock_terms")
 
 
 def write_table(folder: Path, table: str, rows: list[dict], name: str | None = None) -> None:
@@ -148,7 +157,7 @@ def write_csv(path, columns, rows, encoding="utf-8", **dialect):
 def rough_rows(table: str, seed: int) -> list[dict]:
     """The rows of one table; the same seed gives the same rows."""
     chance = random.Random(f"{table} {seed}")
-    size, key, filled = SHAPES[table]
+    (size, key, filled), columns = SHAPES[table], schemas.schema_of(table)
 
     def value(column: StructField) -> object:
         if column.name not in key + filled and chance.random() < 0.07:
@@ -156,7 +165,7 @@ def rough_rows(table: str, seed: int) -> list[dict]:
         choices = CHOICES.get(f"{table}.{column.name}") or CHOICES.get(column.name)
         return chance.choice(choices or BY_TYPE[column.dataType])
 
-    rows = [{column.name: value(column) for column in SCHEMAS[table]} for _ in range(size)]
+    rows = [{column.name: value(column) for column in columns} for _ in range(size)]
     if table == "shipment_item":
         shared = ("order_id", "line_number", "product_id", "quantity")
         for shipped, ordered in zip(rows[::2], rough_rows("order_item", seed)):
@@ -170,7 +179,7 @@ def rough_rows(table: str, seed: int) -> list[dict]:
 
 
 def write_rough_tables(folder: Path, seed: int) -> str:
-    """Write all twelve tables and return the folder."""
-    for table in SCHEMAS:
+    """Write all tables and return the folder."""
+    for table in SHAPES:
         write_table(folder, table, rough_rows(table, seed))
     return str(folder)

@@ -191,6 +191,8 @@ def test_no_damaged_file_stops_the_others(spark, tmp_path, output):
     assert picked(loaded) == [("1", "表\n"), ("2", "b")]
     reasons = {Path(path).stem: reason for path, reason in picked(output.read("unreadable_files"))}
     assert reasons == {
+        "empty": "the file is empty",
+        "empty but for the mark": "the file is empty",
         "blank header": "there is no header",
         "open quote": "the header has an unclosed quote",
         "twice": "the header names a column twice",
@@ -200,6 +202,31 @@ def test_no_damaged_file_stops_the_others(spark, tmp_path, output):
         jobs.load_csv_folder(spark, str(tmp_path / "elsewhere"), output.folder)
 
 
+@pytest.mark.parametrize("load", ["folder", "bronze", "forecast"])
+def test_every_file_and_row_is_loaded_or_reported(spark, tmp_path, output, load):
+    columns, folder = SCHEMAS["demand_forecast"].names, tmp_path / "_in" / "demand_forecast"
+    fields = dict(site_id="S", p10=1, p50=1, p90=1, forecast_week="2025-06-01")
+    for name in ["a.csv", "_b.csv", "c.Csv", ".d/e.csv", "f.txt", "_SUCCESS"]:
+        write_csv(folder / name, columns, [dict(fields, product_id=name)], lineterminator="\n")
+    with (folder / "a.csv").open("a") as stream:
+        stream.write("long" + "," * len(columns) + "extra\n")
+    if load == "folder":
+        jobs.load_csv_folder(spark, str(folder), output.folder, files_per_load=1)
+        tables = "csv_rows", "malformed_rows", "unreadable_files"
+    elif load == "bronze":
+        jobs.ingest_bronze_csv(spark, str(folder.parent), output.folder, tables=[folder.name])
+        tables = "demand_forecast", "demand_forecast_rejected", "demand_forecast_passed_over"
+    else:
+        jobs.ingest_forecast_csv(spark, str(folder), output.folder)
+        tables = "current_forecast", "current_forecast_rejected", "current_forecast_passed_over"
+    loaded, refused, left_out = map(output.read, tables)
+    assert picked(loaded, "product_id") == [("a.csv",), ("c.Csv",)]
+    assert ["extra" in row.record for row in refused.collect()] == [True]
+    assert {
+        Path(row.source_file).name for row in left_out.collect()
+    } == {"_b.csv", "e.csv", "f.txt"}
+
+
 def test_cleaning_silver_again_alters_nothing(spark, rough_dir, output, tmp_path):
     tables = ["order_item", "item_master", "price_condition", "inventory_record"]
     for _ in range(2):
@@ -212,17 +239,33 @@ def test_cleaning_silver_again_alters_nothing(spark, rough_dir, output, tmp_path
 
 
 def test_tables_delivered_in_parts_are_assembled(spark, given, output):
+    numbered = dict(purchase_order_number="N1", order_date=date(1970, 1, 3))
     parts = given(
         shipment_header=[dict(shipment_id="S1", customer_id=c) for c in ("D1", "D1", "D2", None)],
         shipment_line=[dict(shipment_id="S1", order_id="A"), dict(shipment_id="S2", order_id="B")],
-        po_header=[dict(purchase_order_id="P1", order_date=date(2025, 1, 2))],
+        po_header=[dict(numbered, purchase_order_id=name) for name in ("P1", "P1", "P2", "P2")],
         po_line=[dict(purchase_order_id="P1", line_number=n) for n in (1, 2, 3)],
         monthly_inventory=[dict(year_month="2025-11", inventory_quantity=Decimal(4))],
         current_inventory=[dict(inventory_quantity=Decimal(5))],
         trading_partner=[dict(partner_id="D1", partner_type="dealer")],
-        location_master=[dict(location_id="L1", location_type="warehouse")],
+        location_master=[
+            dict(location_id=name, location_type="warehouse") for name in ("L1", "D1")
+        ],
     )
-    assert dict(jobs.assemble_bronze(spark, parts, output.folder).collect())["po_item"] == 3
+    totals = {
+        row[:2]: row[2:] for row in jobs.assemble_bronze(spark, parts, output.folder).collect()
+    }
+    assert totals["po_item", "order_date"] == (3, 0, 1, 6)
+    assert totals["shipment_item", "customer_id"] == (2, 1, 1, 2)
+    findings = {
+        ("shipment_lines_without_header", "order_id"): ["B"],
+        ("shipment_headers_without_lines", "shipment_id"): [],
+        ("po_headers_without_lines", "purchase_order_id"): ["P2"],
+        ("shared_order_numbers", "purchase_order_id"): ["P1", "P2"],
+        ("locations_left_out", "location_id"): ["D1"],
+    }
+    for (table, column), listed in findings.items():
+        assert [value for [value] in picked(output.read(table), column)] == listed
     bronze = Bronze(spark, output.folder)
     shipped = bronze.shipment_item.select("order_id", "customer_id")
     assert_same_rows(shipped.collect(), [("A", "D1"), ("B", None)])
