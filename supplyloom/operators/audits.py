@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import ratio, total_where
-from supplyloom.operators.joins import labels, side_by_side
+from supplyloom.operators.joins import labels, side_by_side, stack
 from supplyloom.runtime import checkpoint
 
 
@@ -58,3 +58,9 @@ def overall_verdict(summary: DataFrame) -> DataFrame:
         failed_checks.alias("failed_checks"),
         (failed_checks == 0).alias("passed"),
     )
+
+
+def count_outcomes(**units: DataFrame) -> DataFrame:
+    """For each kind of ``unit``, the ``count`` of its rows with each ``outcome``."""
+    outcomes = [rows.select(F.lit(unit).alias("unit"), "outcome") for unit, rows in units.items()]
+    return stack(outcomes).groupBy("unit", "outcome").count()

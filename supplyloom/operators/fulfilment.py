@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import units
+from supplyloom.functions.amounts import total, units
 from supplyloom.operators.audits import Audit, audit, checklist
-from supplyloom.operators.joins import lookup, side_by_side, stack
+from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
 from supplyloom.operators.orders import distinct_headers, with_header
 from supplyloom.operators.shipping import delivery_status
+from supplyloom.runtime import measured
 
 ORDER_LINE = ["order_id", "line_number"]
 PRODUCT_LINE = [*ORDER_LINE, "product_id"]
@@ -75,33 +76,73 @@ def shipment_times(headers: DataFrame, shipments: DataFrame) -> DataFrame:
     return timed.withColumn("too_early", too_early).where(too_early.isNotNull())
 
 
-def reconcile(items: DataFrame, headers: DataFrame, shipments: DataFrame) -> Audit:
-    """All four checks and an 'overall' row. Violations carry their keys and compared values."""
+def reconcile(
+    items: DataFrame, headers: DataFrame, shipments: DataFrame
+) -> tuple[Audit, DataFrame]:
+    """All four checks with an 'overall' row, and one row with the sizes of the inputs.
+
+    Each table is read once. Both sides are totalled per order line, and per order and shipment, in
+    one aggregation; every check starts from that. Violations carry their keys and compared values.
+    """
+    orders = measured(distinct_headers(headers, "order_timestamp"))
+    totals = measured(_line_and_shipment_totals(items, orders, shipments))
+    lines, is_ordered = totals.where("shipment_id IS NULL"), F.col("order_rows") > 0
+    pairs = totals.where("shipment_id IS NOT NULL")
+    quantities = [units(side).alias(side) for side in ("ordered", "shipped")]
+    by_product = side_by_side(["order_id", "product_id"], lines.where("has_header"))
+    timed = pairs.select("order_id", "shipment_id", "shipment_timestamp", "order_timestamp")
+    covered = mark_present(orders.select("order_id"), pairs, ["order_id"], "has_shipment")
     differs = F.col("ordered") != F.col("shipped")
     judged = (
-        (coverage(headers, shipments), ~F.col("has_shipment")),
-        (compare_quantities(items, shipments, PRODUCT_LINE), differs),
-        (product_quantities(items, headers, shipments), differs),
-        (shipment_times(headers, shipments), F.col("too_early")),
+        (covered, ~F.col("has_shipment")),
+        (lines.where(is_ordered).select(*PRODUCT_LINE, *quantities), differs),
+        (by_product.where(is_ordered).select("order_id", "product_id", *quantities), differs),
+        (timed.dropna(), F.expr("shipment_timestamp < order_timestamp")),
     )
     all_units = stack(
         rows.withColumns({"check_name": F.lit(name), "fails": fails})
         for name, (rows, fails) in zip(CHECKS, judged)
-    ).drop("has_shipment", "too_early")
+    ).drop("has_shipment")
     summary, violations = audit(all_units, F.col("fails"), by=["check_name"])
-    return Audit(checklist(summary, CHECKS), violations.drop("fails"))
-
-
-def record_counts(items: DataFrame, headers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row with the numbers of orders, order lines, shipments and shipment lines."""
-    return side_by_side(
+    counts = side_by_side(
         [],
-        headers.agg(F.count_distinct("order_id").alias("orders")),
-        items.agg(F.count("*").alias("order_lines")),
-        shipments.agg(
-            F.count_distinct("shipment_id").alias("shipments"), F.count("*").alias("shipment_lines")
-        ),
+        orders.selectExpr("1L AS orders"),
+        lines.selectExpr("order_rows AS order_lines", "shipment_rows AS shipment_lines"),
+        pairs.select("shipment_id").distinct().selectExpr("1L AS shipments"),
+    ).select("orders", "order_lines", "shipments", "shipment_lines")
+    return Audit(checklist(summary, CHECKS), violations.drop("fails")), counts
+
+
+def _line_and_shipment_totals(
+    items: DataFrame, orders: DataFrame, shipments: DataFrame
+) -> DataFrame:
+    """A row per order line, which has no ``shipment_id``, and a row per order and shipment."""
+    both_ways = shipments.selectExpr(
+        "order_id",
+        """stack(2,
+            line_number, product_id, quantity, 1L, NULL, NULL,
+            NULL, NULL, NULL, NULL, shipment_id, shipment_timestamp
+        ) AS (line_number, product_id, shipped, shipment_rows, shipment_id, shipment_timestamp)""",
+    )
+    ordered = items.selectExpr(*PRODUCT_LINE, "quantity AS ordered", "1L AS order_rows")
+    sums = [
+        total(name).alias(name) for name in ("ordered", "shipped", "order_rows", "shipment_rows")
+    ]
+    totals = stack([ordered, both_ways]).groupBy(*PRODUCT_LINE, "shipment_id")
+    totals = totals.agg(*sums, F.min("shipment_timestamp").alias("shipment_timestamp"))
+    return totals.join(orders.withColumn("has_header", F.lit(True)), "order_id", "left")
+
+
+def open_lines(items: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each order line with its earliest promise and its ``open_quantity``, ordered less shipped."""
+    ordered = items.selectExpr(*PRODUCT_LINE, "quantity", "promised_delivery_date", "1 AS listed")
+    lines = stack([ordered, shipments.selectExpr(*PRODUCT_LINE, "-quantity AS quantity")])
+    lines = lines.groupBy(*PRODUCT_LINE).agg(
+        F.min("promised_delivery_date").alias("promised_delivery_date"),
+        units(total("quantity")).alias("open_quantity"),
+        F.count("listed").alias("order_rows"),
     )
+    return lines.where("order_rows > 0").drop("order_rows")
 
 
 def split_orders(items: DataFrame, shipments: DataFrame) -> DataFrame:

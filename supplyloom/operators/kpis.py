@@ -17,6 +17,7 @@ from supplyloom.functions.amounts import (
     money,
     or_zero,
     prorate,
+    ratio,
     rounded_ratio,
     total,
     total_where,
@@ -192,19 +193,18 @@ def on_time_shipping(
     items: DataFrame, headers: DataFrame, shipments: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Per order month and product, the share of lines shipped in full by the promised time."""
-    line = ["order_id", "line_number", "product_id"]
+    line = fulfilment.PRODUCT_LINE
     lines = (
         items.where(F.col("product_id").isNotNull())
         .groupBy(*line)
         .agg(total("quantity").alias("ordered"), F.min("promised_delivery_date").alias("promise"))
     )
-    in_time = F.col("actual_ship_timestamp") <= F.col("promise")
-    kept_promises = (
-        lookup(shipments, lines, line, "inner", where=in_time)
-        .groupBy(*line)
-        .agg((total("quantity") >= F.max("ordered")).alias("on_time"))
+    # Totalled per departure first, so that the copies of a resent row never meet in one task.
+    departures = shipments.groupBy(*line, "actual_ship_timestamp").agg(
+        total("quantity").alias("sent")
     )
-    judged = lines.join(kept_promises, line, "left")
+    in_time = F.expr("sum(sent) FILTER (WHERE actual_ship_timestamp <= promise) >= max(ordered)")
+    judged = lines.join(departures, line, "left").groupBy(*line).agg(in_time.alias("on_time"))
     counts = (
         orders.with_header(judged, orders.dated(headers), "year_month")
         .groupBy(*PRODUCT_MONTH)
@@ -242,6 +242,38 @@ def on_time_by_carrier(items: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def stock_and_service_totals(
+    sales: DataFrame, stock_value: DataFrame, items: DataFrame, shipments: DataFrame
+) -> DataFrame:
+    """Per month and product: net sales, stock value, and shipment lines in all and in time."""
+    left = "actual_ship_timestamp"
+    departures = fulfilment.with_promise(shipments, items, "product_id", left).select(
+        year_month(left).alias("year_month"),
+        "product_id",
+        F.expr("1L AS shipped_lines"),
+        F.expr(f"bigint({left} <= promise) AS on_time_lines"),
+    )
+    stock = stock_value.withColumn("inventory_value", F.col("inventory_value").cast(EXACT))
+    totals = side_by_side(PRODUCT_MONTH, facts.priced(sales), stock, departures)
+    return totals.dropna(subset=PRODUCT_MONTH)
+
+
+def stock_and_service(
+    totals: DataFrame, keys: Sequence[str], tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """Stock value per yen of revenue and the on-time rate, from ``stock_and_service_totals``."""
+    revenue = with_tax("net_sales", tax_rate)
+    return side_by_side(keys, totals).select(
+        *keys,
+        money(revenue).alias("revenue"),
+        money("inventory_value").alias("inventory_value"),
+        ratio("inventory_value", revenue).alias("stock_to_revenue"),
+        "shipped_lines",
+        "on_time_lines",
+        ratio("on_time_lines", "shipped_lines").alias("on_time_rate"),
+    )
+
+
 def on_time_receiving(po_items: DataFrame, partners: DataFrame, products: DataFrame) -> DataFrame:
     """Per order month, supplier, part and product, the share of orders received in time."""
     keys = ["year_month", "supplier_id", "part_id", "product_id"]

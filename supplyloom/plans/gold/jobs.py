@@ -200,6 +200,30 @@ def on_time_by_carrier(spark: SparkSession, input_dir: str) -> DataFrame:
     return kpis.on_time_by_carrier(*Bronze(spark, input_dir).tables("order_item", "shipment_item"))
 
 
+def stock_and_service_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    tax_rate: Decimal = TAX_RATE,
+) -> DataFrame:
+    """Each product's month-end stock value per yen of revenue, beside its on-time shipping rate.
+
+    Together they show whether stock buys service. Shipment lines count once, in the month they
+    left, and are on time if they left by their order line's earliest promise. Also stores the same
+    figures over all products as ``stock_and_service_by_month``.
+    """
+    gold = _gold(spark, input_dir)
+    items, shipments = gold.bronze.tables("order_item", "shipment_item")
+    sales, stock = gold.sales(kpis.PRODUCT_MONTH), gold.stock_value()
+    totals = checkpoint(kpis.stock_and_service_totals(sales, stock, items, shipments))
+    stored = Output(spark, output_dir).write_all(
+        stock_and_service_report=kpis.stock_and_service(totals, kpis.PRODUCT_MONTH, tax_rate),
+        stock_and_service_by_month=kpis.stock_and_service(totals, kpis.MONTH, tax_rate),
+    )
+    return stored["stock_and_service_report"]
+
+
 def on_time_receiving(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly share of purchase orders received as planned, by supplier, part and product.
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from supplyloom.as_of import FIRST_MONTH, RUNNING_MONTH
 from supplyloom.functions.dates import previous_month
-from supplyloom.operators import inventory, orders, profiling
+from supplyloom.operators import allocation, inventory, orders, profiling
 from supplyloom.operators.assembly import in_layout_of
+from supplyloom.operators.audits import count_outcomes
 from supplyloom.operators.inventory import COUNTED_MONTH
 from supplyloom.plans import check
-from supplyloom.runtime import checkpoint
+from supplyloom.runtime import checkpoint, in_parallel, measured
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -144,6 +145,28 @@ def stock_roll_forward(
     return Output(spark, output_dir).write("derived_stock_history", history)
 
 
+def allocate_stock_to_orders(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Allocate each location's available stock to its open order lines, earliest promise first.
+
+    One row per line that is not shipped in full, with what it gets and what stays on back order.
+    Stock is that of the newest update, if it is available. Stores ``stock_allocations``, the
+    ``allocation_balances`` per product and location, and in ``allocation_counts`` how many lines
+    were left out and why.
+    """
+    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    *documents, records = bronze.tables(*ORDERS, "shipment_item", "inventory_record")
+    needed = allocation.waiting_lines(*documents), allocation.available_stock(records)
+    lines, stock = in_parallel(spark, measured, needed)
+    allocations = output.write("stock_allocations", allocation.allocate(lines, stock))
+    output.write_all(
+        allocation_balances=allocation.balances(allocations, stock),
+        allocation_counts=count_outcomes(order_line=lines),
+    )
+    return allocations
+
+
 def close_inventory_month(
     spark: SparkSession,
     input_dir: str,

@@ -23,11 +23,11 @@ def order_shipment_validation(
     ``order_shipment_violations`` and the sizes of the inputs in ``order_shipment_record_counts``.
     """
     documents = Bronze(spark, input_dir).tables(*ORDERS, "shipment_item")
-    audit = fulfilment.reconcile(*documents)
+    audit, record_counts = fulfilment.reconcile(*documents)
     stored = Output(spark, output_dir).write_all(
         order_shipment_validation=audit.summary,
         order_shipment_violations=audit.violations,
-        order_shipment_record_counts=fulfilment.record_counts(*documents),
+        order_shipment_record_counts=record_counts,
     )
     return stored["order_shipment_validation"]
 
