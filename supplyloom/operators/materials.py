@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, or_zero, ratio, total, truncate, units
@@ -15,10 +15,12 @@ from supplyloom.functions.dates import day_of
 from supplyloom.functions.ids import zero_pad
 from supplyloom.functions.products import translate
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import lookup, mark_present
+from supplyloom.operators.fulfilment import ORDER_LINE
+from supplyloom.operators.joins import lookup, stack
 from supplyloom.operators.orders import with_optional_header
 from supplyloom.operators.purchase_orders import line_amounts
 from supplyloom.operators.spend import of_type, part_category
+from supplyloom.runtime import measured
 
 MAIN_PLANT = "S000000"
 BILL_KEY = ["product_id", "site_id"]
@@ -40,6 +42,10 @@ class PurchaseTerms:
 
     def with_delivery_date(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         """Add the ``expected_delivery_date`` to rows with a supplier and an order date."""
+        if not self.lead_days_by_category:
+            return rows.withColumn(
+                "expected_delivery_date", F.date_add("order_date", self.lead_days)
+            )
         agreed = translate("partner_category", self.lead_days_by_category).cast("int")
         exceptions = partners.select(F.col("partner_id").alias("supplier_id"), agreed.alias("days"))
         due = F.date_add("order_date", F.coalesce("days", F.lit(self.lead_days)))
@@ -70,7 +76,7 @@ class Plants:
 def production_lines(
     items: DataFrame, headers: DataFrame, bom: DataFrame, plants: Plants
 ) -> DataFrame:
-    """Every order line with its plant and order day, and its ``outcome``.
+    """Every order line with its plant, order day and ``bill_size``, and its ``outcome``.
 
     That is 'processed', or why the line cannot be: 'no_header', 'no_date' or 'no_bill'.
     """
@@ -79,41 +85,81 @@ def production_lines(
     outcome = (
         F.when(~F.col("has_header"), "no_header")
         .when(F.col("order_date").isNull(), "no_date")
-        .when(~F.col("has_bill"), "no_bill")
+        .when(F.col("bill_size").isNull(), "no_bill")
         .otherwise("processed")
     )
-    return mark_present(lines, bom, BILL_KEY, "has_bill").select(
-        "order_id", "line_number", *BILL_KEY, "quantity", "order_date", outcome.alias("outcome")
+    sizes = bom.groupBy(*BILL_KEY).agg(F.count("*").alias("bill_size"))
+    return lookup(lines, sizes, BILL_KEY).select(
+        *ORDER_LINE, *BILL_KEY, "quantity", "order_date", "bill_size", outcome.alias("outcome")
     )
 
 
 def component_needs(lines: DataFrame, bom: DataFrame) -> DataFrame:
     """One row per processed line and row of its bill, with the whole ``quantity`` to buy."""
-    components = bom.select(
-        *BILL_KEY,
-        "bom_id",
-        F.col("component_product_id").alias("material_id"),
-        "component_quantity_per",
-        "supplier_id",
+    return _to_buy(lookup(_processed(lines), _components(bom), BILL_KEY, "inner"))
+
+
+def numbered_needs(lines: DataFrame, bom: DataFrame) -> DataFrame:
+    """``component_needs`` with a gapless ``number`` by order, line, bill row and quantity.
+
+    Only the lines are sorted, and they carry a ``row_id`` for that. A running total of their bills'
+    sizes tells each where its numbers start, and a need adds its place in the bill. Where several
+    rows share an order and line, their needs interleave: each bill row there reserves one number
+    per row of its product, and those rows take them in the order of their quantities.
+    """
+    place = F.row_number().over(Window.partitionBy(*BILL_KEY).orderBy("bom_id"))
+    components = _components(bom).withColumn("place", place)
+    order = [*ORDER_LINE, "product_id", or_zero("quantity"), "row_id"]
+    queued = ordering.running_total(_processed(lines), "end", "bill_size", order)
+    queued = queued.withColumn("start", F.col("end") - F.col("bill_size"))
+
+    in_line = Window.partitionBy(*ORDER_LINE)
+    shared = measured(
+        queued.groupBy(*ORDER_LINE, *BILL_KEY)
+        .agg(F.count("*").alias("copies"), F.min("start").alias("first"))
+        .withColumn("line_rows", F.sum("copies").over(in_line))
+        .withColumn("line_start", F.min("first").over(in_line))
+        .where("line_rows > 1")
     )
-    processed = lines.where(F.col("outcome") == "processed").drop("outcome")
+    last = F.col("line_start") + F.sum("copies").over(in_line.orderBy("bom_id"))
+    reserved = lookup(shared, components, BILL_KEY, "inner").withColumn("last", last)
+    rank = "((start - first) div bill_size)"
+    turn = F.expr(f"last - if(component_quantity_per < 0, {rank}, copies - 1 - {rank})")
+    sharing = lookup(queued, reserved, [*ORDER_LINE, *BILL_KEY], "inner").withColumn("number", turn)
+
+    alone = queued.join(shared.select(*ORDER_LINE), ORDER_LINE, "left_anti")
+    alone = lookup(
+        alone, components, BILL_KEY, "inner"
+    ).withColumn("number", F.expr("start + place"))
+    return _to_buy(stack([alone, sharing]))
+
+
+def _processed(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("outcome") == "processed").drop("outcome")
+
+
+def _components(bom: DataFrame) -> DataFrame:
+    material = F.col("component_product_id").alias("material_id")
+    return bom.select(*BILL_KEY, "bom_id", material, "component_quantity_per", "supplier_id")
+
+
+def _to_buy(exploded: DataFrame) -> DataFrame:
     needed = or_zero(truncate(F.col("quantity") * F.col("component_quantity_per")))
-    exploded = lookup(processed, components, BILL_KEY, "inner")
-    return exploded.withColumn("quantity", needed).drop("component_quantity_per")
+    return exploded.withColumn("quantity", needed).drop("component_quantity_per", "bill_size")
+
+
+def purchase_order_id(number: Column) -> Column:
+    """The id of the purchase order with that number, in the year of the row's ``order_date``."""
+    return F.concat_ws("-", F.lit("PO"), F.year("order_date"), zero_pad(number, 6))
 
 
 def scheduled_purchases(
     needs: DataFrame, partners: DataFrame, terms: PurchaseTerms = PurchaseTerms()
 ) -> DataFrame:
-    """Number each need as a purchase order and date it. Needs carry their line's ``row_id``."""
-    order = ["order_id", "line_number", "bom_id", "quantity", "row_id"]
-    due = terms.with_delivery_date(needs, partners).drop("supplier_id")
-    numbered = ordering.number_rows(due, "number", order)
-    order_id = F.concat_ws("-", F.lit("PO"), F.year("order_date"), zero_pad("number", 6))
-    return numbered.select(
-        order_id.alias("purchase_order_id"),
-        "order_id",
-        "line_number",
+    """Make each of the ``numbered_needs`` a purchase order, and date it."""
+    return terms.with_delivery_date(needs, partners).select(
+        purchase_order_id(F.col("number")).alias("purchase_order_id"),
+        *ORDER_LINE,
         *BILL_KEY,
         "bom_id",
         "material_id",

@@ -1,6 +1,5 @@
 """Choosing how much stock to hold: the cost of holding it against the cost of running out."""
 
-import math
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -38,10 +37,35 @@ def cost_options(
     Demand follows the pair's newest sound forecast, independently in each of ``cover_weeks``. It is
     taken as normal around p50, so the expected shortfall has a closed form and needs no simulation.
     """
-    sound = demand_forecast.where("0 <= p10 AND p10 <= p50 AND p50 <= p90")
-    widening = math.sqrt(cover_weeks)
-    outlook = forecasts.newest(sound).select(
+    terms = {"cover_weeks": cover_weeks, "holding": costs.holding, "shortage": costs.shortage}
+    constants = {name: F.lit(value) for name, value in terms.items()}
+    return _costed(_newest_sound(demand_forecast).withColumns(constants))
+
+
+def cost_options_by_terms(demand_forecast: DataFrame, stock_terms: DataFrame) -> DataFrame:
+    """``cost_options`` with the weeks and costs of each product that has usable terms."""
+    stated = ["lead_weeks", "cycle_weeks", "unit_holding_cost", "unit_shortage_cost"]
+    usable = " AND ".join(["subject_type = 'product'", *(f"{name} >= 0" for name in stated)])
+    terms = stock_terms.where(usable).selectExpr(
+        "subject_id AS product_id",
+        "bigint(lead_weeks) + cycle_weeks AS cover_weeks",
+        "double(unit_holding_cost) AS holding",
+        "double(unit_shortage_cost) AS shortage",
+    )
+    terms = terms.where("cover_weeks > 0")
+    return _costed(lookup(_newest_sound(demand_forecast), terms, ["product_id"], "inner"))
+
+
+def _newest_sound(demand_forecast: DataFrame) -> DataFrame:
+    return forecasts.newest(demand_forecast.where("0 <= p10 AND p10 <= p50 AND p50 <= p90"))
+
+
+def _costed(forecast_with_terms: DataFrame) -> DataFrame:
+    cover_weeks, widening = F.col("cover_weeks"), F.sqrt("cover_weeks")
+    outlook = forecast_with_terms.select(
         *PAIR,
+        "holding",
+        "shortage",
         (F.col("p50") * cover_weeks).cast("double").alias("expected"),
         (F.expr("p90 - p50") * widening).alias("upside"),
         (F.expr("p90 - p10") * widening / DEVIATIONS_P10_TO_P90).alias("deviation"),
@@ -49,7 +73,7 @@ def cost_options(
     )
     reserve = (0.5 - F.col("stockout_tolerance")) / 0.4 * F.col("upside")
     shortfall = or_zero(F.col("deviation") * normal_loss("z"))
-    holding = F.col("target_stock") * costs.holding
+    holding = F.col("target_stock") * F.col("holding")
     by_cost = Window.partitionBy(*PAIR).orderBy("total_cost", "stockout_tolerance")
     return (
         outlook.withColumns(
@@ -60,12 +84,20 @@ def cost_options(
             "stockout_tolerance",
             "target_stock",
             holding.alias("holding_cost"),
-            (holding + shortfall * costs.shortage).alias("total_cost"),
+            (holding + shortfall * F.col("shortage")).alias("total_cost"),
         )
         .withColumn("cheapest", F.row_number().over(by_cost) == 1)
     )
 
 
+def stated_capacity(stock_terms: DataFrame) -> DataFrame:
+    """The whole vehicles that each site has room for, where its terms say so."""
+    sites = stock_terms.where("subject_type = 'site' AND capacity_units IS NOT NULL")
+    return sites.selectExpr(
+        "subject_id AS site_id", "greatest(bigint(capacity_units), 0) AS capacity"
+    )
+
+
 def usual_capacity(records: DataFrame) -> DataFrame:
     """For want of yard sizes: the ``capacity`` that a site's mean month-end stock fills."""
     counted = inventory.month_end_rows(records).where(F.col("year_month").isNotNull())

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from supplyloom.as_of import FIRST_FORECAST_WEEK, LAST_FINISHED_WEEK
 from supplyloom.learning import demand
-from supplyloom.operators import forecasts, inventory, materials, ordering, stock_policy
-from supplyloom.operators.joins import one_per_key, stack
+from supplyloom.operators import booking, forecasts, inventory, materials, ordering, stock_policy
+from supplyloom.operators.assembly import in_layout_of
+from supplyloom.operators.audits import count_outcomes
+from supplyloom.operators.joins import lookup, one_per_key
 from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
-from supplyloom.runtime import checkpoint, measured
+from supplyloom.runtime import checkpoint, in_parallel, measured
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.schemas import declared_columns
-from supplyloom.sources.tables import Output
+from supplyloom.sources.tables import Delivery, Output
 
 
 def material_requirements(
@@ -46,10 +48,10 @@ def material_requirements(
     )
     plants = _plants(partners, site_map, main_plant)
     lines = ordering.with_row_id(materials.production_lines(items, headers, bills, plants))
-    needs = materials.component_needs(lines, bills)
+    needs = materials.numbered_needs(lines, bills)
     stored = Output(spark, output_dir).write_all(
         material_requirements=materials.scheduled_purchases(needs, partners, terms),
-        material_requirement_counts=_count_outcomes(order_line=lines),
+        material_requirement_counts=count_outcomes(order_line=lines),
     )
     return stored["material_requirements"]
 
@@ -79,12 +81,62 @@ def draft_purchase_orders(
     needs = materials.price_needs(materials.component_needs(lines, bills), prices)
     stored = output.write_all(
         draft_purchase_line=materials.draft_lines(needs, terms),
-        draft_purchase_counts=_count_outcomes(order_line=lines, component_need=needs),
+        draft_purchase_counts=count_outcomes(order_line=lines, component_need=needs),
     )
     headers = materials.draft_headers(stored["draft_purchase_line"], partners, terms)
     return output.write("draft_purchase_header", headers)
 
 
+def book_purchase_orders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    terms: PurchaseTerms = PurchaseTerms(),
+    main_plant: str = MAIN_PLANT,
+    site_map: DataFrame | None = None,
+) -> DataFrame:
+    """Book the drafted purchases: number them and add them to ``po_item`` and ``po_header``.
+
+    The first run takes both tables over from the input. Orders are numbered on from the highest id
+    in either. A booking is entered in ``booked_purchases``, with the need that each line serves,
+    before the two tables get it. So a stopped run is finished by the next one, and a later run
+    books only new needs. Returns all lines booked so far, and stores their ``booking_summary``.
+    ``booking_counts`` tells how many of this run's lines and needs were dropped, and why.
+    """
+    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    items, headers, bills, partners, po_items, po_headers = bronze.tables(
+        *ORDERS, "bom_master", "partner_master", "po_item", "po_header"
+    )
+    journal, plants = output.table("booked_purchases"), _plants(partners, site_map, main_plant)
+    lines = materials.production_lines(items, headers, bills, plants)
+    lines, prices = in_parallel(spark, measured, [lines, materials.latest_prices(po_items)])
+    needs = booking.as_bookable(materials.component_needs(lines, bills))
+    bookings = 0
+    if journal.exists():
+        bookings = journal.read().agg(F.max("booking")).first()[0] or 0
+        served = journal.read().select(*booking.NEED).distinct()
+        needs = lookup(needs, served, booking.NEED, "left_anti")
+    stored = _post_booking(bronze, output, bookings)
+
+    needs = measured(materials.price_needs(needs, prices))
+    last_number = booking.highest_order_number(po_items, po_headers, *stored)
+    drafts = materials.draft_lines(needs, terms)
+    booked = booking.booked_lines(drafts, partners, last_number, terms)
+    journal.append(booked.withColumn("booking", F.lit(bookings + 1)))
+    if not drafts.isEmpty():
+        _post_booking(bronze, output, bookings + 1)
+    output.write_all(
+        booking_summary=booking.summary(journal.read()),
+        booking_counts=count_outcomes(order_line=lines, component_need=needs),
+    )
+    return journal.read().select(
+        *("purchase_order_id", "line_number", "order_date", "location_id", "supplier_id"),
+        *("product_id", "material_id", "quantity", "unit_price_ex_tax", "line_tax_amount"),
+        *("line_total_incl_tax", "order_total_incl_tax"),
+    )
+
+
 def net_material_plan(
     spark: SparkSession,
     input_dir: str,
@@ -167,7 +219,7 @@ def learn_demand_quantiles(
 ) -> DataFrame:
     """Forecast weekly p10, p50 and p90 per product and site from the orders before ``first_week``.
 
-    Each pair keeps the distribution of its own recent weeks, shifted by the season of the whole
+    Each pair keeps the distribution of all its own weeks, shifted by the season of the whole
     network. Stores ``learnt_demand_forecast`` in the planners' layout. ``demand_forecast_losses``
     compares it and a plain baseline with the orders of those weeks, which tells once they have
     passed.
@@ -219,6 +271,38 @@ def stock_policy_under_capacity(
     return stock_policy.choose_within_capacity(options, capacity)
 
 
+def stock_policy_by_terms(
+    spark: SparkSession, input_dir: str, *, forecast: DataFrame | None = None
+) -> DataFrame:
+    """``stock_policy_under_capacity`` with each product's and site's own ``stock_terms``.
+
+    A product's stock must last its lead time and cycle together, at its own holding and shortage
+    costs. Products whose terms are missing, incomplete or negative, or cover no week, are not
+    planned. A site without a stated capacity has no limit.
+    """
+    bronze = Bronze(spark, input_dir)
+    terms = bronze.table("stock_terms")
+    options = stock_policy.cost_options_by_terms(_issued(bronze, forecast), terms)
+    return stock_policy.choose_within_capacity(options, stock_policy.stated_capacity(terms))
+
+
+def _post_booking(bronze: Bronze, output: Output, number: int) -> list[DataFrame]:
+    """The stored purchase lines and headers, brought up to that booking; 0 is before the first."""
+
+    def post(name: str) -> DataFrame:
+        table = output.table(name)
+        stored = table.read() if table.exists() else table.replace(bronze.whole(name))
+        if number:
+            booked = output.read("booked_purchases").where(F.col("booking") == number)
+            rows = booked if name == "po_item" else booking.booked_headers(booked)
+            table.append(
+                in_layout_of(stored, declared_columns(rows, name)), Delivery("booking", number)
+            )
+        return table.read()
+
+    return in_parallel(bronze.spark, post, ["po_item", "po_header"])
+
+
 def _issued(bronze: Bronze, forecast: DataFrame | None) -> DataFrame:
     if forecast is None:
         return bronze.demand_forecast
@@ -229,8 +313,3 @@ def _plants(partners: DataFrame, site_map: DataFrame | None, main_plant: str) ->
     if site_map is None:
         return Plants.from_partners(partners, main_plant)
     return Plants(one_per_key(site_map, "location_id", "site_id"), main_plant)
-
-
-def _count_outcomes(**units: DataFrame) -> DataFrame:
-    outcomes = [rows.select(F.lit(unit).alias("unit"), "outcome") for unit, rows in units.items()]
-    return stack(outcomes).groupBy("unit", "outcome").count()

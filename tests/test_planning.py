@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import date
 from itertools import product
+from pathlib import Path
 from statistics import NormalDist
 
 import pytest
@@ -12,8 +13,11 @@ import pytest
 from supplyloom.operators import stock_policy
 from supplyloom.operators.materials import PurchaseTerms
 from supplyloom.plans.planning import jobs
-from tests.rough_tables import rough_rows
+from supplyloom.plans.procurement import jobs as procurement
+from supplyloom.sources.bronze import Bronze
+from tests.rough_tables import rough_rows, write_table
 from tests.sample_rows import bill, header, line, picked, purchase, update
+from tests.stopping import stopped_at
 
 
 def forecast(p10, p50, p90, product_id="P", site_id="L"):
@@ -56,6 +60,72 @@ def test_draft_headers_agree_with_their_lines(spark, small_plant, output):
     assert outcomes == {"drafted", "no_price", "no_quantity", "no_supplier"}
 
 
+def test_rows_that_share_a_line_are_numbered_by_bill_row_and_quantity(spark, given):
+    folder = given(
+        order_header=[header("1")],
+        order_item=[
+            line("1", 3),
+            line("1", 2),
+            line("1", 7, product_id="Q"),
+            line("1", line_number="2"),
+        ],
+        bom_master=[bill("a", "P", "x"), bill("b", "Q", "y"), bill("c", "P", "z", -1)],
+    )
+    needs = picked(
+        jobs.material_requirements(spark, folder), "purchase_order_id", "bom_id", "quantity"
+    )
+    in_order = [("a", 2), ("a", 3), ("b", 7), ("c", -3), ("c", -2), ("a", 1), ("c", -1)]
+    assert needs == [(f"PO-2025-00000{n}", *need) for n, need in enumerate(in_order, 1)]
+
+
+def test_booked_purchases_fit_the_purchase_tables(spark, small_plant, output):
+    write_table(Path(small_plant), "po_header", [dict(purchase_order_id="PO-2019-0999999")])
+    booked = jobs.book_purchase_orders(spark, small_plant, output.folder)
+    order = ("PO-2025-1000000", 1, date(2025, 1, 15), "S000000", "S")
+    assert picked(booked) == [(*order, "P", "steel", 4, 104.5, 41, 459, 459)]
+    new = output.read("po_item").where("supplier_id = 'S'")
+    terms = picked(new, "material_type", "currency", "expected_delivery_date")
+    assert terms == [("direct", "JPY", date(2025, 1, 22))]
+    findings = procurement.purchase_amount_audit(spark, output.folder)
+    assert findings.join(booked, "purchase_order_id").isEmpty()
+    assert picked(output.read("booking_summary")) == [(1, 1, 459, 1, 1, order[2], order[2])]
+    appended = procurement.append_new_purchase_lines(spark, small_plant, batch=new)
+    assert picked(appended, "rows_added") == [(1,)]
+
+
+@pytest.mark.parametrize("commit", ["booked_purchases/_commits", "po_header/_commits/000002"])
+def test_a_need_is_booked_once_wherever_the_job_stops(spark, small_plant, commit):
+    def book():
+        return picked(jobs.book_purchase_orders(spark, small_plant, small_plant), "quantity")
+
+    with stopped_at(commit):
+        book()
+    assert book() == [(4,)]
+    write_table(Path(small_plant), "order_item", [line("1", 3), line("1", 4, line_number="2")])
+    assert book() == [(1,), (4,), (6,)]
+    bronze, numbers = Bronze(spark, small_plant), [("PO-2025-000001",), ("PO-2025-000002",)]
+    assert picked(bronze.po_item.where("supplier_id = 'S'"), "purchase_order_id") == numbers
+    assert picked(bronze.table("po_header"), "purchase_order_id") == numbers
+
+
+def test_stock_terms_set_each_products_cover_and_each_sites_room(spark, given):
+    def terms(product_id, lead_weeks):
+        costs = dict(unit_holding_cost=1, unit_shortage_cost=1_000_000, cycle_weeks=1)
+        return dict(costs, subject_id=product_id, subject_type="product", lead_weeks=lead_weeks)
+
+    folder = given(
+        demand_forecast=[forecast(6, 10, 14, name, site) for name in "PQR" for site in "LM"],
+        stock_terms=[
+            terms("P", 3),
+            terms("Q", -1),
+            dict(subject_id="L", subject_type="site", capacity_units="48.5"),
+        ],
+    )
+    # Four weeks of P need 40 at the median, and 44, 48, 49 or 49.98 for the four tolerances.
+    chosen = picked(jobs.stock_policy_by_terms(spark, folder), "site_id", "product_id", "spaces")
+    assert chosen == [("L", "P", 48), ("M", "P", 50)]
+
+
 def test_sites_and_lead_days_can_be_mapped(spark, given):
     folder = given(
         order_header=[header("1")],
