@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import QUANTITY, or_zero, ratio, total, units
@@ -131,6 +131,50 @@ def order_frequency(monthly_orders: DataFrame, partners: DataFrame) -> DataFrame
     )
 
 
+def cadence(
+    headers: DataFrame, partners: DataFrame, targets: Mapping[str, tuple[int, int]]
+) -> DataFrame:
+    """Each dealer's months below, within and above the range of orders that its region targets.
+
+    Months without orders are never listed: a run below target is the gap between two other months.
+    """
+    if not all(0 <= least <= most for least, most in targets.values()):
+        raise ValueError("a target runs from its least to its most orders, and from 0 at least")
+    moment = F.col("order_timestamp")
+    placed = dated(headers).withColumn("month", F.year(moment) * 12 + F.month(moment))
+    first, last = placed.agg(F.min("month"), F.max("month")).first()
+    first, last = (1, 0) if first is None else (first, last)
+    ranges = {region: F.lit(list(target)) for region, target in targets.items()}
+    least, most = (translate("region", ranges)[end] for end in (0, 1))
+    dealers = partners.where((F.col("partner_type") == "dealer") & F.col("region").isin(*targets))
+    dealers = dealers.select(F.col("partner_id").alias("customer_id"), "region")
+
+    monthly = distinct_headers(placed, "customer_id", "month").groupBy("customer_id", "month")
+    months = dealers.join(monthly.agg(F.count("*").alias("orders")), "customer_id", "left")
+    ordered, before_start = F.col("orders"), F.lit(first - 1)
+    reached = F.when(ordered >= least, F.col("month"))
+    earlier = Window.partitionBy("customer_id").orderBy("month")
+    reached_before = F.max(reached).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    months = months.withColumn("gap", reached - F.coalesce(reached_before, before_start) - 1)
+    below = F.when(least > 0, last - first + 1 - F.count(reached)).otherwise(0)
+    above = F.count_if(ordered > most)
+    longest = F.greatest(F.max("gap"), last - F.coalesce(F.max(reached), before_start))
+    verdict = (
+        F.when(F.count(ordered) == 0, "no_orders")
+        .when(F.sum(ordered) < least * F.count(ordered), "below")
+        .when(F.sum(ordered) > most * F.count(ordered), "above")
+        .otherwise("within")
+    )
+    return months.groupBy("customer_id", "region").agg(
+        below.alias("months_below"),
+        (last - first + 1 - below - above).alias("months_within"),
+        above.alias("months_above"),
+        F.when(least > 0, longest).otherwise(0).cast("bigint").alias("longest_run_below"),
+        (last - F.coalesce(F.max("month"), before_start)).cast("bigint").alias("silent_months"),
+        verdict.alias("verdict"),
+    )
+
+
 def sellable_products(partners: DataFrame, products: DataFrame) -> DataFrame:
     """Every dealer with every product of the market that its region belongs to."""
     dealers = partners.where(F.col("partner_type") == "dealer").select(

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import money, ratio, total, total_where, units
 from supplyloom.functions.dates import year_month
 from supplyloom.functions.ids import by_prefix, empty_to_null, is_filled
 from supplyloom.operators import ordering
-from supplyloom.operators.joins import lookup
+from supplyloom.operators.joins import labels, lookup, side_by_side
+from supplyloom.operators.purchase_orders import distinct_lines
 from supplyloom.runtime import checkpoint
 
 # The part category for each prefix of a material id; the first match counts.
@@ -215,6 +216,46 @@ def approximate_distincts(po_items: DataFrame) -> DataFrame:
         )
     )
     periods = months.selectExpr("*", "explode(array(month, left(month, 4), 'all')) AS period_label")
-    return periods.groupBy("period_label").agg(
+    found = periods.groupBy("period_label").agg(
         F.sum("line_count").alias("line_count"), *map(estimate, counted)
     )
+    overall = labels(po_items.sparkSession, "period_label", ["all"])
+    return side_by_side(["period_label"], found, overall)
+
+
+def location_ledger(po_items: DataFrame) -> DataFrame:
+    """Per location and month: what was ordered, received and paid, and what is open at its end.
+
+    Each line posts its amount once per event, and the balances are running totals of the postings.
+    """
+    dates = ["order_date", "received_date", "payment_date"]
+    counted = po_items.where("order_date IS NOT NULL AND NOT order_status <=> 'cancelled'")
+    lines = distinct_lines(counted, "location_id", "material_type", "line_total_incl_tax", *dates)
+
+    def event(name: str, *awaited: str) -> Column:
+        has_happened = F.expr(" AND ".join(f"{day} IS NOT NULL" for day in awaited))
+        month = F.when(has_happened, year_month(F.greatest("order_date", *awaited)))
+        return F.struct(F.lit(name).alias("event"), month.alias("year_month"))
+
+    events = F.array(
+        event("ordered", "order_date"),
+        event("received", "received_date"),
+        event("paid", "payment_date"),
+        event("settled", "received_date", "payment_date"),
+    )
+    posted = {
+        "spend": "event = 'ordered'",
+        "direct_spend": "event = 'ordered' AND material_type = 'direct'",
+        "indirect_spend": "event = 'ordered' AND material_type = 'indirect'",
+        "received_amount": "event = 'received'",
+        "paid_amount": "event = 'paid'",
+        "settled": "event = 'settled'",
+    }
+    postings = lines.select("*", F.inline(events)).where("year_month IS NOT NULL")
+    months = postings.groupBy("location_id", "year_month").agg(
+        *(money(total_where("line_total_incl_tax", rule)).alias(n) for n, rule in posted.items())
+    )
+    so_far = Window.partitionBy("location_id").orderBy("year_month")
+    balances = {"on_order": "spend - received_amount", "payable": "received_amount - settled"}
+    running = {name: money(F.sum(F.expr(change)).over(so_far)) for name, change in balances.items()}
+    return months.withColumns(running).drop("settled")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from supplyloom.operators import bom, bom_graph, materials, orders
 from supplyloom.operators.bom import ClassComponents
 from supplyloom.plans import check
+from supplyloom.runtime import measured
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -36,10 +37,13 @@ def fix_bom_ids(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Drop the site from bill ids, and show which ids then collide.
 
     Only ids of five dash-separated pieces change: they lose the fourth. Stores the corrected
-    ``bom_master``, which also keeps each row's old id.
+    ``bom_master``, and adds the old and new ids to ``renamed_bom_ids``.
     """
     renamed = bom.drop_site_from_ids(Bronze(spark, input_dir).whole("bom_master"))
-    return bom.id_collisions(Output(spark, output_dir).table("bom_master").rewrite(renamed))
+    output, changes = Output(spark, output_dir), renamed.where("bom_id != old_bom_id")
+    output.log_changes("renamed_bom_ids", changes.select("old_bom_id", "bom_id"))
+    output.table("bom_master").rewrite(renamed.drop("old_bom_id"))
+    return bom.id_collisions(renamed)
 
 
 def fix_bom_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,9 +53,9 @@ def fix_bom_names(spark: SparkSession, input_dir: str, output_dir: str | None =
     characters of its product id. Names match literally. Stores the corrected ``bom_master``.
     """
     bronze = Bronze(spark, input_dir)
-    shortened = bom.shorten_names(bronze.whole("bom_master"), bronze.item_master)
-    corrected = Output(spark, output_dir).table("bom_master").rewrite(shortened)
-    return corrected.select("bom_id", "bom_name", "changed")
+    shortened = measured(bom.shorten_names(bronze.whole("bom_master"), bronze.item_master))
+    Output(spark, output_dir).table("bom_master").rewrite(shortened.drop("changed"))
+    return shortened.select("bom_id", "bom_name", "changed")
 
 
 def extend_bom(

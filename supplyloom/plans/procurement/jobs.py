@@ -128,6 +128,16 @@ def supplier_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     return spend.supplier_scorecard(*Bronze(spark, input_dir).tables("po_item", "partner_master"))
 
 
+def location_purchase_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each location's monthly spend, followed through receipt and payment to what is still open.
+
+    One row per month in which the location ordered, received or paid anything. ``on_order`` is
+    ordered but not received by the month's end, and ``payable`` received but not paid. A line
+    counts once and in full, never before its order date; cancelled and undated ones don't count.
+    """
+    return spend.location_ledger(Bronze(spark, input_dir).po_item)
+
+
 def approx_purchase_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate quartiles of line amounts per material category, without a sort.
 
@@ -142,7 +152,7 @@ def approx_purchase_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate numbers of orders, suppliers and supply relations per month, year and overall.
 
     A supply relation is a supplier and a material. Estimates are usually within 2%, and depend
-    neither on repeats nor on the order of rows.
+    neither on repeats nor on the order of rows. The row 'all' is there even without dated lines.
     """
     return spend.approximate_distincts(Bronze(spark, input_dir).po_item)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total
 from supplyloom.operators import orders
+from supplyloom.operators.fulfilment import PRODUCT_LINE
 from supplyloom.operators.joins import one_per_key
 from supplyloom.plans import check
+from supplyloom.runtime import measured
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.tables import Output
 
@@ -32,6 +34,24 @@ def dealer_order_frequency(
     return stored["dealer_order_frequency"]
 
 
+def dealer_cadence_review(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    domestic_target: tuple[int, int] = (4, 8),
+    overseas_target: tuple[int, int] = (1, 2),
+) -> DataFrame:
+    """Judge every dealer's orders, month by month, against the target range of its region.
+
+    All months from anyone's first order to anyone's last count, also those without orders.
+    ``longest_run_below`` and ``silent_months`` show who lapses or has stopped ordering. The
+    ``verdict`` compares the mean over the months in which the dealer did order.
+    """
+    headers, partners = Bronze(spark, input_dir).tables("order_header", "partner_master")
+    targets = {"domestic": domestic_target, "overseas": overseas_target}
+    return orders.cadence(headers, partners, targets)
+
+
 def location_month_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, lines and units per location and month, and the average size of orders and lines.
 
@@ -92,8 +112,8 @@ def fix_minimum_order_quantity(
 
     Zero and negative quantities rise too; missing ones stay. A table ``dealer_minimums`` of
     ``customer_id`` and ``minimum`` takes the place of the regions'. Stores the corrected
-    ``order_item``, which also keeps each line's old quantity, and counts in
-    ``minimum_quantity_changes``. The output folder may be the input folder.
+    ``order_item``, adds the raised lines with their old quantities to ``raised_order_lines``, and
+    counts this run's in ``minimum_quantity_changes``. The output folder may be the input folder.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
     if dealer_minimums is None:
@@ -101,9 +121,10 @@ def fix_minimum_order_quantity(
     else:
         per_dealer = one_per_key(dealer_minimums, "customer_id", "minimum")
     raised = orders.raise_to_minimum(bronze.whole("order_item"), bronze.order_header, per_dealer)
-    corrected = output.table("order_item").rewrite(raised)
+    raised = measured(raised)
+    shown = raised.select(*PRODUCT_LINE, "old_quantity", "quantity", "changed")
+    output.log_changes("raised_order_lines", shown.where("changed").drop("changed"))
+    output.table("order_item").rewrite(raised.drop("old_quantity", "changed"))
     counts = [F.count_if("changed").alias("changed_lines"), F.count("*").alias("all_lines")]
-    output.write("minimum_quantity_changes", corrected.agg(*counts))
-    return corrected.select(
-        "order_id", "line_number", "product_id", "old_quantity", "quantity", "changed"
-    )
+    output.write("minimum_quantity_changes", shown.agg(*counts))
+    return shown

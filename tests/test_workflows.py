@@ -5,6 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from supplyloom.plans.bom import jobs as bom
+from supplyloom.plans.dashboard import jobs as dashboard
+from supplyloom.plans.gold import jobs as gold
 from supplyloom.plans.ingest import jobs as ingest
 from supplyloom.plans.inventory import jobs as inventory
 from supplyloom.plans.planning import jobs as planning
@@ -46,6 +49,36 @@ def test_loading_goes_on_after_a_correction(spark, lake, load):
     assert picked(Bronze(spark, lake).order_item, "order_id", "quantity") == [("A", 1), ("B", 0)]
 
 
+def test_a_second_correction_in_place_changes_no_stored_column(spark, given):
+    lake = given(
+        order_item=[line("A", 0), line("A", 0), line("B", 2)],
+        bom_master=[bill("BOM-A-B-S1-001", "P", "bolt")],
+    )
+    stored, states = Output(spark, lake), []
+    for _ in range(2):
+        sales.fix_minimum_order_quantity(spark, lake, lake)
+        bom.fix_bom_ids(spark, lake, lake)
+        names = ["order_item", "bom_master", "raised_order_lines", "renamed_bom_ids"]
+        states.append([picked(stored.read(name)) for name in names])
+    assert states[0] == states[1]
+    assert states[1][2:] == [[("A", "1", "P", 0, 1)] * 2, [("BOM-A-B-S1-001", "BOM-A-B-001")]]
+    assert stored.read("order_item").columns == schema_of("order_item").names
+
+
+def test_rerun_layers_and_exports_are_plain_folders_with_each_row_once(spark, given, output):
+    for total in (1, 2):
+        folder = given(po_item=[purchase("A", total)])
+        ingest.build_silver_layer(spark, folder, output.folder, tables=["po_item"])
+        gold.build_gold_layer(spark, folder, output.folder)
+        dashboard.export_aggregate_csv(spark, folder, output.folder)
+    silver, kpi, export = (
+        output.table(n).location() for n in ("po_item", "ebitda", "aggregate_export")
+    )
+    assert picked(spark.read.parquet(silver), "line_total_incl_tax") == [(2,)]
+    assert picked(spark.read.parquet(kpi), "ebitda") == [(-2,)]
+    assert picked(spark.read.csv(export, header=True), "value_sum") == [("2.00",)]
+
+
 def test_loaded_lines_are_found_by_later_merges(spark, given, lake, load):
     def merge(row):
         delivery = Bronze(spark, given(po_item=[row])).po_item
@@ -105,7 +138,7 @@ def test_a_stream_refuses_a_missing_or_misshapen_feed(spark, tmp_path, output):
         streaming.stream_emergency_transport(spark, str(tmp_path), output.folder)
 
 
-def test_live_revenue_knows_headers_that_arrive_while_it_runs(spark, tmp_path, output, monkeypatch):
+def test_live_revenue_counts_lines_only_after_their_header(spark, tmp_path, output, monkeypatch):
     write_table(tmp_path, "price_condition", [price(100)])
     write_table(tmp_path / "order_header.parquet", "order_header", [header("other")], "first")
     for name in ("first", "second"):
