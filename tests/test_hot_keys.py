@@ -1,7 +1,6 @@
 """No task gets all rows of a key that holds a third of a table, as Spark's event log shows."""
 
 import json
-import os
 from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from multiprocessing import get_context
@@ -21,10 +20,12 @@ HOT_ROWS = {
     "order_shipment_validation": 11_000,
     "sufficiency_by_pair": 11_000,
     "duplicate_keys": 11_000,
+    "allocate_stock_to_orders": 11_000,
     "stream_emergency_transport": 20_000,
     "transport_charges": 24_000,
     "purchase_order_totals": 30_000,
     "supplier_scorecard": 30_000,
+    "location_purchase_ledger": 30_000,
 }
 
 # Spark's size limits, scaled down to the tables. None of the recommended settings is needed.
@@ -72,9 +73,9 @@ def rows_read_by_task(folders: dict[str, str], logs: Path) -> dict[str, dict[int
 
 
 @pytest.fixture(scope="module")
-def runs(tmp_path_factory):
+def runs(tmp_path_factory, data_dir):
     """The event log belongs to a whole application, so the jobs get a process of their own."""
-    source = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    source = str(data_dir / "sf0.1")
     folders = {c: write_hot_tables(source, tmp_path_factory.mktemp("hot"), c) for c in CASES}
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         return process.submit(rows_read_by_task, folders, tmp_path_factory.mktemp("log")).result()

@@ -7,6 +7,7 @@ import pytest
 from supplyloom import statements
 from supplyloom.cli import all_jobs
 from tests.comparing import assert_matches_sql, documented_columns
+from tests.executed_plans import recorded_plans
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statements.names()}
 # Their rows are checked against brute force and on unseen data in other tests.
@@ -17,6 +18,7 @@ WITHOUT_STATEMENT = [
     "learn_demand_quantiles",
     "learn_late_receipts",
     "score_open_purchases",
+    "stock_policy_by_terms",
     "stock_policy_grid",
     "stock_policy_under_capacity",
 ]
@@ -24,11 +26,11 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def compare(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert result.dtypes == documented_columns(name)
-    assert_matches_sql(result, statements.statement(name), folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE if step in plan]
+    with recorded_plans(spark) as plans:
+        result = JOBS[name](spark, folder)
+        assert result.dtypes == documented_columns(name)
+        assert_matches_sql(result, statements.statement(name), folder)
+    assert plans and not [step for step in UNSCALABLE for plan in plans if step in plan]
     if hasattr(JOBS[name], "fails_where"):
         assert result.selectExpr(JOBS[name].fails_where).dtypes[0][1] == "boolean"
 
@@ -57,4 +59,7 @@ def test_job_matches_its_statement(comparisons, name, tables):
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_other_jobs_have_their_documented_columns(spark, empty_dir, name):
     result = all_jobs()[name](spark, empty_dir)
-    assert result.dtypes == documented_columns(name) and result.isEmpty()
+    assert result.dtypes == documented_columns(name)
+    assert result.collect() == (
+        [("all", 0, 0, 0, 0)] if name == "approx_purchase_distincts" else []
+    )

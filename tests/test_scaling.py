@@ -11,6 +11,14 @@ from supplyloom.cli import all_jobs
 from supplyloom.operators import joins, ordering
 from supplyloom.plans.gold import jobs as gold
 from supplyloom.plans.pricing import jobs as pricing
+from supplyloom.plans.procurement import jobs as procurement
+from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.schemas import SCHEMAS
+from supplyloom.sources.tables import Output
+from supplyloom.streaming import jobs as streaming
+from tests.executed_plans import recorded_plans
+from tests.rough_tables import write_table
+from tests.sample_rows import purchase, update
 
 
 def executed_plan(result):
@@ -71,6 +79,8 @@ def test_scans_read_only_what_a_kpi_needs(spark, sample_dir, settings):
         ("inventory_rotation", "inventory_record"),
         ("monthly_profit_and_loss", "order_item"),
         ("on_time_shipping", "shipment_item"),
+        ("on_time_shipping", "order_item"),
+        ("location_purchase_ledger", "po_item"),
         ("value_counts", "shipment_item"),
     ],
 )
@@ -79,6 +89,75 @@ def test_a_large_table_is_scanned_once(spark, sample_dir, settings, name, table)
     assert executed_plan(all_jobs()[name](spark, sample_dir)).count(f"{table}.parquet") == 1
 
 
+def test_validation_reads_each_input_in_one_step_only(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
+    with recorded_plans(spark) as plans:
+        all_jobs()["order_shipment_validation"](spark, sample_dir)
+    for table in ("order_header", "order_item", "shipment_item"):
+        assert "".join(plans).count(f"{table}.parquet") == 1
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_integrity_checks_shuffle_no_column_of_a_sound_row(spark, sample_dir):
+    with recorded_plans(spark) as plans:
+        all_jobs()["referential_integrity"](spark, sample_dir)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    shuffled = set(re.findall(r"(\w+)#", "".join(inputs)))
+    assert "key" in shuffled
+    assert not shuffled & {name for schema in SCHEMAS.values() for name in schema.names}
+
+
+def test_a_bloom_filter_loses_no_key_and_lets_few_others_through(spark):
+    table = spark.range(0, 1_000_000, 2)
+    marked = joins.mark_maybe_present(spark.range(1_000_000), table, ["id"], "maybe")
+    passed = dict(marked.groupBy(F.col("id") % 2).agg(F.count_if("maybe")).collect())
+    assert passed[0] == 500_000 and passed[1] < 500
+
+
+def test_requirements_are_sorted_before_they_are_exploded(spark, sample_dir):
+    with recorded_plans(spark) as plans:
+        all_jobs()["material_requirements"](spark, sample_dir)
+    [exploding] = [plan for plan in plans if "bom_id" in plan]
+    assert "rangepartitioning" not in exploding and "material_requirements" in exploding
+
+
+def rows_written_since(earlier, table):
+    return table.spark.read.parquet(*set(table.read().inputFiles()) - set(earlier)).count()
+
+
+def test_a_small_merge_costs_the_same_in_a_tenfold_table(spark, given, tmp_path):
+    def merge(output, numbers):
+        lines = given(po_item=[purchase(f"PO-2025-{number:09d}") for number in numbers])
+        procurement.merge_purchase_receipts(
+            spark, output.folder, delivery=Bronze(spark, lines).po_item
+        )
+
+    for size in (1024, 10240):
+        output = Output(spark, tmp_path / str(size))
+        merge(output, range(size))
+        earlier = output.read("po_item").inputFiles()
+        merge(output, [size - 1])
+        assert rows_written_since(earlier, output.table("po_item")) == 512
+
+
+def test_a_small_batch_rewrites_one_block_of_stock_and_no_seen_invoice(spark, tmp_path, output):
+    def arrive(name, numbers):
+        stock = [update("2025-12-01", 1, location_id=f"S{number:06d}") for number in numbers]
+        costs = [
+            dict(cost_id=f"TC-2025-{n + len(name):09d}", billing_date="2025-01-31") for n in numbers
+        ]
+        write_table(tmp_path / "inventory_record.parquet", "inventory_record", stock, name)
+        write_table(tmp_path / "transport_cost.parquet", "transport_cost", costs, name)
+        streaming.stream_current_inventory(spark, str(tmp_path), output.folder)
+        streaming.stream_emergency_transport(spark, str(tmp_path), output.folder)
+
+    tables = [output.table("current_stock"), output.table("emergency_transport/_seen")]
+    arrive("first", range(160))
+    earlier = [table.read().inputFiles() for table in tables]
+    arrive("second", [159])
+    assert list(map(rows_written_since, earlier, tables)) == [16, 1]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     runtime.checkpoint(spark.range(3))
     folder = runtime.shared_folder(spark).removeprefix("file:")
