@@ -62,6 +62,7 @@ _CLUTTER = sum(
 )
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
@@ -149,6 +150,13 @@ class _TreeBuilder(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may give up."""
         return self.parse_bogus_comment(start, report)
 
+    def close(self) -> None:
+        """As in browsers, a tag or comment that is cut off by the end of the page is dropped."""
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self.end_run("")
+
     def end_run(self, gap: str) -> None:
         """Make a node of the text so far. ``gap`` will stand before the text that follows."""
         text = "".join(self.run)
@@ -191,7 +199,6 @@ class Pages:
             builder = _TreeBuilder(self.nodes)
             builder.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
             builder.close()
-            builder.end_run("")
         self.bounds = np.array([*roots, len(self.nodes)])
         *numbers, self.labels, self.texts, link_chars = zip(*self.nodes)
         self.parent, self.depth, self.marks, self.marks_above, *mark_depths = map(np.array, numbers)
