@@ -30,11 +30,11 @@ TAG_KINDS = {
 ATTRIBUTE_HINTS = {
     "content": "article content main post entry story text body prose",
     "header": "header masthead head top topbar logo brand",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc links skip tags",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc links tags",
     "footer": "footer foot bottom copyright legal contentinfo colophon",
     "sidebar": "sidebar side aside widget rail complementary related recommended share social",
     "advert": "ad ads adv advert advertisement adsbygoogle sponsor sponsored promo banner",
-    "notice": "cookie cookies consent gdpr notice alert popup modal newsletter subscribe login search",
+    "notice": "cookie cookies consent notice alert popup modal newsletter subscribe login search",
     "comment": "comment comments reply replies respond responses discussion disqus feedback",
 }
 UNRENDERED = frozenset("script style title template noscript iframe svg object".split())
@@ -73,8 +73,6 @@ class Node(NamedTuple):
     depth: int
     marks: int
     marks_above: int
-    content_depth: int
-    clutter_depth: int
     label: bool | None
     text: str = ""
     link_chars: int = 0
@@ -100,7 +98,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = nodes
         self.stack = [_Open("#page", len(nodes), True, 0, False)]
-        nodes.append(Node(len(nodes), 0, _TAG_MARK["#page"], 0, 0, 0, None))
+        nodes.append(Node(len(nodes), 0, _TAG_MARK["#page"], 0, None))
         self.places: dict[str, list[int]] = defaultdict(list)
         self.run: list[str] = [" "]
         self.link_chars = 0
@@ -169,14 +167,9 @@ class _TreeBuilder(HTMLParser):
     def _add(self, marks: int, label: bool | None, text: str = "", link_chars: int = 0) -> None:
         number = self.stack[-1].node
         parent = self.nodes[number]
-        depth = parent.depth + 1
-        content_depth = depth if marks & _CONTENT else parent.content_depth
-        clutter_depth = depth if marks & _CLUTTER else parent.clutter_depth
         label = parent.label if label is None else label
         above = parent.marks | parent.marks_above
-        self.nodes.append(
-            Node(number, depth, marks, above, content_depth, clutter_depth, label, text, link_chars)
-        )
+        self.nodes.append(Node(number, parent.depth + 1, marks, above, label, text, link_chars))
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max([self.places[tag][-1] if self.places[tag] else 0 for tag in tags])
@@ -201,8 +194,7 @@ class Pages:
             builder.close()
         self.bounds = np.array([*roots, len(self.nodes)])
         *numbers, self.labels, self.texts, link_chars = zip(*self.nodes)
-        self.parent, self.depth, self.marks, self.marks_above, *mark_depths = map(np.array, numbers)
-        self.content_depth, self.clutter_depth = mark_depths
+        self.parent, self.depth, self.marks, self.marks_above = map(np.array, numbers)
         self.link_chars = np.array(link_chars)
         self.chars = np.array([len(text.strip()) for text in self.texts])
         self.root = np.repeat(roots, np.diff(self.bounds))
@@ -216,6 +208,22 @@ class Pages:
         before = offsets_of(values)
         return before[self.end] - before[:-1]
 
+    def nearest(self, chosen: np.ndarray) -> np.ndarray:
+        """The closest chosen node at or above each node, else its root."""
+        found = np.where(chosen, np.arange(len(chosen)), self.parent)
+        while (found[found] != found).any():
+            found = found[found]
+        return found
+
+    def clutter_depth(self) -> np.ndarray:
+        """The depth of the closest clutter at or above each node, else 0.
+
+        The body is none, nor is a form or an oddly named box around the title and most of the text.
+        """
+        chars, has_title = self.below(self.chars), self.below(self.marks & _BIT["<title>"]) > 0
+        wraps = (self.marks & _BIT["<page>"] != 0) | (has_title & (2 * chars > chars[self.root]))
+        return self.depth[self.nearest((self.marks & _CLUTTER != 0) & ~wraps)]
+
     def features(self) -> np.ndarray:
         """A row per node: density of its subtree, tags and attribute words, depth and siblings."""
         number, parent, root = np.arange(len(self.nodes)), self.parent, self.root
@@ -231,17 +239,19 @@ class Pages:
         stops = self.below(np.array([text.count(".") + text.count(",") for text in self.texts]))
         plain = self.below(np.maximum(self.chars - self.link_chars, 0))
         in_prose = self.below(self.chars * marked(_BIT["<paragraph>"], self.marks_above))
-        in_content = self.below(self.chars * (self.content_depth > self.clutter_depth))
+        content_depth, clutter_depth = self.depth[
+            self.nearest(marked(_CONTENT))
+        ], self.clutter_depth()
+        in_content = self.below(self.chars * (content_depth > clutter_depth))
         titles, chars_before = self.below(marked(_BIT["<title>"])), offsets_of(self.chars)
         titles_before = offsets_of(marked(_BIT["<title>"]))
-        # The deepest ancestor that also holds a title, found by jumping ever further up.
-        with_title = np.where(titles > 0, number, parent)
-        while (with_title[with_title] != with_title).any():
-            with_title = with_title[with_title]
+        with_title = self.nearest(titles > 0)
         siblings = np.bincount(parent, minlength=len(number))
         following = np.minimum(self.end, number[-1])
         has_next = (self.end < self.end[parent]).astype(int)
         chars_of_previous = np.bincount(following, chars * has_next, len(number))
+        alike = np.unique(parent << len(_MARKS) | self.marks, return_inverse=True)[1]
+        in_alike_siblings = share(np.bincount(alike, plain)[alike], plain[root])
         density = [chars, share(chars, self.end - number), share(chars, runs), runs, links]
         density += [share(stops, chars), share(in_prose, chars), share(plain, plain[root])]
         columns = [
@@ -250,10 +260,9 @@ class Pages:
             *(values[parent[parent]] for values in (links, share(plain, plain[root]), titles)),
             *(marked(bit) for bit in _BIT.values()),
             *(marked(_BIT[name], self.marks_above) for name in ("<content>", "<header>", "header")),
-            marked(_CLUTTER),
             marked(_BIT["<title>"], self.marks_above),
-            np.where(self.clutter_depth > 0, self.depth - self.clutter_depth, 99),
-            np.sign(self.content_depth - self.clutter_depth),
+            np.where(clutter_depth > 0, self.depth - clutter_depth, 99),
+            np.sign(content_depth - clutter_depth),
             share(in_content, chars),
             in_content[root] > 0,
             titles,
@@ -264,6 +273,9 @@ class Pages:
             self.depth,
             siblings[parent],
             share(chars, chars[parent]),
+            in_alike_siblings,
+            in_alike_siblings[parent],
+            marked(_BIT["<paragraph>"])[parent],
             chars_of_previous,
             chars[following] * has_next,
         ]
@@ -275,8 +287,10 @@ class Pages:
         A page without label attributes labels itself if it has an ``article`` or ``main`` element:
         main text is what lies in there and in nothing that is marked as clutter.
         """
-        annotated = self.below(np.array([label is not None for label in self.labels]))[self.root] > 0
-        by_markup = (self.marks_above & _BIT["<content>"] != 0) & (self.clutter_depth == 0)
+        annotated = self.below(
+            np.array([label is not None for label in self.labels])
+        )[self.root] > 0
+        by_markup = (self.marks_above & _BIT["<content>"] != 0) & (self.clutter_depth() == 0)
         is_main = np.where(annotated, [bool(label) for label in self.labels], by_markup)
         holds_main = self.below(is_main * self.chars) > 0
         return (annotated | holds_main[self.root]) & (self.below(self.chars) > 0), holds_main

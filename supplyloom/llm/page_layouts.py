@@ -15,6 +15,14 @@ _SEMANTIC_TAGS = {
     "footer": ("footer",),
     "sidebar": ("aside",),
 }
+_FRAMES = [
+    *["<body>{0}</body>"] * 4,
+    *["<body><div>{0}</div></body>"] * 3,
+    '<body class="has-{1}">{0}</body>',
+    '<body><div class="with-{1}">{0}</div></body>',
+    "<body><form><div>{0}</div></form></body>",
+]
+_HEADLINES = [*["<h1>{}</h1>"] * 4, "<header><h1>{}</h1></header>", "<h2>{}</h2>"]
 
 
 class PracticePage:
@@ -29,16 +37,16 @@ class PracticePage:
         self._random.shuffle(columns)
         parts = [
             self._maybe(0.3, self._notice),
-            self._maybe(0.7, lambda: self._part("header", self._line(1, 8) + self._menu())),
+            self._maybe(0.7, self._header),
             self._maybe(0.5, self._menu),
             self._maybe(0.4, self._advert),
             self._wrapped("".join(columns)),
             self._maybe(0.2, self._form),
-            self._maybe(0.9, lambda: self._part("footer", self._maybe(0.5, self._links) + self._line())),
+            self._maybe(0.9, self._footer),
             self._maybe(0.2, self._notice),
         ]
-        theme = self._maybe(0.2, lambda: f' class="has-{self._hint("sidebar")}"')
-        self.html = f"<html><body{theme}>{self._wrapped(''.join(parts))}</body></html>"
+        frame = self._random.choice(_FRAMES).format("".join(parts), self._hint("sidebar"))
+        self.html = f"<html>{frame}</html>"
         self.main_text = " ".join(self._main)
 
     def _maybe(self, chance: float, make) -> str:
@@ -79,6 +87,14 @@ class PracticePage:
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
+    def _header(self) -> str:
+        name = self._random.choice(["<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "{}"])
+        rest = self._maybe(0.3, self._line) + self._maybe(0.6, self._menu)
+        return self._part("header", name.format(self._words(1, 6)) + rest)
+
+    def _footer(self) -> str:
+        return self._part("footer", self._maybe(0.5, self._links) + self._line())
+
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
@@ -101,7 +117,7 @@ class PracticePage:
     def _comments(self) -> str:
         def comment() -> str:
             name = self._maybe(0.3, lambda: self._hint("content"))
-            tag = self._random.choice(["div", "li", "article" if self._markup == "semantic" else "div"])
+            tag = self._random.choice(["div", "li", *["article"] * (self._markup == "semantic")])
             author = self._maybe(0.7, lambda: f"<a>{self._words(1, 2)}</a>")
             return f'<{tag}>{author}<div class="{name}">{self._line(4, 120)}</div></{tag}>'
 
@@ -130,9 +146,9 @@ class PracticePage:
             self._sidebar: 1,
             self._form: 1,
         }
-        headline = self._random.choice(["<h1>{}</h1>"] * 4 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>"])
-        title = self._maybe(0.9, lambda: self._kept(headline, 1, 14))
-        count = round(20 ** self._random.random())
-        body = "".join(make() for make in self._random.choices([*blocks], [*blocks.values()], k=count))
-        after = self._maybe(0.2, self._menu) + self._maybe(0.15 * (self._markup != "bare"), self._comments)
-        return self._part("content", title + self._wrapped(body) + after)
+        title = self._maybe(0.9, lambda: self._kept(self._random.choice(_HEADLINES), 1, 14))
+        count = round(40 ** self._random.random())
+        chosen = self._random.choices([*blocks], [*blocks.values()], k=count)
+        body = self._wrapped("".join(make() for make in chosen)) + self._maybe(0.2, self._menu)
+        comments = self._maybe(0.15 * (self._markup != "bare"), self._comments)
+        return self._part("content", title + body + comments)

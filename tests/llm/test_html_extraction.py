@@ -21,7 +21,7 @@ MORE = "Crews worked through the day to clear the drains, while shops along the
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>World</a><li><a href=/b>Sport</a></ul>"
 PAGES = {
     "semantic": f"""<!DOCTYPE html><title>Site</title><style>p {{}}</style><body>
-        <header><p>The Daily Example</p><nav>{MENU}</nav></header>
+        <header><h1>The Daily Example</h1><nav>{MENU}</nav></header>
         <div class="cookie-notice">We use cookies to make this site work. Is that fine?</div>
         <main><article><h1>Flood</h1><p>{STORY}<script>var t = "</p>";</script>
         <div class="ad">Buy boots today, at half price.</div><p>{MORE}</p>
@@ -33,6 +33,8 @@ PAGES = {
         <div class="comment-list"><div><b>Reader</b><p>{STORY} So sad.</p></div></div>
         <div class="sidebar"><h3>Most read</h3>{MENU}</div></div>
         <div class="site-footer">All rights reserved.</div>""",
+    "in a form": f"""<form><div class="with-sidebar"><div class="post"><h1>Flood</h1><p>{STORY}
+        <p>{MORE}</div><div class="sidebar">Our town in pictures.</div></div></form>""",
     "bare": f"""<body><div>{MENU}</div><div><div><h1>Flood</h1><p>{STORY}</p><p>{MORE}</p></div>
         <div><h3>More</h3>{MENU}</div></div><div><a href=/c>Imprint</a> Example Ltd</div>""",
 }
