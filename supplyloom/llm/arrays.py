@@ -41,7 +41,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, ..., start + length - 1``, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    numbers = np.arange(offsets[-1])
+    numbers += np.repeat(starts - offsets[:-1], lengths)
+    return numbers
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -112,6 +114,11 @@ class Ragged(NamedTuple):
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def then(self, more: "Ragged") -> "Ragged":
+        """These rows followed by those."""
+        offsets = np.concatenate([self.offsets, more.offsets[1:] + self.offsets[-1]])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
+
     def slices(self, limit: int = SLICE_BYTES) -> Iterator["Ragged"]:
         """Consecutive groups of whole rows with about ``limit`` values each."""
         for part in portions(self.lengths, limit):

@@ -82,8 +82,8 @@ def stored_tokens(
     vocabulary = Vocabulary(spark, _vocabulary_path(tokenizer_dir, "word_bpe_49k.json"))
     docs = read_table(spark, input_dir, "documents")
     token_files.write_token_files(docs, folder, vocabulary, end_id=1)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32()
+    return token_files.read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from supplyloom.llm import cluster
 from supplyloom.llm.arrays import Ragged, offsets_of, portions
 from supplyloom.llm.cluster import id_of, text_of
-from supplyloom.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Vocabulary
+from supplyloom.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Vocabulary, ids_column, ids_type
 from supplyloom.operators.ordering import running_total
 from supplyloom.sources import files
 
@@ -37,7 +37,6 @@ READ_AT_ONCE_IDS = 1 << 21
 
 _FOOTER = struct.Struct("<QQB7s")
 _MARK = b"TOKBIT1"
-_DOCUMENTS = "doc_id long, start long, ids array<int>, file string, position long"
 
 
 def bits_needed(vocabulary_size: int) -> int:
@@ -150,10 +149,11 @@ def write_token_files(
     return _manifest(spark, folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Every document of a folder: ``doc_id``, ``start`` among all ids, and its ``ids``.
 
-    ``file`` and ``position`` say where they lie, for ``read_token_spans``.
+    ``file`` and ``position`` say where they lie, for ``read_token_spans``. With ``as_bytes``, ids
+    are not an array but the bytes of little-endian unsigned 32-bit integers.
     """
     folder = files.absolute(spark, folder)
 
@@ -168,15 +168,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         {
                             "doc_id": tokens.doc_ids[part],
                             "start": entry["start"] + starts[:-1],
-                            "ids": ids.to_lists(),
+                            "ids": ids_column(ids, as_bytes),
                             "file": pa.repeat(entry["file"], len(starts) - 1),
                             "position": starts[:-1],
                         }
                     )
 
     manifest = _manifest(spark, folder)
-    spread = manifest.repartition(max(manifest.count(), 1), "file")
-    return cluster.map_batches(spread, read_files, _DOCUMENTS)
+    spread = manifest.repartition(max(manifest.count(), 1))
+    schema = f"doc_id long, start long, ids {ids_type(as_bytes)}, file string, position long"
+    return cluster.map_batches(spread, read_files, schema)
 
 
 def read_token_spans(spans: DataFrame, folder: str) -> DataFrame:

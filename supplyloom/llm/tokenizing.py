@@ -1,11 +1,13 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import os
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -14,13 +16,17 @@ from supplyloom.llm.arrays import WHITE_SPACE, Ragged, offsets_of, portions
 from supplyloom.sources import files
 
 MOST_VOCABULARY_BYTES = 128 << 20
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 32 << 20
 ENCODED_AT_ONCE_BYTES = 4 << 20
 
 # The split pattern of vocabularies that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# A space, then letters of ASCII and Latin-1 in UTF-8.
+_PLAIN_WORD = r"^ ([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+_SEPARATOR = "|"
+
 _BYTES = np.arange(256)
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in _BYTES])
 _PUNCTUATION = np.array([32 < byte < 127 and not bytes([byte]).isalnum() for byte in _BYTES])
@@ -37,6 +43,18 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return files.read_bytes(spark, path)
 
 
+def ids_type(as_bytes: bool) -> str:
+    """The Spark type of ``ids_column``."""
+    return "binary" if as_bytes else "array<int>"
+
+
+def ids_column(ids: Ragged, as_bytes: bool) -> pa.Array:
+    """Rows of ids as arrays, or as the bytes of little-endian unsigned 32-bit integers."""
+    if not as_bytes:
+        return ids.to_lists()
+    return Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets).to_binary().cast("binary")
+
+
 class Vocabulary:
     """A tokenizer that travels to the executors, which therefore need no copy of its file.
 
@@ -74,35 +92,51 @@ class _Encoder:
     """Gives the library's ids, but asks it only once for each word while that is remembered."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread of the library would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(definition))
-        self._forget()
+        self.words = pa.array([], pa.large_binary())
+        self.ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         if not self.by_word:
             return self._ask_library(texts.to_binary())
         cuts = _word_cuts(texts)
-        words = Ragged(texts.values, cuts).to_binary()
-        # Remembered words come first and so keep their numbers.
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new = self._ask_library(numbered.dictionary[known:])
-        self.words = numbered.dictionary
-        self.ids = Ragged(
-            np.concatenate([self.ids.values, new.values]),
-            np.concatenate([self.ids.offsets, new.offsets[1:] + self.ids.offsets[-1]]),
-        )
-        ids = self.ids.take(numbered.indices[known:].to_numpy())
-        if self.words.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        numbered = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        ids = self._recall(numbered.dictionary).take(numbered.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_binary())
-        self.ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+    def _recall(self, distinct: pa.Array) -> Ragged:
+        """The ids of distinct words. When memory is full, the later and so rarer half goes."""
+        if self.words.nbytes > REMEMBERED_BYTES:
+            kept = np.arange(len(self.words) // 2)
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        plain = np.array(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD), bool)
+        for chosen, ask in (new[plain], self._ask_in_bulk), (new[~plain], self._ask_library):
+            words = distinct.take(chosen)
+            rows[chosen] = len(self.words) + np.arange(len(chosen))
+            self.words, self.ids = pa.concat_arrays([self.words, words]), self.ids.then(ask(words))
+        pa.default_memory_pool().release_unused()
+        return self.ids.take(rows)
+
+    def _ask_in_bulk(self, words: pa.Array) -> Ragged:
+        """Pass plain words a hundred to a text, each followed by a sign that is a token by itself."""
+        spelt = Ragged.of_texts(words)
+        ends = offsets_of(spelt.lengths + 1)
+        marked = np.insert(spelt.values, spelt.offsets[1:], ord(_SEPARATOR))
+        ids = self._ask_library(Ragged(marked, np.append(ends[:-1:100], ends[-1])).to_binary()).values
+        separators = np.flatnonzero(ids == ids[-1:])
+        if len(separators) != len(words) or len(self.tokenizer.encode(_SEPARATOR)) != 1:
+            return self._ask_library(words)
+        return Ragged(np.delete(ids, separators), np.append(0, separators - np.arange(len(words))))
 
     def _ask_library(self, texts: pa.Array) -> Ragged:
         ids: list[list[int]] = []
