@@ -6,9 +6,7 @@ Vocabulary files are looked for in ``tokenizer_dir``, by default the folder ``$T
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ from supplyloom.llm import (
     toxicity,
     warc,
 )
-from supplyloom.llm.arrays import Ragged
 from supplyloom.llm.tokenizing import Vocabulary
 from supplyloom.runtime import new_folder
 from supplyloom.sources import files
@@ -119,8 +116,9 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The result of ``packed_pieces`` for any table of documents."""
     vocabulary = Vocabulary(docs.sparkSession, _vocabulary_path(tokenizer_dir, "byte_bpe_50k.json"))
-    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=2)
-    return packing.pack_pieces(pieces.select("*", _ids_crc32()).drop("ids"), SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=2, as_bytes=True)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 
 
 def toxicity_model(docs: DataFrame, input_dir: str) -> toxicity.ToxicityModel:
@@ -135,11 +133,3 @@ def _held_out() -> Column:
 
 def _vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
-
-
-def _ids_crc32() -> Column:
-    def checksums(ids: pa.Array) -> pa.Array:
-        rows = Ragged.of_lists(ids).rows()
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
-
-    return cluster.batch_udf(checksums, "long")("ids").alias("ids_crc32")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from supplyloom.llm import cluster
 from supplyloom.llm.arrays import Ragged, offsets_of, ranges
 from supplyloom.llm.cluster import id_of, text_of
-from supplyloom.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Vocabulary
+from supplyloom.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Vocabulary, ids_column, ids_type
 from supplyloom.runtime import checkpoint
 
 _PLACES = "item long, bin long, offset long, residual long, group long"
@@ -29,6 +29,7 @@ def cut_pieces(
     vocabulary: Vocabulary,
     capacity: int,
     end_id: int | None = None,
+    as_bytes: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -36,7 +37,8 @@ def cut_pieces(
 
     Only a document of more than ``capacity`` ids is cut; all its pieces but the first are full. A
     null or empty text gives one piece of just ``end_id``, or none if there is no end id. Repeated
-    rows and null ids give their pieces like any other row. Other columns are left out.
+    rows and null ids give their pieces like any other row. Other columns are left out. With
+    ``as_bytes``, ids are not an array but the bytes of little-endian unsigned 32-bit integers.
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for an id")
@@ -53,12 +55,12 @@ def cut_pieces(
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids": Ragged(ids.values, offsets_of(end - start)).to_lists(),
+                "ids": ids_column(Ragged(ids.values, offsets_of(end - start)), as_bytes),
             }
         )
 
     rows = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    schema = "doc_id long, piece int, start long, length long, ids array<int>"
+    schema = f"doc_id long, piece int, start long, length long, ids {ids_type(as_bytes)}"
     return cluster.map_batches(rows, cut, schema, ENCODED_AT_ONCE_BYTES)
 
 
