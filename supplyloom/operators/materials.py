@@ -200,7 +200,7 @@ def draft_lines(priced_needs: DataFrame, terms: PurchaseTerms = PurchaseTerms())
     amounts = line_amounts(F.col("quantity"), F.col("unit_price_ex_tax"), terms.tax_rate)
     orderable = priced_needs.where(F.col("outcome") == "drafted")
     described = orderable.withColumns({"material_category": part_category(), **amounts})
-    return described.drop("outcome", "line_subtotal_incl_tax")
+    return described.drop("outcome")
 
 
 def draft_headers(

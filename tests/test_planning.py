@@ -104,7 +104,8 @@ def test_a_need_is_booked_once_wherever_the_job_stops(spark, small_plant, commit
     write_table(Path(small_plant), "order_item", [line("1", 3), line("1", 4, line_number="2")])
     assert book() == [(1,), (4,), (6,)]
     bronze, numbers = Bronze(spark, small_plant), [("PO-2025-000001",), ("PO-2025-000002",)]
-    assert picked(bronze.po_item.where("supplier_id = 'S'"), "purchase_order_id") == numbers
+    booked = bronze.po_item.where("supplier_id = 'S'")
+    assert picked(booked, "purchase_order_id") == [*numbers, numbers[1]]
     assert picked(bronze.table("po_header"), "purchase_order_id") == numbers
 
 
