@@ -85,7 +85,8 @@ def test_distinct_counts(spark, folder):
             unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) t (label)
         WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
     estimated = sorted(procurement.approx_purchase_distincts(spark, folder).collect())
-    for found, exact in zip(estimated, connect(folder).execute(sql).fetchall(), strict=True):
+    counted = connect(folder).execute(sql).fetchall() or [("all", 0, 0, 0, 0)]
+    for found, exact in zip(estimated, counted, strict=True):
         assert found[:2] == exact[:2]
         assert found[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
