@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.columns import quoted
@@ -108,6 +108,14 @@ def task_count(spark: SparkSession, total: int, per_task: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(total / per_task))
 
 
+def dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an int column that counts from 0, dealing the groups out to tasks in turn.
+
+    Hashing so few keys would leave a third of the tasks idle and give others four groups.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def text_bytes(rows: DataFrame, text_col: str) -> int:
     """The size of all texts together."""
     return rows.agg(F.sum(F.octet_length(text_of(text_col)))).first()[0] or 0

@@ -6,7 +6,7 @@ Documents are shuffled once, into blocks of a few megabytes, and each block is r
    sketch grows with the corpus, so it is cut into shards and never held in one place: a block sends
    each shard the counters it raised there, and learns which of them have reached 2.
 2. A window whose counters have all reached 2 may be repeated; as counters only overestimate, every
-   repeated window is among these. Only they are grouped, by a 128-bit digest of their words, to
+   repeated window is among these. Only they are grouped, by a 126-bit digest of their words, to
    find each one's first occurrence.
 3. The words under all other occurrences are cut out.
 
@@ -19,41 +19,32 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyloom.functions.columns import quoted
 from supplyloom.llm import cluster
-from supplyloom.llm.arrays import (
-    Ragged,
-    Words,
-    mix,
-    odd_constants,
-    offsets_of,
-    owners,
-    ranges,
-    run_starts,
-    runs,
-)
+from supplyloom.llm.arrays import Ragged, Words, mix, odd_constants, offsets_of, ranges, run_starts
 from supplyloom.llm.cluster import id_of, text_of
+from supplyloom.llm.parcels import FAN_OUT, PARCELS, Post
 
 BLOCK_BYTES = 4 << 20
 SHARD_COUNTERS = 1 << 24
 SKETCH_ROWS = 2
 
-_MESSAGES = "shard long, block long, body binary"
 _RESULTS = (
     "text binary, n_words long, n_removed long, removed_spans array<struct<start long, end long>>"
 )
 _LAST_ID = np.iinfo(np.int64).max
+_DIGEST_KEYS = 1 << 62
 
 
 def remove_repeats(
     docs: DataFrame,
     window: int = 50,
     counters_per_byte: float = 1.25,
+    fan_out: int = FAN_OUT,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -67,7 +58,7 @@ def remove_repeats(
     All rows and columns are returned. The text keeps its white space except within and after what
     was cut. ``n_words`` and ``n_removed`` count words of the input, and ``removed_spans`` lists the
     cuts by their first word and the word after them. ``counters_per_byte`` sizes each row of the
-    sketch; it changes the work and never the result.
+    sketch and ``fan_out`` is that of ``parcels``; they change the work and never the result.
     """
     if window < 1:
         raise ValueError("a window needs a word")
@@ -75,27 +66,27 @@ def remove_repeats(
     cluster.ship_library(spark)
     width = max(int(counters_per_byte * size), 1)
     shards = cluster.task_count(spark, SKETCH_ROWS * width, SHARD_COUNTERS)
-    search = _Search(window, width, shards)
+    search = _Search(window, width, shards, cluster.task_count(spark, size, BLOCK_BYTES), fan_out)
 
     others = [name for name in docs.columns if name != text_col]
     place = F.xxhash64(id_of(id_col), text_of(text_col))
     rows = docs.select(
-        F.pmod(place, F.lit(cluster.task_count(spark, size, BLOCK_BYTES))).alias("block"),
+        F.pmod(place, F.lit(search.blocks)).cast("int").alias("block"),
         F.coalesce(id_of(id_col), F.lit(_LAST_ID)).alias("id"),
         F.col(quoted(text_col)).cast("string").cast("binary").alias("text"),
         F.struct(*map(quoted, others)).alias("others"),
     )
-    blocks = rows.groupBy("block")
+    blocks = cluster.dealt(rows, "block")
 
-    def beside(messages: DataFrame):
-        return blocks.cogroup(messages.groupBy("block"))
+    def hop(senders, step, post: Post):
+        return post.deliver(senders.applyInArrow(step, PARCELS))
 
-    sketches = blocks.applyInArrow(lambda block: search.sketch(block), _MESSAGES)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda sent: search.merge(sent), _MESSAGES)
-    suspects = beside(estimates).applyInArrow(lambda a, b: search.suspects(a, b), _MESSAGES)
-    repeats = suspects.groupBy("shard").applyInArrow(_later_occurrences, _MESSAGES)
+    sketches = hop(blocks, lambda block: search.sketch(block), search.counts)
+    estimates = hop(sketches, lambda sent: search.merge(sent), search.answers)
+    suspects = hop(blocks.cogroup(estimates), lambda a, b: search.suspects(a, b), search.digests)
+    repeats = hop(suspects, lambda sent: search.group(sent), search.answers)
     schema = StructType.fromDDL(_RESULTS).add(rows.schema["others"])
-    cut = beside(repeats).applyInArrow(lambda a, b: search.cut(a, b), schema)
+    cut = blocks.cogroup(repeats).applyInArrow(lambda a, b: search.cut(a, b), schema)
 
     added = ["n_words", "n_removed", "removed_spans"]
     columns = {name: F.col("others")[name] for name in docs.columns if name.lower() not in added}
@@ -135,73 +126,87 @@ class _Search:
     window: int
     width: int
     shards: int
+    blocks: int
+    fan_out: int = FAN_OUT
 
     @property
     def shard_size(self) -> int:
         return -(-SKETCH_ROWS * self.width // self.shards)
 
-    def counters(self, hashes: np.ndarray) -> np.ndarray:
-        """The counter of every window in the first row of the sketch, then in the second."""
-        columns = [mix(hashes + row) % np.uint64(self.width) for row in odd_constants(SKETCH_ROWS)]
-        return np.concatenate([c.view(np.int64) + row * self.width for row, c in enumerate(columns)])
+    @property
+    def counts(self) -> Post:
+        """To the shards: twice a counter's number, plus 1 if its count exceeds 1; and the block."""
+        return Post(self.shards, 2 * self.shard_size, 2, self.fan_out)
+
+    @property
+    def digests(self) -> Post:
+        """To the shards: a digest's halves, id, block, start, and 1 for a known repeat."""
+        return Post(self.shards, -(-_DIGEST_KEYS // self.shards), 6, self.fan_out)
+
+    @property
+    def answers(self) -> Post:
+        """To the blocks: the block, and a counter or a window's start."""
+        return Post(self.blocks, 1, 2, self.fan_out, sorted_fields=2)
+
+    def counters(self, hashes: np.ndarray, row: int) -> np.ndarray:
+        """The counter of every window in one row of the sketch."""
+        column = mix(hashes + odd_constants(SKETCH_ROWS)[row]) % np.uint64(self.width)
+        return column.view(np.int64) + row * self.width
 
     def sketch(self, rows: pa.Table) -> pa.Table:
-        """A block's sketch, sparse and by shard: the gaps between its counters, and which exceed 1."""
+        """A block's sketch in sparse form: the counters that it raises."""
         block = _Block(rows, self.window)
-        raised, counts = np.unique(self.counters(*block.window_hashes(1)), return_counts=True)
-        shard, place = np.divmod(raised, self.shard_size)
-        bodies = {
-            number: _packed(2 * np.diff(place[part], prepend=0) + (counts[part] > 1))
-            for number, part in runs(shard)
-        }
-        return _messages(list(bodies), [block.number] * len(bodies), list(bodies.values()))
+        [hashes] = block.window_hashes(1)
+        counters = np.concatenate([self.counters(hashes, row) for row in range(SKETCH_ROWS)])
+        raised, counts = np.unique(counters, return_counts=True)
+        records = np.broadcast_arrays(2 * raised + (counts > 1), block.number)
+        return self.counts.send(np.stack(records), block.number)
 
     def merge(self, sketches: pa.Table) -> pa.Table:
-        """Add up one shard of all sketches. Tell each block which of its counters have reached 2."""
-        totals, raised = np.zeros(self.shard_size, np.uint8), []
-        for body in sketches["body"].to_pylist():
-            entries = _unpacked(body)
-            places = np.cumsum(entries >> 1)
-            totals[places] = np.minimum(totals[places] + 1 + (entries & 1), 2)
-            raised.append(places)
-        answers = [np.packbits(totals[places] > 1).tobytes() for places in raised]
-        return _messages(sketches["shard"], sketches["block"], answers)
+        """Add up one shard of all sketches. Tell each block which of its counters reached 2."""
+        shard, (entries, blocks) = sketches["box"][0].as_py(), self.counts.open(sketches)
+        places = (entries >> 1) - shard * self.shard_size
+        totals = np.zeros(self.shard_size, np.uint32)
+        np.add.at(totals, places, (1 + (entries & 1)).astype(np.uint32))
+        reached = totals[places] > 1
+        return self.answers.send(np.stack([blocks[reached], entries[reached] >> 1]), shard)
 
     def suspects(self, rows: pa.Table, estimates: pa.Table) -> pa.Table:
         """Send the block's first occurrence of each suspect window to the shard of its digest.
 
-        Its other occurrences in the block are repeats already. They pass through a negative shard.
+        Its other occurrences in the block are known repeats. They just pass through one shard.
         """
         block = _Block(rows, self.window)
         high, low = block.window_hashes(2)
-        suspect = self._estimated_repeated(high, estimates)
+        suspect = self.estimated_repeated(high, estimates)
+        suspect = suspect[np.lexsort((low[suspect], high[suspect]))]
         high, low, starts = high[suspect], low[suspect], block.window_starts[suspect]
-        shard = (low % np.uint64(self.shards)).view(np.int64)
-        order = np.lexsort((low, high, shard))
-        first = run_starts(high[order], low[order])
-        bodies = {-1 - block.number: _packed(np.diff(np.sort(starts[order[~first]]), prepend=0))}
-        sent = np.sort(order[first])
-        sent = sent[np.argsort(shard[sent], kind="stable")]
+        known = ~run_starts(high, low)
+        high[known], low[known] = odd_constants(1, block.number), 0
         ids = block.rows["id"].to_numpy()[np.searchsorted(block.words.offsets, starts, "right") - 1]
-        for number, part in runs(shard[sent]):
-            chosen = sent[part]
-            gaps = np.diff(starts[chosen], prepend=0)
-            digests = high[chosen].view(np.int64), low[chosen].view(np.int64)
-            bodies[number] = _packed(np.stack([*digests, np.diff(ids[chosen], prepend=0), gaps]))
-        return _messages(list(bodies), [block.number] * len(bodies), list(bodies.values()))
+        digests = high.view(np.int64) % _DIGEST_KEYS, low.view(np.int64)
+        records = np.broadcast_arrays(*digests, ids, block.number, starts, known)
+        return self.digests.send(np.stack(records), block.number)
+
+    def group(self, suspects: pa.Table) -> pa.Table:
+        """Group one shard of the suspects by digest. Tell each block which of them came later."""
+        high, low, ids, blocks, starts, known = self.digests.open(suspects)
+        order = np.lexsort((blocks, ids, low, high))
+        later = order[~run_starts(high[order], low[order]) | (known[order] == 1)]
+        shard = suspects["box"][0].as_py()
+        return self.answers.send(np.stack([blocks[later], starts[later]]), shard)
 
     def cut(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """The block's documents without the words under repeated windows."""
         block = _Block(rows, self.window)
-        words, texts = block.words, block.texts
-        bodies = repeats["body"].to_pylist()
-        starts = np.sort(np.concatenate([np.cumsum(_unpacked(body)) for body in bodies]))
+        words, texts, starts = block.words, block.texts, np.sort(self.answers.open(repeats)[1])
         doc = np.searchsorted(words.offsets, starts, "right") - 1
         opens = run_starts(doc)
         opens[1:] |= np.diff(starts) > self.window
         doc, first, end = doc[opens], starts[opens], starts[np.roll(opens, -1)] + self.window
 
-        resumes = np.minimum(np.append(words.starts, len(texts.values))[end], texts.offsets[doc + 1])
+        next_word = np.append(words.starts, len(texts.values))[end]
+        resumes = np.minimum(next_word, texts.offsets[doc + 1])
         bounds = np.stack([words.starts[first], resumes], axis=1).ravel()
         stretches = np.diff(bounds, prepend=0, append=len(texts.values))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
@@ -209,57 +214,22 @@ class _Search:
         kept = Ragged(texts.values[stays], texts.offsets - offsets_of(stretches[1::2])[spans])
         had_text = block.rows["text"].is_valid()
         limits = [first - words.offsets[doc], end - words.offsets[doc]]
+        cuts = pa.StructArray.from_arrays(limits, ["start", "end"])
         return pa.table(
             {
                 "text": pc.if_else(had_text, kept.to_binary().cast("binary"), None),
                 "n_words": np.diff(words.offsets),
                 "n_removed": np.diff(offsets_of(end - first)[spans]),
-                "removed_spans": pa.ListArray.from_arrays(
-                    pa.array(spans, pa.int32()), pa.StructArray.from_arrays(limits, ["start", "end"])
-                ),
+                "removed_spans": pa.ListArray.from_arrays(pa.array(spans, pa.int32()), cuts),
                 "others": block.rows["others"],
             }
         )
 
-    def _estimated_repeated(self, hashes: np.ndarray, estimates: pa.Table) -> np.ndarray:
-        """Which windows have a count of at least 2 in every row of the merged sketch."""
-        raised, counter = np.unique(self.counters(hashes), return_inverse=True)
-        answers = dict(zip(estimates["shard"].to_pylist(), estimates["body"].to_pylist()))
-        reached = np.empty(len(raised), bool)
-        for number, part in runs(raised // self.shard_size):
-            bits = np.frombuffer(answers[number], np.uint8)
-            reached[part] = np.unpackbits(bits, count=part.stop - part.start)
-        return reached[counter].reshape(SKETCH_ROWS, -1).all(axis=0)
-
-
-def _later_occurrences(suspects):
-    """Group one shard of the suspects by digest, and tell each block which of its own came later."""
-    if suspects["shard"][0].as_py() < 0:
-        return suspects
-    suspects = suspects.sort_by("block")
-    parts = [_unpacked(body, rows=4) for body in suspects["body"].to_pylist()]
-    high, low = (np.concatenate([part[row] for part in parts]) for row in (0, 1))
-    ids, starts = (np.concatenate([np.cumsum(part[row]) for part in parts]) for row in (2, 3))
-    order = np.lexsort((ids, low, high))
-    later = np.sort(order[~run_starts(high[order], low[order])])
-    sender = owners(offsets_of([part.shape[1] for part in parts]))[later]
-    bodies = {row: _packed(np.diff(starts[later[part]], prepend=0)) for row, part in runs(sender)}
-    answered = suspects.take(pa.array(list(bodies), pa.int64()))
-    return _messages(answered["shard"], answered["block"], list(bodies.values()))
-
-
-def _messages(shards, blocks, bodies: list[bytes]) -> pa.Table:
-    schema = pa.schema({"shard": pa.int64(), "block": pa.int64(), "body": pa.binary()})
-    return pa.table({"shard": shards, "block": blocks, "body": bodies}, schema)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers with their bytes grouped by significance, so that small ones shrink."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(*numbers.shape, 8).swapaxes(-1, -2)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpacked(body: bytes, rows: int | None = None) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(rows or 1, 8, -1)
-    numbers = np.ascontiguousarray(planes.swapaxes(1, 2)).view("<i8")[:, :, 0]
-    return numbers if rows else numbers[0]
+    def estimated_repeated(self, hashes: np.ndarray, estimates: pa.Table) -> np.ndarray:
+        """The positions of the windows that count at least 2 in every row of the merged sketch."""
+        reached = np.append(np.sort(self.answers.open(estimates)[1]), _LAST_ID)
+        suspect = np.arange(len(hashes))
+        for row in range(SKETCH_ROWS):
+            counters = self.counters(hashes[suspect], row)
+            suspect = suspect[reached[np.searchsorted(reached, counters)] == counters]
+        return suspect

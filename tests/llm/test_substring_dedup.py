@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from supplyloom.llm import substring_dedup
+from supplyloom.llm.parcels import Post
 from supplyloom.llm.substring_dedup import remove_repeats
 from tests.llm import brute_force
 from tests.llm.texts import AWKWARD, LONG, prose
@@ -14,15 +15,22 @@ from tests.sample_rows import picked
 from tests.test_lost_executors import losing_shuffle_output
 
 
-@pytest.mark.parametrize(("window", "counters_per_byte"), [(1, 1.25), (6, 1.25), (6, 0), (20, 0.05)])
-def test_the_sketch_loses_no_repeat_however_small(spark, table, window, counters_per_byte):
+@pytest.mark.parametrize(
+    ("window", "counters_per_byte", "fan_out"), [
+        (1, 1.25, 8),
+        (6, 1.25, 2),
+        (6, 0, 8),
+        (20, 0.05, 3),
+    ]
+)
+def test_the_sketch_loses_no_repeat_however_small(spark, table, window, counters_per_byte, fan_out):
     chance = random.Random(window)
     texts = ["".join(chance.choices("abc \n", k=chance.randrange(400))) for _ in range(150)]
     texts += [" ".join(chance.choices("xyz", k=60)) for _ in range(30)]
     texts += [*AWKWARD, *AWKWARD, "again " * 100, LONG, f"new {LONG[-3000:]} {LONG[:500]}"]
     texts = dict(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
     with losing_shuffle_output(spark):
-        found = remove_repeats(table(texts.items()), window, counters_per_byte).collect()
+        found = remove_repeats(table(texts.items()), window, counters_per_byte, fan_out).collect()
     assert {row.doc_id: brute_force.words(row.text) for row in found} == brute_force.kept_words(
         texts, window
     )
@@ -30,11 +38,19 @@ def test_the_sketch_loses_no_repeat_however_small(spark, table, window, counters
         words = brute_force.words(texts[row.doc_id])
         removed = {place for span in row.removed_spans for place in range(*span)}
         assert (row.n_words, row.n_removed) == (len(words), len(removed))
-        assert [w for place, w in enumerate(words) if place not in removed] == brute_force.words(row.text)
+        assert [
+            w for place, w in enumerate(words) if place not in removed
+        ] == brute_force.words(row.text)
 
 
 def test_what_is_not_cut_stays_as_it_was(table):
-    rows = [(1, " a b\nc "), (2, "x\n\na  b c\ty\n"), (None, "a b c"), (3, None), *[(4, "p q r")] * 2]
+    rows = [
+        (1, " a b\nc "),
+        (2, "x\n\na  b c\ty\n"),
+        (None, "a b c"),
+        (3, None),
+        *[(4, "p q r")] * 2,
+    ]
     docs = table(rows)
     cut = remove_repeats(docs, window=3)
     assert set(cut.columns) == {*docs.columns, "n_removed", "removed_spans"}
@@ -49,20 +65,38 @@ def test_what_is_not_cut_stays_as_it_was(table):
     assert remove_repeats(table([])).isEmpty()
 
 
+def test_other_columns_of_any_type_are_passed_through(spark):
+    values = ["NULL", "timestamp'2025-03-09 03:30'", "map('a', array(1.50))", "double('nan') > 0"]
+    docs = spark.sql(f"SELECT 1 AS id, 'a b' AS body, {', '.join(values)}")
+    cut = remove_repeats(docs, id_col="id", text_col="body")
+    assert cut.first()[: len(docs.columns)] == docs.first()
+
+
 def test_texts_are_shuffled_once(table):
     cut = remove_repeats(table([(1, "a b"), (2, "a b")]), window=1)
     cut.collect()
     plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-    assert plan.count("ReusedExchange") == 2
+    assert plan.count("ReusedExchange") == 2 and "hashpartitioning" not in plan
 
 
 def test_the_sketch_rules_out_nearly_all_windows_that_occur_once():
-    search = substring_dedup._Search(window=5, width=160_000, shards=1)
+    search = substring_dedup._Search(window=5, width=160_000, shards=1, blocks=2)
     blocks = [
-        pa.table({"block": [n], "id": [n], "text": [" ".join(prose(n, 10_000) + prose("both", 104))]})
+        pa.table(
+            {"block": [n], "id": [n], "text": [" ".join(prose(n, 10_000) + prose("both", 104))]}
+        )
         for n in range(2)
     ]
     estimates = search.merge(pa.concat_tables(map(search.sketch, blocks)))
     [hashes] = substring_dedup._Block(blocks[0], 5).window_hashes(1)
-    suspect = search._estimated_repeated(hashes, estimates[:1])
+    suspect = np.isin(np.arange(len(hashes)), search.estimated_repeated(hashes, estimates[:1]))
     assert suspect[-100:].all() and np.mean(suspect[:-100]) < 0.03
+
+
+def test_parcels_keep_any_numbers_and_go_to_few_boxes():
+    post = Post(boxes=1000, keys_per_box=10, fields=3, fan_out=10, sorted_fields=2)
+    records = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 5000))
+    records[0] %= 10_000
+    parcels = post.send(records, sender=123)
+    assert parcels["box"].to_pylist() == list(range(23, 1000, 100))
+    assert sorted(post.open(parcels).T.tolist()) == sorted(records.T.tolist())
