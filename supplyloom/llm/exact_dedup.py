@@ -26,7 +26,7 @@ from supplyloom.sources import files
 BUCKET_BYTES = 32 << 20
 
 _CONTENTS = "digest binary, content binary, keep_id long, size long"
-_FILTERS = "bucket long, filter binary"
+_FILTERS = "bucket int, filter binary"
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,7 +160,7 @@ def _digest(text_col: str) -> Column:
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(buckets)).alias("bucket")
+    return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -177,7 +177,7 @@ def _distinct_contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
         id_of(id_col).alias("id"),
     )
     entries = cluster.map_batches(rows, _fold_batch, _CONTENTS).select("*", _bucket(buckets))
-    return entries.groupBy("bucket").applyInArrow(_fill_bucket, _CONTENTS)
+    return cluster.dealt(entries, "bucket").applyInArrow(_fill_bucket, _CONTENTS)
 
 
 def _fold_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
