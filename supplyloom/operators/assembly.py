@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from supplyloom.functions.columns import quoted
 from supplyloom.operators.integrity import rows_sharing
 from supplyloom.operators.inventory import COUNTED_MONTH, with_counted_month
-from supplyloom.operators.joins import lookup, stack
+from supplyloom.operators.joins import lookup, mark_maybe_present, side_by_side, stack
 from supplyloom.operators.ordering import first_per_group
 from supplyloom.operators.purchase_updates import BLOCK, with_block
+from supplyloom.runtime import measured
 from supplyloom.sources.schemas import conform, schema_of
 
 # The columns by which jobs partition a bronze table, and how each is derived.
@@ -56,11 +57,20 @@ def flatten(lines: DataFrame, headers: DataFrame, table: str, header_table: str)
 
 
 def unmatched(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines without a header, and the distinct headers without lines."""
+    """The lines without a header, and the distinct headers without lines.
+
+    The odd ids are found from the ids alone, and only rows that pass a Bloom filter of them move.
+    """
     document = headers.columns[:1]
-    with_header, with_lines = (rows.select(*document).distinct() for rows in (headers, lines))
-    idle_headers = lookup(headers, with_lines, document, "left_anti").distinct()
-    return lookup(lines, with_header, document, "left_anti"), idle_headers
+    sides = lines.selectExpr(*document, "1 AS lines"), headers.selectExpr(*document, "1 AS headers")
+    counted = side_by_side(document, *sides)
+    odd = measured(counted.where("lines = 0 OR headers = 0").select(*document))
+
+    def with_odd_id(rows: DataFrame) -> DataFrame:
+        suspects = mark_maybe_present(rows, odd, document, "_odd").where("_odd").drop("_odd")
+        return suspects.join(odd, document, "left_semi")
+
+    return with_odd_id(lines), with_odd_id(headers).distinct()
 
 
 def shared_order_numbers(po_headers: DataFrame) -> DataFrame:

@@ -26,10 +26,9 @@ def as_bookable(needs: DataFrame) -> DataFrame:
 def highest_order_number(*tables: DataFrame) -> int:
     """The highest number that is the last dash-separated piece of a purchase order's id, or 0."""
     piece = F.substring_index("purchase_order_id", "-", -1)
-    ids = stack(
-        rows.select("purchase_order_id") for rows in tables
-    ).where(piece.rlike(r"\A[0-9]+\z"))
-    return int(ids.agg(or_zero(F.max(piece.try_cast("decimal(38,0)")))).first()[0])
+    number = F.when(piece.rlike(r"\A[0-9]+\z"), piece.try_cast("decimal(38,0)"))
+    ids = stack(rows.select("purchase_order_id") for rows in tables)
+    return int(ids.agg(or_zero(F.max(number))).first()[0])
 
 
 def booked_lines(
@@ -84,7 +83,6 @@ def summary(lines: DataFrame) -> DataFrame:
 
 def _in_layout(rows: DataFrame, table: str, *kept: str) -> DataFrame:
     """A table's declared columns, null where ``rows`` has none of that name."""
-    values = (
-        (F.col(c.name) if c.name in rows.columns else F.lit(None), c) for c in schema_of(table)
-    )
-    return rows.select(*(value.cast(c.dataType).alias(c.name) for value, c in values), *kept)
+    declared = schema_of(table)
+    filled = rows.withColumns(dict.fromkeys(set(declared.names) - set(rows.columns), F.lit(None)))
+    return filled.select(*(F.col(column.name).cast(column.dataType) for column in declared), *kept)

@@ -127,10 +127,9 @@ def numbered_needs(lines: DataFrame, bom: DataFrame) -> DataFrame:
     turn = F.expr(f"last - if(component_quantity_per < 0, {rank}, copies - 1 - {rank})")
     sharing = lookup(queued, reserved, [*ORDER_LINE, *BILL_KEY], "inner").withColumn("number", turn)
 
-    alone = queued.join(shared.select(*ORDER_LINE), ORDER_LINE, "left_anti")
-    alone = lookup(
-        alone, components, BILL_KEY, "inner"
-    ).withColumn("number", F.expr("start + place"))
+    single = queued.join(shared.select(*ORDER_LINE), ORDER_LINE, "left_anti")
+    in_place = F.col("start") + F.col("place")
+    alone = lookup(single, components, BILL_KEY, "inner").withColumn("number", in_place)
     return _to_buy(stack([alone, sharing]))
 
 
