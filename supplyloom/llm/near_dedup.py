@@ -68,7 +68,7 @@ class Forest:
     trees: int = 32
     root_depth: int = 5
     leaf_size: int = 128
-    tile_size: int = 1024
+    tile_size: int = 256
 
     @property
     def signature_length(self) -> int:
@@ -88,7 +88,7 @@ class Forest:
         return [row[run_starts(row)] for row in in_order]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For each set and hash function, a byte that stands for the shingle with the least hash."""
+        """For each set and hash function, a byte for the shingle with the least hash."""
         sizes = np.fromiter(map(len, sets), np.int64)
         values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
         multipliers = odd_constants(self.signature_length + 1, seed=1000).astype(np.uint32)
@@ -284,7 +284,8 @@ def _remaining_pairs(
         for rows in _whole_jobs(batches):
             yield _screened(rows, forest)
 
-    return tiles.repartition("job").sortWithinPartitions("job").mapInArrow(screen, _REQUESTS)
+    # Ranges give every task as many rows, although tiles hold from two to hundreds.
+    return tiles.repartitionByRange("job").sortWithinPartitions("job").mapInArrow(screen, _REQUESTS)
 
 
 def _whole_jobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,7 +313,8 @@ def _screened(tiles: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         rows, needed = np.arange(tile.start, tile.stop), set()
         hosts = rows[~visits[tile]]
         for visitor in rows[visits[tile]]:
-            smaller, larger = (bound(size[hosts], size[visitor]) for bound in (np.minimum, np.maximum))
+            smaller = np.minimum(size[hosts], size[visitor])
+            larger = np.maximum(size[hosts], size[visitor])
             ours_to_try = in_largest[hosts] | (label[hosts] < label[visitor])
             others = hosts[ours_to_try & (100 * smaller >= forest.percent * larger)]
             equal = signature[others] == signature[visitor]
