@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from supplyloom.functions.columns import quoted
@@ -86,7 +87,9 @@ def remove_repeats(
     suspects = hop(blocks.cogroup(estimates), lambda a, b: search.suspects(a, b), search.digests)
     repeats = hop(suspects, lambda sent: search.group(sent), search.answers)
     schema = StructType.fromDDL(_RESULTS).add(rows.schema["others"])
-    cut = blocks.cogroup(repeats).applyInArrow(lambda a, b: search.cut(a, b), schema)
+    # Timestamps among the other columns arrive in the session's zone but must leave in UTC.
+    typed = to_arrow_schema(schema)
+    cut = blocks.cogroup(repeats).applyInArrow(lambda a, b: search.cut(a, b).cast(typed), schema)
 
     added = ["n_words", "n_removed", "removed_spans"]
     columns = {name: F.col("others")[name] for name in docs.columns if name.lower() not in added}
