@@ -171,7 +171,3 @@ class Words(NamedTuple):
         rest &= LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(rest) + skipped.astype(np.uint64) * GOLDEN_RATIO))
         return mix(hashes + self.lengths.astype(np.uint64) * GOLDEN_RATIO)
-
-    def spelt(self) -> Ragged:
-        """The bytes of every word."""
-        return Ragged(self.data[ranges(self.starts, self.lengths)], offsets_of(self.lengths))

@@ -90,14 +90,6 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
-    holder = spare_name(rows, "fields")
-    held = rows.withColumn(holder, struct)
-    names = held.schema[holder].dataType.names
-    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

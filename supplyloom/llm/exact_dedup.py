@@ -98,7 +98,7 @@ class DigestIndex:
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> "DigestIndex":
         """The index with these documents as further members."""
-        arrivals = checkpoint(_distinct_contents(docs, id_col, text_col).select("digest", "content"))
+        arrivals = _contents(docs, id_col, text_col)
         new = checkpoint(arrivals.join(self._live(arrivals), "digest", "left_anti"))
         members = docs.select(id_of(id_col).alias("id"), _digest(text_col).alias("digest"))
         grown = replace(
@@ -125,16 +125,17 @@ class DigestIndex:
 
     def unseen(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The rows, with all their columns, whose text no member has."""
-        asked = checkpoint(_distinct_contents(docs, id_col, text_col).select("digest", "content"))
-        live = cluster.spare_name(docs, "live")
-        return docs.join(self._live(asked).toDF(live), _digest(text_col) == F.col(live), "left_anti")
+        name = cluster.spare_name(docs, "live")
+        live = self._live(_contents(docs, id_col, text_col)).toDF(name)
+        return docs.join(live, _digest(text_col) == F.col(name), "left_anti")
 
     def _live(self, asked: DataFrame) -> DataFrame:
         """The digests of those contents that pass the filters and equal a stored one."""
         hits = checkpoint(self._beside_filters(asked).applyInArrow(_hits, "digest binary"))
         hits = cluster.broadcast_if_few(hits, hits.count())
-        suspects, stored = (rows.join(hits, "digest", "left_semi") for rows in (asked, self.contents))
-        return checkpoint(suspects.join(stored, ["digest", "content"], "left_semi").select("digest"))
+        suspects = asked.join(hits, "digest", "left_semi")
+        stored = self.contents.join(hits, "digest", "left_semi")
+        return checkpoint(suspects.join(stored, ["digest", "content"], "left_semi").drop("content"))
 
     def _changed_filters(self, digests: DataFrame, change) -> DataFrame:
         return checkpoint(self._beside_filters(digests).applyInArrow(change, _FILTERS))
@@ -167,6 +168,10 @@ def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return checkpoint(_distinct_contents(docs, id_col, text_col).drop("content"))
 
 
+def _contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return checkpoint(_distinct_contents(docs, id_col, text_col).select("digest", "content"))
+
+
 def _distinct_contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every text once, with its largest id and its number of rows."""
     size = cluster.text_bytes(docs, text_col)
@@ -196,7 +201,7 @@ class _Group:
     def absorb(self, other: "_Group") -> None:
         if other.content != self.content:
             raise ValueError(f"texts {self.keep_id} and {other.keep_id} differ but share a digest")
-        self.keep_id = max((i for i in (self.keep_id, other.keep_id) if i is not None), default=None)
+        self.keep_id = max({self.keep_id, other.keep_id} - {None}, default=None)
         self.size += other.size
 
 

@@ -85,7 +85,7 @@ def stored_tokens(
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Cut out every run of 20 words or more that occurs earlier, and say how much each text lost."""
+    """Cut out every run of 20 words or more that occurs earlier, and say what each text lost."""
     cut = substring_dedup.remove_repeats(read_table(spark, input_dir, "documents"), window=20)
     # The pattern skips single spaces, which are most gaps and are right already.
     words = F.trim(F.regexp_replace(cluster.text_of("text"), r"\s{2,}|[\x09-\x0D]", " "))

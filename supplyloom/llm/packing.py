@@ -101,13 +101,15 @@ def pack_pieces(
                 break
             groups = math.ceil(groups / fan_in)
             residuals = levels[-1].where(F.col("residual").isNotNull())
-            items = residuals.selectExpr("item", "residual AS length", f"group div {fan_in} AS group")
+            items = residuals.selectExpr(
+                "item", "residual AS length", f"group div {fan_in} AS group"
+            )
         places = _final_places(levels).toDF(item, "sequence_id", "offset")
         return checkpoint(numbered.join(places, item).drop(item))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int) -> DataFrame:
-    """One row per sequence: its ``ids``, padded, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.flatten("pieces.ids")

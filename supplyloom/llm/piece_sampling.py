@@ -39,8 +39,8 @@ def sample_pieces(
     The draw depends only on ``seed``, the row's key and its text: not on partitioning or retries.
     Repeated rows get the same pieces, and null is a key like any other. A null or empty text has no
     pieces. Texts are not normalised, and what no piece covers is spelt in bytes, so the model must
-    have byte fallback. The scores of a unigram model are its log probabilities. Those of a BPE model
-    are ranks, which are turned into probabilities by Zipf's law.
+    have byte fallback. The scores of a unigram model are its log probabilities. Those of a BPE
+    model are ranks, which are turned into probabilities by Zipf's law.
     """
     model = _broadcast_model(docs, model_path)
 

@@ -68,7 +68,7 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
 
 
 def _lanes(packed: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
-    """Eight ids fill ``bits`` bytes. For each of the eight, the word that holds it and its shift."""
+    """Eight ids fill ``bits`` bytes. For each of them, the word that holds it and its shift."""
     for lane in range(8):
         byte, shift = divmod(lane * bits, 8)
         yield packed[:, byte : byte + 8].view("<u8")[:, 0], np.uint64(shift)

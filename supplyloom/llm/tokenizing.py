@@ -35,7 +35,7 @@ _NEVER_SPACE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
-    """A vocabulary file that is small enough to broadcast. A path without scheme is the driver's."""
+    """A vocabulary file, if small enough to broadcast. A path starting with '/' is a local one."""
     path = f"file:{path}" if path.startswith("/") else path
     system, location = files.locate(spark, path)
     if system.getFileStatus(location).getLen() > MOST_VOCABULARY_BYTES:
@@ -52,7 +52,8 @@ def ids_column(ids: Ragged, as_bytes: bool) -> pa.Array:
     """Rows of ids as arrays, or as the bytes of little-endian unsigned 32-bit integers."""
     if not as_bytes:
         return ids.to_lists()
-    return Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets).to_binary().cast("binary")
+    data = ids.values.astype("<u4").view(np.uint8)
+    return Ragged(data, 4 * ids.offsets).to_binary().cast("binary")
 
 
 class Vocabulary:
@@ -128,11 +129,12 @@ class _Encoder:
         return self.ids.take(rows)
 
     def _ask_in_bulk(self, words: pa.Array) -> Ragged:
-        """Pass plain words a hundred to a text, each followed by a sign that is a token by itself."""
+        """Pass plain words a hundred to a text, each followed by a sign that is one token."""
         spelt = Ragged.of_texts(words)
         ends = offsets_of(spelt.lengths + 1)
         marked = np.insert(spelt.values, spelt.offsets[1:], ord(_SEPARATOR))
-        ids = self._ask_library(Ragged(marked, np.append(ends[:-1:100], ends[-1])).to_binary()).values
+        texts = Ragged(marked, np.append(ends[:-1:100], ends[-1]))
+        ids = self._ask_library(texts.to_binary()).values
         separators = np.flatnonzero(ids == ids[-1:])
         if len(separators) != len(words) or len(self.tokenizer.encode(_SEPARATOR)) != 1:
             return self._ask_library(words)
@@ -149,7 +151,7 @@ class _Encoder:
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Where texts start and end, where the space before a word is, and where a word meets a sign."""
+    """Where texts start and end, where the space before a word is, and where words meet signs."""
     data = texts.values
     cut = np.zeros(len(data) + 1, bool)
     cut[: max(len(data) - 1, 0)] = WHITE_SPACE[data[:-1]] & _NEVER_SPACE[data[1:]]
@@ -182,7 +184,9 @@ def _keeps_words_apart(definition: dict) -> bool:
     normalising = steps("normalizer", "normalizers")
     return (
         bool(cutting and splits(cutting[0]))
-        and all(harmless(s) or (drops_space and s == _COLLAPSE_SPACE) for s in normalising + cutting)
+        and all(
+            harmless(s) or (drops_space and s == _COLLAPSE_SPACE) for s in normalising + cutting
+        )
         and all(token["special"] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )

@@ -122,8 +122,8 @@ def train_toxicity(
     """Learn from the documents whose id has a label of 0 or 1.
 
     Null labels and ids, and labels without a document, are ignored. An id labelled both ways counts
-    as toxic, and of several texts under one id the greatest is used. Without toxic examples, the
-    model flags nothing.
+    as toxic, and of several texts under one id the greatest is used. Without toxic examples the
+    model flags nothing, and with nothing else it flags everything.
     """
     marked = labels.select(id_of(id_col).alias("id"), id_of(label_col).alias("toxic")).dropna()
     chosen = marked.groupBy("id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -252,7 +252,9 @@ def _counterfactual_changes(
                 original = len(sentences)
                 pairs += [(row, original, original + 1 + step) for step in range(len(swapped))]
                 sentences += [sentence, *swapped]
-    found = [set(row.tolist()) for row in _present(pa.array(sentences, pa.string()), features).rows()]
+    found = [
+        set(row.tolist()) for row in _present(pa.array(sentences, pa.string()), features).rows()
+    ]
     changes = [set() for _ in range(len(texts))]
     for row, before, after in pairs:
         gained, lost = found[after] - found[before], found[before] - found[after]

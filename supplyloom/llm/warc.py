@@ -59,11 +59,11 @@ def write_archive(
 ) -> DataFrame:
     """Write a record for every row into a new folder, and return the folder's index.
 
-    Of equal payloads with at least ``revisit_from_bytes``, the one with the smallest id is stored as
-    a response and the others as revisits of it. Null ids come last, ties go to the smaller URL, and
-    repeats of a row are revisits of its first. Null html is an empty payload. A missing URL becomes
-    ``about:blank``, and characters that a URI cannot hold are percent-encoded. The id is kept in the
-    extension field ``Page-ID``; other columns are not stored.
+    Of equal payloads with at least ``revisit_from_bytes``, the one with the smallest id is stored
+    as a response and the others as revisits of it. Null ids come last, ties go to the smaller URL,
+    and repeats of a row are revisits of its first. Null html is an empty payload. A missing URL
+    becomes ``about:blank``, and characters that a URI cannot hold are percent-encoded. The id is
+    kept in the extension field ``Page-ID``; other columns are not stored.
     """
     spark = pages.sparkSession
     folder = files.absolute(spark, folder)
@@ -86,9 +86,13 @@ def write_archive(
             frames.finish()
 
     number = id_of(id_col)
-    page = F.struct(number.isNull().alias("last"), number.alias("id"), text_of(url_col).alias("url"))
+    page = F.struct(
+        number.isNull().alias("last"), number.alias("id"), text_of(url_col).alias("url")
+    )
     payload = text_of(html_col).cast("binary")
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    rows = pages.select(
+        page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("key")
+    )
     files.make_new_folder(spark, folder)
     with cluster.Scratch(spark) as scratch:
         groups = rows.groupBy("key").agg(F.min("page").alias("first"), F.count("*").alias("size"))
@@ -119,7 +123,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     yield from parse_records(frame)
 
     bundles = checkpoint(_index(spark, folder).select("bundle").distinct())
-    spread = bundles.repartition(max(bundles.count(), 1), "bundle")
+    spread = bundles.repartition(max(bundles.count(), 1))
     return cluster.map_batches(spread, lambda b: _batched(records(b)), from_arrow_schema(_RECORDS))
 
 
@@ -141,7 +145,9 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
     places = _index(spark, folder).join(wanted.select("record_id").distinct(), "record_id")
     in_order = places.repartition("bundle").sortWithinPartitions("bundle", "frame")
-    return cluster.map_batches(in_order, lambda b: _batched(records(b)), from_arrow_schema(_RECORDS))
+    return cluster.map_batches(
+        in_order, lambda b: _batched(records(b)), from_arrow_schema(_RECORDS)
+    )
 
 
 def list_captures(records: DataFrame) -> DataFrame:
@@ -231,7 +237,9 @@ def _record(
         fields["WARC-Refers-To"] = _record_id(key, revisited, 0)
         fields["WARC-Refers-To-Target-URI"] = _uri(revisited)
         fields["WARC-Refers-To-Date"] = date
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [
+        "WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)
+    ]
     record = _END_OF_HEADERS.join(["\r\n".join(lines).encode(), block, b""])
     return fields["WARC-Record-ID"], record
 

@@ -22,7 +22,9 @@ def test_likeness_falls_with_the_edits(table):
     versions = [edited(words, 0, changes) for changes in (0, 2, 20, 150, 400)] + [["short"], []]
     docs = table(enumerate(map(" ".join, versions)))
     original = fingerprint(F.lit(" ".join(words)))
-    rows = docs.select(likeness(original, fingerprint("text")), difference(fingerprint("text"), original))
+    rows = docs.select(
+        likeness(original, fingerprint("text")), difference(fingerprint("text"), original)
+    )
     near, far = zip(*rows.collect())
     assert near[0] == 1 and near[1] > 0.9 and near[-1] >= 0
     assert list(near) == sorted(set(near), reverse=True) == [1 - value for value in far]
@@ -30,4 +32,6 @@ def test_likeness_falls_with_the_edits(table):
 
 def test_what_is_no_fingerprint_has_no_difference(table):
     others = table(enumerate([None, "", "abcd", "not hex"]))
-    assert {row[0] for row in others.select(difference("text", fingerprint("text"))).collect()} == {None}
+    assert {
+        row[0] for row in others.select(difference("text", fingerprint("text"))).collect()
+    } == {None}

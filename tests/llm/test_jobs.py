@@ -20,7 +20,10 @@ from tests.sample_rows import picked
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.exact_copies, statements.EXACT_COPIES), (jobs.repeated_passages, statements.REPEATED_PASSAGES)],
+    [
+        (jobs.exact_copies, statements.EXACT_COPIES),
+        (jobs.repeated_passages, statements.REPEATED_PASSAGES),
+    ],
     ids=["exact_copies", "repeated_passages"],
 )
 def test_job_matches_its_statement(spark, small_dir, job, sql):
@@ -39,7 +42,9 @@ def test_near_copies_are_those_of_all_pairs(spark, small_dir, small_texts):
 def test_stored_and_packed_ids_are_the_librarys(spark, small_dir, small_texts, tokenizer_dir):
     ids = brute_force.token_ids(tokenizer_dir / "word_bpe_49k.json", small_texts.values())
     expected = {n: (len(row) + 1, brute_force.crc32([*row, 1])) for n, row in zip(small_texts, ids)}
-    assert {row[0]: row[2:] for row in jobs.stored_tokens(spark, str(small_dir)).collect()} == expected
+    assert {
+        row[0]: row[2:] for row in jobs.stored_tokens(spark, str(small_dir)).collect()
+    } == expected
 
     ids = brute_force.token_ids(tokenizer_dir / "byte_bpe_50k.json", small_texts.values())
     ended = {doc_id: [*row, 2] for doc_id, row in zip(small_texts, ids)}
@@ -51,7 +56,9 @@ def test_stored_and_packed_ids_are_the_librarys(spark, small_dir, small_texts, t
 
 
 def test_pages_and_pieces_come_back(spark, small_dir):
-    pages = dict(jobs.read_table(spark, str(small_dir), "pages").select("page_id", "html").collect())
+    pages = dict(
+        jobs.read_table(spark, str(small_dir), "pages").select("page_id", "html").collect()
+    )
 
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
@@ -61,12 +68,16 @@ def test_pages_and_pieces_come_back(spark, small_dir):
     assert dict(extracted.collect()) == {n: article(page) for n, page in pages.items()}
     archived = jobs.archived_pages(spark, str(small_dir)).select("page_id", "payload_bytes")
     assert dict(archived.collect()) == {n: len(page.encode()) for n, page in pages.items()}
-    assert picked(jobs.sampled_pieces(spark, str(small_dir)).select("lossless").distinct()) == [(True,)]
+    assert picked(
+        jobs.sampled_pieces(spark, str(small_dir)).select("lossless").distinct()
+    ) == [(True,)]
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    scored = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    scored = jobs.toxicity_scores(spark, folder).join(
+        jobs.read_table(spark, folder, "labels"), "doc_id"
+    )
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     toxic, flagged = np.array([(row.toxic, row.predicted) for row in rows if row.held_out], bool).T
@@ -81,7 +92,9 @@ def write_corpus(table, folder, texts, labels):
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, table, tmp_path):
-    clean = {number: " ".join(prose(number, 200)) for number in range(60)} | {60: LONG, None: "no id"}
+    clean = {
+        number: " ".join(prose(number, 200)) for number in range(60)
+    } | {60: LONG, None: "no id"}
     # The insult is made up for the test.
     toxic = {number: f"{prose(number, 1)[0]} grobnak" for number in range(100, 115)}
     passage, own = " ".join(prose(3, 50)), " ".join(prose("own", 50))
@@ -90,8 +103,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, table, tmp_path):
         201: " ".join(edited(prose(2, 200), 0, 1)),
         202: f"own\nwords {passage} {own}",
         203: passage,
-        204: None,
-        205: "",
+        204: "",
+        205: None,
     }
     labels = [(number, int(number >= 100)) for number in [*range(50), *range(100, 112)]]
     rows = [*(clean | toxic | planted).items(), (0, clean[0])]
@@ -102,7 +115,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, table, tmp_path):
         assert {row.doc_id for row in docs.select("doc_id").collect()} == left
         assert docs.schema == schema
     texts = clean | planted | {202: f"own\nwords {own}"}
-    expected = sorted(((n, texts[n], len(texts[n]), "other") for n in left), key=str)
+    expected = sorted(((n, texts[n], texts[n] and len(texts[n]), "other") for n in left), key=str)
     assert picked(docs, "doc_id", "text", "n_chars", "n_words") == expected
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert {row.doc_id for row in placed} == left and brute_force.sequence_loads(placed, 1024)

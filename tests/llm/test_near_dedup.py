@@ -39,7 +39,16 @@ def test_no_link_is_lost_in_crowded_regions(spark, table, many_partitions, setti
 
 def test_null_and_repeated_ids_are_documents_like_any_other(table):
     a, b, c = (" ".join(prose(seed, 100)) for seed in "abc")
-    rows = [(1, a), (1, a), (None, f"{a} z"), (2, f"{a} y"), (2, b), (None, c), (3, None), (4, None)]
+    rows = [
+        (1, a),
+        (1, a),
+        (None, f"{a} z"),
+        (2, f"{a} y"),
+        (2, b),
+        (None, c),
+        (3, None),
+        (4, None),
+    ]
     docs = table(rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
@@ -64,4 +73,6 @@ def test_components_of_long_paths_and_large_stars(spark, many_partitions, settin
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 700)]
     with Scratch(spark) as scratch:
         found = components.roots(spark.createDataFrame(links, "a long, b long"), scratch).collect()
-    assert dict(found) == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(501, 600), 999], 500)
+    assert dict(found) == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(
+        [*range(501, 600), 999], 500
+    )

@@ -20,7 +20,9 @@ def test_sequences_hold_every_document_once(spark, table, tokenizer_dir):
     path, texts = tokenizer_dir / "byte_bpe_50k.json", [*AWKWARD, " a" * 63, " a" * 64, LONG]
     pieces = packing.cut_pieces(table(enumerate(texts)), Vocabulary(spark, str(path)), 64, end_id=2)
     placed = packing.pack_pieces(pieces, 64)
-    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(placed, -1, 64).collect()}
+    sequences = {
+        row.sequence_id: row.ids for row in packing.assemble_sequences(placed, -1, 64).collect()
+    }
     rebuilt = [[] for _ in texts]
     for row in placed.orderBy("doc_id", "piece").drop("ids").collect():
         assert row.start == len(rebuilt[row.doc_id]) and (row.piece == 0 or row.length == 64)

@@ -55,14 +55,23 @@ def test_ids_take_exactly_their_bits(bits):
 
 
 def test_files_hold_all_ids_in_order_and_give_random_access(spark, table, tokenizer_dir, tmp_path):
-    rows = [(None, "no id"), *enumerate([*AWKWARD, LONG], -3), *[(2**62, "twice")] * 2, (2**62, "z")]
+    rows = [
+        (None, "no id"),
+        *enumerate([*AWKWARD, LONG], -3),
+        *[(2**62, "twice")] * 2,
+        (2**62, "z"),
+    ]
     path, folder, end_id = tokenizer_dir / "word_bpe_49k.json", str(tmp_path / "a b%20"), 70_000
     with losing_shuffle_output(spark):
-        token_files.write_token_files(table(rows[::-1]), folder, Vocabulary(spark, str(path)), end_id)
+        token_files.write_token_files(
+            table(rows[::-1]), folder, Vocabulary(spark, str(path)), end_id
+        )
     Path(folder, "000000000-lost attempt.tokens").write_bytes(b"half")
     found = token_files.read_token_files(spark, folder).orderBy("start").collect()
     expected = [[*ids, end_id] for ids in brute_force.token_ids(path, [text for _, text in rows])]
-    assert [(row.doc_id, row.ids) for row in found] == [(n, ids) for (n, _), ids in zip(rows, expected)]
+    assert [(row.doc_id, row.ids) for row in found] == [
+        (n, ids) for (n, _), ids in zip(rows, expected)
+    ]
     assert [row.start for row in found] == [sum(map(len, expected[:n])) for n in range(len(rows))]
     stored = sum(file.stat().st_size for file in Path(folder).glob("*.tokens"))
     assert stored < sum(map(len, expected)) * 17 / 8 + 2000
@@ -74,7 +83,9 @@ def test_files_hold_all_ids_in_order_and_give_random_access(spark, table, tokeni
         assert span.ids == long.ids[span.position - long.position :][:100]
 
 
-def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(spark, table, tokenizer_dir, tmp_path):
+def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(
+    spark, table, tokenizer_dir, tmp_path
+):
     vocabulary = Vocabulary(spark, str(tokenizer_dir / "word_bpe_49k.json"))
     assert token_files.write_token_files(table([]), str(tmp_path), vocabulary).isEmpty()
     assert token_files.read_token_files(spark, str(tmp_path)).isEmpty()

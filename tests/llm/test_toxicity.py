@@ -26,7 +26,9 @@ def biased(table):
     ]
     labels = [(number, label) for number, (_, label) in enumerate(drawn)]
     untidy = [(None, 1), (0, None), (10**9, 1), (-1, 0), *labels[:5]]
-    return table([*enumerate(texts), (None, "x"), (-1, None), (0, texts[0])]), table(labels + untidy, LABELS)
+    return table(
+        [*enumerate(texts), (None, "x"), (-1, None), (0, texts[0])]
+    ), table(labels + untidy, LABELS)
 
 
 @pytest.fixture(scope="module")

@@ -57,17 +57,23 @@ def test_payloads_come_back_by_scan_by_identifier_and_through_any_decoder(spark,
     stored = {record["payload"] for record in records.values()} - {None}
     assert len(records) == len(ROWS) and stored == {(html or "").encode() for *_, html in ROWS}
     urls = {record["page_id"]: record["url"] for record in records.values()}
-    assert (urls[2], urls[3]) == ("http://example.com/b%20c%0D%0AWARC-Type:%20%C3%A9", "about:blank")
+    assert (urls[2], urls[3]) == (
+        "http://example.com/b%20c%0D%0AWARC-Type:%20%C3%A9", "about:blank"
+    )
 
     chosen = sorted(records)[::2]
-    wanted = spark.createDataFrame([(name,) for name in [*chosen, *chosen, None, "x"]], ["record_id"])
+    wanted = spark.createDataFrame(
+        [(name,) for name in [*chosen, *chosen, None, "x"]], ["record_id"]
+    )
     fetched = warc.fetch_records(wanted, archive).orderBy("record_id").collect()
     assert [row.asDict() for row in fetched] == [records[name] for name in chosen]
 
     streamed = {}
     for [bundle] in spark.read.parquet(f"{archive}/index").select("bundle").distinct().collect():
         with zstandard.open(Path(archive, bundle)) as stream:
-            streamed |= {record["record_id"]: record for record in warc.parse_records(stream.read())}
+            streamed |= {
+                record["record_id"]: record for record in warc.parse_records(stream.read())
+            }
     assert streamed == records
 
 
