@@ -1,45 +1,62 @@
 """From raw documents to packed training sequences, with the operators of ``supplyloom.llm``.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
-tables. All but the last return the columns they were given. A null text counts as empty and is
-passed on as it is, so exact deduplication keeps one of all null and empty texts, and one of any
-repeated rows. Null ids are carried along. An empty table gives an empty result.
+tables. All but the last return the columns they were given, whatever their names and nulls. Texts
+are processed whole, a null text counts as empty, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.functions.columns import quoted
 from supplyloom.llm import exact_dedup, jobs, near_dedup, substring_dedup, toxicity
 from supplyloom.runtime import measured
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from the folder's labels finds toxic."""
+    """Drop the documents that a classifier learnt from the folder's labels finds toxic.
+
+    Ids play no part in the decision. Empty texts stay, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    One of all null and empty texts stays, and one of any repeated row. A null id loses every tie.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    Texts without words all stay. Repeated rows stay or go together. A null id loses every tie.
+    """
     return near_dedup.drop_near_copies(docs, near_dedup.Forest(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 50 words or more that occur earlier; drop texts that had nothing else."""
-    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("original"))
+    """Cut out runs of 50 words or more that occur earlier; drop texts that had nothing else.
+
+    Other texts, also null and empty ones, stay as they are. Null ids come last, and only one of a
+    repeated row keeps its passages. ``n_chars`` is brought up to date where something was cut.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     cut = substring_dedup.remove_repeats(rows, window=50)
-    left = cut.where("n_removed = 0 OR n_removed < n_words")
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
-    updated = left.withColumn("original", F.col("original").withField("n_chars", length))
-    return updated.select("original.*", "text").to(docs.schema.toNullable())
+    left, others = cut.where("n_removed = 0 OR n_removed < n_words"), F.col("others")
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(others["n_chars"])
+        left = left.withColumn("others", others.withField("n_chars", length))
+    return left.select("others.*", "text").select(*map(quoted, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens."""
+    """Place every piece of every document in a sequence of 1,024 tokens.
+
+    An empty text is one piece of just the end token. Null ids and repeated rows are placed too.
+    """
     return jobs.pack_documents(docs)
 
 
