@@ -42,6 +42,8 @@ from supplyloom.runtime import checkpoint
 # Levels of a tree below the root of a region.
 LEVELS = 8
 FIRST_TRIES = 3
+# The centre of a large group is tried by many nodes, which are salted into this many jobs.
+JOBS_PER_HOST = 8
 # A pair is ruled out unseen if its signatures agree this many standard deviations too little.
 SCREENING_MARGIN = 5
 
@@ -245,10 +247,12 @@ def _first_tries(members: DataFrame, forest: Forest) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("depth"), "partner"))
     best = scored.where(F.col("depth") > forest.root_depth + 1).withColumn("place", place)
     pairs = best.where(F.col("place") <= FIRST_TRIES).selectExpr(
-        "least(node, partner) AS job", "greatest(node, partner) AS visitor"
+        "least(node, partner) AS host", "greatest(node, partner) AS visitor"
     )
-    sides = pairs.select("job", F.explode(F.array("job", "visitor")).alias("node")).distinct()
-    return sides.selectExpr("*", "node AS label", "if(node = job, null, array(job)) AS partners")
+    job = F.xxhash64("host", F.pmod(F.xxhash64("visitor"), F.lit(JOBS_PER_HOST))).alias("job")
+    sides = pairs.select(job, "host", F.explode(F.array("host", "visitor")).alias("node"))
+    partners = "if(node = host, null, array(host)) AS partners"
+    return sides.distinct().selectExpr("job", "node", "node AS label", partners)
 
 
 def _remaining_pairs(
@@ -363,5 +367,6 @@ def _confirmed(
             ours, others = np.array(list(links), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"ours": ours, "theirs": others})
 
-    hosts_first = work.repartition("job").sortWithinPartitions("job", F.isnotnull("partners"))
+    by_job = work.repartitionByRange("job")
+    hosts_first = by_job.sortWithinPartitions("job", F.isnotnull("partners"))
     return hosts_first.mapInArrow(confirm, "ours long, theirs long")
