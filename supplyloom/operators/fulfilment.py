@@ -85,9 +85,10 @@ def reconcile(
     one aggregation; every check starts from that. Violations carry their keys and compared values.
     """
     orders = measured(distinct_headers(headers, "order_timestamp"))
-    totals = measured(_line_and_shipment_totals(items, orders, shipments))
-    lines, is_ordered = totals.where("shipment_id IS NULL"), F.col("order_rows") > 0
-    pairs = totals.where("shipment_id IS NOT NULL")
+    totals = _line_and_shipment_totals(items, orders, shipments)
+    totals = measured(totals.withColumn("is_line", F.isnull("shipment_id")), "is_line")
+    lines, pairs = totals.where("is_line"), totals.where("NOT is_line")
+    is_ordered = F.col("order_rows") > 0
     quantities = [units(side).alias(side) for side in ("ordered", "shipped")]
     by_product = side_by_side(["order_id", "product_id"], lines.where("has_header"))
     timed = pairs.select("order_id", "shipment_id", "shipment_timestamp", "order_timestamp")

@@ -78,7 +78,7 @@ def checkpoint_and_count(
     return stored, observation.get["matching"]
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint's, its size is known when later joins are planned. Spark then broadcasts it
@@ -86,7 +86,7 @@ def measured(rows: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     system, location = files.locate(rows.sparkSession, folder)
     system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
