@@ -133,7 +133,8 @@ class PracticePage:
         paragraph = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
 
         def listed(outer: str, inner: str) -> str:
-            return outer.format(self._several(2, 4, lambda: self._kept(inner, 1, 20)))
+            longest = self._random.choice([1, 3, 20])
+            return outer.format(self._several(2, 4, lambda: self._kept(inner, 1, longest)))
 
         blocks = {
             lambda: self._kept(paragraph, 15, 200): 50,
