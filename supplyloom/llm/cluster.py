@@ -20,6 +20,10 @@ from supplyloom.sources import files
 # The most rows of ids or digests that are ever broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
 
+# A batch is held several times outside the JVM's heap, so Spark's default of 64 MB is costly.
+BATCH_BYTES = 7 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
 
@@ -33,7 +37,14 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks on long texts. A batch size that is set there stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
     if context.applicationId in _applications_with_library:
@@ -51,7 +62,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` with one Arrow array per argument."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def over_batch(*columns):
         return function(*columns)
@@ -69,7 +80,7 @@ def map_batches(
 
     With ``text_limit``, batches are first cut down to about that many bytes of the column ``text``.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def over_partition(batches):
         for batch in filter(len, batches):
@@ -122,7 +133,7 @@ class Scratch:
         self._tables = 0
 
     def __enter__(self) -> "Scratch":
-        ship_library(self.spark)
+        prepare_session(self.spark)
         return self
 
     def __exit__(self, *_) -> None:

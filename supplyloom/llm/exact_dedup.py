@@ -75,14 +75,14 @@ class DigestIndex:
     @classmethod
     def empty(cls, spark: SparkSession, buckets: int = 1024) -> "DigestIndex":
         """An index without texts. Allow a bucket for every few million texts it will hold."""
-        cluster.ship_library(spark)
+        cluster.prepare_session(spark)
         schemas = _FILTERS, "digest binary, content binary", "id long, digest binary"
         return cls(buckets, *(spark.createDataFrame([], schema).limit(0) for schema in schemas))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DigestIndex":
         """The index saved in a folder."""
-        cluster.ship_library(spark)
+        cluster.prepare_session(spark)
         paths = (f"{folder}/{table}" for table in ("filters", "contents", "members"))
         tables = (spark.read.parquet(files.literal_path(path)) for path in paths)
         return cls(int(files.read_bytes(spark, f"{folder}/buckets")), *tables)

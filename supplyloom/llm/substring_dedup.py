@@ -64,7 +64,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window needs a word")
     spark, size = docs.sparkSession, cluster.text_bytes(docs, text_col)
-    cluster.ship_library(spark)
+    cluster.prepare_session(spark)
     width = max(int(counters_per_byte * size), 1)
     shards = cluster.task_count(spark, SKETCH_ROWS * width, SHARD_COUNTERS)
     search = _Search(window, width, shards, cluster.task_count(spark, size, BLOCK_BYTES), fan_out)

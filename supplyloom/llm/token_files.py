@@ -123,7 +123,7 @@ def write_token_files(
     ``file``, ``n_docs``, ``n_tokens`` and ``start``, the number of ids in all files before it.
     """
     spark = docs.sparkSession
-    cluster.ship_library(spark)
+    cluster.prepare_session(spark)
     folder = files.absolute(spark, folder)
     bits = bits_needed(max(vocabulary.size, (end_id or 0) + 1))
     count = cluster.task_count(spark, cluster.text_bytes(docs, text_col), FILE_TEXT_BYTES)
