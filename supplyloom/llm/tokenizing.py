@@ -4,6 +4,7 @@ import json
 import os
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from supplyloom.sources import files
 
 MOST_VOCABULARY_BYTES = 128 << 20
 REMEMBERED_BYTES = 32 << 20
+REMEMBERED_IDLE_SECONDS = 15
 ENCODED_AT_ONCE_BYTES = 4 << 20
 
 # The split pattern of vocabularies that drop white space and mark word ends.
@@ -33,6 +35,8 @@ _PUNCTUATION = np.array([32 < byte < 127 and not bytes([byte]).isalnum() for byt
 # In UTF-8, all white space beyond ASCII starts with one of these four bytes.
 _NEVER_SPACE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
+_pending_timers: list[Timer] = []
+
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     """A vocabulary file, if small enough to broadcast. A path starting with '/' is a local one."""
@@ -70,6 +74,7 @@ class Vocabulary:
     def encode(self, texts: Ragged, end_id: int | None) -> Ragged:
         """Within a task, the ids of some texts in UTF-8, each followed by ``end_id`` if given."""
         ids = _encoder(self._definition.value).encode(texts)
+        _forget_when_idle()
         if end_id is None:
             return ids
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
@@ -89,6 +94,16 @@ def _encoder(definition: str) -> "_Encoder":
     return _Encoder(definition)
 
 
+def _forget_when_idle() -> None:
+    """Workers outlive a job, and the next one may need the encoder's memory."""
+    while _pending_timers:
+        _pending_timers.pop().cancel()
+    timer = Timer(REMEMBERED_IDLE_SECONDS, _encoder.cache_clear)
+    timer.daemon = True
+    timer.start()
+    _pending_timers.append(timer)
+
+
 class _Encoder:
     """Gives the library's ids, but asks it only once for each word while that is remembered."""
 
