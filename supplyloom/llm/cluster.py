@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyloom.functions.columns import quoted
 from supplyloom.llm.arrays import Ragged, portions
@@ -73,7 +74,7 @@ def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[.
 def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
     text_limit: int | None = None,
 ) -> DataFrame:
     """Replace every Arrow batch of ``rows`` by those that ``function`` yields for it.

@@ -11,12 +11,16 @@ for a corpus that documents join and leave.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from supplyloom.functions.columns import quoted
 from supplyloom.llm import cluster
 from supplyloom.llm.cluster import id_of, text_of
 from supplyloom.llm.cuckoo import CuckooFilter
@@ -25,7 +29,6 @@ from supplyloom.sources import files
 
 BUCKET_BYTES = 32 << 20
 
-_CONTENTS = "digest binary, content binary, keep_id long, size long"
 _FILTERS = "bucket int, filter binary"
 
 
@@ -47,15 +50,16 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns, and only one of any repeats."""
-    key, place = cluster.spare_name(docs, "key"), cluster.spare_name(docs, "place")
-    keyed = docs.withColumn(
-        key, F.struct(_digest(text_col).alias("digest"), id_of(id_col).alias("keep_id"))
-    )
-    keepers = _groups(docs, id_col, text_col).select(F.struct("digest", "keep_id").alias(key))
-    kept = keyed.join(keepers, key, "left_semi")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    """The rows that ``find_copies`` keeps, with all their columns, and only one of any repeats.
+
+    A row travels to its bucket with its text, so the table is shuffled once and never joined.
+    """
+    others = F.struct(*(quoted(name) for name in docs.columns if name != text_col))
+    had_text = F.isnotnull(quoted(text_col))
+    kept = _distinct_contents(docs, id_col, text_col, others=others, had_text=had_text)
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns[text_col] = F.when(F.col("had_text"), F.col("content").cast("string"))
+    return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
 @dataclass(frozen=True)
@@ -172,24 +176,35 @@ def _contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return checkpoint(_distinct_contents(docs, id_col, text_col).select("digest", "content"))
 
 
-def _distinct_contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every text once, with its largest id and its number of rows."""
+def _distinct_contents(docs: DataFrame, id_col: str, text_col: str, **carried: Column) -> DataFrame:
+    """Every text once, with its number of rows, its largest id, and what that row ``carried``."""
     size = cluster.text_bytes(docs, text_col)
     buckets = cluster.task_count(docs.sparkSession, size, BUCKET_BYTES)
     rows = docs.select(
         _digest(text_col).alias("digest"),
+        id_of(id_col).alias("keep_id"),
+        *(column.alias(name) for name, column in carried.items()),
         text_of(text_col).cast("binary").alias("content"),
-        id_of(id_col).alias("id"),
     )
-    entries = cluster.map_batches(rows, _fold_batch, _CONTENTS).select("*", _bucket(buckets))
-    return cluster.dealt(entries, "bucket").applyInArrow(_fill_bucket, _CONTENTS)
+    schema = rows.schema.toNullable().add("size", "long")
+    # Carried timestamps arrive in the session's zone but must leave in UTC.
+    typed = to_arrow_schema(schema)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (stored.select(typed.names).cast(typed) for stored in _fill_bucket(batches))
+
+    entries = cluster.map_batches(rows, _fold_batch, schema).select("*", _bucket(buckets))
+    return cluster.dealt(entries, "bucket").applyInArrow(fill, schema)
 
 
 def _fold_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Send a text once per batch, so that a large group of copies doesn't flood its bucket."""
-    texts = pa.Table.from_batches([batch]).group_by(["digest", "content"], use_threads=False)
-    folded = texts.aggregate([("id", "max"), ([], "count_all")])
-    yield from folded.rename_columns(["digest", "content", "keep_id", "size"]).to_batches()
+    by_id = pc.array_sort_indices(batch["keep_id"], order="descending").to_numpy()
+    ranked = pa.table(batch.select(["digest", "content"]).append_column("rank", np.argsort(by_id)))
+    texts = ranked.group_by(["digest", "content"], use_threads=False)
+    folded = texts.aggregate([("rank", "min"), ([], "count_all")]).drop_columns("content")
+    keepers = batch.take(by_id[folded["rank_min"].to_numpy()])
+    yield keepers.append_column("size", folded["count_all"].combine_chunks())
 
 
 @dataclass(slots=True)
@@ -208,6 +223,7 @@ class _Group:
 def _fill_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream a bucket's entries through its filter; only the distinct texts stay in memory."""
     live, stored = CuckooFilter(), {}
+    set_aside, places, numbers = [], {}, count()
     for batch in batches:
         digests = batch["digest"].to_pylist()
         keys = _keys(digests)
@@ -215,23 +231,24 @@ def _fill_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier_in_batch[np.unique(keys, return_index=True)[1]] = False
         hits = live.contains(keys) | earlier_in_batch
         groups = map(_Group, *(batch[name].to_pylist() for name in ("content", "keep_id", "size")))
-        new = []
+        new, leading = [], {}
         for row, (digest, group, hit) in enumerate(zip(digests, groups, hits)):
             if hit and digest in stored:
                 stored[digest].absorb(group)
             else:
                 stored[digest] = group
                 new.append(row)
+            if stored[digest].keep_id == group.keep_id:
+                leading[digest] = row
         if not live.insert(keys[new]):
             live = CuckooFilter.holding(_keys(stored))
-    yield pa.record_batch(
-        {
-            "digest": pa.array(list(stored), pa.binary()),
-            "content": pa.array([group.content for group in stored.values()], pa.binary()),
-            "keep_id": pa.array([group.keep_id for group in stored.values()], pa.int64()),
-            "size": pa.array([group.size for group in stored.values()], pa.int64()),
-        }
-    )
+        leaders = pa.array(leading.values(), pa.int64())
+        set_aside.append(batch.drop_columns(["content", "size"]).take(leaders))
+        places.update(zip(leading, numbers))
+    keepers = pa.concat_batches(set_aside).take([places[digest] for digest in stored])
+    contents = pa.array([group.content for group in stored.values()], pa.binary())
+    sizes = pa.array([group.size for group in stored.values()], pa.int64())
+    yield keepers.append_column("content", contents).append_column("size", sizes)
 
 
 def _keys(digests: Iterable[bytes]) -> np.ndarray:

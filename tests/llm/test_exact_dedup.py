@@ -9,6 +9,7 @@ import pytest
 from supplyloom.llm import exact_dedup
 from supplyloom.llm.cuckoo import CuckooFilter
 from supplyloom.llm.exact_dedup import DigestIndex
+from tests.executed_plans import recorded_plans
 from tests.llm.texts import LONG
 from tests.sample_rows import picked
 
@@ -41,6 +42,30 @@ def test_dropping_leaves_one_row_per_text_with_all_its_columns(table):
     assert exact_dedup.find_copies(table([])).isEmpty()
 
 
+def test_the_row_that_stays_keeps_its_own_values(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    docs = spark.range(200, numPartitions=3).selectExpr(
+        "nullif(string(id % 5), '0') AS body",
+        "id * 37 % 200 AS number",
+        "timestamp'2025-03-09 03:30' + make_dt_interval(id) AS seen",
+        "map('a', array(id * 1.50)) AS tags",
+        "NULL AS nothing",
+    )
+    last = {row.body: row for row in docs.orderBy("number").collect()}
+    kept = exact_dedup.drop_copies(docs, id_col="number", text_col="body")
+    assert kept.dtypes == docs.dtypes
+    assert sorted(kept.collect(), key=str) == sorted(last.values(), key=str)
+    assert exact_dedup.drop_copies(docs.limit(0), "number", "body").isEmpty()
+
+
+def test_dropping_a_row_that_was_resent_needs_no_join_or_window(spark, many_partitions):
+    resent = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    with recorded_plans(spark) as plans:
+        kept = exact_dedup.drop_copies(resent.selectExpr("*", "string(doc_id) AS text")).collect()
+    assert len(kept) == len(set(kept)) == 20_001
+    assert plans and not any("Join" in plan or "Window" in plan for plan in plans)
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, many_partitions, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     docs = spark.range(30_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
