@@ -9,12 +9,14 @@ form a region. Links are then looked for in two steps, and always confirmed on t
    prefixes over all trees are tried. That joins the bulk of a group with linear work.
 2. Nothing is lost by that limit: in every region that still holds several components, each node
    outside the largest one is compared with the other components' nodes, in tiles of bounded size.
+   A passage that many documents share would fill regions with unlinked nodes and make that
+   quadratic, so such crowds first lose the nodes that provably share too few shingles for a link.
 
 The components are therefore those that comparing all pairs of every region would give.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,8 +63,8 @@ class Forest:
     Two documents are linked if their sets of ``shingle_words`` consecutive words have a Jaccard
     similarity of at least ``percent``. A pair with similarity s shares no region with probability
     ``(1 - s ** root_depth) ** trees``: by default 3 in a million at 0.8, and far less above it. For
-    a lower threshold, lower ``root_depth`` or add trees. ``leaf_size`` and ``tile_size`` only shape
-    the work.
+    a lower threshold, lower ``root_depth`` or add trees. The other settings only shape the work:
+    a region is a crowd if its nodes outside the largest component fill over ``crowd_tiles`` tiles.
     """
 
     shingle_words: int = 5
@@ -71,6 +73,7 @@ class Forest:
     root_depth: int = 5
     leaf_size: int = 128
     tile_size: int = 256
+    crowd_tiles: int = 16
 
     @property
     def signature_length(self) -> int:
@@ -151,14 +154,20 @@ def _find(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> DataFr
             .withColumn("node", F.monotonically_increasing_id())
         )
 
+        def with_texts(rows: DataFrame) -> DataFrame:
+            rows = scratch.table(rows)
+            wanted = scratch.table(nodes.select("node", "source").join(rows, "node", "left_semi"))
+            found = texts.join(cluster.broadcast_if_few(wanted, wanted.count()), "source")
+            return found.drop("source").dropDuplicates(["node"]).join(rows, "node")
+
         def merged(requests: DataFrame) -> DataFrame:
-            links = _confirmed(scratch.table(requests), nodes, texts, forest, scratch)
-            return components.roots(links, scratch)
+            return components.roots(_confirmed(with_texts(requests), forest), scratch)
 
         members = scratch.table(_region_members(nodes, forest))
         alone = nodes.drop("source").withColumn("label", F.col("node"))
         labelled = scratch.table(components.relabel(alone, merged(_first_tries(members, forest))))
-        rest = merged(_remaining_pairs(members, labelled, forest, scratch))
+        mixed = _mixed_regions(members, labelled, with_texts, forest, scratch)
+        rest = merged(_remaining_pairs(mixed, labelled, forest))
         final = scratch.table(components.relabel(labelled.drop("signature"), rest))
 
         names = final.groupBy("label").agg(F.min("least_id").alias("name"))
@@ -255,24 +264,71 @@ def _first_tries(members: DataFrame, forest: Forest) -> DataFrame:
     return sides.distinct().selectExpr("job", "node", "node AS label", partners)
 
 
-def _remaining_pairs(
-    members: DataFrame, labelled: DataFrame, forest: Forest, scratch: Scratch
+def _mixed_regions(
+    members: DataFrame,
+    labelled: DataFrame,
+    with_texts: Callable[[DataFrame], DataFrame],
+    forest: Forest,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Requests for the plausible pairs that share a region but not yet a component.
+    """The members of regions in which several components may yet be linked, with their grids.
 
-    A region's nodes are cut into columns, and those outside its largest component also into rows.
-    A tile is one row against one column. Long documents weigh more, so that tiles fit into memory.
+    Long documents weigh more, so that tiles fit into memory.
     """
     weight = (1 + F.col("n_shingles") / 2000) / forest.tile_size
     weighed = labelled.select("node", "label", weight.alias("weight"))
     members = scratch.table(members.drop("tries").join(weighed, "node"))
+    grids = scratch.table(_grids(members))
+    crowds = grids.where(F.col("rows") > forest.crowd_tiles).select("region")
+    if not crowds.isEmpty():
+        inside, outside = (members.join(crowds, "region", how) for how in ("semi", "anti"))
+        crowd = with_texts(inside.select("node", "label").distinct())
+        staying = inside.join(_linkable(crowd, forest, scratch), "node", "semi")
+        members = scratch.table(outside.unionByName(staying))
+        grids = scratch.table(_grids(members))
+    return members.join(grids, "region")
+
+
+def _grids(members: DataFrame) -> DataFrame:
+    """Per region with several components: the largest, and the rows and columns of its tiles."""
     parts = members.groupBy("region", "label").agg(F.sum("weight").alias("weight"))
     grids = parts.groupBy("region").agg(
         F.max_by("label", "weight").alias("largest"),
         F.ceil(F.sum("weight") - F.max("weight")).alias("rows"),
         F.ceil(F.sum("weight")).alias("columns"),
     )
-    mixed = members.join(scratch.table(grids.where("rows > 0")), "region")
+    return grids.where("rows > 0")
+
+
+def _linkable(crowd: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Of rows of ``node``, ``label`` and ``text``, the nodes that may link with another label's.
+
+    The two ends of a link have at least ``percent`` of their shingles in common, so each has that
+    many which are not its own component's alone. Counting those takes linear work.
+    """
+
+    def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = forest.shingle_sets(Ragged.of_texts(batch["text"]))
+        listed = Ragged(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+        yield batch.select(["node", "label"]).append_column("shingles", listed.to_lists())
+
+    schema = "node long, label long, shingles array<long>"
+    sets = scratch.table(cluster.map_batches(crowd, shingle, schema, SLICE_BYTES))
+    held = sets.selectExpr("node", "label", "size(shingles) AS n", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("size"), (F.min("label") < F.max("label")).alias("shared")
+    )
+    shared = scratch.table(holders.where("shared").drop("shared"))
+    counted = cluster.join_groups(held, shared, "shingle", "node").groupBy("node", "n").count()
+    return counted.where(f"100 * count >= {forest.percent} * bigint(n)").select("node")
+
+
+def _remaining_pairs(mixed: DataFrame, labelled: DataFrame, forest: Forest) -> DataFrame:
+    """Requests for the plausible pairs that share a region but not yet a component.
+
+    A region's nodes are cut into columns, and those outside its largest component also into rows.
+    A tile is one row against one column.
+    """
     placements = """concat(
         transform(sequence(0, rows - 1), i -> struct(
             xxhash64(region, i, pmod(xxhash64(node), columns)) AS job, false AS visits)),
@@ -337,17 +393,12 @@ def _screened(tiles: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     return requests.append_column("partners", pa.array(partners, pa.list_(pa.int64())))
 
 
-def _confirmed(
-    requests: DataFrame, nodes: DataFrame, texts: DataFrame, forest: Forest, scratch: Scratch
-) -> DataFrame:
-    """The pairs of labels that the requested comparisons link.
+def _confirmed(requests: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs of labels that the requested comparisons link, given each node's ``text``.
 
     Within a job, the rows without partners are held in memory and the others stream past them, so a
     text travels once per job and not once per pair.
     """
-    wanted = scratch.table(nodes.select("node", "source").join(requests, "node", "left_semi"))
-    found = texts.join(cluster.broadcast_if_few(wanted, wanted.count()), "source")
-    work = found.drop("source").dropDuplicates(["node"]).join(requests, "node")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, hosts = None, {}
@@ -367,6 +418,6 @@ def _confirmed(
             ours, others = np.array(list(links), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"ours": ours, "theirs": others})
 
-    by_job = work.repartitionByRange("job")
+    by_job = requests.repartitionByRange("job")
     hosts_first = by_job.sortWithinPartitions("job", F.isnotnull("partners"))
     return hosts_first.mapInArrow(confirm, "ours long, theirs long")

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from supplyloom.llm import components
+from supplyloom.llm import components, near_dedup
 from supplyloom.llm.arrays import Ragged
 from supplyloom.llm.cluster import Scratch
 from supplyloom.llm.near_dedup import Forest, drop_near_copies, find_near_copies
@@ -28,15 +29,28 @@ def crowded_corpus():
     return dict(enumerate(texts, -5))
 
 
-def test_no_link_is_lost_in_crowded_regions(spark, table, many_partitions, settings):
+@pytest.mark.parametrize("crowd_tiles", [1, 1000])
+def test_no_link_is_lost_in_crowded_regions(spark, table, many_partitions, settings, crowd_tiles):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
-    texts, forest = crowded_corpus(), Forest(shingle_words=2, leaf_size=4, tile_size=32)
+    texts = crowded_corpus()
+    forest = Forest(shingle_words=2, leaf_size=4, tile_size=32, crowd_tiles=crowd_tiles)
     with losing_shuffle_output(spark, every_seconds=2):
         found = find_near_copies(table(texts.items()), forest).collect()
     assert {row.doc_id: row[1:3] for row in found} == brute_force.near_copies(texts, 2)
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_a_crowd_keeps_just_the_nodes_that_share_enough_with_other_components(spark):
+    passage = prose("passage", 80)
+    own = {1: [], 2: prose(2, 20), 3: prose(3, 21), 4: prose(4, 30), 5: prose(4, 31)}
+    own |= {6: prose(6, 30), 7: prose(6, 31)}
+    rows = [(n, 4 if n == 5 else n, " ".join(passage + words)) for n, words in own.items()]
+    crowd = spark.createDataFrame(rows, "node long, label long, text string")
+    with Scratch(spark) as scratch:
+        staying = near_dedup._linkable(crowd, Forest(shingle_words=1), scratch)
+        assert picked(staying, "node") == [(1,), (2,), (6,), (7,)]
+
+
 def test_null_and_repeated_ids_are_documents_like_any_other(table):
     a, b, c = (" ".join(prose(seed, 100)) for seed in "abc")
     rows = [
