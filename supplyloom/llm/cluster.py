@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from supplyloom.functions.columns import quoted
 from supplyloom.llm.arrays import Ragged, portions
+from supplyloom.operators.joins import mark_maybe_present
 from supplyloom.runtime import new_folder
 from supplyloom.sources import files
 
@@ -149,9 +150,20 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(files.literal_path(path))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a table of ``count`` keys for broadcasting if they are few; else it is shuffled."""
-    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+def join_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, "semi" or "anti" join of bulky rows with a stored table of keys.
+
+    Few keys are broadcast. Of more, only a Bloom filter of fixed size is, and just the rows that
+    pass it are shuffled. As the keys outgrow that filter, this turns into a plain shuffled join.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, how)
+    wrapped = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    marked = mark_maybe_present(wrapped, keys.select(F.col(key).alias("key")), ["key"], "maybe")
+    joined = marked.where("maybe").select("row.*").join(keys, key, how)
+    if how == "anti":
+        return joined.unionByName(marked.where("NOT maybe").select("row.*"))
+    return joined
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:

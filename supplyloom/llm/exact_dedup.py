@@ -136,9 +136,8 @@ class DigestIndex:
     def _live(self, asked: DataFrame) -> DataFrame:
         """The digests of those contents that pass the filters and equal a stored one."""
         hits = checkpoint(self._beside_filters(asked).applyInArrow(_hits, "digest binary"))
-        hits = cluster.broadcast_if_few(hits, hits.count())
-        suspects = asked.join(hits, "digest", "left_semi")
-        stored = self.contents.join(hits, "digest", "left_semi")
+        suspects = cluster.join_keys(asked, hits, "digest", "semi")
+        stored = cluster.join_keys(self.contents, hits, "digest", "semi")
         return checkpoint(suspects.join(stored, ["digest", "content"], "left_semi").drop("content"))
 
     def _changed_filters(self, digests: DataFrame, change) -> DataFrame:

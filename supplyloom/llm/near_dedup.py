@@ -131,8 +131,8 @@ def drop_near_copies(
     """The rows that ``find_near_copies`` keeps, with all their columns; repeats of those stay."""
     dropped = _find(docs, forest, id_col, text_col).where(~F.col("kept")).select("source")
     name = cluster.spare_name(docs, "dropped")
-    dropped = cluster.broadcast_if_few(dropped.toDF(name), dropped.count())
-    return docs.join(dropped, _source(id_col, text_col) == F.col(name), "left_anti")
+    keyed = docs.withColumn(name, _source(id_col, text_col))
+    return cluster.join_keys(keyed, dropped.toDF(name), name, "anti").drop(name)
 
 
 def _source(id_col: str, text_col: str) -> Column:
@@ -157,7 +157,7 @@ def _find(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> DataFr
         def with_texts(rows: DataFrame) -> DataFrame:
             rows = scratch.table(rows)
             wanted = scratch.table(nodes.select("node", "source").join(rows, "node", "left_semi"))
-            found = texts.join(cluster.broadcast_if_few(wanted, wanted.count()), "source")
+            found = cluster.join_keys(texts, wanted, "source")
             return found.drop("source").dropDuplicates(["node"]).join(rows, "node")
 
         def merged(requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplyloom.llm import components, near_dedup
+from supplyloom.llm import cluster, components, near_dedup
 from supplyloom.llm.arrays import Ragged
 from supplyloom.llm.cluster import Scratch
 from supplyloom.llm.near_dedup import Forest, drop_near_copies, find_near_copies
@@ -51,7 +51,9 @@ def test_a_crowd_keeps_just_the_nodes_that_share_enough_with_other_components(sp
         assert picked(staying, "node") == [(1,), (2,), (6,), (7,)]
 
 
-def test_null_and_repeated_ids_are_documents_like_any_other(table):
+@pytest.mark.parametrize("most_keys", [cluster.BROADCAST_KEYS, 0])
+def test_null_and_repeated_ids_are_documents_like_any_other(table, monkeypatch, most_keys):
+    monkeypatch.setattr(cluster, "BROADCAST_KEYS", most_keys)
     a, b, c = (" ".join(prose(seed, 100)) for seed in "abc")
     rows = [
         (1, a),
