@@ -239,9 +239,8 @@ class Pages:
         stops = self.below(np.array([text.count(".") + text.count(",") for text in self.texts]))
         plain = self.below(np.maximum(self.chars - self.link_chars, 0))
         in_prose = self.below(self.chars * marked(_BIT["<paragraph>"], self.marks_above))
-        content_depth, clutter_depth = self.depth[
-            self.nearest(marked(_CONTENT))
-        ], self.clutter_depth()
+        content_depth = self.depth[self.nearest(marked(_CONTENT))]
+        clutter_depth = self.clutter_depth()
         in_content = self.below(self.chars * (content_depth > clutter_depth))
         titles, chars_before = self.below(marked(_BIT["<title>"])), offsets_of(self.chars)
         titles_before = offsets_of(marked(_BIT["<title>"]))
@@ -287,9 +286,8 @@ class Pages:
         A page without label attributes labels itself if it has an ``article`` or ``main`` element:
         main text is what lies in there and in nothing that is marked as clutter.
         """
-        annotated = self.below(
-            np.array([label is not None for label in self.labels])
-        )[self.root] > 0
+        has_label = np.array([label is not None for label in self.labels])
+        annotated = self.below(has_label)[self.root] > 0
         by_markup = (self.marks_above & _BIT["<content>"] != 0) & (self.clutter_depth() == 0)
         is_main = np.where(annotated, [bool(label) for label in self.labels], by_markup)
         holds_main = self.below(is_main * self.chars) > 0

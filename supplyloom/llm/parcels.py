@@ -74,10 +74,8 @@ class Post:
         small[: self.sorted_fields, 1:] = np.diff(small[: self.sorted_fields])
         used = np.bitwise_or.reduce(small, axis=1).view(np.uint8).reshape(-1, 8) != 0
         planes = small.view(np.uint8).reshape(self.fields, -1, 8).swapaxes(1, 2)[used]
-        head = np.append(
-            least, small.shape[1]
-        ).astype("<i8").tobytes() + np.packbits(used).tobytes()
-        return head + zstandard.compress(planes.tobytes(), 1)
+        head = np.append(least, small.shape[1]).astype("<i8").tobytes()
+        return head + np.packbits(used).tobytes() + zstandard.compress(planes.tobytes(), 1)
 
     def _unpacked(self, body: bytes) -> np.ndarray:
         head = np.frombuffer(body, "<i8", self.fields + 1)

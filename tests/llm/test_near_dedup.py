@@ -89,6 +89,5 @@ def test_components_of_long_paths_and_large_stars(spark, many_partitions, settin
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 700)]
     with Scratch(spark) as scratch:
         found = components.roots(spark.createDataFrame(links, "a long, b long"), scratch).collect()
-    assert dict(found) == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(
-        [*range(501, 600), 999], 500
-    )
+    star = dict.fromkeys([*range(501, 600), 999], 500)
+    assert dict(found) == dict.fromkeys(range(1, 100), 0) | star

@@ -16,12 +16,8 @@ from tests.test_lost_executors import losing_shuffle_output
 
 
 @pytest.mark.parametrize(
-    ("window", "counters_per_byte", "fan_out"), [
-        (1, 1.25, 8),
-        (6, 1.25, 2),
-        (6, 0, 8),
-        (20, 0.05, 3),
-    ]
+    ("window", "counters_per_byte", "fan_out"),
+    [(1, 1.25, 8), (6, 1.25, 2), (6, 0, 8), (20, 0.05, 3)],
 )
 def test_the_sketch_loses_no_repeat_however_small(spark, table, window, counters_per_byte, fan_out):
     chance = random.Random(window)
@@ -38,9 +34,8 @@ def test_the_sketch_loses_no_repeat_however_small(spark, table, window, counters
         words = brute_force.words(texts[row.doc_id])
         removed = {place for span in row.removed_spans for place in range(*span)}
         assert (row.n_words, row.n_removed) == (len(words), len(removed))
-        assert [
-            w for place, w in enumerate(words) if place not in removed
-        ] == brute_force.words(row.text)
+        left = [word for place, word in enumerate(words) if place not in removed]
+        assert left == brute_force.words(row.text)
 
 
 def test_what_is_not_cut_stays_as_it_was(table):
