@@ -2,6 +2,7 @@
 
 import io
 import math
+import string
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -39,6 +40,17 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
 
 
+def source_of(id_col: str, text_col: str) -> Column:
+    """What leads back to a row's text, even if its id is null or not unique."""
+    return F.struct(id_of(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with only A to Z lower-cased. Pure ASCII can take the far quicker ``lower``."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Get a session ready for Python tasks on long texts. A batch size that is set there stays."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

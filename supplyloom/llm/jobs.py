@@ -14,9 +14,12 @@ from supplyloom.llm import (
     cluster,
     exact_dedup,
     html_extraction,
+    infilling,
+    line_dedup,
     near_dedup,
     packing,
     piece_sampling,
+    spelling,
     substring_dedup,
     token_files,
     toxicity,
@@ -27,6 +30,7 @@ from supplyloom.runtime import new_folder
 from supplyloom.sources import files
 
 SEQUENCE_TOKENS = 1024
+SHORTEST_WORD = 5
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -113,6 +117,39 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     return warc.list_captures(warc.read_archive(spark, folder))
 
 
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lead every word to the spelling, one edit away, that is at least twice as frequent."""
+    docs = read_table(spark, input_dir, "documents")
+    return variants_among(spelling.letter_runs(docs, SHORTEST_WORD))
+
+
+def common_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Drop the lines of 20 characters that three documents have, and say what each text lost."""
+    docs = read_table(spark, input_dir, "documents")
+    cut = line_dedup.remove_common_lines(docs, min_documents=3, min_chars=20)
+    digest = F.sha2(cluster.text_of("text"), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def infilled_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Move a random run of every document's lines to its end, and restore the text from that."""
+    by_line = infilling.Infilling(unit="line", percent=100, spm_percent=50, seed=7)
+    return infilling.fill_in_middle(read_table(spark, input_dir, "documents"), by_line).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore("output", "form", by_line), 256).alias("restored_sha256"),
+    )
+
+
+def variants_among(occurrences: DataFrame) -> DataFrame:
+    """The result of ``spelling_variants`` for any table with a row per occurrence of a ``word``."""
+    return spelling.group_variants(spelling.count_words(occurrences, SHORTEST_WORD, min_count=3))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The result of ``packed_pieces`` for any table of documents."""
     vocabulary = Vocabulary(docs.sparkSession, _vocabulary_path(tokenizer_dir, "byte_bpe_50k.json"))

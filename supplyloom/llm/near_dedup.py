@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyloom.llm import cluster, components
@@ -37,7 +37,7 @@ from supplyloom.llm.arrays import (
     run_starts,
     runs,
 )
-from supplyloom.llm.cluster import Scratch, id_of, text_of
+from supplyloom.llm.cluster import Scratch, source_of, text_of
 from supplyloom.operators.joins import lookup
 from supplyloom.runtime import checkpoint
 
@@ -131,17 +131,12 @@ def drop_near_copies(
     """The rows that ``find_near_copies`` keeps, with all their columns; repeats of those stay."""
     dropped = _find(docs, forest, id_col, text_col).where(~F.col("kept")).select("source")
     name = cluster.spare_name(docs, "dropped")
-    keyed = docs.withColumn(name, _source(id_col, text_col))
+    keyed = docs.withColumn(name, source_of(id_col, text_col))
     return cluster.join_keys(keyed, dropped.toDF(name), name, "anti").drop(name)
 
 
-def _source(id_col: str, text_col: str) -> Column:
-    """What leads back to a row's text, even if its id is null or not unique."""
-    return F.struct(id_of(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
-
-
 def _find(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> DataFrame:
-    texts = docs.select(_source(id_col, text_col).alias("source"), text_of(text_col).alias("text"))
+    texts = docs.select(source_of(id_col, text_col), text_of(text_col)).toDF("source", "text")
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.table(_sketches(texts, forest))
         nodes = scratch.table(

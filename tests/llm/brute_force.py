@@ -1,5 +1,6 @@
 """What the operators compute, in the plainest Python."""
 
+import os
 import re
 import struct
 import zlib
@@ -73,3 +74,49 @@ def sequence_loads(placed, capacity):
         loads[piece["sequence_id"]] += piece["length"] or 0
     assert all(load <= capacity for load in loads.values())
     return list(loads.values())
+
+
+def one_edit_apart(a, b):
+    if len(a) > len(b):
+        a, b = b, a
+    same = len(os.path.commonprefix([a, b]))
+    return a != b and b[same + 1 :] in (a[same:], a[same + 1 :] if len(a) == len(b) else None)
+
+
+def spelling_variants(counts, ratio=2):
+    """For ``{word: n}``, rows of word, form, root, n, near words and the form's n."""
+    near = {a: [b for b in counts if one_edit_apart(a, b)] for a in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if best and counts[best] >= ratio * counts[word]:
+            forms[word] = best
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
+
+
+def kept_lines(rows, min_documents, min_chars):
+    """For rows of id and text, the lines that each keeps."""
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(doc_id)
+    keepers = {
+        line: max(ids - {None}, default=None)
+        for line, ids in holders.items()
+        if len(line) >= min_chars and len(ids) >= min_documents
+    }
+    return [
+        [line for line in (text or "").split("\n") if keepers.get(key(line), doc_id) == doc_id]
+        for doc_id, text in rows
+    ]

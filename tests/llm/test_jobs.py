@@ -23,8 +23,11 @@ from tests.sample_rows import picked
     [
         (jobs.exact_copies, statements.EXACT_COPIES),
         (jobs.repeated_passages, statements.REPEATED_PASSAGES),
+        (jobs.spelling_variants, statements.SPELLING_VARIANTS),
+        (jobs.common_lines, statements.COMMON_LINES),
+        (jobs.infilled_texts, statements.INFILLED_TEXTS),
     ],
-    ids=["exact_copies", "repeated_passages"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_job_matches_its_statement(spark, small_dir, job, sql):
     connection = duckdb.connect()
