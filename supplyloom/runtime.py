@@ -1,9 +1,13 @@
 """What jobs need from the cluster: a session, shared scratch space and concurrent actions."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Don't fuse a stage, such as parsing a wide CSV table, into a method too long to be compiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Trust that buckets of one file each are sorted, and join them without sorting again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # List a table's monthly folders without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Let Spark remove its checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plan faster in jobs that run many similar queries.
@@ -32,6 +40,9 @@ RECOMMENDED_SETTINGS = {
 
 CONCURRENT_ACTIONS = 12
 
+_applications_with_library: set[str] = set()
+_shipping = Lock()
+
 
 def session_builder(app_name: str = "supplyloom") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are the caller's."""
@@ -60,6 +71,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, whether or not it is installed there."""
+    context, package, content = spark.sparkContext, Path(__file__).parent, io.BytesIO()
+    with _shipping:
+        if context.applicationId in _applications_with_library or not package.is_dir():
+            return
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = files.absolute(spark, f"{new_folder(spark, package.name)}.zip")
+        files.create(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _applications_with_library.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -3,9 +3,15 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the file systems that Python tasks can open too, and PyArrow's.
+TASK_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in that system's form."""
@@ -24,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full form of a path, for telling whether two paths are the same."""
     system, location = locate(spark, path)
@@ -71,6 +89,30 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system; fail if that one is taken."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """``locate`` for Python tasks, given a path in the full form of ``absolute``."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{TASK_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """A file for a Python task to read at any position."""
+    system, location = locate_in_task(path)
+    return system.open_input_file(location)
+
+
 def make_new_folder(spark: SparkSession, path: str) -> None:
     """Make a folder to write into; fail if there is one with anything in it."""
     if list_names(spark, path):
