@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import total, units
+from supplyloom.functions.amounts import or_zero, total, units
 from supplyloom.operators.audits import Audit, audit, checklist
 from supplyloom.operators.joins import lookup, mark_present, side_by_side, stack
 from supplyloom.operators.orders import distinct_headers, with_header
@@ -59,6 +59,35 @@ def progress() -> Column:
     )
 
 
+def order_book(headers: DataFrame, items: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each header with the totals of its lines and of what was shipped for them.
+
+    Every step groups or joins by the order, so tables in buckets of orders are never shuffled.
+    """
+    ordered = items.groupBy("order_id").agg(
+        F.count_distinct("line_number").alias("lines"),
+        F.sum("quantity").alias("ordered"),
+        F.min("promised_delivery_date").alias("first_promise"),
+    )
+    shipped = shipments.groupBy("order_id").agg(
+        F.count_distinct("shipment_id").alias("shipments"),
+        F.sum("quantity").alias("shipped"),
+        F.max("actual_ship_timestamp").alias("last_departure"),
+    )
+    orders = distinct_headers(headers, "order_timestamp", "location_id", "customer_id")
+    return (
+        orders.join(ordered, "order_id", "left")
+        .join(shipped, "order_id", "left")
+        .select(
+            *orders.columns,
+            *(or_zero(name).alias(name) for name in ("lines", "shipments")),
+            *(units(or_zero(name)).alias(name) for name in ("ordered", "shipped")),
+            "first_promise",
+            "last_departure",
+        )
+    )
+
+
 def coverage(headers: DataFrame, shipments: DataFrame, *columns: str) -> DataFrame:
     """Each order with the chosen header columns and the flag ``has_shipment``."""
     shipped = shipments.select("order_id").distinct().withColumn("has_shipment", F.lit(True))

@@ -11,6 +11,8 @@ from supplyloom.functions.columns import columns_of_type
 
 # A Bloom filter has this many 64-bit words at most, so it can always be broadcast.
 FILTER_WORDS = 1 << 20
+# In a column's metadata: the table is stored in buckets of this column, none of them oversize.
+BUCKETED = "bucketed"
 
 
 def lookup(
@@ -25,11 +27,13 @@ def lookup(
     Adaptive execution splits a hot key over many tasks only if the join reads both sides straight
     from a shuffle. A table just grouped by the same keys would keep its partitioning and so
     prevent that. The redundant hash term below gives the join a shuffle of its own. Spark still
-    broadcasts the table instead when it measures small enough.
+    broadcasts the table instead when it measures small enough. Bucketed tables have no hot key,
+    so they are joined as they lie.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     terms = [f"{key} = {their_key}" for key, their_key in theirs.items()]
-    terms.append(f"hash(string({keys[0]})) = hash(string({theirs[keys[0]]}))")
+    if not all(BUCKETED in side.schema[keys[0]].metadata for side in (table, rows)):
+        terms.append(f"hash(string({keys[0]})) = hash(string({theirs[keys[0]]}))")
     condition = F.expr(" AND ".join(terms))
     if where is not None:
         condition &= where

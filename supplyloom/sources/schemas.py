@@ -324,7 +324,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{name} is missing")
         elif not _fits(found[name], column.dataType):
             problems.append(f"{name} is {found[name].simpleString()}, not {kind}")
-        converted.append(f"CAST({name} AS {kind}) AS {name}")
+        as_declared = found.get(name) == column.dataType
+        converted.append(name if as_declared else f"CAST({name} AS {kind}) AS {name}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     others = [quoted(name) for name in rows.columns if name not in declared.names]
