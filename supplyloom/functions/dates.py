@@ -1,5 +1,6 @@
 """Calendar expressions. Timestamps are local times without zone; the session zone never matters."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -63,6 +64,19 @@ def in_month(moment: ColumnOrName, month: str) -> Column:
     return day_of(moment).between(date_literal(first_day(month)), date_literal(last_day(month)))
 
 
+def in_months(moment: str, months: Collection[str | None]) -> Column:
+    """``in_month`` for any of several; None among them stands for having no well-formed month."""
+    days = (f"DATE '{m}' AND last_day(DATE '{m}')" for m in sorted(filter(None, months)))
+    inside = F.expr(" OR ".join(f"date({moment}) BETWEEN {ends}" for ends in days) or "false")
+    return inside | well_formed_month(year_month(moment)).isNull() if None in months else inside
+
+
+def among_months(text: ColumnOrName, months: Collection[str | None]) -> Column:
+    """``in_months`` for a month that is given as text. It is never null."""
+    inside = as_column(text).isNotNull() & as_column(text).isin(sorted(filter(None, months)))
+    return inside | well_formed_month(text).isNull() if None in months else inside
+
+
 def week_start(moment: ColumnOrName, weekday: Column | int = SUNDAY) -> Column:
     """The latest day up to ``moment`` that falls on ``weekday`` (1 is Sunday, 7 Saturday)."""
     day = day_of(moment)

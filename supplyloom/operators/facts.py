@@ -42,9 +42,10 @@ def priced(sales_totals: DataFrame) -> DataFrame:
     return sales_totals.where("priced_lines > 0").drop("priced_lines", *SKIPPED_LINES)
 
 
-def skipped_lines(sales_totals: DataFrame) -> DataFrame:
-    """One row that counts the order lines left out of revenue, by reason."""
-    return sales_totals.agg(*(total(name).alias(name) for name in ["priced_lines", *SKIPPED_LINES]))
+def skipped_lines(sales_totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The numbers of order lines that are priced, and that are left out of revenue by reason."""
+    counts = (total(name).alias(name) for name in ["priced_lines", *SKIPPED_LINES])
+    return sales_totals.groupBy(*keys).agg(*counts)
 
 
 def purchases(po_items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
