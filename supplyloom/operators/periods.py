@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyloom.operators.joins import lookup
+from supplyloom.operators.joins import lookup, stack
 from supplyloom.operators.ordering import with_row_id
 
 PERIOD = ["valid_from", "valid_to"]
@@ -21,11 +21,33 @@ _BLOCK_LEVELS = 22
 def lookup_valid_on(
     rows: DataFrame, timeline: DataFrame, keys: Sequence[str], day: Column
 ) -> DataFrame:
-    """Attach the values that a timeline without overlaps holds on each row's ``day``, else null."""
+    """Attach the values that a timeline without overlaps holds on each row's ``day``, else null.
+
+    A row is compared with each period of its key. Where those are many, use ``sweep_days``.
+    """
     valid = day.between(F.col("valid_from"), F.col("valid_to"))
     return lookup(rows, timeline, keys, where=valid).drop(*PERIOD)
 
 
+def sweep_days(days: DataFrame, timeline: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The values that a timeline without overlaps holds on each key's distinct ``days``, if any.
+
+    Days and starts of periods are sorted into one sequence, along which each period is carried up
+    to the next. That takes one step per day and per period, and never one per pair of them. Rows
+    then find their values by a plain join on key and day, which matches one row at most.
+    """
+    values = [name for name in timeline.columns if name not in (*keys, *PERIOD)]
+    period = F.struct("valid_to", *values).alias("period")
+    starts = timeline.select(*keys, F.col("valid_from").alias(day), period)
+    asked = days.select(*keys, day).dropna().distinct().withColumn("asked", F.lit(True))
+    in_order = Window.partitionBy(*keys).orderBy(day, F.asc_nulls_first("asked"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last("period", ignorenulls=True).over(so_far)
+    swept = stack([starts, asked]).withColumn("period", carried)
+    covered = swept.where(F.col("asked") & (F.col(day) <= F.col("period.valid_to")))
+    return covered.select(*keys, day, "period.*").drop("valid_to")
+
+
 def trim_overlaps(periods: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Give every day to the first period covering it, in order of start, end and ``values``.
 

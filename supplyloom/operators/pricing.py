@@ -3,6 +3,10 @@
 A condition holds for one customer or, with a null or 'DEFAULT' customer, for everyone who has no
 price of their own. Overlaps are resolved once on the price side, so pricing a fact table is two
 joins that each match at most one row.
+
+Those joins try each period of a line's product and customer, which is quickest while prices change
+a few times a year. Where they change daily, set ``SWEEP_SETTING`` to true: every job then finds the
+same prices by a sorted sweep, whose work per line does not grow with the number of periods.
 """
 
 from collections.abc import Sequence
@@ -18,6 +22,7 @@ from supplyloom.functions.amounts import PRICE, RATE, or_zero, ratio, truncate,
 from supplyloom.functions.dates import date_literal, open_ended
 from supplyloom.functions.ids import surrogate_key
 from supplyloom.operators import periods
+from supplyloom.operators.joins import lookup
 from supplyloom.operators.orders import with_optional_header
 from supplyloom.operators.periods import PERIOD
 
@@ -25,6 +30,7 @@ DEFAULT_CUSTOMER = "DEFAULT"
 PRICE_KEY = ["product_id", "customer_id"]
 LIST_PRICE = "list_price_ex_tax"
 SELLING_PRICE = "selling_price_ex_tax"
+SWEEP_SETTING = "spark.supplyloom.sweepPrices"
 
 
 @dataclass(frozen=True)
@@ -82,13 +88,20 @@ def overlapping_conditions(prices: DataFrame) -> DataFrame:
     return periods.find_overlaps(conditions, PRICE_KEY, "price_condition_id")
 
 
-def _own_or_default(lines: DataFrame, timeline: DataFrame, values: Sequence[str]) -> DataFrame:
+def _own_or_default(
+    lines: DataFrame, timeline: DataFrame, values: Sequence[str], sweep: bool = False
+) -> DataFrame:
     """Give lines the ``values`` valid on their pricing date, and tell their ``price_source``."""
-    day = F.when(F.col("has_header"), F.col("pricing_date"))
     own = timeline.where(~_is_default()).withColumnsRenamed({v: f"own_{v}" for v in values})
     default = timeline.where(_is_default()).drop("customer_id")
-    lines = periods.lookup_valid_on(lines, own, PRICE_KEY, day)
-    lines = periods.lookup_valid_on(lines, default, ["product_id"], day)
+    sweep = sweep or lines.sparkSession.conf.get(SWEEP_SETTING, "false").lower() == "true"
+    asking, has_header, day = lines, F.col("has_header"), "pricing_date"
+    for prices, keys in (own, PRICE_KEY), (default, ["product_id"]):
+        if sweep:
+            daily = periods.sweep_days(asking.select(*PRICE_KEY, day).distinct(), prices, keys, day)
+            lines = lookup(lines, daily, [*keys, day], where=has_header)
+        else:
+            lines = periods.lookup_valid_on(lines, prices, keys, F.when(has_header, F.col(day)))
     has_own = F.col(f"own_{values[0]}").isNotNull()
     source = (
         F.when(~F.col("has_header"), "no_header")
@@ -101,15 +114,19 @@ def _own_or_default(lines: DataFrame, timeline: DataFrame, values: Sequence[str]
 
 
 def price_lines(
-    items: DataFrame, headers: DataFrame, effective: DataFrame, *header_columns: str
+    items: DataFrame,
+    headers: DataFrame,
+    effective: DataFrame,
+    *header_columns: str,
+    sweep: bool = False,
 ) -> DataFrame:
     """Every order line with its price from ``effective_prices`` and its untaxed ``net_sales``.
 
     No line is dropped: ``price_source`` is 'dealer', 'default', 'unpriced' or 'no_header', and
-    the last two have neither price nor sales.
+    the last two have neither price nor sales. ``sweep`` is for prices that change very often.
     """
     lines = with_optional_header(items, headers, "customer_id", *header_columns)
-    priced = _own_or_default(lines, effective, [SELLING_PRICE, "price_condition_id"])
+    priced = _own_or_default(lines, effective, [SELLING_PRICE, "price_condition_id"], sweep)
     return priced.withColumn("net_sales", or_zero("quantity") * F.col(SELLING_PRICE))
 
 
