@@ -1,5 +1,7 @@
 """Naming and finding columns."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -17,6 +19,20 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(
+    names: Iterable[str], joiner: str = ".", key: Callable[[str], str] = str
+) -> list[str]:
+    """The names, with a number added to each whose ``key`` an earlier one has: a, a.1, a.2."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        candidate, number = name, 0
+        while key(candidate) in chosen:
+            number += 1
+            candidate = f"{name}{joiner}{number}"
+        chosen[key(candidate)] = candidate
+    return list(chosen.values())
+
+
 def columns_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
     """The names of the columns that have one of these types."""
     return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]

@@ -219,3 +219,43 @@ def roll_forward(
     return months.withColumns({"outflow": outflow, "opening": opening}).select(
         *PAIR_MONTH, "demand", units(closing).alias("closing_stock"), "snapshot_date"
     )
+
+
+def movement_ledger(records: DataFrame, shipments: DataFrame, fresh_months: int = 3) -> DataFrame:
+    """Each month-end count against the pair's previous one and what was shipped in between.
+
+    Stock leaves oldest first, so whatever the receipts of the last ``fresh_months`` calendar months
+    don't account for has aged. The windows run over a pair's months, after aggregation.
+    """
+    counts = records.where(F.col("record_type") == "month_end").distinct()
+    counts = counts.selectExpr(*PAIR_MONTH, "inventory_quantity AS closing", "1 AS counts")
+    line, left = ["shipment_id", "order_id", "line_number"], "actual_ship_timestamp"
+    sent = shipments.select(*line, *PAIR, "quantity", year_month(left).alias("year_month"))
+    sent = sent.distinct().selectExpr(*PAIR_MONTH, "quantity AS sent")
+    dated = (rows.where(well_formed_month("year_month").isNotNull()) for rows in (counts, sent))
+    month = F.expr("12 * int(left(year_month, 4)) + int(right(year_month, 2))")
+    by_month = Window.partitionBy(*PAIR).orderBy("month")
+    recent = by_month.rangeBetween(1 - fresh_months, 0)
+    since_last_count = {
+        "previous_month": F.lag("year_month").over(by_month),
+        "opening": or_zero(F.lag("closing").over(by_month)),
+        "shipped": F.coalesce(F.col("sent_so_far") - F.lag("sent_so_far").over(by_month), "sent"),
+    }
+    balance, zero = F.expr("closing - opening + shipped"), F.lit(0)
+    receipts = F.greatest(balance, zero)
+    figures = {
+        "opening": "opening",
+        "shipped": "shipped",
+        "implied_receipts": receipts,
+        "unexplained_loss": F.greatest(-balance, zero),
+        "closing": "closing",
+        "aged_stock": F.greatest(F.col("closing") - F.sum(receipts).over(recent), zero),
+    }
+    return (
+        side_by_side(PAIR_MONTH, *dated)
+        .withColumn("month", month)
+        .withColumn("sent_so_far", F.sum("sent").over(by_month))
+        .where("counts > 0")
+        .withColumns(since_last_count)
+        .select(*PAIR_MONTH, "previous_month", *(units(v).alias(k) for k, v in figures.items()))
+    )

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from supplyloom.functions.amounts import money, ratio, total
+from supplyloom.functions.amounts import money, ratio, total, total_where
 from supplyloom.functions.columns import columns_of_type, quoted
 from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT, parse_timestamp, year_month
 from supplyloom.functions.ids import empty_to_null
@@ -34,6 +34,8 @@ DATE_WORDS = ("日付", "日時")
 # What text must look like to be read as another type. A leading zero marks a code, not a number.
 _WHOLE_NUMBER = r"-?(0|[1-9]\d{0,17})"
 _NUMBER = _WHOLE_NUMBER + r"(\.\d{1,18})?"
+# What a profile takes for a number. It converts nothing, so it need not be as careful.
+_PLAIN_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
 # Approximate quantiles are off by about one part in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -121,14 +123,32 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return _per_column(rows, rows.columns, figures)
 
 
+def export_totals(rows: DataFrame) -> DataFrame:
+    """Per column its position, its empty fields, and the sum of its lengths, numbers or days."""
+    sizes = {quoted(column.name): _cell_size(column) for column in rows.schema}
+
+    def figures(name: str) -> str:
+        return f"""count_if({name} IS NULL) AS empty_count,
+            CAST(coalesce(sum({sizes[name]}), 0) AS decimal(38,4)) AS control_total"""
+
+    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+    totals = _per_column(rows, rows.columns, figures)
+    return totals.select("column_name", position.alias("column_position"), *totals.columns[1:])
+
+
+def _cell_size(column: StructField) -> str:
+    """SQL for what a control total adds up: a text's length, a date's day, or the number itself."""
+    name, kind = quoted(column.name), column.dataType
+    as_number = f"unix_date(date({name}))" if isinstance(kind, TIME_TYPES) else name
+    return f"length({name})" if isinstance(kind, StringType) else as_number
+
+
 def column_checksums(rows: DataFrame) -> DataFrame:
     """Per column its nulls, its distinct values, and the sum of its lengths, numbers or days."""
 
     def cell(number: int, column: StructField) -> str:
-        name, kind = quoted(column.name), column.dataType
-        as_number = f"unix_date(date({name}))" if isinstance(kind, TIME_TYPES) else name
-        size = f"length({name})" if isinstance(kind, StringType) else as_number
-        return f"{number}, string({name}), CAST({size} AS decimal(28,4))"
+        size = f"CAST({_cell_size(column)} AS decimal(28,4))"
+        return f"{number}, string({quoted(column.name)}), {size}"
 
     count, cells = len(rows.columns), ", ".join(starmap(cell, enumerate(rows.schema)))
     cells = rows.selectExpr(f"stack({count}, {cells}) AS (column_no, column_value, size)")
@@ -172,9 +192,16 @@ def exact_statistics(
     and given their sorted positions by a distributed running total, so a group may be any size.
     """
     histogram = rows.groupBy(by, value).agg(F.count("*").alias("copies"))
+    return histogram_statistics(histogram, by, value, quantiles)
+
+
+def histogram_statistics(
+    histogram: DataFrame, by: str, value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``exact_statistics`` of rows that each stand for a number of ``copies`` of their value."""
     placed = ordering.running_total(histogram, "up_to", "copies", [value], within=[by])
     copies, size = F.col("copies"), F.col("value_count")
-    mean = F.when(F.count("*") == 1, F.min(value))
+    mean = F.when(F.min(value) == F.max(value), F.min(value))
     mean = mean.otherwise(F.sum(copies * F.col(value)) / F.sum(copies))
     groups = placed.groupBy(by).agg(F.sum(copies).alias("value_count"), mean.alias("mean"))
     squares = F.sum(copies * (F.col(value) - F.col("mean")) ** 2)
@@ -244,6 +271,37 @@ def value_counts(rows: DataFrame) -> DataFrame:
     return _named(lookup(counts, ranks, keys), names)
 
 
+def profile_cells(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per column of text cells, given the ``frequency`` of each ``column_value``.
+
+    ``keys`` tell the columns apart, so any number of tables are profiled in the same few steps.
+    A column's ``kind`` is 'empty', 'number' if all its values are plain numbers, or 'text'.
+    """
+    value, frequency = F.col("column_value"), F.col("frequency")
+    is_number = value.rlike(rf"\A{_PLAIN_NUMBER}\z")
+    kind = F.when(F.count(value) == 0, "empty").when(F.bool_and(is_number), "number")
+    top = F.min(F.when(value.isNotNull(), F.struct(-frequency, value, frequency)))
+    cells = counts.select(F.struct(*keys).alias("column"), value, frequency)
+    columns = measured(
+        cells.groupBy("column").agg(
+            kind.otherwise("text").alias("kind"),
+            F.sum(frequency).alias("row_count"),
+            total_where("frequency", "column_value IS NOT NULL").alias("value_count"),
+            F.when(kind.isNull(), F.count(value)).alias("distinct_count"),
+            F.when(kind.isNull(), top).alias("top"),
+        )
+    )
+    numeric = columns.where("kind = 'number'").select("column")
+    numbers = lookup(cells.where(is_number), numeric, ["column"], "left_semi")
+    histogram = numbers.selectExpr("column", "double(column_value) AS x", "frequency AS copies")
+    figures = histogram_statistics(histogram, "column", "x", QUARTILES).drop("value_count")
+    return columns.join(figures, "column", "left").selectExpr(
+        *("column.*", "kind", "row_count", "value_count", *figures.columns[1:], "distinct_count"),
+        "top.column_value AS top_value",
+        "top.frequency AS top_count",
+    )
+
+
 def stacked_series(rows: DataFrame, x: str, series: Sequence[str]) -> DataFrame:
     """One bar segment per ``x`` value and series, with where it starts and ends in the stack."""
     axis = _require(rows, x)
