@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyloom import plans
 from supplyloom.plans import Job
 from supplyloom.runtime import session_builder
+from supplyloom.sources.output import Output, read_stored
 from supplyloom.sources.schemas import SchemaError
-from supplyloom.sources.tables import Output, Table
 
 # Exit statuses; a crash gives 1.
 BAD_INPUT = 2
@@ -88,8 +88,8 @@ def from_text(text: str, kind: object, spark: SparkSession) -> object:
     if isinstance(kind, types.UnionType):
         return None if text == "none" else from_text(text, get_args(kind)[0], spark)
     if kind is DataFrame:
-        stored = Table(spark, text.rstrip("/"))
-        return stored.read() if stored.exists() else spark.read.parquet(text)
+        stored = read_stored(spark, text.rstrip("/"))
+        return spark.read.parquet(text) if stored is None else stored
     if get_origin(kind) or dataclasses.is_dataclass(kind):
         return _typed(json.loads(text, parse_float=Decimal), kind)
     return _typed(text, kind)

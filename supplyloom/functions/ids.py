@@ -9,8 +9,8 @@ from supplyloom.functions.amounts import whole_quotient
 from supplyloom.functions.columns import ColumnOrName, as_column
 
 # Stored tables are laid out by these numbers; changing them means rewriting those tables.
-DOCUMENTS_PER_BLOCK = 512
-LOCATIONS_PER_BLOCK = 16
+DOCUMENTS_PER_BLOCK = 65_536
+LOCATIONS_PER_BLOCK = 1024
 BLOCKS_PER_DOUBLING = 1024
 BLOCKS_WITHOUT_SERIAL = 256
 

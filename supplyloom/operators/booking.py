@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.amounts import money, or_zero, total
 from supplyloom.operators import ordering
 from supplyloom.operators.fulfilment import ORDER_LINE
-from supplyloom.operators.joins import lookup, stack
+from supplyloom.operators.joins import lookup, side_by_side, stack
 from supplyloom.operators.materials import PurchaseTerms, purchase_order_id
 from supplyloom.sources.schemas import schema_of
 
@@ -23,6 +23,23 @@ def as_bookable(needs: DataFrame) -> DataFrame:
     return needs.withColumnsRenamed({**dict(zip(ORDER_LINE, NEED)), "site_id": "location_id"})
 
 
+def mark_booked(priced_needs: DataFrame, journal: DataFrame) -> DataFrame:
+    """Give as many needs the outcome 'booked_before' as the journal has lines for their like.
+
+    An order line may come again with the same or another quantity, and each row is a need of its
+    own. Only equal needs of which some but not all are booked have to be numbered.
+    """
+    like = [*NEED, "quantity"]
+    sides = priced_needs.selectExpr(*like, "1 AS needed"), journal.selectExpr(*like, "1 AS booked")
+    counted = lookup(priced_needs, side_by_side(like, *sides), like, "inner")
+    partly = F.expr("booked BETWEEN 1 AND needed - 1")
+    repeats = ordering.with_row_id(counted.where(partly))
+    numbered = ordering.number_rows(repeats, "occurrence", ["row_id"], like)
+    outcome = F.expr("if(coalesce(occurrence, 1) <= booked, 'booked_before', outcome)")
+    marked = stack([counted.where(~partly), numbered]).withColumn("outcome", outcome)
+    return marked.select(*priced_needs.columns)
+
+
 def highest_order_number(*tables: DataFrame) -> int:
     """The highest number that is the last dash-separated piece of a purchase order's id, or 0."""
     piece = F.substring_index("purchase_order_id", "-", -1)

@@ -8,7 +8,7 @@ from supplyloom.operators.bom import ClassComponents
 from supplyloom.plans import check
 from supplyloom.runtime import measured
 from supplyloom.sources.bronze import ORDERS, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 
 
 def bom_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

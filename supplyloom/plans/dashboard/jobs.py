@@ -5,16 +5,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyloom.functions.columns import columns_of_type, quoted
+from supplyloom.functions.ids import empty_to_null
 from supplyloom.operators import profiling
-from supplyloom.operators.joins import stack_named
-from supplyloom.runtime import checkpoint
+from supplyloom.operators.joins import lookup, stack, stack_named
+from supplyloom.runtime import checkpoint, measured
+from supplyloom.sources import csv_files, files
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.folders import write_csv
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import SCHEMAS
-from supplyloom.sources.tables import Output
 
 
 def describe_numeric(spark: SparkSession, input_dir: str, *, table: str = "po_item") -> DataFrame:
@@ -71,15 +74,59 @@ def export_aggregate_csv(
     value: str = "line_total_incl_tax",
     time: str = "order_date",
     aggregates: Sequence[str] = profiling.AGGREGATES,
+    name: str = "aggregate_export",
 ) -> DataFrame:
-    """Aggregate a value by category and month into the CSV table ``aggregate_export``.
+    """Aggregate a value by category and month and export that as CSV under ``name``.
 
-    Rows without category or date form groups of their own. Unknown or unsuitable columns and
-    aggregates are refused before anything is written. Returns the export as read back.
+    A name that ends in .csv gives that one file, and any other a folder of files. Rows without
+    category or date form groups of their own. Unknown or unsuitable columns and aggregates are
+    refused before anything is written. Returns the export as read back.
     """
     rows = Bronze(spark, input_dir).unchecked(table)
     summary = profiling.aggregate_by_month(rows, category, value, time, aggregates)
-    return Output(spark, output_dir).table("aggregate_export", file_format="csv").replace(summary)
+    return write_csv(summary, Output(spark, output_dir).path(name), one_file=name.endswith(".csv"))
+
+
+def profile_csv_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    preview_rows: int = 10,
+    files_per_load: int = csv_files.FILES_PER_LOAD,
+) -> DataFrame:
+    """Load every CSV file of a folder as a table of its own, and profile each of its columns.
+
+    Encodings, columns and their kinds are found from the content, and any file name will do. A
+    column of plain numbers gets mean, deviation, extremes and exact quartiles; any other its number
+    of distinct values and the most frequent one. A name that a header repeats is numbered.
+
+    Stores the ``file_rows``, each file's first rows as ``file_previews``, the ``text_frequencies``
+    and, with their reasons, the ``unreadable_files``. A row with too few or too many fields counts
+    with those that fit, and ``file_rows`` also has it as it stands, in ``malformed``.
+    """
+    output, column = Output(spark, output_dir), ["file_name", "column_name"]
+    found = [
+        (
+            csv_files.read_maps(spark, inspection),
+            csv_files.headers(spark, inspection),
+            csv_files.report(spark, inspection.unreadable),
+        )
+        for inspection in csv_files.inspect_folder(spark, input_dir, files_per_load)
+    ]
+    rows, columns, unreadable = (_by_file_name(stack(parts), input_dir) for parts in zip(*found))
+    rows = output.write("file_rows", rows)
+    cells = rows.selectExpr("file_name", "explode(fields) AS (column_name, column_value)", "1 AS n")
+    counted = stack([cells, columns]).groupBy(*column, "column_value")
+    counts = measured(counted.agg(F.count("n").alias("frequency")))
+    profile = output.write("column_profiles", profiling.profile_cells(counts, column))
+    texts = profile.where("kind = 'text'").select(*column)
+    output.write_all(
+        text_frequencies=lookup(counts.dropna(), texts, column, "left_semi"),
+        file_previews=_first_rows(rows, preview_rows),
+        unreadable_files=unreadable,
+    )
+    return profile
 
 
 def coerce_date_columns(
@@ -113,3 +160,18 @@ def infer_column_types(
     }
     Output(spark, output_dir).write(table, rows.withColumns(typed))
     return types
+
+
+def _by_file_name(rows: DataFrame, folder: str) -> DataFrame:
+    """Put the ``file_name``, as seen from the folder, in place of the full ``source_file``."""
+    below = F.substr("source_file", F.lit(len(files.absolute(rows.sparkSession, folder)) + 2))
+    name = F.coalesce(empty_to_null(below), F.substring_index("source_file", "/", -1))
+    return rows.select(name.alias("file_name"), "*").drop("source_file")
+
+
+def _first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Each file's first rows. They are found by sorting positions alone, without the fields."""
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("position"))
+    numbered = rows.select("file_name", "position", number.alias("row_number"))
+    first = measured(numbered.where(F.col("row_number") <= count))
+    return rows.join(first, ["file_name", "position"]).select("file_name", "row_number", "fields")

@@ -16,7 +16,7 @@ from supplyloom.operators import facts, finance, pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import SALES, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 
 
 def cost_profit_report(

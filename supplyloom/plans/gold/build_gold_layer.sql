@@ -1,19 +1 @@
-WITH figures (table_name, year_month, control) AS (
-    SELECT 'gross_margin_by_product', year_month, revenue FROM $gross_margin_by_product
-    UNION ALL SELECT 'ev_share', year_month, ev_revenue FROM $ev_share
-    UNION ALL SELECT 'ev_share_by_area', year_month, ev_revenue FROM $ev_share_by_area
-    UNION ALL SELECT 'safety_share', year_month, safety_equipped_revenue FROM $safety_share
-    UNION ALL SELECT 'safety_share_by_area', year_month, safety_equipped_revenue
-        FROM $safety_share_by_area
-    UNION ALL SELECT 'inventory_rotation', year_month, inventory_value FROM $inventory_rotation
-    UNION ALL SELECT 'inventory_rotation_by_product', year_month, inventory_value
-        FROM $inventory_rotation_by_product
-    UNION ALL SELECT 'ebitda', year_month, ebitda FROM $ebitda
-    UNION ALL SELECT 'ebitda_by_product', year_month, ebitda FROM $ebitda_by_product
-    UNION ALL SELECT 'on_time_shipping', year_month, orders_shipped FROM $on_time_shipping
-    UNION ALL SELECT 'on_time_receiving', year_month, receipts_count FROM $on_time_receiving
-    UNION ALL SELECT 'emergency_transport_share', year_month, emergency_transportation_cost_total
-        FROM $emergency_transport_share
-)
-SELECT table_name, year_month, count(*) AS row_count, coalesce(sum(control), 0) AS control_total
-FROM figures GROUP BY 1, 2
+SELECT table_name, year_month, len(content) AS row_count, control_total FROM $gold_months

@@ -5,24 +5,24 @@ order. Lines without header, price or order time bring none. Cost of goods is wh
 direct materials, in the month of the purchase order.
 """
 
-from collections.abc import Callable, Sequence
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.as_of import RUNNING_MONTH
-from supplyloom.functions.amounts import TAX_RATE, money, total, with_tax
+from supplyloom.functions.amounts import TAX_RATE, money, with_tax
 from supplyloom.functions.dates import in_month
 from supplyloom.functions.products import ELECTRIC, SAFETY_EQUIPPED
 from supplyloom.operators import facts, inventory, kpis, orders, pricing
-from supplyloom.operators.joins import side_by_side, stack
-from supplyloom.plans.gold.tables import GOLD_TABLES, GoldTables, KpiRules, SharedGoldTables
-from supplyloom.runtime import checkpoint, in_parallel
+from supplyloom.operators.joins import side_by_side
+from supplyloom.plans.gold.layer import GoldLayer, movements
+from supplyloom.plans.gold.tables import GoldTables, KpiRules
+from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, SALES, Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import declared_columns
-from supplyloom.sources.tables import Delivery, Output, Table
+from supplyloom.sources.tables import Delivery
 
 
 def gross_margin_by_product(
@@ -250,33 +250,28 @@ def build_gold_layer(
 ) -> DataFrame:
     """Store all twelve gold tables and return their monthly row counts and control totals.
 
-    Each table remembers the input files and rules it was built from, and is skipped while they
-    stay the same. So a stopped run resumes with the unfinished tables, and new payroll rebuilds
-    only the two that use it. ``skipped_order_lines`` counts the lines missing from revenue.
+    A stopped run resumes with the unfinished tables. A later run rewrites only the months that new,
+    altered or removed input rows affect; ``stale_months`` tells which these were and why.
+    ``skipped_order_lines`` counts the lines missing from revenue.
     """
-    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
-    sources = {name for spec in GOLD_TABLES.values() for name in spec.inputs}
-    # Taken before the files are listed, so that a file arriving in between causes a rebuild.
-    fingerprints = bronze.fingerprints(*sources)
-    bronze.tables(*sources)
-    gold = SharedGoldTables(bronze, rules)
-
-    def current(table: Table, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        made_from = Delivery(f"{rules} on {[fingerprints[name] for name in inputs]}")
-        return table.read() if table.includes(made_from) else table.replace(build(), made_from)
-
-    def control_values(name: str) -> DataFrame:
-        spec = GOLD_TABLES[name]
-        table = output.table(name, "year_month" if spec.by_month else None)
-        stored = current(table, spec.inputs, partial(gold.build, name))
-        return stored.selectExpr(f"'{name}' table_name", "year_month", f"{spec.control} control")
-
-    figures = stack(in_parallel(spark, control_values, GOLD_TABLES))
-    skipped = output.table("skipped_order_lines")
-    current(skipped, SALES, lambda: facts.skipped_lines(gold.sales([])))
-    return figures.groupBy("table_name", "year_month").agg(
-        F.count("*").alias("row_count"), money(total("control")).alias("control_total")
-    )
+    layer = GoldLayer(Bronze(spark, input_dir), Output(spark, output_dir), rules)
+    return layer.update().drop("digest")
+
+
+def restate_gold_layer(
+    spark: SparkSession, input_dir: str, output_dir: str, *, rules: KpiRules = KpiRules()
+) -> DataFrame:
+    """Restate the stored gold tables from a corrected extract, and show which months moved.
+
+    Nobody needs to say what was corrected. The tables end up equal to a full build, but only
+    affected months are computed, and only differing ones written. One row per table and month
+    stored before or now: its ``change`` is 'added', 'removed', 'changed' or 'unchanged' since the
+    last finished run, and an absent month has totals of 0. Also stored as ``gold_restatement``.
+    """
+    layer = GoldLayer(Bronze(spark, input_dir), Output(spark, output_dir), rules)
+    previous = layer.summary.read() if layer.summary.exists() else None
+    current = layer.update()
+    return layer.output.write("gold_restatement", movements(previous or current.limit(0), current))
 
 
 def refresh_gold_months(

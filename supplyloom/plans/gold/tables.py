@@ -14,6 +14,7 @@ from supplyloom.operators import facts, inventory, kpis, orders, pricing
 from supplyloom.operators.kpis import MARKET, MONTH, PRODUCT_MONTH
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, SALES, Bronze
+from supplyloom.sources.tables import HIDDEN_PARTITION
 
 AREA = ["location_id"]
 
@@ -21,31 +22,33 @@ AREA = ["location_id"]
 class Spec(NamedTuple):
     """A gold table's bronze inputs, and the column whose monthly sum is its control total.
 
-    A table that grows with the network, rather than with the product range, is stored ``by_month``.
+    All are stored by month. Where a source states its month as free text, which cannot name a
+    folder, a hidden column does that, and all malformed months share one partition.
     """
 
     inputs: tuple[str, ...]
     control: str
-    by_month: bool = False
+    partition_by: str = "year_month"
 
 
 _CLASSIFIED = (*SALES, "item_master")
 _PROFIT = (*SALES, "po_item", "payroll")
 _STOCK = ("inventory_record", "price_condition", "po_item")
+_NAMED_STOCK = (*_STOCK, "item_master")
 _RECEIPTS = ("po_item", "partner_master", "item_master")
 
 GOLD_TABLES = {
     "gross_margin_by_product": Spec((*_CLASSIFIED, "po_item"), "revenue"),
-    "ebitda": Spec(_PROFIT, "ebitda"),
-    "ebitda_by_product": Spec((*_PROFIT, "item_master"), "ebitda"),
+    "ebitda": Spec(_PROFIT, "ebitda", HIDDEN_PARTITION),
+    "ebitda_by_product": Spec((*_PROFIT, "item_master"), "ebitda", HIDDEN_PARTITION),
     "ev_share": Spec(_CLASSIFIED, "ev_revenue"),
-    "ev_share_by_area": Spec(_CLASSIFIED, "ev_revenue", by_month=True),
+    "ev_share_by_area": Spec(_CLASSIFIED, "ev_revenue"),
     "safety_share": Spec(_CLASSIFIED, "safety_equipped_revenue"),
-    "safety_share_by_area": Spec(_CLASSIFIED, "safety_equipped_revenue", by_month=True),
-    "inventory_rotation": Spec(_STOCK, "inventory_value"),
-    "inventory_rotation_by_product": Spec((*_STOCK, "item_master"), "inventory_value"),
+    "safety_share_by_area": Spec(_CLASSIFIED, "safety_equipped_revenue"),
+    "inventory_rotation": Spec(_STOCK, "inventory_value", HIDDEN_PARTITION),
+    "inventory_rotation_by_product": Spec(_NAMED_STOCK, "inventory_value", HIDDEN_PARTITION),
     "on_time_shipping": Spec((*ORDERS, "shipment_item", "item_master"), "orders_shipped"),
-    "on_time_receiving": Spec(_RECEIPTS, "receipts_count", by_month=True),
+    "on_time_receiving": Spec(_RECEIPTS, "receipts_count"),
     "emergency_transport_share": Spec(("transport_cost",), "emergency_transportation_cost_total"),
 }
 
@@ -155,6 +158,10 @@ class SharedGoldTables(GoldTables):
     def stock_value(self) -> DataFrame:
         return self._once(super().stock_value)
 
+    def totals(self) -> list[Callable[[], DataFrame]]:
+        """The steps that compute each total ahead of the tables."""
+        return [lambda: self.sales([]), lambda: self.purchases([]), self.pay, self.stock_value]
+
     def _once(self, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         name = compute.__name__
         with self._locks.setdefault(name, Lock()):

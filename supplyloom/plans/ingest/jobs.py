@@ -6,15 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.functions.amounts import total
 from supplyloom.functions.dates import year_month
-from supplyloom.operators import assembly, cleaning, forecasts, profiling
+from supplyloom.operators import assembly, cleaning, drift, forecasts, profiling
 from supplyloom.operators.joins import stack, stack_named
+from supplyloom.plans.ingest.documents import DOCUMENT_TABLES, store_in_buckets
 from supplyloom.runtime import checkpoint, in_parallel, measured
-from supplyloom.sources import csv_files
+from supplyloom.sources import buckets, csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import SCHEMAS, declared_columns, schema_of
-from supplyloom.sources.tables import Delivery, Output, Table
+from supplyloom.sources.tables import Delivery, Table
 
 ALL_TABLES = tuple(SCHEMAS)
 
@@ -37,7 +40,7 @@ def ingest_bronze_csv(
     output = Output(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        table = output.table(name)
+        table = output.take_over(name)
         inbox = Inbox(f"{input_dir}/{name}", schema_of(name), table)
         inbox.load(partial(_append, table))
         rejected = inbox.rejects.read().agg(F.count("*")).scalar()
@@ -86,18 +89,16 @@ def load_csv_folder(
 ) -> DataFrame:
     """Load all CSV files of a folder as text into ``csv_rows``, whatever their encodings.
 
-    Each file is read as UTF-8, CP932 or Shift-JIS, whichever first decodes all of it. Every file
-    that cannot be loaded is listed in ``unreadable_files`` and doesn't stop the others. Rows with
-    more or fewer fields than their header go to ``malformed_rows``, as they stand in the file.
+    Each file is read as UTF-8, CP932 or Shift-JIS, whichever first decodes all of it, also if its
+    name starts with '_' or '.'. Every file that cannot be loaded is listed in ``unreadable_files``
+    and doesn't stop the others. Rows with more or fewer fields than their header go to
+    ``malformed_rows``, as they stand in the file.
     """
-    found = (path for [path] in csv_files.find(spark, input_dir).toLocalIterator())
-    loaded, unreadable = [], [csv_files.passed_over(spark, input_dir)]
-    for paths in csv_files.portions(found, files_per_load):
-        inspection = csv_files.inspect(spark, paths)
-        unread = set(paths).difference(*inspection.layouts.values())
-        reasons = dict.fromkeys(unread, csv_files.EMPTY_FILE) | inspection.unreadable
+    loaded, unreadable = [], []
+    for found in csv_files.inspect_folder(spark, input_dir, files_per_load):
+        inspection = found.named({})
         loaded.append(measured(csv_files.read_text(spark, inspection)))
-        unreadable.append(csv_files.report(spark, reasons))
+        unreadable.append(csv_files.report(spark, inspection.unreadable))
     rows = stack(loaded)
     stored = Output(spark, output_dir).write_all(
         csv_rows=rows.where("malformed IS NULL").drop("malformed"),
@@ -118,13 +119,7 @@ def assemble_bronze(
     headers without lines, ``shared_order_numbers`` and ``locations_left_out``. A rerun replaces all
     tables. Returns counts and a control total for every declared column of the four.
     """
-    bronze = Bronze(spark, input_dir)
-
-    def part(name: str) -> DataFrame:
-        if name in assembly.PARTS_WITHIN and not bronze.has(name):
-            return assembly.part_of(bronze.whole(assembly.PARTS_WITHIN[name][0]), name)
-        return bronze.whole(name)
-
+    part, output = Bronze(spark, input_dir).part, Output(spark, output_dir)
     partners, left_out = assembly.with_locations(part("trading_partner"), part("location_master"))
     stock = assembly.stock_records(part("monthly_inventory"), part("current_inventory"))
     tables = {"partner_master": partners, "inventory_record": stock}
@@ -137,10 +132,39 @@ def assemble_bronze(
         tables[f"{kind}_item"] = assembly.flatten(lines, headers, f"{kind}_item", f"{kind}_header")
         names = f"{kind}_lines_without_header", f"{kind}_headers_without_lines"
         findings.update(zip(names, assembly.unmatched(lines, headers)))
-    stored = Output(spark, output_dir).write_all(**tables, **findings)
-    return stack_named(
-        (name, profiling.column_checksums(declared_columns(stored[name], name))) for name in tables
-    )
+
+    def store(name: str) -> DataFrame:
+        stored = output.table(name).replace(tables[name])
+        return profiling.column_checksums(declared_columns(stored, name))
+
+    output.write_all(**findings)
+    return stack_named(zip(tables, in_parallel(spark, store, tables)))
+
+
+def promote_drifted_fields(
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    rows: DataFrame,
+    key: Sequence[str] = ("purchase_order_id", "line_number"),
+    year: str = "delivery_year",
+    table: str = "promoted_rows",
+    most_fields: int = drift.MOST_FIELDS,
+) -> DataFrame:
+    """Give each undeclared field in the ``other_fields`` of loaded rows a typed column of its own.
+
+    Fields are found from all rows, at any depth, and nested names are joined by '_'. A field takes
+    the kind of most of its values: 'number', 'date' or 'text'. The others are null in ``table`` and
+    are kept, with their row's ``key``, in ``<table>_conflicts``. A rerun replaces both. Returns one
+    row per field with its counts, a control total of the stored column, and the first and last
+    ``year`` in which it was delivered; that may be any SQL, such as ``year(order_date)``.
+    """
+    output, fields = Output(spark, output_dir), drift.find_fields(rows, F.expr(year), most_fields)
+    results = {
+        table: drift.promote(rows, fields),
+        f"{table}_conflicts": drift.conflicts(rows, key, fields),
+    }
+    return drift.report(output.write_all(**results)[table], fields)
 
 
 def build_silver_layer(
@@ -162,11 +186,43 @@ def build_silver_layer(
 
     def build(name: str) -> DataFrame:
         silver = cleaning.to_silver(bronze.whole(name), name)
-        table = output.table(name, "month" if "month" in silver.columns else None)
-        return cleaning.silver_counts(table.replace(silver), name)
+        stored = output.write(name, silver, "month" if "month" in silver.columns else None)
+        return cleaning.silver_counts(stored, name)
 
     return stack_named(zip(tables, in_parallel(spark, build, tables)))
 
 
+def bucket_silver_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    documents: Sequence[str] = tuple(DOCUMENT_TABLES),
+    rows_per_bucket: int = buckets.ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Store silver headers and lines in matching sorted buckets, to be joined without a shuffle.
+
+    The tables are cleaned as by ``build_silver_layer``, and may replace those in its folder. Any
+    job that reads the output folder then finds an order's header, lines and shipments in the same
+    task. Returns for each table its rows, its documents, and the rows of the largest document.
+    """
+    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    keys = {name: key for key in documents for name in DOCUMENT_TABLES[key]}
+    bronze.tables(*keys)
+
+    def sizes(name: str) -> DataFrame:
+        per_document = output.read(name).groupBy(keys[name]).count()
+        return per_document.agg(
+            F.lit(keys[name]).alias("bucketed_by"),
+            total("count").alias("row_count"),
+            F.count("*").alias("documents"),
+            F.max("count").alias("largest_document"),
+        )
+
+    store = partial(store_in_buckets, bronze, output, rows_per_bucket=rows_per_bucket)
+    in_parallel(spark, store, documents)
+    return stack_named(zip(keys, in_parallel(spark, sizes, keys)))
+
+
 def _append(table: Table, rows: DataFrame, delivery: Delivery) -> None:
     table.append(assembly.in_layout_of(table.read(), rows) if table.exists() else rows, delivery)

@@ -16,10 +16,11 @@ from supplyloom.operators import allocation, inventory, orders, profiling
 from supplyloom.operators.assembly import in_layout_of
 from supplyloom.operators.audits import count_outcomes
 from supplyloom.operators.inventory import COUNTED_MONTH
+from supplyloom.operators.joins import labels
 from supplyloom.plans import check
 from supplyloom.runtime import checkpoint, in_parallel, measured
 from supplyloom.sources.bronze import ORDERS, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 
 
 @check("status IN ('insufficient', 'no_inventory_data')")
@@ -167,6 +168,20 @@ def allocate_stock_to_orders(
     return allocations
 
 
+def stock_movement_ledger(
+    spark: SparkSession, input_dir: str, *, fresh_months: int = 3
+) -> DataFrame:
+    """Reconcile each month-end count with the previous one and the shipments between them.
+
+    One row per product, location and counted month. Closing less opening stock plus shipments is
+    ``implied_receipts`` if positive and ``unexplained_loss`` if negative. Months without a count
+    fall to the next one; a pair's first count opens at 0 and covers its own month. ``aged_stock``
+    is what the receipts of the last ``fresh_months`` don't account for. Resent rows count once.
+    """
+    tables = Bronze(spark, input_dir).tables("inventory_record", "shipment_item")
+    return inventory.movement_ledger(*tables, fresh_months)
+
+
 def close_inventory_month(
     spark: SparkSession,
     input_dir: str,
@@ -187,7 +202,7 @@ def close_inventory_month(
     if COUNTED_MONTH not in stored.columns:
         stored = table.rewrite(inventory.with_counted_month(stored))
     closing = inventory.closing_rows(records, month).withColumn("record_type", F.lit("month_end"))
-    table.replace_partition(month, in_layout_of(stored, closing))
+    table.replace_partitions(labels(spark, COUNTED_MONTH, [month]), in_layout_of(stored, closing))
     return inventory.month_end_rows(table.read())
 
 

@@ -9,7 +9,8 @@ from supplyloom.operators.shipping import Tariff
 from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.folders import write_csv
+from supplyloom.sources.output import Output
 
 
 @check("NOT passed")
@@ -139,7 +140,7 @@ def transport_charges(
     output = Output(spark, output_dir)
     quotes = checkpoint(shipping.quote_freight(Bronze(spark, input_dir).shipment_item, tariff))
     lines = shipping.cost_lines(quotes, tariff)
-    output.table("transport_charges", file_format="csv").replace(lines)
+    write_csv(lines, output.path("transport_charges"))
     breakdowns = lines.withColumn("billing_year", F.year("billing_date")).groupingSets(
         [["cost_type"], ["billing_year"]], "cost_type", "billing_year"
     )

@@ -8,7 +8,7 @@ from supplyloom.operators import orders, payroll
 from supplyloom.operators.payroll import PayRates
 from supplyloom.plans import check
 from supplyloom.sources.bronze import ORDERS, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 
 
 def payroll_run(

@@ -18,13 +18,14 @@ from supplyloom.learning import demand
 from supplyloom.operators import booking, forecasts, inventory, materials, ordering, stock_policy
 from supplyloom.operators.assembly import in_layout_of
 from supplyloom.operators.audits import count_outcomes
-from supplyloom.operators.joins import lookup, one_per_key
+from supplyloom.operators.joins import one_per_key
 from supplyloom.operators.materials import MAIN_PLANT, Plants, PurchaseTerms
 from supplyloom.operators.stock_policy import UnitCosts
 from supplyloom.runtime import checkpoint, in_parallel, measured
 from supplyloom.sources.bronze import ORDERS, Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import declared_columns
-from supplyloom.sources.tables import Delivery, Output
+from supplyloom.sources.tables import Delivery
 
 
 def material_requirements(
@@ -101,8 +102,9 @@ def book_purchase_orders(
     The first run takes both tables over from the input. Orders are numbered on from the highest id
     in either. A booking is entered in ``booked_purchases``, with the need that each line serves,
     before the two tables get it. So a stopped run is finished by the next one, and a later run
-    books only new needs. Returns all lines booked so far, and stores their ``booking_summary``.
-    ``booking_counts`` tells how many of this run's lines and needs were dropped, and why.
+    books only new needs, among them further rows of a booked order line. Returns all lines booked
+    so far, and stores their ``booking_summary``. ``booking_counts`` tells how many of this run's
+    lines and needs were dropped, and why.
     """
     bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
     items, headers, bills, partners, po_items, po_headers = bronze.tables(
@@ -112,14 +114,12 @@ def book_purchase_orders(
     lines = materials.production_lines(items, headers, bills, plants)
     lines, prices = in_parallel(spark, measured, [lines, materials.latest_prices(po_items)])
     needs = booking.as_bookable(materials.component_needs(lines, bills))
-    bookings = 0
+    needs, bookings = measured(materials.price_needs(needs, prices)), 0
     if journal.exists():
         bookings = journal.read().agg(F.max("booking")).first()[0] or 0
-        served = journal.read().select(*booking.NEED).distinct()
-        needs = lookup(needs, served, booking.NEED, "left_anti")
+        needs = measured(booking.mark_booked(needs, journal.read()))
     stored = _post_booking(bronze, output, bookings)
 
-    needs = measured(materials.price_needs(needs, prices))
     last_number = booking.highest_order_number(po_items, po_headers, *stored)
     drafts = materials.draft_lines(needs, terms)
     booked = booking.booked_lines(drafts, partners, last_number, terms)

@@ -12,8 +12,9 @@ from supplyloom.functions.amounts import TAX_RATE, money, with_tax
 from supplyloom.operators import integrity, pricing
 from supplyloom.operators.pricing import PriceSchedule
 from supplyloom.plans import check
-from supplyloom.sources.bronze import SALES, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.bronze import ORDERS, SALES, Bronze
+from supplyloom.sources.output import Output
+from supplyloom.sources.schemas import declared_columns
 
 
 def priced_order_lines(
@@ -25,16 +26,21 @@ def priced_order_lines(
     is 'dealer', 'default', 'unpriced' or 'no_header', and the last two have no revenue.
     """
     items, headers, prices = Bronze(spark, input_dir).tables(*SALES)
-    return pricing.price_lines(items, headers, pricing.effective_prices(prices)).select(
-        "order_id",
-        "line_number",
-        "product_id",
-        "customer_id",
-        "price_source",
-        "price_condition_id",
-        "selling_price_ex_tax",
-        money(with_tax("net_sales", tax_rate)).alias("revenue"),
-    )
+    return _shown(pricing.price_lines(items, headers, pricing.effective_prices(prices)), tax_rate)
+
+
+def reprice_order_lines(
+    spark: SparkSession, input_dir: str, *, price_list: DataFrame, tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """Price every order line by another ``price_list``, which may change as often as daily.
+
+    The list has the layout of ``price_condition``, such as prices that follow an exchange rate. The
+    rules and columns are those of ``priced_order_lines``. Prices are found by a sorted sweep, so a
+    line costs the same whether its product has two periods or thousands.
+    """
+    items, headers = Bronze(spark, input_dir).tables(*ORDERS)
+    prices = pricing.effective_prices(declared_columns(price_list, "price_condition"))
+    return _shown(pricing.price_lines(items, headers, prices, sweep=True), tax_rate)
 
 
 def disjoint_price_periods(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,3 +137,16 @@ def promotion_overlay(
     campaigns for that product. Inside, the discount is multiplied by ``discount_factor``.
     """
     return pricing.overlay_campaigns(Bronze(spark, input_dir).price_condition, discount_factor)
+
+
+def _shown(priced_lines: DataFrame, tax_rate: Decimal) -> DataFrame:
+    return priced_lines.select(
+        "order_id",
+        "line_number",
+        "product_id",
+        "customer_id",
+        "price_source",
+        "price_condition_id",
+        "selling_price_ex_tax",
+        money(with_tax("net_sales", tax_rate)).alias("revenue"),
+    )

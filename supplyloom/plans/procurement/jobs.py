@@ -16,7 +16,14 @@ from supplyloom.as_of import LATENESS_CUTOFF
 from supplyloom.functions.dates import date_literal
 from supplyloom.learning import late_receipts
 from supplyloom.learning.late_receipts import LatenessModel
-from supplyloom.operators import ordering, profiling, purchase_orders, purchase_updates, spend
+from supplyloom.operators import (
+    ordering,
+    profiling,
+    purchase_orders,
+    purchase_updates,
+    relations,
+    spend,
+)
 from supplyloom.operators.assembly import in_layout_of
 from supplyloom.operators.joins import one_per_key, side_by_side
 from supplyloom.operators.purchase_orders import LINE_KEY
@@ -25,8 +32,9 @@ from supplyloom.plans import check
 from supplyloom.runtime import checkpoint, measured
 from supplyloom.sources import files
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import conform
-from supplyloom.sources.tables import Delivery, Output
+from supplyloom.sources.tables import Delivery
 
 
 def procurement_verification(
@@ -157,6 +165,39 @@ def approx_purchase_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
     return spend.approximate_distincts(Bronze(spark, input_dir).po_item)
 
 
+def approx_supply_relation_changes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    size_bits: int = relations.SIZE_BITS,
+) -> DataFrame:
+    """Estimate the supply relations kept, gained and lost between any two months or years.
+
+    A relation is a supplier and a material with a dated purchase line. The purchases are read once,
+    into one sketch per month, and everything else comes from these ``supply_relation_sketches``.
+    Periods with fewer than 2 ** ``size_bits`` relations are compared exactly.
+    """
+    sketches = relations.monthly_sketches(Bronze(spark, input_dir).po_item, size_bits)
+    stored = Output(spark, output_dir).write("supply_relation_sketches", sketches)
+    return relations.changes_between_periods(stored, size_bits)
+
+
+def compare_supply_periods(
+    *,
+    sketches: DataFrame,
+    before: tuple[str, str],
+    after: tuple[str, str],
+    size_bits: int = relations.SIZE_BITS,
+) -> DataFrame:
+    """Compare the supply relations of any two spans of months, without reading a purchase.
+
+    ``sketches`` are the stored ``supply_relation_sketches``, and a span is its first and last
+    month, such as a business year: ["2024-04", "2025-03"].
+    """
+    return relations.changes_between_spans(sketches, before, after, size_bits)
+
+
 @check("NOT consistent")
 def purchase_order_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -265,7 +306,7 @@ def append_new_purchase_lines(
     Columns are matched by name. Stored files are not rewritten, and sending a batch again adds
     nothing. Returns what happened per material type.
     """
-    table = Output(spark, output_dir).table("po_item", partition_by=BLOCK)
+    table = Output(spark, output_dir).take_over("po_item", partition_by=BLOCK)
     batch = purchase_updates.with_block(conform(batch, "po_item"))
     before = table.read() if table.exists() else batch.limit(0)
     new_lines = purchase_updates.of_new_orders(batch, table.partitions_of(batch))
@@ -282,7 +323,7 @@ def merge_purchase_receipts(
     is partitioned by blocks of order numbers, and only delivered blocks are rewritten. Returns the
     table's state per order month.
     """
-    table = Output(spark, output_dir).table("po_item", partition_by=BLOCK)
+    table = Output(spark, output_dir).take_over("po_item", partition_by=BLOCK)
     delivery = purchase_updates.with_block(conform(delivery, "po_item"))
     if table.exists() and BLOCK not in (stored := table.read()).columns:
         table.rewrite(purchase_updates.with_block(stored))

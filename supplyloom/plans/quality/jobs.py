@@ -11,8 +11,8 @@ from supplyloom.operators.joins import stack, stack_named
 from supplyloom.plans import check
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import SALES, Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import PO_HEADER_COLUMNS, SCHEMAS, SHIPMENT_HEADER_COLUMNS
-from supplyloom.sources.tables import Output
 
 
 @check("NOT passed")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import total
-from supplyloom.operators import orders
+from supplyloom.operators import fulfilment, orders
 from supplyloom.operators.fulfilment import PRODUCT_LINE
 from supplyloom.operators.joins import one_per_key
 from supplyloom.plans import check
+from supplyloom.plans.ingest.documents import DOCUMENT_TABLES, store_in_buckets
 from supplyloom.runtime import measured
 from supplyloom.sources.bronze import ORDERS, Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 
 
 def dealer_order_frequency(
@@ -61,6 +62,23 @@ def location_month_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     return orders.location_month_volume(*Bronze(spark, input_dir).tables(*ORDERS))
 
 
+def silver_order_book(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ``order_book``: each cleaned order with the totals of its lines and shipments.
+
+    On the tables of ``bucket_silver_documents`` this is one pass without a shuffle. Any other input
+    is first cleaned and bucketed into the output folder, where later jobs can use it too. Repeated
+    lines add up, and an order without lines or shipments has totals of 0.
+    """
+    silver, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    tables = DOCUMENT_TABLES["order_id"]
+    if not all(map(silver.is_bucketed, tables)):
+        store_in_buckets(silver, output, "order_id")
+        silver = Bronze(spark, output.folder)
+    return output.write("order_book", silver.per_document(fulfilment.order_book, *tables))
+
+
 def order_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many orders have no, one, two or more lines, and how many units their lines hold.
 

@@ -1,12 +1,16 @@
 """The input folder of a job."""
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyloom.operators import assembly
 from supplyloom.operators.joins import stack
 from supplyloom.runtime import in_parallel
-from supplyloom.sources import files
+from supplyloom.sources import buckets, files
+from supplyloom.sources.output import read_stored
 from supplyloom.sources.schemas import SchemaError, conform, declared_columns, schema_of
 from supplyloom.sources.tables import Table
 
@@ -62,18 +66,35 @@ class Bronze:
             self._opened[name] = conform(self.unchecked(name), name)
         return self._opened[name]
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds a table of that name."""
-        stored = Table(self.spark, f"{self.folder}/{name}")
-        return stored.exists() or files.exists(self.spark, f"{self.folder}/{name}.parquet")
+    def part(self, name: str) -> DataFrame:
+        """``whole``, but a part that is not delivered apart is taken out of its combined table."""
+        if name in assembly.PARTS_WITHIN and self._find(name) is None:
+            return assembly.part_of(self.whole(assembly.PARTS_WITHIN[name][0]), name)
+        return self.whole(name)
+
+    def per_document(self, operator: Callable[..., DataFrame], *names: str) -> DataFrame:
+        """Apply to some tables an operator that treats each of their documents by itself.
+
+        Tables that were bucketed together are then not shuffled, whatever else is in them: their
+        oversize documents go through the operator apart from the rest.
+        """
+        if all(map(self.is_bucketed, names)):
+            found = [buckets.read(self.spark, f"{self.folder}/{name}") for name in names]
+            bucketed, oversize, runs = zip(*found)
+            if len(set(runs)) == 1:
+                parts = [bucketed] if oversize[0] is None else [bucketed, oversize]
+                return stack(operator(*map(declared_columns, part, names)) for part in parts)
+        return operator(*self.tables(*names))
+
+    def is_bucketed(self, name: str) -> bool:
+        """Whether the table lies in buckets, and has not been corrected in place since."""
+        path = f"{self.folder}/{name}"
+        return buckets.is_bucketed(self.spark, path) and not Table(self.spark, path).exists()
 
     def unchecked(self, name: str) -> DataFrame:
         """Any table in the folder as it is, such as the result of another job."""
-        stored, plain = Table(self.spark, f"{self.folder}/{name}"), f"{self.folder}/{name}.parquet"
-        if stored.exists():
-            return stored.read()
-        if files.exists(self.spark, plain):
-            return self.spark.read.parquet(files.literal_path(plain))
+        if (rows := self._find(name)) is not None:
+            return rows
         there = ", ".join(files.list_names(self.spark, self.folder)).replace(".parquet", "")
         advice = f"choose from {there}" if there else "the folder is empty or missing"
         raise SchemaError(f"no table {name!r} in {self.folder}; {advice}")
@@ -108,3 +129,9 @@ class Bronze:
 
         digests = stack(map(listing, names)).groupBy("name").agg(F.bit_xor("digest"))
         return dict.fromkeys(names, 0) | dict(digests.collect())
+
+    def _find(self, name: str) -> DataFrame | None:
+        stored, plain = read_stored(self.spark, f"{self.folder}/{name}"), f"{name}.parquet"
+        if stored is None and files.exists(self.spark, f"{self.folder}/{plain}"):
+            return self.spark.read.parquet(files.literal_path(f"{self.folder}/{plain}"))
+        return stored

@@ -4,30 +4,34 @@ Spark maps CSV columns by position and turns undecodable bytes into replacement
 complaint. So files first get one cheap, splittable pass as lines of bytes, which finds each one's
 header and encoding; files that agree are then parsed together. Only file names and headers are
 collected, a portion of the files at a time.
+
+Spark's reader takes a file with line breaks inside fields in one piece, and cannot open one with a
+hidden name. Such files are cut into records by ``csv_ranges`` and go through the same parser.
 """
 
 import csv
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice, starmap
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
-from supplyloom.functions.columns import quoted
+from supplyloom.functions.columns import distinct_names, quoted
 from supplyloom.functions.dates import ISO_DAY, ISO_MOMENT
 from supplyloom.operators.joins import stack
 from supplyloom.runtime import measured
-from supplyloom.sources import files
+from supplyloom.sources import csv_ranges, files
+from supplyloom.sources.folders import CSV_OPTIONS
 from supplyloom.sources.schemas import TIMESTAMP, SchemaError
-from supplyloom.sources.tables import CSV_OPTIONS, WRITE_COLUMN
+from supplyloom.sources.tables import WRITE_COLUMN
 
 # Tried in this order on files that are not UTF-8.
 LEGACY_ENCODINGS = ("cp932", "shift_jis")
@@ -38,16 +42,17 @@ ADDED_COLUMNS = ("source_file", "malformed")
 FILES_PER_LOAD = 10_000
 EMPTY_FILE = "the file is empty"
 
+_RECORD_OPTIONS = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "malformed"}
+_MAPS = """fields map<string,string>, position struct<block_start long, line long>,
+    source_file string, malformed string"""
+
 _CSV_NAME = r"(?i)\.csv(\.gz)?$"
 # Spark's readers skip names that start with a dot, or with an underscore unless they hold a '='.
 _HIDDEN_NAME = re.compile(r"/(\.|_[^/=]*(/|$))")
 
 
 class Layout(NamedTuple):
-    """What files must share to be parsed together.
-
-    A file is split over many tasks unless some quoted field in it ``spans_lines``.
-    """
+    """What files must share to be parsed together, such as whether a field ``spans_lines``."""
 
     encoding: str
     line_end: str
@@ -70,6 +75,17 @@ class Inspection(NamedTuple):
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def named(self, renames: Mapping[str, str]) -> "Inspection":
+        """The findings with ``renames`` applied, given that headers must name a table's columns."""
+        found = Inspection(defaultdict(list), dict(self.unreadable))
+        for layout, paths in self.layouts.items():
+            columns = tuple(renames.get(name, name) for name in layout.columns)
+            if problem := _naming_problem(columns):
+                found.unreadable.update(dict.fromkeys(paths, problem))
+            else:
+                found.layouts[layout._replace(columns=columns)] += paths
+        return found
+
     def only(self, paths: Sequence[str]) -> "Inspection":
         """The findings for some of the readable files."""
         chosen = {layout: sorted(set(paths) & set(found)) for layout, found in self.layouts.items()}
@@ -87,20 +103,26 @@ def find(spark: SparkSession, folder: str) -> DataFrame:
 
 def passed_over(spark: SparkSession, folder: str) -> DataFrame:
     """The ``reason`` for each ``source_file`` that ``find`` leaves out, but for hidden markers."""
-    top = files.absolute(spark, folder)
+    unfinished = "a name that starts with '_' or '.' marks an unfinished delivery"
+    problems = (
+        (path, reason or unfinished)
+        for path, reason in _survey(spark, folder)
+        if reason or _is_hidden(path)
+    )
+    return stack(report(spark, dict(portion)) for portion in portions(problems))
 
-    def problems() -> Iterator[tuple[str, str]]:
-        for path, size in files.walk(spark, folder):
-            hidden = _HIDDEN_NAME.search(path, len(top) if path != top else path.rindex("/"))
-            if not re.search(_CSV_NAME, path):
-                if not hidden:
-                    yield path, "the name ends in neither .csv nor .csv.gz"
-            elif hidden:
-                yield path, "Spark cannot open names that start with '_' or '.'"
-            elif not size:
-                yield path, EMPTY_FILE
 
-    return stack(report(spark, dict(portion)) for portion in portions(problems()))
+def inspect_folder(
+    spark: SparkSession, folder: str, files_per_load: int = FILES_PER_LOAD
+) -> Iterator[Inspection]:
+    """Inspect everything in or below a folder, a portion at a time, whatever the files' names."""
+    if not files.exists(spark, folder):
+        raise SchemaError(f"there is no folder {folder}")
+    for portion in portions(_survey(spark, folder), files_per_load):
+        found = inspect(spark, [path for path, reason in portion if not reason])
+        read = set().union(*found.layouts.values())
+        reasons = {path: reason or EMPTY_FILE for path, reason in portion if path not in read}
+        yield found._replace(unreadable=reasons | found.unreadable)
 
 
 def portions(entries: Iterable, size: int = FILES_PER_LOAD) -> Iterator[list]:
@@ -119,10 +141,8 @@ def report(spark: SparkSession, reasons: Mapping[str, str]) -> DataFrame:
     return measured(rows) if len(reasons) > 100 else rows
 
 
-def inspect(
-    spark: SparkSession, paths: Sequence[str], renames: Mapping[str, str] | None = None
-) -> Inspection:
-    """Find each file's header, with ``renames`` applied, and the first encoding that fits it."""
+def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
+    """Find each file's header and the first encoding that fits all of it."""
     found = Inspection(defaultdict(list), {})
     if not paths:
         return found
@@ -147,11 +167,12 @@ def inspect(
             found.unreadable[path] = f"not valid as utf-8, {', '.join(LEGACY_ENCODINGS)}"
             continue
         layout = _layout(summary.header.decode(encoding), encoding, summary.spans_lines)
-        columns = tuple((renames or {}).get(name, name) for name in layout.columns)
-        if problem := _header_problem(summary.header, columns):
-            found.unreadable[path] = problem
+        if not layout.columns:
+            found.unreadable[path] = "there is no header"
+        elif summary.header.count(b'"') % 2:
+            found.unreadable[path] = "the header has an unclosed quote"
         else:
-            found.layouts[layout._replace(columns=columns)].append(path)
+            found.layouts[layout].append(path)
     return found
 
 
@@ -163,7 +184,41 @@ def read_text(spark: SparkSession, inspection: Inspection) -> DataFrame:
     """
     if not inspection.layouts:
         return spark.range(0).selectExpr("'' AS source_file", "'' AS malformed")
-    return stack(_read_layout(spark, *entry) for entry in inspection.layouts.items())
+
+    def by_name(layout: Layout, paths: Sequence[str]) -> DataFrame:
+        fields = _read_fields(spark, layout, paths).drop("block_start")
+        return fields.toDF(*layout.columns, *ADDED_COLUMNS)
+
+    return stack(starmap(by_name, inspection.layouts.items()))
+
+
+def read_maps(spark: SparkSession, inspection: Inspection) -> DataFrame:
+    """Like ``read_text``, but with each row's ``fields`` as a map, so that any header will do.
+
+    Sorting a file's rows by ``position`` gives their order in it. Repeated names are numbered.
+    """
+
+    def as_map(layout: Layout, paths: Sequence[str]) -> DataFrame:
+        rows = _read_fields(spark, layout, paths)
+        values = F.array(*rows.columns[: len(layout.columns)])
+        fields = F.map_from_arrays(F.lit(distinct_names(layout.columns)), values)
+        position = F.struct("block_start", F.monotonically_increasing_id().alias("line"))
+        return rows.select(fields.alias("fields"), position.alias("position"), *ADDED_COLUMNS)
+
+    nothing = spark.read.schema(_MAPS).parquet()
+    return stack([nothing, *starmap(as_map, inspection.layouts.items())])
+
+
+def headers(spark: SparkSession, inspection: Inspection) -> DataFrame:
+    """Each ``source_file`` and ``column_name`` of ``read_maps``, also of files without rows."""
+    layouts = [
+        {"names": distinct_names(layout.columns), "paths": paths}
+        for layout, paths in inspection.layouts.items()
+    ]
+    kind = "array<struct<names array<string>, paths array<string>>>"
+    listed = spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(json.dumps(layouts)), kind)))
+    by_file = listed.select(F.explode("paths").alias("source_file"), "names")
+    return by_file.select("source_file", F.explode("names").alias("column_name"))
 
 
 def parse(text: DataFrame, schema: StructType) -> DataFrame:
@@ -194,12 +249,6 @@ def parse(text: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def with_byte_order_mark(rows: DataFrame) -> DataFrame:
-    """``rows`` renamed so that every header CSV file written from them starts with the mark."""
-    first, *others = rows.columns
-    return rows.toDF("\ufeff" + first, *others)
-
-
 def _strict_cast(column: StructField) -> str:
     """SQL that converts a text column, giving null where a plain cast would guess or round."""
     name, kind = quoted(column.name), column.dataType
@@ -215,12 +264,41 @@ def _strict_cast(column: StructField) -> str:
     return f"if({name} RLIKE r'^ *{shape} *$', {cast}, NULL) AS {name}"
 
 
+def _survey(spark: SparkSession, folder: str) -> Iterator[tuple[str, str | None]]:
+    """Every file but hidden markers, with the reason if its name or size alone rules it out."""
+    top = files.absolute(spark, folder)
+    for path, size in files.walk(spark, folder):
+        in_hidden_folder = _HIDDEN_NAME.search(path, len(top), max(path.rindex("/"), len(top)))
+        if not re.search(_CSV_NAME, path):
+            if not (in_hidden_folder or _is_hidden(path)):
+                yield path, "the name ends in neither .csv nor .csv.gz"
+        elif in_hidden_folder:
+            yield path, "a folder that starts with '_' or '.' holds unfinished or replaced files"
+        elif _is_hidden(path) and not _has_ranges(path):
+            yield path, "Spark cannot open this hidden name, and tasks cannot open this file"
+        else:
+            yield path, None if size else EMPTY_FILE
+
+
+def _is_hidden(path: str) -> bool:
+    return bool(_HIDDEN_NAME.match(path, path.rindex("/")))
+
+
+def _has_ranges(path: str) -> bool:
+    """Whether a task can start reading anywhere in the file."""
+    return path.partition(":")[0] in files.TASK_SCHEMES and not path.lower().endswith(".gz")
+
+
 def _byte_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Undecoded lines. No supported encoding uses the line-feed byte inside a character."""
-    lines = spark.read.text([files.literal_path(path) for path in paths], lineSep="\n")
-    return lines.selectExpr(
-        "value", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
-    ).where(~F.col("value").isin("", "\r"))
+    parts = []
+    if visible := [files.literal_path(path) for path in paths if not _is_hidden(path)]:
+        place = "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
+        parts.append(spark.read.text(visible, lineSep="\n").selectExpr("value", *place))
+    if hidden := {path: files.size(spark, path) for path in filter(_is_hidden, paths)}:
+        place = "replace(path, '%', '%25') AS path", "block_start"
+        parts.append(csv_ranges.records(spark, hidden).selectExpr("string(record) value", *place))
+    return stack(parts).where(~F.col("value").isin("", "\r"))
 
 
 def _legacy_encodings(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
@@ -261,12 +339,8 @@ def _layout(header: str, encoding: str, spans_lines: bool) -> Layout:
     return Layout(encoding, line_end, spans_lines or bool(rest), tuple(columns))
 
 
-def _header_problem(line: bytes, columns: Sequence[str]) -> str | None:
+def _naming_problem(columns: Sequence[str]) -> str | None:
     names = {name.lower() for name in columns}
-    if not names:
-        return "there is no header"
-    if line.count(b'"') % 2:
-        return "the header has an unclosed quote"
     if len(names) < len(columns):
         return "the header names a column twice"
     if reserved := names & {*ADDED_COLUMNS, WRITE_COLUMN}:
@@ -274,35 +348,61 @@ def _header_problem(line: bytes, columns: Sequence[str]) -> str | None:
     return None
 
 
-def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+def _read_fields(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+    """The files' fields in order, then ``source_file``, ``malformed`` and ``block_start``."""
     fields = [f"field_{index}" for index in range(len(layout.columns))]
-    encoding = layout.encoding
+    schema = ", ".join(f"{name} string" for name in [*fields, "malformed"])
     # Spark reads no Japanese encoding, but commas, quotes and line ends are the same bytes in all
     # of them. Such files are split into fields byte for byte and each field is decoded afterwards.
-    options = CSV_OPTIONS | {
-        "lineSep": layout.line_end,
-        "multiLine": layout.spans_lines,
-        "encoding": "UTF-8" if encoding == "utf-8" else "ISO-8859-1",
-        "columnNameOfCorruptRecord": "malformed",
-    }
-    schema = StructType([StructField(name, StringType()) for name in [*fields, "malformed"]])
-    rows = spark.read.schema(schema).options(**options).csv(list(map(files.literal_path, paths)))
-    source_file = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
-    rows = rows.selectExpr("*", source_file)
-    if encoding != "utf-8":
-
-        @F.arrow_udf("string")
-        def decode(raw):
-            def recoded(text):
-                return text.encode("latin-1").decode(encoding)
-
-            beyond_ascii = pc.invert(pc.string_is_ascii(raw)).fill_null(False)
-            cells = raw.filter(beyond_ascii).to_pylist()
-            texts = recoded("\0".join(cells)).split("\0")
-            if len(texts) != len(cells):
-                texts = list(map(recoded, cells))
-            return pc.replace_with_mask(raw, beyond_ascii, pa.array(texts, raw.type))
-
-        rows = rows.withColumns({name: decode(name) for name in schema.names})
-    named = [f"nullif({f}, '') AS {quoted(name)}" for f, name in zip(fields, layout.columns)]
-    return rows.selectExpr(*named, "source_file", "malformed")
+    charset = "UTF-8" if layout.encoding == "utf-8" else "ISO-8859-1"
+    parts = []
+    if ranged := _to_read_in_ranges(spark, layout, paths):
+        parts.append(_parse_ranges(spark, ranged, layout.line_end, charset, schema))
+    if whole := [files.literal_path(path) for path in paths if path not in ranged]:
+        reader = spark.read.schema(schema).options(**_RECORD_OPTIONS, encoding=charset)
+        rows = reader.csv(whole, header=True, lineSep=layout.line_end, multiLine=layout.spans_lines)
+        path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+        parts.append(rows.selectExpr("*", path, "_metadata.file_block_start AS block_start"))
+    rows = stack(parts)
+    if layout.encoding != "utf-8":
+        decode = _decoder(layout.encoding)
+        rows = rows.withColumns({name: decode(name) for name in [*fields, "malformed"]})
+    filled = [f"nullif({name}, '') AS {name}" for name in fields]
+    return rows.selectExpr(*filled, "path AS source_file", "malformed", "block_start")
+
+
+def _to_read_in_ranges(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> dict[str, int]:
+    """The sizes of the files that Spark's reader could not open, or would leave to one task."""
+    possible = [p for p in paths if _has_ranges(p) and (layout.spans_lines or _is_hidden(p))]
+    sizes, step = {p: files.size(spark, p) for p in possible}, csv_ranges.range_bytes(spark)
+    return {path: size for path, size in sizes.items() if size > step or _is_hidden(path)}
+
+
+def _parse_ranges(
+    spark: SparkSession, sizes: Mapping[str, int], line_end: str, charset: str, schema: str
+) -> DataFrame:
+    records = csv_ranges.records(spark, sizes, line_end[-1]).where("block_start > 0")
+    text = F.col("record").cast("string") if charset == "UTF-8" else F.decode("record", charset)
+    if line_end == "\r\n":
+        text = F.regexp_replace(text, r"\r\z", "")
+    parsed = F.from_csv(text, schema, _RECORD_OPTIONS).alias("parsed")
+    filled = records.where(~F.col("record").isin(b"", line_end[:-1].encode()))
+    return filled.select(parsed, "path", "block_start").select("parsed.*", "path", "block_start")
+
+
+def _decoder(encoding: str) -> Callable[[str], Column]:
+    """A column function that gives fields read byte for byte their real encoding."""
+
+    def recoded(text):
+        return text.encode("latin-1").decode(encoding)
+
+    @F.arrow_udf("string")
+    def decode(raw):
+        beyond_ascii = pc.invert(pc.string_is_ascii(raw)).fill_null(False)
+        cells = raw.filter(beyond_ascii).to_pylist()
+        texts = recoded("\0".join(cells)).split("\0")
+        if len(texts) != len(cells):
+            texts = list(map(recoded, cells))
+        return pc.replace_with_mask(raw, beyond_ascii, pa.array(texts, raw.type))
+
+    return decode

@@ -81,7 +81,7 @@ class Inbox:
         return number
 
     def _inspect(self, paths: Sequence[str]) -> csv_files.Inspection:
-        inspection = csv_files.inspect(self.target.spark, paths, SOURCE_COLUMN_NAMES)
+        inspection = csv_files.inspect(self.target.spark, paths).named(SOURCE_COLUMN_NAMES)
         inspection.require(self.schema.names)
         return inspection
 

@@ -1,24 +1,22 @@
-"""Stored tables that are safe to rerun, to replay into and to read while they are written.
+"""Tables that grow or change in parts, and must survive a stop or a replay while they do.
 
-Spark's overwrite mode removes the old data before the new is complete. Here every write is an
-ordinary Spark write into a new folder, and takes effect when a small commit file lists it::
+Every write is an ordinary Spark write into a new folder, and takes effect when a small commit file
+lists it::
 
-    ebitda/_data/write=000001-5f2c81d0/part-....parquet
-    ebitda/_data/write=000002-0b7e44a9/part-....parquet
-    ebitda/_commits/000002.json     the folders that now make up the table
+    po_item/_data/write=000001-5f2c81d0/part-....parquet
+    po_item/_data/write=000002-0b7e44a9/part-....parquet
+    po_item/_commits/000002.json     the folders that now make up the table
 
-A table that was written whole is one plain folder, which ``Table.location`` names for any other
-tool to read. A stopped job leaves the table as it was. Nothing is ever deleted, and a table has one
-writer at a time.
+Nothing is ever deleted, and a table has one writer at a time. Results that are simply written anew
+need none of this; see ``folders``.
 """
 
-import dataclasses
 import json
-import logging
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,49 +24,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyloom import runtime
 from supplyloom.functions.columns import quoted
 from supplyloom.sources import files
 
-logger = logging.getLogger(__name__)
-
-# RFC 4180 with a header line; spaces, quotes, backslashes and line breaks survive a round trip.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-
 # Spark reads the name of each write's subfolder as this column, so no table may have one too.
 WRITE_COLUMN = "write"
+# A partition column of this name is bookkeeping, which ``Table.read`` leaves out.
+HIDDEN_PARTITION = "_partition"
+# When a partition ends in this many appends below this size, they are gathered into one.
+SMALL_APPENDS, SMALL_BYTES = 8, 32 << 20
+
 # The name that Spark gives to the partition of null and empty values.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Delivery(NamedTuple):
-    """Names a change, so that it is applied once however often it is sent.
-
-    A feed that delivers repeatedly keeps its name and counts ``sequence`` upward.
-    """
+    """Names a change, so that it is applied once. A feed keeps its name and counts upward."""
 
     name: str
     sequence: int = 0
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Commit(NamedTuple):
     number: int
-    file_format: str
     partition_by: str | None
-    deliveries: dict[str, int] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    deliveries: dict[str, int]
+    folders: list[str]
     schema: dict | None = None
-    whole: str | None = None
 
     def includes(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.name, -1) >= delivery.sequence
@@ -76,7 +58,7 @@ class _Commit:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition_by`` and ``file_format`` apply when it is written in full.
+    """A stored table. ``partition_by`` applies when it is written in full.
 
     A write that names a ``delivery`` which the table already includes does nothing. Writes of the
     whole table return it; partial ones don't, as that would list all its files every time.
@@ -85,59 +67,57 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: str | None = None
-    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest().number > 0
+        return files.exists(self.spark, self._commit_path(1))
 
     def includes(self, delivery: Delivery) -> bool:
         """Whether the delivery is already part of the table."""
         return self._latest().includes(delivery)
 
+    def last_of(self, feed: str) -> int | None:
+        """The sequence number of the feed's last delivery that the table includes, if any."""
+        return self._latest().deliveries.get(feed)
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change what the DataFrame returns."""
-        return self._scan(self._latest())
-
-    def location(self) -> str:
-        """The plain folder that holds each row of a table once, if it was last written whole."""
-        latest = self._latest()
-        if not latest.whole:
-            raise ValueError(f"{self.path} was not last written whole; export it instead")
-        return f"{self._data}/{latest.whole}"
+        base = self._latest()
+        if not base.number:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return self._scan(base, base.folders).drop(HIDDEN_PARTITION)
 
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``changes`` fall in; the others stay unlisted."""
         base = self._latest()
-        if not base.number:
-            return changes.limit(0)
-        if not base.partition_by:
-            return self._scan(base)
-        values = changes.select(F.col(base.partition_by).cast("string")).distinct().collect()
-        touched = {row[0] or _UNNAMED_PARTITION for row in values}
-        folders = [folder for folder in base.folders if _partition(folder) in touched]
-        return self._scan(dataclasses.replace(base, folders=folders, whole=None))
+        return self._scan(base, _touched(base, changes)) if base.number else changes.limit(0)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Start the table afresh from ``rows``, forgetting earlier deliveries."""
-        return self._write_whole(rows, delivery, remember=False)
+        return self.rewrite(rows, delivery, remember=False)
 
-    def rewrite(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+    def rewrite(
+        self, rows: DataFrame, delivery: Delivery | None = None, remember: bool = True
+    ) -> DataFrame:
         """Swap in a corrected copy of the table; earlier deliveries stay applied."""
-        return self._write_whole(rows, delivery, remember=True)
+        if not (base := self._latest()).includes(delivery):
+            empty = _Commit(base.number, self.partition_by, base.deliveries if remember else {}, [])
+            self._commit(empty, [], rows, delivery)
+        return self.read()
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add ``rows``, matched by column name, without touching the stored files."""
-        base = self._latest()
-        if not base.includes(delivery):
-            rows = self._conform(base, rows)
-            self._commit(base, rows, base.folders + self._write(base, rows), delivery)
-
-    def replace_partition(self, value: str, rows: DataFrame) -> None:
-        """Make ``rows``, even none, the content of one partition, such as a month."""
-        base = self._latest()
-        rows = self._conform(base, rows.withColumn(base.partition_by, F.lit(value)))
-        self._commit(base, rows, _outside(base.folders, {value}) + self._write(base, rows), None)
+        """Add ``rows``, matched by column name. Only runs of small appends are ever rewritten."""
+        if not (base := self._latest()).includes(delivery):
+            base = self._commit(base, [], rows, delivery)
+            if small := self._small_appends(base):
+                self._commit(base, small, self._scan(base, small).hint("rebalance"))
+
+    def replace_partitions(
+        self, chosen: DataFrame, rows: DataFrame, delivery: Delivery | None = None
+    ) -> None:
+        """Make ``rows``, even none, the content of the partitions that ``chosen`` rows fall in."""
+        if not (base := self._latest()).includes(delivery):
+            self._commit(base, _touched(base, chosen), rows, delivery)
 
     def merge(
         self,
@@ -150,22 +130,18 @@ class Table:
         Other partitions are neither read nor written. A row must stay in its partition, so
         partition by a part of the key. ``changes`` is read twice; checkpoint it if it is costly.
         """
-        base = self._latest()
-        if not base.includes(delivery):
-            rows = self._conform(base, combine(self.partitions_of(changes), changes))
-            written = self._write(base, rows)
-            rewritten = written if base.partition_by else base.folders
-            kept = _outside(base.folders, {_partition(folder) for folder in rewritten})
-            self._commit(base, rows, kept + written, delivery)
-
-    @property
-    def _data(self) -> str:
-        """Readers pass over names with an underscore, so none sees two versions by mistake."""
-        return f"{self.path}/_data"
+        if not (base := self._latest()).includes(delivery):
+            touched = _touched(base, changes)
+            stored = self._scan(base, touched) if base.number else changes.limit(0)
+            self._commit(base, touched, combine(stored, changes), delivery)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"
 
+    def _data(self, folder: str = "") -> str:
+        """Readers pass over names with an underscore, so none sees two versions by mistake."""
+        return f"{self.path}/_data/{folder}"
+
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last of any number."""
 
@@ -177,115 +153,77 @@ class Table:
             beyond *= 2
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
         if not last:
-            return _Commit(0, self.file_format, self.partition_by)
-        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(last))))
+            return _Commit(0, self.partition_by, {}, [])
+        content = json.loads(files.read_bytes(self.spark, self._commit_path(last)))
+        return _Commit(*map(content.get, _Commit._fields))
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        if not commit.number:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.format(commit.file_format).schema(schema)
-        reader = reader.options(basePath=self._data, **FORMAT_OPTIONS[commit.file_format])
-        folders = [commit.whole] if commit.whole else commit.folders
-        paths = [files.literal_path(f"{self._data}/{folder}") for folder in folders]
-        return reader.load(paths).selectExpr(*map(quoted, schema.names))
-
-    def _conform(self, base: _Commit, rows: DataFrame) -> DataFrame:
-        """``rows`` in the stored order and types; a new column is null in the older files."""
-        if not base.number:
-            return rows
+    def _scan(self, base: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(base.schema)
-        if missing := set(schema.names) - set(rows.columns):
-            raise ValueError(f"columns of {self.path} are missing: {sorted(missing)}")
-        added = [column for column in rows.schema if column.name not in schema.names]
-        return rows.to(StructType([*schema, *added]).toNullable())
-
-    def _write_whole(self, rows: DataFrame, delivery: Delivery | None, remember: bool) -> DataFrame:
-        base = self._latest()
-        if base.includes(delivery):
-            return self._scan(base)
-        earlier = base.deliveries if remember else {}
-        empty = _Commit(base.number, self.file_format, self.partition_by, earlier)
-        folder = _new_folder(base)
-        written = self._write(empty, rows, folder)
-        return self._scan(self._commit(empty, rows, written, delivery, whole=folder))
-
-    def _write(self, base: _Commit, rows: DataFrame, folder: str | None = None) -> list[str]:
-        """Write ``rows`` to a new folder and return it, or its partition folders."""
-        if WRITE_COLUMN in map(str.lower, rows.columns):
-            raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
-        folder = folder or _new_folder(base)
-        target, options = f"{self._data}/{folder}", FORMAT_OPTIONS[base.file_format]
-        if not base.partition_by:
-            rows.write.save(target, base.file_format, **options)
-            return [folder]
-        # Rebalancing splits a large partition over many tasks and packs small ones into few files.
-        balanced = rows.hint("rebalance", base.partition_by)
-        balanced.write.save(target, base.file_format, partitionBy=base.partition_by, **options)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
+        reader = self.spark.read.schema(schema).option("basePath", self._data())
+        paths = [files.literal_path(self._data(folder)) for folder in folders]
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+
+    def _small_appends(self, base: _Commit) -> list[str]:
+        """The run of small folders at the end of each partition that the last write added to."""
+        partitions, small = defaultdict(list), []
+        for folder in base.folders:
+            partitions[_partition(folder)].append(folder)
+        for run in (folders[-SMALL_APPENDS:] for folders in partitions.values()):
+            if len(run) == SMALL_APPENDS and run[-1].startswith(_folder_prefix(base.number)):
+                if all(files.size(self.spark, self._data(folder)) < SMALL_BYTES for folder in run):
+                    small += run
+        return small
 
     def _commit(
-        self,
-        base: _Commit,
-        rows: DataFrame,
-        folders: list[str],
-        delivery: Delivery | None,
-        whole: str | None = None,
+        self, base: _Commit, replaced: list[str], rows: DataFrame, delivery: Delivery | None = None
     ) -> _Commit:
-        commit = dataclasses.replace(
-            base,
+        """Write ``rows`` to a new folder, and list that in place of the ``replaced`` ones."""
+        rows = _conform(base, rows)
+        written = [folder := _folder_prefix(base.number + 1) + uuid.uuid4().hex[:8]]
+        if base.partition_by:
+            # This splits a large partition over many tasks and packs small ones into few files.
+            balanced = rows.hint("rebalance", base.partition_by)
+            balanced.write.parquet(self._data(folder), partitionBy=base.partition_by)
+            names = files.list_names(self.spark, self._data(folder))
+            written = [f"{folder}/{name}" for name in names if "=" in name]
+        else:
+            rows.write.parquet(self._data(folder))
+        commit = base._replace(
             number=base.number + 1,
+            deliveries=base.deliveries | dict([delivery] if delivery else []),
+            folders=sorted(set(base.folders) - set(replaced)) + written,
             schema=rows.schema.jsonValue(),
-            folders=folders,
-            whole=whole,
-            deliveries=base.deliveries | ({delivery.name: delivery.sequence} if delivery else {}),
         )
-        content = json.dumps(dataclasses.asdict(commit)).encode()
+        content = json.dumps(commit._asdict()).encode()
         files.create(self.spark, self._commit_path(commit.number), content)
-        logger.info("stored %s", f"{self._data}/{whole}" if whole else self.path)
         return commit
 
 
-def _new_folder(base: _Commit) -> str:
-    return f"{WRITE_COLUMN}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+def _conform(base: _Commit, rows: DataFrame) -> DataFrame:
+    """``rows`` in the stored order and types; a new column is null in the older files."""
+    if WRITE_COLUMN in map(str.lower, rows.columns):
+        raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
+    if not base.schema:
+        return rows
+    schema = StructType.fromJson(base.schema)
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"columns of the stored table are missing: {sorted(missing)}")
+    added = [column for column in rows.schema if column.name not in schema.names]
+    return rows.to(StructType([*schema, *added]).toNullable())
 
 
-def _partition(folder: str) -> str:
-    """The value that a partition folder holds."""
-    return unquote(folder.rpartition("=")[2])
-
-
-def _outside(folders: list[str], partitions: set[str]) -> list[str]:
-    return [folder for folder in folders if _partition(folder) not in partitions]
-
+def _folder_prefix(number: int) -> str:
+    return f"{WRITE_COLUMN}={number:06d}-"
 
-class Output:
-    """The folder that a job stores its tables in; by default a new one in shared scratch space."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else runtime.new_folder(spark, "output")
-
-    def table(
-        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> Table:
-        """The table of that name in this folder, stored or not."""
-        return Table(self.spark, f"{self.folder}/{name}", partition_by, file_format)
-
-    def read(self, name: str) -> DataFrame:
-        """Read a stored table."""
-        return self.table(name).read()
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table and read it back."""
-        return self.table(name).replace(rows)
+def _partition(folder: str) -> str:
+    """The value that a partition folder holds; the same for all folders of an undivided table."""
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
-    def log_changes(self, name: str, changes: DataFrame) -> None:
-        """Add to a table the ``changes`` it lacks. Call it before a correction takes effect."""
-        table = self.table(name)
-        table.append(changes.exceptAll(table.read()) if table.exists() else changes)
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Replace several independent tables at once and read them back."""
-        stored = runtime.in_parallel(self.spark, lambda item: self.write(*item), tables.items())
-        return dict(zip(tables, stored))
+def _touched(base: _Commit, changes: DataFrame) -> list[str]:
+    if not (base.partition_by and base.folders):
+        return base.folders
+    values = changes.select(F.col(base.partition_by).cast("string")).distinct().collect()
+    touched = {row[0] or _UNNAMED_PARTITION for row in values}
+    return [folder for folder in base.folders if _partition(folder) in touched]

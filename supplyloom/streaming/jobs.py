@@ -1,7 +1,7 @@
 """The live jobs. Each one resumes where it stopped if given the same output folder again.
 
 Results depend neither on the order within the feeds nor on batch boundaries, and no row of a feed
-is too late. Order headers and prices are no feeds: they must be there before the lines they serve.
+is too late. Tables that a job doesn't read as feeds must be there before the rows they serve.
 """
 
 from decimal import Decimal
@@ -14,9 +14,10 @@ from supplyloom.functions.ids import LOCATIONS_PER_BLOCK, id_block
 from supplyloom.operators import facts, fulfilment, inventory, orders, pricing
 from supplyloom.operators.joins import side_by_side
 from supplyloom.runtime import checkpoint
-from supplyloom.sources.bronze import Bronze
-from supplyloom.sources.tables import Output
-from supplyloom.streaming.upserts import Pace, keep_up_to_date
+from supplyloom.sources.bronze import ORDERS, Bronze
+from supplyloom.sources.output import Output
+from supplyloom.streaming import intake, overdue
+from supplyloom.streaming.upserts import Pace, keep_up_to_date, run_steps
 
 AREA_MONTH = ["year_month", "location_id"]
 
@@ -131,3 +132,43 @@ def stream_order_fulfilment(
     table = Output(spark, output_dir).table("order_fulfilment", partition_by="order_block")
     stored = keep_up_to_date(table, fulfilment.movements(*feeds, line), place, fold, pace)
     return stored.drop("order_rows", "shipment_rows", "order_block")
+
+
+def stream_order_intake(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    expiry_days: int = 90,
+    tax_rate: Decimal = TAX_RATE,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Take in orders from separate header and line feeds, checking and pricing each line once.
+
+    A line stays in ``held_order_lines`` until its header comes: 'waiting', or 'expired' once the
+    newest order is over ``expiry_days`` past its pricing date. However late, the header releases it
+    into ``accepted_order_lines`` or, as 'not_dealer', 'unknown_product' or 'unpriced', into
+    ``refused_order_lines``. Masters and prices are those that stood when the job started.
+    ``intake_progress`` counts what each batch released and left held. Returns all lines.
+    """
+    bronze = Bronze(spark, input_dir)
+    desk = intake.OrderIntake(bronze, Output(spark, output_dir), expiry_days, tax_rate)
+    feeds = (bronze.stream(name, pace.files_per_batch) for name in ORDERS)
+    run_steps(intake.arrivals(*feeds), desk.take_in, desk.progress, pace)
+    return desk.all_lines()
+
+
+def stream_overdue_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep one of ``overdue_alerts`` per order line that was not shipped in full by its promise.
+
+    The clock is the latest departure in the shipment feed. An alert is raised when it passes the
+    promise, whether or not anything arrives for that line, and gets its ``cleared_at`` when the
+    rest has left. Late rows correct or withdraw it. ``overdue_alert_events`` lists each such step
+    once, for whoever sends the notifications.
+    """
+    bronze, watch = Bronze(spark, input_dir), overdue.OverdueWatch(Output(spark, output_dir))
+    feeds = (bronze.stream(name, pace.files_per_batch) for name in ("order_item", "shipment_item"))
+    run_steps(overdue.movements(*feeds), watch.take_in, watch.timers, pace)
+    return watch.alerts.read()

@@ -51,7 +51,17 @@ def keep_up_to_date(
             batch = _first_arrivals(batch, once_per, seen, delivery)
         table.merge(prepare(batch), lambda old, new: fold(stack([old, new])), delivery)
 
-    writer = stream.writeStream.foreachBatch(merge_batch)
+    run_batches(stream, merge_batch, table, pace)
+    if not table.exists():
+        return table.replace(fold(prepare(no_rows(stream))))
+    return table.read()
+
+
+def run_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], table: Table, pace: Pace
+) -> None:
+    """Pass each micro-batch and its number to ``process``; progress is kept inside ``table``."""
+    writer = stream.writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{table.path}/_stream")
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -62,9 +72,28 @@ def keep_up_to_date(
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists():
-        return table.replace(fold(prepare(table.spark.read.schema(stream.schema).parquet())))
-    return table.read()
+
+
+def run_steps(
+    stream: DataFrame, steps: Callable[[DataFrame, Delivery], None], last: Table, pace: Pace
+) -> None:
+    """``run_batches`` for a job whose ``steps`` commit each batch to several tables in turn.
+
+    A batch is done when the ``last`` table includes it; until then a restart repeats its steps, and
+    tables that have it already pass. Without any batch, all tables are made from an empty one.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        if not last.includes(delivery := Delivery("stream", number + 1)):
+            steps(batch, delivery)
+
+    run_batches(stream, process, last, pace)
+    process(no_rows(stream), -1)
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream."""
+    return stream.sparkSession.read.schema(stream.schema).parquet()
 
 
 def _first_arrivals(batch: DataFrame, key: str, seen: Table, delivery: Delivery) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from supplyloom.runtime import session_builder
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 from tests.rough_tables import SHAPES, write_rough_tables, write_table
 
 

@@ -25,6 +25,18 @@ def stopped_at(commit: str, once_committed: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_before(module: object, step: str) -> Iterator[None]:
+    """Expect the enclosed job to die when it first calls that function of the module."""
+
+    def die(*_):
+        raise RuntimeError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(module, step, die)
+        yield
+
+
 def commit_count(folder: str, table: str) -> int:
     """How often a table has been written."""
     return len(list(Path(folder, table, "_commits").glob("*.json")))

@@ -6,7 +6,7 @@ import pytest
 
 from supplyloom.plans.bom import jobs
 from supplyloom.sources.bronze import Bronze
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 from supplyloom.statements import statement
 from tests.comparing import assert_matches_sql
 from tests.sample_rows import bill, picked, purchase

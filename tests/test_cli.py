@@ -41,14 +41,13 @@ def test_a_result_is_stored_under_the_job_name_and_can_be_exported(spark, given,
     places = ["--input-dir", folder, "--output-dir", output.folder]
     assert cli.main(["ebitda", *places, "--tax-rate", "0.08"]) == 0
     assert picked(output.read("ebitda"), "revenue") == [(108,)]
-    table, target = ["--table-dir", f"{output.folder}/ebitda"], tmp_path / "plain"
-    [[location]] = cli.all_jobs()["locate_table"](spark, table_dir=table[1]).collect()
-    assert picked(spark.read.parquet(location), "revenue") == [(108,)]
-    cli.main(["export_table", *table, "--target-dir", str(target), "--file-format", "csv"])
+    table, target = ["--rows", output.path("ebitda")], tmp_path / "plain"
+    assert picked(spark.read.parquet(table[1]), "revenue") == [(108,)]
+    cli.main(["export_table", *table, "--target", str(target), "--file-format", "csv"])
     assert "2025-01,108.00" in next(target.glob("*.csv")).read_text()
-    marked = tmp_path / "marked"
-    cli.main(["export_table", *table, "--target-dir", str(marked), "--file-format", "csv-bom"])
-    assert next(marked.glob("*.csv")).read_bytes().startswith(codecs.BOM_UTF8 + b"year_month,")
+    marked = tmp_path / "marked.csv"
+    cli.main(["export_table", *table, "--target", str(marked), "--file-format", "csv-bom"])
+    assert marked.read_bytes().startswith(codecs.BOM_UTF8 + b"year_month,")
 
 
 def test_tables_are_passed_as_paths(spark, given, output):

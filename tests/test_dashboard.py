@@ -65,3 +65,30 @@ def test_a_column_gets_a_type_only_if_every_value_fits(spark, output):
     assert dict(output.read("imported").dtypes) == expected
     described = jobs.describe_numeric(spark, output.folder, table="imported")
     assert picked(described, "column_name", "median") == [("count", -2.5), ("単価.円", 0.125)]
+
+
+def test_every_file_of_a_folder_is_profiled_or_reported(spark, tmp_path, output):
+    # The files are made up for the test.
+    contents = {
+        ".numbers.csv": ("n,n,write\n" + "".join(f"{n},1e{n % 2},\n" for n in range(13))).encode(),
+        "月次/_旧.csv": '名\r\n"ソ\n"\r\n表\r\n"ソ\n"\r\n表\r\n'.encode("cp932"),
+        "header only.csv": b"a\n",
+        "_broken.csv": b"\x81\x20",
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    profile = jobs.profile_csv_folder(spark, str(tmp_path / "in"), output.folder, files_per_load=3)
+    counts = "file_name", "column_name", "kind", "row_count", "value_count"
+    assert picked(profile, *counts, "mean", "q3", "distinct_count", "top_value", "top_count") == [
+        (".numbers.csv", "n", "number", 13, 13, 6, 9, None, None, None),
+        (".numbers.csv", "n.1", "text", 13, 13, None, None, 2, "1e0", 7),
+        (".numbers.csv", "write", "empty", 13, 0, None, None, None, None, None),
+        ("header only.csv", "a", "empty", 0, 0, None, None, None, None, None),
+        ("月次/_旧.csv", "名", "text", 4, 4, None, None, 2, "ソ\n", 2),
+    ]
+    preview = output.read("file_previews").where("file_name = '.numbers.csv'")
+    assert dict(picked(preview, "row_number", "fields.n")) == {n + 1: str(n) for n in range(10)}
+    frequencies = picked(output.read("text_frequencies"), "column_value", "frequency")
+    assert frequencies == [("1e0", 7), ("1e1", 6), ("ソ\n", 2), ("表", 2)]
+    assert picked(output.read("unreadable_files"), "file_name") == [("_broken.csv",)]

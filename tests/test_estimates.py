@@ -6,13 +6,16 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from supplyloom.operators import spend
+from supplyloom.operators import relations, spend
+from supplyloom.operators.joins import stack
 from supplyloom.plans.logistics import jobs as logistics
 from supplyloom.plans.planning import jobs as planning
 from supplyloom.plans.procurement import jobs as procurement
 from supplyloom.sources.schemas import SCHEMAS
-from tests.comparing import connect
+from supplyloom.statements import statement
+from tests.comparing import assert_same_rows, connect
 from tests.rough_tables import rough_rows
 from tests.sample_rows import header, line, picked, purchase
 
@@ -219,3 +222,29 @@ def test_without_history_every_line_is_a_toss_up(spark, given):
     first_ever = purchase("A", order_date="2025-08-01", expected_delivery_date="2025-08-08")
     scores = procurement.learn_late_receipts(spark, given(po_item=[first_ever]))
     assert picked(scores) == [("A", 1, None, 0.5)]
+
+
+def test_few_supply_relations_are_compared_exactly(spark, folder):
+    exact = connect(folder).execute(statement("exact_supply_relation_changes")).fetchall()
+    assert_same_rows(procurement.approx_supply_relation_changes(spark, folder).collect(), exact)
+
+
+def test_many_supply_relations_are_compared_from_bounded_sketches(spark, output):
+    spans = {"2024-12": (0, 1_000_000), "2025-01": (900_000, 1_500_000), "2025-02": (5, 1_000_000)}
+    ids = "string(id div 1000) AS supplier_id", "string(id % 1000) AS material_id"
+    lines = stack(spark.range(*spans[m]).selectExpr(*ids, f"DATE '{m}' order_date") for m in spans)
+    sketches = output.write("sketches", relations.monthly_sketches(lines))
+    assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 2 << 20
+    found = {row[:2]: row[2:] for row in relations.changes_between_periods(sketches).collect()}
+    chosen = dict(before=("2025-01", "2025-01"), after=("2025-02", "2026-01"))
+    found["spans"] = procurement.compare_supply_periods(sketches=sketches, **chosen).first()
+    exact = {
+        ("2024-12", "2025-01"): (100_000, 500_000, 900_000),
+        ("2024-12", "2025-02"): (999_995, 0, 5),
+        ("2025-01", "2025-02"): (100_000, 899_995, 500_000),
+        ("2024", "2025"): (999_995, 500_000, 5),
+        "spans": (100_000, 899_995, 500_000),
+    }
+    assert found.keys() == exact.keys()
+    for pair, counts in exact.items():
+        assert tuple(found[pair]) == pytest.approx(counts, abs=0.005 * sum(counts))

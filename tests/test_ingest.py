@@ -14,8 +14,8 @@ from supplyloom.plans.ingest import jobs
 from supplyloom.sources import csv_files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.inbox import Inbox
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import SCHEMAS, SchemaError
-from supplyloom.sources.tables import Output
 from tests.comparing import assert_same_rows
 from tests.rough_tables import FREE_TEXT, rough_rows, write_csv
 from tests.sample_rows import picked
@@ -72,15 +72,15 @@ def test_undeclared_and_differently_named_columns_are_kept(spark, inbox, output,
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_unless_its_fields_span_lines(spark, tmp_path, settings, line_end):
+def test_a_large_file_is_split_even_if_its_fields_span_lines(spark, tmp_path, settings, line_end):
     settings({"spark.sql.files.maxPartitionBytes": "1kb"})
-    for name, text, splits in [("flat.csv", 'a,"b"', True), ("tall.csv", 'a\n"b"', False)]:
+    for name, text in [("flat.csv", 'a,"b"'), ("tall.csv", 'a\n"b"')]:
         rows = [dict(id=str(number), text=text) for number in range(500)]
         write_csv(tmp_path / name, ["id", "text"], rows, "utf-8-sig", lineterminator=line_end)
         loaded = csv_files.read_text(spark, csv_files.inspect(spark, [str(tmp_path / name)]))
         found = loaded.selectExpr("id", "text", "spark_partition_id() AS task").collect()
         assert_same_rows([row[:2] for row in found], [row.values() for row in rows])
-        assert (len({row.task for row in found}) > 1) == splits
+        assert len({row.task for row in found}) > 1
 
 
 def test_unparsable_rows_are_kept_apart(inbox, output, load_items):
@@ -220,11 +220,12 @@ def test_every_file_and_row_is_loaded_or_reported(spark, tmp_path, output, load)
         jobs.ingest_forecast_csv(spark, str(folder), output.folder)
         tables = "current_forecast", "current_forecast_rejected", "current_forecast_passed_over"
     loaded, refused, left_out = map(output.read, tables)
-    assert picked(loaded, "product_id") == [("a.csv",), ("c.Csv",)]
+    # In an inbox, a hidden name marks a delivery that is still being written.
+    taken = {"a.csv", "c.Csv", *["_b.csv"] * (load == "folder")}
+    assert picked(loaded, "product_id") == sorted((name,) for name in taken)
     assert ["extra" in row.record for row in refused.collect()] == [True]
-    assert {
-        Path(row.source_file).name for row in left_out.collect()
-    } == {"_b.csv", "e.csv", "f.txt"}
+    reported = {Path(row.source_file).name for row in left_out.collect()}
+    assert reported == {"_b.csv", "e.csv", "f.txt"} - taken
 
 
 def test_cleaning_silver_again_alters_nothing(spark, rough_dir, output, tmp_path):

@@ -3,7 +3,7 @@
 from datetime import date
 
 from supplyloom.plans.inventory import jobs
-from tests.sample_rows import counted, header, line, picked, update
+from tests.sample_rows import counted, header, line, picked, shipped, update
 
 
 def test_stock_is_replenished_to_a_month_of_supply(spark, given):
@@ -72,3 +72,20 @@ def test_closing_a_month_again_rewrites_only_that_month(spark, given, output):
     november, feed = sorted(set(first.inputFiles()) & set(again.inputFiles()))
     [rewritten] = set(again.inputFiles()) - {november, feed}
     assert "month=2025-11" in november and "month=2025-12" in rewritten
+
+
+def test_the_ledger_bridges_missing_counts_and_ages_stock(spark, given):
+    def left(month, quantity):
+        return shipped(month, "1", quantity, location_id="L", actual_ship_timestamp=f"{month}-09")
+
+    stock = {"2025-01": 10, "2025-03": 3, "2025-04": 6, "2025/05": 1}
+    sent = {"2024-12": 50, "2025-01": 2, "2025-02": 1, "2025-03": 4, "2025-05": 70}
+    folder = given(
+        inventory_record=[counted(*entry) for entry in stock.items()] * 2,
+        shipment_item=[left(*entry) for entry in sent.items()] * 2,
+    )
+    assert [row[2:] for row in picked(jobs.stock_movement_ledger(spark, folder))] == [
+        ("2025-01", None, 0, 2, 12, 0, 10, 0),
+        ("2025-03", "2025-01", 10, 5, 0, 2, 3, 0),
+        ("2025-04", "2025-03", 3, 0, 3, 0, 6, 3),
+    ]

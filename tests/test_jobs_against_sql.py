@@ -15,6 +15,7 @@ WITHOUT_STATEMENT = [
     "approx_delivery_lead_times",
     "approx_purchase_distincts",
     "approx_purchase_quartiles",
+    "approx_supply_relation_changes",
     "learn_demand_quantiles",
     "learn_late_receipts",
     "score_open_purchases",

@@ -109,6 +109,18 @@ def test_a_need_is_booked_once_wherever_the_job_stops(spark, small_plant, commit
     assert picked(bronze.table("po_header"), "purchase_order_id") == numbers
 
 
+def test_two_deliveries_book_the_same_needs_as_their_union(spark, small_plant, output):
+    def book(quantities, folder):
+        write_table(Path(small_plant), "order_item", [line("1", number) for number in quantities])
+        booked = jobs.book_purchase_orders(spark, small_plant, folder)
+        return picked(booked, "material_id", "quantity")
+
+    book([2], output.folder)
+    union = book([2, 2, 2, 5], None)
+    assert book([2, 2, 2, 5], output.folder) == union == book([2, 2, 2, 5], output.folder)
+    assert ("component_need", "booked_before", len(union)) in picked(output.read("booking_counts"))
+
+
 def test_stock_terms_set_each_products_cover_and_each_sites_room(spark, given):
     def terms(product_id, lead_weeks):
         costs = dict(unit_holding_cost=1, unit_shortage_cost=1_000_000, cycle_weeks=1)

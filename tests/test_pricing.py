@@ -3,8 +3,13 @@
 from datetime import date
 from decimal import Decimal
 
-from supplyloom.operators.pricing import PriceSchedule
+import pytest
+
+from supplyloom.operators import periods
+from supplyloom.operators.pricing import SWEEP_SETTING, PriceSchedule
 from supplyloom.plans.pricing import jobs
+from supplyloom.statements import statement
+from tests.comparing import assert_matches_sql
 from tests.sample_rows import header, line, picked, price
 
 
@@ -60,3 +65,22 @@ def test_inverted_periods_are_stored_as_violations(spark, given, output):
     jobs.price_condition_check(spark, given(price_condition=conditions), output.folder)
     assert picked(output.read("inverted_price_conditions"), "price_condition_id") == [("PC-1",)]
     assert picked(output.read("price_condition_totals")) == [(2, 1, 1, 0.5)]
+
+
+@pytest.mark.parametrize("job", [jobs.priced_order_lines, jobs.price_match_violations])
+def test_the_sweep_finds_the_same_prices_without_a_range_join(spark, rough_dir, settings, job):
+    settings({SWEEP_SETTING: "true"})
+    result = job(spark, rough_dir)
+    assert_matches_sql(result, statement(job.__name__), rough_dir)
+    steps = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in steps if "Join " in step and "valid_" in step]
+
+
+@pytest.mark.parametrize("count", [2, 1500])
+def test_a_swept_line_meets_one_row_however_many_periods_there_are(spark, count):
+    length, day = 1500 // count, "date_from_unix_date(int({}))".format
+    ends = f"{day(f'id * {length}')} valid_from", f"valid_from + {length - 1} valid_to"
+    timeline = spark.range(count).selectExpr("1 AS key", *ends, "id AS price")
+    lines = spark.range(30_000).selectExpr("1 AS key", f"{day('id % 1500')} AS day")
+    met = lines.join(periods.sweep_days(lines, timeline, ["key"], "day"), ["key", "day"])
+    assert met.count() == met.where(f"price = unix_date(day) div {length}").count() == 30_000

@@ -5,9 +5,10 @@ from decimal import Decimal
 import pytest
 
 from supplyloom.plans.procurement import jobs
+from supplyloom.sources import folders
 from supplyloom.sources.bronze import Bronze
 from tests.sample_rows import line, picked, purchase
-from tests.stopping import stopped_at
+from tests.stopping import stopped_at, stopped_before
 
 
 @pytest.fixture
@@ -70,7 +71,7 @@ def test_a_restarted_rescale_never_scales_twice(spark, given):
         jobs.rescale_purchase_amounts(spark, folder, folder, **factors)
         return Bronze(spark, folder).po_item.first().line_total_incl_tax
 
-    with stopped_at("rescaled_amount_summary"):
+    with stopped_before(folders, "write_parquet"):
         rescaled(class_factors=None)
     assert rescaled(class_factors=None) == -32
     assert rescaled(general_factor=None) == -38
@@ -106,7 +107,7 @@ def test_undeclared_columns_survive_every_change(spark, lines, output):
 
 
 def test_appending_skips_known_orders_and_keeps_stored_files(spark, lines, output):
-    stored = output.write("po_item", lines(purchase("A", 1)))
+    stored = output.table("po_item").replace(lines(purchase("A", 1)))
     batch = lines(purchase("A", 10, line_number=2), purchase("B", 100), purchase("B", 100))
     batch = batch.select(*reversed(batch.columns))
     first, again = (jobs.append_new_purchase_lines(spark, output.folder, batch=batch) for _ in "12")
@@ -117,7 +118,7 @@ def test_appending_skips_known_orders_and_keeps_stored_files(spark, lines, outpu
 
 def test_a_merge_survives_a_stop_and_a_replay(spark, lines, output):
     old, recent = "PO-2022-000000001", "PO-2025-000000001"
-    output.write("po_item", lines(purchase(old), purchase(recent)))
+    output.table("po_item").replace(lines(purchase(old), purchase(recent)))
     received = dict(received_date="2025-02-08", received_quantity=4)
     receipt = purchase(recent, order_date="2025-02-01", **received)
     delivery = lines(receipt, receipt, purchase(recent, line_number=2, order_date=None))

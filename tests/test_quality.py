@@ -6,7 +6,7 @@ import pytest
 
 from supplyloom.plans.quality import jobs as quality
 from supplyloom.plans.sales import jobs as sales
-from supplyloom.sources.tables import Output
+from supplyloom.sources.output import Output
 from tests.sample_rows import header, line, picked, purchase
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from supplyloom import runtime
 from supplyloom.cli import all_jobs
+from supplyloom.functions.ids import DOCUMENTS_PER_BLOCK, LOCATIONS_PER_BLOCK
 from supplyloom.operators import joins, ordering
 from supplyloom.plans.gold import jobs as gold
 from supplyloom.plans.pricing import jobs as pricing
 from supplyloom.plans.procurement import jobs as procurement
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import SCHEMAS
-from supplyloom.sources.tables import Output
 from supplyloom.streaming import jobs as streaming
 from tests.executed_plans import recorded_plans
 from tests.rough_tables import write_table
@@ -127,7 +128,8 @@ def rows_written_since(earlier, table):
 
 def test_a_small_merge_costs_the_same_in_a_tenfold_table(spark, given, tmp_path):
     def merge(output, numbers):
-        lines = given(po_item=[purchase(f"PO-2025-{number:09d}") for number in numbers])
+        gap = DOCUMENTS_PER_BLOCK // 512
+        lines = given(po_item=[purchase(f"PO-2025-{number * gap:09d}") for number in numbers])
         procurement.merge_purchase_receipts(
             spark, output.folder, delivery=Bronze(spark, lines).po_item
         )
@@ -142,7 +144,8 @@ def test_a_small_merge_costs_the_same_in_a_tenfold_table(spark, given, tmp_path)
 
 def test_a_small_batch_rewrites_one_block_of_stock_and_no_seen_invoice(spark, tmp_path, output):
     def arrive(name, numbers):
-        stock = [update("2025-12-01", 1, location_id=f"S{number:06d}") for number in numbers]
+        gap = LOCATIONS_PER_BLOCK // 16
+        stock = [update("2025-12-01", 1, location_id=f"S{number * gap:06d}") for number in numbers]
         costs = [
             dict(cost_id=f"TC-2025-{n + len(name):09d}", billing_date="2025-01-31") for n in numbers
         ]

@@ -2,16 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from supplyloom.statements import statement
-from supplyloom.streaming import jobs
+from supplyloom.streaming import jobs, overdue
 from supplyloom.streaming.upserts import Pace
 from tests.comparing import assert_matches_sql
 from tests.rough_tables import rough_rows, write_table
-from tests.sample_rows import picked, update
+from tests.sample_rows import header, line, picked, price, shipped, update
 from tests.stopping import commit_count, stopped_at
 
 STREAMS = [
@@ -74,3 +75,91 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, output)
                 query.processAllAvailable()
                 query.stop()
     assert picked(running.result(), "inventory_quantity") == [(2,)]
+
+
+FEED_JOBS = {
+    "intake": (
+        jobs.stream_order_intake,
+        ["order_header", "order_item"],
+        ["accepted_order_lines", "held_order_lines", "intake_progress"],
+    ),
+    "alerts": (
+        jobs.stream_overdue_alerts,
+        ["order_item", "shipment_item"],
+        ["overdue_alert_events", "overdue_alerts", "_alert_timers"],
+    ),
+}
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, output):
+    """Add a file to each of a job's two feeds, and run the job until it has caught up."""
+
+    def run(name, *deliveries):
+        job, feeds, _ = FEED_JOBS[name]
+        for feed, rows in zip(feeds, deliveries):
+            write_table(tmp_path / f"{feed}.parquet", feed, rows, f"part-{time.monotonic_ns()}")
+        return job(spark, str(tmp_path), output.folder)
+
+    return run
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_a_stop_between_any_two_tables_changes_nothing(tmp_path, deliver, name):
+    job, feeds, tables = FEED_JOBS[name]
+    for standing in ("price_condition", "partner_master", "item_master"):
+        write_table(tmp_path, standing, rough_rows(standing, seed=9))
+    first, second = ([rough_rows(feed, seed=9)[part::2] for feed in feeds] for part in (0, 1))
+    deliver(name, *first)
+    for table, rows in zip(tables, [second, [], []]):
+        with stopped_at(f"{table}/_commits/000002"):
+            deliver(name, *rows)
+    assert_matches_sql(deliver(name), statement(job.__name__), str(tmp_path))
+
+
+def test_a_line_waits_expires_and_is_still_priced_once(tmp_path, output, deliver):
+    def statuses(headers, lines):
+        return picked(deliver("intake", headers, lines), "order_id", "status", "revenue")
+
+    write_table(tmp_path, "price_condition", [price(100)])
+    write_table(tmp_path, "partner_master", [dict(partner_id="A", partner_type="dealer")])
+    write_table(tmp_path, "item_master", [dict(product_id="P")])
+    waiting = statuses([header("B-1", "2025-04-15")], [line("A-1"), line("B-1")])
+    assert waiting == [("A-1", "waiting", None), ("B-1", "accepted", 110)]
+    assert statuses([header("B-2", "2025-04-16")], [])[0] == ("A-1", "expired", None)
+    write_table(tmp_path, "price_condition", [price(200)])
+    released = statuses([header("A-1"), header("B-1", "2025-04-15")], [line("B-2", product_id="Q")])
+    assert released == [
+        ("A-1", "accepted", 220),
+        ("B-1", "accepted", 110),
+        ("B-2", "unknown_product", None),
+    ]
+    progress = picked(output.read("intake_progress").drop("clock"))
+    assert progress == [(1, 1, 0, 1, 0), (2, 0, 0, 0, 1), (3, 1, 1, 0, 0)]
+
+
+def test_the_clock_alone_raises_an_alert_and_wakes_no_other_block(output, deliver, monkeypatch):
+    def ordered(order_id, day):
+        return line(order_id, 2, promised_delivery_date=f"2025-03-{day}")
+
+    def left(order_id, day, quantity=2):
+        return shipped(day, order_id, quantity, actual_ship_timestamp=f"2025-03-{day}")
+
+    def recording(state, evaluate=overdue.short_lines):
+        evaluated.append({row.order_id for row in state.collect()})
+        return evaluate(state)
+
+    evaluated = []
+    monkeypatch.setattr(overdue, "short_lines", recording)
+    lines = [ordered("A-1", 10), ordered("B-1", 10), ordered("C-1", 30)]
+    assert deliver("alerts", lines, [left("X-1", 10)]).isEmpty()
+    assert picked(deliver("alerts", [], [left("X-1", 11)]), "order_id") == [("A-1",), ("B-1",)]
+    assert evaluated[-1] == {"A-1", "B-1", "X-1"}
+    alerts = deliver("alerts", [], [left("A-1", 10), left("B-1", 12, 1), left("B-1", 13, 1)])
+    assert picked(alerts, "order_id", "cleared_at") == [("B-1", datetime(2025, 3, 13))]
+    assert picked(output.read("overdue_alert_events"), "batch", "order_id", "event") == [
+        (2, "A-1", "raised"),
+        (2, "B-1", "raised"),
+        (3, "A-1", "withdrawn"),
+        (3, "B-1", "cleared"),
+    ]

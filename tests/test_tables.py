@@ -1,9 +1,13 @@
 """Stored tables: whole or nothing, once per delivery, and nothing is ever removed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from supplyloom.sources import tables
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.folders import write_csv
 from supplyloom.sources.schemas import SCHEMAS, SchemaError, conform
 from supplyloom.sources.tables import Delivery, Table
 from tests.rough_tables import FREE_TEXT
@@ -31,16 +35,36 @@ def test_replacing_keeps_what_readers_already_have(output, frame):
     assert (numbers(before), numbers(table.read())) == ([1], [2])
 
 
-def test_other_readers_find_each_row_once_at_the_reported_location(spark, output, frame):
+def test_other_readers_never_find_two_versions_at_once(spark, output, frame):
     table = output.table("t", partition_by="part")
     for number in (1, 2):
         table.replace(frame(("a", number), ("b", 10 * number)))
-    assert picked(spark.read.parquet(table.location()), "part", "n") == [("a", 2), ("b", 20)]
+    assert picked(output.read("t"), "part", "n") == [("a", 2), ("b", 20)]
     with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
         spark.read.parquet(table.path)
-    table.append(frame(("c", 3)))
-    with pytest.raises(ValueError, match="export"):
-        table.location()
+
+
+def test_files_and_commits_stay_small_over_a_hundred_appends(output, frame):
+    table = output.table("t", partition_by="part")
+    for number in range(100):
+        table.append(frame(("ab"[number % 2], number)), Delivery("feed", number))
+    assert numbers(table.read()) == list(range(100))
+    assert len(table.read().inputFiles()) < 2 * tables.SMALL_APPENDS
+    assert max(path.stat().st_size for path in Path(table.path, "_commits").glob("*.json")) < 1000
+
+
+def test_only_small_appends_are_gathered_and_a_stop_loses_none(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_APPENDS", 2)
+    monkeypatch.setattr(tables, "SMALL_BYTES", 10_000)
+    table, one = output.table("t"), spark.sql("SELECT -1L AS id")
+    large = set(table.replace(spark.range(10_000)).inputFiles())
+    table.append(one, Delivery("feed", 0))
+    with stopped_at("_commits/000004"):
+        table.append(one, Delivery("feed", 1))
+    for number in (1, 2):
+        table.append(one, Delivery("feed", number))
+    assert table.read().count() == 10_003
+    assert len(set(table.read().inputFiles()) ^ large) == 2
 
 
 def test_a_stopped_write_is_never_seen(output, frame):
@@ -61,7 +85,6 @@ def test_a_delivery_counts_once_even_after_a_rewrite(output, frame):
     table.rewrite(table.read())
     table.append(frame(("a", 1)), Delivery("feed", 0))
     assert numbers(table.read()) == [1, 2]
-    assert numbers(table.spark.read.parquet(table.location())) == [1, 2]
 
 
 def test_appending_other_columns_is_refused(output, frame):
@@ -94,14 +117,13 @@ def test_an_unpartitioned_table_is_merged_as_a_whole(output, frame):
 def test_a_partition_can_be_replaced_by_nothing(output, frame):
     table = output.table("t", partition_by="part")
     table.replace(frame(("2025-11", 1), ("2025-12", 2)))
-    table.replace_partition("2025-12", frame(("x", 0)).limit(0))
+    table.replace_partitions(frame(("2025-12", 0)), frame(("x", 0)).limit(0))
     assert numbers(table.read()) == [1]
 
 
 def test_csv_tables_keep_any_text(spark, output):
     rows = list(enumerate(text for text in FREE_TEXT if text)) + [(-1, None)]
-    table = output.table("t", file_format="csv")
-    stored = table.replace(spark.createDataFrame(rows, "n int, text string"))
+    stored = write_csv(spark.createDataFrame(rows, "n int, text string"), output.path("t"))
     assert sorted(map(tuple, stored.collect())) == sorted(rows)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from supplyloom.plans.bom import jobs as bom
 from supplyloom.plans.dashboard import jobs as dashboard
+from supplyloom.plans.exports.jobs import export_table
 from supplyloom.plans.gold import jobs as gold
 from supplyloom.plans.ingest import jobs as ingest
 from supplyloom.plans.inventory import jobs as inventory
@@ -15,8 +16,8 @@ from supplyloom.plans.procurement import jobs as procurement
 from supplyloom.plans.sales import jobs as sales
 from supplyloom.sources import files
 from supplyloom.sources.bronze import Bronze
+from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import PART_SCHEMAS, SchemaError, schema_of
-from supplyloom.sources.tables import Output
 from supplyloom.streaming import jobs as streaming
 from supplyloom.streaming.upserts import Pace
 from tests.rough_tables import write_csv, write_table
@@ -71,9 +72,8 @@ def test_rerun_layers_and_exports_are_plain_folders_with_each_row_once(spark, gi
         ingest.build_silver_layer(spark, folder, output.folder, tables=["po_item"])
         gold.build_gold_layer(spark, folder, output.folder)
         dashboard.export_aggregate_csv(spark, folder, output.folder)
-    silver, kpi, export = (
-        output.table(n).location() for n in ("po_item", "ebitda", "aggregate_export")
-    )
+        export_table(rows=output.read("ebitda"), target=output.path("kpi"))
+    silver, kpi, export = map(output.path, ("po_item", "kpi", "aggregate_export"))
     assert picked(spark.read.parquet(silver), "line_total_incl_tax") == [(2,)]
     assert picked(spark.read.parquet(kpi), "ebitda") == [(-2,)]
     assert picked(spark.read.csv(export, header=True), "value_sum") == [("2.00",)]
