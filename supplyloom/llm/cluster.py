@@ -1,12 +1,8 @@
 """How the text operators use the cluster: Python tasks, scratch tables and joins with hot keys."""
 
-import io
 import math
 import string
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,7 +13,7 @@ from pyspark.sql.types import StructType
 from supplyloom.functions.columns import quoted
 from supplyloom.llm.arrays import Ragged, portions
 from supplyloom.operators.joins import mark_maybe_present
-from supplyloom.runtime import new_folder
+from supplyloom.runtime import new_folder, ship_library
 from supplyloom.sources import files
 
 # The most rows of ids or digests that are ever broadcast: some tens of megabytes.
@@ -27,7 +23,6 @@ BROADCAST_KEYS = 1_000_000
 BATCH_BYTES = 7 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_applications_with_library: set[str] = set()
 
 
 def id_of(name: str) -> Column:
@@ -55,23 +50,7 @@ def prepare_session(spark: SparkSession) -> None:
     """Get a session ready for Python tasks on long texts. A batch size that is set there stays."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_library:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.absolute(spark, f"{new_folder(spark, package.name)}.zip")
-        files.create(spark, path, content.getvalue())
-        context.addPyFile(path)
-    _applications_with_library.add(context.applicationId)
+    ship_library(spark)
 
 
 def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
@@ -197,9 +176,5 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
 
 def open_folder(folder: str) -> fs.FileSystem:
     """A task's access to the files in a folder, given in the full form of ``files.absolute``."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
-    scheme = "s3" if scheme == "s3a" else scheme
-    system, path = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
+    system, path = files.locate_in_task(folder)
     return fs.SubTreeFileSystem(path, system)
