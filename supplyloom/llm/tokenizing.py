@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from threading import Timer
@@ -28,6 +29,7 @@ _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 # A space, then letters of ASCII and Latin-1 in UTF-8.
 _PLAIN_WORD = r"^ ([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 _SEPARATOR = "|"
+_LEADING_SIGNS = re.compile(r"[<|\[]*")
 
 _BYTES = np.arange(256)
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in _BYTES])
@@ -63,17 +65,19 @@ def ids_column(ids: Ragged, as_bytes: bool) -> pa.Array:
 class Vocabulary:
     """A tokenizer that travels to the executors, which therefore need no copy of its file.
 
-    No special tokens are added, and their spellings within a text are ordinary text.
+    No special tokens are added. One that is spelt out in a text gets its own id, as in the library;
+    with ``special_as_text`` it is ordinary text instead, so that no document can forge an end mark.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, special_as_text: bool = False):
+        self.special_as_text = special_as_text
         definition = read_vocabulary(spark, path).decode()
         self.size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, texts: Ragged, end_id: int | None) -> Ragged:
         """Within a task, the ids of some texts in UTF-8, each followed by ``end_id`` if given."""
-        ids = _encoder(self._definition.value).encode(texts)
+        ids = _encoder(self._definition.value, self.special_as_text).encode(texts)
         _forget_when_idle()
         if end_id is None:
             return ids
@@ -90,8 +94,8 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> "_Encoder":
-    return _Encoder(definition)
+def _encoder(definition: str, special_as_text: bool) -> "_Encoder":
+    return _Encoder(definition, special_as_text)
 
 
 def _forget_when_idle() -> None:
@@ -107,20 +111,33 @@ def _forget_when_idle() -> None:
 class _Encoder:
     """Gives the library's ids, but asks it only once for each word while that is remembered."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         # A task has one core, and every further thread of the library would hold memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(definition))
+        special = [] if special_as_text else self.tokenizer.get_added_tokens_decoder().values()
+        # The signs that special tokens start with. Unlike their letters, these have no other case.
+        self.special_starts = {_LEADING_SIGNS.match(token.content)[0] for token in special}
         self.words = pa.array([], pa.large_binary())
         self.ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         if not self.by_word:
             return self._ask_library(texts.to_binary())
+        whole = np.zeros(len(texts.lengths), bool)
+        for start in self.special_starts:
+            whole |= np.array(pc.match_substring_regex(texts.to_binary(), re.escape(start)), bool)
+        if not whole.any():
+            return self._by_word(texts)
+        plain = self._by_word(Ragged.of_texts(texts.to_binary().filter(~whole)))
+        both = plain.then(self._ask_library(texts.to_binary().filter(whole)))
+        return both.take(np.argsort(np.argsort(whole, kind="stable")))
+
+    def _by_word(self, texts: Ragged) -> Ragged:
         cuts = _word_cuts(texts)
         numbered = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         ids = self._recall(numbered.dictionary).take(numbered.indices.to_numpy())

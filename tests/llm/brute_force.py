@@ -57,7 +57,6 @@ def kept_words(texts, window):
 
 def token_ids(path, texts):
     tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.encode_special_tokens = True
     encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 

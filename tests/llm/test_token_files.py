@@ -17,6 +17,7 @@ from tests.llm.texts import AWKWARD, LONG
 from tests.test_lost_executors import losing_shuffle_output
 
 TRICKY = st.text(" \n\t\r\x0b\x1c\x85\xa0 　'.,<sStlaZéΣİ̸́1表") | st.text()
+SPECIAL = st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|STARTOFTEXT|>", "<|", "|>"])
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -25,13 +26,19 @@ def encoder(request, tokenizer_dir):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(TRICKY, min_size=1))
+@given(st.lists(TRICKY | st.lists(TRICKY | SPECIAL).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_librarys_ids(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     found = encoder.encode(Ragged.of_texts(pa.array(texts)))
     assert encoder.by_word and [row.tolist() for row in found.rows()] == expected
 
 
+def test_a_spelt_out_special_token_is_itself_unless_asked_otherwise(spark, table, tokenizer_dir):
+    path, docs = str(tokenizer_dir / "byte_bpe_50k.json"), table([(1, "a <|endoftext|> b")])
+    usual, as_text = (Vocabulary(spark, path, choice).ids(docs.text) for choice in (False, True))
+    assert [50256 in ids for ids in docs.select(usual, as_text).first()] == [True, False]
+
+
 def test_other_tokenizers_get_whole_texts(spark, table, tokenizer_dir, tmp_path):
     definition = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -12,7 +12,7 @@ AWKWARD = [
     "nul\0 and \x1c controls \x85 \xa0no-break em　wide  ",
     "ΣΟΦΟΣ. İstanbul é ́ ﬁ ≮ ß",
     "価格表 😀👩‍🔬 ﻿ \U0010ffff",
-    "a \N{LOWER ONE EIGHTH BLOCK}marked word <s> <0x41>  <|endoftext|>",
+    "a \N{LOWER ONE EIGHTH BLOCK}marked word <s> <0x41>  <|endoftext|>x<|StartOfText|>",
 ]
 
 
@@ -30,4 +30,11 @@ def edited(words, seed, changes):
     return words
 
 
+def form_letter(seed, choices=30):
+    """Two hundred words, of which every tenth is filled in from a few choices."""
+    chance, words = random.Random(seed), prose("letter", 200)
+    words[5::10] = (f"{word}-{chance.randrange(choices)}" for word in words[5::10])
+    return " ".join(words)
+
+
 LONG = " ".join(prose("long", 150_000))
