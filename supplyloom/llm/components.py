@@ -20,8 +20,10 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        by_node = edges.repartition("node").sortWithinPartitions("node")
-        edges = scratch.table(by_node.mapInArrow(_merge_locally, "node long, root long"))
+        # Merging before the shuffle too leaves a node one link per batch, however many it had.
+        thinned = edges.mapInArrow(_merge_locally, edges.schema)
+        by_node = thinned.repartition("node").sortWithinPartitions("node")
+        edges = scratch.table(by_node.mapInArrow(_merge_locally, edges.schema))
         as_parent = edges.selectExpr("root AS node", "null AS root")
         parents = scratch.table(
             edges.union(as_parent)

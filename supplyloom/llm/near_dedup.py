@@ -8,14 +8,13 @@ form a region. Links are then looked for in two steps, and always confirmed on t
    its neighbour in the order and the centre of its leaf; the few with which it shares the longest
    prefixes over all trees are tried. That joins the bulk of a group with linear work.
 2. Nothing is lost by that limit: in every region that still holds several components, each node
-   outside the largest one is compared with the other components' nodes, in tiles of bounded size.
-   A passage that many documents share would fill regions with unlinked nodes and make that
-   quadratic, so such crowds first lose the nodes that provably share too few shingles for a link.
+   outside the largest one is screened against the other components' nodes, in tiles of bounded
+   size. A shared passage or a form letter fills regions with unlinked nodes, which would make that
+   quadratic. The nodes of all such crowds are divided further, by ``prefix_filter``.
 
-The components are therefore those that comparing all pairs of every region would give.
+Every test that rules a pair out is exact, so a link is found whenever its ends share a region.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyloom.llm import cluster, components
+from supplyloom.llm import cluster, components, prefix_filter
 from supplyloom.llm.arrays import (
     SLICE_BYTES,
     Ragged,
@@ -33,6 +32,7 @@ from supplyloom.llm.arrays import (
     mix,
     odd_constants,
     offsets_of,
+    owners,
     ranges,
     run_starts,
     runs,
@@ -46,13 +46,13 @@ LEVELS = 8
 FIRST_TRIES = 3
 # The centre of a large group is tried by many nodes, which are salted into this many jobs.
 JOBS_PER_HOST = 8
-# A pair is ruled out unseen if its signatures agree this many standard deviations too little.
-SCREENING_MARGIN = 5
+PARITY_BITS = 2048
 
+# The tree of the regions into which crowds are divided.
+_NO_TREE = -1
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_SKETCHES = (
-    "source struct<id long, text_hash long>, n_shingles long, set_digest binary, signature binary"
-)
+_SKETCHES = """source struct<id long, text_hash long>, n_shingles long, set_digest binary,
+    signature binary, parities binary"""
 _REQUESTS = "job long, node long, label long, partners array<long>"
 
 
@@ -73,12 +73,12 @@ class Forest:
     root_depth: int = 5
     leaf_size: int = 128
     tile_size: int = 256
-    crowd_tiles: int = 16
+    crowd_tiles: int = 1
 
     @property
     def signature_length(self) -> int:
-        """Bytes in a signature: enough for all trees and for a close estimate of similarity."""
-        return max(self.trees * self.root_depth + LEVELS, 256)
+        """Bytes in a signature: the roots of all trees, and the levels below the last."""
+        return self.trees * self.root_depth + LEVELS
 
     def shingle_sets(self, texts: Ragged) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles."""
@@ -109,6 +109,18 @@ class Forest:
         return 100 * common >= self.percent * (len(ours) + len(theirs) - common)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, as packed bits, which of some classes of shingles it has an odd number of.
+
+    Two sets differ in at least as many shingles as their parities do in bits (Sandes et al., 2017).
+    """
+    classes = (np.concatenate(sets) % np.uint64(PARITY_BITS)).view(np.int64)
+    odd = np.zeros((len(sets), PARITY_BITS // 8), np.uint8)
+    rows, bits = owners(offsets_of([*map(len, sets)])), (1 << classes % 8).astype(np.uint8)
+    np.bitwise_xor.at(odd.ravel(), rows * odd.shape[1] + classes // 8, bits)
+    return odd
+
+
 def find_near_copies(
     docs: DataFrame, forest: Forest = Forest(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -140,7 +152,7 @@ def _find(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> DataFr
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.table(_sketches(texts, forest))
         nodes = scratch.table(
-            sketches.groupBy("set_digest", "n_shingles", "signature")
+            sketches.groupBy("set_digest", "n_shingles", "signature", "parities")
             .agg(
                 F.min("source").alias("source"),
                 F.min("source.id").alias("least_id"),
@@ -163,11 +175,11 @@ def _find(docs: DataFrame, forest: Forest, id_col: str, text_col: str) -> DataFr
         labelled = scratch.table(components.relabel(alone, merged(_first_tries(members, forest))))
         mixed = _mixed_regions(members, labelled, with_texts, forest, scratch)
         rest = merged(_remaining_pairs(mixed, labelled, forest))
-        final = scratch.table(components.relabel(labelled.drop("signature"), rest))
+        final = scratch.table(components.relabel(labelled.drop("signature", "parities"), rest))
 
         names = final.groupBy("label").agg(F.min("least_id").alias("name"))
         named = scratch.table(lookup(final, names, ["label"]).select("set_digest", "size", "name"))
-        rows = cluster.join_groups(sketches.drop("signature"), named, "set_digest", "source")
+        rows = cluster.join_groups(sketches, named, "set_digest", "source")
         component = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("source.id"))
         kept = F.col("source.id").eqNullSafe(component)
         return checkpoint(
@@ -184,6 +196,7 @@ def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "signature": [row.tobytes() for row in forest.signatures(sets)],
+                "parities": [row.tobytes() for row in parities(sets)],
             }
         )
 
@@ -277,9 +290,10 @@ def _mixed_regions(
     crowds = grids.where(F.col("rows") > forest.crowd_tiles).select("region")
     if not crowds.isEmpty():
         inside, outside = (members.join(crowds, "region", how) for how in ("semi", "anti"))
-        crowd = with_texts(inside.select("node", "label").distinct())
-        staying = inside.join(_linkable(crowd, forest, scratch), "node", "semi")
-        members = scratch.table(outside.unionByName(staying))
+        crowd = scratch.table(_sets(with_texts(inside.select("node", "label").distinct()), forest))
+        divided = prefix_filter.buckets(crowd, forest.percent, scratch)
+        divided = divided.selectExpr("bucket AS region", "node", f"{_NO_TREE} AS tree")
+        members = scratch.table(outside.unionByName(divided.join(weighed, "node")))
         grids = scratch.table(_grids(members))
     return members.join(grids, "region")
 
@@ -295,12 +309,8 @@ def _grids(members: DataFrame) -> DataFrame:
     return grids.where("rows > 0")
 
 
-def _linkable(crowd: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Of rows of ``node``, ``label`` and ``text``, the nodes that may link with another label's.
-
-    The two ends of a link have at least ``percent`` of their shingles in common, so each has that
-    many which are not its own component's alone. Counting those takes linear work.
-    """
+def _sets(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of ``node``, ``label`` and ``text`` with the ``shingles`` in place of the text."""
 
     def shingle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = forest.shingle_sets(Ragged.of_texts(batch["text"]))
@@ -308,14 +318,7 @@ def _linkable(crowd: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
         yield batch.select(["node", "label"]).append_column("shingles", listed.to_lists())
 
     schema = "node long, label long, shingles array<long>"
-    sets = scratch.table(cluster.map_batches(crowd, shingle, schema, SLICE_BYTES))
-    held = sets.selectExpr("node", "label", "size(shingles) AS n", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("size"), (F.min("label") < F.max("label")).alias("shared")
-    )
-    shared = scratch.table(holders.where("shared").drop("shared"))
-    counted = cluster.join_groups(held, shared, "shingle", "node").groupBy("node", "n").count()
-    return counted.where(f"100 * count >= {forest.percent} * bigint(n)").select("node")
+    return cluster.map_batches(crowd, shingle, schema, SLICE_BYTES)
 
 
 def _remaining_pairs(mixed: DataFrame, labelled: DataFrame, forest: Forest) -> DataFrame:
@@ -329,10 +332,12 @@ def _remaining_pairs(mixed: DataFrame, labelled: DataFrame, forest: Forest) -> D
             xxhash64(region, i, pmod(xxhash64(node), columns)) AS job, false AS visits)),
         if(label = largest, array(), transform(sequence(0, columns - 1), j -> struct(
             xxhash64(region, pmod(xxhash64(node), rows), j) AS job, true AS visits))))"""
-    tiles = mixed.join(labelled.select("node", "n_shingles", "signature"), "node").selectExpr(
+    sketches = labelled.select("node", "n_shingles", "signature", "parities")
+    tiles = mixed.join(sketches, "node").selectExpr(
         f"inline({placements})",
         "label = largest AS in_largest",
-        *("tree", "node", "label", "n_shingles", "signature"),
+        f"if(tree = {_NO_TREE}, null, signature) AS signature",
+        *("tree", "node", "label", "n_shingles", "parities"),
     )
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,28 +362,28 @@ def _whole_jobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _screened(tiles: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-    """Keep the pairs whose sizes and signatures allow a link, each in the first tree they share."""
+    """Keep the pairs whose sizes and parities allow a link, each in the first tree they share."""
     names = "job", "visits", "in_largest", "tree", "node", "label", "n_shingles"
     job, visits, in_largest, tree, node, label, size = (np.array(tiles[name]) for name in names)
-    length, share = forest.signature_length, forest.percent / 100
-    signature = Ragged.of_texts(tiles["signature"]).values.reshape(-1, length)
-    enough = length * share - SCREENING_MARGIN * math.sqrt(length * share * (1 - share))
+    odd = Ragged.of_texts(tiles["parities"]).values.reshape(len(job), -1).view(np.uint64)
+    signature = np.zeros((len(job), forest.signature_length), np.uint8)
+    signed = Ragged.of_texts(tiles["signature"]).values
+    signature[tree != _NO_TREE] = signed.reshape(-1, forest.signature_length)
     asked, partners = [], []
     for _, tile in runs(job):
         rows, needed = np.arange(tile.start, tile.stop), set()
         hosts = rows[~visits[tile]]
         for visitor in rows[visits[tile]]:
-            smaller = np.minimum(size[hosts], size[visitor])
-            larger = np.maximum(size[hosts], size[visitor])
-            ours_to_try = in_largest[hosts] | (label[hosts] < label[visitor])
-            others = hosts[ours_to_try & (100 * smaller >= forest.percent * larger)]
-            equal = signature[others] == signature[visitor]
-            close = np.flatnonzero(np.count_nonzero(equal, axis=1) >= enough)
-            if not len(close):
-                continue
-            by_tree = equal[close, : forest.trees * forest.root_depth]
-            first_shared = by_tree.reshape(len(close), forest.trees, -1).all(axis=2).argmax(axis=1)
-            if len(chosen := others[close[first_shared == tree[visitor]]]):
+            others = hosts[in_largest[hosts] | (label[hosts] < label[visitor])]
+            flipped = np.bitwise_count(odd[others] ^ odd[visitor]).sum(axis=1, dtype=np.int64)
+            apart = np.maximum(flipped, np.abs(size[others] - size[visitor]))
+            allowed = (100 - forest.percent) * (size[others] + size[visitor])
+            chosen = others[(100 + forest.percent) * apart <= allowed]
+            if len(chosen) and tree[visitor] > 0:
+                earlier = slice(tree[visitor] * forest.root_depth)
+                equal = signature[chosen, earlier] == signature[visitor, earlier]
+                chosen = chosen[~equal.reshape(len(chosen), tree[visitor], -1).all(2).any(1)]
+            if len(chosen):
                 asked.append(visitor)
                 partners.append(node[chosen])
                 needed.update(chosen.tolist())

@@ -1,17 +1,20 @@
 """Near copies and connected components, against comparing all pairs."""
 
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplyloom.llm import cluster, components, near_dedup
+from supplyloom.llm import cluster, components, near_dedup, prefix_filter
 from supplyloom.llm.arrays import Ragged
 from supplyloom.llm.cluster import Scratch
 from supplyloom.llm.near_dedup import Forest, drop_near_copies, find_near_copies
 from tests.llm import brute_force
-from tests.llm.texts import AWKWARD, LONG, edited, prose
+from tests.llm.texts import AWKWARD, LONG, edited, form_letter, prose
 from tests.sample_rows import picked
 from tests.test_lost_executors import losing_shuffle_output
 
@@ -25,6 +28,7 @@ def crowded_corpus():
     texts += [passage + edited(prose(seed, 12), seed, 4) for seed in range(0, 150, 10)]
     texts += [prose(f"edge {n}", 51)[:size] for n in range(10) for size in (51, 41 - n % 2)]
     texts = [*map(" ".join, texts), *AWKWARD, *AWKWARD, LONG, LONG.upper() + " more", "É", "é"]
+    texts += [form_letter(seed, choices=5) for seed in range(200)]
     random.Random(0).shuffle(texts)
     return dict(enumerate(texts, -5))
 
@@ -40,15 +44,46 @@ def test_no_link_is_lost_in_crowded_regions(spark, table, many_partitions, setti
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def pairs_in_buckets(spark, sets, labels):
+    """How many pairs the buckets hold, and each node's buckets."""
+    rows = [(node, labels[node], sorted(map(hash, held))) for node, held in enumerate(sets)]
+    crowd, homes = spark.createDataFrame(rows, "node long, label long, shingles array<long>"), {}
+    with Scratch(spark) as scratch:
+        members = prefix_filter.buckets(crowd, 80, scratch).collect()
+    for bucket, node in members:
+        homes.setdefault(node, set()).add(bucket)
+    return sum(math.comb(size, 2) for size in Counter(row[0] for row in members).values()), homes
+
+
 def test_a_crowd_keeps_just_the_nodes_that_share_enough_with_other_components(spark):
     passage = prose("passage", 80)
-    own = {1: [], 2: prose(2, 20), 3: prose(3, 21), 4: prose(4, 30), 5: prose(4, 31)}
-    own |= {6: prose(6, 30), 7: prose(6, 31)}
-    rows = [(n, 4 if n == 5 else n, " ".join(passage + words)) for n, words in own.items()]
-    crowd = spark.createDataFrame(rows, "node long, label long, text string")
-    with Scratch(spark) as scratch:
-        staying = near_dedup._linkable(crowd, Forest(shingle_words=1), scratch)
-        assert picked(staying, "node") == [(1,), (2,), (6,), (7,)]
+    own = [[], prose(2, 20), prose(3, 21), prose(4, 30), prose(4, 31), prose(6, 30), prose(6, 31)]
+    _, homes = pairs_in_buckets(spark, [passage + words for words in own], [0, 1, 2, 3, 3, 5, 6])
+    assert set(homes) == {0, 1, 5, 6}
+
+
+@pytest.mark.parametrize("pairs_per_row", [0, prefix_filter.PAIRS_PER_ROW])
+def test_similar_sets_share_a_bucket_at_any_depth(spark, monkeypatch, pairs_per_row):
+    monkeypatch.setattr(prefix_filter, "PAIRS_PER_ROW", pairs_per_row)
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(18), chance.randint(1, 16))) for _ in range(400)]
+    _, homes = pairs_in_buckets(spark, sets, range(400))
+    for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
+        assert 100 * len(ours & theirs) < 80 * len(ours | theirs) or homes[a] & homes[b]
+
+
+def test_form_letters_are_compared_far_less_often_than_they_pair(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "PAIRS_PER_ROW", 1)
+    sets = [brute_force.shingles(form_letter(seed), 2) for seed in range(1000)]
+    assert pairs_in_buckets(spark, sets, range(1000))[0] < 0.15 * math.comb(1000, 2)
+
+
+def test_parities_never_overstate_how_far_sets_differ():
+    sets = [np.unique(np.random.default_rng(n).integers(9000, size=n * n)) for n in range(60)]
+    odd = near_dedup.parities([held.astype(np.uint64) for held in sets])
+    for a, b in combinations(range(60), 2):
+        apart = len(np.setxor1d(sets[a], sets[b]))
+        assert min(apart / 2, 500) <= np.bitwise_count(odd[a] ^ odd[b]).sum() <= apart
 
 
 @pytest.mark.parametrize("most_keys", [cluster.BROADCAST_KEYS, 0])
