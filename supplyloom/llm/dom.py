@@ -37,6 +37,24 @@ ATTRIBUTE_HINTS = {
     "notice": "cookie cookies consent notice alert popup modal newsletter subscribe login search",
     "comment": "comment comments reply replies respond responses discussion disqus feedback",
 }
+# Of those, the words that are hardly ever what an article is about.
+TECHNICAL_WORDS = frozenset(
+    """masthead topbar nav navbar breadcrumb breadcrumbs pagination pager toc footer contentinfo
+    sidebar widget ad ads adv advert adsbygoogle promo cookie popup modal newsletter comment
+    comments disqus""".split()
+)
+# Words that go with a hint and say only where or what shape a part of the page is.
+LAYOUT_WORDS = frozenset(
+    """area bar block box buttons column container form global inline inner item items js left list
+    outer page panel posts articles primary right secondary section site slot title unit user wrap
+    wrapper""".split()
+)
+# A name that starts with one of these classifies the page, and names no part of it.
+CLASSIFYING_WORDS = frozenset("category tag topic has with no is".split())
+# Elements within a sentence. They belong to their block, whatever they are called.
+PHRASING = frozenset(
+    "a abbr b cite code dfn em font i kbd mark q samp small span strong sub sup time u var".split()
+)
 UNRENDERED = frozenset("script style title template noscript iframe svg object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an open element of these names, unless one of those lies between.
@@ -52,7 +70,7 @@ IMPLIED_ENDS = {
 # In training pages, "true" marks main text and "false" anything within it that is not.
 LABEL_ATTRIBUTE = "data-main"
 
-_MARKS = [*(f"<{kind}>" for kind in TAG_KINDS), *ATTRIBUTE_HINTS]
+_MARKS = [*(f"<{kind}>" for kind in TAG_KINDS), *ATTRIBUTE_HINTS, "vague", "vague comment"]
 _BIT = {name: 1 << place for place, name in enumerate(_MARKS)}
 _TAG_MARK = {tag: _BIT[f"<{kind}>"] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _HINT_MARK = {word: _BIT[hint] for hint, words in ATTRIBUTE_HINTS.items() for word in words.split()}
@@ -60,10 +78,13 @@ _CONTENT = _BIT["<content>"] | _BIT["content"]
 _CLUTTER = sum(
     _BIT[name] for name in "<furniture> <form> menu footer sidebar advert notice comment".split()
 )
+_CLUTTER_TAGS = _BIT["<furniture>"] | _BIT["<form>"]
+_VAGUE = _BIT["vague"] | _BIT["vague comment"]
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
-_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
+# Python refuses to read numbers of thousands of digits. Eight are past the last code point anyway.
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 class Node(NamedTuple):
@@ -87,8 +108,18 @@ class _Open(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _hints(value: str) -> int:
-    return sum({_HINT_MARK.get(token.lower(), 0) for token in _TOKEN.findall(value)})
+def _hints(name: str, is_id: bool) -> int:
+    """The marks for one class, role or id. Where it may as well name a subject, they are vague.
+
+    An id is often made from a heading, as in ``legal-background``, so it takes more to be clear.
+    """
+    words = [token.lower() for token in _TOKEN.findall(name)]
+    marks = sum({_HINT_MARK.get(word, 0) for word in words})
+    nothing_else = all(word in _HINT_MARK or word in LAYOUT_WORDS for word in words)
+    signs = nothing_else + (not TECHNICAL_WORDS.isdisjoint(words)) + (not is_id)
+    if not marks & _CLUTTER or (signs >= 2 and words[0] not in CLASSIFYING_WORDS):
+        return marks
+    return _BIT["vague comment" if marks & _BIT["comment"] else "vague"]
 
 
 class _TreeBuilder(HTMLParser):
@@ -123,12 +154,13 @@ class _TreeBuilder(HTMLParser):
         unrendered = top.unrendered or tag in UNRENDERED
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                marks |= _hints(value or "")
+                for part in (value or "").split():
+                    marks |= _hints(part, name == "id")
             elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
                 unrendered = unrendered or tag not in ("html", "body")
             elif name == LABEL_ATTRIBUTE:
                 label = value != "false"
-        owns_node = is_block or marks & _CLUTTER != 0 or label is not None
+        owns_node = is_block or (marks & _CLUTTER != 0 and tag not in PHRASING) or label is not None
         if owns_node:
             self.end_run("")
             self._add(marks, label)
@@ -190,7 +222,7 @@ class Pages:
         for html in documents:
             roots.append(len(self.nodes))
             builder = _TreeBuilder(self.nodes)
-            builder.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+            builder.feed(_LONG_NUMBER.sub(r"&#\1", html))
             builder.close()
         self.bounds = np.array([*roots, len(self.nodes)])
         *numbers, self.labels, self.texts, link_chars = zip(*self.nodes)
@@ -215,14 +247,16 @@ class Pages:
             found = found[found]
         return found
 
-    def clutter_depth(self) -> np.ndarray:
-        """The depth of the closest clutter at or above each node, else 0.
+    def nearest_named(self, bits: int) -> np.ndarray:
+        """The closest node with one of these marks at or above each node, else its root.
 
-        The body is none, nor is a form or an oddly named box around the title and most of the text.
+        The body never counts, nor does a box with most of the text and the title or sole article.
         """
-        chars, has_title = self.below(self.chars), self.below(self.marks & _BIT["<title>"]) > 0
-        wraps = (self.marks & _BIT["<page>"] != 0) | (has_title & (2 * chars > chars[self.root]))
-        return self.depth[self.nearest((self.marks & _CLUTTER != 0) & ~wraps)]
+        chars, articles = self.below(self.chars), self.below(self.marks & _BIT["<content>"] != 0)
+        central = self.below(self.marks & _BIT["<title>"]) > 0
+        central |= (articles > 0) & (articles == articles[self.root])
+        wraps = (self.marks & _BIT["<page>"] != 0) | (central & (2 * chars > chars[self.root]))
+        return self.nearest((self.marks & bits != 0) & ~wraps)
 
     def features(self) -> np.ndarray:
         """A row per node: density of its subtree, tags and attribute words, depth and siblings."""
@@ -240,7 +274,7 @@ class Pages:
         plain = self.below(np.maximum(self.chars - self.link_chars, 0))
         in_prose = self.below(self.chars * marked(_BIT["<paragraph>"], self.marks_above))
         content_depth = self.depth[self.nearest(marked(_CONTENT))]
-        clutter_depth = self.clutter_depth()
+        clutter_depth, vague = self.depth[self.nearest_named(_CLUTTER)], self.nearest_named(_VAGUE)
         in_content = self.below(self.chars * (content_depth > clutter_depth))
         titles, chars_before = self.below(marked(_BIT["<title>"])), offsets_of(self.chars)
         titles_before = offsets_of(marked(_BIT["<title>"]))
@@ -253,8 +287,13 @@ class Pages:
         in_alike_siblings = share(np.bincount(alike, plain)[alike], plain[root])
         density = [chars, share(chars, self.end - number), share(chars, runs), runs, links]
         density += [share(stops, chars), share(in_prose, chars), share(plain, plain[root])]
+        headed = marked(_BIT["<heading>"]) | np.roll(marked(_BIT["<heading>"]), -1)
+        boxes = self.below(marked(_BIT["<box>"] | _BIT["<content>"]))
+        of_vague = [links, chars, share(in_prose, chars), headed, boxes, marked(_BIT["vague"])]
+        of_vague.append(content_depth > 0)
         columns = [
             *density,
+            *(np.where(vague == root, -1, values[vague]) for values in of_vague),
             *(values[parent] for values in density),
             *(values[parent[parent]] for values in (links, share(plain, plain[root]), titles)),
             *(marked(bit) for bit in _BIT.values()),
@@ -283,12 +322,16 @@ class Pages:
     def targets(self) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes can be learnt from, and which hold main text.
 
-        A page without label attributes labels itself if it has an ``article`` or ``main`` element:
-        main text is what lies in there and in nothing that is marked as clutter.
+        A page without label attributes is labelled by its elements alone: main text is what lies in
+        an ``article`` or ``main`` element, and in no form or furniture. What is there but has a
+        suspect name could be either, and is not learnt from. So no label depends on a name.
         """
         has_label = np.array([label is not None for label in self.labels])
         annotated = self.below(has_label)[self.root] > 0
-        by_markup = (self.marks_above & _BIT["<content>"] != 0) & (self.clutter_depth() == 0)
-        is_main = np.where(annotated, [bool(label) for label in self.labels], by_markup)
+        inside = self.marks_above & _BIT["<content>"] != 0
+        inside &= self.nearest_named(_CLUTTER_TAGS) == self.root
+        unsure = ~annotated & inside & (self.nearest_named(_CLUTTER | _VAGUE) != self.root)
+        is_main = np.where(annotated, [bool(label) for label in self.labels], inside & ~unsure)
         holds_main = self.below(is_main * self.chars) > 0
-        return (annotated | holds_main[self.root]) & (self.below(self.chars) > 0), holds_main
+        known = (self.below(self.chars) > 0) & (holds_main | (self.below(unsure * self.chars) == 0))
+        return (annotated | holds_main[self.root]) & known, holds_main

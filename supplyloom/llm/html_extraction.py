@@ -33,7 +33,9 @@ def train_extractor(
 
     A page is labelled by ``data-main`` attributes if it has any, and else by its own ``article`` or
     ``main`` element. Pages with neither, null pages and repeats are not learnt from, so with an
-    empty table the practice pages are all there is.
+    empty table the practice pages are all there is. The labelled rows are bounded twice: by
+    ``most_pages``, and by ``most_nodes_per_page``, which are spread evenly over a larger page.
+    Neither bound applies to extraction.
     """
 
     def examples(documents: list[str]) -> np.ndarray:
@@ -65,7 +67,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
 
     Character references are decoded, and white space within and between blocks becomes one space. A
     null page, or one without main text, gives the empty text. Broken markup is read as far as it
-    goes. A page's text depends on nothing but its html, so repeated rows get the same.
+    goes. A page's text depends on nothing but its html, so repeated rows get the same. The two
+    results replace columns of their names.
     """
 
     def extract_batch(documents: pa.Array) -> pa.Array:

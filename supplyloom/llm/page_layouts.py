@@ -1,7 +1,8 @@
 """Labelled practice pages in many layouts.
 
 Pages that label themselves all have semantic markup. These add the other kinds: sites that name
-their parts only in attributes, and sites that don't name them at all.
+their parts only in attributes, and sites that don't name them at all. Some names mislead: sections
+of an article are called after their subject, and clutter by words that mean nothing to us.
 """
 
 import random
@@ -77,10 +78,17 @@ class PracticePage:
         if self._markup == "semantic" and kind in _SEMANTIC_TAGS:
             tag = self._random.choice(_SEMANTIC_TAGS[kind])
         elif named or self._markup != "bare":
-            name = self._hint(kind)
+            name = self._hint(kind) + self._maybe(0.15, lambda: "-other")
+        if kind == "content":
+            name += self._maybe(0.3, lambda: f" category-{self._subject()}")
         label = "true" if kind == "content" else "false"
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
+    def _subject(self) -> str:
+        """A name after what the text is about, which happens to hold a word for clutter."""
+        kind = self._random.choice(["menu", "footer", "sidebar", "advert", "notice", "comment"])
+        return f"{self._hint(kind)}-matters"
+
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._random.choice([0, 0, 1, 1, 2])):
             name = self._maybe(0.3 * (self._markup != "bare"), lambda: self._hint("content"))
@@ -136,6 +144,11 @@ class PracticePage:
             longest = self._random.choice([1, 3, 20])
             return outer.format(self._several(2, 4, lambda: self._kept(inner, 1, longest)))
 
+        def section() -> str:
+            heading = self._kept("<h2>{}</h2>", 1, 9)
+            text = self._several(1, 3, lambda: self._kept(paragraph, 8, 200))
+            return f'<section id="{self._subject()}">{heading}{text}</section>'
+
         blocks = {
             lambda: self._kept(paragraph, 15, 200): 50,
             lambda: self._kept(paragraph, 1, 15): 12,
@@ -143,6 +156,11 @@ class PracticePage:
             lambda: self._kept("<blockquote><p>{}</p></blockquote>", 5, 60): 3,
             lambda: listed("<ul>{}</ul>", "<li>{}</li>"): 4,
             lambda: listed("<table><tr>{}</tr></table>", "<td>{}</td>"): 2,
+            lambda: self._kept(f'<h2 id="{self._subject()}">{{}}</h2>', 1, 9): 3,
+            lambda: self._kept(f'<p id="{self._subject()}">{{}}</p>', 8, 200): 1,
+            lambda: self._kept("<pre>{}</pre>", 2, 60): 1,
+            lambda: self._kept("<figure><figcaption>{}</figcaption></figure>", 2, 30): 1,
+            section: 4,
             self._advert: 3,
             self._sidebar: 1,
             self._form: 1,

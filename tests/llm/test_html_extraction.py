@@ -50,6 +50,27 @@ def test_only_the_article_is_left(model, layout):
     assert main_texts([PAGES[layout]], model) == [f"Flood {STORY} {MORE}"]
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        (f'<section id="legal-background"><h2>The law</h2><p>{MORE}</section>', f"The law {MORE}"),
+        (f'<section id="discussion"><h2>Why</h2><p>{MORE}</section>', f"Why {MORE}"),
+        ('<h2 id="social-impact">Social impact</h2>', "Social impact"),
+        ('<h3 id="cookie-recipes">Cookie recipes</h3>', "Cookie recipes"),
+        ('<p>Read the <a class="related-link">report</a> today.</p>', "Read the report today."),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
+    ],
+)
+@pytest.mark.parametrize("start", ["<article><h1>", '<article class="post category-social"><h2>'])
+def test_names_that_sound_like_clutter_cost_no_text(model, start, markup, text):
+    page = f"""<nav>{MENU}</nav>{start}Flood</{start[-3:]}<p>{STORY}</p>{markup}
+        <div class="gpt-ad-728">Buy boots today.</div><p>{MORE}</p>
+        <div class="social-icons"><a>Post</a> <a>Mail</a></div>
+        <section id="comments"><h2>Comments</h2><p>{STORY} So sad.</p></section></article>
+        <footer>Example Ltd</footer>"""
+    assert main_texts([page], model) == [f"Flood {STORY} {text} {MORE}"]
+
+
 def test_unseen_layouts_are_mostly_extracted_exactly(model):
     pages = [PracticePage(seed) for seed in range(100_000, 100_300)]
     texts = main_texts([page.html for page in pages], model)
@@ -65,6 +86,7 @@ def test_untidy_pages_have_defined_texts(table, model):
         "<p>un<b>brok</b>en<br>line</i></p><p hidden>unseen</p>": " unbroken line",
         "<ul><li>one<li>two</ul><table><td>3<td>4</table>": " one two 3 4",
         f"<p>&#{'9' * 5000}; {'<span>' * 5000}deep": " \N{REPLACEMENT CHARACTER} deep",
+        f"<p>&#{'0' * 5000}65;</p>": " A",
         f"<p>{LONG}</p>": f" {LONG}",
     }
     expected = {article(inner): f"Flood {STORY}{end}" for inner, end in endings.items()}
