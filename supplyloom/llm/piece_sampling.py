@@ -5,7 +5,8 @@ the weights of all paths up to each position. A backward pass then draws the las
 before it and so on, which picks a whole path in proportion to its weight.
 
 No piece runs from one word into the next, so the forward pass runs once per distinct word of a
-batch, and both passes advance all words together.
+batch, and both passes advance all words together. Text without spaces is cut into such words
+wherever no piece spans a position, which leaves the distribution as it is.
 """
 
 from functools import lru_cache
@@ -18,12 +19,13 @@ from sentencepiece import SentencePieceProcessor
 
 from supplyloom.functions.columns import quoted
 from supplyloom.llm import cluster
-from supplyloom.llm.arrays import GOLDEN_RATIO, Ragged, mix, offsets_of, owners
+from supplyloom.llm.arrays import GOLDEN_RATIO, Ragged, mix, offsets_of, owners, ranges
 from supplyloom.llm.tokenizing import read_vocabulary
 
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _NONE = -1
+_LONG_WORD_BYTES = 64
 
 
 def sample_pieces(
@@ -40,7 +42,8 @@ def sample_pieces(
     Repeated rows get the same pieces, and null is a key like any other. A null or empty text has no
     pieces. Texts are not normalised, and what no piece covers is spelt in bytes, so the model must
     have byte fallback. The scores of a unigram model are its log probabilities. Those of a BPE
-    model are ranks, which are turned into probabilities by Zipf's law.
+    model are ranks, which are turned into probabilities by Zipf's law. An existing column
+    ``piece_ids`` is replaced.
     """
     model = _broadcast_model(docs, model_path)
 
@@ -62,7 +65,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "piece_ids")
     """Add ``decoded``, which is exactly the text that ``sample_pieces`` drew the ids for.
 
     Null or no ids give the empty text. Control pieces and null elements give nothing, and an id
-    outside the vocabulary is an error.
+    outside the vocabulary is an error. An existing column ``decoded`` is replaced.
     """
     model = _broadcast_model(rows, model_path)
 
@@ -134,6 +137,7 @@ class Lattice:
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         cut[offsets] = True
+        cut[self._unspanned(Ragged(data, np.flatnonzero(cut)))] = True
         cuts = np.flatnonzero(cut)
         numbered = Ragged(data, cuts).to_binary().dictionary_encode()
         distinct = Ragged.of_texts(numbered.dictionary)
@@ -168,6 +172,15 @@ class Lattice:
         data = np.delete(texts.values, texts.offsets[:-1][spaced])
         return Ragged(data, offsets_of(texts.lengths - spaced))
 
+    def _unspanned(self, words: Ragged) -> np.ndarray:
+        """The positions within long words that every path goes through."""
+        long = np.flatnonzero(words.lengths > _LONG_WORD_BYTES)
+        longest, _ = self._longest_pieces(words.take(long))
+        ends = ranges(words.offsets[long] + 1, words.lengths[long])
+        starts = ends - self.lengths[longest[longest != _NONE]]
+        earliest = np.minimum.accumulate(starts[::-1])[::-1]
+        return earliest[earliest == ends - 1]
+
     def _longest_pieces(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The longest piece that ends at each node, and the last node of each word.
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from supplyloom.llm import piece_sampling
 from supplyloom.llm.arrays import Ragged
 from supplyloom.llm.piece_sampling import Lattice, decode_pieces, sample_pieces
 from tests.llm.texts import AWKWARD, LONG
@@ -62,6 +63,15 @@ def test_any_text_comes_back(model, lattice, texts):
     assert [model.decode(row.tolist()) for row in ids.rows()] == texts
 
 
+def test_cutting_text_without_spaces_changes_no_draw(lattice, monkeypatch):
+    texts = ["在庫の回転期間と価格表。internationalisation" * 40, "short", "x" * 300]
+    cut = drawn(lattice, texts, 0.2)
+    words = Ragged.of_texts(pa.array(texts[:1]))
+    assert np.diff(lattice._unspanned(words)).max() < 30
+    monkeypatch.setattr(piece_sampling, "_LONG_WORD_BYTES", 10**9)
+    assert cut.values.tolist() == drawn(lattice, texts, 0.2).values.tolist()
+
+
 def test_untidy_rows_come_back(table, path):
     docs = table([(None, text) for text in [*AWKWARD, LONG, "a" * 5000]] * 2)
     rows = decode_pieces(sample_pieces(docs, path), path).collect()
