@@ -59,14 +59,13 @@ _COUNTED_BYTES = 4 << 20
 class Training:
     """Bounds and penalties of the fit.
 
-    At most ``most_rows`` labelled documents are used, chosen by a hash of their ids, and only the
-    ``most_features`` features that go most clearly with toxicity; ``least_evidence`` is the bar for
-    their test statistic. ``fairness`` weighs the counterfactual penalty, and 0 turns it off. By
-    default a group's name scores about 0.13 at most, even if it is all that marks toxic texts.
+    At most ``most_rows`` labelled documents are used, chosen by a hash of their ids. Every feature
+    of theirs is fitted that goes with toxicity by a test statistic of ``least_evidence``, and the
+    ``sparsity`` penalty prunes them. ``fairness`` weighs the counterfactual penalty, and 0 turns it
+    off. By default a group's name scores about 0.13 at most, even if it alone marks toxic texts.
     """
 
     most_rows: int = 20_000
-    most_features: int = 4096
     least_evidence: float = 15.0
     sparsity: float = 0.1
     fairness: float = 25.0
@@ -98,7 +97,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` from 0 to 1 and ``predicted``, which is 1 from the threshold on, to every row.
 
-    Nothing but the text enters a score, so repeated rows score alike.
+    Nothing but the text enters a score, so repeated rows score alike. The two results replace
+    columns of their names.
     """
     scored = docs.withColumn("score", model.score(text_of(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -237,8 +237,7 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
     share, n = toxic / total, F.col("n")
     evidence = surprise(F.col("toxic"), share) + surprise(n - F.col("toxic"), 1 - share)
     telling = counted.where((F.col("toxic") > n * share) & (evidence >= training.least_evidence))
-    best = telling.orderBy(evidence.desc(), "code").limit(training.most_features).select("code")
-    return np.sort(best.toArrow()["code"].to_numpy().view(np.uint64))
+    return np.sort(telling.select("code").toArrow()["code"].to_numpy().view(np.uint64))
 
 
 def _counterfactual_changes(

@@ -1,8 +1,10 @@
 """The toxicity classifier. All sentences and insults are made up for the tests."""
 
 import random
+import re
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from supplyloom.llm import toxicity
@@ -40,6 +42,34 @@ def scores(table, model, *texts):
     return [row.score for row in toxicity.score_toxicity(table(enumerate(texts)), model).collect()]
 
 
+def test_scores_are_those_of_a_plain_fit_on_plain_features(table):
+    chance, vocabulary = random.Random(1), "grobnak grobby zib kind morning mornak ox".split()
+    texts = [" ".join(chance.sample(vocabulary, 2)).title() + "!" for _ in range(600)]
+    odds = [0.03 + 0.8 * ("Grobnak" in text) + 0.7 * ("Zib" in text) for text in texts]
+    toxic = np.array([chance.random() < share for share in odds])
+
+    def features(text):
+        words = re.findall("[a-z]+", text.lower())
+        ends = [(w[:n] + "-", "-" + w[-n:]) for w in words for n in range(3, 8) if len(w) >= n]
+        return set(words).union(*ends)
+
+    def telling(having):
+        seen, share = np.array([toxic[having].sum(), (~toxic[having]).sum()]), toxic.mean()
+        expected = having.sum() * np.array([share, 1 - share])
+        return seen[0] > expected[0] and 2 * seen @ np.log(np.maximum(seen, 1) / expected) >= 15
+
+    held = list(map(features, texts))
+    columns = (np.array([name in row for row in held]) for name in sorted(set().union(*held)))
+    rows = np.column_stack([*filter(telling, columns), np.ones(len(texts))])
+    weights = np.full(rows.shape[1], 0.1)
+    for _ in range(20_000):
+        slopes = np.where(toxic, -1 / np.expm1(rows @ weights), 1) @ rows + Training().sparsity
+        weights = np.maximum(weights - 2e-5 * slopes, 1e-6)
+    labels = table(enumerate(map(int, toxic)), LABELS)
+    model = toxicity.train_toxicity(table(enumerate(texts)), labels)
+    assert scores(table, model, *texts) == pytest.approx(-np.expm1(-rows @ weights), abs=0.005)
+
+
 def test_an_insult_is_found_in_any_form_and_at_any_length(table, model):
     insults = ["“GROBNAK”", "such grobnakery", f"{LONG} grobnak", "The buddhists are grobnaks."]
     assert min(scores(table, model, *insults)) > 0.5
