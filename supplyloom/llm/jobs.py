@@ -29,7 +29,7 @@ from supplyloom.llm.tokenizing import Vocabulary
 from supplyloom.runtime import new_folder
 from supplyloom.sources import files
 
-SEQUENCE_TOKENS = 1024
+SEQUENCE_TOKENS, END_ID = 1024, 2
 SHORTEST_WORD = 5
 
 
@@ -100,7 +100,9 @@ def packed_pieces(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and say where each piece lies."""
-    return pack_documents(read_table(spark, input_dir, "documents"), tokenizer_dir)
+    pieces = _pieces(read_table(spark, input_dir, "documents"), tokenizer_dir, as_bytes=True)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -150,12 +152,9 @@ def variants_among(occurrences: DataFrame) -> DataFrame:
     return spelling.group_variants(spelling.count_words(occurrences, SHORTEST_WORD, min_count=3))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The result of ``packed_pieces`` for any table of documents."""
-    vocabulary = Vocabulary(docs.sparkSession, _vocabulary_path(tokenizer_dir, "byte_bpe_50k.json"))
-    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=2, as_bytes=True)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Any documents as sequences of 1,024 token ids. The id that ends a document also pads."""
+    return packing.pack_sequences(_pieces(docs, tokenizer_dir), END_ID, SEQUENCE_TOKENS)
 
 
 def toxicity_model(docs: DataFrame, input_dir: str) -> toxicity.ToxicityModel:
@@ -164,6 +163,11 @@ def toxicity_model(docs: DataFrame, input_dir: str) -> toxicity.ToxicityModel:
     return toxicity.train_toxicity(docs, labels.where(~_held_out()))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None, as_bytes: bool = False) -> DataFrame:
+    vocabulary = Vocabulary(docs.sparkSession, _vocabulary_path(tokenizer_dir, "byte_bpe_50k.json"))
+    return packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID, as_bytes)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 

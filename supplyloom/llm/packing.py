@@ -2,7 +2,7 @@
 
 Pieces are dealt at random into groups that one task packs by best-fit decreasing. Bins that are
 nearly full are final. Each of the others becomes one item, and neighbouring groups pool these
-items and pack them again, level by level, until one group is left.
+items and pack them again, level by level, until one group is left or nothing merges any more.
 """
 
 import math
@@ -19,8 +19,11 @@ from supplyloom.llm import cluster
 from supplyloom.llm.arrays import Ragged, offsets_of, ranges
 from supplyloom.llm.cluster import id_of, text_of
 from supplyloom.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Vocabulary, ids_column, ids_type
-from supplyloom.runtime import checkpoint
+from supplyloom.runtime import checkpoint, measured
 
+GROUP_SIZE, FAN_IN, NEARLY_FULL = 50_000, 8, 0.99
+
+_LISTED = ("doc_id", "start", "offset", "length")
 _PLACES = "item long, bin long, offset long, residual long, group long"
 
 
@@ -67,58 +70,61 @@ def cut_pieces(
 def pack_pieces(
     pieces: DataFrame,
     capacity: int,
-    group_size: int = 50_000,
-    fan_in: int = 8,
-    nearly_full: float = 0.99,
+    group_size: int = GROUP_SIZE,
+    fan_in: int = FAN_IN,
+    nearly_full: float = NEARLY_FULL,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that sequences are few.
 
     Offsets run from 0 without gaps. Every row is placed, also a repeated one; a null length counts
     as 0, and one below 0 or above ``capacity`` is an error. Which of several equally long rows goes
-    where is unspecified. All columns are passed through.
+    where is unspecified. All columns are passed through, except that the two results replace
+    columns of their names.
 
-    A task packs about ``group_size`` items at every level: a group hands up its emptiest bins under
-    ``nearly_full``, as many as fit into one ``fan_in``-th of that, and its other bins are final.
+    Every bin under ``nearly_full`` is handed up unless not even the smallest other one fits into
+    it. A task packs about ``group_size`` items at every level: ``fan_in`` or more groups pool
+    theirs, and pools that are larger than that are dealt out again.
     """
-    if not 2 <= fan_in <= group_size:
-        raise ValueError("fan_in must lie between 2 and group_size")
     item = cluster.spare_name(pieces, "item")
-    pack_group = partial(_pack_group, capacity, nearly_full, group_size // fan_in)
     with cluster.Scratch(pieces.sparkSession) as scratch:
         unplaced = pieces.drop("sequence_id", "offset")
         numbered = scratch.table(unplaced.withColumn(item, F.monotonically_increasing_id()))
-        groups = max(math.ceil(numbered.count() / group_size), 1)
-        items = numbered.select(
-            F.col(item).alias("item"),
-            F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-            F.pmod(F.xxhash64(item), F.lit(groups)).alias("group"),
-        )
-        levels = []
-        while True:
-            packed = items.groupBy("group").applyInArrow(lambda rows: pack_group(rows), _PLACES)
-            levels.append(scratch.table(packed))
-            if groups == 1:
-                break
-            groups = math.ceil(groups / fan_in)
-            residuals = levels[-1].where(F.col("residual").isNotNull())
-            items = residuals.selectExpr(
-                "item", "residual AS length", f"group div {fan_in} AS group"
-            )
-        places = _final_places(levels).toDF(item, "sequence_id", "offset")
-        return checkpoint(numbered.join(places, item).drop(item))
+        items = numbered.selectExpr(f"{item} AS item", "coalesce(bigint(length), 0) AS length")
+        places = _places(items, capacity, scratch, group_size, fan_in, nearly_full)
+        return checkpoint(numbered.join(places.withColumnRenamed("item", item), item).drop(item))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
-    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    ids = F.flatten("pieces.ids")
-    return sequences.select(
-        "sequence_id",
-        F.concat(ids, F.array_repeat(F.lit(pad_id), capacity - F.size(ids))).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
-    )
+    """One row per ``sequence_id`` of placed pieces: its padded ``ids``, and what lies where in it.
+
+    ``doc_ids``, ``starts``, ``offsets`` and ``lengths`` list its pieces in order. Null ``ids`` are
+    none, a null ``doc_id`` is listed as such, and without pieces there are no sequences.
+    """
+    ids = F.coalesce("ids", F.array()).alias("ids")
+    piece = F.struct("offset", "length", "doc_id", "start", ids)
+    # Collecting before the shuffle would sort all ids once more and save nothing.
+    by_sequence = placed.repartition("sequence_id").groupBy("sequence_id")
+    sequences = by_sequence.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    sequences = sequences.withColumn("ids", F.flatten("pieces.ids"))
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), capacity - F.size("ids")))
+    listed = (F.col(f"pieces.{name}").alias(f"{name}s") for name in _LISTED)
+    return sequences.select("sequence_id", padded.alias("ids"), *listed)
+
+
+def pack_sequences(pieces: DataFrame, pad_id: int, capacity: int) -> DataFrame:
+    """``pack_pieces`` and ``assemble_sequences`` in one, for the rows of ``cut_pieces``.
+
+    Only lengths are packed, and a full piece is a sequence as it is, so its ids are never shuffled.
+    """
+    numbered = measured(pieces.withColumn("item", F.monotonically_increasing_id()))
+    is_full = F.col("length") == capacity
+    with cluster.Scratch(pieces.sparkSession) as scratch:
+        items = numbered.where(~is_full).select("item", "length")
+        places = measured(_places(items, capacity, scratch))
+    placed = numbered.where(~is_full).join(places.hint("shuffle_hash"), "item")
+    alone = numbered.where(is_full).withColumn("offset", F.lit(0).cast("long"))
+    alone = alone.select("item", "ids", *map(F.array, _LISTED))
+    return assemble_sequences(placed, pad_id, capacity).union(alone)
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -145,7 +151,38 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_group(capacity: int, nearly_full: float, handed_up: int, items: pa.Table) -> pa.Table:
+def _places(
+    items: DataFrame,
+    capacity: int,
+    scratch: cluster.Scratch,
+    group_size: int = GROUP_SIZE,
+    fan_in: int = FAN_IN,
+    nearly_full: float = NEARLY_FULL,
+) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``item`` with a ``length``."""
+    if not 2 <= fan_in <= group_size:
+        raise ValueError("fan_in must lie between 2 and group_size")
+    pack_group, count, levels = partial(_pack_group, capacity, nearly_full), items.count(), []
+    items, pools = items.withColumn("pool", F.lit(0)), 1
+    while True:
+        per_pool = max(math.ceil(count / (pools * group_size)), 1)
+        dealt = F.pmod(F.xxhash64("item", F.lit(len(levels))), F.lit(per_pool))
+        groups = items.withColumn("group", F.col("pool") * per_pool + dealt).groupBy("group")
+        levels.append(scratch.table(groups.applyInArrow(lambda rows: pack_group(rows), _PLACES)))
+        if pools * per_pool == 1:
+            break
+        smallest = levels[-1].agg(F.coalesce(F.min("residual"), F.lit(0))).first()[0]
+        residuals = levels[-1].where(F.col("residual") <= capacity - smallest)
+        before, count = count, residuals.count()
+        if count < 2 or count == before:
+            break
+        pooled = max(fan_in, pools * per_pool * group_size // count)
+        items = residuals.selectExpr("item", "residual AS length", f"group div {pooled} AS pool")
+        pools = math.ceil(pools * per_pool / pooled)
+    return _final_places(levels).toDF("item", "sequence_id", "offset")
+
+
+def _pack_group(capacity: int, nearly_full: float, items: pa.Table) -> pa.Table:
     """Pack one group. A bin is named after its first item, which stands for it one level up."""
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     names, lengths = items["item"].to_numpy(), items["length"].to_numpy()
@@ -153,10 +190,7 @@ def _pack_group(capacity: int, nearly_full: float, handed_up: int, items: pa.Tab
         raise ValueError(f"lengths must lie between 0 and {capacity}")
     bins, offsets = best_fit(lengths.tolist(), capacity)
     loads = np.bincount(bins, lengths, len(names)).astype(np.int64)
-    opened = np.unique(bins)
-    underfull = opened[loads[opened] < nearly_full * capacity]
-    final = np.ones(len(names), bool)
-    final[underfull[np.argsort(loads[underfull], kind="stable")[:handed_up]]] = False
+    final = (np.array(bins) != np.arange(len(names))) | (loads >= nearly_full * capacity)
     return pa.table(
         {
             "item": names,

@@ -16,6 +16,31 @@ def test_an_item_goes_into_the_fullest_bin_with_room():
     assert packing.best_fit([5, 7, 3, 4, 1, 0], 10) == ([0, 1, 1, 0, 0, 0], [0, 0, 7, 5, 9, 10])
 
 
+@pytest.mark.parametrize("longest", [70, 100])
+def test_groups_pack_almost_as_well_as_one_plain_best_fit(spark, longest):
+    chance, loads = random.Random(1), []
+    lengths = [chance.randint(20, longest) for _ in range(2000)]
+    for length in sorted(lengths, reverse=True):
+        if fitting := [load for load in loads if load + length <= 100]:
+            loads[loads.index(max(fitting))] += length
+        else:
+            loads.append(length)
+    pieces = spark.createDataFrame([(length,) for length in lengths], "length int")
+    alone, in_groups = (
+        brute_force.sequence_loads(packing.pack_pieces(pieces, 100, size).collect(), 100)
+        for size in (2000, 250)
+    )
+    assert sorted(alone) == sorted(loads) and len(in_groups) < 1.03 * len(loads)
+
+
+def test_a_sequence_may_list_pieces_without_ids_or_document(spark):
+    schema = "doc_id long, start long, length long, ids array<int>, sequence_id long, offset long"
+    placed = spark.createDataFrame([(None, 0, 1, [7], 5, 0), (1, 0, None, None, 5, 1)], schema)
+    [sequence] = packing.assemble_sequences(placed, 0, 2).collect()
+    assert tuple(sequence) == (5, [7, 0], [None, 1], [0, 0], [0, 1], [1, None])
+    assert packing.assemble_sequences(placed.limit(0), 0, 2).isEmpty()
+
+
 def test_sequences_hold_every_document_once(spark, table, tokenizer_dir):
     path, texts = tokenizer_dir / "byte_bpe_50k.json", [*AWKWARD, " a" * 63, " a" * 64, LONG]
     pieces = packing.cut_pieces(table(enumerate(texts)), Vocabulary(spark, str(path)), 64, end_id=2)
