@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from supplyloom.functions.columns import quoted
 from supplyloom.llm import exact_dedup, jobs, near_dedup, substring_dedup, toxicity
 from supplyloom.runtime import measured
+from supplyloom.sources.output import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens.
+    """Pack all documents into sequences of 1,024 token ids, each with the list of its pieces.
 
-    An empty text is one piece of just the end token. Null ids and repeated rows are placed too.
+    An empty text is one piece of just the end token. Null ids and repeated rows are packed too.
     """
-    return jobs.pack_documents(docs)
+    return jobs.training_sequences(docs)
 
 
 STAGES = [
@@ -68,10 +69,18 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# What the stages leave in the output folder: the cleaned texts, and the sequences to train on.
+RESULTS = {"substring_dedup": "cleaned_documents", "packing": "sequences"}
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = measured(stage(spark, docs, sf_dir))
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, store the ``RESULTS`` and return the sequences.
+
+    Each stage's result is written as Parquet and read by the next. Without an ``output_dir`` the
+    results go to a new folder in the shared scratch space.
+    """
+    docs, output = jobs.read_table(spark, sf_dir, "documents"), Output(spark, output_dir)
+    for name, stage in STAGES:
+        rows = stage(spark, docs, sf_dir)
+        docs = output.write(RESULTS[name], rows) if name in RESULTS else measured(rows)
     return docs
