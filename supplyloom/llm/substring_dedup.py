@@ -58,8 +58,9 @@ def remove_repeats(
 
     All rows and columns are returned. The text keeps its white space except within and after what
     was cut. ``n_words`` and ``n_removed`` count words of the input, and ``removed_spans`` lists the
-    cuts by their first word and the word after them. ``counters_per_byte`` sizes each row of the
-    sketch and ``fan_out`` is that of ``parcels``; they change the work and never the result.
+    cuts by their first word and the word after them; these three replace columns of their names.
+    ``counters_per_byte`` sizes each row of the sketch and ``fan_out`` is that of ``parcels``; they
+    change the work and never the result.
     """
     if window < 1:
         raise ValueError("a window needs a word")

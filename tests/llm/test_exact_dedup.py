@@ -1,6 +1,7 @@
 """Exact copies, the cuckoo filter, and the index of a changing corpus."""
 
 import hashlib
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,14 @@ def test_the_largest_id_of_identical_texts_stays(table):
     assert found.where("doc_id = 8").first().digest == hashlib.sha256(f"{LONG}.".encode()).digest()
 
 
+def test_random_rows_are_grouped_as_by_comparing_all_pairs(table):
+    chance = random.Random(0)
+    rows = [(n, chance.choice([None, "", "hot", str(chance.randrange(500))])) for n in range(2000)]
+    groups = [[n for n, other in rows if (other or "") == (text or "")] for _, text in rows]
+    found = exact_dedup.find_copies(table(rows)).select("doc_id", "keep_id", "group_size")
+    assert sorted(found.collect()) == [(n, max(ids), len(ids)) for n, ids in enumerate(groups)]
+
+
 def test_dropping_leaves_one_row_per_text_with_all_its_columns(table):
     docs = table(ROWS)
     kept = exact_dedup.drop_copies(docs)

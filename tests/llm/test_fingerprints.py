@@ -1,11 +1,43 @@
 """Fingerprints depend on the text alone and drift apart as it is edited."""
 
+import math
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
+from supplyloom.llm.arrays import odd_constants
 from supplyloom.llm.fingerprints import difference, fingerprint, likeness
 from tests.llm.texts import AWKWARD, LONG, edited, prose
 
 
+def by_hand(text):
+    """The length step and two spreads of a text, and the quartile of each of its buckets."""
+    data, counts = bytes(4) + (text or "").encode(), [0] * 512
+    triplets = list(zip(combinations(range(4), 2), odd_constants(6).tolist()))
+    for start in range(len(data) - 4):
+        for (a, b), multiplier in triplets:
+            code = int.from_bytes([1, data[start + a], data[start + b], data[start + 4]])
+            code = code * multiplier % 2**32
+            counts[(code ^ code >> 15) * multiplier % 2**32 >> 23] += 1
+    *lower, upper = quartiles = sorted(counts)[127:511:128]
+    header = [int(8 * math.log2(len(data) - 3)), *(255 * q // max(upper, 1) for q in lower)]
+    return header, [sum(count > q for q in quartiles) for count in counts]
+
+
+def test_digests_and_differences_are_as_by_hand(table):
+    first = " ".join(prose(0, 300))
+    texts = [*AWKWARD, " ".join(edited(prose(0, 300), 0, 30)), " ".join(prose(1, 8000))]
+    scores = fingerprint("text"), difference(fingerprint("text"), fingerprint(F.lit(first)))
+    our_header, ours = by_hand(first)
+    for text, (digest, score) in zip(texts, table(enumerate(texts)).select(*scores).collect()):
+        header, codes = by_hand(text)
+        assert digest == bytes(header).hex() + f"{int(''.join(map(str, codes)), 4):0256x}"
+        length, *spreads = (abs(a - b) for a, b in zip(header, our_header))
+        body = sum(abs(a - b) for a, b in zip(codes, ours)) / sum(map(max, codes, ours))
+        assert score == pytest.approx(0.85 * body + min(length, 16) / 160 + sum(spreads) / 10_200)
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_nothing_else(table, settings):
     texts = [*AWKWARD, LONG, LONG + "z" * 5000, "b", *AWKWARD]
     docs = table((None, text) for text in texts)

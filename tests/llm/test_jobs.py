@@ -1,11 +1,15 @@
 """The jobs on realistic tables, and the pipeline that chains their operators."""
 
+import base64
+import hashlib
 import html
 import re
 import zlib
+from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,8 +73,16 @@ def test_pages_and_pieces_come_back(spark, small_dir):
 
     extracted = jobs.page_texts(spark, str(small_dir)).select("page_id", "text")
     assert dict(extracted.collect()) == {n: article(page) for n, page in pages.items()}
-    archived = jobs.archived_pages(spark, str(small_dir)).select("page_id", "payload_bytes")
-    assert dict(archived.collect()) == {n: len(page.encode()) for n, page in pages.items()}
+    first = {page: n for n, page in sorted(pages.items(), reverse=True)}
+
+    def capture(n, page):
+        digest = base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
+        kind = ("response", None) if first[page] == n else ("revisit", first[page])
+        return n, len(page.encode()), digest, *kind
+
+    listed = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    archived = jobs.archived_pages(spark, str(small_dir)).select(*listed)
+    assert_same_rows(archived.collect(), map(capture, pages, pages.values()))
     assert picked(
         jobs.sampled_pieces(spark, str(small_dir)).select("lossless").distinct()
     ) == [(True,)]
@@ -120,8 +132,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, table, tmp_path):
     texts = clean | planted | {202: f"own\nwords {own}"}
     expected = sorted(((n, texts[n], texts[n] and len(texts[n]), "other") for n in left), key=str)
     assert picked(docs, "doc_id", "text", "n_chars", "n_words") == expected
-    placed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
-    assert {row.doc_id for row in placed} == left and brute_force.sequence_loads(placed, 1024)
+    sequences = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {n for row in sequences.select("doc_ids").collect() for n in row.doc_ids} == left
+
+
+def test_the_stored_sequences_spell_the_stored_documents(spark, small_dir, tokenizer_dir, tmp_path):
+    corpus_pipeline.run(spark, str(small_dir), str(tmp_path))
+    docs = pyarrow.parquet.read_table(tmp_path / "cleaned_documents").to_pydict()
+    pieces, rebuilt = [], defaultdict(list)
+    for row in pyarrow.parquet.read_table(tmp_path / "sequences").to_pylist():
+        assert len(row["ids"]) == 1024 and set(row["ids"][sum(row["lengths"]) :]) <= {jobs.END_ID}
+        ids = (row["ids"][at : at + n] for at, n in zip(row["offsets"], row["lengths"]))
+        pieces += zip(row["doc_ids"], row["starts"], ids)
+    for doc_id, _, ids in sorted(pieces):
+        rebuilt[doc_id] += ids
+    expected = brute_force.token_ids(tokenizer_dir / "byte_bpe_50k.json", docs["text"])
+    assert rebuilt == {n: [*ids, jobs.END_ID] for n, ids in zip(docs["doc_id"], expected)}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, table, tmp_path):
