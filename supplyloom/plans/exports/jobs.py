@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supplyloom.operators import profiling
 from supplyloom.operators.joins import stack
 from supplyloom.runtime import in_parallel
-from supplyloom.sources import folders
+from supplyloom.sources import files, folders
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.output import Output
 from supplyloom.sources.schemas import declared_columns
@@ -78,11 +78,16 @@ def export_table(*, rows: DataFrame, target: str, file_format: str = "parquet")
     """Copy anything that a job has stored to ``target``, as plain Parquet or header CSV.
 
     The format 'csv-bom' starts each file with a byte-order mark, without which spreadsheet
-    programs garble Japanese text. A CSV target that ends in .csv is written as that one file.
+    programs garble Japanese text. A CSV target that ends in .csv is written as that one file. An
+    earlier export is replaced, and a folder with anything else in it is refused.
     """
     if file_format not in FORMATS:
         raise ValueError(f"cannot write {file_format!r}; choose from {', '.join(FORMATS)}")
     target = target.rstrip("/")
+    one_file = file_format != "parquet" and target.endswith(".csv")
+    there = [] if one_file else files.list_names(rows.sparkSession, target)
+    if there and not {"_SUCCESS", "_temporary"} & set(there):
+        raise FileExistsError(f"{target} holds something other than an earlier export")
     if file_format == "parquet":
         return folders.write_parquet(rows, target)
-    return folders.write_csv(rows, target, file_format == "csv-bom", target.endswith(".csv"))
+    return folders.write_csv(rows, target, file_format == "csv-bom", one_file)

@@ -266,12 +266,13 @@ def restate_gold_layer(
     Nobody needs to say what was corrected. The tables end up equal to a full build, but only
     affected months are computed, and only differing ones written. One row per table and month
     stored before or now: its ``change`` is 'added', 'removed', 'changed' or 'unchanged' since the
-    last finished run, and an absent month has totals of 0. Also stored as ``gold_restatement``.
+    last finished run, and an absent month has totals of 0. ``gold_restatement`` keeps these rows
+    for the last extract that affected any month.
     """
     layer = GoldLayer(Bronze(spark, input_dir), Output(spark, output_dir), rules)
     previous = layer.summary.read() if layer.summary.exists() else None
     current = layer.update()
-    return layer.output.write("gold_restatement", movements(previous or current.limit(0), current))
+    return movements(current.limit(0) if previous is None else previous, current)
 
 
 def refresh_gold_months(

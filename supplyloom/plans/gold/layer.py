@@ -97,10 +97,7 @@ class GoldLayer:
         behind = [name for name, months in stale.items() if months is None or months]
         in_parallel(self.spark, lambda name: self._restate(name, stale[name], gold), behind)
         if not self.summary.includes(self._revision()):
-            self.output.write("skipped_order_lines", facts.skipped_lines(self.output.read(SKIPPED)))
-            summaries = in_parallel(self.spark, self._summary_of, GOLD_TABLES)
-            rows = stack_named(zip(GOLD_TABLES, summaries))
-            self.summary.replace(rows.hint("rebalance"), self._revision())
+            self._summarise()
         return self.summary.read()
 
     def _revision(self, ahead: int = 0) -> Delivery:
@@ -111,8 +108,10 @@ class GoldLayer:
         extract = Delivery(f"{self.rules} on {fingerprints}")
         if self._digests.includes(extract):
             return
-        before = self._digests.read() if self._digests.exists() else None
-        known = set(before.select("source", "files").distinct().collect()) if before else set()
+        before, known = None, set()
+        if self._digests.exists():
+            before = self._digests.read()
+            known = set(before.select("source", "files").distinct().collect())
 
         def cells(source: str) -> DataFrame:
             digested, names = _CELLS[source]
@@ -125,7 +124,7 @@ class GoldLayer:
         # The rules are part of every cell, so other rules affect every month.
         after = stack(in_parallel(self.spark, cells, _CELLS))
         after = after.withColumn("rules", F.xxhash64(F.lit(str(self.rules))))
-        if before:
+        if before is not None:
             after = checkpoint(after)
             affected = changes.affected_months(before.drop("files"), after.drop("files"))
             stale, found = checkpoint_and_count(_per_table(affected))
@@ -170,6 +169,17 @@ class GoldLayer:
         rows = rows.join(differing.toDF("differing"), among, "left_semi")
         table.replace_partitions(differing, rows, self._revision())
 
+    def _summarise(self) -> None:
+        """Report on the revision. ``gold_months`` goes last, as it marks the run as finished."""
+        summaries = in_parallel(self.spark, self._summary_of, GOLD_TABLES)
+        months = stack_named(zip(GOLD_TABLES, summaries)).hint("rebalance")
+        reports = {"skipped_order_lines": facts.skipped_lines(self.output.read(SKIPPED))}
+        if self.summary.exists():
+            months = checkpoint(months)
+            reports["gold_restatement"] = movements(self.summary.read(), months)
+        self.output.write_all(**reports)
+        self.summary.replace(months, self._revision())
+
     def _summary_of(self, name: str) -> DataFrame:
         """A table's rows of ``gold_months``; only its stale months are read for them."""
         rows, months = self.output.read(name), self._stale_months(name, self.summary)

@@ -42,6 +42,7 @@ ADDED_COLUMNS = ("source_file", "malformed")
 FILES_PER_LOAD = 10_000
 EMPTY_FILE = "the file is empty"
 
+_BYTES = "ISO-8859-1"
 _RECORD_OPTIONS = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord": "malformed"}
 _MAPS = """fields map<string,string>, position struct<block_start long, line long>,
     source_file string, malformed string"""
@@ -354,7 +355,7 @@ def _read_fields(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
     schema = ", ".join(f"{name} string" for name in [*fields, "malformed"])
     # Spark reads no Japanese encoding, but commas, quotes and line ends are the same bytes in all
     # of them. Such files are split into fields byte for byte and each field is decoded afterwards.
-    charset = "UTF-8" if layout.encoding == "utf-8" else "ISO-8859-1"
+    charset = "UTF-8" if layout.encoding == "utf-8" else _BYTES
     parts = []
     if ranged := _to_read_in_ranges(spark, layout, paths):
         parts.append(_parse_ranges(spark, ranged, layout.line_end, charset, schema))
@@ -382,12 +383,21 @@ def _parse_ranges(
     spark: SparkSession, sizes: Mapping[str, int], line_end: str, charset: str, schema: str
 ) -> DataFrame:
     records = csv_ranges.records(spark, sizes, line_end[-1]).where("block_start > 0")
-    text = F.col("record").cast("string") if charset == "UTF-8" else F.decode("record", charset)
+    records = records.where(~F.col("record").isin(b"", line_end[:-1].encode()))
+    # The parser of single records takes U+FFFF for a line end, so those go byte for byte too.
+    awkward = F.lit(charset == "UTF-8") & F.contains("record", F.lit("\uffff".encode()))
+    text = F.when(awkward | F.lit(charset == _BYTES), F.decode("record", _BYTES))
+    text = text.otherwise(F.col("record").cast("string"))
     if line_end == "\r\n":
         text = F.regexp_replace(text, r"\r\z", "")
-    parsed = F.from_csv(text, schema, _RECORD_OPTIONS).alias("parsed")
-    filled = records.where(~F.col("record").isin(b"", line_end[:-1].encode()))
-    return filled.select(parsed, "path", "block_start").select("parsed.*", "path", "block_start")
+    parsed = records.withColumn("parsed", F.from_csv(text, schema, _RECORD_OPTIONS))
+    parsed = parsed.withColumn("awkward", awkward)
+
+    def field(name: str) -> Column:
+        recoded = f"string(encode(parsed.{name}, '{_BYTES}'))"
+        return F.expr(f"if(awkward, {recoded}, parsed.{name}) AS {name}")
+
+    return parsed.select(*map(field, parsed.schema["parsed"].dataType.names), "path", "block_start")
 
 
 def _decoder(encoding: str) -> Callable[[str], Column]:

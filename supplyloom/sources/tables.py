@@ -178,7 +178,7 @@ class Table:
         self, base: _Commit, replaced: list[str], rows: DataFrame, delivery: Delivery | None = None
     ) -> _Commit:
         """Write ``rows`` to a new folder, and list that in place of the ``replaced`` ones."""
-        rows = _conform(base, rows)
+        rows, gone = _conform(base, rows), set(replaced)
         written = [folder := _folder_prefix(base.number + 1) + uuid.uuid4().hex[:8]]
         if base.partition_by:
             # This splits a large partition over many tasks and packs small ones into few files.
@@ -191,7 +191,7 @@ class Table:
         commit = base._replace(
             number=base.number + 1,
             deliveries=base.deliveries | dict([delivery] if delivery else []),
-            folders=sorted(set(base.folders) - set(replaced)) + written,
+            folders=[kept for kept in base.folders if kept not in gone] + written,
             schema=rows.schema.jsonValue(),
         )
         content = json.dumps(commit._asdict()).encode()

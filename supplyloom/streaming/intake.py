@@ -52,52 +52,53 @@ class OrderIntake:
         self.progress = output.table("intake_progress")
 
     def take_in(self, batch: DataFrame, delivery: Delivery) -> None:
-        """Process some ``arrivals``, and record how far the intake has come."""
+        """Process some ``arrivals``. Held lines change last, so a replay judges the same lines."""
         batch = checkpoint(batch)
-        times = [batch.selectExpr("order_timestamp AS clock")]
-        times += [self.progress.read()] if self.progress.exists() else []
-        latest = stack(times).selectExpr("string(max(clock))").first()[0]
-        clock = F.lit(latest).cast("timestamp_ntz")
-        if not self.held.includes(delivery):
-            self._release(batch, clock, delivery)
-        self.progress.append(self._counts(delivery.sequence).withColumn("clock", clock), delivery)
-
-    def all_lines(self) -> DataFrame:
-        """Every line that has arrived, with its status."""
-        tables = self.accepted, self.refused, self.held
-        return stack(table.read() for table in tables).select(*SHOWN)
-
-    def _release(self, batch: DataFrame, clock: Column, delivery: Delivery) -> None:
-        """Lines leave the held ones last, so a replay finds and judges the very same lines."""
+        clock = self._clock(batch)
         expired = F.datediff(clock.cast("date"), "pricing_date") > self.expiry_days
         lines, blocks = batch.where("NOT is_header").select(*_LINE, BLOCK), batch.select(BLOCK)
         headers = batch.where("is_header").select(*_HEADER, BLOCK).distinct()
-        known = headers.limit(0)
+        known, elsewhere = headers.limit(0), []
         if self.held.exists():
-            expiring = self.held.read().where((F.col("status") == "waiting") & expired)
-            blocks = checkpoint(blocks.union(expiring.select(id_block("order_id"))).distinct())
+            held = self.held.read().withColumn(BLOCK, id_block("order_id"))
+            expiring = held.where((F.col("status") == "waiting") & expired)
+            blocks = checkpoint(blocks.union(expiring.select(BLOCK)).distinct())
             lines = stack([lines, self.held.partitions_of(blocks).drop("status")])
-            known = self.headers.partitions_of(batch)
-        headers = checkpoint(headers.join(known, "order_id", "left_anti"))
-        judged = checkpoint(self._judged(lines, stack([known, headers])))
-        released = judged.where("has_header").drop("has_header", BLOCK)
-        released = released.withColumn("batch", F.lit(delivery.sequence))
+            known, elsewhere = self.headers.partitions_of(batch), [held.join(blocks, BLOCK, "anti")]
+        headers = checkpoint(headers.join(known, "order_id", "anti"))
+        judged = checkpoint(self._judged(lines, stack([known, headers]), expired))
+
+        number = F.lit(delivery.sequence).alias("batch")
+        released = judged.where("has_header").drop("has_header", BLOCK).select("*", number)
+        counts = stack([judged, *elsewhere]).agg(number, *_counts(), clock.alias("clock"))
         additions = [
             (self.headers, headers),
             (self.accepted, released.where("status = 'accepted'")),
             (self.refused, released.where("status != 'accepted'").drop(*_PRICING)),
+            (self.progress, counts),
         ]
         in_parallel(self.spark, lambda entry: entry[0].append(entry[1], delivery), additions)
-        status = F.when(expired, "expired").otherwise("waiting").alias("status")
-        held = judged.where("NOT has_header").select(*_LINE, status, BLOCK)
-        self.held.replace_partitions(blocks, held, delivery)
+        still_held = judged.where("NOT has_header").select(*_LINE, "status", BLOCK)
+        self.held.replace_partitions(blocks, still_held, delivery)
 
-    def _judged(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    def all_lines(self) -> DataFrame:
+        """Every line that has arrived, with its status."""
+        tables = self.accepted, self.refused, self.held
+        return stack(table.read() for table in tables).select(*SHOWN)
+
+    def _clock(self, batch: DataFrame) -> Column:
+        """The time of the newest order so far. It travels as text, which no time zone can shift."""
+        times = [batch.selectExpr("order_timestamp AS clock")]
+        times += [self.progress.read()] if self.progress.exists() else []
+        return F.lit(stack(times).selectExpr("string(max(clock))").first()[0]).cast("timestamp_ntz")
+
+    def _judged(self, lines: DataFrame, headers: DataFrame, expired: Column) -> DataFrame:
         priced = pricing.price_lines(lines, headers, self._prices)
         priced = mark_present(priced, self._dealers, ["customer_id"], "is_dealer")
         priced = mark_present(priced, self._products, ["product_id"], "is_product")
         status = (
-            F.when(~F.col("is_dealer"), "not_dealer")
+            F.when(~F.col("has_header"), F.when(expired, "expired").otherwise("waiting"))
+            .when(~F.col("is_dealer"), "not_dealer")
             .when(~F.col("is_product"), "unknown_product")
             .when(F.col("price_source") == "unpriced", "unpriced")
             .otherwise("accepted")
@@ -106,14 +107,9 @@ class OrderIntake:
         kept = *_LINE, "customer_id", "status", *_PRICING, "has_header", BLOCK
         return priced.withColumns(verdict).select(*kept)
 
-    def _counts(self, batch: int) -> DataFrame:
-        """The lines that a batch has accepted and refused, and all that are held after it."""
-        released = stack([self.accepted.read(), self.refused.read()]).where(f"batch = {batch}")
-        status = F.col("status")
-        return stack([released, self.held.read()]).agg(
-            F.lit(batch).alias("batch"),
-            F.count_if(status == "accepted").alias("accepted"),
-            F.count_if(~status.isin("accepted", "waiting", "expired")).alias("refused"),
-            F.count_if(status == "waiting").alias("waiting"),
-            F.count_if(status == "expired").alias("expired"),
-        )
+
+def _counts() -> list[Column]:
+    """Aggregates: the lines that are accepted, refused, waiting and expired."""
+    status = F.col("status")
+    kind = F.when(status.isin("accepted", "waiting", "expired"), status).otherwise("refused")
+    return [F.count_if(kind == k).alias(k) for k in ("accepted", "refused", "waiting", "expired")]

@@ -154,7 +154,7 @@ def stream_order_intake(
     bronze = Bronze(spark, input_dir)
     desk = intake.OrderIntake(bronze, Output(spark, output_dir), expiry_days, tax_rate)
     feeds = (bronze.stream(name, pace.files_per_batch) for name in ORDERS)
-    run_steps(intake.arrivals(*feeds), desk.take_in, desk.progress, pace)
+    run_steps(intake.arrivals(*feeds), desk.take_in, desk.held, pace)
     return desk.all_lines()
 
 

@@ -59,7 +59,7 @@ def test_ranges_may_start_anywhere_in_a_record(spark, tmp_path, settings, name,
 
 def test_split_and_whole_files_have_the_same_malformed_rows(spark, tmp_path, settings):
     path = tmp_path / "a.csv"
-    path.write_text("id,text\n" + '1,"a\nb"\n\n2\n3,"c\n",extra\n 4 , d \n' * 20)
+    path.write_text("id,text\n" + '1,"a\nb"\n\n2\n3,"c\n",extra\n 4 , é\uffff \n' * 20)
     rows, malformed, tasks = in_file_order(spark, path)
     settings({RANGE: "150"})
     assert in_file_order(spark, path)[:2] == (rows, malformed)

@@ -8,7 +8,7 @@ import pyarrow.parquet
 import pytest
 
 from supplyloom.plans.dashboard.jobs import export_aggregate_csv
-from supplyloom.plans.exports.jobs import export_source_extracts
+from supplyloom.plans.exports.jobs import export_source_extracts, export_table
 from supplyloom.sources import files
 from supplyloom.sources.bronze import Bronze
 from supplyloom.sources.schemas import PART_SCHEMAS
@@ -77,3 +77,9 @@ def test_a_report_is_a_plain_parquet_folder_also_without_rows(spark, given, outp
         output.write("report", headers.limit(count), partition_by="location_id")
         assert pyarrow.parquet.read_table(output.path("report")).num_rows == count
         assert output.read("report").count() == count
+
+
+def test_an_export_takes_no_folder_that_holds_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_table(rows=spark.range(1), target=str(tmp_path))

@@ -81,7 +81,7 @@ FEED_JOBS = {
     "intake": (
         jobs.stream_order_intake,
         ["order_header", "order_item"],
-        ["accepted_order_lines", "held_order_lines", "intake_progress"],
+        ["accepted_order_lines", "held_order_lines"],
     ),
     "alerts": (
         jobs.stream_overdue_alerts,
