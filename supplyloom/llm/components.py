@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from supplyloom.llm.cluster import Scratch
 from supplyloom.operators.joins import lookup
+from supplyloom.runtime import checkpoint_and_count
+
+# A task merges this many links together, in some tens of megabytes.
+LINKS_AT_ONCE = 1 << 19
 
 
 def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links of two long columns, each ``node`` with the smaller ``root`` of its component.
 
-    Roots have no row of their own. In each pass, tasks merge the links they hold, and then every
-    node moves on to its parent's parent, which about halves all paths.
+    Roots have no row of their own. In each pass, tasks first merge the links they hold, which
+    leaves even a node with very many a few. Those then meet, and every node moves on to its
+    parent's parent, which about halves all paths.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = links.toDF("node", "root")
     while True:
-        # Merging before the shuffle too leaves a node one link per batch, however many it had.
-        thinned = edges.mapInArrow(_merge_locally, edges.schema)
-        by_node = thinned.repartition("node").sortWithinPartitions("node")
-        edges = scratch.table(by_node.mapInArrow(_merge_locally, edges.schema))
+        edges, count = checkpoint_and_count(edges, store=scratch.table)
+        edges = scratch.table(_merged(edges.coalesce(count // LINKS_AT_ONCE + 1)))
         as_parent = edges.selectExpr("root AS node", "null AS root")
         parents = scratch.table(
             edges.union(as_parent)
@@ -38,6 +40,7 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
             return parents.drop("unsettled")
         above = parents.selectExpr("node AS root", "root AS above")
         edges = lookup(edges, above, ["root"]).selectExpr("node", "coalesce(above, root) AS root")
+        edges = _merged(edges.repartition("node").sortWithinPartitions("node"))
 
 
 def relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -46,6 +49,22 @@ def relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
+def _merged(edges: DataFrame) -> DataFrame:
+    limit = LINKS_AT_ONCE
+    return edges.mapInArrow(lambda rows: _merge_locally(_gathered(rows, limit)), edges.schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (count := count + len(batch)) >= limit:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node of a batch straight to the smallest one it reaches within the batch."""
     carried = np.zeros((2, 0), np.int64)

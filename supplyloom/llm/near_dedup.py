@@ -285,17 +285,20 @@ def _mixed_regions(
     """
     weight = (1 + F.col("n_shingles") / 2000) / forest.tile_size
     weighed = labelled.select("node", "label", weight.alias("weight"))
-    members = scratch.table(members.drop("tries").join(weighed, "node"))
-    grids = scratch.table(_grids(members))
-    crowds = grids.where(F.col("rows") > forest.crowd_tiles).select("region")
-    if not crowds.isEmpty():
-        inside, outside = (members.join(crowds, "region", how) for how in ("semi", "anti"))
-        crowd = scratch.table(_sets(with_texts(inside.select("node", "label").distinct()), forest))
-        divided = prefix_filter.buckets(crowd, forest.percent, scratch)
-        divided = divided.selectExpr("bucket AS region", "node", f"{_NO_TREE} AS tree")
-        members = scratch.table(outside.unionByName(divided.join(weighed, "node")))
-        grids = scratch.table(_grids(members))
-    return members.join(grids, "region")
+    members = members.drop("tries").join(weighed, "node")
+    mixed = scratch.table(members.join(scratch.table(_grids(members)), "region"))
+    is_crowd = F.col("rows") > forest.crowd_tiles
+    if mixed.where(is_crowd).isEmpty():
+        return mixed
+    nodes = mixed.where(is_crowd).select("node", "label").distinct()
+    crowd = scratch.table(_sets(with_texts(nodes), forest))
+    buckets = prefix_filter.buckets(crowd, forest.percent, scratch).join(weighed, "node")
+    divided = scratch.table(buckets.withColumnRenamed("bucket", "region"))
+    divided = lookup(divided, _grids(divided), ["region"], "inner")
+    # The buckets serve all pairs of these nodes, so a region with no other node is done too.
+    with_others = mixed.where(~is_crowd).join(crowd, "node", "anti").select("region").distinct()
+    others = lookup(mixed.where(~is_crowd), with_others, ["region"], "semi")
+    return others.unionByName(divided.withColumn("tree", F.lit(_NO_TREE)))
 
 
 def _grids(members: DataFrame) -> DataFrame:

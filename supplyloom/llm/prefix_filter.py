@@ -4,7 +4,8 @@ This is prefix filtering (Chaudhuri et al., 2006) with the position filter (Xiao
 applied again and again. All shingles are put in one order, the rarest first. Two similar sets can
 lack only a few of each other's, so the first shingle that they have in common lies near the front
 of both: they meet in its bucket. A bucket that is still crowded is divided by the second common
-shingle, and so on, for as long as that is cheaper than comparing its members.
+shingle, and so on, for as long as that is cheaper than comparing its members. For sets that really
+are alike it never is, as they would only meet again in every new bucket.
 
 Shingles that exactly the same sets hold, like those of a shared passage, are one weighted token.
 """
@@ -17,7 +18,7 @@ from supplyloom.llm.cluster import Scratch
 from supplyloom.operators.joins import stack
 from supplyloom.runtime import checkpoint_and_count
 
-# A bucket is divided if it has over this many pairs per row that dividing it would make.
+# A bucket is divided if that saves over this many pairs for each row that it makes.
 PAIRS_PER_ROW = 8
 MOST_LEVELS = 8
 
@@ -51,7 +52,8 @@ def _may_lack(lacking: str, smallest: str, percent: int) -> str:
 
 def _token_lists(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node's tokens in order. Shingles of a single label come first, unlisted."""
-    held = sets.selectExpr("node", "label", "bigint(size(shingles)) n", "explode(shingles) shingle")
+    sized = sets.withColumn("n", F.size("shingles").cast("long"))
+    held = sized.select("node", "label", "n", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("token"),
@@ -70,7 +72,8 @@ def _divided(rows: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Each row in the bucket of every token that could be the next one it shares with another.
 
     A row has ``passed`` some of its node's tokens: so many shingles are ``common`` to its bucket,
-    and the others are ``lacking`` in the sets that it is to meet there.
+    and the others are ``lacking`` in the sets that it is to meet there. Dividing it once more would
+    make ``next_rows``, and ``probe`` is the token of a random one of them.
     """
 
     def possible(smallest: str) -> str:
@@ -83,17 +86,29 @@ def _divided(rows: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
         "passed + step + 1 AS passed",
         "next.place - common AS lacking",
         "common + next.weight AS common",
-        "greatest(reach - step, 0) AS next_rows",
+        "greatest(reach - step - 1, 1) AS next_rows",
+        "get(tokens, passed + step + 1 + pmod(hash(node, next), next_rows)).token AS probe",
     )
 
 
 def _sizes(members: DataFrame, percent: int) -> DataFrame:
     """Per bucket of several labels: its ``size``, its ``smallest`` set, and whether to ``divide``.
 
-    It cannot be divided once the ``common`` shingles suffice, as a pair need then share no more.
+    How often its probes agree tells in how many new buckets a pair would meet ``again``. It cannot
+    be divided once the ``common`` shingles suffice, as a pair need then share no more.
     """
-    likely = f"count_if({_may_lack('lacking', 'n', percent)})"
-    divide = f"""100 * max(common) < {percent} * min(n)
-        AND double({likely}) * count(*) / 2 > {PAIRS_PER_ROW} * sum(next_rows + 1) AS divide"""
-    figures = "count(*) AS size", "min(n) AS smallest", "min(label) < max(label) AS mixed", divide
-    return members.groupBy("bucket").agg(*map(F.expr, figures)).where("mixed").drop("mixed")
+    probes = members.groupBy("bucket", "probe").agg(
+        F.count("*").alias("rows"),
+        F.expr(f"count_if({_may_lack('lacking', 'n', percent)}) AS likely"),
+        F.sum("next_rows").alias("next_rows"),
+        F.min("n").alias("n"),
+        F.max("common").alias("common"),
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+    )
+    again = "sum(double(rows) * (rows - 1)) * pow(sum(next_rows), 2) / pow(sum(rows), 4)"
+    saved = f"double(sum(likely)) * sum(rows) / 2 * (1 - {again})"
+    worthwhile = f"{saved} > {PAIRS_PER_ROW} * sum(next_rows)"
+    divide = f"{worthwhile} AND 100 * max(common) < {percent} * min(n)"
+    figures = "sum(rows) size", "min(n) smallest", "min(low) < max(high) mixed", f"{divide} divide"
+    return probes.groupBy("bucket").agg(*map(F.expr, figures)).where("mixed").drop("mixed")

@@ -62,7 +62,7 @@ def test_a_crowd_keeps_just_the_nodes_that_share_enough_with_other_components(sp
     assert set(homes) == {0, 1, 5, 6}
 
 
-@pytest.mark.parametrize("pairs_per_row", [0, prefix_filter.PAIRS_PER_ROW])
+@pytest.mark.parametrize("pairs_per_row", [-(10**6), prefix_filter.PAIRS_PER_ROW])
 def test_similar_sets_share_a_bucket_at_any_depth(spark, monkeypatch, pairs_per_row):
     monkeypatch.setattr(prefix_filter, "PAIRS_PER_ROW", pairs_per_row)
     chance = random.Random(0)
@@ -118,7 +118,8 @@ def test_signatures_agree_as_often_as_the_sets_do():
     assert abs(agreement.mean() - 0.8) < 0.01 and agreement.std() < 0.03
 
 
-def test_components_of_long_paths_and_large_stars(spark, many_partitions, settings):
+def test_components_of_long_paths_and_large_stars(spark, many_partitions, settings, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 16)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 700)]
