@@ -123,7 +123,9 @@ class Bronze:
 
         def listing(name: str) -> DataFrame:
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            found = reader.load(f"{files.literal_path(self.folder)}/{{{name},{name}.parquet}}")
+            # A listing passes over a stored table's hidden folders unless they are named.
+            places = f"{name},{name}/_commits/*.json,{name}.parquet"
+            found = reader.load(f"{files.literal_path(self.folder)}/{{{places}}}")
             digest = F.xxhash64("path", "length", "modificationTime")
             return found.select(F.lit(name).alias("name"), digest.alias("digest"))
 

@@ -27,6 +27,7 @@ from supplyloom.sources import files
 
 # A task holds its range a few times over, outside the JVM's heap.
 MOST_RANGE_BYTES = 32 << 20
+MOST_RECORD_BYTES = 1 << 30
 
 _OUTSIDE, _INSIDE = 0, 1
 _FIELD_ENDS = np.isin(np.arange(256), list(b",\r\n"))
@@ -56,6 +57,8 @@ def records(spark: SparkSession, sizes: Mapping[str, int], line_end: str = "\n")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["end"] - row["start"] > step + MOST_RECORD_BYTES:
+                raise ValueError("{path}: a quote after byte {start} is never closed".format(**row))
             with files.open_in_task(row["path"]) as stream:
                 content = stream.read_at(row["end"] - row["start"], row["start"])
             yield _records_of(content, row["path"], row["start"], terminator)

@@ -79,6 +79,13 @@ def test_rerun_layers_and_exports_are_plain_folders_with_each_row_once(spark, gi
     assert picked(spark.read.csv(export, header=True), "value_sum") == [("2.00",)]
 
 
+def test_the_gold_layer_notices_every_load(spark, lake, load, output):
+    for order_id in "AB":
+        load("po_item", purchase(order_id, 5))
+        gold.build_gold_layer(spark, lake, output.folder)
+    assert picked(output.read("ebitda"), "ebitda") == [(-10,)]
+
+
 def test_loaded_lines_are_found_by_later_merges(spark, given, lake, load):
     def merge(row):
         delivery = Bronze(spark, given(po_item=[row])).po_item
