@@ -48,7 +48,7 @@ def find_fields(rows: DataFrame, year: Column, most_fields: int = MOST_FIELDS) -
     truth value or array 'text'. Null is no value. More than ``most_fields`` are an error.
     """
     for doublings in count(1):
-        found = _survey(rows, year, 2**doublings, most_fields)
+        found = _count_values(rows, year, 2**doublings, most_fields)
         if all(row.kind != "object" for row in found):
             break
     by_name = defaultdict(list)
@@ -138,7 +138,7 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _survey(rows: DataFrame, year: Column, depth: int, most_fields: int) -> list[Row]:
+def _count_values(rows: DataFrame, year: Column, depth: int, most_fields: int) -> list[Row]:
     """Per path and kind, down to that depth: the values, their years and their digits."""
     found = _parsed(rows).select(year.cast("int").alias("year"), F.explode(_PARSED))
     found = found.selectExpr("year", "array(key) AS path", "value")
@@ -164,22 +164,22 @@ def _survey(rows: DataFrame, year: Column, depth: int, most_fields: int) -> list
         F.max(digits).alias("whole"),
         F.max(F.length(places) - shift).alias("places"),
     )
-    surveyed = counted.limit(len(_KINDS) * most_fields + 1).collect()
-    if len({tuple(row.path) for row in surveyed}) > most_fields:
+    counts = counted.limit(len(_KINDS) * most_fields + 1).collect()
+    if len({tuple(row.path) for row in counts}) > most_fields:
         raise ValueError(f"{JSON_COLUMN} holds more than {most_fields} different fields")
-    return surveyed
+    return counts
 
 
-def _field(name: str, column: str, surveyed: Sequence[Row]) -> Field:
-    values = sum((Counter({row.kind: row.values}) for row in surveyed), Counter())
+def _field(name: str, column: str, counts: Sequence[Row]) -> Field:
+    values = sum((Counter({row.kind: row.values}) for row in counts), Counter())
     kind = min(values, key=lambda kind: (-values[kind], kind))
-    column_type = {"date": "date", "text": "string"}.get(kind) or _number_type(surveyed)
-    paths = sorted({tuple(row.path) for row in surveyed})
-    years = {year for row in surveyed for year in (row.first_year, row.last_year)} - {None}
+    column_type = {"date": "date", "text": "string"}.get(kind) or _number_type(counts)
+    paths = sorted({tuple(row.path) for row in counts})
+    years = {year for row in counts for year in (row.first_year, row.last_year)} - {None}
     span = min(years, default=None), max(years, default=None)
     return Field(name, paths, kind, column, column_type, values.total(), *span)
 
 
-def _number_type(surveyed: Sequence[Row]) -> str:
-    whole, places = (max(0, *(row[part] or 0 for row in surveyed)) for part in ("whole", "places"))
+def _number_type(counts: Sequence[Row]) -> str:
+    whole, places = (max(0, *(row[part] or 0 for row in counts)) for part in ("whole", "places"))
     return f"decimal({_DECIMAL_DIGITS},{places})" if whole + places <= _DECIMAL_DIGITS else "double"

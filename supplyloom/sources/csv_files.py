@@ -40,6 +40,7 @@ LEGACY_ENCODINGS = ("cp932", "shift_jis")
 ADDED_COLUMNS = ("source_file", "malformed")
 
 FILES_PER_LOAD = 10_000
+MOST_HEADER_BYTES = 1 << 20
 EMPTY_FILE = "the file is empty"
 
 _BYTES = "ISO-8859-1"
@@ -47,6 +48,7 @@ _RECORD_OPTIONS = {"escape": CSV_OPTIONS["escape"], "columnNameOfCorruptRecord":
 _MAPS = """fields map<string,string>, position struct<block_start long, line long>,
     source_file string, malformed string"""
 
+_HEADER = re.compile(r'\ufeff?((?:"[^"]*"|[^\r])*+)(\r?)(.?)', re.DOTALL)
 _CSV_NAME = r"(?i)\.csv(\.gz)?$"
 # Spark's readers skip names that start with a dot, or with an underscore unless they hold a '='.
 _HIDDEN_NAME = re.compile(r"/(\.|_[^/=]*(/|$))")
@@ -107,7 +109,7 @@ def passed_over(spark: SparkSession, folder: str) -> DataFrame:
     unfinished = "a name that starts with '_' or '.' marks an unfinished delivery"
     problems = (
         (path, reason or unfinished)
-        for path, reason in _survey(spark, folder)
+        for path, reason in _listing(spark, folder)
         if reason or _is_hidden(path)
     )
     return stack(report(spark, dict(portion)) for portion in portions(problems))
@@ -119,7 +121,7 @@ def inspect_folder(
     """Inspect everything in or below a folder, a portion at a time, whatever the files' names."""
     if not files.exists(spark, folder):
         raise SchemaError(f"there is no folder {folder}")
-    for portion in portions(_survey(spark, folder), files_per_load):
+    for portion in portions(_listing(spark, folder), files_per_load):
         found = inspect(spark, [path for path, reason in portion if not reason])
         read = set().union(*found.layouts.values())
         reasons = {path: reason or EMPTY_FILE for path, reason in portion if path not in read}
@@ -167,13 +169,11 @@ def inspect(spark: SparkSession, paths: Sequence[str]) -> Inspection:
         if encoding is None:
             found.unreadable[path] = f"not valid as utf-8, {', '.join(LEGACY_ENCODINGS)}"
             continue
-        layout = _layout(summary.header.decode(encoding), encoding, summary.spans_lines)
-        if not layout.columns:
-            found.unreadable[path] = "there is no header"
-        elif summary.header.count(b'"') % 2:
-            found.unreadable[path] = "the header has an unclosed quote"
-        else:
-            found.layouts[layout].append(path)
+        try:
+            header = _whole_header(spark, path, summary.header).decode(encoding)
+            found.layouts[_layout(header, encoding, summary.spans_lines)].append(path)
+        except csv.Error as problem:
+            found.unreadable[path] = str(problem)
     return found
 
 
@@ -265,7 +265,7 @@ def _strict_cast(column: StructField) -> str:
     return f"if({name} RLIKE r'^ *{shape} *$', {cast}, NULL) AS {name}"
 
 
-def _survey(spark: SparkSession, folder: str) -> Iterator[tuple[str, str | None]]:
+def _listing(spark: SparkSession, folder: str) -> Iterator[tuple[str, str | None]]:
     """Every file but hidden markers, with the reason if its name or size alone rules it out."""
     top = files.absolute(spark, folder)
     for path, size in files.walk(spark, folder):
@@ -287,7 +287,11 @@ def _is_hidden(path: str) -> bool:
 
 def _has_ranges(path: str) -> bool:
     """Whether a task can start reading anywhere in the file."""
-    return path.partition(":")[0] in files.TASK_SCHEMES and not path.lower().endswith(".gz")
+    return path.partition(":")[0] in files.TASK_SCHEMES and not _is_packed(path)
+
+
+def _is_packed(path: str) -> bool:
+    return path.lower().endswith(".gz")
 
 
 def _byte_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -333,8 +337,20 @@ def _undecodable(spark: SparkSession, paths: Sequence[str], encoding: str) -> se
     }
 
 
+def _whole_header(spark: SparkSession, path: str, first_line: bytes) -> bytes:
+    """A file's first record, which is longer than its first line if a name holds a line break."""
+    if first_line.count(b'"') % 2 == 0:
+        return first_line
+    start = first_line if _is_packed(path) else files.read_bytes(spark, path, MOST_HEADER_BYTES)
+    if (header := csv_ranges.first_record(start)) is None:
+        raise csv.Error("the header has an unclosed quote")
+    return header
+
+
 def _layout(header: str, encoding: str, spans_lines: bool) -> Layout:
-    names, carriage_return, rest = header.removeprefix("\ufeff").partition("\r")
+    names, carriage_return, rest = _HEADER.match(header).groups()
+    if not names:
+        raise csv.Error("there is no header")
     line_end = "\r" if rest else carriage_return + "\n"
     columns = (name or f"_c{index}" for index, name in enumerate(next(csv.reader([names]))))
     return Layout(encoding, line_end, spans_lines or bool(rest), tuple(columns))

@@ -71,6 +71,17 @@ def records(spark: SparkSession, sizes: Mapping[str, int], line_end: str = "\n")
     return runtime.checkpoint(_spans(summaries).repartition(tasks)).mapInArrow(cut, _RECORDS)
 
 
+def first_record(start_of_file: bytes) -> bytes | None:
+    """The first record in these bytes, without its line feed; None if a quote stays open."""
+    content = _from_first_record(start_of_file) + b"\n"
+    ends, _ = _line_ends(content, ord("\n"), _OUTSIDE)
+    return content[: ends[0]] if len(ends) else None
+
+
+def _from_first_record(start_of_file: bytes) -> bytes:
+    return start_of_file.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+
+
 def _spans(summaries: DataFrame) -> DataFrame:
     """The ``start`` and ``end`` of the whole records that begin in each range.
 
@@ -97,7 +108,7 @@ def _summary(stream: pa.NativeFile, start: int, end: int, terminator: int) -> di
     first, last = (_next_line(stream, position, terminator) for position in (start, end))
     content = stream.read_at(last - first, first)
     if not start:
-        inside = _line_ends(content.removeprefix(codecs.BOM_UTF8), terminator, _OUTSIDE)[1]
+        inside = _line_ends(_from_first_record(content), terminator, _OUTSIDE)[1]
         return {"leaves": [inside, inside], "first_record": [0, 0]}
     (_, from_outside), (ends, from_inside) = (
         _line_ends(content, terminator, state) for state in (_OUTSIDE, _INSIDE)
@@ -132,7 +143,7 @@ def _line_ends(content: bytes, terminator: int, state: int) -> tuple[np.ndarray,
 
 
 def _records_of(content: bytes, path: str, start: int, terminator: int) -> pa.RecordBatch:
-    content = content if start else content.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+    content = content if start else _from_first_record(content)
     ends = [-1, *_line_ends(content, terminator, _OUTSIDE)[0].tolist(), len(content)]
     found = [content[before + 1 : end] for before, end in zip(ends, ends[1:]) if before + 1 < end]
     return pa.record_batch(

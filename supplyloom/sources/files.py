@@ -66,12 +66,12 @@ def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
             yield entry.getPath().toString(), entry.getLen()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 

@@ -66,6 +66,13 @@ def test_split_and_whole_files_have_the_same_malformed_rows(spark, tmp_path, set
     assert (len(rows), len(malformed), tasks) == (80, 40, 1)
 
 
+@pytest.mark.parametrize("name", ["a.csv", "_a.csv"])
+def test_a_column_name_may_hold_a_line_break(spark, tmp_path, name):
+    (tmp_path / name).write_bytes('"単価\r\n(円)",5" disk\r\n1,2\r\n'.encode("utf-8-sig"))
+    rows = jobs.load_csv_folder(spark, str(tmp_path)).collect()
+    assert [row.asDict() for row in rows] == [{"単価\r\n(円)": "1", '5" disk': "2"}]
+
+
 def test_one_large_extract_is_loaded_by_many_tasks(spark, tmp_path, output, settings):
     rows, path = rough_rows("po_item", seed=3), Path(tmp_path, "in", "po_item", "all.csv")
     write_csv(path, SCHEMAS["po_item"].names, rows, "utf-8-sig")

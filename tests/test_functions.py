@@ -118,7 +118,7 @@ def test_a_block_is_a_stretch_of_one_series(values, first, length):
     together = [f"PO-2025-{first:09d}", f"PO-2025-{first + length - 1}"]
     apart = [f"PO-2025-{first + length:09d}", f"PO-2025-{first - 1:09d}", f"PO-2024-{first:09d}"]
     apart += ["no digits", "", "9" * 30]
-    blocks = values(*(ids.id_block(F.lit(name)) for name in together + apart))
+    blocks = values(*(ids.id_block(F.lit(name), 512) for name in together + apart))
     assert blocks[0] == blocks[1] and len(set(blocks)) == 1 + len(apart)
 
 

@@ -180,7 +180,8 @@ def test_no_damaged_file_stops_the_others(spark, tmp_path, output):
         "empty.csv": b"",
         "empty but for the mark.csv": codecs.BOM_UTF8,
         "blank header.csv": b"\r6,f\r",
-        "open quote.csv": b'id,"te\nxt"\n3,c\n',
+        "open quote.csv": b'id,"te\nxt\n3,c\n',
+        "no table.csv": b"x" * 200_000,
         "twice.csv": b"id,ID\n4,d\n",
         "reserved.csv": b"id,Write\n5,e\n",
     }
@@ -195,6 +196,7 @@ def test_no_damaged_file_stops_the_others(spark, tmp_path, output):
         "empty but for the mark": "the file is empty",
         "blank header": "there is no header",
         "open quote": "the header has an unclosed quote",
+        "no table": "field larger than field limit (131072)",
         "twice": "the header names a column twice",
         "reserved": "the column name write is reserved",
     }
