@@ -28,14 +28,18 @@ MASTERS = {
 }
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of these columns. Spark's own passes over nulls, so where they stand is hashed too."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return F.expr(f"CAST(xxhash64({values}) AS decimal(28,0))")
+
+
 def digest(columns: Sequence[str]) -> Column:
     """Aggregate: a number that changes when a row is added, removed or altered in these columns.
 
-    Hashes are added, since exclusive or would let two copies of a row cancel. Spark's hash passes
-    over nulls, so where they stand is hashed too.
+    Hashes are added, since exclusive or would let two copies of a row cancel.
     """
-    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
-    return F.expr(f"sum(CAST(xxhash64({values}) AS decimal(28,0)))")
+    return F.sum(row_digest(columns))
 
 
 def order_line_cells(items: DataFrame, headers: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyloom.functions.amounts import money, total
+from supplyloom.functions.amounts import money
 from supplyloom.functions.dates import among_months, in_months, well_formed_month
 from supplyloom.operators import changes, facts
 from supplyloom.operators.cleaning import MONTH_AS_TEXT, MONTH_OF_DATE
-from supplyloom.operators.joins import lookup, stack, stack_named
+from supplyloom.operators.joins import lookup, side_by_side, stack, stack_named
 from supplyloom.operators.kpis import MONTH
 from supplyloom.plans.gold.tables import GOLD_TABLES, KpiRules, SharedGoldTables
 from supplyloom.runtime import checkpoint, checkpoint_and_count, in_parallel
@@ -172,7 +172,7 @@ class GoldLayer:
     def _summarise(self) -> None:
         """Report on the revision. ``gold_months`` goes last, as it marks the run as finished."""
         summaries = in_parallel(self.spark, self._summary_of, GOLD_TABLES)
-        months = stack_named(zip(GOLD_TABLES, summaries)).hint("rebalance")
+        months = side_by_side(["table_name", *MONTH], stack_named(zip(GOLD_TABLES, summaries)))
         reports = {"skipped_order_lines": facts.skipped_lines(self.output.read(SKIPPED))}
         if self.summary.exists():
             months = checkpoint(months)
@@ -181,12 +181,13 @@ class GoldLayer:
         self.summary.replace(months, self._revision())
 
     def _summary_of(self, name: str) -> DataFrame:
-        """A table's rows of ``gold_months``; only its stale months are read for them."""
+        """What adds up to a table's rows of ``gold_months``; only its stale months are read."""
         rows, months = self.output.read(name), self._stale_months(name, self.summary)
-        figures = rows.groupBy("year_month").agg(
-            F.count("*").alias("row_count"),
-            money(total(GOLD_TABLES[name].control)).alias("control_total"),
-            changes.digest(rows.columns).alias("digest"),
+        figures = rows.select(
+            "year_month",
+            F.lit(1).alias("row_count"),
+            money(GOLD_TABLES[name].control).alias("control_total"),
+            changes.row_digest(rows.columns).alias("digest"),
         )
 
         def earlier() -> DataFrame:

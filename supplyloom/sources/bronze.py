@@ -129,7 +129,8 @@ class Bronze:
             digest = F.xxhash64("path", "length", "modificationTime")
             return found.select(F.lit(name).alias("name"), digest.alias("digest"))
 
-        digests = stack(map(listing, names)).groupBy("name").agg(F.bit_xor("digest"))
+        listed = stack(in_parallel(self.spark, listing, names))
+        digests = listed.groupBy("name").agg(F.bit_xor("digest"))
         return dict.fromkeys(names, 0) | dict(digests.collect())
 
     def _find(self, name: str) -> DataFrame | None:
