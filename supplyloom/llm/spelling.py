@@ -179,11 +179,12 @@ def _near_pairs(rows: DataFrame) -> DataFrame:
     # The cases keep the cheap tests ahead of the dear ones.
     verified = f"""CASE
         WHEN bit_count(a.vector ^ b.vector) > {HAMMING_DISTANCE} THEN false
-        WHEN length(a.word) > a.size OR length(b.word) = a.size AND a.word >= b.word THEN false
+        WHEN length(b.word) = a.size AND a.word >= b.word THEN false
         WHEN levenshtein({open_stretch("a")}, {open_stretch("b")}, 1) != 1 THEN false
         ELSE startswith(b.word, left(a.word, a.head)) AND endswith(b.word, right(a.word, a.tail))
     END"""
-    pairs = rows.alias("a").join(rows.alias("b").hint("merge"), "bucket").where(verified)
+    shorter = rows.where("length(word) = size").alias("a")
+    pairs = shorter.join(rows.alias("b").hint("merge"), "bucket").where(verified)
     both_ways = "stack(2, a.word, a.n, b.word, b.n, b.word, b.n, a.word, a.n)"
     directed = pairs.selectExpr(f"{both_ways} AS (word, n, near, near_n)")
     return directed.repartition("word").distinct()
