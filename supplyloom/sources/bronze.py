@@ -19,6 +19,8 @@ ORDERS = ("order_item", "order_header")
 SALES = (*ORDERS, "price_condition")
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+# By default a stream skips files a week older than its newest, and a moved file keeps its age.
+_ANY_AGE = "100000d"
 
 
 def _declared(name: str) -> property:
@@ -113,7 +115,7 @@ class Bronze:
         except AnalysisException as problem:
             if problem.getCondition() != _NO_FILES_YET:
                 raise
-        reader = self.spark.readStream.schema(schema_of(name))
+        reader = self.spark.readStream.schema(schema_of(name)).option("maxFileAge", _ANY_AGE)
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         pattern = f"{files.literal_path(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

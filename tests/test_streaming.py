@@ -1,5 +1,6 @@
 """The live jobs end up with the batch answer, whatever the batches and wherever they stop."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -163,3 +164,16 @@ def test_the_clock_alone_raises_an_alert_and_wakes_no_other_block(output, delive
         (3, "A-1", "withdrawn"),
         (3, "B-1", "cleared"),
     ]
+
+
+def test_a_file_that_keeps_an_old_timestamp_is_still_taken_in(spark, tmp_path, output):
+    feed = tmp_path / "inventory_record.parquet"
+
+    def deliver_aged(product_id, days):
+        write_table(feed, "inventory_record", [update("2025-12-01", 1, product_id)], product_id)
+        os.utime(feed / f"{product_id}.parquet", (time.time() - days * 86400,) * 2)
+        stock = jobs.stream_current_inventory(spark, str(tmp_path), output.folder)
+        return picked(stock, "product_id")
+
+    assert deliver_aged("P", 0) == [("P",)]
+    assert deliver_aged("Q", 400) == [("P",), ("Q",)]
