@@ -126,6 +126,11 @@ def price_lines(
     the last two have neither price nor sales. ``sweep`` is for prices that change very often.
     """
     lines = with_optional_header(items, headers, "customer_id", *header_columns)
+    return price_joined_lines(lines, effective, sweep)
+
+
+def price_joined_lines(lines: DataFrame, effective: DataFrame, sweep: bool = False) -> DataFrame:
+    """``price_lines`` for lines that already have their ``customer_id`` and ``has_header``."""
     priced = _own_or_default(lines, effective, [SELLING_PRICE, "price_condition_id"], sweep)
     return priced.withColumn("net_sales", or_zero("quantity") * F.col(SELLING_PRICE))
 

@@ -1,23 +1,28 @@
 """The live jobs. Each one resumes where it stopped if given the same output folder again.
 
 Results depend neither on the order within the feeds nor on batch boundaries, and no row of a feed
-is too late. Tables that a job doesn't read as feeds must be there before the rows they serve.
+is too late. The last two jobs give that up for state that does not grow with history, and report
+the rows that miss their time. Tables that a job doesn't read as feeds must be there before the rows
+they serve.
 """
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import TAX_RATE, money, rounded_ratio, units, with_tax
+from supplyloom.functions.dates import year_month
 from supplyloom.functions.ids import LOCATIONS_PER_BLOCK, id_block
 from supplyloom.operators import facts, fulfilment, inventory, orders, pricing
-from supplyloom.operators.joins import side_by_side
+from supplyloom.operators.joins import side_by_side, stack
 from supplyloom.runtime import checkpoint
 from supplyloom.sources.bronze import ORDERS, Bronze
 from supplyloom.sources.output import Output
-from supplyloom.streaming import intake, overdue
-from supplyloom.streaming.upserts import Pace, keep_up_to_date, run_steps
+from supplyloom.sources.tables import Delivery
+from supplyloom.streaming import intake, matching, overdue, unshipped
+from supplyloom.streaming.upserts import Pace, keep_up_to_date, progress_of, run_stateful, run_steps
 
 AREA_MONTH = ["year_month", "location_id"]
 
@@ -172,3 +177,68 @@ def stream_overdue_alerts(
     feeds = (bronze.stream(name, pace.files_per_batch) for name in ("order_item", "shipment_item"))
     run_steps(overdue.movements(*feeds), watch.take_in, watch.timers, pace)
     return watch.alerts.read()
+
+
+def stream_priced_lines(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    patience_hours: float = 72.0,
+    tax_rate: Decimal = TAX_RATE,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Price each order line once as its header meets it in the feeds, and report those it misses.
+
+    Either may come first, by up to ``patience_hours``. The line then enters ``priced_lines``, as
+    'priced' or 'unpriced' by the prices that stood when the job started. Otherwise it is 'waiting',
+    and enters ``expired_lines`` for good when both feeds have moved on by twice that time. Nothing
+    older is remembered; where headers can be later, use ``stream_order_intake``. Returns all lines.
+    """
+    bronze, output = Bronze(spark, input_dir), Output(spark, output_dir)
+    prices = checkpoint(pricing.effective_prices(bronze.price_condition))
+    priced, expired = output.table("priced_lines"), output.table("expired_lines")
+    items, headers = (bronze.stream(name, pace.files_per_batch) for name in ORDERS)
+
+    def store(released: DataFrame, delivery: Delivery) -> None:
+        expired.append(released.where("NOT has_header").select(*items.columns), delivery)
+        lines = pricing.price_joined_lines(released.where("has_header"), prices)
+        results = {
+            "year_month": year_month("order_timestamp"),
+            "status": F.expr("if(price_source = 'unpriced', 'unpriced', 'priced')"),
+            "revenue": money(with_tax("net_sales", tax_rate)),
+        }
+        priced.append(lines.withColumns(results).drop("place", "has_header", "net_sales"), delivery)
+
+    # With their place in the file, even copies of one line are spread over several tasks.
+    placed = items.withColumn("place", items.metadataColumn("_metadata")["row_index"])
+    patience = timedelta(hours=patience_hours)
+    matched = matching.with_header_in_time(placed, headers, "order_id", patience)
+    run_stateful(matched, store, priced, pace)
+    parts = [priced.read(), expired.read().withColumn("status", F.lit("expired"))]
+    if (waiting := matching.waiting_lines(spark, progress_of(priced))) is not None:
+        parts.append(checkpoint(waiting).withColumn("status", F.lit("waiting")))
+    line = *fulfilment.ORDER_LINE, "product_id", "customer_id", "location_id", "year_month"
+    return stack(parts).select(*line, "status", "revenue")
+
+
+def stream_unshipped_lines(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    grace_days: int = 1,
+    memory_days: int = 180,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Add to ``unshipped_notices`` each order line of which nothing at all left by its promise.
+
+    A line is 'raised' once when the shipment feed is over ``grace_days`` past its promise, whether
+    or not anything arrives for it, and 'withdrawn' if a late row shows a departure in time. Lines
+    are remembered for ``memory_days``; an order row that comes later still is listed as 'too_late'.
+    For short shipments and rows of any age, use ``stream_overdue_alerts``.
+    """
+    bronze, table = Bronze(spark, input_dir), Output(spark, output_dir).table("unshipped_notices")
+    feeds = (bronze.stream(name, pace.files_per_batch) for name in ("order_item", "shipment_item"))
+    run_stateful(unshipped.notices(*feeds, grace_days, memory_days), table.append, table, pace)
+    return table.read()

@@ -62,7 +62,7 @@ def run_batches(
 ) -> None:
     """Pass each micro-batch and its number to ``process``; progress is kept inside ``table``."""
     writer = stream.writeStream.foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{table.path}/_stream")
+    writer = writer.option("checkpointLocation", progress_of(table))
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -91,6 +91,31 @@ def run_steps(
     process(no_rows(stream), -1)
 
 
+def run_stateful(
+    stream: DataFrame, steps: Callable[[DataFrame, Delivery], None], last: Table, pace: Pace
+) -> None:
+    """``run_steps`` for a stream that keeps state in Spark's store, with steps that only append.
+
+    A replayed batch is computed even if all tables have it, because that is what commits its state.
+    """
+    nothing = no_rows(stream)
+
+    def process(batch: DataFrame, number: int) -> None:
+        # The union returns the rows to the job's session; the stream's has no adaptive execution.
+        rows = nothing.union(checkpoint(batch))
+        if not rows.isEmpty():
+            steps(rows, Delivery("stream", number + 1))
+
+    run_batches(stream, process, last, pace)
+    if not last.exists():
+        steps(nothing, Delivery("stream"))
+
+
+def progress_of(table: Table) -> str:
+    """The checkpoint folder of the stream that writes a table."""
+    return f"{table.path}/_stream"
+
+
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of a stream."""
     return stream.sparkSession.read.schema(stream.schema).parquet()
