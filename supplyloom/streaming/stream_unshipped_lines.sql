@@ -11,4 +11,4 @@ FROM lines LEFT JOIN departures USING (order_id, line_number)
 WHERE (first_left_at <= promised_delivery_date) IS NOT TRUE
     AND promised_delivery_date < (
         SELECT date_trunc('millisecond', max(actual_ship_timestamp)) - INTERVAL 1 DAY
-        FROM shipment_item)
+        FROM shipment_item WHERE actual_ship_timestamp::DATE <= current_date + 1)

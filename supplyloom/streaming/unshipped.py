@@ -1,14 +1,18 @@
 """Notices for order lines of which nothing has left in time: keyed state with event-time timeouts.
 
 A line's state is its earliest promise, its first departure and whether it is under alert. It lies
-in Spark's state store with one timeout, first for the promise and then for forgetting the line, so
-the state follows the lines of the last months and not all history.
+in Spark's state store, and times out first for the promise and then to be forgotten, so the state
+follows the lines of the last months and not all history.
+
+A call of Python costs far more than judging a line, so neighbours share a key and its earliest
+timeout: the lines that differ only in the last two characters of the order's id and the last one
+of their number. With digits there, that is at most a thousand lines, however large an order is.
 
 A watermark drops the rows behind it. Here only separate tick rows carry a time, and they are set
 aside once they have moved the watermark, so every real row reaches its line however late it is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -26,48 +30,28 @@ _DAY_MS = 86_400_000
 
 _TIMES = ["promise", "left_at"]
 _LINE = "order_id string, line_number string, promise long, left_at long"
-_STATE = "promise long, left_at long, alerted boolean"
+_NOTICE = f"{_LINE}, notice string"
+_STATE = f"lines array<struct<{_LINE}, alerted boolean>>"
 
 
 def notices(items: DataFrame, shipments: DataFrame, grace_days: int, memory_days: int) -> DataFrame:
     """From the two feeds, a stream of each line's ``notice`` with its promise and first departure.
 
-    The clock stands ``grace_days`` before the latest departure, and counts in milliseconds. A line
-    is 'raised' once when the clock has passed its earliest promise and nothing had left by then,
-    and 'withdrawn' if a late row shows that something had. It is forgotten when the clock is
-    ``memory_days`` past both its promise and its first departure. An unknown line whose promise is
-    already older than that may have been judged before; it is 'too_late' unless it left in time.
+    The clock stands ``grace_days`` before the latest departure, and counts in milliseconds. One
+    that is dated after tomorrow is mistyped and does not move it. A line is 'raised' once when the
+    clock has passed its earliest promise and nothing had left by then, and 'withdrawn' if a late
+    row shows that something had. It is forgotten when the clock is ``memory_days`` past its promise
+    or, without one, its first departure. An unknown line whose promise is already older than that
+    may have been judged before; it is 'too_late' unless it left in time.
     """
     if min(grace_days, memory_days) < 0:
         raise ValueError("grace_days and memory_days cannot be negative")
-    memory, columns = memory_days * _DAY_MS, [*ORDER_LINE, *_TIMES, "notice"]
-
-    def watch(
-        line: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        promise, left_at, alerted = state.get if state.exists else (_NEVER, _NEVER, False)
-        for rows in filter(len, arrived):
-            promise = min(promise, int(rows["promise"].to_numpy().min()))
-            left_at = min(left_at, int(rows["left_at"].to_numpy().min()))
-        # The watermark is 0 until the first departure.
-        clock, due, unshipped = state.getCurrentWatermarkMs(), promise // 1000, left_at > promise
-        overdue = unshipped and clock > max(due, 0)
-        if overdue != alerted:
-            forgotten = not state.exists and due + memory < clock
-            notice = "withdrawn" if alerted else "too_late" if forgotten else "raised"
-            yield pd.DataFrame([(*line, promise, left_at, notice)], columns=columns, dtype=object)
-        newest = max(time for time in (promise, left_at) if time != _NEVER) // 1000
-        timeout = due if unshipped and not overdue else newest + memory
-        if clock > max(timeout, 0):
-            state.remove()
-        else:
-            state.update((promise, left_at, overdue))
-            state.setTimeoutTimestamp(max(timeout, 1))
-
     timed = _earliest_times(items, shipments).withWatermark("tick", f"{grace_days} days")
-    lines = timed.where("tick IS NULL").groupBy(*ORDER_LINE)
+    stems = "left(order_id, length(order_id) - 2)", "left(line_number, length(line_number) - 1)"
+    key = F.concat_ws(" ", *map(F.expr, stems))
+    lines = timed.where("tick IS NULL").withColumn("neighbours", key).groupBy("neighbours")
     found = lines.applyInPandasWithState(
-        watch, f"{_LINE}, notice string", _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _watcher(memory_days), _NOTICE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return found.select(
         *ORDER_LINE,
@@ -77,9 +61,41 @@ def notices(items: DataFrame, shipments: DataFrame, grace_days: int, memory_days
     )
 
 
-def _local_time(microseconds: str) -> Column:
-    elapsed = f"INTERVAL 1 MICROSECOND * nullif({microseconds}, {_NEVER})"
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {elapsed}")
+def _watcher(memory_days: int) -> Callable[..., Iterator[pd.DataFrame]]:
+    """The function that judges the lines of a key when rows arrive for it or it times out."""
+    memory, columns = memory_days * _DAY_MS, [*ORDER_LINE, *_TIMES]
+
+    def watch(_, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {row[:2]: row[2:] for row in map(tuple, state.get[0])} if state.exists else {}
+        lines = dict(known)
+        for rows in arrived:
+            for row in zip(*(rows[name].tolist() for name in columns)):
+                *times, alerted = lines.get(row[:2], (_NEVER, _NEVER, False))
+                lines[row[:2]] = *map(min, times, row[2:]), alerted
+
+        # The watermark is 0 until the first departure, and a timeout must lie above that.
+        clock, found, kept, timeouts = state.getCurrentWatermarkMs(), [], [], []
+        for line, (promise, left_at, alerted) in lines.items():
+            due = max(promise // 1000, 1)
+            forget_at = max((left_at if promise == _NEVER else promise) // 1000, 1) + memory
+            unshipped = left_at > promise
+            overdue = unshipped and due < clock
+            if overdue != alerted:
+                too_late = line not in known and forget_at < clock
+                notice = "withdrawn" if alerted else "too_late" if too_late else "raised"
+                found.append((*line, promise, left_at, notice))
+            if forget_at >= clock:
+                kept.append((*line, promise, left_at, overdue))
+                timeouts.append(due if unshipped and not overdue else forget_at)
+        if kept:
+            state.update((kept,))
+            state.setTimeoutTimestamp(min(timeouts))
+        else:
+            state.remove()
+        if found:
+            yield pd.DataFrame(found, columns=[*columns, "notice"], dtype=object)
+
+    return watch
 
 
 def _earliest_times(items: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -90,16 +106,22 @@ def _earliest_times(items: DataFrame, shipments: DataFrame) -> DataFrame:
     """
     promised = items.selectExpr(*ORDER_LINE, "promised_delivery_date AS promise")
     left = shipments.selectExpr(*ORDER_LINE, "actual_ship_timestamp AS left_at")
+    left = left.withColumn("tick", F.expr("if(date(left_at) <= current_date() + 1, left_at, NULL)"))
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = pa.table(batch).group_by(ORDER_LINE).aggregate([(t, "min") for t in _TIMES])
             lines = {name: first[name] for name in ORDER_LINE}
             lines |= {t: first[f"{t}_min"].cast(pa.int64()).fill_null(_NEVER) for t in _TIMES}
-            tick = {"tick": pa.array([pc.max(batch["left_at"]).value], pa.int64()).drop_null()}
+            tick = {"tick": pa.array([pc.max(batch["tick"]).value], pa.int64()).drop_null()}
             both = pa.concat_tables([pa.table(lines), pa.table(tick)], promote_options="default")
             yield from both.to_batches()
 
     known = stack([promised, left]).dropna("all", subset=_TIMES)
     condensed = known.mapInArrow(condense, f"{_LINE}, tick long")
     return condensed.withColumn("tick", F.timestamp_micros("tick"))
+
+
+def _local_time(microseconds: str) -> Column:
+    elapsed = f"INTERVAL 1 MICROSECOND * nullif({microseconds}, {_NEVER})"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {elapsed}")

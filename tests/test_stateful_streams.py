@@ -60,8 +60,12 @@ def state_of(output, table, **options):
     return reader.load(progress_of(output.table(table)))
 
 
-def promised(order_id, moment):
-    return line(order_id, promised_delivery_date=f"2025-{moment}")
+def watched(output):
+    return state_of(output, "unshipped_notices").select("value.groupState.lines")
+
+
+def promised(order_id, moment, **more):
+    return line(order_id, promised_delivery_date=f"2025-{moment}", **more)
 
 
 def left(order_id, moment):
@@ -126,12 +130,20 @@ def test_a_timeout_alone_raises_a_line_once_and_a_late_departure_withdraws_it(wa
 def test_settled_lines_are_forgotten_and_rows_later_still_are_reported(output, watch):
     lines = [promised("A", "01-10"), promised("B", "01-10"), promised("C", "06-20"), line("D")]
     watch(lines, [left("B", "01-09"), left("X", "06-01")], memory_days=30)
-    assert picked(state_of(output, "unshipped_notices"), "key.order_id") == [("C",), ("X",)]
+    assert picked(watched(output).selectExpr("inline(lines)"), "order_id") == [("C",), ("X",)]
     found = watch([promised("A", "01-10"), promised("E", "05-20")], [], memory_days=30)
     expected = [("A", "raised"), ("A", "too_late"), ("E", "raised")]
     assert picked(found, "order_id", "notice") == expected
 
 
+def test_a_large_order_is_divided_and_a_mistyped_year_does_not_raise_it(output, watch):
+    lines = [promised("A", "06-20", line_number=str(number)) for number in range(300)]
+    mistyped = shipped("S", "X", actual_ship_timestamp="2205-06-01")
+    assert watch(lines, [left("X", "06-01"), mistyped]).isEmpty()
+    sizes = watched(output).selectExpr("max(size(lines))", "sum(size(lines))")
+    assert picked(sizes) == [(11, 301)]
+
+
 def test_standing_alerts_survive_stops_and_equal_the_batch_answer(tmp_path, watch):
     lines, shipments = (rough_rows(feed, seed=9) for feed in ("order_item", "shipment_item"))
     with stopped_at("unshipped_notices/_commits/000001", once_committed=True):
