@@ -176,10 +176,12 @@ def _near_pairs(rows: DataFrame) -> DataFrame:
     def open_stretch(side: str) -> str:
         return f"substring({side}.word, a.head + 1, length({side}.word) - a.head - a.tail)"
 
+    front, back = (f"{end}(a.word, int(a.size div 2))" for end in ("left", "right"))
     # The cases keep the cheap tests ahead of the dear ones.
     verified = f"""CASE
         WHEN bit_count(a.vector ^ b.vector) > {HAMMING_DISTANCE} THEN false
         WHEN length(b.word) = a.size AND a.word >= b.word THEN false
+        WHEN NOT (startswith(b.word, {front}) OR endswith(b.word, {back})) THEN false
         WHEN levenshtein({open_stretch("a")}, {open_stretch("b")}, 1) != 1 THEN false
         ELSE startswith(b.word, left(a.word, a.head)) AND endswith(b.word, right(a.word, a.tail))
     END"""
