@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyloom.functions.amounts import money, or_zero, total
-from supplyloom.operators import ordering
+from supplyloom.operators import materials, ordering
 from supplyloom.operators.fulfilment import ORDER_LINE
 from supplyloom.operators.joins import lookup, side_by_side, stack
 from supplyloom.operators.materials import PurchaseTerms, purchase_order_id
+from supplyloom.runtime import measured
 from supplyloom.sources.schemas import schema_of
 
 CURRENCY = "JPY"
@@ -54,15 +55,20 @@ def booked_lines(
     """The drafts as ``po_item`` rows plus ``NEED``: one order per day, location and supplier.
 
     Orders are numbered on from ``last_number`` in that order. ``drafts`` is read several times.
+    Unless an order is huge, the lines are shuffled once: they meet their order where they were
+    numbered. Their category and amounts don't travel along, but are derived again under ``terms``.
     """
-    totals = drafts.groupBy(*_ORDER).agg(total("line_total_incl_tax").alias("order_total_incl_tax"))
-    orders = terms.with_delivery_date(ordering.number_rows(totals, "number", _ORDER), partners)
+    order_total = total("line_total_incl_tax").alias("order_total_incl_tax")
+    totals = measured(drafts.groupBy(*_ORDER).agg(order_total, F.count("*").alias("row_count")))
+    orders = ordering.number_rows(totals.drop("row_count"), "number", _ORDER)
+    orders = terms.with_delivery_date(orders, partners)
     suppliers = partners.selectExpr("partner_id AS supplier_id", "partner_name AS supplier_name")
     number = F.col("number") + F.lit(str(last_number)).cast("decimal(38,0)")
     orders = lookup(orders, suppliers, ["supplier_id"])
     orders = orders.withColumn("purchase_order_id", purchase_order_id(number))
     in_order = ["product_id", "material_id", "quantity", *NEED]
-    lines = lookup(ordering.number_rows(drafts, "line_number", in_order, _ORDER), orders, _ORDER)
+    lines = ordering.number_in_groups(drafts, "line_number", in_order, _ORDER, totals)
+    lines = materials.with_category_and_amounts(lines.join(orders, _ORDER, "left"), terms)
     constants = {
         "material_type": "direct",
         "currency": CURRENCY,

@@ -196,10 +196,14 @@ def price_needs(needs: DataFrame, prices: DataFrame) -> DataFrame:
 
 def draft_lines(priced_needs: DataFrame, terms: PurchaseTerms = PurchaseTerms()) -> DataFrame:
     """The needs that can be ordered, as purchase lines with their category and amounts."""
-    amounts = line_amounts(F.col("quantity"), F.col("unit_price_ex_tax"), terms.tax_rate)
     orderable = priced_needs.where(F.col("outcome") == "drafted")
-    described = orderable.withColumns({"material_category": part_category(), **amounts})
-    return described.drop("outcome")
+    return with_category_and_amounts(orderable.drop("outcome"), terms)
+
+
+def with_category_and_amounts(lines: DataFrame, terms: PurchaseTerms) -> DataFrame:
+    """Set the columns that follow from a purchase line's material, quantity and unit price."""
+    amounts = line_amounts(F.col("quantity"), F.col("unit_price_ex_tax"), terms.tax_rate)
+    return lines.withColumns({"material_category": part_category(), **amounts})
 
 
 def draft_headers(

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from supplyloom.functions.columns import ColumnOrName
 from supplyloom.runtime import checkpoint, measured
 
+# A group of up to this many rows is a small part of what one task sorts anyway.
+MOST_ROWS_PER_WINDOW = 100_000
+
 _SLICE = ["_group", "_slice"]
 _WORKING_COLUMNS = [*_SLICE, "_position", "_first_position", "_before"]
 
@@ -44,6 +47,29 @@ def number_rows(
     return _sliced(rows, order, within, F.lit(1)).withColumn(name, number).drop(*_WORKING_COLUMNS)
 
 
+def number_in_groups(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str],
+    sizes: DataFrame,
+) -> DataFrame:
+    """``number_rows`` for very many groups, whose ``row_count`` is known from ``sizes``.
+
+    So many groups have too many offsets to broadcast, and joining them would move all rows again.
+    A window numbers the small groups in a single shuffle; only the large ones are cut into slices.
+    """
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
+    group = F.struct(*within)
+    large = sizes.where(F.col("row_count") > MOST_ROWS_PER_WINDOW).select(group.alias("_large"))
+    if large.isEmpty():
+        return rows.withColumn(name, place)
+    large, same_group = measured(large), group == F.col("_large")
+    whole = rows.join(large, same_group, "left_anti").withColumn(name, place)
+    sliced = number_rows(rows.join(large, same_group, "left_semi"), name, order, within)
+    return whole.unionByName(sliced)
+
+
 def rank_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[ColumnOrName] = ()
 ) -> DataFrame:

@@ -41,6 +41,17 @@ def test_numbers_restart_in_each_group(rows, settings, broadcast_limit):
         assert [row.score for row in team] == sorted(row.score for row in team)
 
 
+@pytest.mark.parametrize("most_rows", [0, 150, 600])
+def test_small_and_large_groups_are_numbered_alike(rows, monkeypatch, most_rows):
+    monkeypatch.setattr(ordering, "MOST_ROWS_PER_WINDOW", most_rows)
+    sizes = rows.groupBy("team").agg(F.count("*").alias("row_count"))
+    teams = by_team(ordering.number_in_groups(rows, "number", ["score", "id"], ["team"], sizes))
+    assert sum(map(len, teams)) == 600
+    for team in teams:
+        team.sort(key=lambda row: (row.score, row.id))
+        assert [row.number for row in team] == list(range(1, len(team) + 1))
+
+
 def test_ties_share_a_rank(rows):
     for team in by_team(ordering.rank_rows(rows, "place", [F.desc("score")], within=["team"])):
         assert all(row.place == 1 + sum(o.score > row.score for o in team) for row in team)

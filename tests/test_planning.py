@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import date
 from itertools import product
@@ -10,11 +11,14 @@ from statistics import NormalDist
 
 import pytest
 
-from supplyloom.operators import stock_policy
+from supplyloom.operators import ordering, stock_policy
 from supplyloom.operators.materials import PurchaseTerms
 from supplyloom.plans.planning import jobs
 from supplyloom.plans.procurement import jobs as procurement
 from supplyloom.sources.bronze import Bronze
+from supplyloom.statements import statement
+from tests.comparing import assert_matches_sql
+from tests.executed_plans import recorded_plans
 from tests.rough_tables import rough_rows, write_table
 from tests.sample_rows import bill, header, line, picked, purchase, update
 from tests.stopping import stopped_at
@@ -93,6 +97,24 @@ def test_booked_purchases_fit_the_purchase_tables(spark, small_plant, output):
     assert picked(appended, "rows_added") == [(1,)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_booked_lines_are_shuffled_once_and_without_their_amounts(spark, small_plant, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    with recorded_plans(spark) as plans:
+        jobs.book_purchase_orders(spark, small_plant)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    [columns] = [found for found in shuffled if "bom_id" in found and "unit_price_ex_tax" in found]
+    assert "line_total_incl_tax" not in columns and "material_category" not in columns
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_orders_too_large_for_one_task_are_booked_alike(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_ROWS_PER_WINDOW", 5)
+    booked = jobs.book_purchase_orders(spark, sample_dir)
+    assert not booked.where("line_number > 5").isEmpty()
+    assert_matches_sql(booked, statement("book_purchase_orders"), sample_dir)
+
+
 @pytest.mark.parametrize("commit", ["booked_purchases/_commits", "po_header/_commits/000002"])
 def test_a_need_is_booked_once_wherever_the_job_stops(spark, small_plant, commit):
     def book():
