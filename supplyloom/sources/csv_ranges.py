@@ -16,6 +16,7 @@ or Shift-JIS, so files are cut before they are decoded.
 
 import codecs
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from supplyloom import runtime
 from supplyloom.sources import files
 
-# A task holds its range a few times over, outside the JVM's heap.
 MOST_RANGE_BYTES = 32 << 20
+# A task reads its range in pieces, and holds one a few times over, outside the JVM's heap.
+PIECE_BYTES = 256 << 10
 MOST_RECORD_BYTES = 1 << 30
 
 _OUTSIDE, _INSIDE = 0, 1
@@ -60,8 +62,7 @@ def records(spark: SparkSession, sizes: Mapping[str, int], line_end: str = "\n")
             if row["end"] - row["start"] > step + MOST_RECORD_BYTES:
                 raise ValueError("{path}: a quote after byte {start} is never closed".format(**row))
             with files.open_in_task(row["path"]) as stream:
-                content = stream.read_at(row["end"] - row["start"], row["start"])
-            yield _records_of(content, row["path"], row["start"], terminator)
+                yield from _batches(stream, row["path"], row["start"], row["end"], terminator)
 
     # Small files share a task, and a large one gets a task for each range.
     tasks = max(sum(sizes.values()) // step, min(len(sizes), spark.sparkContext.defaultParallelism))
@@ -106,18 +107,32 @@ def _spans(summaries: DataFrame) -> DataFrame:
 def _summary(stream: pa.NativeFile, start: int, end: int, terminator: int) -> dict[str, list]:
     """Under each assumption: whether the range ends inside quotes, and its first record or -1."""
     first, last = (_next_line(stream, position, terminator) for position in (start, end))
-    content = stream.read_at(last - first, first)
-    if not start:
-        inside = _line_ends(_from_first_record(content), terminator, _OUTSIDE)[1]
-        return {"leaves": [inside, inside], "first_record": [0, 0]}
-    (_, from_outside), (ends, from_inside) = (
-        _line_ends(content, terminator, state) for state in (_OUTSIDE, _INSIDE)
-    )
-    starts = first, first + int(ends[0]) + 1 if len(ends) else last
-    return {
-        "leaves": [from_outside, from_inside],
-        "first_record": [position if position < last else -1 for position in starts],
-    }
+    leaves, starts = [False, start > 0], [first, last]
+    for position, content in _pieces(stream, first, last, terminator):
+        found = {state: _line_ends(content, terminator, int(state)) for state in set(leaves)}
+        if len(ends := found[leaves[_INSIDE]][0]):
+            starts[_INSIDE] = min(starts[_INSIDE], position + int(ends[0]) + 1)
+        leaves = [found[state][1] for state in leaves]
+    first_record = [position if position < last else -1 for position in starts]
+    return {"leaves": leaves, "first_record": first_record if start else [0, 0]}
+
+
+def _pieces(
+    stream: pa.NativeFile, start: int, end: int, terminator: int
+) -> Iterator[tuple[int, bytes]]:
+    """A range in pieces of whole lines with their positions, from the file's first record on."""
+    before_first_record = not start
+    while start < end:
+        stop = min(_next_line(stream, min(start + PIECE_BYTES, end), terminator), end)
+        if stop <= start:
+            raise EOFError(f"a file shrank below {end} bytes while it was read")
+        content = stream.read_at(stop - start, start)
+        if before_first_record:
+            content = content.lstrip(b"\r\n") if start else _from_first_record(content)
+            before_first_record = not content
+        if content:
+            yield stop - len(content), content
+        start = stop
 
 
 def _next_line(stream: pa.NativeFile, position: int, terminator: int) -> int:
@@ -142,14 +157,33 @@ def _line_ends(content: bytes, terminator: int, state: int) -> tuple[np.ndarray,
     return ends[inside[np.searchsorted(odd, ends)] == _OUTSIDE], bool(inside[-1])
 
 
-def _records_of(content: bytes, path: str, start: int, terminator: int) -> pa.RecordBatch:
-    content = content if start else _from_first_record(content)
-    ends = [-1, *_line_ends(content, terminator, _OUTSIDE)[0].tolist(), len(content)]
-    found = [content[before + 1 : end] for before, end in zip(ends, ends[1:]) if before + 1 < end]
-    return pa.record_batch(
-        {
-            "path": pa.repeat(path, len(found)),
-            "block_start": np.maximum(start, np.arange(len(found)) > 0),
-            "record": pa.array(found, pa.binary()),
-        }
-    )
+def _records_of(
+    stream: pa.NativeFile, start: int, end: int, terminator: int
+) -> Iterator[list[bytes]]:
+    """The records that end in each piece of a range; only an unfinished one is carried over."""
+    inside, unfinished = False, []
+    for _, content in _pieces(stream, start, end, terminator):
+        ends, inside = _line_ends(content, terminator, int(inside))
+        edges = [-1, *ends.tolist(), len(content)]
+        *found, rest = (content[before + 1 : edge] for before, edge in pairwise(edges))
+        if found:
+            found[0], unfinished = b"".join([*unfinished, found[0]]), []
+            yield found
+        unfinished.append(rest)
+    yield [b"".join(unfinished)]
+
+
+def _batches(
+    stream: pa.NativeFile, path: str, start: int, end: int, terminator: int
+) -> Iterator[pa.RecordBatch]:
+    earlier = 0
+    for in_piece in _records_of(stream, start, end, terminator):
+        if found := list(filter(None, in_piece)):
+            yield pa.record_batch(
+                {
+                    "path": pa.repeat(path, len(found)),
+                    "block_start": np.maximum(start, earlier + np.arange(len(found)) > 0),
+                    "record": pa.array(found, pa.binary()),
+                }
+            )
+            earlier += len(found)

@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +41,36 @@ def test_records_end_where_a_sequential_parser_ends_them(text):
     assert inside == (content.count("\n") not in expected)
 
 
+@settings(max_examples=500, database=None, deadline=None)
+@given(st.text('a,"\r\n\ufeff', min_size=1, max_size=40), st.integers(1, 8), st.integers(0, 8))
+def test_the_size_of_the_pieces_changes_nothing(text, piece_bytes, start):
+    stream, terminator = pa.BufferReader(text.encode()), ord("\n")
+
+    def read():
+        batches = csv_ranges._batches(stream, "a.csv", 0, stream.size(), terminator)
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        return rows, csv_ranges._summary(stream, start, start + 20, terminator)
+
+    whole = read()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_ranges, "PIECE_BYTES", piece_bytes)
+        assert read() == whole
+
+
+def test_a_task_holds_only_a_small_part_of_its_range():
+    count = 200_000
+    stream = pa.BufferReader((b'1,"' + b"x" * 40 + b"\n" + b"y" * 40 + b'"\n') * count)
+    whole = 0, stream.size(), ord("\n")
+    tracemalloc.start()
+    try:
+        assert csv_ranges._summary(stream, *whole)["leaves"] == [False, False]
+        assert tracemalloc.get_traced_memory()[1] < stream.size() / 4
+        assert sum(map(len, csv_ranges._batches(stream, "a.csv", *whole))) == count
+        assert tracemalloc.get_traced_memory()[1] < stream.size() / 4
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     ("name", "encoding", "line_end"),
     [("a.csv", "utf-8-sig", "\n"), ("_b 100%.csv", "cp932", "\r\n"), (".c.csv", "utf-8", "\r")],
