@@ -114,3 +114,28 @@ def test_one_large_extract_is_loaded_by_many_tasks(spark, tmp_path, output, sett
         jobs.ingest_bronze_csv(spark, str(tmp_path / "in"), output.folder, tables=["po_item"])
     expected = [[None if value == "" else value for value in row.values()] for row in rows]
     assert_same_rows(Bronze(spark, output.folder).po_item.collect(), expected)
+
+
+def test_a_large_extract_reaches_spark_in_small_batches(
+    spark, tmp_path, output, settings, monkeypatch
+):
+    rows = [dict(order_id=str(number), customer_id="x\n" * 200) for number in range(8000)]
+    path = Path(tmp_path, "in", "order_header", "all.csv")
+    write_csv(path, SCHEMAS["order_header"].names, rows)
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def watched(self, function, schema):
+        def bounded(batches):
+            for batch in function(batches):
+                if batch.nbytes > 1 << 20:
+                    raise MemoryError(f"a batch of {batch.nbytes} bytes")
+                yield batch
+
+        return map_in_arrow(self, bounded, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    settings({RANGE: "2mb"})
+    jobs.ingest_bronze_csv(spark, str(tmp_path / "in"), output.folder, tables=["order_header"])
+    loaded = output.read("order_header").select("order_id", "customer_id").collect()
+    assert_same_rows(loaded, [list(row.values()) for row in rows])
