@@ -6,7 +6,7 @@ the rows themselves are never shuffled.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -39,6 +39,20 @@ class Field(NamedTuple):
     values: int
     first_year: int | None
     last_year: int | None
+    mixed_kinds: bool = True
+
+
+class _Value(NamedTuple):
+    """The working columns that tell of one JSON value. Only strings have a ``text``."""
+
+    variant: Column
+    spark_type: Column
+    text: Column
+    kind: Column
+
+    @classmethod
+    def named(cls, name: str) -> "_Value":
+        return cls(*(F.col(f"{name}_{part}") for part in cls._fields))
 
 
 def find_fields(rows: DataFrame, year: Column, most_fields: int = MOST_FIELDS) -> list[Field]:
@@ -66,13 +80,19 @@ def promote(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     can hold make it a double; their digits remain in ``other_fields``. A field whose name is taken,
     even in another case, gets a number added.
     """
+    examined, values = _field_values(rows, fields)
+
+    def typed(value: _Value, field: Field) -> Column:
+        if field.kind == "number":
+            return value.variant.cast(field.column_type)
+        return F.coalesce(value.text, value.variant.cast("string")).cast(field.column_type)
 
     def promoted(field: Field) -> Column:
-        values = (_value_at(path) for path in field.paths)
-        fitting = F.coalesce(*(F.when(_kind(value) == field.kind, value) for value in values))
-        return fitting.cast(field.column_type).alias(field.column)
+        found = (values[path] for path in field.paths)
+        fitting = (F.when(value.kind == field.kind, typed(value, field)) for value in found)
+        return F.coalesce(*fitting).alias(field.column)
 
-    return _parsed(rows).select(*map(quoted, rows.columns), *map(promoted, fields))
+    return examined.select(*map(quoted, rows.columns), *map(promoted, fields))
 
 
 def conflicts(rows: DataFrame, key: Sequence[str], fields: Sequence[Field]) -> DataFrame:
@@ -88,14 +108,15 @@ def conflicts(rows: DataFrame, key: Sequence[str], fields: Sequence[Field]) -> D
 
     unreadable = F.isnotnull(JSON_COLUMN) & F.isnull(_PARSED)
     entries = [entry(unreadable, None, F.lit("unreadable"), F.col(JSON_COLUMN))]
-    for field in fields:
+    disputed = [field for field in fields if field.mixed_kinds or len(field.paths) > 1]
+    examined, values = _field_values(rows, disputed)
+    for field in disputed:
         taken = F.lit(False)
-        for value in map(_value_at, field.paths):
-            kind = _kind(value)
-            left_out = (kind != field.kind) | (taken & kind.isNotNull())
-            entries.append(entry(left_out, field.name, kind, value))
-            taken |= kind == field.kind
-    listed = _parsed(rows).select(*map(quoted, key), F.explode(F.array(*entries)).alias("_entry"))
+        for value in map(values.get, field.paths):
+            left_out = (value.kind != field.kind) | (taken & value.kind.isNotNull())
+            entries.append(entry(left_out, field.name, value.kind, value.variant))
+            taken |= value.kind == field.kind
+    listed = examined.select(*map(quoted, key), F.explode(F.array(*entries)).alias("_entry"))
     return listed.where(F.isnotnull("_entry")).select(*map(quoted, key), "_entry.*")
 
 
@@ -127,12 +148,39 @@ def _value_at(path: Sequence[str]) -> Column:
     return value
 
 
-def _kind(value: Column) -> Column:
-    spark_type, text = F.schema_of_variant(value), value.cast("string")
+def _field_values(
+    rows: DataFrame, fields: Sequence[Field]
+) -> tuple[DataFrame, dict[tuple[str, ...], _Value]]:
+    """The rows with working columns for every path of the fields, and these columns by path."""
+    paths = (path for field in fields for path in field.paths)
+    names = {path: f"_value{number}" for number, path in enumerate(paths)}
+    examined = _examined(_parsed(rows), {name: _value_at(path) for path, name in names.items()})
+    return examined, {path: _Value.named(name) for path, name in names.items()}
+
+
+def _examined(rows: DataFrame, variants: Mapping[str, Column]) -> DataFrame:
+    """Add the columns of a ``_Value`` for each named variant.
+
+    Each step is a projection of its own. Within one expression, Spark would repeat the costly
+    decoding of a variant in every branch that mentions it.
+    """
+    steps = {
+        "spark_type": lambda value: F.schema_of_variant(value.variant),
+        "text": lambda value: F.when(value.spark_type == "STRING", value.variant.cast("string")),
+        "kind": _kind,
+    }
+    rows = rows.withColumns({f"{name}_variant": variant for name, variant in variants.items()})
+    for part, step in steps.items():
+        rows = rows.withColumns({f"{name}_{part}": step(_Value.named(name)) for name in variants})
+    return rows
+
+
+def _kind(value: _Value) -> Column:
+    spark_type, text = value.spark_type, value.text
     is_date = text.rlike(rf"\A{ISO_DAY}\z") & text.try_cast("date").isNotNull()
     return (
         F.when(spark_type == "STRING", F.when(is_date, "date").otherwise("text"))
-        .when(spark_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
+        .when(spark_type.startswith("DECIMAL") | spark_type.isin("BIGINT", "DOUBLE"), "number")
         .when(spark_type.startswith("OBJECT"), "object")
         .when(spark_type != "VOID", "text")
     )
@@ -140,7 +188,8 @@ def _kind(value: Column) -> Column:
 
 def _count_values(rows: DataFrame, year: Column, depth: int, most_fields: int) -> list[Row]:
     """Per path and kind, down to that depth: the values, their years and their digits."""
-    found = _parsed(rows).select(year.cast("int").alias("year"), F.explode(_PARSED))
+    # A plain explode would add a filter for empty objects, which parses each row twice more.
+    found = _parsed(rows).select(year.cast("int").alias("year"), F.explode_outer(_PARSED))
     found = found.selectExpr("year", "array(key) AS path", "value")
     for _ in range(depth - 1):
         opened = found.withColumn("members", F.col("value").try_cast(_MEMBERS))
@@ -149,20 +198,26 @@ def _count_values(rows: DataFrame, year: Column, depth: int, most_fields: int) -
             "if(key IS NULL, path, array_append(path, key)) AS path",
             "if(members IS NULL, value, member) AS value",
         )
-    kinds = found.withColumn("kind", _kind(F.col("value"))).where("kind IS NOT NULL")
-    number = F.when(F.col("kind") == "number", F.to_json("value"))
-    whole, places, power = (
-        F.regexp_extract(number, r"(\d+)\.?(\d*)E?(-?\d*)", group) for group in (1, 2, 3)
-    )
-    shift = F.coalesce(power.try_cast("int"), F.lit(0))
+    present = found.where("value IS NOT NULL AND NOT is_variant_null(value)")
+    value = _Value.named("value")
+    kinds = _examined(present, {"value": F.col("value")}).withColumn("kind", value.kind)
+    kinds = kinds.withColumn("number", F.when(value.kind == "number", F.to_json(value.variant)))
+    mantissa = F.substring_index("number", "E", 1)
+    whole = F.substring_index(mantissa, ".", 1)
+    places = F.greatest(F.length(mantissa) - F.length(whole) - 1, F.lit(0))
+    # Only an exponent that is there is cast: a failing try_cast costs an exception per value.
+    power = F.substring_index("number", "E", -1).cast("int")
+    shift = F.when(F.col("number").contains("E"), power).otherwise(0)
     # A number too large even for a double is spelt without digits.
-    digits = F.when(whole == "", _DECIMAL_DIGITS + 1).otherwise(F.length(whole) + shift)
+    digits = F.when(F.col("number").contains("Infinity"), _DECIMAL_DIGITS + 1).otherwise(
+        F.length(F.replace(whole, F.lit("-"))) + shift
+    )
     counted = kinds.groupBy("path", "kind").agg(
         F.count("*").alias("values"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.max(digits).alias("whole"),
-        F.max(F.length(places) - shift).alias("places"),
+        F.max(places - shift).alias("places"),
     )
     counts = counted.limit(len(_KINDS) * most_fields + 1).collect()
     if len({tuple(row.path) for row in counts}) > most_fields:
@@ -177,7 +232,7 @@ def _field(name: str, column: str, counts: Sequence[Row]) -> Field:
     paths = sorted({tuple(row.path) for row in counts})
     years = {year for row in counts for year in (row.first_year, row.last_year)} - {None}
     span = min(years, default=None), max(years, default=None)
-    return Field(name, paths, kind, column, column_type, values.total(), *span)
+    return Field(name, paths, kind, column, column_type, values.total(), *span, len(values) > 1)
 
 
 def _number_type(counts: Sequence[Row]) -> str:

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from supplyloom.operators import drift
 from supplyloom.plans.ingest import jobs
 from supplyloom.sources.schemas import SCHEMAS
+from tests.executed_plans import recorded_plans
 from tests.rough_tables import write_csv
 from tests.sample_rows import header, picked
 
@@ -64,3 +66,32 @@ def test_a_column_that_an_extract_gained_becomes_one_of_the_table(spark, tmp_pat
     choices = dict(rows=output.read("order_header"), key=["order_id"], year="year(order_timestamp)")
     report = jobs.promote_drifted_fields(spark, output.folder, **choices)
     assert picked(report) == [("承認日", "date", 1, 0, 2025, 2025, 1)]
+
+
+def test_each_pass_decodes_a_value_once_and_only_if_it_matters(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    texts = ['{"sound": 1, "mixed": 2}', '{"sound": 3, "mixed": "pending"}']
+    rows = spark.range(2).withColumn("other_fields", F.lit(texts)[F.col("id").cast("int")])
+    with recorded_plans(spark) as plans:
+        fields = drift.find_fields(rows, F.lit(2025))
+        assert picked(drift.promote(rows, fields), "sound", "mixed") == [(1, 2), (3, None)]
+        assert picked(drift.conflicts(rows, ["id"], fields)) == [(1, "mixed", "text", "pending")]
+    assert [plan.count("parseJson(") for plan in plans] == [1, 1, 1]
+    assert [plan.count("schemaOfVariant(") for plan in plans] == [1, 2, 1]
+
+
+def test_a_number_column_fits_any_spelling_of_its_values(spark):
+    types = {
+        "0": "decimal(38,0)",
+        "-0.0500": "decimal(38,2)",
+        "0.0000000001": "decimal(38,10)",
+        "-1.25e-7": "decimal(38,9)",
+        "1.5e37": "decimal(38,0)",
+        "1.5e38": "double",
+        "-1e999": "double",
+        "-" + "9" * 38: "decimal(38,0)",
+        "9" * 39: "double",
+    }
+    text = "{" + ", ".join(f'"{number}": {number}' for number in types) + "}"
+    fields = drift.find_fields(spark.range(1).withColumn("other_fields", F.lit(text)), F.lit(2025))
+    assert {field.name: field.column_type for field in fields} == types
