@@ -157,33 +157,39 @@ def _line_ends(content: bytes, terminator: int, state: int) -> tuple[np.ndarray,
     return ends[inside[np.searchsorted(odd, ends)] == _OUTSIDE], bool(inside[-1])
 
 
-def _records_of(
-    stream: pa.NativeFile, start: int, end: int, terminator: int
-) -> Iterator[list[bytes]]:
-    """The records that end in each piece of a range; only an unfinished one is carried over."""
-    inside, unfinished = False, []
+def _records_of(stream: pa.NativeFile, start: int, end: int, terminator: int) -> Iterator[pa.Array]:
+    """The records that end in each piece of a range; only an unfinished one is carried over.
+
+    After an unclosed quote that is the rest of the file, so it grows in place and is not copied.
+    """
+    inside, held = False, bytearray()
     for _, content in _pieces(stream, start, end, terminator):
         ends, inside = _line_ends(content, terminator, int(inside))
-        edges = [-1, *ends.tolist(), len(content)]
-        *found, rest = (content[before + 1 : edge] for before, edge in pairwise(edges))
-        if found:
-            found[0], unfinished = b"".join([*unfinished, found[0]]), []
-            yield found
-        unfinished.append(rest)
-    yield [b"".join(unfinished)]
+        stops = len(held) + ends - np.arange(len(ends))
+        held.extend(np.delete(np.frombuffer(content, np.uint8), ends))
+        if len(stops):
+            yield _cut_at(held, stops)
+            held = held[stops[-1] :]
+    yield _cut_at(held, np.array([len(held)]))
+
+
+def _cut_at(content: bytearray, stops: np.ndarray) -> pa.Array:
+    """The records that end at ``stops``, but for empty ones, in the memory of ``content``."""
+    offsets = np.union1d([0], stops).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _batches(
     stream: pa.NativeFile, path: str, start: int, end: int, terminator: int
 ) -> Iterator[pa.RecordBatch]:
     earlier = 0
-    for in_piece in _records_of(stream, start, end, terminator):
-        if found := list(filter(None, in_piece)):
-            yield pa.record_batch(
-                {
-                    "path": pa.repeat(path, len(found)),
-                    "block_start": np.maximum(start, earlier + np.arange(len(found)) > 0),
-                    "record": pa.array(found, pa.binary()),
-                }
-            )
-            earlier += len(found)
+    for found in filter(len, _records_of(stream, start, end, terminator)):
+        yield pa.record_batch(
+            {
+                "path": pa.repeat(path, len(found)),
+                "block_start": np.maximum(start, earlier + np.arange(len(found)) > 0),
+                "record": found,
+            }
+        )
+        earlier += len(found)

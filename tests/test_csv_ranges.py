@@ -71,6 +71,23 @@ def test_a_task_holds_only_a_small_part_of_its_range():
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize("closed", [True, False])
+def test_a_record_of_many_pieces_is_held_only_once(closed):
+    long = b'1,"' + (b"x" * 127 + b"\n") * 100_000
+    expected = [b"id,text", long + b'"', b"2,y"] if closed else [b"id,text", long]
+    stream, in_arrow = pa.BufferReader(b"\n".join(expected)), pa.total_allocated_bytes()
+    # Arrow imports more modules on first use, which must not be counted.
+    list(csv_ranges._batches(stream, "a.csv", 0, 8, ord("\n")))
+    tracemalloc.start()
+    try:
+        batches = list(csv_ranges._batches(stream, "a.csv", 0, stream.size(), ord("\n")))
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * stream.size()
+    assert pa.Table.from_batches(batches)["record"].to_pylist() == expected
+
+
 @pytest.mark.parametrize(
     ("name", "encoding", "line_end"),
     [("a.csv", "utf-8-sig", "\n"), ("_b 100%.csv", "cp932", "\r\n"), (".c.csv", "utf-8", "\r")],
